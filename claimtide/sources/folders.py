@@ -1,0 +1,69 @@
+"""Small-file operations on any file system that Spark can reach."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on HDFS, an object store or a local disk. It needn't exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        given = self._new_path(path)
+        self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._location = self._fs.makeQualified(given)
+        self.path: str = self._location.toString()
+
+    @property
+    def uri(self) -> str:
+        """The path as file scans report it, with special characters escaped."""
+        return self._new_path(self.path).toUri().toString()
+
+    def holds(self, name: str) -> bool:
+        """Whether a file or folder of that name is inside."""
+        return self._fs.exists(self._child(name))
+
+    def names(self, subfolder: str = ".") -> list[str]:
+        """The entries of this folder or of a subfolder, sorted, without hidden ones and markers."""
+        found = (entry.getPath().getName() for entry in self._fs.listStatus(self._child(subfolder)))
+        return sorted(name for name in found if not name.startswith((".", "_")))
+
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._fs.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Make a small file appear whole or not at all. Raises ``FileExistsError`` if it is there."""
+        draft = self._child(f".draft-{uuid.uuid4().hex}")
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.holds(name) or not self._fs.rename(draft, self._child(name)):
+            self._fs.delete(draft, False)
+            raise FileExistsError(f"{self.path}/{name}")
+
+    def _child(self, name: str):
+        return self._new_path(self._location, name)
+
+
+class ScratchFolder(Folder):
+    """A new, uniquely named folder. Only such a folder can be removed through this library."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._fs.delete(self._location, True)
+
+    def remove_on_exit(self) -> None:
+        """Remove the folder when the application ends."""
+        self._fs.deleteOnExit(self._location)

@@ -1,0 +1,65 @@
+"""Tables with one row per key that are kept current by merging."""
+
+from collections.abc import Collection, Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from claimtide import schemas
+from claimtide.operators.changes import effective, matching, not_matching
+from claimtide.sources.tables import CHANGES, DATA, Table
+
+
+class KeyedTable(Table):
+    """A table whose merges write only the rows that change.
+
+    A change has the key columns and two structs, the row ``before`` and ``after``; a null struct means
+    that there is no such row. Readers lay the changes over the stored rows, and downstream tables catch
+    up from the changes alone. :meth:`compact` folds them in.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
+        super().__init__(spark, path, schema)
+        self.key = list(key)
+        self._change = schemas.columns(StructType([schema[name] for name in key]), before=schema, after=schema)
+
+    def read(self, version: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The rows of a version, or only those that agree with a row of ``among`` in its key columns."""
+        commit = self.commit_at(version)
+        rows = self.scan(commit.folders_in(DATA)).select(self.schema.names)
+        if among is not None:
+            rows = matching(rows, among)
+        if not commit.folders_in(CHANGES):
+            return rows
+        changes = self.scan(commit.folders_in(CHANGES), self._change)
+        if among is not None:
+            changes = matching(changes, among)
+        newest = changes.groupBy(self.key).agg(F.max_by("after", "written_in").alias("after"))
+        changed_rows = newest.where(F.col("after").isNotNull()).select("after.*")
+        return not_matching(rows, changes.select(self.key)).unionByName(changed_rows)
+
+    def merge(self, changes: DataFrame, progress: Mapping[str, int] | None = None) -> int:
+        """Commit inserts, updates and deletes, at most one per key, and return how many had an effect."""
+        staged = self.stage_changes(effective(changes).to(self._change))
+        self.commit("MERGE", staged, progress=progress)
+        return staged.row_count
+
+    def changes(self, after: int, through: int | None = None) -> DataFrame:
+        """The net change of every key between two versions; version -1 is the empty table."""
+        through = self.latest().version if through is None else through
+        return self._net_changes(self.change_folders(after, through))
+
+    def compact(self) -> int:
+        """Rewrite the table with its changes folded in, which makes reads plain scans again."""
+        commit = self.latest()
+        if not commit.folders_in(CHANGES):
+            return 0
+        staged = self.stage(self.read(commit.version).hint("rebalance"))
+        self.commit("COMPACT", staged, replaces=commit.folders)
+        return len(commit.folders_in(CHANGES))
+
+    def _net_changes(self, folders: Collection[str]) -> DataFrame:
+        per_key = self.scan(folders, self._change).groupBy(self.key)
+        first, last = F.min_by("before", "written_in"), F.max_by("after", "written_in")
+        return effective(per_key.agg(first.alias("before"), last.alias("after")))

@@ -1,0 +1,19 @@
+"""DataFrames of a few rows that a job already holds, such as its own report."""
+
+import json
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+
+def literal_rows(spark: SparkSession, rows: Sequence[Mapping], schema: StructType) -> DataFrame:
+    """``rows`` as a constant of the plan, which unlike ``createDataFrame`` starts no Python worker."""
+    values = F.from_json(F.lit(json.dumps(rows, default=str)), ArrayType(schema))
+    return spark.range(1, numPartitions=1).select(F.inline(values))
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    return literal_rows(spark, [], schema).limit(0)

@@ -1,0 +1,57 @@
+"""Intermediate results that outlive a lost executor.
+
+They go to the shared folder that the cluster names in ``spark.checkpoint.dir``.
+"""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from claimtide.sources.folders import ScratchFolder
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The session's shared folder. Only a local session without one gets a temporary folder."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="claimtide-"))
+    return context.getCheckpointDir()
+
+
+def new_workspace(spark: SparkSession) -> str:
+    """The path of an unused folder under the shared one. What is written there stays."""
+    return f"{shared_root(spark)}/claimtide-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to shared storage and read them back; the copy goes when the application ends.
+
+    This cuts the lineage, and unlike a checkpoint it lets later steps prune columns and lets Spark
+    choose join strategies by the copy's true size.
+    """
+    folder = ScratchFolder(rows.sparkSession, shared_root(rows.sparkSession))
+    folder.remove_on_exit()
+    return _copy(rows, folder)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for long-running jobs: the copy goes at the end of the block."""
+    folder = ScratchFolder(rows.sparkSession, shared_root(rows.sparkSession))
+    try:
+        yield _copy(rows, folder)
+    finally:
+        folder.remove()
+
+
+def _copy(rows: DataFrame, folder: ScratchFolder) -> DataFrame:
+    path = f"{folder.path}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
