@@ -47,6 +47,14 @@ def start_daily(lake: Lake) -> None:
     lake.merged_daily.overwrite(increments.daily_state(totals), progress={_SILVER_VERSION: version})
 
 
+def start_if_new(lake: Lake, bronze: DataFrame) -> None:
+    """Start whichever of the two tables has no version yet."""
+    if lake.merged_silver.latest().version < 0:
+        start_silver(lake, bronze)
+    if lake.merged_daily.latest().version < 0:
+        start_daily(lake)
+
+
 def refresh_daily(lake: Lake) -> int:
     """Bring daily billing up to the newest silver version; return the number of provider-days that change.
 

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ log = logging.getLogger(__name__)
 
 STAGING_VIEW = "staged_daily_billing"
 
+LoadMode = Literal["append", "upsert", "replace-days"]
+
 
 def export_gold(lake: Lake) -> None:
     """Export the stored daily billing table as gzip CSV files, in place of the export before."""
@@ -77,9 +80,12 @@ def replace_days(lake: Lake, source: str) -> None:
             log.info("Replaced days of %s with %d rows", lake.serving_by_day.path, count)
 
 
-def build_mart(lake: Lake) -> None:
+def build_mart(lake: Lake, loaded_by: LoadMode = "append") -> None:
     """Register the staged serving rows as the view ``staged_daily_billing`` and replace the fraud mart."""
-    staged = serving.staged_rows(lake.serving.read())
+    if loaded_by == "append":
+        staged = serving.staged_rows(lake.serving.read())
+    else:
+        staged = (lake.serving_upserted if loaded_by == "upsert" else lake.serving_by_day).read()
     staged.createOrReplaceTempView(STAGING_VIEW)
     lake.mart.overwrite(serving.fraud_mart(staged))
 

@@ -1,0 +1,8 @@
+"""The Spark session of the command line."""
+
+from pyspark.sql import SparkSession
+
+
+def build_session(name: str) -> SparkSession:
+    """A session that shows times in UTC. Master, sizing and ``spark.checkpoint.dir`` are the deployment's."""
+    return SparkSession.builder.appName(name).config("spark.sql.session.timeZone", "UTC").getOrCreate()

@@ -39,6 +39,11 @@ class Lake:
         """Raw claims from files and from the topic."""
         return BronzeTable(self.spark, self.path("bronze/claims"))
 
+    @cached_property
+    def walkthrough(self) -> BronzeTable:
+        """The table that the correction walkthrough overwrites, so that it never touches the real bronze."""
+        return BronzeTable(self.spark, self.path("bronze/walkthrough"), partitioned=False)
+
     @cached_property
     def merged_silver(self) -> KeyedTable:
         """Silver as the incremental jobs keep it."""

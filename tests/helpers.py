@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import itertools
 import json
 import math
 from contextlib import contextmanager
@@ -105,3 +106,24 @@ def settings(spark, values: dict):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+class Stop(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stop_at(monkeypatch, owner, method: str, *, call: int = 1, after: bool = False, when=lambda *_: True):
+    """Raise :class:`Stop` just before, or just ``after``, the n-th call of a method that meets ``when``."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def stopping(*arguments, **options):
+        due = when(*arguments) and next(calls) == call
+        result = original(*arguments, **options) if after or not due else None
+        if due:
+            raise Stop
+        return result
+
+    with monkeypatch.context() as patch:
+        patch.setattr(owner, method, stopping)
+        yield
