@@ -1,4 +1,4 @@
-"""The command line: turns the functions of :mod:`claimtide.commands` into subcommands."""
+"""The command line: each function in :data:`claimtide.commands.COMMANDS` is a subcommand."""
 
 import argparse
 import inspect
@@ -9,7 +9,8 @@ from typing import Literal, get_args, get_origin
 
 from pyspark.sql import SparkSession
 
-from claimtide import commands
+from claimtide.commands import COMMANDS, StaleSource, UsageError
+from claimtide.plans.daily import GateClosed
 from claimtide.plans.gates import ChecksFailed
 from claimtide.session import build_session
 from claimtide.sources.lake import Lake
@@ -18,7 +19,7 @@ log = logging.getLogger("claimtide")
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and return the exit status, which is 1 if a check or a gate fails."""
+    """Run one command and return the exit status: 1 if the data fails a check, 2 if the options are wrong."""
     options = vars(_parser().parse_args(argv))
     command = options.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -27,39 +28,46 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     context = Lake(spark, options.pop("lake")) if "lake" in options else spark
     try:
         command(context, **options)
-    except (ChecksFailed, commands.Refused) as failure:
+    except (ChecksFailed, GateClosed, StaleSource) as failure:
         log.error("%s", failure)
         return 1
+    except UsageError as mistake:
+        log.error("%s", mistake)
+        return 2
     return 0
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="claimtide", description="Claim analytics jobs. A lake is a folder of tables.")
+    parser = argparse.ArgumentParser(prog="claimtide", description="Health-insurance claim analytics on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, command in vars(commands).items():
-        if inspect.isfunction(command) and command.__module__ == commands.__name__ and not name.startswith("_"):
-            subparser = subparsers.add_parser(name.replace("_", "-"), help=command.__doc__, description=command.__doc__)
-            subparser.set_defaults(command=command)
-            for parameter in inspect.signature(command).parameters.values():
-                if parameter.annotation is not SparkSession:
-                    _add_argument(subparser, parameter)
+    for command in COMMANDS:
+        name = command.__name__.replace("_", "-")
+        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        context, *parameters = inspect.signature(command).parameters.values()
+        if context.annotation is Lake:
+            subparser.add_argument("lake", help="the folder that holds the tables")
+        for parameter in parameters:
+            _add_argument(subparser, parameter)
     return parser
 
 
 def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    """A parameter without a default is positional, and one with a default is an option."""
-    kinds = get_args(parameter.annotation) or (parameter.annotation,)
-    if get_origin(parameter.annotation) is Literal:
-        how = {"choices": kinds}
-    elif bool in kinds:
+    """A parameter is annotated with its type and its help. It is positional unless it has a default."""
+    kind, help_text = get_args(parameter.annotation)
+    if get_origin(kind) is Literal:
+        how = {"choices": get_args(kind)}
+    elif kind is bool:
         how = {"action": "store_true"}
     else:
-        how = {"type": {int: int, datetime: _utc_time}.get(kinds[0], str)}
+        kind, *_ = get_args(kind) or (kind,)
+        how = {"type": _utc_time if kind is datetime else kind}
+
     if parameter.default is parameter.empty:
-        parser.add_argument(parameter.name, **how)
+        parser.add_argument(parameter.name, help=help_text, **how)
     else:
-        note = f"default: {parameter.default}" if parameter.default else None
-        parser.add_argument(f"--{parameter.name.replace('_', '-')}", default=parameter.default, help=note, **how)
+        help_text += f" (default: {parameter.default})" if parameter.default else ""
+        parser.add_argument(f"--{parameter.name.replace('_', '-')}", default=parameter.default, help=help_text, **how)
 
 
 def _utc_time(text: str) -> datetime:

@@ -1,9 +1,9 @@
-"""The jobs as an operator runs them. Each public function is a command, and its parameters are the options."""
+"""The jobs as an operator runs them. Each function is a command, and its parameters are the command's options."""
 
 import json
 from dataclasses import asdict
 from datetime import UTC, datetime
-from typing import Literal
+from typing import Annotated, Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +12,15 @@ from claimtide import schemas
 from claimtide.functions.times import parse_time
 from claimtide.operators.bronze import rows_from_lines
 from claimtide.operators.duplicates import most_repeated
+from claimtide.operators.layout import partition_detail
 from claimtide.plans import corrections, gates, incremental, lakehouse, maintenance, serving
-from claimtide.plans.daily import FAILED, run_daily, stage_report
+from claimtide.plans.daily import require_success, run_daily, stage_report
 from claimtide.plans.ingest import ingest_conforming_files, ingest_files, publish_files
+from claimtide.plans.views import register_views
 from claimtide.queries.catalog import all_queries
+from claimtide.sources.bronze_table import BronzeTable
+from claimtide.sources.csv_export import CsvExport
+from claimtide.sources.keyed_table import KeyedTable
 from claimtide.sources.lake import Lake
 from claimtide.sources.line_files import read_lines
 from claimtide.sources.synthetic import Population, invent_claims
@@ -23,57 +28,141 @@ from claimtide.sources.topics import open_topic
 from claimtide.streaming import autoload, claims, watches
 from claimtide.streaming.batches import DEFAULT_INTERVAL, UNTIL_DRAINED
 
+ClaimFiles = Annotated[str, "a JSON-lines claim file, or a folder of them"]
+ExportFiles = Annotated[str, "a CSV export file, plain or gzip, or a folder of them"]
+TopicAddress = Annotated[str, "kafka://host:port/name, or a folder that stands in for a topic"]
+Output = Annotated[str | None, "a new folder to write all rows to as Parquet, instead of showing the first"]
+TargetSize = Annotated[int, "the size of the new files in megabytes"]
+Interval = Annotated[str, "the time between two batches"]
+Drain = Annotated[bool, "take what is there, then stop"]
+
 _MEGABYTE = 1024**2
 
 
-class Refused(RuntimeError):
-    """A command ran, and found that the day's data must not be used."""
+class StaleSource(RuntimeError):
+    """A source's newest row is too old to be used."""
+
+
+class UsageError(ValueError):
+    """A command's options don't make sense together."""
+
 
+# Getting claims in.
 
-def generate(spark: SparkSession, folder: str, count: int = 50_000, providers: int = 40, seed: int = 42) -> None:
-    """Write invented claims with planted fraud as JSON-lines files to a new folder."""
+
+def generate(
+    spark: SparkSession,
+    folder: Annotated[str, "a new folder for the files"],
+    count: Annotated[int, "the number of claims"] = Population.claims,
+    providers: Annotated[int, "the number of providers"] = Population.providers,
+    seed: Annotated[int, "the same seed gives the same claims"] = Population.seed,
+) -> None:
+    """Write invented claims with planted fraud as JSON-lines files, and show the planted providers."""
     invented = invent_claims(spark, Population(claims=count, providers=providers, seed=seed))
     invented.select(schemas.CLAIM.names).write.json(folder)
     _show(invented.where("is_inflated").groupBy("provider_id").agg(F.count("*").alias("inflated_claims")))
 
 
-def ingest(lake: Lake, source: str, enforce_schema: bool = False) -> None:
-    """Append JSON-lines claim files to bronze, optionally only those that keep to the claim schema."""
+def ingest(
+    lake: Lake,
+    source: ClaimFiles,
+    table: Annotated[str | None, "the path of a bronze table to append to instead of the lake's own"] = None,
+    enforce_schema: Annotated[bool, "refuse files with unknown fields or wrong types, and show them"] = False,
+) -> None:
+    """Append claim files to bronze, as they are."""
+    target = BronzeTable(lake.spark, table) if table else lake.bronze
     if enforce_schema:
-        _show(ingest_conforming_files(source, lake.bronze).where("not accepted"))
+        _show(ingest_conforming_files(source, target).where("not accepted"))
     else:
-        ingest_files(source, lake.bronze)
+        ingest_files(source, target)
 
 
-def publish(spark: SparkSession, source: str, topic: str) -> None:
-    """Send claim files to a topic: kafka://host:port/name or a folder."""
+def publish(spark: SparkSession, source: ClaimFiles, topic: TopicAddress) -> None:
+    """Send claim files to a topic, keyed by claim id."""
     publish_files(spark, source, open_topic(topic))
 
 
-def build(lake: Lake, source: str | None = None) -> None:
-    """Rebuild silver and gold from bronze, after ingesting the claim files at source if it is given."""
+def stream(
+    lake: Lake,
+    job: Annotated[Literal["bronze", "silver", "billing", "alerts", "monitor"], "what to keep current"],
+    topic: TopicAddress,
+    catalog: Annotated[str | None, "the Parquet price catalog, which the alerts job needs"] = None,
+    interval: Interval = DEFAULT_INTERVAL,
+    drain: Drain = False,
+) -> None:
+    """Run a job on the claim topic until it is stopped. It resumes from its checkpoint in the lake."""
+    messages = open_topic(topic).read_stream(lake.spark)
+    how = {"checkpoint": lake.checkpoint(job), "interval": UNTIL_DRAINED if drain else interval}
+    match job:
+        case "bronze":
+            running = claims.start_bronze_ingest(messages, lake.bronze, **how)
+        case "silver":
+            incremental.start_if_new(lake, lake.bronze.read())
+            running = claims.start_silver_upsert(messages, lake, **how)
+        case "billing":
+            incremental.start_if_new(lake, lake.bronze.read())
+            running = claims.start_daily_billing(messages, lake, **how)
+        case "alerts":
+            if not catalog:
+                raise UsageError("The alerts job needs --catalog")
+            prices = lake.spark.read.schema(schemas.PROCEDURE).parquet(catalog)
+            running = watches.start_price_alerts(messages, prices, lake.price_alerts, **how)
+        case "monitor":
+            running = watches.start_monitor(messages, lake.stream_hours, **how)
+    running.awaitTermination()
+
+
+# Building and checking.
+
+
+def daily(
+    lake: Lake,
+    run_id: Annotated[str | None, "names the run, and resumes it if it was stopped; by default today's date"] = None,
+    strict: Annotated[bool, "fail on claims without a readable time instead of setting them aside"] = False,
+) -> None:
+    """Run everything from bronze to the dashboard. A failed check holds back all later stages."""
+    results = run_daily(lake, lake.bronze.read(), run_id or datetime.now(UTC).date().isoformat(), strict)
+    _show(stage_report(lake.spark, results))
+    require_success(results)
+
+
+def build(lake: Lake, source: Annotated[str | None, "claim files to append to bronze first"] = None) -> None:
+    """Rebuild silver and both gold tables from all of bronze."""
     if source:
         lakehouse.ingest_and_build(lake, source)
     else:
         lakehouse.build_gold(lake, lake.bronze.read())
 
 
-def merge(lake: Lake, source: str) -> None:
-    """Merge claim files into the incrementally kept silver and daily tables, which start from bronze."""
-    incremental.start_if_new(lake, lake.bronze.read())
+def merge(
+    lake: Lake,
+    source: ClaimFiles,
+    restart: Annotated[bool, "first rewrite both tables from bronze, as is needed after corrections"] = False,
+) -> None:
+    """Append claim files to bronze, and merge them into the incrementally kept silver and daily tables."""
+    if restart:
+        incremental.start_silver(lake, lake.bronze.read())
+        incremental.start_daily(lake)
+    else:
+        incremental.start_if_new(lake, lake.bronze.read())
+    ingest_files(source, lake.bronze)
     incremental.merge_into_silver(lake, rows_from_lines(read_lines(lake.spark, source)))
     incremental.refresh_daily(lake)
 
 
-def check(lake: Lake, tier: Literal["gold", "mart"]) -> None:
+def check(lake: Lake, tier: Annotated[Literal["gold", "mart"], "the tables to check"]) -> None:
     """Run the declared checks on the stored gold tables or mart, and fail if any does."""
     report = gates.check_gold(lake) if tier == "gold" else gates.check_mart(lake)
     _show(report)
     gates.require_passed(report)
 
 
-def freshness(lake: Lake, source: Literal["bronze", "serving"], at: datetime | None = None) -> None:
-    """Grade the age of a source's newest row, now or at a given time, and fail if it is stale."""
+def freshness(
+    lake: Lake,
+    source: Annotated[Literal["bronze", "serving"], "the table to grade"],
+    at: Annotated[datetime | None, "an ISO time to grade it at instead of now"] = None,
+) -> None:
+    """Grade the age of a source's newest row, and fail if it is stale."""
     checked_at = [at or datetime.now(UTC)]
     if source == "bronze":
         grade = gates.BRONZE_FRESHNESS.grade(lake.bronze.read(), parse_time(F.col("submitted_at")), checked_at)
@@ -82,52 +171,62 @@ def freshness(lake: Lake, source: Literal["bronze", "serving"], at: datetime | N
     found = grade.first()
     print(json.dumps({"source": source, "age_hours": found.age_hours, "status": found.status}))
     if found.status == "error":
-        raise Refused(f"{source} is stale")
+        raise StaleSource(f"{source} is stale")
 
 
-def duplicates(lake: Lake, top: int = 10) -> None:
+def duplicates(lake: Lake, top: Annotated[int, "how many ids to show"] = 10) -> None:
     """Show bronze's most repeated claim ids."""
     _show(most_repeated(lake.bronze.read(), top), top)
 
 
 def quarantine(lake: Lake) -> None:
     """Store the bronze rows that don't reach silver, and count them by reason."""
-    lakehouse.quarantine_rejected(lake, lake.bronze.read())
+    lakehouse.quarantine_rejected(lake, lake.bronze.read_traced())
     _show(lake.rejected_claims.read().groupBy("reason").count())
 
 
+# Serving.
+
+
 def export(lake: Lake) -> None:
     """Export daily billing as gzip CSV files and print their folder."""
     serving.export_gold(lake)
     print(*lake.export.locations())
 
 
-def load(lake: Lake, source: str, mode: serving.LoadMode = "append", force: bool = False) -> None:
-    """Load CSV exports into the serving layer and rebuild the mart. Forced, a file is appended again."""
-    if mode == "append":
-        serving.append_files(lake, source, force)
-    elif mode == "upsert":
-        serving.upsert_files(lake, source)
-    else:
-        serving.replace_days(lake, source)
+def load(
+    lake: Lake,
+    source: ExportFiles,
+    mode: Annotated[serving.LoadMode, "what becomes of provider-days that were loaded before"] = "append",
+    force: Annotated[bool, "append files again that were already loaded"] = False,
+) -> None:
+    """Load CSV exports into the serving layer and rebuild the fraud mart."""
+    match mode:
+        case "append":
+            serving.append_files(lake, source, force)
+        case "upsert":
+            serving.upsert_files(lake, source)
+        case "replace-days":
+            serving.replace_days(lake, source)
     serving.build_mart(lake, mode)
 
 
+def watch_exports(lake: Lake, source: ExportFiles, interval: Interval = DEFAULT_INTERVAL, drain: Drain = False) -> None:
+    """Load each CSV export that arrives exactly once, until stopped."""
+    checkpoint = lake.checkpoint("autoload")
+    autoload.start_autoload(source, lake, checkpoint, UNTIL_DRAINED if drain else interval).awaitTermination()
+
+
 def dashboard(lake: Lake) -> None:
     """Rebuild the data of the dashboard's charts from the mart."""
     serving.build_dashboard(lake)
 
 
-def daily(lake: Lake, run_id: str | None = None, strict: bool = False) -> None:
-    """Run everything from bronze to the dashboard, or resume that run. The run id defaults to today's date."""
-    results = run_daily(lake, lake.bronze.read(), run_id or datetime.now(UTC).date().isoformat(), strict)
-    _show(stage_report(lake.spark, results))
-    if failed := [result.stage_name for result in results if result.status == FAILED]:
-        raise Refused(f"stage {failed[0]} failed")
+# Versions of bronze.
 
 
-def correct(lake: Lake, requests: str) -> None:
-    """Apply the amount corrections in a Parquet table to bronze, one version per day."""
+def correct(lake: Lake, requests: Annotated[str, "a Parquet table of correction requests"]) -> None:
+    """Apply the amount corrections that bronze doesn't have yet, one version per day."""
     corrections.apply_corrections(lake.bronze, lake.spark.read.schema(schemas.CORRECTION).parquet(requests))
 
 
@@ -136,79 +235,96 @@ def history(lake: Lake) -> None:
     _show(corrections.correction_history(lake.bronze).orderBy(F.desc("version_no")))
 
 
-def as_of(lake: Lake, version: int | None = None, time: datetime | None = None, output: str | None = None) -> None:
-    """Show bronze as it was at a version or a time, or write it to a new Parquet folder."""
+def as_of(
+    lake: Lake,
+    version: Annotated[int | None, "a version number"] = None,
+    time: Annotated[datetime | None, "an ISO time, UTC unless it gives an offset"] = None,
+    output: Output = None,
+) -> None:
+    """Read bronze as it was at a version or at a time."""
+    if (version is None) == (time is None):
+        raise UsageError("Give either --version or --time")
     _deliver(lake.bronze.read(lake.bronze.version_at(time) if time else version), output)
 
 
-def diff(lake: Lake, old_version: int, new_version: int, output: str | None = None) -> None:
-    """Show the amounts that differ between two versions of bronze, or write them to a new Parquet folder."""
+def diff(
+    lake: Lake,
+    old_version: Annotated[int, "the earlier version"],
+    new_version: Annotated[int, "the later version"],
+    output: Output = None,
+) -> None:
+    """List the rows of bronze whose amount differs between two versions."""
     _deliver(lake.bronze.amount_changes(old_version, new_version), output)
 
 
-def walkthrough(lake: Lake, source: str) -> None:
+def walkthrough(lake: Lake, source: ClaimFiles) -> None:
     """Demonstrate versions on a table of its own: load claim files, correct a claim, print a JSON summary."""
     print(json.dumps(corrections.walk_through_correction(source, lake.walkthrough), indent=2))
 
 
-def detail(lake: Lake, output: str | None = None) -> None:
-    """Show rows, files and bytes of bronze's date partitions, or write them to a new Parquet folder."""
-    _deliver(maintenance.partition_detail(lake.bronze).orderBy(F.desc("submitted_date")), output)
+# File layout.
+
+
+def detail(lake: Lake, output: Output = None) -> None:
+    """List rows, files and bytes of bronze's dates."""
+    _deliver(partition_detail(lake.bronze.read_traced()).orderBy(F.desc("submitted_date")), output)
 
 
-def compact(lake: Lake, target_mb: int = 1024) -> None:
-    """Compact bronze's small files, and fold pending changes into the merged tables."""
-    print(json.dumps(asdict(maintenance.compact(lake.bronze, target_mb * _MEGABYTE))))
-    for table in (lake.merged_silver, lake.merged_daily, lake.serving_upserted):
-        table.compact()
+def compact(lake: Lake, target_mb: TargetSize = maintenance.TARGET_FILE_BYTES // _MEGABYTE) -> None:
+    """Compact the small files of every table, and fold pending merges in."""
+    for name, table in lake.tables().items():
+        if isinstance(table, KeyedTable):
+            print(json.dumps({"table": name, "merges_folded": table.fold_changes()}))
+        elif not isinstance(table, CsvExport):
+            print(json.dumps({"table": name, **asdict(maintenance.compact(table, target_mb * _MEGABYTE))}))
 
 
-def cluster(lake: Lake, target_mb: int = 1024) -> None:
+def cluster(lake: Lake, target_mb: TargetSize = maintenance.TARGET_FILE_BYTES // _MEGABYTE) -> None:
     """Rewrite bronze in provider order."""
     maintenance.cluster_by_provider(lake.bronze, target_mb * _MEGABYTE)
 
 
-def stream(
-    lake: Lake,
-    job: Literal["bronze", "silver", "billing", "alerts", "monitor"],
-    topic: str,
-    catalog: str | None = None,
-    interval: str = DEFAULT_INTERVAL,
-    drain: bool = False,
-) -> None:
-    """Run a job on the claim topic until stopped, or until drained. Alerts need the Parquet price catalog."""
-    messages = open_topic(topic).read_stream(lake.spark)
-    running = (lake.checkpoint(job), UNTIL_DRAINED if drain else interval)
-    if job == "bronze":
-        started = claims.start_bronze_ingest(messages, lake.bronze, *running)
-    elif job == "monitor":
-        started = watches.start_monitor(messages, lake.stream_hours, *running)
-    elif job == "alerts":
-        if not catalog:
-            raise ValueError("The alerts job needs --catalog")
-        prices = lake.spark.read.schema(schemas.PROCEDURE).parquet(catalog)
-        started = watches.start_price_alerts(messages, prices, lake.price_alerts, *running)
-    else:
-        incremental.start_if_new(lake, lake.bronze.read())
-        start = claims.start_silver_upsert if job == "silver" else claims.start_daily_billing
-        started = start(messages, lake, *running)
-    started.awaitTermination()
+def unused(lake: Lake, keep_versions: Annotated[int, "how many versions of each table stay readable"] = 30) -> None:
+    """Print the folders that only older versions need. Nothing is deleted."""
+    if keep_versions < 1:
+        raise UsageError("At least the newest version must be kept")
+    for table in lake.tables().values():
+        for folder in table.unused_folders(keep_versions):
+            print(folder)
 
 
-def watch_exports(lake: Lake, source: str, interval: str = DEFAULT_INTERVAL, drain: bool = False) -> None:
-    """Load each CSV export that arrives under source exactly once, until stopped or drained."""
-    checkpoint = lake.checkpoint("autoload")
-    autoload.start_autoload(source, lake, checkpoint, UNTIL_DRAINED if drain else interval).awaitTermination()
+# Asking questions.
+
+
+def sql(lake: Lake, statement: Annotated[str, "Spark SQL; SHOW VIEWS lists the names"], output: Output = None) -> None:
+    """Run a SQL query on the newest version of the lake's tables."""
+    register_views(lake)
+    _deliver(lake.spark.sql(statement), output)
 
 
-def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
-    """Run a ready-made query on a data folder and show its first rows, or write all to a new Parquet folder."""
+def query(
+    spark: SparkSession,
+    name: Annotated[str, "the query; see the README for the list"],
+    data_dir: Annotated[str, "the folder that holds the input tables"],
+    output: Output = None,
+) -> None:
+    """Run a ready-made query on a data folder."""
     known = all_queries()
     if name not in known:
-        raise ValueError(f"No query {name!r}. There are: {', '.join(known)}")
+        raise UsageError(f"No query {name!r}. There are: {', '.join(known)}")
     _deliver(known[name](spark, data_dir), output)
 
 
+COMMANDS = (
+    *(generate, ingest, publish, stream),
+    *(daily, build, merge, check, freshness, duplicates, quarantine),
+    *(export, load, watch_exports, dashboard),
+    *(correct, history, as_of, diff, walkthrough),
+    *(detail, compact, cluster, unused),
+    *(sql, query),
+)
+
+
 def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)

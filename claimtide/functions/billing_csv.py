@@ -30,11 +30,13 @@ def is_header(fields: Column) -> Column:
     return fields["provider_id"].eqNullSafe("provider_id")
 
 
-def typed_field(text: Column, kind: DataType) -> Column:
-    """A field converted to its column's type; null if it is empty or doesn't fit.
+def typed_fields(fields: Column) -> dict[str, Column]:
+    """Each field converted to its column's type; null if it is empty or doesn't fit."""
+    return {column.name: _converted(fields[column.name], column.dataType) for column in schemas.DAILY_BILLING}
 
-    Stricter than a cast, which would take padded numbers or ``yes`` for a flag.
-    """
+
+def _converted(text: Column, kind: DataType) -> Column:
+    # Stricter than a cast, which would take padded numbers, or "yes" for a flag.
     match kind:
         case TimestampType():
             return parse_time(text)

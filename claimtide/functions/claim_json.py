@@ -1,26 +1,28 @@
 """The claim wire format: one JSON object per file line or message. Both ingest paths parse it here."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, VariantType
 
 from claimtide import schemas
+from claimtide.functions.costly import with_costly
+
+# The shapes that an object can be read as. A variant keeps its JSON type, which tells 12.5 from "12.5".
+CLAIM = schemas.columns(**{field.name: field.dataType for field in schemas.CLAIM} | {"billed_amount": VariantType()})
+KEY = schemas.columns(claim_id=VariantType())
+TIME = schemas.columns(submitted_at=schemas.TEXT)
+ALL_MEMBERS = MapType(schemas.TEXT, VariantType())
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_broken",
+    "columnNameOfCorruptRecord": "broken",
 }
 
-# The amount is read as a variant so that a quoted number isn't mistaken for a syntax error.
-_WIRE_CLAIM = schemas.columns(
-    **{field.name: field.dataType for field in schemas.CLAIM} | {"billed_amount": VariantType()}
-)
-
 
 def is_blank(line: Column) -> Column:
     """Whether a line is empty or holds only spaces and tabs."""
-    return F.btrim(line, F.lit(" \t")) == ""
+    return line.rlike(r"\A[ \t]*\z")
 
 
 def message_text(value: Column) -> Column:
@@ -28,41 +30,45 @@ def message_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
-def parse_claim(text: Column) -> Column:
-    """A struct to pass to :func:`claim_fields`; null unless ``text`` is exactly one JSON object."""
-    return _parse_object(text, _WIRE_CLAIM)
+def with_object(rows: DataFrame, text: Column, shape: DataType) -> DataFrame:
+    """Add ``object``: ``text`` read as ``shape``, or null unless the text is exactly one valid JSON object.
+
+    ``from_json`` stops after the first value and ignores whatever follows it. So the text is parsed as the first
+    of two items in an envelope, where anything that follows is a syntax error or a surplus item.
+    """
+    envelope = F.from_json(
+        F.concat(F.lit('{"items":['), text, F.lit(",null]}")),
+        schemas.columns(items=ArrayType(shape), broken=schemas.TEXT),
+        _STRICT_JSON,
+    )
+    sole_item = F.expr("if(envelope.broken is null and size(envelope.items) = 2, envelope.items[0], null)")
+    return with_costly(rows, envelope=envelope).select(*rows.columns, sole_item.alias("object"))
 
 
-def claim_fields(parsed: Column) -> list[Column]:
-    """The seven raw claim columns of a parsed claim.
+def claim_fields(claim: Column) -> list[Column]:
+    """The seven raw columns of an object read as ``CLAIM``.
 
-    Names match case-sensitively. Only a JSON number is an amount, and a non-string in a text field
-    becomes its compact JSON text.
+    Names match case-sensitively. Only a JSON number is an amount, and a non-string in a text field becomes its
+    compact JSON text.
     """
-    amount = parsed["billed_amount"]
-    fields = {name: parsed[name] for name in schemas.CLAIM.names}
+    fields = {name: claim[name] for name in schemas.CLAIM.names}
+    amount = fields["billed_amount"]
     fields["billed_amount"] = F.when(_is_number(amount), amount.try_cast("double"))
     return [value.alias(name) for name, value in fields.items()]
 
 
-def parse_members(text: Column) -> Column:
-    """All top-level members as a map of variants; null unless ``text`` is exactly one JSON object."""
-    return _parse_object(text, MapType(schemas.TEXT, VariantType()))
-
-
-def string_member(members: Column, name: str) -> Column:
-    """A member's value if it is a JSON string; else null."""
-    value = members[name]
-    return F.when(_is_string(value), value.cast("string"))
+def claim_key(key: Column) -> Column:
+    """The claim id of an object read as ``KEY``, if it is a JSON string and not empty; else null."""
+    value = key["claim_id"]
+    return F.when(_is_string(value), F.nullif(value.cast("string"), F.lit("")))
 
 
 def drifted_names(members: Column) -> Column:
-    """Names of the members that aren't claim fields or hold a value of the wrong JSON type."""
+    """Of an object read as ``ALL_MEMBERS``, the names that aren't claim fields or hold the wrong JSON type."""
 
     def drifted(name: Column, value: Column) -> Column:
         well_typed = F.when(name == "billed_amount", _is_number(value)).otherwise(_is_string(value))
-        absent = value.isNull() | F.is_variant_null(value)
-        return ~(name.isin(schemas.CLAIM.names) & (absent | well_typed))
+        return ~(name.isin(schemas.CLAIM.names) & (value.isNull() | well_typed | F.is_variant_null(value)))
 
     return F.map_keys(F.map_filter(members, drifted))
 
@@ -73,19 +79,3 @@ def _is_string(value: Column) -> Column:
 
 def _is_number(value: Column) -> Column:
     return F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
-
-
-def _parse_object(text: Column, shape: DataType) -> Column:
-    # from_json stops after the first value and ignores whatever follows it. Inside an envelope, that
-    # text becomes a syntax error or a surplus item.
-    envelope = F.from_json(
-        F.concat(F.lit('{"_items":['), text, F.lit(",null]}")),
-        schemas.columns(_items=ArrayType(shape), _broken=schemas.TEXT),
-        _STRICT_JSON,
-    )
-
-    def sole_item(parsed: Column) -> Column:
-        return F.when(parsed["_broken"].isNull() & (F.size(parsed["_items"]) == 2), parsed["_items"][0])
-
-    # The lambda binds the envelope once, however often the optimizer inlines this expression's parts.
-    return F.transform(F.array(envelope), sole_item)[0]

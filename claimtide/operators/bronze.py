@@ -35,9 +35,9 @@ def messages_from_lines(lines: DataFrame, partitions: int = TOPIC_PARTITIONS) ->
     The partition is a hash of the key, so a claim's messages stay together. Messages without a key are
     spread by their line instead of piling up in one partition.
     """
-    members = F.col("members")
-    objects = lines.withColumn("members", claim_json.parse_members(F.col("line_text"))).where(members.isNotNull())
-    key = F.nullif(claim_json.string_member(members, "claim_id"), F.lit(""))
+    parsed = claim_json.with_object(lines, F.col("line_text"), claim_json.KEY)
+    objects = parsed.where(F.col("object").isNotNull()).withColumn("key", claim_json.claim_key(F.col("object")))
+    key = F.col("key")
     route = F.when(key.isNull(), F.xxhash64("file_name", "line_no")).otherwise(F.xxhash64(key))
     return objects.select(
         "file_name",
@@ -54,13 +54,13 @@ def schema_verdicts(lines: DataFrame) -> DataFrame:
     Unknown names and values of the wrong JSON type offend. Missing fields and malformed lines don't: they
     are bad rows, which silver drops, and no sign that the sender's schema has changed.
     """
-    line = F.col("line_text")
-    names = F.col("names")
+    line, names = F.col("line_text"), F.col("names")
     offending_lines = F.coalesce(F.sum(F.when(F.size(names) > 0, F.col("lines"))), F.lit(0))
     all_names = F.array_sort(F.array_distinct(F.flatten(F.collect_list(names))))
     accepted = F.col("offending_lines") == 0
     return (
-        lines.groupBy("file_name", claim_json.drifted_names(claim_json.parse_members(line)).alias("names"))
+        claim_json.with_object(lines, line, claim_json.ALL_MEMBERS)
+        .groupBy("file_name", claim_json.drifted_names(F.col("object")).alias("names"))
         .agg(F.count_if(~claim_json.is_blank(line)).alias("lines"))
         .groupBy("file_name")
         .agg(
@@ -74,7 +74,7 @@ def schema_verdicts(lines: DataFrame) -> DataFrame:
 
 
 def _parsed(rows: DataFrame, text: Column, keep: tuple[str, ...]) -> DataFrame:
-    claims = rows.select(claim_json.parse_claim(text).alias("claim"), *keep)
-    fields = claims.select(*claim_json.claim_fields(F.col("claim")), *keep)
-    dated = with_submitted_date(fields)
-    return dated.select(*[name for name in dated.columns if name not in keep], *keep)
+    claim = F.col("object")
+    submitted_date = written_date(claim["submitted_at"]).alias("submitted_date")
+    parsed = claim_json.with_object(rows, text, claim_json.CLAIM)
+    return parsed.select(*claim_json.claim_fields(claim), submitted_date, *keep)

@@ -1,7 +1,7 @@
 """Declarative data checks.
 
-A check can list its violations, and :func:`run_checks` counts them for a whole suite, with all row-level
-checks in one scan. Nulls violate nothing but :class:`NotNull`.
+A check can list its violations, and :func:`run_checks` counts them for a whole suite, with all row-level checks in
+one scan. Nulls violate nothing but :class:`NotNull`.
 """
 
 from abc import ABC, abstractmethod
@@ -28,10 +28,6 @@ class Check(ABC):
     def violations(self, rows: DataFrame) -> DataFrame:
         """What breaks the expectation; no rows means that it holds."""
 
-    def failures(self) -> Column:
-        """The number of failures, as an aggregate over :meth:`violations`."""
-        return F.count("*")
-
 
 class RowCheck(Check):
     """A check that judges each row on its own."""
@@ -48,11 +44,29 @@ class RowCheck(Check):
         """The violating rows."""
         return rows.where(self.covered() & self.violated())
 
-    def failures_in_table(self) -> Column:
-        """The number of failures, as an aggregate over the checked table itself."""
+    def failures(self) -> Column:
+        """The number of failures, as an aggregate over the checked table."""
         return F.count_if(self.covered() & self.violated())
 
 
+class KeyCheck(Check):
+    """A check that judges each different value. Rows shrink to their values before any shuffle."""
+
+    @abstractmethod
+    def with_failures(self, values: DataFrame) -> DataFrame:
+        """Add to each value and its ``row_count`` the number of ``failures`` that it stands for."""
+
+    def judged_values(self, rows: DataFrame) -> DataFrame:
+        """Each value of the column, null included, with its ``row_count`` and ``failures``."""
+        judged = self.with_failures(rows.groupBy(self.column).agg(F.count("*").alias("row_count")))
+        failures = F.when(F.col(self.column).isNull(), 0).otherwise(F.col("failures"))
+        return judged.select(self.column, "row_count", failures.alias("failures"))
+
+    def violations(self, rows: DataFrame) -> DataFrame:
+        """The violating values, each with its ``row_count``."""
+        return self.judged_values(rows).where("failures > 0").drop("failures")
+
+
 class NotNull(RowCheck):
     """The column always has a value."""
 
@@ -92,34 +106,30 @@ class AcceptedValues(RowCheck):
             return ~F.lower(self.column).isin([value.lower() for value in self.values])
         return ~F.col(self.column).isin(list(self.values))
 
-    def failures_in_table(self) -> Column:
+    def failures(self) -> Column:
         return F.count_distinct(F.when(self.violated(), F.col(self.column)))
 
 
-class Unique(Check):
+class Unique(KeyCheck):
     """No value occurs twice. Each repeated value is one failure."""
 
     name = "unique"
 
-    def violations(self, rows: DataFrame) -> DataFrame:
-        """The repeated values with their ``occurrence_count``."""
-        return repeated_keys(rows, [self.column])
+    def with_failures(self, values: DataFrame) -> DataFrame:
+        return values.withColumn("failures", (F.col("row_count") > 1).cast("long"))
 
 
 @dataclass(frozen=True, eq=False)
-class Relationship(Check):
+class Relationship(KeyCheck):
     """Every value occurs in the same-named column of ``parent``. Each orphan row is one failure."""
 
     name = "relationships"
     parent: DataFrame
 
-    def violations(self, rows: DataFrame) -> DataFrame:
-        """The missing values with their ``row_count``. Both sides shrink to their keys before the join."""
-        known = self.parent.select(self.column).distinct()
-        return value_counts(rows, self.column).join(known, self.column, "left_anti")
-
-    def failures(self) -> Column:
-        return F.coalesce(F.sum("row_count"), F.lit(0))
+    def with_failures(self, values: DataFrame) -> DataFrame:
+        known = self.parent.select(self.column, F.lit(True).alias("is_known")).distinct()
+        failures = F.when(F.col("is_known"), 0).otherwise(F.col("row_count"))
+        return values.join(known, self.column, "left").withColumn("failures", failures)
 
 
 def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
@@ -129,22 +139,19 @@ def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
         return F.struct(
             F.lit(check.column).alias("column_name"),
             F.lit(check.name).alias("check_name"),
-            rows_checked.alias("rows_checked"),
-            failures.alias("failures"),
+            F.coalesce(rows_checked, F.lit(0)).alias("rows_checked"),
+            F.coalesce(failures, F.lit(0)).alias("failures"),
         )
 
-    row_checks = [check for check in checks if isinstance(check, RowCheck)]
-    parts = [
-        check.violations(rows)
-        .agg(check.failures().alias("failures"))
-        .select(F.array(result(check, rows.agg(F.count("*")).scalar(), F.col("failures"))).alias("results"))
+    reports = [
+        _report(check.judged_values(rows), [result(check, F.sum("row_count"), F.sum("failures"))])
         for check in checks
-        if check not in row_checks
+        if isinstance(check, KeyCheck)
     ]
-    if row_checks:
-        results = [result(check, F.count_if(check.covered()), check.failures_in_table()) for check in row_checks]
-        parts.append(rows.agg(F.array(*results).alias("results")))
-    return _with_status(reduce(DataFrame.union, parts).select(F.inline("results")))
+    if row_checks := [check for check in checks if isinstance(check, RowCheck)]:
+        results = [result(check, F.count_if(check.covered()), check.failures()) for check in row_checks]
+        reports.append(_report(rows, results))
+    return _with_status(reduce(DataFrame.union, reports))
 
 
 def null_profile(rows: DataFrame) -> DataFrame:
@@ -153,12 +160,12 @@ def null_profile(rows: DataFrame) -> DataFrame:
         F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("rows_checked"),
-            NotNull(name).failures_in_table().alias("failures"),
+            NotNull(name).failures().alias("failures"),
             F.count_if(F.trim(name) == "" if kind == "string" else F.lit(False)).alias("blank_rows"),
         )
         for name, kind in rows.dtypes
     ]
-    return _with_status(rows.agg(F.array(*results).alias("results")).select(F.inline("results")))
+    return _with_status(_report(rows, results))
 
 
 def value_counts(rows: DataFrame, column: str) -> DataFrame:
@@ -166,12 +173,6 @@ def value_counts(rows: DataFrame, column: str) -> DataFrame:
     return rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("row_count"))
 
 
-def repeated_keys(rows: DataFrame, key: Sequence[str], *details: Column) -> DataFrame:
-    """Each complete key that occurs more than once, with ``occurrence_count`` and any further aggregates."""
-    counted = rows.dropna(subset=list(key)).groupBy(*key).agg(F.count("*").alias("occurrence_count"), *details)
-    return counted.where(F.col("occurrence_count") > 1)
-
-
 @dataclass(frozen=True)
 class Freshness:
     """How old a source's newest row may be before that is a warning, and before it is an error."""
@@ -191,5 +192,10 @@ class Freshness:
         )
 
 
+def _report(rows: DataFrame, results: Sequence[Column]) -> DataFrame:
+    """One row per struct of aggregates in ``results``, all from one pass over ``rows``."""
+    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
+
+
 def _with_status(results: DataFrame) -> DataFrame:
     return results.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))

@@ -4,26 +4,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimtide.functions.times import utc_date
-from claimtide.operators.gold import DAY_KEY, by_date
+from claimtide.operators import gold, increments
+from claimtide.operators.changes import paired
 from claimtide.operators.joins import look_up
+from claimtide.operators.silver import BILLING_COLUMNS, clean_claims
+from claimtide.sources.scratch import materialize
 
 
-def daily_amounts(corrections: DataFrame) -> DataFrame:
-    """Per UTC ``day`` and claim id: the winning amount, how many ``corrections`` competed, and the last time."""
-    return corrections.groupBy(utc_date("corrected_at").alias("day"), "claim_id").agg(
-        _last_requested().alias("billed_amount"),
-        F.count("*").alias("corrections"),
-        F.max("corrected_at").alias("corrected_at"),
-    )
-
+def daily_effects(bronze: DataFrame, requests: DataFrame) -> DataFrame:
+    """What applying corrections one UTC day after the other does to ``bronze``, from one scan of it.
 
-def daily_effects(bronze: DataFrame, amounts: DataFrame) -> DataFrame:
-    """What applying :func:`daily_amounts` in day order does to ``bronze``, from one scan of it.
-
-    One row per day, with its last request's time in ``micros``, its ``corrections``, and the table rows that
-    it matches and changes.
+    One row per ``day``, with its last request's time in ``micros``, its ``corrections``, and the table rows that it
+    matches and changes.
     """
-    amount = F.col("billed_amount")
+    day, amount = utc_date("corrected_at").alias("day"), F.col("billed_amount")
+    amounts = requests.groupBy(day, "claim_id").agg(_last_requested().alias("billed_amount"))
     day_before = F.lag(F.struct(amount)).over(Window.partitionBy("claim_id").orderBy("day"))
     steps = amounts.select("claim_id", "day", amount.alias("new_amount"), day_before.alias("earlier"))
     old_amount = F.when(F.col("earlier").isNull(), amount).otherwise(F.col("earlier.billed_amount"))
@@ -35,51 +30,39 @@ def daily_effects(bronze: DataFrame, amounts: DataFrame) -> DataFrame:
             F.count_if(~old_amount.eqNullSafe(F.col("new_amount"))).alias("rows_changed"),
         )
     )
-    days = amounts.groupBy("day").agg(
-        F.unix_micros(F.max("corrected_at")).alias("micros"), F.sum("corrections").alias("corrections")
+    days = requests.groupBy(day).agg(
+        F.unix_micros(F.max("corrected_at")).alias("micros"), F.count("*").alias("corrections")
     )
     return days.join(touched, "day", "left").fillna(0)
 
 
-def corrected_billing_rows(bronze: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Each claim's winning provider, amount and time, raw, as they would be with all corrections applied.
+def claim_changes(bronze: DataFrame, requests: DataFrame) -> DataFrame:
+    """The billing columns of each corrected claim ``before`` and ``after`` all of its corrections.
 
-    A correction gives all rows of its claim the same amount, so the amount no longer breaks their ties. Both
-    possible winners are found first, which leaves one row per claim to be joined.
+    A correction can void a claim or revive it. It also gives all rows of the claim the same amount, so another row
+    may win a tie, and the claim may move to another provider.
     """
-    claims = bronze.groupBy("claim_id").agg(
-        F.max(F.struct("submitted_at", "billed_amount", "provider_id")).alias("as_sent"),
-        F.max(F.struct("submitted_at", "provider_id")).alias("at_equal_amounts"),
-    )
-    amounts = corrections.groupBy("claim_id").agg(_last_requested().alias("amount"), F.lit(True).alias("is_corrected"))
-    as_corrected = (
-        F.col("as_sent")
-        .withField("billed_amount", F.col("amount"))
-        .withField("provider_id", F.col("at_equal_amounts.provider_id"))
-    )
-    winner = F.when(F.col("is_corrected"), as_corrected).otherwise(F.col("as_sent"))
-    return claims.join(amounts, "claim_id", "left").withColumn("winner", winner).select("claim_id", "winner.*")
-
+    columns = ["claim_id", *BILLING_COLUMNS]
+    amounts = requests.groupBy("claim_id").agg(_last_requested().alias("new_amount"))
+    touched = materialize(look_up(bronze.select(columns), amounts, "claim_id"))
+    corrected = touched.withColumn("billed_amount", F.col("new_amount"))
+    return paired(clean_claims(touched, columns), clean_claims(corrected, columns), ["claim_id"])
 
-def flag_changes(old_daily: DataFrame, new_daily: DataFrame) -> DataFrame:
-    """The provider-days flagged in exactly one of two daily billing tables: ``raised`` or ``cleared``."""
 
-    def side(daily: DataFrame, age: str) -> DataFrame:
-        return by_date(daily).select(
-            *DAY_KEY,
-            F.col("is_billing_spike").alias(f"{age}_flag"),
-            F.col("avg_billed_amount").alias(f"{age}_avg_billed"),
-            F.col("rolling_7day_avg_billed").alias(f"{age}_baseline"),
-        )
+def flag_changes(totals: DataFrame, changes: DataFrame) -> DataFrame:
+    """The provider-days whose spike flag is ``raised`` or ``cleared`` by :func:`claim_changes`.
 
-    both = side(old_daily, "old").join(side(new_daily, "new"), list(DAY_KEY), "full").fillna(False)
-    return both.where(F.col("old_flag") != F.col("new_flag")).select(
-        *DAY_KEY,
-        F.when(F.col("new_flag"), "raised").otherwise("cleared").alias("change_type"),
-        "old_avg_billed",
-        "new_avg_billed",
-        "old_baseline",
-        "new_baseline",
+    ``totals`` are the day totals before the changes. Only the changed claims are cleaned a second time.
+    """
+    days = increments.restated_days(increments.daily_state(totals), increments.day_deltas(changes))
+    was_flagged, is_flagged = (F.coalesce(f"{side}.is_billing_spike", F.lit(False)) for side in ("before", "after"))
+    return gold.by_date(days.where(was_flagged != is_flagged)).select(
+        *gold.DAY_KEY,
+        F.when(is_flagged, "raised").otherwise("cleared").alias("change_type"),
+        F.col("before.avg_billed_amount").alias("old_avg_billed"),
+        F.col("after.avg_billed_amount").alias("new_avg_billed"),
+        F.col("before.rolling_7day_avg_billed").alias("old_baseline"),
+        F.col("after.rolling_7day_avg_billed").alias("new_baseline"),
     )
 
 

@@ -20,9 +20,9 @@ LOOKBACK = 7
 DAY_KEY = ("provider_id", "claim_date")
 
 
-def day_totals(silver: DataFrame) -> DataFrame:
+def day_totals(silver: DataFrame, *split_by: Column) -> DataFrame:
     """Additive figures per provider and UTC day. A provider's undated claims form a day with a null date."""
-    return silver.groupBy("provider_id", utc_midnight("submitted_at").alias("claim_date")).agg(
+    return silver.groupBy("provider_id", utc_midnight("submitted_at").alias("claim_date"), *split_by).agg(
         F.count("*").alias("claims_count"),
         F.count("billed_amount").alias("priced_claims"),
         F.sum("billed_amount").alias("total_billed"),

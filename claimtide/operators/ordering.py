@@ -54,17 +54,6 @@ def with_previous(
     return sliced.select(*rows.columns, previous.alias("previous"))
 
 
-def replicate(rows: DataFrame, copies: str, batch_rows: int = 50_000) -> DataFrame:
-    """Repeat each row as often as its ``copies`` column says, spreading large counts over many tasks."""
-    count = F.col(copies)
-    starts = F.sequence(F.lit(0).cast("long"), count - 1, F.lit(batch_rows).cast("long"))
-    batches = rows.where(count > 0).withColumn("_start", F.explode(starts))
-    # A fixed number of tasks: judged by their bytes, the batches would all be given to one.
-    spread = batches.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    size = F.least(count - F.col("_start"), F.lit(batch_rows)).cast("int")
-    return spread.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), size))).drop(copies, "_start", "_copy")
-
-
 def _cut(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], slice_rows: int
 ) -> tuple[DataFrame, Column | None]:

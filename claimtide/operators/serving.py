@@ -1,12 +1,14 @@
 """The serving layer: typed rows from CSV lines, the fraud mart, and the dashboard's two charts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtide import schemas
 from claimtide.functions import billing_csv
+from claimtide.functions.costly import with_costly
 from claimtide.functions.money import spike_ratio
 from claimtide.functions.times import utc_date
+from claimtide.operators.changes import paired
 from claimtide.operators.gold import DAY_KEY, by_date
 from claimtide.operators.ordering import SLICE_ROWS, running_totals
 
@@ -25,20 +27,15 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     one fits its column. Only rejected lines keep their text.
     """
     line, fields = F.col("line_text"), F.col("fields")
-    typed = lines.withColumn("fields", billing_csv.split_fields(line)).withColumns(
-        {column.name: billing_csv.typed_field(fields[column.name], column.dataType) for column in schemas.DAILY_BILLING}
-    )
+    typed = with_costly(with_costly(lines, fields=billing_csv.split_fields(line)), **billing_csv.typed_fields(fields))
     skipped = (line == "") | billing_csv.is_header(fields)
     reason = F.when(skipped, None).when(~billing_csv.has_all_fields(fields), "field_count")
     for name in schemas.DAILY_BILLING.names:
         reason = reason.when(fields[name].isNotNull() & F.col(name).isNull(), f"bad_{name}")
     rejected = F.col("reason").isNotNull()
-    return (
-        typed.withColumn("reason", reason)
-        .withColumn("outcome", F.when(skipped, SKIPPED).when(rejected, REJECTED).otherwise(LOADED))
-        .withColumn("line_text", F.when(rejected, line))
-        .drop("fields")
-    )
+    outcome = F.when(skipped, SKIPPED).when(rejected, REJECTED).otherwise(LOADED)
+    judged = typed.withColumn("reason", reason)
+    return judged.withColumns({"outcome": outcome, "line_text": F.when(rejected, line)}).drop("fields")
 
 
 def loaded_rows(classified: DataFrame) -> DataFrame:
@@ -77,8 +74,8 @@ def raw_flags(lines: DataFrame) -> DataFrame:
     """``is_billing_spike`` as it is spelled in each seven-field record, whatever the other fields hold."""
     fields = F.col("fields")
     is_record = billing_csv.has_all_fields(fields) & ~billing_csv.is_header(fields)
-    split = lines.select(billing_csv.split_fields(F.col("line_text")).alias("fields"))
-    return split.select(F.when(is_record, fields["is_billing_spike"]).alias("is_billing_spike"))
+    split = with_costly(lines, fields=billing_csv.split_fields(F.col("line_text")))
+    return split.where(is_record).select("fields.is_billing_spike")
 
 
 def staged_rows(serving: DataFrame) -> DataFrame:
@@ -86,10 +83,29 @@ def staged_rows(serving: DataFrame) -> DataFrame:
     return by_date(serving.where(F.col("provider_id").isNotNull() & F.col("claim_date").isNotNull()))
 
 
-def newest_versions(staged: DataFrame) -> DataFrame:
-    """Each provider-day once: its row from the latest export, file and line, whole."""
+def repeated_days(staged: DataFrame) -> DataFrame:
+    """The provider-days held more than once: how often, from how many files, and in how many different versions."""
+    days = staged.groupBy(*DAY_KEY).agg(
+        F.count("*").alias("occurrence_count"),
+        F.count_distinct("file_name").alias("file_count"),
+        F.count_distinct(F.struct(*schemas.DAY_FIGURES.names)).alias("distinct_versions"),
+    )
+    return days.where(F.col("occurrence_count") > 1)
+
+
+def newer_versions(stored: DataFrame, staged: DataFrame) -> DataFrame:
+    """The changes by which staged rows add provider-days to ``stored`` or replace older versions of them.
+
+    Of a day's versions, the row from the latest export, file and line wins, and it wins whole.
+    """
+
+    def recency(row: str) -> Column:
+        return F.struct(*[F.col(row)[name].alias(name) for name in RECENCY])
+
     newest = F.max(F.struct(*RECENCY, *schemas.DAY_FIGURES.names)).alias("newest")
-    return staged.groupBy(*DAY_KEY).agg(newest).select(*DAY_KEY, "newest.*").select(staged.columns)
+    offered = staged.groupBy(*DAY_KEY).agg(newest).select(*DAY_KEY, "newest.*")
+    offers = paired(stored, offered, DAY_KEY, how="right")
+    return offers.where(F.col("before").isNull() | (recency("after") > recency("before")))
 
 
 def fraud_mart(staged: DataFrame) -> DataFrame:

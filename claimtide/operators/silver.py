@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from claimtide import schemas
 from claimtide.functions.times import parse_time
 from claimtide.operators.joins import look_up
-from claimtide.operators.ordering import replicate
 
 # A claim's raw rows compete on these columns in turn; the greatest wins and nulls lose. The time is
 # compared as text. The other columns only break ties, so that the order of the input never matters.
@@ -64,31 +63,25 @@ def typed_columns(columns: Sequence[str] = tuple(schemas.SILVER.names)) -> list[
     return [converted.get(name, F.col(name)).alias(name) for name in columns]
 
 
-def rejected_rows(bronze: DataFrame) -> DataFrame:
+def rejected_rows(traced: DataFrame) -> DataFrame:
     """Every raw row that doesn't become a silver row, with the ``reason``.
 
-    It is ``null_claim_id``, ``repeat`` (a further copy of the chosen row), ``superseded`` (any other row
-    that lost), or for the chosen row itself ``null_provider_id`` or ``bad_amount``.
+    It is ``null_claim_id``, ``repeat`` (a further copy of the chosen row), ``superseded`` (any other row that
+    lost), or for the chosen row itself ``null_provider_id`` or ``bad_amount``. The input needs each row's
+    ``data_file`` and ``row_index``: they single out one of several equal copies, the same one in every scan.
     """
     raw = schemas.CLAIM.names
+    rows = traced.select(*raw, F.struct(F.xxhash64("data_file").alias("file"), "row_index").alias("place"))
     contested = (
-        newest_rows(bronze)
+        newest_rows(rows, [*PRECEDENCE, "place"])
         .where((F.col("bronze_rows") > 1) | defect().isNotNull())
-        .select("claim_id", F.struct(*PRECEDENCE).alias("chosen"))
+        .select("claim_id", F.struct(*PRECEDENCE).alias("chosen"), F.col("place").alias("chosen_place"))
     )
-    versions = (
-        look_up(bronze, contested, "claim_id")
-        .groupBy(F.struct(*raw).alias("row"), (F.struct(*PRECEDENCE) == F.col("chosen")).alias("is_chosen"))
-        .agg(F.count("*").alias("held"))
-        .select("row.*", "is_chosen", "held")
+    reason = (
+        F.when(F.col("place") == F.col("chosen_place"), defect())
+        .when(F.struct(*PRECEDENCE) == F.col("chosen"), "repeat")
+        .otherwise("superseded")
     )
-
-    def outcome(reason: Column, copies: Column) -> Column:
-        return F.struct(reason.alias("reason"), copies.cast("long").alias("copies"))
-
-    held = F.col("held")
-    of_chosen = F.array(outcome(F.lit("repeat"), held - 1), outcome(defect(), F.lit(1)))
-    outcomes = F.when(F.col("is_chosen"), of_chosen).otherwise(F.array(outcome(F.lit("superseded"), held)))
-    counted = versions.select(*raw, F.inline(outcomes)).where(F.col("reason").isNotNull())
-    unidentified = bronze.where(F.col("claim_id").isNull()).select(*raw, F.lit("null_claim_id").alias("reason"))
-    return replicate(counted, "copies").unionByName(unidentified)
+    identified = look_up(rows, contested, "claim_id").select(*raw, reason.alias("reason")).dropna(subset=["reason"])
+    unidentified = rows.where(F.col("claim_id").isNull()).select(*raw, F.lit("null_claim_id").alias("reason"))
+    return identified.unionByName(unidentified)

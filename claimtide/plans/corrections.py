@@ -7,36 +7,41 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimtide import schemas
+from claimtide.functions.times import utc_date
 from claimtide.operators import bronze, corrections
 from claimtide.sources.bronze_table import BronzeTable
 from claimtide.sources.line_files import read_lines
+from claimtide.sources.literals import literal_rows
 from claimtide.sources.scratch import materialized
 
 log = logging.getLogger(__name__)
 
+# The amount that the walkthrough gives its one claim.
 WALKTHROUGH_AMOUNT = 275.00
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-_APPLIED_THROUGH = "corrections"
+_METRICS = ("corrections", "rows_matched", "rows_changed")
 
 
 def apply_corrections(table: BronzeTable, requests: DataFrame) -> int:
     """Commit each UTC day's corrections as one update, in day order, and return the number of commits.
 
-    A commit takes effect at its last request's time. The table remembers that time and takes only later
-    requests, so a restart continues with the next day and never applies one twice.
+    The table holds the requests that it has applied, and passes over their ids. So a restart continues with the
+    next day, and a request that is handed in late still gets a commit. A commit takes effect at its last request's
+    time, or at the time of the last update if that is later, so that what an audit saw of the past never changes.
     """
-    applied_through = table.latest().progress.get(_APPLIED_THROUGH)
-    if applied_through is not None:
-        requests = requests.where(F.col("corrected_at") > F.timestamp_micros(F.lit(applied_through)))
-    with materialized(corrections.daily_amounts(requests)) as amounts:
-        days = sorted(corrections.daily_effects(table.read(), amounts).collect())
+    applied = table.applied_requests()
+    pending = requests.join(applied, "correction_id", "left_anti").withColumn("day", utc_date("corrected_at"))
+    not_before = table.commits.history().agg(F.unix_micros(F.max("effective_at"))).first()[0]
+    with materialized(pending, partition_by="day") as pending:
+        # One row per day with requests.
+        days = sorted(corrections.daily_effects(table.read(), pending.drop("day")).collect())
         for day in days:
             commit = table.set_amounts(
-                amounts.where((F.col("day") == F.lit(day.day)) & F.col("claim_id").isNotNull()),
-                effective_at=_EPOCH + timedelta(microseconds=day.micros),
-                progress={_APPLIED_THROUGH: day.micros},
-                metrics={name: day[name] for name in ("corrections", "rows_matched", "rows_changed")},
+                pending.where(F.col("day") == day.day),
+                effective_at=_EPOCH + timedelta(microseconds=max(day.micros, not_before or day.micros)),
+                metrics={name: day[name] for name in _METRICS},
             )
             log.info("Version %d: %d corrections changed %d rows", commit.version, day.corrections, day.rows_changed)
     return len(days)
@@ -48,14 +53,14 @@ def correction_history(table: BronzeTable) -> DataFrame:
     ``committed_at`` is when an update took effect; loads have no such time.
     """
     metrics, operation = F.col("metrics"), F.col("operation")
-    in_order = Window.orderBy("version")
     added = F.when(operation.isin("WRITE", "APPEND"), metrics["rows_written"]).otherwise(0)
-    history = table.history().withColumn("overwrites", F.count_if(operation == "WRITE").over(in_order))
+    overwrites = F.count_if(operation == "WRITE").over(Window.orderBy("version"))
+    history = table.commits.history().withColumn("overwrites", overwrites)
     return history.select(
         F.col("version").alias("version_no"),
         operation,
         F.col("effective_at").alias("committed_at"),
-        *[F.coalesce(metrics[name], F.lit(0)).alias(name) for name in ("corrections", "rows_matched", "rows_changed")],
+        *[F.coalesce(metrics[name], F.lit(0)).alias(name) for name in _METRICS],
         F.sum(added).over(Window.partitionBy("overwrites").orderBy("version")).alias("table_rows"),
     ).orderBy("version_no")
 
@@ -68,12 +73,11 @@ def walk_through_correction(source: str, table: BronzeTable, amount: float = WAL
     table.overwrite(bronze.rows_from_lines(read_lines(table.spark, source)))
     loaded = table.latest()
     claim_id = table.read().where(F.col("claim_id") != "").agg(F.min("claim_id")).first()[0]
-    chosen = F.lit(claim_id).cast("string")
-    request = table.spark.range(1, numPartitions=1).select(chosen.alias("claim_id"), F.lit(amount).alias("billed_amount"))
-    updated = table.set_amounts(request.dropna())
+    request = {"correction_id": 1, "claim_id": claim_id, "billed_amount": amount, "corrected_at": loaded.written_at}
+    updated = table.set_amounts(literal_rows(table.spark, [request], schemas.CORRECTION))
 
     def describe(version: int) -> DataFrame:
-        is_claim = F.col("claim_id") == chosen
+        is_claim = F.col("claim_id") == F.lit(claim_id)
         return table.read(version).agg(
             F.lit(version).alias("version_no"),
             F.count("*").alias("row_count"),
@@ -92,7 +96,7 @@ def walk_through_correction(source: str, table: BronzeTable, amount: float = WAL
             for commit, found in ((loaded, old), (updated, new))
         ],
         "table_location": table.path,
-        "log_files": table.log_files(),
+        "log_files": table.commits.file_names(),
     }
     log.info("%s", json.dumps(summary))
     return summary

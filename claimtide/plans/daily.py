@@ -27,6 +27,10 @@ _REPORT = schemas.columns(
 )
 
 
+class GateClosed(RuntimeError):
+    """A run ended early because a stage failed its checks."""
+
+
 @dataclass(frozen=True)
 class StageResult:
     """How a stage ended. The two counts are set only for a test stage that ran."""
@@ -65,6 +69,13 @@ def run_daily(lake: Lake, bronze: DataFrame, run_id: str, strict: bool = False)
     return results
 
 
+def require_success(results: list[StageResult]) -> None:
+    """Raise :class:`GateClosed` if a stage of the run failed its checks."""
+    for result in results:
+        if result.status == FAILED:
+            raise GateClosed(f"Stage {result.stage_name} failed {result.failed_checks} of its checks")
+
+
 def stage_report(spark: SparkSession, results: list[StageResult]) -> DataFrame:
     """The results of a run, one row per stage."""
     return literal_rows(spark, [asdict(result) for result in results], _REPORT)

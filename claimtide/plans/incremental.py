@@ -9,6 +9,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from claimtide.operators import gold, increments
+from claimtide.sources.commits import NO_VERSION
 from claimtide.sources.lake import Lake
 from claimtide.sources.scratch import materialized
 
@@ -34,8 +35,9 @@ def merge_into_silver(lake: Lake, raw: DataFrame) -> int:
     """
     table = lake.merged_silver
     with materialized(increments.silver_state(raw)) as incoming:
-        stored = table.read(among=incoming.select("claim_id"))
-        changed = table.merge(increments.winning_changes(stored, incoming))
+        version = table.latest().version
+        stored = table.read(version, among=incoming.select("claim_id"))
+        changed = table.merge(increments.winning_changes(stored, incoming), based_on=version)
     log.info("Merged %d claims into %s", changed, table.path)
     return changed
 
@@ -49,9 +51,9 @@ def start_daily(lake: Lake) -> None:
 
 def start_if_new(lake: Lake, bronze: DataFrame) -> None:
     """Start whichever of the two tables has no version yet."""
-    if lake.merged_silver.latest().version < 0:
+    if lake.merged_silver.latest().version == NO_VERSION:
         start_silver(lake, bronze)
-    if lake.merged_daily.latest().version < 0:
+    if lake.merged_daily.latest().version == NO_VERSION:
         start_daily(lake)
 
 
@@ -62,12 +64,13 @@ def refresh_daily(lake: Lake) -> int:
     counts exactly once, also if a job stops between merging silver and getting here.
     """
     table = lake.merged_daily
-    reflected, newest = table.latest().progress.get(_SILVER_VERSION, -1), lake.merged_silver.latest().version
+    base, newest = table.latest(), lake.merged_silver.latest().version
+    reflected = base.progress.get(_SILVER_VERSION, NO_VERSION)
     if reflected == newest:
         return 0
     claim_changes = increments.live_changes(lake.merged_silver.changes(reflected, newest))
     with materialized(increments.day_deltas(claim_changes)) as deltas:
-        stored = table.read(among=deltas.select("provider_id").distinct())
-        changed = table.merge(increments.restated_days(stored, deltas), progress={_SILVER_VERSION: newest})
+        stored = table.read(base.version, among=deltas.select("provider_id").distinct())
+        changed = table.merge(increments.restated_days(stored, deltas), base.version, {_SILVER_VERSION: newest})
     log.info("Restated %d provider-days in %s", changed, table.path)
     return changed

@@ -1,12 +1,14 @@
 """The full rebuild of silver and gold from bronze."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimtide.operators import gold, silver
 from claimtide.plans.ingest import ingest_files
+from claimtide.plans.parallel import side_by_side
 from claimtide.sources.lake import Lake
 from claimtide.sources.scratch import materialized
 
@@ -23,21 +25,28 @@ def create_silver_view(bronze: DataFrame) -> DataFrame:
 
 
 def build_gold(lake: Lake, bronze: DataFrame, set_aside_undated: bool = False) -> None:
-    """Create the silver view and replace both gold tables, deduplicating bronze once for the two.
+    """Create the silver view and replace both gold tables, deduplicating bronze once for all that is written.
 
     Claims without a readable time make daily rows without a date, which fail the checks. With
     ``set_aside_undated`` they go to a quarantine instead.
     """
     claims = create_silver_view(bronze)
-    billed = silver.clean_claims(bronze, silver.BILLING_COLUMNS)
     if set_aside_undated:
-        undated = F.col("submitted_at").isNull()
-        log.info("Set aside %d undated claims", lake.undated_claims.overwrite(claims.where(undated)))
-        billed = billed.where(~undated)
-    with materialized(gold.day_totals(billed)) as totals:
-        providers = lake.providers.overwrite(gold.provider_dimension(totals))
-        days = lake.daily.overwrite(gold.daily_billing(totals))
-    log.info("Rebuilt gold: %d providers, %d provider-days", providers, days)
+        # An undated claim is a group of its own, and so comes out of the aggregation whole.
+        undated = F.when(F.col("submitted_at").isNull(), F.struct(*claims.columns)).alias("undated")
+        totals = gold.day_totals(claims, undated)
+    else:
+        totals = gold.day_totals(silver.clean_claims(bronze, silver.BILLING_COLUMNS))
+
+    with materialized(totals) as totals:
+        outputs = {}
+        if set_aside_undated:
+            outputs[lake.undated_claims] = totals.where(F.col("claim_date").isNull()).select("undated.*")
+            totals = totals.where(F.col("claim_date").isNotNull())
+        outputs |= {lake.providers: gold.provider_dimension(totals), lake.daily: gold.daily_billing(totals)}
+        counts = side_by_side(lake.spark, *[partial(table.overwrite, rows) for table, rows in outputs.items()])
+    for table, count in zip(outputs, counts):
+        log.info("Rebuilt %s with %d rows", table.path, count)
 
 
 def ingest_and_build(lake: Lake, source: str) -> None:
@@ -46,6 +55,6 @@ def ingest_and_build(lake: Lake, source: str) -> None:
     build_gold(lake, lake.bronze.read())
 
 
-def quarantine_rejected(lake: Lake, bronze: DataFrame) -> int:
+def quarantine_rejected(lake: Lake, traced_bronze: DataFrame) -> int:
     """Replace the quarantine of bronze rows that don't reach silver, and return their number."""
-    return lake.rejected_claims.overwrite(silver.rejected_rows(bronze))
+    return lake.rejected_claims.overwrite(silver.rejected_rows(traced_bronze))

@@ -1,4 +1,4 @@
-"""File layout of bronze: taking stock, compacting small files, and clustering by provider.
+"""File layout: compacting a table's small files, and clustering bronze by provider.
 
 A rewrite becomes visible only with its commit, so one that stops midway changes nothing for readers.
 """
@@ -6,24 +6,23 @@ A rewrite becomes visible only with its commit, so one that stops midway changes
 import logging
 import math
 from collections import defaultdict
-from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date
-from functools import reduce
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtide import schemas
 from claimtide.sources.bronze_table import BronzeTable
+from claimtide.sources.commits import DATA, partition_of
 from claimtide.sources.literals import literal_rows
-from claimtide.sources.tables import partition_of
+from claimtide.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 1024**3
 
+_FOLDER_OF_FILE = rf"/({DATA}/write=[^/]+(?:/[^/]+)?)/[^/]+$"
 _PLACEMENT = schemas.columns(partition=schemas.TEXT, first_task=schemas.COUNT, tasks=schemas.COUNT)
 
 
@@ -35,139 +34,93 @@ class Compaction:
     files_after: int
 
 
-def file_stats(table: BronzeTable, version: int | None = None, *more: Column) -> DataFrame:
-    """Per data file: its size, its rows, its ranges of dates and providers, and any further aggregates."""
-    contents = table.read_traced(version).groupBy("data_file")
-    ranges = contents.agg(
-        F.count("*").alias("row_count"),
-        F.min("submitted_date").alias("min_date"),
-        F.max("submitted_date").alias("max_date"),
-        F.min("provider_id").alias("min_provider_id"),
-        F.max("provider_id").alias("max_provider_id"),
-        *more,
-    )
-    return ranges.join(table.files(version), "data_file")
-
-
-def partition_detail(table: BronzeTable) -> DataFrame:
-    """Per date of a partitioned table: rows, provider range, files, bytes, and the folder written last."""
-    return (
-        file_stats(table)
-        .groupBy(F.col("min_date").alias("submitted_date"))
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            F.min("min_provider_id").alias("min_provider_id"),
-            F.max("max_provider_id").alias("max_provider_id"),
-            F.count("*").alias("file_count"),
-            F.sum("size_bytes").alias("size_bytes"),
-            F.max(F.regexp_replace("data_file", "/[^/]*$", "")).alias("folder_path"),
-        )
-    )
-
-
-def skipping_profile(
-    table: BronzeTable, versions: Mapping[str, int], first: date, last: date, provider_id: str | None
-) -> DataFrame:
-    """Per named version and kind of query: the files, bytes and rows that it must read, and the rows it wants.
-
-    A file must be read if its range of dates or providers admits the filter. That is the decision which
-    partition pruning and Parquet's statistics make.
-    """
-    provider = F.lit(provider_id).cast("string")
-    in_dates = (F.col("min_date") <= last) & (F.col("max_date") >= first)
-    in_providers = provider.between(F.col("min_provider_id"), F.col("max_provider_id"))
-    filters = {
-        "unfiltered": (F.lit(True), F.lit(True)),
-        "date_range": (in_dates, F.col("submitted_date").between(first, last)),
-        "provider": (in_providers, F.col("provider_id") == provider),
-    }
-
-    def total(column: str, where: Column) -> Column:
-        return F.coalesce(F.sum(F.when(where, F.col(column))), F.lit(0))
-
-    wanted = [F.count_if(matches).alias(f"{name}_rows") for name, (_, matches) in filters.items()]
-    costs = [
-        F.struct(
-            F.lit(name).alias("query_name"),
-            F.count("*").alias("files_total"),
-            F.count_if(admits).alias("files_read"),
-            total("size_bytes", F.lit(True)).alias("bytes_total"),
-            total("size_bytes", admits).alias("bytes_read"),
-            total("row_count", admits).alias("rows_read"),
-            total(f"{name}_rows", admits).alias("rows_matched"),
-        )
-        for name, (admits, _) in filters.items()
-    ]
-    layouts = [
-        file_stats(table, version, *wanted).agg(F.lit(layout).alias("layout"), F.array(*costs).alias("costs"))
-        for layout, version in versions.items()
-    ]
-    return reduce(DataFrame.union, layouts).select("layout", F.inline("costs"))
-
-
-def compact(table: BronzeTable, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
-    """Rewrite each date's small files as few files of about ``target_bytes``; leave all other files alone."""
-    folder = F.regexp_extract("data_file", "/(data/write=[^/]+(?:/[^/]+)?)/[^/]+$", 1).alias("folder")
-    commit = table.latest()
-    sizes = table.files().groupBy(folder).agg(F.count("*").alias("files"), F.sum("size_bytes").alias("bytes"))
-    # One row per folder that the commit record names.
-    folders = [row for row in sizes.collect() if row.folder in commit.folders]
-    before = sum(row.files for row in folders)
-    plan = _plan_compaction(folders, target_bytes)
-    if not plan:
-        return Compaction(before, before)
-
-    # Every new file gets a task of its own, so a hot date is written by as many tasks as it needs files.
-    tasks = [_files_needed(rows, target_bytes) for rows in plan.values()]
-    places = [dict(zip(_PLACEMENT.names, place)) for place in zip(plan, accumulate([0, *tasks]), tasks)]
-    placement = F.broadcast(literal_rows(table.spark, places, _PLACEMENT))
-    rewritten = [row for rows in plan.values() for row in rows]
-    names = [row.folder for row in rewritten]
-    same_date = F.col("submitted_date").eqNullSafe(F.col("partition").try_cast("date"))
-    task = (F.col("first_task") + F.pmod(_row_hash(), "tasks")).cast("int")
-    rows = table.read_traced(commit.version, names).join(placement, same_date).repartitionById(sum(tasks), task)
-    table.commit("COMPACT", table.stage(rows.select(table.schema.names), "submitted_date"), replaces=names)
+@dataclass(frozen=True)
+class _FolderSize:
+    folder: str
+    files: int
+    size_bytes: int
+
+
+def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
+    """Rewrite each partition's small files as few files of about ``target_bytes``; leave all other files alone."""
+    base = table.latest()
+    sizes = _folder_sizes(table, base.folders_in(DATA))
+    files_before = sum(size.files for size in sizes)
+    small = _small_folders(sizes, table.partition_by, target_bytes)
+    if not small:
+        return Compaction(files_before, files_before)
 
-    result = Compaction(before, table.files().count())
-    log.info("Compacted %s from %d to %d files", table.path, result.files_before, result.files_after)
-    return result
+    rewritten = [size for sizes in small.values() for size in sizes]
+    folders = [size.folder for size in rewritten]
+    files = {partition: _files_needed(sizes, target_bytes) for partition, sizes in small.items()}
+    rows = _task_per_file(table.read_traced(base.version, folders), table.partition_by, files)
+    staged = table.stage(rows.select(table.schema.names), table.partition_by, based_on=base.version)
+    table.commit("COMPACT", staged, replaces=folders)
+
+    files_after = files_before - sum(size.files for size in rewritten) + table.files(staged.folders).count()
+    log.info("Compacted %s from %d to %d files", table.path, files_before, files_after)
+    return Compaction(files_before, files_after)
 
 
 def cluster_by_provider(table: BronzeTable, target_bytes: int = TARGET_FILE_BYTES, min_files: int = 8) -> None:
     """Rewrite the table unpartitioned and in provider order, so that a provider lookup can skip most files.
 
-    The order goes on to the date and a hash of the row's place, so a large provider, and even the copies of
-    one row, are spread over several files of the usual size.
+    The order goes on to the date and a hash of the row's place, so a large provider, and even the copies of one
+    row, are spread over several files of the usual size.
     """
-    commit = table.latest()
-    if not commit.folders:
+    base = table.latest()
+    folders = base.folders_in(DATA)
+    if not folders:
         return
-    size = table.files(commit.version).agg(F.sum("size_bytes")).first()[0] or 0
-    files = max(min_files, math.ceil(size / target_bytes))
+    size_bytes = table.files(folders).agg(F.sum("size_bytes")).first()[0]
+    files = max(min_files, math.ceil(size_bytes / target_bytes))
     order = ["provider_id", "submitted_date"]
-    rows = table.read_traced(commit.version).select(*table.schema.names, _row_hash().alias("row_hash"))
+    rows = table.read_traced(base.version).select(*table.schema.names, _row_hash().alias("row_hash"))
     ranged = rows.repartitionByRange(files, *order, "row_hash").sortWithinPartitions(*order)
-    table.commit("CLUSTER", table.stage(ranged.drop("row_hash")), replaces=commit.folders)
+    table.commit("CLUSTER", table.stage(ranged.drop("row_hash"), based_on=base.version), replaces=folders)
     log.info("Clustered %s by provider into up to %d files", table.path, files)
 
 
-def _plan_compaction(folders: list[Row], target_bytes: int) -> dict[str, list[Row]]:
-    """Per date that would end up with fewer files, the folders to rewrite."""
-    by_date = defaultdict(list)
-    for row in folders:
-        if partition := partition_of(row.folder):
-            by_date[partition].append(row)
-    plan = {}
-    for partition, rows in by_date.items():
-        if _files_needed(rows, target_bytes) > 1:
-            rows = [row for row in rows if row.bytes / row.files < target_bytes / 2]
-        if sum(row.files for row in rows) > _files_needed(rows, target_bytes):
-            plan[partition] = rows
-    return plan
-
-
-def _files_needed(folders: list[Row], target_bytes: int) -> int:
-    return math.ceil(sum(row.bytes for row in folders) / target_bytes)
+def _folder_sizes(table: Table, folders: list[str]) -> list[_FolderSize]:
+    """One entry per folder, so no more than the commit record that named them."""
+    per_folder = table.files(folders).groupBy(F.regexp_extract("data_file", _FOLDER_OF_FILE, 1))
+    return [_FolderSize(*row) for row in per_folder.agg(F.count("*"), F.sum("size_bytes")).collect()]
+
+
+def _small_folders(
+    sizes: list[_FolderSize], partition_by: str | None, target_bytes: int
+) -> dict[str | None, list[_FolderSize]]:
+    """Per partition that would end up with fewer files, the folders to rewrite."""
+    partitions = defaultdict(list)
+    for size in sizes:
+        partitions[partition_of(size.folder)].append(size)
+    if partition_by:
+        # What clustering wrote has no partition, and keeps its order.
+        partitions.pop(None, None)
+    small = {}
+    for partition, candidates in partitions.items():
+        if _files_needed(candidates, target_bytes) > 1:
+            candidates = [size for size in candidates if size.size_bytes / size.files < target_bytes / 2]
+        if sum(size.files for size in candidates) > _files_needed(candidates, target_bytes):
+            small[partition] = candidates
+    return small
+
+
+def _files_needed(sizes: list[_FolderSize], target_bytes: int) -> int:
+    return math.ceil(sum(size.size_bytes for size in sizes) / target_bytes)
+
+
+def _task_per_file(rows: DataFrame, partition_by: str | None, files: dict[str | None, int]) -> DataFrame:
+    """Give every new file a task of its own, so that a hot partition is written by as many tasks as it needs files."""
+    if not partition_by:
+        return rows.repartition(files[None], _row_hash())
+    places = zip(files, accumulate(files.values(), initial=0), files.values())
+    placement = literal_rows(rows.sparkSession, [dict(zip(_PLACEMENT.names, place)) for place in places], _PLACEMENT)
+    # The name of the null partition's folder is no value of the column's type, and so becomes null.
+    same_partition = F.col(partition_by).eqNullSafe(F.col("partition").try_cast(rows.schema[partition_by].dataType))
+    task = (F.col("first_task") + F.pmod(_row_hash(), "tasks")).cast("int")
+    # The placement has one row per partition, from a list that the job already holds.
+    return rows.join(F.broadcast(placement), same_partition).repartitionById(sum(files.values()), task)
 
 
 def _row_hash() -> Column:

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtide.operators import serving
-from claimtide.operators.changes import paired
 from claimtide.operators.gold import DAY_KEY
+from claimtide.plans.parallel import side_by_side
 from claimtide.sources.lake import Lake
 from claimtide.sources.line_files import numbered, read_lines
 from claimtide.sources.scratch import materialized
@@ -47,8 +47,12 @@ def append_lines(lake: Lake, lines: DataFrame, force: bool, progress: Mapping[st
     with _classified(lines) as classified:
         if not force:
             classified = classified.join(lake.load_log.read(), ["file_name", "exported_at"], "left_anti")
-        loaded = lake.serving.append(serving.loaded_rows(classified), progress)
-        rejected = lake.rejected_lines.append(serving.rejected_lines(classified), progress)
+        loaded, rejected = side_by_side(
+            lake.spark,
+            lambda: lake.serving.append(serving.loaded_rows(classified), progress),
+            lambda: lake.rejected_lines.append(serving.rejected_lines(classified), progress),
+        )
+        # Last, so that a load that stops midway is never passed over as done.
         files = lake.load_log.append(serving.load_log(classified), progress)
     log.info("Loaded %d rows from %d files and rejected %d lines", loaded, files, rejected)
     return loaded
@@ -60,12 +64,11 @@ def upsert_files(lake: Lake, source: str) -> None:
     Only a newer row replaces a stored one, so exports may be loaded in any order and any number of times.
     """
     table = lake.serving_upserted
-    before, after = (F.struct(*[F.col(side)[name].alias(name) for name in serving.RECENCY]) for side in ("before", "after"))
     with _exports(lake.spark, source) as exports:
         for export in exports:
-            stored = table.read(among=export.select(*DAY_KEY))
-            offers = paired(stored, serving.newest_versions(export), DAY_KEY, how="right")
-            changed = table.merge(offers.where(F.col("before").isNull() | (after > before)))
+            version = table.latest().version
+            stored = table.read(version, among=export.select(*DAY_KEY))
+            changed = table.merge(serving.newer_versions(stored, export), based_on=version)
             log.info("Upserted %d provider-days into %s", changed, table.path)
 
 
@@ -93,8 +96,11 @@ def build_mart(lake: Lake, loaded_by: LoadMode = "append") -> None:
 def build_dashboard(lake: Lake) -> None:
     """Replace the data of both dashboard charts from the stored mart."""
     mart = lake.mart.read()
-    lake.series.overwrite(serving.provider_series(mart))
-    lake.spikes.overwrite(serving.flagged_spikes(mart))
+    side_by_side(
+        lake.spark,
+        lambda: lake.series.overwrite(serving.provider_series(mart)),
+        lambda: lake.spikes.overwrite(serving.flagged_spikes(mart)),
+    )
 
 
 @contextmanager
@@ -107,6 +113,7 @@ def _classified(lines: DataFrame) -> Iterator[DataFrame]:
 def _exports(spark: SparkSession, source: str) -> Iterator[list[DataFrame]]:
     """The staged rows of each export, oldest first. An export is all files with the same time."""
     with _classified(read_lines(spark, source)) as classified:
-        with materialized(serving.staged_rows(serving.loaded_rows(classified))) as rows:
-            times = sorted(row[0] for row in rows.select(F.unix_micros("exported_at")).distinct().collect())
-            yield [rows.where(F.col("exported_at") == F.timestamp_micros(F.lit(time))) for time in times]
+        staged = serving.staged_rows(serving.loaded_rows(classified)).withColumn("export", F.unix_micros("exported_at"))
+        with materialized(staged, partition_by="export") as rows:
+            times = sorted(time for (time,) in rows.select("export").distinct().collect())
+            yield [rows.where(F.col("export") == time).drop("export") for time in times]

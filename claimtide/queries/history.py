@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from claimtide import schemas
 from claimtide.operators.bronze import with_submitted_date
-from claimtide.operators.corrections import corrected_billing_rows, flag_changes
-from claimtide.operators.gold import daily_billing_from_bronze
+from claimtide.operators.corrections import claim_changes, flag_changes
+from claimtide.operators.gold import day_totals
+from claimtide.operators.silver import BILLING_COLUMNS, clean_claims
 from claimtide.plans.corrections import apply_corrections, correction_history, walk_through_correction
 from claimtide.sources.bronze_table import BronzeTable
 from claimtide.sources.datasets import Dataset
 from claimtide.sources.lake import Lake
 from claimtide.sources.literals import literal_rows
-from claimtide.sources.scratch import new_workspace
+from claimtide.sources.scratch import materialize, new_workspace
 
 AUDITED_VERSION = 2
 AUDITED_MOMENT = datetime(2026, 4, 4, 12, tzinfo=UTC)
@@ -72,8 +73,8 @@ def bronze_correction_walkthrough(spark: SparkSession, data_dir: str) -> DataFra
 def correction_flag_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spike flags that the corrections would raise or clear, found without applying them."""
     data = Dataset(spark, data_dir)
-    corrected = corrected_billing_rows(data.claims, data.corrections)
-    return flag_changes(daily_billing_from_bronze(data.claims), daily_billing_from_bronze(corrected))
+    totals = materialize(day_totals(clean_claims(data.claims, BILLING_COLUMNS)))
+    return flag_changes(totals, claim_changes(data.claims, data.corrections))
 
 
 def _corrected_table(spark: SparkSession, data_dir: str) -> BronzeTable:

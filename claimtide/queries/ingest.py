@@ -42,8 +42,9 @@ def bronze_union(spark: SparkSession, data_dir: str) -> DataFrame:
     data, lake = Dataset(spark, data_dir), Lake.fresh(spark)
     combined = Table(spark, lake.path("bronze/all_paths"), schemas.TRACED_BRONZE, "submitted_date")
     streamed = Table(spark, lake.path("bronze/streamed"), schemas.BRONZE)
+    stream = start_bronze_ingest(data.message_stream, streamed, lake.checkpoint("bronze"), UNTIL_DRAINED)
     ingest.ingest_files(data.landing_files(lake.path("landing")), combined, ingest_path="batch")
-    start_bronze_ingest(data.message_stream, streamed, lake.checkpoint("bronze"), UNTIL_DRAINED).awaitTermination()
+    stream.awaitTermination()
     ingest.append_verified(streamed, data.messages.count(), combined, ingest_path="stream")
     return combined.read()
 

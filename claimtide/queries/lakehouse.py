@@ -26,7 +26,7 @@ def silver_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine: every raw row that silver leaves out, with the reason."""
     lake = Lake.fresh(spark)
-    lakehouse.quarantine_rejected(lake, Dataset(spark, data_dir).claims)
+    lakehouse.quarantine_rejected(lake, Dataset(spark, data_dir).traced_claims)
     return lake.rejected_claims.read()
 
 

@@ -1,17 +1,21 @@
 """How bronze lies in files, and what that saves a reader."""
 
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtide import schemas
 from claimtide.functions.times import utc_date
+from claimtide.operators import layout
 from claimtide.operators.bronze import rows_from_lines, with_submitted_date
+from claimtide.operators.checks import value_counts
 from claimtide.plans import maintenance
+from claimtide.plans.parallel import side_by_side
 from claimtide.sources.bronze_table import BronzeTable
 from claimtide.sources.datasets import Dataset
-from claimtide.sources.scratch import new_workspace
+from claimtide.sources.scratch import materialized, new_workspace
 
 FIRST_DATE = date(2026, 3, 1)
 LAST_DATE = date(2026, 3, 7)
@@ -26,7 +30,7 @@ def bronze_date_range_scan(
 
 def bronze_table_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, provider range, files, bytes and folder of each date partition."""
-    return maintenance.partition_detail(_stored_claims(spark, data_dir))
+    return layout.partition_detail(_stored_claims(spark, data_dir).read_traced())
 
 
 def bronze_compaction(
@@ -35,8 +39,10 @@ def bronze_compaction(
     """Bronze after one append per landing day and a compaction, each row with the file that holds it."""
     lines = Dataset(spark, data_dir).landing_lines.withColumn("landed_on", utc_date("landed_at"))
     table = BronzeTable(spark, new_workspace(spark))
-    for (day,) in sorted(lines.select("landed_on").distinct().collect()):
-        table.append(rows_from_lines(lines.where(F.col("landed_on") == day)))
+    days = sorted(day for (day,) in lines.select("landed_on").distinct().collect())
+    with materialized(rows_from_lines(lines, "landed_on"), partition_by="landed_on") as landed:
+        deliveries = [landed.where(F.col("landed_on") == day).drop("landed_on") for day in days]
+        side_by_side(spark, *[partial(table.append, rows) for rows in deliveries])
     maintenance.compact(table, target_bytes)
     return table.read_traced().select(*schemas.BRONZE.names, "data_file")
 
@@ -58,16 +64,20 @@ def file_skipping_profile(
     """
     claims = with_submitted_date(Dataset(spark, data_dir).claims)
     table = BronzeTable(spark, new_workspace(spark))
-    scattered = claims.repartition(max(spark.sparkContext.defaultParallelism // 2, 2))
-    versions = {"appended": table.commit("APPEND", table.stage(scattered, "submitted_date")).version}
+    table.commit("APPEND", table.stage(claims, "submitted_date"))
+    layouts = {"appended": table.read_traced()}
     maintenance.compact(table)
-    versions["compacted"] = table.latest().version
+    layouts["compacted"] = table.read_traced()
     maintenance.cluster_by_provider(table)
-    versions["clustered"] = table.latest().version
-
-    providers = claims.dropna(subset=["provider_id"]).groupBy("provider_id").count()
-    busiest = providers.agg(F.max_by("provider_id", F.struct("count", "provider_id"))).first()[0]
-    return maintenance.skipping_profile(table, versions, first, last, busiest)
+    layouts["clustered"] = table.read_traced()
+
+    busiest = F.max_by("provider_id", F.struct("row_count", "provider_id"))
+    provider_id = value_counts(claims, "provider_id").agg(busiest).first()[0]
+    profiles = [
+        layout.skipping_profile(rows, first, last, provider_id).select(F.lit(name).alias("layout"), "*")
+        for name, rows in layouts.items()
+    ]
+    return reduce(DataFrame.union, profiles)
 
 
 def _stored_claims(spark: SparkSession, data_dir: str, partitioned: bool = True) -> BronzeTable:

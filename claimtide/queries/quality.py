@@ -6,11 +6,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimtide import schemas
 from claimtide.functions.times import parse_time
 from claimtide.operators import checks, duplicates, serving, sketches
 from claimtide.operators.bronze import with_submitted_date
-from claimtide.operators.gold import DAY_KEY
 from claimtide.operators.silver import clean_claims
 from claimtide.plans.gates import BRONZE_FRESHNESS, SERVING_FRESHNESS
 from claimtide.sources.datasets import Dataset
@@ -26,12 +24,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider-days that appending loads hold more than once, and in how many different versions."""
-    return checks.repeated_keys(
-        serving.staged_rows(_serving_rows(Dataset(spark, data_dir))),
-        DAY_KEY,
-        F.count_distinct("file_name").alias("file_count"),
-        F.count_distinct(F.struct(*schemas.DAY_FIGURES.names)).alias("distinct_versions"),
-    )
+    return serving.repeated_days(serving.staged_rows(_serving_rows(Dataset(spark, data_dir))))
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:

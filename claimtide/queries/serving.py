@@ -15,6 +15,7 @@ from claimtide.operators.serving import (
 from claimtide.plans import daily, gates, serving
 from claimtide.sources.datasets import Dataset
 from claimtide.sources.lake import Lake
+from claimtide.sources.scratch import materialize
 
 
 def gold_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,13 +65,14 @@ def dashboard_provider_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_flagged_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second chart's data: the flagged provider-days and their ratios, in date order."""
-    return flagged_spikes(_mart(spark, data_dir))
+    # A sort reads its input twice, first to sample it, so the lines are parsed and stored before.
+    return flagged_spikes(materialize(_mart(spark, data_dir).where("is_billing_spike")))
 
 
 def daily_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraud mart that the daily job leaves, with undated claims set aside."""
     lake = Lake.fresh(spark)
-    daily.run_daily(lake, Dataset(spark, data_dir).claims, run_id="full")
+    daily.require_success(daily.run_daily(lake, Dataset(spark, data_dir).claims, run_id="full"))
     return lake.mart.read()
 
 

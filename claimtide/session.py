@@ -2,7 +2,15 @@
 
 from pyspark.sql import SparkSession
 
+# No result depends on these. Master, sizing and ``spark.checkpoint.dir`` are left to the deployment.
+SETTINGS = {
+    # Shows times as the tables mean them.
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python line behind every column costs several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(name: str) -> SparkSession:
-    """A session that shows times in UTC. Master, sizing and ``spark.checkpoint.dir`` are the deployment's."""
-    return SparkSession.builder.appName(name).config("spark.sql.session.timeZone", "UTC").getOrCreate()
+    """The session for one command."""
+    return SparkSession.builder.appName(name).config(map=SETTINGS).getOrCreate()

@@ -8,40 +8,33 @@ from pyspark.sql import functions as F
 
 from claimtide import schemas
 from claimtide.operators.joins import look_up
-from claimtide.sources.tables import CHANGES, DATA, Commit, Table
-
-_NEW_AMOUNT = schemas.columns(claim_id=schemas.TEXT, billed_amount=schemas.REAL)
+from claimtide.sources.commits import CHANGES, DATA, Commit, version_of
+from claimtide.sources.tables import Table
 
 
 class BronzeTable(Table):
     """Raw claims, by default partitioned by ``submitted_date``.
 
-    Claim ids are scattered over all files, so rewriting the files that a correction touches would rewrite
-    the table. An update stores only the new amounts, and readers join them in.
+    Claim ids are scattered over all files, so rewriting the files that a correction touches would rewrite the
+    table. An update stores only its requests, which are also its audit trail, and readers join the amounts in.
     """
 
     def __init__(self, spark: SparkSession, path: str, partitioned: bool = True):
         super().__init__(spark, path, schemas.BRONZE, "submitted_date" if partitioned else None)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of a version, by default the newest, with its corrections applied."""
-        return self.read_traced(version).select(self.schema.names)
-
     def read_traced(self, version: int | None = None, folders: Collection[str] | None = None) -> DataFrame:
-        """Like :meth:`read`, optionally for some folders only, with where each row is from.
-
-        ``last_version`` is the commit that last wrote or updated the row; ``data_file`` and ``row_index``
-        say where it is stored.
-        """
+        """A version's rows with its corrections applied. ``last_version`` is the commit that last wrote or set a row."""
         commit = self.commit_at(version)
-        rows = self.scan(commit.folders_in(DATA) if folders is None else folders)
-        rows = rows.withColumnRenamed("written_in", "last_version")
-        if not commit.folders_in(CHANGES):
+        folders = commit.folders_in(DATA) if folders is None else folders
+        rows = self.scan(folders).withColumnRenamed("written_in", "last_version")
+
+        # An update doesn't reach rows that were written after it. Once all are rewritten, it costs readers nothing.
+        oldest = min(map(version_of, folders), default=0)
+        updates = [folder for folder in commit.folders_in(CHANGES) if version_of(folder) >= oldest]
+        if not updates:
             return rows
-        # An update doesn't reach rows that were written after it.
         applies = F.col("updated_in") >= F.col("last_version")
-        amounts = self._newest_amounts(commit.folders_in(CHANGES))
-        updated = look_up(rows, amounts, "claim_id", "left").withColumns(
+        updated = look_up(rows, self._newest_amounts(updates), "claim_id", "left").withColumns(
             {
                 "billed_amount": F.when(applies, F.col("new_amount")).otherwise(F.col("billed_amount")),
                 "last_version": F.greatest("updated_in", "last_version"),
@@ -49,17 +42,17 @@ class BronzeTable(Table):
         )
         return updated.select(rows.columns)
 
+    def applied_requests(self) -> DataFrame:
+        """Every correction committed since the table was last overwritten, with the version it was ``written_in``."""
+        stored = self.scan(self.latest().folders_in(CHANGES), schemas.CORRECTION)
+        return stored.select(*schemas.CORRECTION.names, "written_in")
+
     def set_amounts(
-        self,
-        amounts: DataFrame,
-        *,
-        effective_at: datetime | None = None,
-        progress: Mapping[str, int] | None = None,
-        metrics: Mapping[str, int] | None = None,
+        self, requests: DataFrame, effective_at: datetime | None = None, metrics: Mapping[str, int] | None = None
     ) -> Commit:
-        """Commit a new ``billed_amount`` for all rows of each ``claim_id`` in ``amounts`` (one row per id)."""
-        staged = self.stage_changes(amounts.to(_NEW_AMOUNT))
-        return self.commit("UPDATE", staged, effective_at=effective_at, progress=progress, metrics=metrics)
+        """Commit corrections as one update. All rows of a ``claim_id`` get the amount that was requested last."""
+        staged = self.stage_changes(requests.to(schemas.CORRECTION))
+        return self.commit("UPDATE", staged, effective_at=effective_at, metrics=metrics)
 
     def amount_changes(self, old_version: int, new_version: int) -> DataFrame:
         """The rows of one version whose amount is different in a later one, with both amounts."""
@@ -74,8 +67,8 @@ class BronzeTable(Table):
         )
 
     def _newest_amounts(self, folders: Collection[str]) -> DataFrame:
-        per_claim = self.scan(folders, _NEW_AMOUNT).groupBy("claim_id")
+        per_claim = self.scan(folders, schemas.CORRECTION).groupBy("claim_id")
         return per_claim.agg(
             F.max("written_in").alias("updated_in"),
-            F.max_by("billed_amount", "written_in").alias("new_amount"),
+            F.max_by("billed_amount", F.struct("written_in", "corrected_at", "correction_id")).alias("new_amount"),
         )

@@ -1,0 +1,116 @@
+"""Commit records: one small JSON file per version of a table, naming the folders that make it up."""
+
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import MapType
+
+from claimtide import schemas
+from claimtide.sources.folders import Folder
+from claimtide.sources.literals import no_rows
+
+# The two areas of a table: its rows, and updates that readers lay over the rows.
+DATA = "data"
+CHANGES = "changes"
+
+# The version of a table that nothing was committed to yet.
+NO_VERSION = -1
+
+_HISTORY = schemas.columns(
+    version=schemas.COUNT,
+    operation=schemas.TEXT,
+    written_at=schemas.TIME,
+    effective_at=schemas.TIME,
+    metrics=MapType(schemas.TEXT, schemas.COUNT),
+)
+
+
+@dataclass(frozen=True)
+class Commit:
+    """One version of a table.
+
+    ``effective_at`` is the business time of a commit that has one. ``progress`` tells, per writer, how far into its
+    input the table has got; it is how a restarted writer avoids doing anything twice.
+    """
+
+    version: int = NO_VERSION
+    operation: str | None = None
+    written_at: str | None = None
+    effective_at: str | None = None
+    schema: str | None = None
+    folders: Sequence[str] = ()
+    progress: Mapping[str, int] = field(default_factory=dict)
+    metrics: Mapping[str, int] = field(default_factory=dict)
+
+    def folders_in(self, area: str) -> list[str]:
+        """This version's folders under ``DATA`` or ``CHANGES``."""
+        return [folder for folder in self.folders if area_of(folder) == area]
+
+    def has_reached(self, progress: Mapping[str, int]) -> bool:
+        """Whether the work that ``progress`` marks is already in this version."""
+        return all(writer in self.progress and self.progress[writer] >= mark for writer, mark in progress.items())
+
+
+class CommitRecords:
+    """The folder of a table's commit records."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._folder = Folder(spark, path)
+
+    def newest_version(self) -> int:
+        """Versions have no gaps, so the newest is found by bisection instead of an ever longer listing."""
+        present, absent = NO_VERSION, 0
+        while self._holds(absent):
+            present, absent = absent, 2 * absent + 1
+        while absent - present > 1:
+            middle = (present + absent) // 2
+            present, absent = (middle, absent) if self._holds(middle) else (present, middle)
+        return present
+
+    def get(self, version: int) -> Commit:
+        """The record of a version. Raises ``LookupError`` if there is none."""
+        if version == NO_VERSION:
+            return Commit()
+        if not self._holds(version):
+            raise LookupError(f"{self._folder.path} has no version {version}")
+        return Commit(**json.loads(self._folder.read_text(_file_name(version))))
+
+    def add(self, commit: Commit) -> None:
+        """Store a record, whole or not at all. Raises ``FileExistsError`` if its version is taken."""
+        self._folder.create_text(_file_name(commit.version), json.dumps(asdict(commit)))
+
+    def history(self) -> DataFrame:
+        """One row per version: operation, wall-clock and business time, and the writer's metrics."""
+        if not self._holds(0):
+            return no_rows(self._spark, _HISTORY)
+        return self._spark.read.schema(_HISTORY).json(self._folder.path)
+
+    def file_names(self) -> list[str]:
+        """The names of all records."""
+        return self._folder.names()
+
+    def _holds(self, version: int) -> bool:
+        return self._folder.holds(_file_name(version))
+
+
+def area_of(folder: str) -> str:
+    """``DATA`` or ``CHANGES``, from a folder's name: ``<area>/write=<version>-<id>[/<column>=<value>]``."""
+    return folder.split("/")[0]
+
+
+def version_of(folder: str) -> int:
+    """The version that a folder was written for."""
+    return int(folder.split("/")[1].removeprefix("write=").split("-")[0])
+
+
+def partition_of(folder: str) -> str | None:
+    """A folder's partition value as its name spells it; ``None`` for an unpartitioned folder."""
+    _, _, *partition = folder.split("/")
+    return partition[0].split("=", 1)[1] if partition else None
+
+
+def _file_name(version: int) -> str:
+    return f"{version:010d}.json"

@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 
 from claimtide import schemas
 from claimtide.sources.line_files import restore_files
+from claimtide.sources.tables import row_place
 from claimtide.sources.topics import FolderTopic
 
 
@@ -20,6 +21,11 @@ class Dataset:
         """The raw claim events landed so far."""
         return self._read("claims_submitted", schemas.CLAIM)
 
+    @property
+    def traced_claims(self) -> DataFrame:
+        """The same rows, each with its place in the stored files."""
+        return self.claims.select("*", *row_place())
+
     @property
     def landing_lines(self) -> DataFrame:
         """JSON-lines files waiting for ingest, one row per line."""

@@ -1,6 +1,6 @@
 """Tables with one row per key that are kept current by merging."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,15 +8,19 @@ from pyspark.sql.types import StructType
 
 from claimtide import schemas
 from claimtide.operators.changes import effective, matching, not_matching
-from claimtide.sources.tables import CHANGES, DATA, Table
+from claimtide.sources.commits import CHANGES, DATA
+from claimtide.sources.tables import Table
+
+# After this many merges the table is rewritten, so that what readers must lay over it stays small.
+MERGES_BEFORE_FOLDING = 100
 
 
 class KeyedTable(Table):
     """A table whose merges write only the rows that change.
 
-    A change has the key columns and two structs, the row ``before`` and ``after``; a null struct means
-    that there is no such row. Readers lay the changes over the stored rows, and downstream tables catch
-    up from the changes alone. :meth:`compact` folds them in.
+    A change has the key columns and two structs, the row ``before`` and ``after``; a null struct means that there
+    is no such row. Readers lay the changes over the stored rows, and downstream tables catch up from the changes
+    alone.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
@@ -39,27 +43,28 @@ class KeyedTable(Table):
         changed_rows = newest.where(F.col("after").isNotNull()).select("after.*")
         return not_matching(rows, changes.select(self.key)).unionByName(changed_rows)
 
-    def merge(self, changes: DataFrame, progress: Mapping[str, int] | None = None) -> int:
-        """Commit inserts, updates and deletes, at most one per key, and return how many had an effect."""
-        staged = self.stage_changes(effective(changes).to(self._change))
-        self.commit("MERGE", staged, progress=progress)
+    def merge(self, changes: DataFrame, based_on: int | None = None, progress: Mapping[str, int] | None = None) -> int:
+        """Commit inserts, updates and deletes, at most one per key, and return how many had an effect.
+
+        ``based_on`` is the version whose rows the changes were worked out against.
+        """
+        staged = self.stage_changes(effective(changes).to(self._change), based_on)
+        commit = self.commit("MERGE", staged, progress=progress)
+        if len(commit.folders_in(CHANGES)) >= MERGES_BEFORE_FOLDING:
+            self.fold_changes()
         return staged.row_count
 
     def changes(self, after: int, through: int | None = None) -> DataFrame:
-        """The net change of every key between two versions; version -1 is the empty table."""
-        through = self.latest().version if through is None else through
-        return self._net_changes(self.change_folders(after, through))
-
-    def compact(self) -> int:
-        """Rewrite the table with its changes folded in, which makes reads plain scans again."""
-        commit = self.latest()
-        if not commit.folders_in(CHANGES):
-            return 0
-        staged = self.stage(self.read(commit.version).hint("rebalance"))
-        self.commit("COMPACT", staged, replaces=commit.folders)
-        return len(commit.folders_in(CHANGES))
-
-    def _net_changes(self, folders: Collection[str]) -> DataFrame:
-        per_key = self.scan(folders, self._change).groupBy(self.key)
+        """The net change of every key between two versions; ``NO_VERSION`` is the empty table."""
+        folders = self.change_folders(after, self.commit_at(through).version)
         first, last = F.min_by("before", "written_in"), F.max_by("after", "written_in")
+        per_key = self.scan(folders, self._change).groupBy(self.key)
         return effective(per_key.agg(first.alias("before"), last.alias("after")))
+
+    def fold_changes(self) -> int:
+        """Rewrite the table with its merges applied, which makes reads plain scans again; return their number."""
+        base = self.latest()
+        if merges := base.folders_in(CHANGES):
+            staged = self.stage(self.read(base.version).hint("rebalance"), based_on=base.version)
+            self.commit("COMPACT", staged, replaces=base.folders)
+        return len(merges)

@@ -34,6 +34,29 @@ class Lake:
         """Where the stream of that name keeps its position."""
         return self.path(f"checkpoints/{stream}")
 
+    def tables(self) -> dict[str, Table]:
+        """The tables that jobs maintain, by the names under which SQL reads them."""
+        return {
+            "claims_submitted": self.bronze,
+            "merged_silver_claims": self.merged_silver,
+            "dim_providers": self.providers,
+            "provider_daily_billing": self.daily,
+            "merged_daily_billing": self.merged_daily,
+            "exported_daily_billing": self.export,
+            "served_daily_billing": self.serving,
+            "upserted_daily_billing": self.serving_upserted,
+            "replaced_daily_billing": self.serving_by_day,
+            "load_log": self.load_log,
+            "fraud_signal_mart": self.mart,
+            "dashboard_provider_series": self.series,
+            "dashboard_flagged_spikes": self.spikes,
+            "rejected_claims": self.rejected_claims,
+            "undated_claims": self.undated_claims,
+            "rejected_lines": self.rejected_lines,
+            "price_alerts": self.price_alerts,
+            "stream_hours": self.stream_hours,
+        }
+
     @cached_property
     def bronze(self) -> BronzeTable:
         """Raw claims from files and from the topic."""

@@ -33,8 +33,8 @@ def new_workspace(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to shared storage and read them back; the copy goes when the application ends.
 
-    This cuts the lineage, and unlike a checkpoint it lets later steps prune columns and lets Spark
-    choose join strategies by the copy's true size.
+    This cuts the lineage, and unlike a checkpoint it lets later steps prune columns and lets Spark choose join
+    strategies by the copy's true size.
     """
     folder = ScratchFolder(rows.sparkSession, shared_root(rows.sparkSession))
     folder.remove_on_exit()
@@ -42,16 +42,20 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, for long-running jobs: the copy goes at the end of the block."""
+def materialized(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for long-running jobs: the copy goes at the end of the block.
+
+    A job that goes through the values of a column one by one names it as ``partition_by``, so that it reads each
+    row only once.
+    """
     folder = ScratchFolder(rows.sparkSession, shared_root(rows.sparkSession))
     try:
-        yield _copy(rows, folder)
+        yield _copy(rows, folder, partition_by)
     finally:
         folder.remove()
 
 
-def _copy(rows: DataFrame, folder: ScratchFolder) -> DataFrame:
+def _copy(rows: DataFrame, folder: ScratchFolder, partition_by: str | None = None) -> DataFrame:
     path = f"{folder.path}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

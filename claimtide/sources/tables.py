@@ -1,43 +1,35 @@
-"""How jobs publish Parquet output: write a new folder, then name it in a commit record.
+"""How jobs publish Parquet output: Spark writes a new folder, and then a commit record names it.
 
 ::
 
     <table>/commits/0000000003.json                  the folders that make up version 3
-    <table>/data/write=<id>/[<column>=<value>/]      rows, written once by Spark
+    <table>/data/write=<id>/[<column>=<value>/]      rows
     <table>/changes/write=<id>/                      updates that readers lay over the rows
 
-Readers only open folders that a record names. So they see a write whole or not at all, a job that stops
-midway leaves the table as it was, and earlier versions stay readable. Nothing is ever deleted.
+Readers only open folders that a record names. So they see a write whole or not at all, a job that stops midway
+leaves the table as it was, and earlier versions stay readable. Nothing is ever deleted.
 """
 
-import json
 import threading
 import uuid
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections import defaultdict
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StructType
+from pyspark.sql.types import StructType
 
 from claimtide import schemas
+from claimtide.sources.commits import CHANGES, DATA, Commit, CommitRecords, area_of, partition_of, version_of
 from claimtide.sources.folders import Folder
 from claimtide.sources.literals import no_rows
 
-DATA = "data"
-CHANGES = "changes"
-
-_ROW_ORIGIN = schemas.columns(written_in=schemas.COUNT, data_file=schemas.TEXT, row_index=schemas.COUNT)
 _FILE = schemas.columns(data_file=schemas.TEXT, size_bytes=schemas.COUNT)
-_HISTORY = schemas.columns(
-    version=schemas.COUNT,
-    operation=schemas.TEXT,
-    written_at=schemas.TIME,
-    effective_at=schemas.TIME,
-    metrics=MapType(schemas.TEXT, schemas.COUNT),
-)
+_ROW_ORIGIN = schemas.columns(schemas.columns(written_in=schemas.COUNT), _FILE, row_index=schemas.COUNT)
+
 _COMMITTING = threading.Lock()
 
 
@@ -49,43 +41,24 @@ class ConcurrentCommit(RuntimeError):
     """Another job changed what this commit was based on. The table is intact; run the job again."""
 
 
-@dataclass(frozen=True)
-class Commit:
-    """One version of a table. The defaults describe a table that has none yet.
-
-    ``effective_at`` is the business time of a commit that has one. ``progress`` tells, per writer, how far
-    into its input the table has got; it is how a restarted writer avoids doing anything twice.
-    """
-
-    version: int = -1
-    operation: str | None = None
-    written_at: str | None = None
-    effective_at: str | None = None
-    schema: str | None = None
-    folders: Sequence[str] = ()
-    progress: Mapping[str, int] = field(default_factory=dict)
-    metrics: Mapping[str, int] = field(default_factory=dict)
-
-    def folders_in(self, area: str) -> list[str]:
-        """This version's folders under ``DATA`` or ``CHANGES``."""
-        return [folder for folder in self.folders if folder.startswith(f"{area}/")]
-
-    def has_reached(self, progress: Mapping[str, int] | None) -> bool:
-        """Whether the work that ``progress`` marks is already in this version."""
-        return bool(progress) and all(
-            writer in self.progress and self.progress[writer] >= mark for writer, mark in progress.items()
-        )
-
-
 @dataclass(frozen=True)
 class Staged:
     """Folders that are written but not yet part of the table."""
 
-    expected_version: int
+    based_on: int
     folders: list[str]
     row_count: int
 
 
+def row_place() -> list[Column]:
+    """Where a file scan finds a row: ``data_file``, its ``size_bytes``, and the ``row_index`` in it."""
+    return [
+        F.col("_metadata.file_path").alias("data_file"),
+        F.col("_metadata.file_size").alias("size_bytes"),
+        F.col("_metadata.row_index").alias("row_index"),
+    ]
+
+
 class Table:
     """A stored table with a fixed schema, optionally partitioned by one column."""
 
@@ -93,111 +66,111 @@ class Table:
         self.spark = spark
         self.schema = schema
         self.partition_by = partition_by
+        self.commits = CommitRecords(spark, f"{path}/commits")
         self._root = Folder(spark, path)
-        self._log = Folder(spark, f"{path}/commits")
         self.path = self._root.path
 
+    # Reading.
+
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the newest."""
-        return self.scan(self.commit_at(version).folders_in(DATA)).select(self.schema.names)
+        return self.read_traced(version).select(self.schema.names)
 
-    def append(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> int:
-        """Add rows and return their number. Does nothing if the table has already reached ``progress``."""
-        if progress and self.latest().has_reached(progress):
-            return 0
-        staged = self.stage(self._arranged(rows), self.partition_by)
-        self.commit("APPEND", staged, progress=progress)
-        return staged.row_count
+    def read_traced(self, version: int | None = None, folders: Collection[str] | None = None) -> DataFrame:
+        """Like :meth:`read`, optionally for some folders only, with the columns that :meth:`scan` adds."""
+        return self.scan(self.commit_at(version).folders_in(DATA) if folders is None else folders)
 
-    def overwrite(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> int:
-        """Replace all rows and return the new number."""
-        staged = self.stage(self._arranged(rows), self.partition_by)
-        self.commit("WRITE", staged, replaces=self.latest().folders, progress=progress)
-        return staged.row_count
+    def scan(self, folders: Collection[str], schema: StructType | None = None) -> DataFrame:
+        """The rows stored in some folders, each with its :func:`row_place` and the version it was ``written_in``."""
+        schema = schema or self.schema
+        if not folders:
+            return no_rows(self.spark, schemas.columns(schema, _ROW_ORIGIN))
+        # One scan can't mix partitioned and unpartitioned folders, which a table has after clustering.
+        layouts = defaultdict(list)
+        for folder in folders:
+            layouts[area_of(folder), partition_of(folder) is None].append(f"{self.path}/{folder}")
+        written_in = F.substring_index("write", "-", 1).cast("long").alias("written_in")
+        scans = [
+            self.spark.read.schema(schemas.columns(schema, write=schemas.TEXT))
+            .option("basePath", f"{self.path}/{area}")
+            .parquet(*paths)
+            .select(*schema.names, written_in, *row_place())
+            for (area, _), paths in layouts.items()
+        ]
+        return reduce(DataFrame.unionByName, scans)
 
-    def replace_partitions(self, rows: DataFrame) -> int:
-        """Replace the partitions that occur in ``rows``, leave the others, and return the rows written."""
-        staged = self.stage(self._arranged(rows), self.partition_by)
-        covered = {partition_of(folder) for folder in staged.folders}
-        outdated = [folder for folder in self.latest().folders if partition_of(folder) in covered]
-        self.commit("REPLACE", staged, replaces=outdated)
-        return staged.row_count
+    def files(self, folders: Collection[str] | None = None) -> DataFrame:
+        """Path and size of the data files in some folders, by default the newest version's, from the listing alone."""
+        folders = self.latest().folders_in(DATA) if folders is None else folders
+        if not folders:
+            return no_rows(self.spark, _FILE)
+        listing = self.spark.read.format("binaryFile").load([f"{self.path}/{folder}" for folder in folders])
+        return listing.select("_metadata.file_path", "length").toDF(*_FILE.names)
+
+    # Versions.
 
     def latest(self) -> Commit:
-        """The newest commit. Versions have no gaps, so it is found by bisection, without a listing."""
-        present, absent = -1, 0
-        while self._log.holds(_record_name(absent)):
-            present, absent = absent, 2 * absent + 1
-        while absent - present > 1:
-            middle = (present + absent) // 2
-            present, absent = (middle, absent) if self._log.holds(_record_name(middle)) else (present, middle)
-        return self.commit_at(present) if present >= 0 else Commit()
+        """The newest commit."""
+        return self.commit_at(None)
 
     def commit_at(self, version: int | None) -> Commit:
         """The commit that made a version; the newest for ``None``."""
-        if version is None:
-            return self.latest()
-        if not self._log.holds(_record_name(version)):
-            raise LookupError(f"{self.path} has no version {version}")
-        commit = Commit(**json.loads(self._log.read_text(_record_name(version))))
-        if commit.schema != self.schema.simpleString():
+        commit = self.commits.get(self.commits.newest_version() if version is None else version)
+        if commit.schema not in (None, self.schema.simpleString()):
             raise SchemaMismatch(f"{self.path} holds {commit.schema}, not {self.schema.simpleString()}")
         return commit
 
-    def history(self) -> DataFrame:
-        """One row per version: operation, wall-clock and business time, and the writer's metrics."""
-        if self.latest().version < 0:
-            return no_rows(self.spark, _HISTORY)
-        return self.spark.read.schema(_HISTORY).json(self._log.path)
-
     def version_at(self, moment: datetime) -> int:
         """The greatest version in effect at ``moment`` (UTC unless it has a zone), or else version 0."""
         moment = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
-        in_effect = self.history().where(F.coalesce("effective_at", "written_at") <= F.lit(moment))
+        in_effect = self.commits.history().where(F.coalesce("effective_at", "written_at") <= F.lit(moment))
         return in_effect.agg(F.max("version")).first()[0] or 0
 
-    def log_files(self) -> list[str]:
-        """The names of the commit records."""
-        return self._log.names()
-
-    def files(self, version: int | None = None) -> DataFrame:
-        """Path and size of a version's data files, from the listing alone."""
-        paths = [f"{self.path}/{folder}" for folder in self.commit_at(version).folders_in(DATA)]
-        if not paths:
-            return no_rows(self.spark, _FILE)
-        listing = self.spark.read.format("binaryFile").load(paths)
-        return listing.select("_metadata.file_path", "length").toDF(*_FILE.names)
-
-    def scan(self, folders: Collection[str], schema: StructType | None = None) -> DataFrame:
-        """The rows in some folders, each with the version that wrote it, its file and its place there."""
-        schema = schema or self.schema
-        layouts: dict[tuple[str, bool], list[str]] = {}
-        for folder in folders:
-            layout = (folder.split("/")[0], partition_of(folder) is None)
-            layouts.setdefault(layout, []).append(f"{self.path}/{folder}")
-        scans = [
-            self.spark.read.schema(schemas.columns(schema, write=schemas.TEXT))
-            .option("basePath", f"{self.path}/{area}")
-            .parquet(*paths)
-            .select(
-                *schema.names,
-                F.substring_index("write", "-", 1).cast("long").alias("written_in"),
-                F.col("_metadata.file_path").alias("data_file"),
-                F.col("_metadata.row_index").alias("row_index"),
-            )
-            for (area, _), paths in layouts.items()
-        ]
-        if not scans:
-            return no_rows(self.spark, schemas.columns(schema, _ROW_ORIGIN))
-        return reduce(DataFrame.unionByName, scans)
-
     def change_folders(self, after: int, through: int) -> list[str]:
         """The change folders committed after one version, up to and including another."""
         commits = [self.commit_at(version) for version in range(after + 1, through + 1)]
         if after > through or any(commit.operation == "WRITE" for commit in commits):
             raise ValueError(f"Version {through} of {self.path} doesn't follow from version {after}")
-        earlier = self.commit_at(after).folders if after >= 0 else ()
-        return sorted({folder for commit in commits for folder in commit.folders_in(CHANGES)} - set(earlier))
+        named = {folder for commit in commits for folder in commit.folders_in(CHANGES)}
+        return sorted(named.difference(self.commit_at(after).folders))
+
+    def unused_folders(self, keep_versions: int) -> list[str]:
+        """The written folders that none of the newest ``keep_versions`` versions needs, as full paths.
+
+        The table never deletes; this is the list to hand to the storage's own retention. It leaves out what was
+        written for those versions or later ones, which may belong to a job that is still running.
+        """
+        newest = self.latest().version
+        oldest = max(newest - keep_versions + 1, 0)
+        needed = {folder for version in range(oldest, newest + 1) for folder in self.commit_at(version).folders}
+        areas = [area for area in (DATA, CHANGES) if self._root.holds(area)]
+        writes = {f"{area}/{name}" for area in areas for name in self._root.names(area)}
+        unused = writes.difference("/".join(folder.split("/")[:2]) for folder in needed)
+        return sorted(f"{self.path}/{folder}" for folder in unused if version_of(folder) < oldest)
+
+    # Writing.
+
+    def append(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> int:
+        """Add rows and return their number. Does nothing if the table has already reached ``progress``."""
+        if progress and self.latest().has_reached(progress):
+            return 0
+        staged = self._stage_arranged(rows)
+        self.commit("APPEND", staged, progress=progress)
+        return staged.row_count
+
+    def overwrite(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> int:
+        """Replace all rows and return the new number."""
+        staged = self._stage_arranged(rows)
+        self.commit("WRITE", staged, replaces=self.latest().folders, progress=progress)
+        return staged.row_count
+
+    def replace_partitions(self, rows: DataFrame) -> int:
+        """Replace the partitions that occur in ``rows``, leave the others, and return the rows written."""
+        staged = self._stage_arranged(rows)
+        covered = {partition_of(folder) for folder in staged.folders}
+        outdated = [folder for folder in self.latest().folders if partition_of(folder) in covered]
+        self.commit("REPLACE", staged, replaces=outdated)
+        return staged.row_count
 
     def require_schema(self, rows: DataFrame) -> None:
         """Raise :class:`SchemaMismatch` unless ``rows`` has exactly the table's columns and types."""
@@ -206,14 +179,17 @@ class Table:
             differing = sorted(set(rows.dtypes) ^ set(expected))
             raise SchemaMismatch(f"Rows don't fit {self.path}; these columns differ: {differing}")
 
-    def stage(self, rows: DataFrame, partition_by: str | None = None) -> Staged:
-        """Write rows to a new data folder, partitioned over tasks as they are."""
+    def stage(self, rows: DataFrame, partition_by: str | None = None, based_on: int | None = None) -> Staged:
+        """Write rows to a new data folder, spread over tasks as they are.
+
+        ``based_on`` is the version that the rows were read from, if they come from the table itself.
+        """
         self.require_schema(rows)
-        return self._stage(DATA, rows.select(self.schema.names), partition_by)
+        return self._stage(DATA, rows.select(self.schema.names), partition_by, based_on)
 
-    def stage_changes(self, changes: DataFrame) -> Staged:
-        """Write updates to a new change folder."""
-        return self._stage(CHANGES, changes, None)
+    def stage_changes(self, changes: DataFrame, based_on: int | None = None) -> Staged:
+        """Write updates, worked out against the version ``based_on``, to a new change folder."""
+        return self._stage(CHANGES, changes, None, based_on)
 
     def commit(
         self,
@@ -227,15 +203,14 @@ class Table:
     ) -> Commit:
         """Publish staged folders as the next version, in place of the folders in ``replaces``.
 
-        Appends and rewrites of different folders may overlap in time. Changes may not overlap with
-        anything, since they were worked out against one version.
+        Appends and rewrites of different folders may overlap in time. Changes may not overlap with anything, since
+        they were worked out against one version.
         """
         replaced = set(replaces)
         with _COMMITTING:
             base = self.latest()
-            overtaken = base.version + 1 != staged.expected_version
-            has_changes = any(folder.startswith(CHANGES) for folder in staged.folders)
-            if (overtaken and has_changes) or not replaced.issubset(base.folders):
+            has_changes = any(area_of(folder) == CHANGES for folder in staged.folders)
+            if (has_changes and base.version != staged.based_on) or not replaced.issubset(base.folders):
                 raise ConcurrentCommit(f"{self.path} changed during {operation}")
             commit = Commit(
                 version=base.version + 1,
@@ -248,33 +223,25 @@ class Table:
                 metrics={"rows_written": staged.row_count, **(metrics or {})},
             )
             try:
-                self._log.create_text(_record_name(commit.version), json.dumps(asdict(commit)))
+                self.commits.add(commit)
             except FileExistsError as taken:
                 raise ConcurrentCommit(f"{self.path} changed during {operation}") from taken
         return commit
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing gathers a small partition into one file and splits a hot one over several tasks.
+    def _stage_arranged(self, rows: DataFrame) -> Staged:
         self.require_schema(rows)
-        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+        # Rebalancing gathers a small partition into one file and splits a hot one over several tasks.
+        return self.stage(rows.hint("rebalance", self.partition_by) if self.partition_by else rows, self.partition_by)
 
-    def _stage(self, area: str, rows: DataFrame, partition_by: str | None) -> Staged:
-        version = self.latest().version + 1
-        folder = f"{area}/write={version:010d}-{uuid.uuid4().hex[:12]}"
+    def _stage(self, area: str, rows: DataFrame, partition_by: str | None, based_on: int | None) -> Staged:
+        based_on = self.latest().version if based_on is None else based_on
+        folder = f"{area}/write={based_on + 1:010d}-{uuid.uuid4().hex[:12]}"
         written = Observation()
         self._write(rows.observe(written, F.count("*").alias("rows")), f"{self.path}/{folder}", partition_by)
-        leaves = [f"{folder}/{name}" for name in self._root.names(folder)] if partition_by else [folder]
-        return Staged(version, leaves, written.get["rows"])
+        row_count = written.get["rows"]
+        if partition_by:
+            return Staged(based_on, [f"{folder}/{name}" for name in self._root.names(folder)], row_count)
+        return Staged(based_on, [folder] if row_count else [], row_count)
 
     def _write(self, rows: DataFrame, path: str, partition_by: str | None) -> None:
         rows.write.parquet(path, partitionBy=partition_by)
-
-
-def partition_of(folder: str) -> str | None:
-    """The partition value in a table folder's name; ``None`` for an unpartitioned folder."""
-    _, _, *partition = folder.split("/")
-    return partition[0].split("=", 1)[1] if partition else None
-
-
-def _record_name(version: int) -> str:
-    return f"{version:010d}.json"

@@ -1,5 +1,8 @@
 """Loading export files into the serving table as they arrive."""
 
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from claimtide.plans.serving import append_lines
@@ -14,5 +17,9 @@ def start_autoload(source: str, lake: Lake, checkpoint: str, interval: str | Non
     The serving table, the quarantine and the load log each record the batch with their own commit, so a stop
     between the three is repaired by the restart.
     """
-    lines = stream_lines(lake.spark, source)
-    return start(lines, checkpoint, lambda batch, progress: append_lines(lake, batch, True, progress), interval)
+
+    def load(lines: DataFrame, progress: Mapping[str, int]) -> None:
+        append_lines(lake, lines, force=True, progress=progress)
+
+    tables = [lake.serving, lake.rejected_lines, lake.load_log]
+    return start(stream_lines(lake.spark, source), load, checkpoint, interval, appends_to=tables)

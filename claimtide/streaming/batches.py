@@ -1,12 +1,17 @@
 """Running a stream whose batches are committed to tables."""
 
 import json
-from collections.abc import Callable, Mapping
+import logging
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from claimtide.plans.maintenance import compact
 from claimtide.sources.folders import Folder
+from claimtide.sources.tables import ConcurrentCommit, Table
+
+log = logging.getLogger(__name__)
 
 # Long enough for a batch to make files of a useful size, short enough for same-minute alerts.
 DEFAULT_INTERVAL = "30 seconds"
@@ -14,24 +19,43 @@ DEFAULT_INTERVAL = "30 seconds"
 # As an interval: take what is there, then stop.
 UNTIL_DRAINED = None
 
+# Every batch adds files. Compacting this often keeps their number, and the commit records, from growing for ever.
+BATCHES_BETWEEN_COMPACTIONS = 100
+
 BatchHandler = Callable[[DataFrame, Mapping[str, int]], object]
 
 
 def start(
-    stream: DataFrame, checkpoint: str, handle: BatchHandler, interval: str | None, output_mode: str = "append"
+    stream: DataFrame,
+    handle: BatchHandler,
+    checkpoint: str,
+    interval: str | None,
+    *,
+    appends_to: Sequence[Table] = (),
+    output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start a stream that calls ``handle(batch, progress)`` for each batch.
+    """Start a stream that calls ``handle(batch, progress)`` for each batch, and keeps ``appends_to`` compact.
 
-    After a stop, Spark hands over the unfinished batch again. ``progress`` names this checkpoint and the batch;
-    a table that commits it with the rows recognises the repeat. A new checkpoint is a new writer, even at the
-    same path, so a deliberate replay is delivered in full.
+    After a stop, Spark hands over the unfinished batch again. ``progress`` names this checkpoint and the batch; a
+    table that commits it with the rows recognises the repeat. A new checkpoint is a new writer, even at the same
+    path, so a deliberate replay is delivered in full.
     """
     position = Folder(stream.sparkSession, checkpoint)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         stream_id = json.loads(position.read_text("metadata"))["id"]
         handle(batch, {f"stream-{stream_id}": batch_id})
+        if (batch_id + 1) % BATCHES_BETWEEN_COMPACTIONS == 0:
+            for table in appends_to:
+                _compact_unless_taken(table)
 
     trigger = {"availableNow": True} if interval is UNTIL_DRAINED else {"processingTime": interval}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     return writer.foreachBatch(on_batch).trigger(**trigger).start()
+
+
+def _compact_unless_taken(table: Table) -> None:
+    try:
+        compact(table)
+    except ConcurrentCommit:
+        log.warning("Another job rewrote %s first; the stream goes on without compacting it", table.path)

@@ -4,6 +4,8 @@ No job here has a watermark. Claims are revised months later and some carry date
 lateness limit would lose data. What a later message must be compared with lives in the tables instead.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,14 +20,18 @@ def start_bronze_ingest(
     messages: DataFrame, table: Table, checkpoint: str, interval: str | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
     """Append exactly one bronze row per message. Batch jobs may append to the same table."""
-    return start(rows_from_messages(messages), checkpoint, table.append, interval)
+    return start(rows_from_messages(messages), table.append, checkpoint, interval, appends_to=[table])
 
 
 def start_silver_upsert(
     messages: DataFrame, lake: Lake, checkpoint: str, interval: str | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
-    """Merge each batch into the silver table. A repeated batch wins nothing, so it needs no marker."""
-    return start(rows_from_messages(messages), checkpoint, lambda raw, _: incremental.merge_into_silver(lake, raw), interval)
+    """Merge each batch into the silver table. A repeated batch wins nothing, so it needs no progress mark."""
+
+    def merge(raw: DataFrame, _progress: Mapping[str, int]) -> None:
+        incremental.merge_into_silver(lake, raw)
+
+    return start(rows_from_messages(messages), merge, checkpoint, interval)
 
 
 def start_daily_billing(
@@ -33,8 +39,8 @@ def start_daily_billing(
 ) -> StreamingQuery:
     """Merge each batch into the silver table and restate the provider-days that this changes."""
 
-    def merge(raw: DataFrame, _) -> None:
+    def merge(raw: DataFrame, _progress: Mapping[str, int]) -> None:
         incremental.merge_into_silver(lake, raw)
         incremental.refresh_daily(lake)
 
-    return start(rows_from_messages(messages), checkpoint, merge, interval)
+    return start(rows_from_messages(messages), merge, checkpoint, interval)

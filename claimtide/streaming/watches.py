@@ -34,28 +34,26 @@ def start_price_alerts(
             known = table.read().join(offending, _ALERT_KEY, "left_semi")
             table.append(offending.join(known, _ALERT_KEY, "left_anti"), progress)
 
-    return start(rows_from_messages(messages), checkpoint, append_new, interval)
+    return start(rows_from_messages(messages), append_new, checkpoint, interval, appends_to=[table])
 
 
 def start_monitor(
     messages: DataFrame, table: Table, checkpoint: str, interval: str | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
     """Keep the table of :func:`hourly_counts` current. State and table grow by one small row an hour."""
-    return start(
-        hourly_counts(messages),
-        checkpoint,
-        lambda hours, progress: table.overwrite(hours.repartition(1), progress),
-        interval,
-        output_mode="complete",
-    )
+
+    def publish(hours: DataFrame, progress: Mapping[str, int]) -> None:
+        table.overwrite(hours.hint("rebalance"), progress)
+
+    return start(hourly_counts(messages), publish, checkpoint, interval, output_mode="complete")
 
 
 def hourly_counts(messages: DataFrame) -> DataFrame:
     """Per hour of arrival: all messages, and the malformed, undated, late and future-dated ones."""
-    claim, delay = F.col("claim"), F.col("delay")
+    claim, delay = F.col("object"), F.col("delay")
     tolerance = TOLERANCE_HOURS * MICROS_PER_HOUR
     return (
-        messages.withColumn("claim", claim_json.parse_claim(claim_json.message_text(F.col("msg_value"))))
+        claim_json.with_object(messages, claim_json.message_text(F.col("msg_value")), claim_json.TIME)
         .withColumn("delay", micros_between(parse_time(claim["submitted_at"]), "received_at"))
         .groupBy(utc_hour("received_at").alias("hour_start"))
         .agg(

@@ -33,7 +33,7 @@ def test_invented_claims_are_repeatable_and_only_planted_ones_are_overpriced(spa
     spread = [F.count("submitted_at"), F.count_distinct("provider_id"), F.count_distinct("procedure_code")]
     assert rows(silver.agg(*spread)) == [(20_000, 40, 6)]
     inflated = claims.where("is_inflated")
-    assert set(rows(pricing.over_catalog_price(silver, procedure_catalog(spark)), "claim_id")) == set(rows(inflated, "claim_id"))
+    assert rows(pricing.over_catalog_price(silver, procedure_catalog(spark)), "claim_id") == rows(inflated, "claim_id")
     planted = rows(evaluation.truth_providers(claims), "provider_id")
     assert len(planted) == 2 and set(planted) == set(rows(inflated, "provider_id"))
 
@@ -70,7 +70,34 @@ def test_from_files_through_the_topic_to_every_stream_job(spark, run, lake, land
         assert run("stream", lake.root, job, tmp_path / "topic", "--catalog", tmp_path / "catalog", "--drain") == 0
     assert [run("merge", lake.root, landing), run("compact", lake.root)] == [0, 0]
     tables = (lake.bronze, lake.merged_silver, lake.merged_daily, lake.price_alerts, lake.stream_hours)
-    assert [table.read().count() for table in tables] == [3, 3, 3, 1, 1]
+    assert [table.read().count() for table in tables] == [6, 3, 3, 1, 1]
+
+
+def test_merged_tables_take_corrections_when_they_are_restarted(spark, run, lake, landing, tmp_path):
+    frame(spark, [(1, "b", 20.0, datetime(2026, 2, 1))], schemas.CORRECTION).write.parquet(str(tmp_path / "requests"))
+    (tmp_path / "more.jsonl").write_text(json.dumps(claim("d", 7.0, "2026-01-03")))
+    assert [run("merge", lake.root, landing), run("correct", lake.root, tmp_path / "requests")] == [0, 0]
+    assert run("merge", lake.root, tmp_path / "more.jsonl", "--restart") == 0
+    assert rows(lake.merged_daily.read(), "total_billed") == [(7,), (10,), (20,), (100,)]
+
+
+def test_sql_reads_the_tables_by_name(spark, run, lake, landing, tmp_path):
+    statement = "select count(*), sum(total_claims) from silver_claims join dim_providers using (provider_id)"
+    assert run("build", lake.root, "--source", landing) == 0
+    assert run("sql", lake.root, statement, "--output", tmp_path / "answer") == 0
+    assert rows(spark.read.parquet(str(tmp_path / "answer"))) == [(3, 9)]
+
+
+def test_unused_folders_are_only_listed(run, lake, landing, capsys):
+    assert [run("build", lake.root, "--source", landing), run("build", lake.root)] == [0, 0]
+    assert run("unused", lake.root, "--keep-versions", 1) == 0
+    assert len(capsys.readouterr().out.splitlines()) == 2
+    assert lake.daily.read(0).count() == 3
+
+
+def test_options_that_make_no_sense_are_refused(run, lake, tmp_path):
+    assert run("as-of", lake.root) == run("unused", lake.root, "--keep-versions", 0) == 2
+    assert run("query", "no_such_query", tmp_path) == 2
 
 
 def test_correcting_and_auditing_bronze(spark, run, lake, landing, tmp_path, capsys):

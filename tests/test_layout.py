@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimtide import schemas
 from claimtide.operators.bronze import with_submitted_date
+from claimtide.operators.layout import partition_detail
 from claimtide.plans import maintenance
 from claimtide.queries import layout, sql
 from claimtide.sources.bronze_table import BronzeTable
@@ -57,6 +58,15 @@ def test_a_large_date_is_compacted_to_several_files_and_then_left_alone(spark, l
     assert (lake.bronze.latest().version, rows(lake.bronze.read())) == (6, before)
 
 
+def test_an_unpartitioned_table_is_compacted_as_a_whole(spark, tmp_path):
+    table = BronzeTable(spark, str(tmp_path), partitioned=False)
+    for seed in range(3):
+        table.append(invented(spark, claims=20, seed=seed).repartition(2))
+    before = rows(table.read())
+    assert maintenance.compact(table) == maintenance.Compaction(files_before=6, files_after=1)
+    assert rows(table.read()) == before
+
+
 @pytest.mark.parametrize("rewrite", [maintenance.compact, maintenance.cluster_by_provider])
 def test_a_rewrite_that_stops_changes_nothing(spark, tmp_path, monkeypatch, rewrite):
     table = BronzeTable(spark, str(tmp_path / "with space"))
@@ -68,7 +78,7 @@ def test_a_rewrite_that_stops_changes_nothing(spark, tmp_path, monkeypatch, rewr
     assert (table.latest().version, rows(table.read())) == (1, before)
     rewrite(table)
     assert (table.latest().version, rows(table.read())) == (2, before)
-    assert maintenance.file_stats(table).agg(F.sum("row_count")).first()[0] == 100
+    assert rows(partition_detail(table.read_traced()).agg(F.sum("row_count"), F.count("*"))) == [(100, 2)]
 
 
 def test_clustering_keeps_the_rows_and_orders_the_files(spark, data_dir):
@@ -81,7 +91,7 @@ def test_clustering_splits_the_copies_of_one_row(spark, lake):
     lake.bronze.append(with_submitted_date(frame(spark, [claim()] * 3000)).union(invented(spark, claims=3000, days=2)))
     maintenance.cluster_by_provider(lake.bronze)
     assert_ranges_follow_each_other(rows(lake.bronze.read_traced(), "provider_id", "data_file"))
-    assert maintenance.file_stats(lake.bronze).agg(F.max("row_count")).first()[0] < 1500
+    assert max(count for _, count in rows(lake.bronze.read_traced().groupBy("data_file").count())) < 1500
 
 
 def test_each_layout_saves_its_own_kind_of_query(spark, awkward_dir):

@@ -60,12 +60,6 @@ def test_a_hot_group_of_equal_rows_is_spread_over_tasks(spark):
     assert sum(total for _, _, total in tasks) == sum(range(400_001))
 
 
-def test_replicate_makes_exactly_the_copies_asked_for(spark):
-    counts = frame(spark, [("none", 0), ("one", 1), ("full", 10), ("many", 1001)], SCHEMA)
-    copies = ordering.replicate(counts, "value", batch_rows=10)
-    assert rows(copies.groupBy("group").count()) == [("full", 10), ("many", 1001), ("one", 1)]
-
-
 def test_repeat_billing_in_tiny_slices(spark, awkward_dir):
     found = duplicates.repeat_billing(clean_claims(Dataset(spark, awkward_dir).claims), slice_rows=2)
     assert rows(found) == expected(awkward_dir, "repeat_billing_claims") != []

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from claimtide.operators import gold, silver
+from claimtide.operators import bronze, gold, serving
 from claimtide.operators.joins import look_up
 from claimtide.queries import fraud, lakehouse, layout, pricing, quality
 from claimtide.sources.datasets import Dataset
@@ -54,6 +54,12 @@ def test_a_date_range_prunes_partitions(spark, awkward_dir):
     assert re.search(r"PartitionFilters: \[[^\]]*submitted_date#\d+ >= 2026-03-01", plan)
 
 
+@pytest.mark.parametrize("parse", [bronze.rows_from_lines, serving.classify_lines])
+def test_a_line_is_parsed_once_however_many_fields_are_tested(spark, sample_dir, parse):
+    parsed = parse(Dataset(spark, sample_dir).landing_lines).dropna()
+    assert len(re.findall(r"from_json|from_csv", parsed._jdf.queryExecution().optimizedPlan().toString())) == 1
+
+
 def test_the_top_ten_are_taken_without_a_full_sort(spark, sample_dir):
     assert "TakeOrderedAndProject" in final_plan(quality.duplicate_claims_top10(spark, sample_dir))
 

@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from claimtide.operators import gold, silver
+from claimtide.operators.bronze import with_submitted_date
 from claimtide.sources.datasets import Dataset
 from tests.helpers import claim, frame, money, rows
 
@@ -59,10 +60,18 @@ def test_repeating_and_reordering_bronze_changes_nothing(spark, awkward_dir):
 
 
 def test_every_bronze_row_is_kept_or_rejected(spark, awkward_dir):
-    bronze = Dataset(spark, awkward_dir).claims
+    bronze = Dataset(spark, awkward_dir).traced_claims
     assert silver.clean_claims(bronze).count() + silver.rejected_rows(bronze).count() == bronze.count()
 
 
+def test_exactly_one_of_many_equal_copies_is_chosen(spark, lake):
+    copies = [claim()] * 5 + [claim(at="2025-12-31")] * 2 + [claim("void", 0.0)] * 2 + [claim(None)] * 2
+    for _ in range(2):
+        lake.bronze.append(with_submitted_date(frame(spark, copies)))
+    reasons = rows(silver.rejected_rows(lake.bronze.read_traced()).groupBy("reason").count())
+    assert reasons == [("bad_amount", 1), ("null_claim_id", 4), ("repeat", 9 + 3), ("superseded", 4)]
+
+
 def test_a_spike_is_strictly_above_three_times_the_baseline(spark):
     assert days(spark, [100.0, 300.0]) == [(None, False), (100, False)]
     assert days(spark, [100.0, 300.01]) == [(None, False), (100, True)]

@@ -15,7 +15,7 @@ from claimtide.sources.datasets import Dataset
 from claimtide.sources.line_files import restore_files
 from claimtide.sources.tables import Table
 from claimtide.sources.topics import FolderTopic
-from claimtide.streaming import autoload, claims, watches
+from claimtide.streaming import autoload, batches, claims, watches
 from claimtide.streaming.batches import UNTIL_DRAINED
 from tests.helpers import claim, expected, frame, message, rows, stop_at
 
@@ -54,6 +54,13 @@ def test_bronze_gets_each_message_once(lake, messages, awkward_dir, run_with_a_s
     assert rows(lake.bronze.read()) == expected(awkward_dir, "bronze_stream_ingest")
 
 
+def test_a_stream_compacts_what_it_appends(lake, messages, awkward_dir, monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_BETWEEN_COMPACTIONS", 3)
+    claims.start_bronze_ingest(messages, lake.bronze, lake.checkpoint("job"), UNTIL_DRAINED).awaitTermination()
+    assert lake.bronze.files().count() == lake.bronze.read().select("submitted_date").distinct().count()
+    assert rows(lake.bronze.read()) == expected(awkward_dir, "bronze_stream_ingest")
+
+
 def test_silver_follows_the_stream(lake, data, messages, awkward_dir, run_with_a_stop):
     incremental.start_silver(lake, data.claims)
     run_with_a_stop(claims.start_silver_upsert, messages, lake)
@@ -106,7 +113,8 @@ def test_a_timed_stream_keeps_running_and_takes_new_messages(spark, lake, tmp_pa
 
 
 def test_a_voided_claim_stays_gone_when_an_older_row_arrives(spark, lake):
-    arrivals = [claim(at="2026-01-02"), claim(amount=0.0, at="2026-01-05"), claim(at="2026-01-03"), claim(at="2026-01-06")]
+    voiding = claim(amount=0.0, at="2026-01-05")
+    arrivals = [claim(at="2026-01-02"), voiding, claim(at="2026-01-03"), claim(at="2026-01-06")]
     seen = []
     for arrival in arrivals:
         incremental.merge_into_silver(lake, frame(spark, [arrival]))
@@ -119,7 +127,7 @@ def test_merging_the_same_files_again_changes_nothing(lake, data, awkward_dir):
     changed = []
     for _ in range(2):
         merged = incremental.merge_into_silver(lake, rows_from_lines(data.landing_lines))
-        lake.merged_silver.compact()
+        lake.merged_silver.fold_changes()
         changed.append((merged, incremental.refresh_daily(lake)))
     assert min(changed[0]) > 0 and changed[1] == (0, 0)
     assert rows(lake.merged_daily.read(), *schemas.DAILY_BILLING.names) == expected(awkward_dir, "landing_to_gold_run")

@@ -12,6 +12,7 @@ from claimtide.operators.changes import change_report, paired
 from claimtide.plans import maintenance
 from claimtide.plans.corrections import apply_corrections, correction_history
 from claimtide.queries.history import bronze_correction_walkthrough
+from claimtide.sources import keyed_table
 from claimtide.sources.bronze_table import BronzeTable
 from claimtide.sources.keyed_table import KeyedTable
 from claimtide.sources.tables import ConcurrentCommit, SchemaMismatch, Table
@@ -42,7 +43,7 @@ def requests(spark, *amounts):
 
 
 def test_a_new_table_is_empty(table):
-    assert rows(table.read()) == rows(table.history()) == rows(table.files()) == []
+    assert rows(table.read()) == rows(table.commits.history()) == rows(table.files()) == []
     with pytest.raises(LookupError):
         table.read(0)
 
@@ -54,7 +55,7 @@ def test_every_version_stays_readable(table, notes):
     table.overwrite(notes())
     contents = ["".join(note for (note,) in rows(table.read(version), "note")) for version in range(4)]
     assert contents == ["ab", "abc", "cde", ""]
-    assert rows(table.history(), "version", "operation") == list(enumerate(["APPEND", "APPEND", "REPLACE", "WRITE"]))
+    assert rows(table.commits.history(), "version", "operation") == list(enumerate(["APPEND", "APPEND", "REPLACE", "WRITE"]))
     assert table.version_at(datetime.now(UTC)) == 3
     assert table.version_at(datetime.now(UTC) - timedelta(days=1)) == 0
 
@@ -68,14 +69,16 @@ def test_a_failed_write_leaves_no_trace_for_readers(table, notes):
 
 
 def test_a_marked_append_happens_once(table, notes):
-    counts = [table.append(notes((MONDAY, "a")), {writer: int(batch)}) for writer, batch in ["x0", "x0", "y0", "x1", "x0"]]
-    assert counts == [1, 0, 1, 1, 0]
+    marks = [{"x": 0}, {"x": 0}, {"y": 0}, {"x": 1}, {"x": 0}]
+    assert [table.append(notes((MONDAY, "a")), mark) for mark in marks] == [1, 0, 1, 1, 0]
 
 
 def test_other_columns_or_types_are_refused(spark, table, notes):
     good = notes((MONDAY, "a"))
     table.append(good.select("note", "day"))
-    for bad in (good.drop("day"), good.withColumn("extra", F.lit(1)), good.withColumn("note", F.lit(1)), good.toDF("day", "Note")):
+    other_types = [good.withColumn("note", F.lit(1))]
+    other_columns = [good.drop("day"), good.withColumn("extra", F.lit(1)), good.toDF("day", "Note")]
+    for bad in other_types + other_columns:
         with pytest.raises(SchemaMismatch):
             table.append(bad)
     with pytest.raises(SchemaMismatch):
@@ -94,7 +97,7 @@ def test_appends_may_overlap_but_two_rewrites_of_a_folder_may_not(table, notes):
 
 
 def test_changes_worked_out_on_an_older_version_are_refused(spark, lake):
-    staged = lake.bronze.stage_changes(requests(spark, ("c1", 5.0, 1)).select("claim_id", "billed_amount"))
+    staged = lake.bronze.stage_changes(requests(spark, ("c1", 5.0, 1)))
     lake.bronze.append(bronze_rows(spark, claim()))
     with pytest.raises(ConcurrentCommit):
         lake.bronze.commit("UPDATE", staged)
@@ -109,7 +112,7 @@ def test_merges_insert_update_and_delete_also_a_null_key(spark, tmp_path, notes)
     ]
     table.overwrite(notes(*states[0]))
     assert table.merge(paired(table.read(), notes(*states[1]), ["day"])) == 3
-    assert table.compact() == 1
+    assert table.fold_changes() == 1
     assert table.merge(paired(table.read(), notes(*states[2]), ["day"])) == 3
     assert [rows(table.read(version)) for version in range(4)] == [states[0], states[1], states[1], states[2]]
     assert rows(change_report(table.changes(after=0), NOTES.names)) == [(None, "a", "delete"), (TUESDAY, "d", "insert")]
@@ -139,6 +142,64 @@ def test_a_restart_applies_each_day_once(spark, lake, monkeypatch):
     assert history == [(0, 0, 0), (1, 2, 2), (2, 2, 2), (3, 0, 0), (4, 2, 0)]
 
 
+def test_a_request_that_is_handed_in_late_is_applied_without_changing_the_past(spark, lake):
+    table = lake.bronze
+    table.overwrite(bronze_rows(spark, claim("c1"), claim("c2")))
+    apply_corrections(table, requests(spark, ("c1", 5.0, 3)))
+    maintenance.cluster_by_provider(table)
+    assert apply_corrections(table, requests(spark, ("c1", 5.0, 3), ("c2", 7.0, 1))) == 1
+    assert rows(table.read(), "billed_amount") == [(5,), (7,)]
+    assert rows(table.applied_requests(), "correction_id", "written_in") == [(0, 1), (1, 3)]
+    assert table.version_at(datetime(2026, 4, 2)) == 0
+
+
+def test_an_update_that_overtakes_a_rewrite_still_counts(spark, lake):
+    table = lake.bronze
+    table.overwrite(bronze_rows(spark, claim()))
+    base, old_rows = table.latest(), table.read()
+    table.set_amounts(requests(spark, ("c1", 5.0, 1)))
+    table.commit("COMPACT", table.stage(old_rows, "submitted_date", based_on=base.version), replaces=base.folders)
+    assert rows(table.read(), "billed_amount") == [(5,)]
+
+
+def test_a_merge_worked_out_before_another_is_refused(spark, tmp_path, notes):
+    table = KeyedTable(spark, str(tmp_path), NOTES, ["day"])
+    table.overwrite(notes((MONDAY, "a")))
+    first, second = (paired(table.read(), notes((MONDAY, note)), ["day"]) for note in "bc")
+    table.merge(first, based_on=0)
+    with pytest.raises(ConcurrentCommit):
+        table.merge(second, based_on=0)
+    assert rows(table.read()) == [(MONDAY, "b")]
+
+
+def test_merges_are_folded_in_before_they_pile_up(spark, tmp_path, notes, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MERGES_BEFORE_FOLDING", 2)
+    table = KeyedTable(spark, str(tmp_path), NOTES, ["day"])
+    for note in "abc":
+        table.merge(paired(table.read(), notes((MONDAY, note)), ["day"]))
+    assert [operation for _, operation in rows(table.commits.history(), "version", "operation")] == [
+        "MERGE",
+        "MERGE",
+        "COMPACT",
+        "MERGE",
+    ]
+    assert rows(change_report(table.changes(after=0), NOTES.names)) == [(MONDAY, "c", "update")]
+
+
+def test_unused_folders_are_those_that_no_kept_version_needs(table, notes):
+    table.overwrite(notes((MONDAY, "a"), (TUESDAY, "b")))
+    table.stage(notes((MONDAY, "abandoned")), "day")
+    table.replace_partitions(notes((MONDAY, "c")))
+    table.overwrite(notes((MONDAY, "d")))
+    table.stage(notes((MONDAY, "still running")), "day")
+
+    def unused_notes(keep_versions):
+        folders = table.unused_folders(keep_versions)
+        return sorted(note for folder in folders for (note,) in rows(table.spark.read.parquet(folder), "note"))
+
+    assert [unused_notes(keep) for keep in (3, 2, 1)] == [[], [], ["a", "abandoned", "b", "c"]]
+
+
 def test_versions_across_an_overwrite_cannot_be_compared(spark, lake):
     for _ in range(2):
         lake.bronze.overwrite(bronze_rows(spark, claim()))
