@@ -1,7 +1,7 @@
 """Which claims are inflated, learned from auditors' verdicts.
 
-The model is a logistic regression on where a claim's amount lies in its procedure's price range and on how
-often its provider overbills, overall and on that day. No feature looks at a verdict.
+The model is a logistic regression on where a claim's amount lies in its procedure's price range and on how often
+its provider overbills, overall and on that day. No feature looks at a verdict.
 """
 
 import logging
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from claimtide.functions.money import fraction
 from claimtide.functions.times import utc_date
 from claimtide.models.metrics import roc_auc
+from claimtide.operators.evaluation import final_verdicts
 from claimtide.operators.joins import look_up
 from claimtide.sources.scratch import materialize
 
@@ -25,6 +26,9 @@ FEATURES = ("over_price", "unpriced", "range_position", "provider_rate", "day_ra
 # Every feature takes one of eleven values from 0 to 1, or just those two.
 _FEATURE_STEPS = 10
 
+# A provider's undated claims count as one day, under a number that no date has.
+_UNDATED = -(2**31)
+
 
 def score_claims(silver: DataFrame, audits: DataFrame, catalog: DataFrame, test_from: date) -> DataFrame:
     """Every claim with its ``split``, its verdict and an ``inflation_score`` from 0 to 1.
@@ -33,48 +37,17 @@ def score_claims(silver: DataFrame, audits: DataFrame, catalog: DataFrame, test_
     """
     audited_on = F.col("audited_on")
     split = F.when(audited_on < F.lit(test_from), "train").when(audited_on.isNotNull(), "test").otherwise("unlabelled")
-    labelled = claim_features(silver, catalog).join(final_verdicts(audits), "claim_id", "left")
-    claims = materialize(labelled.select("claim_id", split.alias("split"), "is_inflated", *FEATURES))
-    score = fit(claims.where("split = 'train'"))
-    scored = claims.select("claim_id", "split", "is_inflated", score.alias("inflation_score"))
-    auc = roc_auc(scored.where("split = 'test'"), "inflation_score", "is_inflated")
+    # Silver is partitioned by claim id, so the verdicts are joined before anything moves the claims again.
+    labelled = silver.join(final_verdicts(audits), "claim_id", "left").withColumn("split", split)
+    claims = materialize(_priced(labelled, catalog))
+    habits = materialize(_overbilling_habits(claims))
+
+    audited = materialize(_with_features(claims.where(F.col("split") != "unlabelled"), habits))
+    score = fit(audited.where(F.col("split") == "train")).alias("inflation_score")
+    held_out = audited.where(F.col("split") == "test").select(score, "is_inflated")
+    auc = roc_auc(held_out, "inflation_score", "is_inflated")
     log.info("Inflation model: ROC AUC %s on the verdicts from %s on", auc, test_from)
-    return scored
-
-
-def final_verdicts(audits: DataFrame) -> DataFrame:
-    """Each claim's last closed audit: ``audited_on`` and ``is_inflated``."""
-    closed = audits.dropna(subset=["claim_id", "is_inflated"])
-    last = closed.groupBy("claim_id").agg(F.max(F.struct("audited_on", "audit_id", "is_inflated")).alias("last"))
-    return last.select("claim_id", "last.audited_on", "last.is_inflated")
-
-
-def claim_features(silver: DataFrame, catalog: DataFrame) -> DataFrame:
-    """``claim_id`` and the model's features, which are never null."""
-    amount, low, high = F.col("billed_amount"), F.col("min_price"), F.col("max_price")
-    over = F.col("over_price")
-    claims = silver.join(catalog.select("procedure_code", low, high), "procedure_code", "left").select(
-        "claim_id",
-        F.struct("provider_id", utc_date("submitted_at").alias("claim_date")).alias("day"),
-        (amount > high).cast("int").alias("over_price"),
-        fraction(amount - low, high - low).alias("range_position"),
-    )
-    provider = Window.partitionBy("day.provider_id")
-    days = claims.groupBy("day").agg(F.sum(over).alias("day_over"), F.count(over).alias("day_priced"))
-    days = days.withColumns({f"provider_{name}": F.sum(f"day_{name}").over(provider) for name in ("over", "priced")})
-
-    def rate_among_others(scope: str) -> Column:
-        others = F.col(f"{scope}_priced") - over.isNotNull().cast("int")
-        return fraction(F.col(f"{scope}_over") - F.coalesce(over, F.lit(0)), others)
-
-    return look_up(claims, days, "day").select(
-        "claim_id",
-        _stepped(over).alias("over_price"),
-        over.isNull().cast("double").alias("unpriced"),
-        _stepped(F.col("range_position")).alias("range_position"),
-        _stepped(F.sqrt(rate_among_others("provider"))).alias("provider_rate"),
-        _stepped(rate_among_others("day")).alias("day_rate"),
-    )
+    return _with_features(claims, habits).select("claim_id", "split", "is_inflated", score)
 
 
 def fit(training: DataFrame) -> Column:
@@ -97,6 +70,49 @@ def fit(training: DataFrame) -> Column:
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
+def _priced(labelled: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each claim against its procedure's price range. ``is_over`` is null without an amount or a known code."""
+    amount, low, high = F.col("billed_amount"), F.col("min_price"), F.col("max_price")
+    return labelled.join(catalog.select("procedure_code", low, high), "procedure_code", "left").select(
+        "claim_id",
+        "split",
+        "is_inflated",
+        "provider_id",
+        F.coalesce(F.unix_date(utc_date("submitted_at")), F.lit(_UNDATED)).alias("day"),
+        (amount > high).cast("int").alias("is_over"),
+        _stepped(fraction(amount - low, high - low)).alias("range_position"),
+    )
+
+
+def _overbilling_habits(claims: DataFrame) -> DataFrame:
+    """Per provider-day, how many claims have a price and how many are over it, that day and for the provider."""
+    days = claims.groupBy("provider_id", "day").agg(
+        F.sum("is_over").alias("day_over"), F.count("is_over").alias("day_priced")
+    )
+    provider = Window.partitionBy("provider_id")
+    return days.withColumns({f"provider_{name}": F.sum(f"day_{name}").over(provider) for name in ("over", "priced")})
+
+
+def _with_features(claims: DataFrame, habits: DataFrame) -> DataFrame:
+    """The claims with the model's features, which are never null."""
+    is_over = F.col("is_over")
+
+    def rate_among_others(scope: str) -> Column:
+        others = F.col(f"{scope}_priced") - is_over.isNotNull().cast("int")
+        return fraction(F.col(f"{scope}_over") - F.coalesce(is_over, F.lit(0)), others)
+
+    return look_up(claims, habits, ["provider_id", "day"]).select(
+        "claim_id",
+        "split",
+        "is_inflated",
+        F.coalesce(is_over, F.lit(0)).cast("double").alias("over_price"),
+        is_over.isNull().cast("double").alias("unpriced"),
+        "range_position",
+        _stepped(F.sqrt(rate_among_others("provider"))).alias("provider_rate"),
+        _stepped(rate_among_others("day")).alias("day_rate"),
+    )
+
+
 def _stepped(value: Column) -> Column:
     """``value`` limited to 0 to 1 and rounded to a step; null counts as 0."""
-    return F.round(F.least(F.greatest(value, F.lit(0.0)), F.lit(1.0)) * _FEATURE_STEPS) / _FEATURE_STEPS
+    return F.rint(F.least(F.greatest(value, F.lit(0.0)), F.lit(1.0)) * _FEATURE_STEPS) / _FEATURE_STEPS

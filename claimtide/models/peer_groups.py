@@ -8,10 +8,15 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimtide.functions.money import fraction, mean_amount
 from claimtide.sources.scratch import materialize
 
 GROUPS = 8
 MIN_CLAIMS = 20
+OUTLIER_DEVIATIONS = 3
+
+# Peers whose mean bills deviate by less than a cent count as equal.
+_LEAST_VARIANCE = 0.01**2
 
 # A mix is a dense vector with one entry per catalog code.
 _MAX_PROCEDURES = 20_000
@@ -52,6 +57,37 @@ def peer_groups(silver: DataFrame, catalog: DataFrame, groups: int = GROUPS, min
     return placed.select("provider_id", "claims_count", "cluster_no", distance.alias("distance"))
 
 
+def peer_outliers(silver: DataFrame, members: DataFrame, deviations: float = OUTLIER_DEVIATIONS) -> DataFrame:
+    """Each member's mean bill against those of the others in its peer group, in standard deviations.
+
+    The spike rule compares a provider with its own past, and so misses one that has always overbilled. The mean
+    and the deviation leave the provider itself out, so that it can't hide by widening them. ``z_score`` is null
+    without at least two peers that differ.
+    """
+    means = silver.groupBy("provider_id").agg(
+        mean_amount(F.sum("billed_amount"), F.count("billed_amount")).alias("mean_billed")
+    )
+    mean = F.col("mean_billed")
+    providers = materialize(members.join(means, "provider_id").dropna(subset=["mean_billed"]))
+    groups = providers.groupBy("cluster_no").agg(
+        F.count("*").alias("members"), F.sum(mean).alias("total"), F.sum(mean * mean).alias("squares")
+    )
+    # The provider's own part is taken out in exact decimals, since it may dwarf all the rest.
+    peers = F.col("members") - 1
+    peer_mean = fraction(F.col("total") - mean, peers)
+    variance = fraction(F.col("squares") - mean * mean, peers) - peer_mean * peer_mean
+    z_score = F.when(variance > _LEAST_VARIANCE, (mean - peer_mean) / F.sqrt(variance))
+    # There is one row per group.
+    return providers.join(F.broadcast(groups), "cluster_no").select(
+        "provider_id",
+        "cluster_no",
+        mean,
+        peer_mean.alias("peer_mean_billed"),
+        z_score.alias("z_score"),
+        F.coalesce(z_score > deviations, F.lit(False)).alias("is_outlier"),
+    )
+
+
 def provider_mixes(silver: DataFrame, codes: list[str], min_claims: int = MIN_CLAIMS) -> DataFrame:
     """Per provider, its ``claims_count`` among ``codes`` and in ``mix`` the share of each of them."""
     cells = silver.where(F.col("procedure_code").isin(codes)).groupBy("provider_id", "procedure_code").count()

@@ -1,4 +1,4 @@
-"""How much of bronze is redelivery, and which services were billed twice under different claim ids."""
+"""Claims that come more than once: redelivered, resubmitted with changes, or billed again under a new id."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from claimtide import schemas
 from claimtide.functions.money import fraction
 from claimtide.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND
 from claimtide.operators.ordering import SLICE_ROWS, with_previous
+from claimtide.operators.silver import PRECEDENCE, defect
 
 _SERVICE = ["provider_id", "patient_id", "procedure_code"]
 
@@ -61,6 +62,34 @@ def repeat_billing(silver: DataFrame, within_hours: int = 24, slice_rows: int =
     )
 
 
+def resubmission_uplift(bronze: DataFrame) -> DataFrame:
+    """Per provider: its claims, and those whose newest row has ``raised``, ``lowered`` or ``voided`` the first.
+
+    Silver keeps only the newest row, and so hides a provider that bills modestly and raises the amount later.
+    ``net_uplift`` sums the differences, voided claims aside. A claim counts for the provider of its first row that
+    is well-formed and fits in an amount.
+    """
+    row = F.struct(*PRECEDENCE[:3])
+    is_sound = defect().isNull() & F.col("billed_amount").try_cast(schemas.AMOUNT).isNotNull()
+    claims = (
+        bronze.where(F.col("claim_id").isNotNull())
+        .groupBy("claim_id")
+        .agg(F.min(F.when(is_sound, row)).alias("first"), F.max(row).alias("newest"))
+        .dropna(subset=["first"])
+        .select("first", "newest.*")
+    )
+    voided = defect().isNotNull()
+    newest, first = (F.col(name).try_cast(schemas.AMOUNT) for name in ("billed_amount", "first.billed_amount"))
+    uplift = F.when(~voided, newest - first)
+    return claims.groupBy(F.trim("first.provider_id").alias("provider_id")).agg(
+        F.count("*").alias("claims"),
+        F.count_if(uplift > 0).alias("raised"),
+        F.count_if(uplift < 0).alias("lowered"),
+        F.count_if(voided).alias("voided"),
+        F.coalesce(F.sum(uplift), F.lit(0)).cast(schemas.TOTAL).alias("net_uplift"),
+    )
+
+
 def _rows_per_claim(bronze: DataFrame) -> DataFrame:
     versions = bronze.groupBy(schemas.CLAIM.names).agg(F.count("*").alias("copies"))
     return versions.groupBy("claim_id").agg(

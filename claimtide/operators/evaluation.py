@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtide.functions.money import exceeds, fraction, is_spike
-from claimtide.operators.gold import trailing_mean
+from claimtide.functions.times import utc_date
+from claimtide.operators.gold import DAY_KEY, by_date, trailing_mean
 
 # The highest legitimate price of any procedure.
 HIGHEST_PRICE = 1500.0
@@ -20,6 +21,9 @@ HIGHEST_PRICE = 1500.0
 SWEEP_LOOKBACKS = (3, 7, 14)
 SWEEP_THRESHOLDS = tuple(Decimal(text) for text in ("2.0", "2.5", "3.0", "4.0", "5.0"))
 
+# Where the bands of claims per active day start.
+VOLUME_BANDS = (1, 2, 5, 20, 100)
+
 
 def truth_providers(bronze: DataFrame, highest_price: float = HIGHEST_PRICE) -> DataFrame:
     """The providers with a raw row above ``highest_price``. Repeated, superseded and voided rows count."""
@@ -100,13 +104,56 @@ def threshold_sweep(
     return _score(_beside_truth(spike_days, truth).fillna(0), rules)
 
 
+def score_by_volume(daily: DataFrame, truth: DataFrame, bands: Sequence[int] = VOLUME_BANDS) -> DataFrame:
+    """The spike rule's scores per band of claims per active day, which starts at ``claims_per_day_from``.
+
+    One dear claim is a spike for a provider with few claims, while a few inflated ones vanish in the average of a
+    provider with many. A provider without any clean claim is in band 0.
+    """
+    providers = daily.groupBy("provider_id").agg(
+        F.bool_or("is_billing_spike").alias("is_flagged"), F.avg("claims_count").alias("claims_per_day")
+    )
+    band = F.greatest(F.lit(0), *[F.when(F.col("claims_per_day") >= start, start) for start in bands])
+    banded = _beside_truth(providers, truth).withColumn("claims_per_day_from", band)
+    return _score(banded, [([], F.col("is_flagged"))], per=["claims_per_day_from"])
+
+
+def final_verdicts(audits: DataFrame) -> DataFrame:
+    """Each claim's last closed audit: ``audited_on`` and ``is_inflated``."""
+    closed = audits.dropna(subset=["claim_id", "is_inflated"])
+    last = closed.groupBy("claim_id").agg(F.max(F.struct("audited_on", "audit_id", "is_inflated")).alias("last"))
+    return last.select("claim_id", "last.audited_on", "last.is_inflated")
+
+
+def score_on_audits(silver: DataFrame, daily: DataFrame, audits: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Four ways to pick claims for review, each scored claim by claim against the auditors' verdicts.
+
+    ``spike_day`` picks the claims of flagged days and ``over_price`` those above their procedure's highest price;
+    ``either`` and ``both`` combine the two. Auditors prefer suspect claims, so the rates compare the rules with each
+    other and don't carry over to all claims.
+    """
+    spikes = by_date(daily.where("is_billing_spike")).select(*DAY_KEY, "is_billing_spike")
+    audited = (
+        silver.join(final_verdicts(audits), "claim_id")
+        .join(catalog.select("procedure_code", "max_price"), "procedure_code", "left")
+        .withColumn("claim_date", utc_date("submitted_at"))
+        .join(spikes, list(DAY_KEY), "left")
+    )
+    spike_day = F.col("is_billing_spike").isNotNull()
+    over_price = F.coalesce(F.col("billed_amount") > F.col("max_price"), F.lit(False))
+    picks = {"spike_day": spike_day, "over_price": over_price, "either": spike_day | over_price}
+    picks["both"] = spike_day & over_price
+    judged = audited.withColumns({"is_fraud": F.col("is_inflated"), **picks})
+    return score_rules(judged, **{name: name for name in picks})
+
+
 def _beside_truth(providers: DataFrame, truth: DataFrame) -> DataFrame:
     fraudulent = truth.select("provider_id", F.lit(True).alias("is_fraud"))
     return providers.join(fraudulent, "provider_id", "full").fillna(False)
 
 
-def _score(providers: DataFrame, rules: Sequence[tuple[list[Column], Column]]) -> DataFrame:
-    """One row per rule, which is given as its labelling columns and its provider flag."""
+def _score(providers: DataFrame, rules: Sequence[tuple[list[Column], Column]], per: Sequence[str] = ()) -> DataFrame:
+    """One row per group of ``per`` and rule. A rule is given as its labelling columns and its flag."""
     fraud = F.col("is_fraud")
     counts = [
         F.struct(
@@ -116,11 +163,11 @@ def _score(providers: DataFrame, rules: Sequence[tuple[list[Column], Column]]) -
         )
         for labels, flagged in rules
     ]
-    totals = providers.agg(
+    totals = providers.groupBy(*per).agg(
         F.array(*counts).alias("rules"), F.count_if(fraud).alias("fraudulent"), F.count_if(~fraud).alias("honest")
     )
     hits, false_alarms = F.col("true_positives"), F.col("false_positives")
-    scored = totals.select(F.inline("rules"), "fraudulent", "honest").withColumns(
+    scored = totals.select(*per, F.inline("rules"), "fraudulent", "honest").withColumns(
         {
             "false_negatives": F.col("fraudulent") - hits,
             "true_negatives": F.col("honest") - false_alarms,

@@ -20,14 +20,18 @@ LOOKBACK = 7
 DAY_KEY = ("provider_id", "claim_date")
 
 
-def day_totals(silver: DataFrame, *split_by: Column) -> DataFrame:
-    """Additive figures per provider and UTC day. A provider's undated claims form a day with a null date."""
+def day_totals(silver: DataFrame, *split_by: Column, **more: Column) -> DataFrame:
+    """Additive figures per provider and UTC day. A provider's undated claims form a day with a null date.
+
+    A caller that needs further groups or aggregates names them here, and so saves a second pass over the claims.
+    """
     return silver.groupBy("provider_id", utc_midnight("submitted_at").alias("claim_date"), *split_by).agg(
         F.count("*").alias("claims_count"),
         F.count("billed_amount").alias("priced_claims"),
         F.sum("billed_amount").alias("total_billed"),
         F.min("submitted_at").alias("first_claim_at"),
         F.max("submitted_at").alias("most_recent_claim_at"),
+        *[aggregate.alias(name) for name, aggregate in more.items()],
     )
 
 

@@ -14,7 +14,8 @@ from pyspark.sql.types import ArrayType
 
 from claimtide.sources.scratch import materialize
 
-SLICE_ROWS = 500_000
+# About how many rows of a large group one task gets at a time.
+SLICE_ROWS = 100_000
 
 # Fences travel with the plan, so their number is bounded; beyond it, slices grow instead.
 _MAX_FENCES = 2**15 - 1

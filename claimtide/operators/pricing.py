@@ -33,6 +33,27 @@ def over_catalog_price(silver: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def overbilling_exposure(silver: DataFrame, catalog: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Providers ranked by what they billed above catalog prices, with the share of all such money down to each.
+
+    The share tells how far down the list investigators must go to cover most of what can be recovered.
+    """
+    excess = F.col("billed_amount") - F.col("max_price").cast(schemas.TOTAL)
+    providers = materialize(
+        over_catalog_price(silver, catalog)
+        .groupBy("provider_id")
+        .agg(F.count("*").alias("overpriced_claims"), F.sum(excess).cast(schemas.TOTAL).alias("excess_billed"))
+    )
+    # All providers form one group, which is ranked in slices like any large one.
+    ordered = providers.withColumns({"everyone": F.lit(0), "descending": -F.col("excess_billed")})
+    sums = {"rank_no": F.lit(1), "so_far": F.col("excess_billed")}
+    return running_totals(ordered, ["everyone"], ["descending", "provider_id"], sums, slice_rows).select(
+        "rank_no",
+        *providers.columns,
+        fraction(F.col("so_far"), providers.agg(F.sum("excess_billed")).scalar()).alias("cumulative_share"),
+    )
+
+
 def price_alerts(bronze: DataFrame, catalog: DataFrame) -> DataFrame:
     """The different raw submissions above their procedure's highest price, superseded ones included."""
     submissions = bronze.dropna(subset=["claim_id", "provider_id"]).withColumns(
@@ -53,7 +74,9 @@ def procedure_mix(silver: DataFrame) -> DataFrame:
     )
     # Joined totals rather than windows: a common procedure has a cell for nearly every provider.
     providers = cells.groupBy("provider_id").agg(F.sum(claims).alias("provider_claims"))
-    procedures = cells.groupBy("procedure_code").agg(F.sum(claims).alias("all_claims"), F.sum(billed).alias("all_billed"))
+    procedures = cells.groupBy("procedure_code").agg(
+        F.sum(claims).alias("all_claims"), F.sum(billed).alias("all_billed")
+    )
     return look_up(look_up(cells, procedures, "procedure_code"), providers, "provider_id").select(
         "provider_id",
         "procedure_code",

@@ -93,18 +93,19 @@ def repeated_days(staged: DataFrame) -> DataFrame:
     return days.where(F.col("occurrence_count") > 1)
 
 
-def newer_versions(stored: DataFrame, staged: DataFrame) -> DataFrame:
-    """The changes by which staged rows add provider-days to ``stored`` or replace older versions of them.
+def newest_lines(staged: DataFrame, *key: str) -> DataFrame:
+    """Per ``key``, the row from the latest export, file and line. It wins whole, nulls included."""
+    others = [name for name in (*RECENCY, *schemas.DAY_FIGURES.names) if name not in key]
+    return staged.groupBy(*key).agg(F.max(F.struct(*others)).alias("newest")).select(*key, "newest.*")
 
-    Of a day's versions, the row from the latest export, file and line wins, and it wins whole.
-    """
+
+def newer_versions(stored: DataFrame, staged: DataFrame) -> DataFrame:
+    """The changes by which staged rows add provider-days to ``stored`` or replace older versions of them."""
 
     def recency(row: str) -> Column:
         return F.struct(*[F.col(row)[name].alias(name) for name in RECENCY])
 
-    newest = F.max(F.struct(*RECENCY, *schemas.DAY_FIGURES.names)).alias("newest")
-    offered = staged.groupBy(*DAY_KEY).agg(newest).select(*DAY_KEY, "newest.*")
-    offers = paired(stored, offered, DAY_KEY, how="right")
+    offers = paired(stored, newest_lines(staged, *DAY_KEY), DAY_KEY, how="right")
     return offers.where(F.col("before").isNull() | (recency("after") > recency("before")))
 
 

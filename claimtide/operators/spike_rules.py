@@ -9,25 +9,31 @@ from pyspark.sql.types import ArrayType
 
 from claimtide import schemas
 from claimtide.functions.money import is_spike
-from claimtide.functions.times import utc_date
-from claimtide.operators.gold import DAY_KEY, LOOKBACK, by_date, trailing_mean
+from claimtide.operators.gold import DAY_KEY, LOOKBACK, by_date, day_totals, trailing_mean
 
 
-def procedure_mix_spikes(silver: DataFrame, catalog: DataFrame) -> DataFrame:
+def priced_day_totals(silver: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Day totals that also tell what the day's catalog procedures were billed at, and what they usually cost.
+
+    The usual price of a procedure is the middle of its range.
+    """
+    low, high = (F.col(name).try_cast("decimal(30,12)") for name in ("min_price", "max_price"))
+    prices = catalog.select("procedure_code", ((low + high) / 2).try_cast(schemas.TOTAL).alias("usual_price"))
+    amount, usual_price = F.col("billed_amount"), F.col("usual_price")
+    return day_totals(
+        silver.join(prices.withColumn("in_catalog", F.lit(True)), "procedure_code", "left"),
+        catalog_billed=F.sum(F.when(F.col("in_catalog"), amount)),
+        expected_billed=F.sum(F.when(amount.isNotNull(), usual_price)).try_cast(schemas.TOTAL),
+    )
+
+
+def procedure_mix_spikes(priced_totals: DataFrame) -> DataFrame:
     """The spike rule on a price index: what a day billed over what its procedures usually cost.
 
     A legitimately dear procedure raises both sums, so it raises no alarm.
     """
-    low, high = (F.col(name).try_cast("decimal(30,12)") for name in ("min_price", "max_price"))
-    prices = catalog.select("procedure_code", ((low + high) / 2).try_cast(schemas.TOTAL).alias("expected_price"))
-    days = (
-        silver.dropna(subset=["submitted_at", "billed_amount"])
-        .join(prices, "procedure_code")
-        .groupBy("provider_id", utc_date("submitted_at").alias("claim_date"))
-        .agg(
-            F.sum("billed_amount").alias("total_billed"),
-            F.sum("expected_price").try_cast(schemas.TOTAL).alias("expected_billed"),
-        )
+    days = by_date(priced_totals.dropna(subset=["claim_date", "catalog_billed"])).select(
+        *DAY_KEY, F.col("catalog_billed").alias("total_billed"), "expected_billed"
     )
     expected, index = F.col("expected_billed"), F.col("price_index")
     quotient = F.try_divide("total_billed", expected).try_cast("decimal(18,6)")

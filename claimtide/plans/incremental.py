@@ -70,7 +70,7 @@ def refresh_daily(lake: Lake) -> int:
         return 0
     claim_changes = increments.live_changes(lake.merged_silver.changes(reflected, newest))
     with materialized(increments.day_deltas(claim_changes)) as deltas:
-        stored = table.read(base.version, among=deltas.select("provider_id").distinct())
+        stored = table.read(base.version, among=deltas.select("provider_id"))
         changed = table.merge(increments.restated_days(stored, deltas), base.version, {_SILVER_VERSION: newest})
     log.info("Restated %d provider-days in %s", changed, table.path)
     return changed

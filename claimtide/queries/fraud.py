@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtide.operators import duplicates, evaluation, gold, investigation, networks, spike_rules
-from claimtide.operators.silver import PRICING_COLUMNS, clean_claims
+from claimtide.operators.silver import BILLING_COLUMNS, PRICING_COLUMNS, clean_claims
 from claimtide.sources.datasets import Dataset
+from claimtide.sources.scratch import materialize
 
 
 def flagged_providers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,9 +27,9 @@ def repeat_billing_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provider_patient_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's circle of providers that share many patients, and how many in it are flagged."""
-    visits = clean_claims(Dataset(spark, data_dir).claims, ["provider_id", "patient_id"])
-    flags = evaluation.ever(_daily(spark, data_dir), "is_billing_spike", "is_flagged")
-    return networks.provider_networks(visits, flags)
+    silver = materialize(clean_claims(Dataset(spark, data_dir).claims, [*BILLING_COLUMNS, "patient_id"]))
+    flags = evaluation.ever(gold.daily_billing(gold.day_totals(silver)), "is_billing_spike", "is_flagged")
+    return networks.provider_networks(silver, flags)
 
 
 def fraud_truth_providers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +62,7 @@ def spike_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def procedure_mix_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spikes in what a day billed relative to what its procedures usually cost."""
-    data = Dataset(spark, data_dir)
-    return spike_rules.procedure_mix_spikes(clean_claims(data.claims, PRICING_COLUMNS), data.catalog)
+    return spike_rules.procedure_mix_spikes(_priced_totals(spark, data_dir))
 
 
 def persistent_spike_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,16 +82,37 @@ def spike_free_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain, the procedure-mix and the multi-day rule, judged on the same providers."""
-    data = Dataset(spark, data_dir)
-    silver = clean_claims(data.claims, PRICING_COLUMNS)
-    daily = gold.daily_billing(gold.day_totals(silver))
+    totals = materialize(_priced_totals(spark, data_dir))
+    daily = gold.daily_billing(totals)
     providers = evaluation.with_flags(
-        evaluation.confusion(daily, evaluation.truth_providers(data.claims)),
-        evaluation.ever(spike_rules.procedure_mix_spikes(silver, data.catalog), "is_mix_spike", "has_mix_spike"),
+        evaluation.confusion(daily, fraud_truth_providers(spark, data_dir)),
+        evaluation.ever(spike_rules.procedure_mix_spikes(totals), "is_mix_spike", "has_mix_spike"),
         evaluation.ever(spike_rules.persistent_runs(daily), F.lit(True), "has_run"),
     )
     return evaluation.score_rules(providers, spike="is_flagged", procedure_mix="has_mix_spike", persistent="has_run")
 
 
+def fraud_rule_by_provider_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spike rule's precision and recall among providers of similar daily volume."""
+    return evaluation.score_by_volume(_daily(spark, data_dir), fraud_truth_providers(spark, data_dir))
+
+
+def audit_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the spike rule and the catalog's price limit, alone and together, predict auditors' verdicts."""
+    data = Dataset(spark, data_dir)
+    silver = clean_claims(data.claims, PRICING_COLUMNS)
+    return evaluation.score_on_audits(silver, gold.daily_billing(gold.day_totals(silver)), data.audits, data.catalog)
+
+
+def resubmission_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per provider, how often resubmitted claims were raised, lowered or voided, and by how much in all."""
+    return duplicates.resubmission_uplift(Dataset(spark, data_dir).claims)
+
+
 def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.daily_billing_from_bronze(Dataset(spark, data_dir).claims)
+
+
+def _priced_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = Dataset(spark, data_dir)
+    return spike_rules.priced_day_totals(clean_claims(data.claims, PRICING_COLUMNS), data.catalog)

@@ -65,7 +65,7 @@ def bronze_version_diff(
 def bronze_correction_walkthrough(spark: SparkSession, data_dir: str) -> DataFrame:
     """One claim of the landing files before and after correcting it, read from the two stored versions."""
     lake = Lake.fresh(spark)
-    summary = walk_through_correction(Dataset(spark, data_dir).landing_files(lake.path("landing")), lake.walkthrough)
+    summary = walk_through_correction(Dataset(spark, data_dir).landing_dump(lake.path("landing")), lake.walkthrough)
     versions = [{**version, "claim_id": summary["claim_id"]} for version in summary["history"]]
     return literal_rows(spark, versions, _WALKTHROUGH)
 

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtide import schemas
-from claimtide.operators import bronze, reconciliation
+from claimtide.operators import bronze, deliveries, reconciliation
+from claimtide.operators.silver import PRICING_COLUMNS, clean_claims
 from claimtide.plans import ingest
 from claimtide.sources.datasets import Dataset
 from claimtide.sources.lake import Lake
+from claimtide.sources.synthetic import DEFAULT_SEED, invent_claims_like
 from claimtide.sources.tables import Table
 from claimtide.sources.topics import FolderTopic
 from claimtide.streaming.batches import UNTIL_DRAINED
@@ -17,7 +19,7 @@ from claimtide.streaming.claims import start_bronze_ingest
 def bronze_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze table after ingesting the landing files: one raw row per line that isn't blank."""
     lake = Lake.fresh(spark)
-    ingest.ingest_files(Dataset(spark, data_dir).landing_files(lake.path("landing")), lake.bronze)
+    ingest.ingest_files(Dataset(spark, data_dir).landing_dump(lake.path("landing")), lake.bronze)
     return lake.bronze.read()
 
 
@@ -43,7 +45,7 @@ def bronze_union(spark: SparkSession, data_dir: str) -> DataFrame:
     combined = Table(spark, lake.path("bronze/all_paths"), schemas.TRACED_BRONZE, "submitted_date")
     streamed = Table(spark, lake.path("bronze/streamed"), schemas.BRONZE)
     stream = start_bronze_ingest(data.message_stream, streamed, lake.checkpoint("bronze"), UNTIL_DRAINED)
-    ingest.ingest_files(data.landing_files(lake.path("landing")), combined, ingest_path="batch")
+    ingest.ingest_files(data.landing_dump(lake.path("landing")), combined, ingest_path="batch")
     stream.awaitTermination()
     ingest.append_verified(streamed, data.messages.count(), combined, ingest_path="stream")
     return combined.read()
@@ -59,3 +61,14 @@ def batch_stream_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 def message_key_routing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition, its load and how many of its keys stray into other partitions."""
     return reconciliation.audit_key_routing(Dataset(spark, data_dir).messages)
+
+
+def claim_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after their date claims first reach the topic, and what share is in by then."""
+    return deliveries.arrival_lag(bronze.rows_from_messages(Dataset(spark, data_dir).messages, "received_at"))
+
+
+def synthetic_claims(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Invented raw claims with the real ones' volumes per provider, procedure and day, and labelled, planted fraud."""
+    data = Dataset(spark, data_dir)
+    return invent_claims_like(clean_claims(data.claims, PRICING_COLUMNS), data.catalog, seed)

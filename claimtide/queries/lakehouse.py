@@ -61,7 +61,7 @@ def landing_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily billing after appending the landing files to the stored claims and rebuilding from all of them."""
     data, lake = Dataset(spark, data_dir), Lake.fresh(spark)
     lake.bronze.overwrite(with_submitted_date(data.claims))
-    lakehouse.ingest_and_build(lake, data.landing_files(lake.path("landing")))
+    lakehouse.ingest_and_build(lake, data.landing_dump(lake.path("landing")))
     return lake.daily.read()
 
 

@@ -24,10 +24,11 @@ def anomaly_model_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which providers the spike rule and the anomaly model flag, beside the precision and recall of both."""
     claims = Dataset(spark, data_dir).claims
     daily = materialize(daily_billing_from_bronze(claims))
-    by_rule = evaluation.confusion(daily, evaluation.truth_providers(claims))
+    confusion = evaluation.confusion(daily, evaluation.truth_providers(claims))
+    by_rule = confusion.selectExpr("provider_id", "is_fraud", "is_flagged as rule_flagged")
     by_model = evaluation.ever(isolation_forest.score_days(daily), "is_anomaly", "model_flagged")
-    providers = evaluation.with_flags(by_rule.selectExpr("provider_id", "is_fraud", "is_flagged as rule_flagged"), by_model)
-    return evaluation.with_rates(materialize(providers), rule="rule_flagged", model="model_flagged")
+    providers = materialize(evaluation.with_flags(by_rule, by_model))
+    return evaluation.with_rates(providers, rule="rule_flagged", model="model_flagged")
 
 
 def inflated_claim_classifier(spark: SparkSession, data_dir: str, test_from: date = TEST_VERDICTS_FROM) -> DataFrame:
@@ -42,6 +43,13 @@ def provider_peer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return peer_groups.peer_groups(clean_claims(data.claims, ["provider_id", "procedure_code"]), data.catalog)
 
 
+def peer_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sizeable provider's mean bill against its peer group's, with those far above it marked."""
+    data = Dataset(spark, data_dir)
+    silver = materialize(clean_claims(data.claims, ["provider_id", "procedure_code", "billed_amount"]))
+    return peer_groups.peer_outliers(silver, peer_groups.peer_groups(silver, data.catalog))
+
+
 def expected_amount_model(
     spark: SparkSession, data_dir: str, predict_from: datetime = PREDICT_AMOUNTS_FROM
 ) -> DataFrame:

@@ -12,6 +12,11 @@ def claims_over_procedure_max(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.over_catalog_price(_priced_claims(spark, data_dir), Dataset(spark, data_dir).catalog)
 
 
+def overbilling_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Providers ranked by the money that they billed above catalog prices, with its cumulative share."""
+    return pricing.overbilling_exposure(_priced_claims(spark, data_dir), Dataset(spark, data_dir).catalog)
+
+
 def provider_procedure_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each provider bills, and its mean price for that beside everybody else's."""
     return pricing.procedure_mix(_priced_claims(spark, data_dir))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimtide import schemas
+from claimtide.operators.deliveries import restatements
 from claimtide.operators.gold import daily_billing_from_bronze
 from claimtide.operators.serving import (
     classify_lines,
@@ -44,6 +45,11 @@ def serving_replace_days_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.serving_by_day.read().select(*schemas.STAGED.names, "exported_at")
 
 
+def export_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The provider-days that each export added, restated or withdrew on dates that had been delivered before."""
+    return restatements(materialize(_staged(spark, data_dir)))
+
+
 def fraud_signal_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fraud mart: the loaded provider-days with their spike ratio."""
     lake = _loaded_lake(spark, data_dir)
@@ -60,13 +66,13 @@ def serving_build_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_provider_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first chart's data: each provider's daily average bill as a labelled, numbered series."""
-    return provider_series(_mart(spark, data_dir))
+    return provider_series(fraud_mart(_staged(spark, data_dir)))
 
 
 def dashboard_flagged_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second chart's data: the flagged provider-days and their ratios, in date order."""
     # A sort reads its input twice, first to sample it, so the lines are parsed and stored before.
-    return flagged_spikes(materialize(_mart(spark, data_dir).where("is_billing_spike")))
+    return flagged_spikes(materialize(fraud_mart(_staged(spark, data_dir)).where("is_billing_spike")))
 
 
 def daily_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,5 +94,5 @@ def _loaded_lake(spark: SparkSession, data_dir: str) -> Lake:
     return lake
 
 
-def _mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fraud_mart(staged_rows(loaded_rows(classify_lines(Dataset(spark, data_dir).export_lines))))
+def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staged_rows(loaded_rows(classify_lines(Dataset(spark, data_dir).export_lines)))

@@ -14,7 +14,7 @@ select
     trim(patient_id, ' ') as patient_id,
     trim(procedure_code, ' ') as procedure_code,
     procedure_desc,
-    if(billed_amount < 0.001, 0, try_cast(billed_amount::varchar as decimal(10, 2)))::decimal(10, 2) as billed_amount,
+    $amount_in_cents as billed_amount,
     $parsed_time as submitted_at
 from newest
 where claim_id is not null and provider_id is not null and billed_amount > 0

@@ -23,7 +23,7 @@ class BronzeTable(Table):
         super().__init__(spark, path, schemas.BRONZE, "submitted_date" if partitioned else None)
 
     def read_traced(self, version: int | None = None, folders: Collection[str] | None = None) -> DataFrame:
-        """A version's rows with its corrections applied. ``last_version`` is the commit that last wrote or set a row."""
+        """A version's rows with its corrections applied; ``last_version`` last wrote or updated the row."""
         commit = self.commit_at(version)
         folders = commit.folders_in(DATA) if folders is None else folders
         rows = self.scan(folders).withColumnRenamed("written_in", "last_version")

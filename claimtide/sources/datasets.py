@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from claimtide import schemas
-from claimtide.sources.line_files import restore_files
+from claimtide.sources.line_files import dump_lines, restore_files
 from claimtide.sources.tables import row_place
 from claimtide.sources.topics import FolderTopic
 
@@ -62,6 +62,10 @@ class Dataset:
         """The legitimate price range of each procedure."""
         return self._read("procedure_catalog", schemas.PROCEDURE)
 
+    def landing_dump(self, folder: str) -> str:
+        """Write the archived claim lines to a new folder and return it, for a job that ignores which file had which."""
+        return dump_lines(self.landing_lines, folder)
+
     def landing_files(self, folder: str, fill_gaps: bool = False) -> str:
         """Restore the archived claim files to a new folder and return it."""
         return restore_files(self.landing_lines, folder, "landed_at", fill_gaps=fill_gaps)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimtide import schemas
-from claimtide.operators.changes import effective, matching, not_matching
+from claimtide.operators.changes import candidates, effective, not_matching
 from claimtide.sources.commits import CHANGES, DATA
 from claimtide.sources.tables import Table
 
@@ -29,16 +29,14 @@ class KeyedTable(Table):
         self._change = schemas.columns(StructType([schema[name] for name in key]), before=schema, after=schema)
 
     def read(self, version: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The rows of a version, or only those that agree with a row of ``among`` in its key columns."""
+        """The rows of a version, or only the ``candidates`` for the key columns that ``among`` has."""
         commit = self.commit_at(version)
         rows = self.scan(commit.folders_in(DATA)).select(self.schema.names)
-        if among is not None:
-            rows = matching(rows, among)
+        changes = self.scan(commit.folders_in(CHANGES), self._change)
+        if among is not None and commit.folders:
+            rows, changes = candidates([rows, changes], among)
         if not commit.folders_in(CHANGES):
             return rows
-        changes = self.scan(commit.folders_in(CHANGES), self._change)
-        if among is not None:
-            changes = matching(changes, among)
         newest = changes.groupBy(self.key).agg(F.max_by("after", "written_in").alias("after"))
         changed_rows = newest.where(F.col("after").isNotNull()).select("after.*")
         return not_matching(rows, changes.select(self.key)).unionByName(changed_rows)

@@ -58,7 +58,7 @@ def numbered(lines: DataFrame) -> Iterator[DataFrame]:
 
 
 def restore_files(
-    archive: DataFrame, folder: str, sent_at: str, *, fill_gaps: bool = False, part_lines: int = 250_000
+    archive: DataFrame, folder: str, sent_at: str, *, fill_gaps: bool = False, part_lines: int = 100_000
 ) -> str:
     """Write archived lines (``file_name``, ``line_no``, ``line_text``) as files to a new folder; return it.
 
@@ -70,8 +70,7 @@ def restore_files(
     name = F.translate(F.replace(F.url_encode("file_name"), F.lit("*"), F.lit("%2A")), "%", "~")
     parts = archive.withColumn("part", F.concat_ws("_", F.unix_micros(sent_at), first_line, name))
 
-    # A line feed would cut the line in two. A carriage return doesn't, and JSON treats both alike.
-    text = F.replace("line_text", F.lit("\n"), F.lit("\r"))
+    text = _as_one_line()
     if fill_gaps:
         previous = F.coalesce(F.lag(line_no).over(Window.partitionBy("part").orderBy(line_no)), first_line - 1)
         text = F.concat(F.repeat(F.lit("\n"), (line_no - previous - 1).cast("int")), text)
@@ -80,6 +79,17 @@ def restore_files(
     return folder
 
 
+def dump_lines(archive: DataFrame, folder: str) -> str:
+    """Write archived lines to a new folder without regard to their files, which needs no shuffle; return it."""
+    archive.select(_as_one_line()).write.text(folder, lineSep="\r\n")
+    return folder
+
+
+def _as_one_line() -> Column:
+    # A line feed would cut the line in two. A carriage return doesn't, and JSON treats both alike.
+    return F.replace("line_text", F.lit("\n"), F.lit("\r"))
+
+
 def _lines(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     root = Folder(spark, path).uri + "/"
     text, location = F.col("value"), F.col("_metadata.file_path")

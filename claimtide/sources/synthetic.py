@@ -1,13 +1,17 @@
-"""Invented claims with planted fraud, for demonstrations and load tests."""
+"""Invented claims with planted fraud: data for demonstrations, load tests, and work that must not see patients.
+
+Every value is a hash of a seed and the claim. So any task can make any claim, a retried task makes the same ones,
+and the planted providers can be named again later.
+"""
 
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtide import schemas
-from claimtide.functions.times import SECONDS_PER_DAY
+from claimtide.functions.times import SECONDS_PER_DAY, utc_date
 from claimtide.sources.literals import literal_rows
 
 # The procedures that invented claims bill: CPT code, name, and lowest and highest legitimate price.
@@ -20,20 +24,24 @@ PROCEDURES = (
     ("99283", "ER visit, moderate severity", 400, 900),
 )
 
+# A fraudulent provider inflates this share of its claims, each by a factor from this range.
+INFLATED_SHARE = 0.15
+INFLATION_FACTORS = (4, 6)
+
+DEFAULT_SEED = 42
+
 
 @dataclass(frozen=True)
 class Population:
-    """What to invent. ``fraud_providers`` of the providers inflate ``fraud_rate`` of their claims."""
+    """How much to invent from nothing."""
 
     claims: int = 50_000
     providers: int = 40
+    fraud_providers: int = 2
     patients: int = 2_000
+    first_day: date = date(2026, 1, 1)
     days: int = 90
-    fraud_providers: int = 2
-    fraud_rate: float = 0.15
-    inflation: tuple[float, float] = (4, 6)
-    start: datetime = datetime(2026, 1, 1, tzinfo=UTC)
-    seed: int = 42
+    seed: int = DEFAULT_SEED
 
 
 def procedure_catalog(spark: SparkSession) -> DataFrame:
@@ -42,38 +50,78 @@ def procedure_catalog(spark: SparkSession) -> DataFrame:
 
 
 def invent_claims(spark: SparkSession, population: Population = Population()) -> DataFrame:
-    """Raw claims, each with the label ``is_inflated``.
+    """Raw claims spread evenly over a population, each with the label ``is_inflated``."""
+
+    def one_of(purpose: str, options: int) -> Column:
+        return F.floor(_uniform(population.seed, purpose, "claim") * options).cast("int")
+
+    procedure = one_of("procedure", len(PROCEDURES))
+    provider = one_of("provider", population.providers)
+    visits = spark.range(population.claims).toDF("claim").withColumns(
+        {
+            "provider": provider,
+            "is_fraudulent": provider < population.fraud_providers,
+            "patient": one_of("patient", population.patients),
+            "day": F.date_add(F.lit(population.first_day), one_of("day", population.days)),
+            **{name: F.lit(list(values))[procedure] for name, values in zip(schemas.PROCEDURE.names, zip(*PROCEDURES))},
+        }
+    )
+    return _billed(visits, population.seed)
+
 
-    Every value is a hash of the seed and the claim's number. So any task can make any claim, a retried task
-    makes the same ones, and the planted providers can be named again later.
+def invent_claims_like(
+    silver: DataFrame,
+    catalog: DataFrame,
+    seed: int = DEFAULT_SEED,
+    fraud_share: float = Population.fraud_providers / Population.providers,
+    patients_per_provider: int = Population.patients // Population.providers,
+) -> DataFrame:
+    """One invented raw claim, labelled ``is_inflated``, for each dated claim of a catalog procedure.
+
+    Only who billed which procedure on which day is kept, so the providers have their real, uneven sizes and
+    specialties, which an even population lacks. Patients, amounts and times of day are invented, and ids are
+    replaced by hashes. Whoever knows the seed can test a guessed id, so use a secret one for data that is shared.
     """
-    seed = F.lit(population.seed)
+    claims = silver.dropna(subset=["submitted_at"]).join(catalog, "procedure_code")
+    patient = F.floor(_uniform(seed, "patient", "claim_id") * patients_per_provider)
+    visits = claims.select(
+        F.col("claim_id").alias("claim"),
+        F.col("provider_id").alias("provider"),
+        (_uniform(seed, "fraud", "provider_id") < fraud_share).alias("is_fraudulent"),
+        F.concat_ws(":", "provider_id", patient).alias("patient"),
+        utc_date("submitted_at").alias("day"),
+        *[catalog[name] for name in schemas.PROCEDURE.names],
+    )
+    return _billed(visits, seed)
+
 
-    def uniform(purpose: str, low: Column | float = 0, high: Column | float = 1) -> Column:
-        return low + (high - low) * (F.shiftrightunsigned(F.xxhash64(seed, F.lit(purpose), "id"), 11) / 2**53)
+def _billed(visits: DataFrame, seed: int) -> DataFrame:
+    """Raw claims for visits, which have a claim, patient, provider and day, a catalog row, and ``is_fraudulent``."""
 
-    def choice(purpose: str, options: int) -> Column:
-        return F.floor(uniform(purpose, high=options))
+    def between(purpose: str, low: Column | float, high: Column | float) -> Column:
+        return low + (high - low) * _uniform(seed, purpose, "claim")
 
-    def identifier(kind: str, number: Column) -> Column:
-        digest = F.md5(F.concat_ws(":", seed, F.lit(kind), number))
+    def identifier(kind: str) -> Column:
+        digest = F.md5(F.concat_ws(":", F.lit(seed), F.lit(kind), kind))
         return F.regexp_replace(digest, "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5").alias(f"{kind}_id")
 
-    code, name, lowest, highest = (
-        F.lit(list(values))[choice("procedure", len(PROCEDURES))] for values in zip(*PROCEDURES)
-    )
-    provider = choice("provider", population.providers)
-    inflated = (provider < population.fraud_providers) & (uniform("fraud") < population.fraud_rate)
-    factor = F.when(inflated, uniform("inflation", *population.inflation)).otherwise(1)
-    start = F.lit(population.start.astimezone(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
-    time = start + F.make_dt_interval(secs=choice("time", population.days * SECONDS_PER_DAY))
-    return spark.range(population.claims).select(
-        identifier("claim", F.col("id")),
-        identifier("patient", choice("patient", population.patients)),
-        identifier("provider", provider),
-        code.alias("procedure_code"),
-        name.alias("procedure_desc"),
-        F.round(uniform("price", lowest, highest) * factor, 2).alias("billed_amount"),
-        F.date_format(time, "yyyy-MM-dd'T'HH:mm:ss").alias("submitted_at"),
-        inflated.alias("is_inflated"),
+    is_inflated = F.col("is_fraudulent") & (between("inflated", 0, 1) < INFLATED_SHARE)
+    price = between("price", F.col("min_price"), F.col("max_price"))
+    amount = F.when(is_inflated, price * between("factor", *INFLATION_FACTORS)).otherwise(price)
+    second = F.floor(between("time", 0, SECONDS_PER_DAY))
+    time = F.col("day").cast("timestamp_ntz") + F.make_dt_interval(secs=second)
+    return visits.select(
+        identifier("claim"),
+        identifier("patient"),
+        identifier("provider"),
+        "procedure_code",
+        "procedure_desc",
+        F.round(amount, 2).alias("billed_amount"),
+        F.replace(time.cast("string"), F.lit(" "), F.lit("T")).alias("submitted_at"),
+        is_inflated.alias("is_inflated"),
     )
+
+
+def _uniform(seed: int, purpose: str, key: str) -> Column:
+    """A number from 0 up to 1 that depends only on the seed, the purpose, and the value of the column ``key``."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(purpose), key), 11) / 2**53

@@ -137,12 +137,18 @@ def tables(seed: int = 7) -> dict[str, list]:
 
     def as_lines(texts, files):
         # Line numbers have gaps, and one file name is delivered at two times.
-        return [(name, 2 * number + 1, time, text) for number, text in enumerate(texts) for name, time in [rng.choice(files)]]
+        placed = [(*rng.choice(files), text) for text in texts]
+        return [(name, 2 * number + 1, time, text) for number, (name, time, text) in enumerate(placed)]
 
     def csv_line():
         average = rng.choice(["", "10", "30.5", "100.125"])
         flag = rng.choice(["true", "False"])
-        return f"p{rng.randrange(16)},2025-12-0{rng.randint(1, 9)},2,20.00,{average},{rng.choice(['', '0', '10'])},{flag}"
+        key = f"p{rng.randrange(16)},2025-12-0{rng.randint(1, 9)}"
+        return f"{key},2,20.00,{average},{rng.choice(['', '0', '10'])},{flag}"
+
+    def any_message(offset, value):
+        received_at = moment(datetime(2026, 3, 1), 50)
+        return message(value, received_at, rng.choice([None, b"", b"%d" % (offset // 2)]), offset % 3, offset)
 
     claims = [any_claim(ODD_AMOUNTS + [float("nan"), float("inf"), -0.0]) for _ in range(1200)]
     bodies = [json.dumps(any_claim(ODD_AMOUNTS)) for _ in range(300)] + ODD_JSON
@@ -162,10 +168,7 @@ def tables(seed: int = 7) -> dict[str, list]:
         "claims_submitted": with_repeats(claims),
         "landing_lines": as_lines(with_repeats(bodies[:240] + ODD_JSON), landing_files)
         + [("clean.jsonl", 1, datetime(2026, 4, 3), bodies[0]), ("blank.jsonl", 1, datetime(2026, 4, 3), "")],
-        "claim_messages": [
-            message(value, moment(datetime(2026, 3, 1), 50), rng.choice([None, b"", b"%d" % (offset // 2)]), offset % 3, offset)
-            for offset, value in enumerate(values)
-        ],
+        "claim_messages": [any_message(offset, value) for offset, value in enumerate(values)],
         "export_lines": as_lines(with_repeats([csv_line() for _ in range(200)] + ODD_CSV * 2), export_files)
         + [("late.csv", 1, datetime(2026, 1, 1), "p1,2025-12-09,1,5,5,,false")],
         "claim_corrections": [
@@ -184,7 +187,10 @@ def write(folder: Path, records: dict[str, list]) -> str:
     """Store a data folder, each table as two files; tables that aren't given are empty."""
     for name, schema in SCHEMAS.items():
         table = arrow_table(records.get(name, []), schema)
-        zoneless = [field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema]
+        zoneless = [
+            field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field
+            for field in table.schema
+        ]
         table, middle = table.cast(pa.schema(zoneless)), len(table) // 2
         (folder / f"{name}.parquet").mkdir()
         pq.write_table(table[:middle], folder / f"{name}.parquet" / "first.parquet")

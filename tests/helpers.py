@@ -19,7 +19,9 @@ from claimtide import schemas
 from claimtide.queries import sql
 
 
-def claim(claim_id="c1", amount=100.0, at="2026-01-01T10:00:00", provider="p1", patient="m1", code="AA100", desc="Visit"):
+def claim(
+    claim_id="c1", amount=100.0, at="2026-01-01T10:00:00", provider="p1", patient="m1", code="AA100", desc="Visit"
+):
     """A raw claim row."""
     return dict(zip(schemas.CLAIM.names, (claim_id, patient, provider, code, desc, amount, at)))
 
@@ -63,7 +65,8 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):
         if got != wanted:
-            assert got == tuple(pytest.approx(value, rel=1e-12) if isinstance(value, float) else value for value in wanted)
+            close = (pytest.approx(value, rel=1e-12) if isinstance(value, float) else value for value in wanted)
+            assert got == tuple(close)
 
 
 def run_sql(data_dir: str, text: str) -> tuple[list[str], list[tuple]]:

@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 
 from claimtide import schemas
 from claimtide.cli import main
-from claimtide.operators import evaluation, pricing
-from claimtide.operators.silver import clean_claims
-from claimtide.sources.synthetic import Population, invent_claims, procedure_catalog
+from claimtide.sources.synthetic import procedure_catalog
 from tests.helpers import claim, frame, rows
 
 
@@ -26,18 +24,6 @@ def landing(tmp_path):
     return tmp_path / "claims.jsonl"
 
 
-def test_invented_claims_are_repeatable_and_only_planted_ones_are_overpriced(spark):
-    claims = invent_claims(spark, Population(claims=20_000))
-    assert rows(claims) == rows(invent_claims(spark, Population(claims=20_000)))
-    silver = clean_claims(claims)
-    spread = [F.count("submitted_at"), F.count_distinct("provider_id"), F.count_distinct("procedure_code")]
-    assert rows(silver.agg(*spread)) == [(20_000, 40, 6)]
-    inflated = claims.where("is_inflated")
-    assert rows(pricing.over_catalog_price(silver, procedure_catalog(spark)), "claim_id") == rows(inflated, "claim_id")
-    planted = rows(evaluation.truth_providers(claims), "provider_id")
-    assert len(planted) == 2 and set(planted) == set(rows(inflated, "provider_id"))
-
-
 def test_from_invented_claims_to_the_dashboard(run, lake, tmp_path):
     assert run("generate", tmp_path / "landing", "--count", 500) == 0
     assert run("ingest", lake.root, tmp_path / "landing", "--enforce-schema") == 0

@@ -7,6 +7,7 @@ from claimtide.queries.catalog import all_queries
 # The queries that report on their input as a whole, and so have rows even without any.
 REPORT_ROWS = {
     "approx_duplication_by_day": 1,
+    "audit_rule_agreement": 4,
     "bronze_commit_history": 1,
     "bronze_correction_walkthrough": 2,
     "bronze_duplication_factor": 1,

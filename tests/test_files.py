@@ -70,7 +70,10 @@ def test_a_drifted_file_is_refused_whole(lake, tmp_path):
     write_file(tmp_path / "in" / "a" / "claims.jsonl", [claim("kept"), "{cut"])
     write_file(tmp_path / "in" / "b" / "claims.jsonl", [claim("lost"), claim("drifted", amount="9") | {"payer": None}])
     verdicts = ingest.ingest_conforming_files(str(tmp_path / "in"), lake.bronze)
-    assert rows(verdicts) == [("a/claims.jsonl", 2, 0, "", True, 2), ("b/claims.jsonl", 2, 1, "billed_amount,payer", False, 0)]
+    assert rows(verdicts) == [
+        ("a/claims.jsonl", 2, 0, "", True, 2),
+        ("b/claims.jsonl", 2, 1, "billed_amount,payer", False, 0),
+    ]
     assert rows(lake.bronze.read(), "claim_id") == [(None,), ("kept",)]
 
 
@@ -88,8 +91,8 @@ def test_each_json_object_becomes_a_message_routed_by_its_key(spark, data_dir):
     messages = claim_message_publish(spark, data_dir)
     _, wanted = run_sql(
         data_dir,
-        """select file_name, line_no, if(json_type(claim, 'claim_id') = 'VARCHAR', nullif(claim ->> 'claim_id', ''), null),
-            line_text
+        """select file_name, line_no,
+            if(json_type(claim, 'claim_id') = 'VARCHAR', nullif(claim ->> 'claim_id', ''), null), line_text
         from (select *, try_cast(line_text as json) as claim from landing_lines)
         where json_type(claim) = 'OBJECT'""",
     )
@@ -127,7 +130,8 @@ def test_upserts_end_the_same_in_any_order(lake, tmp_path, order):
 
 def test_replacing_days_withdraws_rows_and_keeps_other_days_files(lake, tmp_path):
     table = lake.serving_by_day
-    serving.replace_days(lake, write_file(tmp_path / "a.csv", [record("p", 1, 1), record("p", 2, 1), record("q", 2, 1)]))
+    full_export = [record("p", 1, 1), record("p", 2, 1), record("q", 2, 1)]
+    serving.replace_days(lake, write_file(tmp_path / "a.csv", full_export))
     files = set(rows(table.files()))
     for _ in range(2):
         serving.replace_days(lake, write_file(tmp_path / "b.csv", [record("p", 2, 5)], day=2))
@@ -141,6 +145,7 @@ def test_an_export_replaces_the_last_and_can_be_loaded_line_by_line(spark, lake)
     daily = frame(spark, [(name, *day) for name in (' a,"b"\t', "é\\", "\\N")], schemas.DAILY_BILLING)
     lake.export.overwrite(daily)
     (folder,) = lake.export.locations()
-    assert {gzip.decompress(file.read_bytes()).decode().split("\n")[0] for file in local_path(folder).glob("*.gz")} == {HEADER}
+    texts = [gzip.decompress(file.read_bytes()).decode() for file in local_path(folder).glob("*.gz")]
+    assert {text.split("\n")[0] for text in texts} == {HEADER}
     serving.append_files(lake, folder)
     assert rows(lake.serving.read(), *daily.columns) == rows(lake.export.read()) == rows(daily)

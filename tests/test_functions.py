@@ -68,7 +68,7 @@ def test_only_one_whole_json_object_is_a_claim(spark):
 
 
 def test_a_field_of_the_wrong_type_spares_the_others(spark):
-    line = '{"claim_id": 7, "Patient_Id": "m", "provider_id": [1, true], "billed_amount": "9.5", "procedure_code": " x"}'
+    line = '{"claim_id": 7, "Patient_Id": "m", "provider_id": [1, true], "billed_amount": "9", "procedure_code": " x"}'
     found = rows(bronze.rows_from_lines(frame(spark, [(line,)], TEXTS)))
     assert found == [("7", None, "[1,true]", " x", None, None, None, None)]
 

@@ -62,9 +62,9 @@ def test_outliers_are_recognised_when_exact_products_overflow(spark):
 
 
 def test_spike_free_baseline(spark, data_dir):
-    columns, usable = "provider_id, claim_date, avg_billed_amount", "where columns(*) is not null"
+    usable = "where claim_date is not null and avg_billed_amount is not null"
     ordinary, wanted = defaultdict(list), []
-    days = expected(data_dir, "daily_billing_by_date", columns, usable.replace("*", "['claim_date', 'avg_billed_amount']"))
+    days = expected(data_dir, "daily_billing_by_date", "provider_id, claim_date, avg_billed_amount", usable)
     for provider, day, average in days:
         recent = ordinary[provider][-7:]
         baseline = (sum(recent) / len(recent)).quantize(Decimal("1e-10"), ROUND_HALF_UP) if recent else None

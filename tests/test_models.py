@@ -1,7 +1,7 @@
 """The learned scores: accuracy on held-out rows, and independence of what they must not see."""
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import date, timedelta
 from fractions import Fraction
 from statistics import median
@@ -58,14 +58,15 @@ def test_the_forest_finds_spikes_whatever_the_layout(sample):
 
 
 def test_the_cut_through_equal_scores_goes_by_key(spark):
-    days = [(f"p{number % 3}", date(2026, 1, 1) + timedelta(number), 0.9 if number < 4 else 0.5) for number in range(200)]
+    days = [(f"p{n % 3}", date(2026, 1, 1) + timedelta(n), 0.9 if n < 4 else 0.5) for n in range(200)]
     marked = isolation_forest.flag_top_share(frame(spark, days, SCORED), Fraction(1, 2), slice_rows=10)
     assert rows(marked.where("is_anomaly"), *SCORED.names) == sorted(days[:4] + sorted(days[4:])[:96])
 
 
 def test_the_benchmark_agrees_with_its_own_rows(spark, data_dir):
     found = rows(learned.anomaly_model_benchmark(spark, data_dir))
-    assert [row[:3] for row in found] == expected(data_dir, "fraud_confusion_by_provider", "provider_id, is_fraud, is_flagged")
+    by_rule = expected(data_dir, "fraud_confusion_by_provider", "provider_id, is_fraud, is_flagged")
+    assert [row[:3] for row in found] == by_rule
     anomalous = rows(learned.isolation_forest_day_scores(spark, data_dir).where("is_anomaly"), "provider_id")
     assert {row[:1] for row in found if row[3]} == set(anomalous)
     hits = sum(row[1] and row[3] for row in found)
@@ -110,11 +111,12 @@ def test_without_verdicts_the_price_decides(spark):
 
 def test_peer_distances_are_to_the_mean_mix_of_the_group(spark, data_dir, sample_dir):
     known = "semi join procedure_catalog using (procedure_code)"
-    counts = pd.Series(Counter(expected(data_dir, "silver_claims", "provider_id, procedure_code", known))).unstack(fill_value=0)
+    claims = expected(data_dir, "silver_claims", "provider_id, procedure_code", known)
+    counts = pd.Series(Counter(claims)).unstack(fill_value=0)
     counts = counts[counts.sum(axis=1) >= 20]
     mixes = counts.div(counts.sum(axis=1), axis=0)
-    found = pd.DataFrame(rows(learned.provider_peer_clusters(spark, data_dir)), columns=["id", "claims", "group", "distance"])
-    found = found.set_index("id")
+    members = rows(learned.provider_peer_clusters(spark, data_dir))
+    found = pd.DataFrame(members, columns=["id", "claims", "group", "distance"]).set_index("id")
     assert found["claims"].to_dict() == counts.sum(axis=1).to_dict()
     assert set(found["group"]) <= set(range(8))
     distances = np.linalg.norm(mixes - mixes.groupby(found["group"]).transform("mean"), axis=1)
@@ -136,10 +138,37 @@ def test_equal_mixes_share_a_group_even_if_groups_are_left_over(spark):
     assert rows(found) == [("a", 20, 0, 0.0), ("b", 20, 0, 0.0), ("c", 20, 1, 0.0)]
 
 
+def test_each_provider_is_measured_against_the_others_of_its_group(spark, data_dir):
+    found = rows(learned.peer_price_outliers(spark, data_dir))
+    means = dict(expected(data_dir, "dim_providers", "provider_id, avg_billed_amount"))
+    groups = rows(learned.provider_peer_clusters(spark, data_dir), "provider_id", "cluster_no")
+    assert [row[:2] for row in found] == groups
+    for provider, group, mean, peer_mean, z_score, is_outlier in found:
+        peers = [float(means[other]) for other, other_group, *_ in found if other_group == group and other != provider]
+        assert mean == means[provider]
+        assert peer_mean == (pytest.approx(np.mean(peers)) if peers else None)
+        if len(set(peers)) > 1:
+            wanted = (float(mean) - np.mean(peers)) / np.std(peers)
+            assert (z_score, is_outlier) == (pytest.approx(wanted), wanted > 3)
+        else:
+            assert (z_score, is_outlier) == (None, False)
+
+
+def test_a_provider_that_always_overbills_stands_out_among_its_peers(spark):
+    bills = {"a": 50.0, "b": 51.0, "c": 52.0, "d": 53.0, "dear": 99_999_999.0, "alone": 9.0, "no amounts": 1e12}
+    silver = clean_claims(frame(spark, [claim(name, amount, provider=name) for name, amount in bills.items()]))
+    groups = [(name, int(name == "alone")) for name in bills]
+    members = frame(spark, groups, schemas.columns(provider_id=schemas.TEXT, cluster_no=schemas.COUNT))
+    found = peer_groups.peer_outliers(silver, members)
+    assert rows(found.where("is_outlier"), "provider_id", "peer_mean_billed") == [("dear", 51.5)]
+    assert rows(found.where("z_score is null"), "provider_id") == [("alone",)]
+
+
 def test_expected_amounts_beat_the_overall_median(spark, sample_dir):
     found = rows(learned.expected_amount_model(spark, sample_dir))
     columns, priced = "claim_id, provider_id, procedure_code, billed_amount", "where billed_amount is not null"
-    assert [row[:4] for row in found] == expected(sample_dir, "silver_claims", columns, f"{priced} and submitted_at >= '2026-03-01'")
+    later = expected(sample_dir, "silver_claims", columns, f"{priced} and submitted_at >= '2026-03-01'")
+    assert [row[:4] for row in found] == later
     earlier = expected(sample_dir, "silver_claims", "billed_amount", f"{priced} and submitted_at < '2026-03-01'")
     overall = median(amount for (amount,) in earlier)
     assert median(abs(float(row[3]) - row[4]) for row in found) <= median(abs(row[3] - overall) for row in found) / 2

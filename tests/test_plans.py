@@ -5,11 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from claimtide.operators import bronze, gold, serving
+from claimtide.operators import bronze, changes, gold, serving
 from claimtide.operators.joins import look_up
 from claimtide.queries import fraud, lakehouse, layout, pricing, quality
 from claimtide.sources.datasets import Dataset
-from tests.helpers import final_plan, settings
+from tests.helpers import final_plan, rows, settings
 
 # Makes a few megabytes behave like terabytes: nothing is broadcast, and a partition is soon too large.
 AT_SCALE = {
@@ -60,6 +60,18 @@ def test_a_line_is_parsed_once_however_many_fields_are_tested(spark, sample_dir,
     assert len(re.findall(r"from_json|from_csv", parsed._jdf.queryExecution().optimizedPlan().toString())) == 1
 
 
+def test_a_merge_broadcasts_its_keys_only_while_they_are_few(spark, sample_dir, monkeypatch):
+    claims = Dataset(spark, sample_dir).claims
+    keys = Dataset(spark, sample_dir).corrections.select("claim_id")
+    wanted = rows(claims.join(keys, claims["claim_id"].eqNullSafe(keys["claim_id"]), "left_semi"))
+    with settings(spark, AT_SCALE):
+        (few,) = changes.candidates([claims], keys)
+        monkeypatch.setattr(changes, "MAX_BROADCAST_KEYS", 10)
+        (many,) = changes.candidates([claims], keys)
+        assert "Exchange hashpartitioning" not in final_plan(few) and "Broadcast" not in final_plan(many)
+    assert rows(few) == rows(many) == wanted
+
+
 def test_the_top_ten_are_taken_without_a_full_sort(spark, sample_dir):
     assert "TakeOrderedAndProject" in final_plan(quality.duplicate_claims_top10(spark, sample_dir))
 

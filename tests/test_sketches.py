@@ -35,7 +35,7 @@ def test_patients_per_provider(spark, data_dir):
 
 
 def test_a_large_estimate_ignores_order_and_repeats(spark):
-    visits = spark.range(300_000, numPartitions=1).select(F.lit("p").alias("provider_id"), F.hex("id").alias("patient_id"))
+    visits = spark.range(300_000, numPartitions=1).selectExpr("'p' as provider_id", "hex(id) as patient_id")
     layouts = [visits, visits.repartition(7), visits.union(visits).sortWithinPartitions(F.desc("patient_id"))]
     (estimate,) = {sketches.provider_patients(layout).first().approx_patients for layout in layouts}
     assert abs(estimate - 300_000) < 0.03 * 300_000
@@ -51,5 +51,6 @@ def test_quantiles_are_real_amounts_near_their_rank(spark, data_dir):
     for code, count, *quantiles in found:
         assert quantiles == sorted(quantiles)
         for share, amount in zip((0.5, 0.95, 0.99), quantiles):
-            first, last, slack = bisect_left(amounts[code], amount) + 1, bisect_right(amounts[code], amount), 0.005 * count + 1
+            first, last = bisect_left(amounts[code], amount) + 1, bisect_right(amounts[code], amount)
+            slack = 0.005 * count + 1
             assert first <= last and first - slack <= share * count <= last + slack

@@ -55,7 +55,8 @@ def test_every_version_stays_readable(table, notes):
     table.overwrite(notes())
     contents = ["".join(note for (note,) in rows(table.read(version), "note")) for version in range(4)]
     assert contents == ["ab", "abc", "cde", ""]
-    assert rows(table.commits.history(), "version", "operation") == list(enumerate(["APPEND", "APPEND", "REPLACE", "WRITE"]))
+    operations = ["APPEND", "APPEND", "REPLACE", "WRITE"]
+    assert rows(table.commits.history(), "version", "operation") == list(enumerate(operations))
     assert table.version_at(datetime.now(UTC)) == 3
     assert table.version_at(datetime.now(UTC) - timedelta(days=1)) == 0
 
@@ -177,12 +178,8 @@ def test_merges_are_folded_in_before_they_pile_up(spark, tmp_path, notes, monkey
     table = KeyedTable(spark, str(tmp_path), NOTES, ["day"])
     for note in "abc":
         table.merge(paired(table.read(), notes((MONDAY, note)), ["day"]))
-    assert [operation for _, operation in rows(table.commits.history(), "version", "operation")] == [
-        "MERGE",
-        "MERGE",
-        "COMPACT",
-        "MERGE",
-    ]
+    operations = ["MERGE", "MERGE", "COMPACT", "MERGE"]
+    assert rows(table.commits.history(), "version", "operation") == list(enumerate(operations))
     assert rows(change_report(table.changes(after=0), NOTES.names)) == [(MONDAY, "c", "update")]
 
 
