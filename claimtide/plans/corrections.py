@@ -3,6 +3,7 @@
 import json
 import logging
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from claimtide import schemas
 from claimtide.functions.times import utc_date
 from claimtide.operators import bronze, corrections
+from claimtide.plans.parallel import side_by_side
 from claimtide.sources.bronze_table import BronzeTable
 from claimtide.sources.line_files import read_lines
 from claimtide.sources.literals import literal_rows
@@ -23,6 +25,9 @@ WALKTHROUGH_AMOUNT = 275.00
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _METRICS = ("corrections", "rows_matched", "rows_changed")
 
+# The progress mark that holds the time, in microseconds, at which the last update took effect.
+_CORRECTED_THROUGH = "corrected_through"
+
 
 def apply_corrections(table: BronzeTable, requests: DataFrame) -> int:
     """Commit each UTC day's corrections as one update, in day order, and return the number of commits.
@@ -33,17 +38,26 @@ def apply_corrections(table: BronzeTable, requests: DataFrame) -> int:
     """
     applied = table.applied_requests()
     pending = requests.join(applied, "correction_id", "left_anti").withColumn("day", utc_date("corrected_at"))
-    not_before = table.commits.history().agg(F.unix_micros(F.max("effective_at"))).first()[0]
     with materialized(pending, partition_by="day") as pending:
         # One row per day with requests.
         days = sorted(corrections.daily_effects(table.read(), pending.drop("day")).collect())
-        for day in days:
-            commit = table.set_amounts(
-                pending.where(F.col("day") == day.day),
-                effective_at=_EPOCH + timedelta(microseconds=max(day.micros, not_before or day.micros)),
-                metrics={name: day[name] for name in _METRICS},
-            )
-            log.info("Version %d: %d corrections changed %d rows", commit.version, day.corrections, day.rows_changed)
+        base = table.latest()
+        writes = [
+            partial(table.stage_changes, pending.where(F.col("day") == day.day).to(schemas.CORRECTION), based_on)
+            for based_on, day in enumerate(days, start=base.version)
+        ]
+        written = side_by_side(table.spark, *writes)
+
+    for day, staged in zip(days, written):
+        micros = max(day.micros, base.progress.get(_CORRECTED_THROUGH, day.micros))
+        commit = table.commit(
+            "UPDATE",
+            staged,
+            progress={_CORRECTED_THROUGH: micros},
+            effective_at=_EPOCH + timedelta(microseconds=micros),
+            metrics={name: day[name] for name in _METRICS},
+        )
+        log.info("Version %d: %d corrections changed %d rows", commit.version, day.corrections, day.rows_changed)
     return len(days)
 
 

@@ -1,14 +1,13 @@
 """The full rebuild of silver and gold from bronze."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimtide.operators import gold, silver
 from claimtide.plans.ingest import ingest_files
-from claimtide.plans.parallel import side_by_side
+from claimtide.plans.parallel import overwrite_together
 from claimtide.sources.lake import Lake
 from claimtide.sources.scratch import materialized
 
@@ -44,8 +43,8 @@ def build_gold(lake: Lake, bronze: DataFrame, set_aside_undated: bool = False) -
             outputs[lake.undated_claims] = totals.where(F.col("claim_date").isNull()).select("undated.*")
             totals = totals.where(F.col("claim_date").isNotNull())
         outputs |= {lake.providers: gold.provider_dimension(totals), lake.daily: gold.daily_billing(totals)}
-        counts = side_by_side(lake.spark, *[partial(table.overwrite, rows) for table, rows in outputs.items()])
-    for table, count in zip(outputs, counts):
+        counts = overwrite_together(outputs)
+    for table, count in counts.items():
         log.info("Rebuilt %s with %d rows", table.path, count)
 
 

@@ -1,11 +1,14 @@
 """Running independent Spark jobs at the same time."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from claimtide.sources.tables import Staged, Table
 
 _MAX_JOBS = 8
 
@@ -19,3 +22,31 @@ def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
     with ThreadPoolExecutor(_MAX_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]
+
+
+def overwrite_together(outputs: Mapping[Table, DataFrame]) -> dict[Table, int]:
+    """Replace the rows of several tables and return their numbers. If any write fails, no table changes."""
+    written = _stage_all(outputs)
+    for table, staged in written.items():
+        table.commit("WRITE", staged, replaces=table.latest().folders)
+    return {table: staged.row_count for table, staged in written.items()}
+
+
+def append_together(outputs: Mapping[Table, DataFrame], progress: Mapping[str, int] | None = None) -> dict[Table, int]:
+    """Add rows to several tables and return their numbers. If any write fails, no table changes.
+
+    The tables commit in the order given. One that has already reached ``progress`` gets nothing.
+    """
+    due = {table: rows for table, rows in outputs.items() if not (progress and table.latest().has_reached(progress))}
+    counts = dict.fromkeys(outputs, 0)
+    for table, staged in _stage_all(due).items():
+        table.commit("APPEND", staged, progress=progress)
+        counts[table] = staged.row_count
+    return counts
+
+
+def _stage_all(outputs: Mapping[Table, DataFrame]) -> dict[Table, Staged]:
+    if not outputs:
+        return {}
+    writes = [partial(table.stage_arranged, rows) for table, rows in outputs.items()]
+    return dict(zip(outputs, side_by_side(next(iter(outputs)).spark, *writes)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from claimtide.operators import serving
 from claimtide.operators.gold import DAY_KEY
-from claimtide.plans.parallel import side_by_side
+from claimtide.plans.parallel import append_together, overwrite_together
 from claimtide.sources.lake import Lake
 from claimtide.sources.line_files import numbered, read_lines
 from claimtide.sources.scratch import materialized
@@ -47,13 +47,13 @@ def append_lines(lake: Lake, lines: DataFrame, force: bool, progress: Mapping[st
     with _classified(lines) as classified:
         if not force:
             classified = classified.join(lake.load_log.read(), ["file_name", "exported_at"], "left_anti")
-        loaded, rejected = side_by_side(
-            lake.spark,
-            lambda: lake.serving.append(serving.loaded_rows(classified), progress),
-            lambda: lake.rejected_lines.append(serving.rejected_lines(classified), progress),
-        )
-        # Last, so that a load that stops midway is never passed over as done.
-        files = lake.load_log.append(serving.load_log(classified), progress)
+        outputs = {
+            lake.serving: serving.loaded_rows(classified),
+            lake.rejected_lines: serving.rejected_lines(classified),
+            # Last, so that a load that stops midway is never passed over as done.
+            lake.load_log: serving.load_log(classified),
+        }
+        loaded, rejected, files = append_together(outputs, progress).values()
     log.info("Loaded %d rows from %d files and rejected %d lines", loaded, files, rejected)
     return loaded
 
@@ -96,11 +96,7 @@ def build_mart(lake: Lake, loaded_by: LoadMode = "append") -> None:
 def build_dashboard(lake: Lake) -> None:
     """Replace the data of both dashboard charts from the stored mart."""
     mart = lake.mart.read()
-    side_by_side(
-        lake.spark,
-        lambda: lake.series.overwrite(serving.provider_series(mart)),
-        lambda: lake.spikes.overwrite(serving.flagged_spikes(mart)),
-    )
+    overwrite_together({lake.series: serving.provider_series(mart), lake.spikes: serving.flagged_spikes(mart)})
 
 
 @contextmanager

@@ -18,9 +18,8 @@ SECOND_INCREMENT_FROM = datetime(2026, 4, 9, tzinfo=UTC)
 
 
 def silver_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One clean, typed row per claim, from the view that later models read."""
-    lakehouse.create_silver_view(Dataset(spark, data_dir).claims)
-    return spark.table(lakehouse.SILVER_VIEW)
+    """One clean, typed row per claim, also registered as the view that later models read."""
+    return lakehouse.create_silver_view(Dataset(spark, data_dir).claims)
 
 
 def silver_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """The bronze table: raw claim rows, with amount corrections laid over them."""
 
-from collections.abc import Collection, Mapping
-from datetime import datetime
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,12 +46,9 @@ class BronzeTable(Table):
         stored = self.scan(self.latest().folders_in(CHANGES), schemas.CORRECTION)
         return stored.select(*schemas.CORRECTION.names, "written_in")
 
-    def set_amounts(
-        self, requests: DataFrame, effective_at: datetime | None = None, metrics: Mapping[str, int] | None = None
-    ) -> Commit:
+    def set_amounts(self, requests: DataFrame) -> Commit:
         """Commit corrections as one update. All rows of a ``claim_id`` get the amount that was requested last."""
-        staged = self.stage_changes(requests.to(schemas.CORRECTION))
-        return self.commit("UPDATE", staged, effective_at=effective_at, metrics=metrics)
+        return self.commit("UPDATE", self.stage_changes(requests.to(schemas.CORRECTION)))
 
     def amount_changes(self, old_version: int, new_version: int) -> DataFrame:
         """The rows of one version whose amount is different in a later one, with both amounts."""

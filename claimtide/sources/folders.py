@@ -1,8 +1,15 @@
-"""Small-file operations on any file system that Spark can reach."""
+"""Listings and small files on any file system that Spark can reach."""
 
+import math
+import threading
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_FOLDERS_PER_LISTING_TASK = 32
+_LISTING = threading.Lock()
 
 
 class Folder:
@@ -67,3 +74,19 @@ class ScratchFolder(Folder):
     def remove_on_exit(self) -> None:
         """Remove the folder when the application ends."""
         self._fs.deleteOnExit(self._location)
+
+
+def load_folders(spark: SparkSession, reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
+    """``reader.load(paths)`` for many folders.
+
+    By default Spark lists each folder in a task of its own, which takes far longer to start than to run. Unless the
+    session sets the number of listing tasks itself, it is lowered for the length of this call.
+    """
+    with _LISTING:
+        if len(paths) <= _FOLDERS_PER_LISTING_TASK or spark.conf.get(_LISTING_TASKS, None):
+            return reader.load(list(paths))
+        spark.conf.set(_LISTING_TASKS, math.ceil(len(paths) / _FOLDERS_PER_LISTING_TASK))
+        try:
+            return reader.load(list(paths))
+        finally:
+            spark.conf.unset(_LISTING_TASKS)

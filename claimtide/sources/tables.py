@@ -23,8 +23,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimtide import schemas
-from claimtide.sources.commits import CHANGES, DATA, Commit, CommitRecords, area_of, partition_of, version_of
-from claimtide.sources.folders import Folder
+from claimtide.sources.commits import (
+    CHANGES,
+    DATA,
+    NO_VERSION,
+    Commit,
+    CommitRecords,
+    area_of,
+    partition_of,
+    version_of,
+)
+from claimtide.sources.folders import Folder, load_folders
 from claimtide.sources.literals import no_rows
 
 _FILE = schemas.columns(data_file=schemas.TEXT, size_bytes=schemas.COUNT)
@@ -90,13 +99,11 @@ class Table:
         for folder in folders:
             layouts[area_of(folder), partition_of(folder) is None].append(f"{self.path}/{folder}")
         written_in = F.substring_index("write", "-", 1).cast("long").alias("written_in")
-        scans = [
-            self.spark.read.schema(schemas.columns(schema, write=schemas.TEXT))
-            .option("basePath", f"{self.path}/{area}")
-            .parquet(*paths)
-            .select(*schema.names, written_in, *row_place())
-            for (area, _), paths in layouts.items()
-        ]
+        reader = self.spark.read.format("parquet").schema(schemas.columns(schema, write=schemas.TEXT))
+        scans = []
+        for (area, _), paths in layouts.items():
+            stored = load_folders(self.spark, reader.option("basePath", f"{self.path}/{area}"), paths)
+            scans.append(stored.select(*schema.names, written_in, *row_place()))
         return reduce(DataFrame.unionByName, scans)
 
     def files(self, folders: Collection[str] | None = None) -> DataFrame:
@@ -104,11 +111,16 @@ class Table:
         folders = self.latest().folders_in(DATA) if folders is None else folders
         if not folders:
             return no_rows(self.spark, _FILE)
-        listing = self.spark.read.format("binaryFile").load([f"{self.path}/{folder}" for folder in folders])
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        listing = load_folders(self.spark, self.spark.read.format("binaryFile"), paths)
         return listing.select("_metadata.file_path", "length").toDF(*_FILE.names)
 
     # Versions.
 
+    def exists(self) -> bool:
+        """Whether anything was ever committed."""
+        return self.commits.newest_version() != NO_VERSION
+
     def latest(self) -> Commit:
         """The newest commit."""
         return self.commit_at(None)
@@ -154,19 +166,19 @@ class Table:
         """Add rows and return their number. Does nothing if the table has already reached ``progress``."""
         if progress and self.latest().has_reached(progress):
             return 0
-        staged = self._stage_arranged(rows)
+        staged = self.stage_arranged(rows)
         self.commit("APPEND", staged, progress=progress)
         return staged.row_count
 
     def overwrite(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> int:
         """Replace all rows and return the new number."""
-        staged = self._stage_arranged(rows)
+        staged = self.stage_arranged(rows)
         self.commit("WRITE", staged, replaces=self.latest().folders, progress=progress)
         return staged.row_count
 
     def replace_partitions(self, rows: DataFrame) -> int:
         """Replace the partitions that occur in ``rows``, leave the others, and return the rows written."""
-        staged = self._stage_arranged(rows)
+        staged = self.stage_arranged(rows)
         covered = {partition_of(folder) for folder in staged.folders}
         outdated = [folder for folder in self.latest().folders if partition_of(folder) in covered]
         self.commit("REPLACE", staged, replaces=outdated)
@@ -187,6 +199,14 @@ class Table:
         self.require_schema(rows)
         return self._stage(DATA, rows.select(self.schema.names), partition_by, based_on)
 
+    def stage_arranged(self, rows: DataFrame) -> Staged:
+        """Write rows to a new data folder in the table's own partitioning.
+
+        Rebalancing gathers a small partition into one file and splits a hot one over several tasks.
+        """
+        self.require_schema(rows)
+        return self.stage(rows.hint("rebalance", self.partition_by) if self.partition_by else rows, self.partition_by)
+
     def stage_changes(self, changes: DataFrame, based_on: int | None = None) -> Staged:
         """Write updates, worked out against the version ``based_on``, to a new change folder."""
         return self._stage(CHANGES, changes, None, based_on)
@@ -228,11 +248,6 @@ class Table:
                 raise ConcurrentCommit(f"{self.path} changed during {operation}") from taken
         return commit
 
-    def _stage_arranged(self, rows: DataFrame) -> Staged:
-        self.require_schema(rows)
-        # Rebalancing gathers a small partition into one file and splits a hot one over several tasks.
-        return self.stage(rows.hint("rebalance", self.partition_by) if self.partition_by else rows, self.partition_by)
-
     def _stage(self, area: str, rows: DataFrame, partition_by: str | None, based_on: int | None) -> Staged:
         based_on = self.latest().version if based_on is None else based_on
         folder = f"{area}/write={based_on + 1:010d}-{uuid.uuid4().hex[:12]}"

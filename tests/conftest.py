@@ -8,18 +8,25 @@ from claimtide.session import SETTINGS
 from claimtide.sources.lake import Lake
 from tests import awkward_data
 
+# Thousands of tiny jobs never repay the JVM's optimizing compiler, nor Spark's large memory pages.
+SMALL_JOBS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
     """A session in a zone far from UTC, so that any dependence on the session's zone shows."""
     session = (
         SparkSession.builder.master("local[*]")
-        .config(map=SETTINGS)
-        .config("spark.sql.shuffle.partitions", "8")
+        .config(map=SETTINGS | SMALL_JOBS)
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.ui.retainedExecutions", "10")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

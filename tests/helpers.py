@@ -3,6 +3,7 @@
 import itertools
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from decimal import Decimal
@@ -17,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from claimtide import schemas
 from claimtide.queries import sql
+from claimtide.queries.catalog import all_queries
 
 
 def claim(
@@ -84,6 +86,27 @@ def expected(data_dir: str, name: str, columns: str = "*", rest: str = "") -> li
     return run_sql(data_dir, f"select {columns} from ({sql.statement(name)}) {rest}")[1]
 
 
+@contextmanager
+def running_queries(request, spark, data_dir: str):
+    """Start the queries that a module's selected tests take as ``name``, and give a future for each name.
+
+    A future holds the result's columns with their types, and its rows. On small data a query mostly waits for its
+    own planning, so running them side by side saves most of the time.
+    """
+
+    def answer(name):
+        result = all_queries()[name](spark, data_dir)
+        return dict(result.dtypes), rows(result)
+
+    selected = [test for test in request.session.items if test.module is request.module and "name" in test.fixturenames]
+    names = dict.fromkeys(test.callspec.params["name"] for test in selected)
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {name: pool.submit(answer, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def money(text) -> Decimal:
     return Decimal(str(text))
 

@@ -3,6 +3,7 @@
 import pytest
 
 from claimtide.queries.catalog import all_queries
+from tests.helpers import running_queries
 
 # The queries that report on their input as a whole, and so have rows even without any.
 REPORT_ROWS = {
@@ -24,6 +25,13 @@ REPORT_ROWS = {
 }
 
 
+@pytest.fixture(scope="module")
+def answers(request, spark, empty_dir):
+    with running_queries(request, spark, empty_dir) as futures:
+        yield futures
+
+
 @pytest.mark.parametrize("name", all_queries())
-def test_query_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(all_queries()[name](spark, empty_dir).collect()) == REPORT_ROWS.get(name, 0)
+def test_query_runs_on_empty_tables(answers, name):
+    _, found = answers[name].result()
+    assert len(found) == REPORT_ROWS.get(name, 0)

@@ -4,14 +4,18 @@ import pytest
 
 from claimtide.queries import sql
 from claimtide.queries.catalog import all_queries
-from tests.helpers import assert_same_rows, rows, run_sql
+from tests.helpers import assert_same_rows, run_sql, running_queries
 
-QUERIES = {name: query for name, query in all_queries().items() if name in sql.names()}
 
+@pytest.fixture(scope="module")
+def answers(request, spark, data_dir):
+    with running_queries(request, spark, data_dir) as futures:
+        yield futures
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    columns, wanted = run_sql(data_dir, sql.statement(name))
-    assert result.columns == columns
-    assert_same_rows(rows(result), wanted)
+
+@pytest.mark.parametrize("name", [name for name in all_queries() if name in sql.names()])
+def test_query_matches_its_sql(answers, data_dir, name):
+    wanted_columns, wanted = run_sql(data_dir, sql.statement(name))
+    columns, found = answers[name].result()
+    assert list(columns) == wanted_columns
+    assert_same_rows(found, wanted)
