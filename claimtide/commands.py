@@ -304,8 +304,8 @@ def sql(lake: Lake, statement: Annotated[str, "Spark SQL; SHOW VIEWS lists the n
 
 def query(
     spark: SparkSession,
-    name: Annotated[str, "the query; see the README for the list"],
-    data_dir: Annotated[str, "the folder that holds the input tables"],
+    name: Annotated[str, "the query; docs/queries.md lists them"],
+    data_dir: Annotated[str, "the folder that holds the input tables, or a lake"],
     output: Output = None,
 ) -> None:
     """Run a ready-made query on a data folder."""

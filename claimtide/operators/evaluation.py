@@ -8,12 +8,13 @@ from collections.abc import Sequence
 from decimal import Decimal
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimtide import schemas
 from claimtide.functions.money import exceeds, fraction, is_spike
 from claimtide.functions.times import utc_date
-from claimtide.operators.gold import DAY_KEY, by_date, trailing_mean
+from claimtide.operators.gold import DAY_KEY, by_date, daily_billing, day_totals, trailing_mean
 
 # The highest legitimate price of any procedure.
 HIGHEST_PRICE = 1500.0
@@ -118,6 +119,38 @@ def score_by_volume(daily: DataFrame, truth: DataFrame, bands: Sequence[int] = V
     return _score(banded, [([], F.col("is_flagged"))], per=["claims_per_day_from"])
 
 
+def detection_delay(silver: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per provider that billed above catalog prices: the days until the spike rule flagged it, and what they cost.
+
+    The clock starts on the day of the first such claim, and earlier flags don't stop it. ``excess_before_flag`` is
+    what was billed above the prices until the day before the flag, or all of it if none came. Undated claims
+    don't count.
+    """
+    day, excess = F.col("claim_date"), F.col("excess_billed")
+    amount, price = F.col("billed_amount"), F.col("max_price")
+    priced = silver.join(catalog.select("procedure_code", price), "procedure_code", "left")
+    totals = day_totals(priced, excess_billed=F.sum(F.when(amount > price, amount - price.cast(schemas.TOTAL))))
+
+    def first_day(condition: Column) -> Column:
+        return F.min(F.when(condition, day)).over(Window.partitionBy("provider_id"))
+
+    start, flag = F.col("first_overpriced_date"), F.col("first_flag_date")
+    days = (
+        by_date(daily_billing(totals, "excess_billed").where(day.isNotNull()))
+        .withColumn("first_overpriced_date", first_day(excess.isNotNull()))
+        .withColumn("first_flag_date", first_day(F.col("is_billing_spike") & (day >= start)))
+    )
+    return (
+        days.where(start.isNotNull())
+        .groupBy("provider_id", start, flag)
+        .agg(
+            F.date_diff(flag, start).alias("delay_days"),
+            F.sum(excess).cast(schemas.TOTAL).alias("excess_billed"),
+            F.sum(F.when(day >= flag, 0).otherwise(excess)).cast(schemas.TOTAL).alias("excess_before_flag"),
+        )
+    )
+
+
 def final_verdicts(audits: DataFrame) -> DataFrame:
     """Each claim's last closed audit: ``audited_on`` and ``is_inflated``."""
     closed = audits.dropna(subset=["claim_id", "is_inflated"])

@@ -1,5 +1,7 @@
 """From spike flags to something an investigator can act on."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,21 @@ def provider_worklist(daily: DataFrame) -> DataFrame:
     ).where(F.col("spike_days") > 0)
 
 
+def scorecard(providers: DataFrame, **findings: DataFrame) -> DataFrame:
+    """Each provider with its number of rows in each of ``findings``, and in ``signals`` how many kinds it has.
+
+    Any one signal also hits honest providers; several at once rarely do.
+    """
+    kinds = [rows.select("provider_id", F.lit(name).alias("kind")) for name, rows in findings.items()]
+    counts = (
+        reduce(DataFrame.union, kinds)
+        .groupBy("provider_id")
+        .agg(*[F.count_if(F.col("kind") == name).alias(name) for name in findings])
+    )
+    signals = sum((F.col(name) > 0).cast("int") for name in findings)
+    return providers.join(counts, "provider_id", "left").fillna(0, list(findings)).withColumn("signals", signals)
+
+
 def claims_on_spike_days(silver: DataFrame, daily: DataFrame) -> DataFrame:
     """All claims of the flagged provider-days, each with its ``claim_date``."""
     spikes = by_date(daily.where("is_billing_spike"))

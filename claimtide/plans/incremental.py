@@ -51,9 +51,9 @@ def start_daily(lake: Lake) -> None:
 
 def start_if_new(lake: Lake, bronze: DataFrame) -> None:
     """Start whichever of the two tables has no version yet."""
-    if lake.merged_silver.latest().version == NO_VERSION:
+    if not lake.merged_silver.exists():
         start_silver(lake, bronze)
-    if lake.merged_daily.latest().version == NO_VERSION:
+    if not lake.merged_daily.exists():
         start_daily(lake)
 
 

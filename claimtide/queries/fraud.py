@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimtide.operators import duplicates, evaluation, gold, investigation, networks, spike_rules
+from claimtide.operators import duplicates, evaluation, gold, investigation, networks, pricing, spike_rules
 from claimtide.operators.silver import BILLING_COLUMNS, PRICING_COLUMNS, clean_claims
 from claimtide.sources.datasets import Dataset
 from claimtide.sources.scratch import materialize
@@ -14,6 +14,22 @@ def flagged_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     return investigation.provider_worklist(_daily(spark, data_dir))
 
 
+def provider_risk_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every provider with its findings under five signals side by side, and how many of the five it has raised."""
+    data = Dataset(spark, data_dir)
+    silver = materialize(clean_claims(data.claims, [*PRICING_COLUMNS, "patient_id"]))
+    totals = materialize(spike_rules.priced_day_totals(silver, data.catalog))
+    daily = gold.daily_billing(totals)
+    return investigation.scorecard(
+        gold.provider_dimension(totals).select("provider_id", "total_claims", "total_billed"),
+        spike_days=daily.where("is_billing_spike"),
+        mix_spike_days=spike_rules.procedure_mix_spikes(totals).where("is_mix_spike"),
+        spike_runs=spike_rules.persistent_runs(daily),
+        overpriced_claims=pricing.over_catalog_price(silver, data.catalog),
+        repeat_claims=duplicates.repeat_billing(silver),
+    )
+
+
 def spike_day_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claims behind every flagged provider-day."""
     silver = clean_claims(Dataset(spark, data_dir).claims)
@@ -97,6 +113,12 @@ def fraud_rule_by_provider_size(spark: SparkSession, data_dir: str) -> DataFrame
     return evaluation.score_by_volume(_daily(spark, data_dir), fraud_truth_providers(spark, data_dir))
 
 
+def spike_detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each overbilling provider went unflagged, and how much it overbilled in that time."""
+    data = Dataset(spark, data_dir)
+    return evaluation.detection_delay(clean_claims(data.claims, PRICING_COLUMNS), data.catalog)
+
+
 def audit_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the spike rule and the catalog's price limit, alone and together, predict auditors' verdicts."""
     data = Dataset(spark, data_dir)

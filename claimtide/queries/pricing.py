@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimtide.operators import pricing, sketches
+from claimtide.operators import drift, pricing, sketches
 from claimtide.operators.silver import PRICING_COLUMNS, clean_claims
 from claimtide.sources.datasets import Dataset
 
@@ -27,6 +27,11 @@ def procedure_price_ceilings(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.price_ceilings(_priced_claims(spark, data_dir))
 
 
+def procedure_price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each procedure's prices moved from month to month, with real shifts told from chance."""
+    return drift.price_drift(_priced_claims(spark, data_dir), Dataset(spark, data_dir).catalog)
+
+
 def approx_procedure_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each procedure's estimated median and 95th and 99th percentile of billed amounts."""
     return sketches.price_quantiles(_priced_claims(spark, data_dir))

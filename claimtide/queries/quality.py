@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtide.functions.times import parse_time
-from claimtide.operators import checks, duplicates, serving, sketches
+from claimtide.operators import checks, drift, duplicates, serving, sketches
 from claimtide.operators.bronze import with_submitted_date
 from claimtide.operators.silver import clean_claims
 from claimtide.plans.gates import BRONZE_FRESHNESS, SERVING_FRESHNESS
@@ -76,6 +76,11 @@ def check_source_freshness(
     return grades.withColumnRenamed("label", "source_name")
 
 
+def check_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each date's raw rows against the usual number for its weekday, which shows lost and replayed deliveries."""
+    return drift.daily_volume(with_submitted_date(Dataset(spark, data_dir).claims))
+
+
 def duplicate_claims_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten claim ids with the most raw rows, and how many ids have more than one."""
     return duplicates.most_repeated(Dataset(spark, data_dir).claims, top=10)

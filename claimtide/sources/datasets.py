@@ -1,16 +1,22 @@
 """The input tables of a data folder, each stored as ``<name>.parquet``."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from claimtide import schemas
+from claimtide.sources.lake import Lake
 from claimtide.sources.line_files import dump_lines, restore_files
 from claimtide.sources.tables import row_place
 from claimtide.sources.topics import FolderTopic
 
 
 class Dataset:
-    """Reads the inputs with their declared schemas. Stored times carry no zone and mean UTC."""
+    """Reads the inputs with their declared schemas. Stored times carry no zone and mean UTC.
+
+    If the folder is a lake, its bronze table stands in for ``claims_submitted``.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -19,12 +25,14 @@ class Dataset:
     @property
     def claims(self) -> DataFrame:
         """The raw claim events landed so far."""
+        if self._lake:
+            return self._lake.bronze.read().select(schemas.CLAIM.names)
         return self._read("claims_submitted", schemas.CLAIM)
 
     @property
     def traced_claims(self) -> DataFrame:
         """The same rows, each with its place in the stored files."""
-        return self.claims.select("*", *row_place())
+        return self._lake.bronze.read_traced() if self._lake else self.claims.select("*", *row_place())
 
     @property
     def landing_lines(self) -> DataFrame:
@@ -74,5 +82,10 @@ class Dataset:
         """Restore the archived CSV files to a new folder and return it."""
         return restore_files(self.export_lines, folder, "exported_at", fill_gaps=fill_gaps)
 
+    @cached_property
+    def _lake(self) -> Lake | None:
+        lake = Lake(self.spark, self.folder)
+        return lake if lake.bronze.exists() else None
+
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")

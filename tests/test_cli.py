@@ -103,3 +103,11 @@ def test_correcting_and_auditing_bronze(spark, run, lake, landing, tmp_path, cap
 def test_a_ready_made_query_by_name(run, awkward_dir, capsys):
     assert run("query", "fraud_rule_evaluation", awkward_dir) == 0
     assert "precision_rate" in capsys.readouterr().out
+
+
+def test_a_ready_made_query_reads_the_corrected_bronze_of_a_lake(spark, run, lake, landing, tmp_path):
+    frame(spark, [(1, "b", 0.0, datetime(2026, 2, 1))], schemas.CORRECTION).write.parquet(str(tmp_path / "requests"))
+    assert [run("ingest", lake.root, landing), run("correct", lake.root, tmp_path / "requests")] == [0, 0]
+    for name, claim_ids in {"silver_claims": [("a",), ("c",)], "silver_rejected_rows": [("b",)]}.items():
+        assert run("query", name, lake.root, "--output", tmp_path / name) == 0
+        assert rows(spark.read.parquet(str(tmp_path / name)), "claim_id") == claim_ids

@@ -4,6 +4,7 @@ import pytest
 
 from claimtide.queries.catalog import all_queries
 from tests.helpers import running_queries
+from tests.query_docs import ENTRIES, assert_documented_columns
 
 # The queries that report on their input as a whole, and so have rows even without any.
 REPORT_ROWS = {
@@ -33,5 +34,10 @@ def answers(request, spark, empty_dir):
 
 @pytest.mark.parametrize("name", all_queries())
 def test_query_runs_on_empty_tables(answers, name):
-    _, found = answers[name].result()
+    columns, found = answers[name].result()
     assert len(found) == REPORT_ROWS.get(name, 0)
+    assert_documented_columns(name, columns)
+
+
+def test_no_other_queries_are_documented():
+    assert set(ENTRIES) == set(all_queries())

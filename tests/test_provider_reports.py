@@ -3,7 +3,7 @@
 from datetime import date, datetime
 
 from claimtide import schemas
-from claimtide.operators import deliveries, duplicates, pricing
+from claimtide.operators import deliveries, duplicates, evaluation, investigation, pricing
 from claimtide.operators.silver import clean_claims
 from claimtide.sources.datasets import Dataset
 from tests.helpers import assert_same_rows, claim, expected, frame, rows
@@ -47,3 +47,27 @@ def test_exposure_is_ranked_the_same_in_tiny_slices(spark, awkward_dir):
     data = Dataset(spark, awkward_dir)
     ranked = pricing.overbilling_exposure(clean_claims(data.claims), data.catalog, slice_rows=2)
     assert_same_rows(rows(ranked), expected(awkward_dir, "overbilling_exposure"))
+
+
+def test_the_delay_runs_from_the_first_overpriced_claim_to_the_next_flag(spark):
+    def days(provider, *amounts):
+        numbered = enumerate(amounts, start=1)
+        return [claim(f"{provider}{day}", amount, f"2026-01-0{day}", provider) for day, amount in numbered]
+
+    # The second day of "caught" is a spike within the price, before any overbilling.
+    claims = days("caught", 10.0, 90.0, 110.0, 50.0, 900.0, 101.0) + days("missed", 150.0, 160.0)
+    claims += days("honest", 10.0, 100.0) + [claim("undated", 500.0, None, "only undated")]
+    catalog = frame(spark, [("AA100", "Visit", 10.0, 100.0)], schemas.PROCEDURE)
+    assert rows(evaluation.detection_delay(clean_claims(frame(spark, claims)), catalog)) == [
+        ("caught", date(2026, 1, 3), date(2026, 1, 5), 2, 811, 10),
+        ("missed", date(2026, 1, 1), None, None, 110, 110),
+    ]
+
+
+def test_the_scorecard_keeps_providers_without_findings(spark):
+    def providers(*names):
+        schema = schemas.columns(provider_id=schemas.TEXT, total_billed=schemas.TOTAL)
+        return frame(spark, [(name, None) for name in names], schema)
+
+    card = investigation.scorecard(providers("", "a", "b"), spikes=providers("a", "a", ""), repeats=providers("a"))
+    assert rows(card) == [("", None, 1, 0, 1), ("a", None, 2, 1, 2), ("b", None, 0, 0, 0)]

@@ -5,6 +5,7 @@ import pytest
 from claimtide.queries import sql
 from claimtide.queries.catalog import all_queries
 from tests.helpers import assert_same_rows, run_sql, running_queries
+from tests.query_docs import assert_documented_key
 
 
 @pytest.fixture(scope="module")
@@ -19,3 +20,4 @@ def test_query_matches_its_sql(answers, data_dir, name):
     columns, found = answers[name].result()
     assert list(columns) == wanted_columns
     assert_same_rows(found, wanted)
+    assert_documented_key(name, columns, found)

@@ -11,6 +11,7 @@ from claimtide.operators.bronze import with_submitted_date
 from claimtide.operators.changes import change_report, paired
 from claimtide.plans import maintenance
 from claimtide.plans.corrections import apply_corrections, correction_history
+from claimtide.plans.parallel import append_together, overwrite_together
 from claimtide.queries.history import bronze_correction_walkthrough
 from claimtide.sources import keyed_table
 from claimtide.sources.bronze_table import BronzeTable
@@ -69,11 +70,28 @@ def test_a_failed_write_leaves_no_trace_for_readers(table, notes):
     assert rows(table.read()) == [(MONDAY, "a")]
 
 
+@pytest.mark.parametrize("write", [append_together, overwrite_together])
+def test_one_failed_write_keeps_all_tables_of_a_job_as_they_were(spark, tmp_path, table, notes, write):
+    other = Table(spark, str(tmp_path / "other"), NOTES)
+    broken = notes((MONDAY, "b")).withColumn("note", F.raise_error(F.lit("broken")).cast("string"))
+    with pytest.raises(PySparkException, match="broken"):
+        write({table: notes((MONDAY, "a")), other: broken})
+    assert not table.exists() and not other.exists()
+
+
 def test_a_marked_append_happens_once(table, notes):
     marks = [{"x": 0}, {"x": 0}, {"y": 0}, {"x": 1}, {"x": 0}]
     assert [table.append(notes((MONDAY, "a")), mark) for mark in marks] == [1, 0, 1, 1, 0]
 
 
+def test_reading_many_partitions_leaves_the_session_as_it_was(spark, table, notes):
+    days = [(MONDAY + timedelta(number), "a") for number in range(40)]
+    table.append(notes(*days))
+    before = spark.conf.getAll
+    assert (rows(table.read()), table.files().count()) == (days, 40)
+    assert spark.conf.getAll == before
+
+
 def test_other_columns_or_types_are_refused(spark, table, notes):
     good = notes((MONDAY, "a"))
     table.append(good.select("note", "day"))
