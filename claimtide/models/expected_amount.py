@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimtide.models.metrics import median_absolute_error
+from claimtide.operators.joins import counted_look_up
 from claimtide.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -54,10 +55,11 @@ def fit(training: DataFrame) -> DataFrame:
 
 def predict(claims: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``expected_amount``: the median of the most specific level that knows the claim, or else 0."""
-    looked_up = claims
+    looked_up, sizes = claims, dict(model.groupBy("level").count().collect())
     for level in ("procedure", "provider"):
         medians = model.where(F.col("level") == level).select("key", F.col("median").alias(level))
-        looked_up = looked_up.withColumn("key", _levels()[level]).join(medians, "key", "left")
+        keyed = looked_up.withColumn("key", _levels()[level])
+        looked_up = counted_look_up(keyed, medians, "key", "left", at_most=sizes.get(level, 0))
     overall = model.where("level = 'all'").agg(F.max("median")).scalar()
     expected = F.coalesce("procedure", "provider", overall, F.lit(0.0))
     return looked_up.select(*claims.columns, expected.alias("expected_amount"))

@@ -5,7 +5,7 @@ import math
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtide.functions.money import fraction, mean_amount
@@ -17,6 +17,7 @@ OUTLIER_DEVIATIONS = 3
 
 # Peers whose mean bills deviate by less than a cent count as equal.
 _LEAST_VARIANCE = 0.01**2
+_MILLION = 10**6
 
 # A mix is a dense vector with one entry per catalog code.
 _MAX_PROCEDURES = 20_000
@@ -69,13 +70,14 @@ def peer_outliers(silver: DataFrame, members: DataFrame, deviations: float = OUT
     )
     mean = F.col("mean_billed")
     providers = materialize(members.join(means, "provider_id").dropna(subset=["mean_billed"]))
+    # The sums are whole millionths, so the provider's own part comes out exactly even if it dwarfs all the rest.
+    own = (mean * _MILLION).cast("decimal(14,0)")
     groups = providers.groupBy("cluster_no").agg(
-        F.count("*").alias("members"), F.sum(mean).alias("total"), F.sum(mean * mean).alias("squares")
+        F.count("*").alias("members"), F.sum(own).alias("total"), F.sum(own * own).alias("squares")
     )
-    # The provider's own part is taken out in exact decimals, since it may dwarf all the rest.
-    peers = F.col("members") - 1
-    peer_mean = fraction(F.col("total") - mean, peers)
-    variance = fraction(F.col("squares") - mean * mean, peers) - peer_mean * peer_mean
+    peers, total, squares = F.col("members") - 1, F.col("total") - own, F.col("squares") - own * own
+    peer_mean = fraction(total, peers) / _MILLION
+    variance = _variance(peers, total, squares) / _MILLION**2
     z_score = F.when(variance > _LEAST_VARIANCE, (mean - peer_mean) / F.sqrt(variance))
     # There is one row per group.
     return providers.join(F.broadcast(groups), "cluster_no").select(
@@ -102,6 +104,18 @@ def provider_mixes(silver: DataFrame, codes: list[str], min_claims: int = MIN_CL
     return providers.where(claims >= min_claims).select("provider_id", claims, mix.alias("mix"))
 
 
+def _variance(count: Column, total: Column, squares: Column) -> Column:
+    """The variance of whole numbers, from their count, sum and sum of squares.
+
+    It is the small difference of two large products, which doubles would garble. They are used only beyond 38 digits.
+    """
+
+    def difference(kind: str) -> Column:
+        return F.try_multiply(squares.cast(kind), count) - F.try_multiply(total.cast(kind), total.cast(kind))
+
+    return fraction(F.coalesce(difference("decimal(38,0)"), difference("double")), F.pow(count, 2))
+
+
 def _catalog_codes(catalog: DataFrame) -> list[str]:
     codes = [row[0] for row in catalog.select("procedure_code").head(_MAX_PROCEDURES + 1)]
     if len(codes) > _MAX_PROCEDURES:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from claimtide.functions.times import utc_date
 from claimtide.operators import gold, increments
 from claimtide.operators.changes import paired
-from claimtide.operators.joins import look_up
+from claimtide.operators.joins import counted_look_up
 from claimtide.operators.silver import BILLING_COLUMNS, clean_claims
 from claimtide.sources.scratch import materialize
 
@@ -23,7 +23,7 @@ def daily_effects(bronze: DataFrame, requests: DataFrame) -> DataFrame:
     steps = amounts.select("claim_id", "day", amount.alias("new_amount"), day_before.alias("earlier"))
     old_amount = F.when(F.col("earlier").isNull(), amount).otherwise(F.col("earlier.billed_amount"))
     touched = (
-        look_up(bronze, steps, "claim_id")
+        counted_look_up(bronze.select("claim_id", amount), steps, "claim_id", at_most=requests.count())
         .groupBy("day")
         .agg(
             F.count("*").alias("rows_matched"),
@@ -44,7 +44,8 @@ def claim_changes(bronze: DataFrame, requests: DataFrame) -> DataFrame:
     """
     columns = ["claim_id", *BILLING_COLUMNS]
     amounts = requests.groupBy("claim_id").agg(_last_requested().alias("new_amount"))
-    touched = materialize(look_up(bronze.select(columns), amounts, "claim_id"))
+    matched = counted_look_up(bronze.select(columns), amounts, "claim_id", at_most=requests.count())
+    touched = materialize(matched.distinct())
     corrected = touched.withColumn("billed_amount", F.col("new_amount"))
     return paired(clean_claims(touched, columns), clean_claims(corrected, columns), ["claim_id"])
 

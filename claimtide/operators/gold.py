@@ -4,6 +4,7 @@ Both come from :func:`day_totals`. It reduces claims to provider-days before the
 claims a provider has, the windows here see at most one row per calendar day for it.
 """
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -47,13 +48,20 @@ def provider_dimension(totals: DataFrame) -> DataFrame:
 
 
 def daily_billing(
-    totals: DataFrame, *keep: str, lookback: int = LOOKBACK, threshold: Decimal = SPIKE_THRESHOLD
+    totals: DataFrame,
+    *keep: str,
+    lookback: int = LOOKBACK,
+    threshold: Decimal = SPIKE_THRESHOLD,
+    series: Sequence[str] = ("provider_id",),
 ) -> DataFrame:
-    """Day totals with their average, baseline and spike flag, followed by the columns named in ``keep``."""
+    """Day totals with their average, baseline and spike flag, followed by the columns named in ``keep``.
+
+    A baseline is made of the earlier days that agree in the ``series`` columns.
+    """
     average, baseline = F.col("avg_billed_amount"), F.col("rolling_7day_avg_billed")
     return (
         totals.withColumn("avg_billed_amount", mean_amount(F.col("total_billed"), F.col("priced_claims")))
-        .withColumn("rolling_7day_avg_billed", trailing_mean(average, lookback))
+        .withColumn("rolling_7day_avg_billed", trailing_mean(average, lookback, series))
         .withColumn("is_billing_spike", is_spike(average, baseline, threshold))
         .select(*schemas.DAILY_BILLING.names, *keep)
     )
@@ -64,9 +72,9 @@ def daily_billing_from_bronze(bronze: DataFrame) -> DataFrame:
     return daily_billing(day_totals(clean_claims(bronze, BILLING_COLUMNS)))
 
 
-def trailing_mean(value: Column, lookback: int = LOOKBACK) -> Column:
+def trailing_mean(value: Column, lookback: int = LOOKBACK, series: Sequence[str] = ("provider_id",)) -> Column:
     """The unweighted mean over a provider's preceding rows: active days, and never the day itself."""
-    return F.avg(value).over(Window.partitionBy("provider_id").orderBy("claim_date").rowsBetween(-lookback, -1))
+    return F.avg(value).over(Window.partitionBy(*series).orderBy("claim_date").rowsBetween(-lookback, -1))
 
 
 def by_date(daily: DataFrame) -> DataFrame:

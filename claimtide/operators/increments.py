@@ -84,11 +84,19 @@ def restated_days(stored: DataFrame, deltas: DataFrame) -> DataFrame:
 
     ``stored`` must hold all days of the providers in ``deltas``, since a late claim shifts later baselines.
     """
-    totals = _summed(stored.select(*gold.DAY_KEY, *_ADDITIVE).unionByName(deltas)).where("claims_count > 0")
-    totals = totals.withColumn("total_billed", F.when(F.col("priced_claims") > 0, F.col("total_billed")))
-    return paired(stored, daily_state(totals), gold.DAY_KEY)
+    row = F.struct(*DAILY_STATE.names)
+    both = stored.select(*gold.DAY_KEY, *_ADDITIVE, row.alias("before")).unionByName(deltas, allowMissingColumns=True)
+    # A provider has at most two rows per day here, so one shuffle by provider serves both the sums and the window.
+    totals = _summed(both.repartition("provider_id"), F.max("before").alias("before")).withColumns(
+        {
+            "total_billed": F.when(F.col("priced_claims") > 0, F.col("total_billed")),
+            "is_active": F.col("claims_count") > 0,
+        }
+    )
+    days = gold.daily_billing(totals, "priced_claims", "before", "is_active", series=["provider_id", "is_active"])
+    return days.select(*gold.DAY_KEY, "before", F.when(F.col("is_active"), row).alias("after"))
 
 
-def _summed(rows: DataFrame) -> DataFrame:
+def _summed(rows: DataFrame, *more: Column) -> DataFrame:
     sums = [F.sum(name).cast(DAILY_STATE[name].dataType).alias(name) for name in _ADDITIVE]
-    return rows.groupBy(*gold.DAY_KEY).agg(*sums)
+    return rows.groupBy(*gold.DAY_KEY).agg(*sums, *more)

@@ -1,8 +1,20 @@
-"""Joins in which one key may hold a large share of the rows."""
+"""Joins in which one key may hold a large share of the rows.
+
+Adaptive execution finds a hot key by its compressed bytes. That works where the key's rows differ, and there
+:func:`look_up` is enough. Copies of one row compress to almost nothing and can pass unnoticed, so joins on raw
+claim ids spread their keys themselves.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Up to this many narrow rows, some tens of megabytes, are sent to every executor.
+MAX_BROADCAST_ROWS = 500_000
+
+# Over how many tasks every key is spread when it isn't known which ones are hot.
+SALTS = 16
 
 
 def look_up(rows: DataFrame, summary: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -13,3 +25,30 @@ def look_up(rows: DataFrame, summary: DataFrame, key: str | Sequence[str], how:
     result must not be grouped by the bare ``key`` next. A small summary is still broadcast.
     """
     return rows.join(summary.hint("rebalance"), [key] if isinstance(key, str) else list(key), how)
+
+
+def counted_look_up(
+    rows: DataFrame, summary: DataFrame, key: str, how: str = "inner", *, at_most: int, position: Column | None = None
+) -> DataFrame:
+    """Join ``rows`` to a narrow ``summary`` of ``at_most`` so many rows: by broadcast if they are few, else salted."""
+    if at_most <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(summary), key, how)
+    return salted_join(rows, summary, key, how, salts=F.lit(SALTS), position=position)
+
+
+def salted_join(
+    rows: DataFrame, summary: DataFrame, key: str, how: str = "inner", *, salts: Column, position: Column | None = None
+) -> DataFrame:
+    """An inner or left join that spreads each key's ``rows`` over ``salts`` tasks, a number that may depend on the key.
+
+    Rows are dealt out by ``position``, by default the number of their partition, which a retried task repeats.
+    Filters aren't pushed past that default, so a caller that needs pruning gives a stored column instead.
+    """
+    position = F.spark_partition_id() if position is None else position
+    copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.withColumn("_salt", F.pmod(position, salts).cast("int")).join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
+    """Narrow ``rows``, marked for broadcast if there are known to be few."""
+    return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows

@@ -68,8 +68,10 @@ def _cut(
         .withColumn("_in_group", F.count("*").over(Window.partitionBy(*group)))
         .where(F.col("_in_group") > 1)
     )
-    chosen = candidates.orderBy("_draw").limit(_MAX_FENCES).select(key.alias("key"))
-    count, as_json = chosen.agg(F.count("*"), F.to_json(F.sort_array(F.collect_list("key")))).first()
+    group_hash = F.xxhash64(*group).alias("_group")
+    chosen = candidates.orderBy("_draw").limit(_MAX_FENCES).select(key.alias("key"), group_hash)
+    in_order = F.sort_array(F.collect_list("key"))
+    count, as_json, fenced = chosen.agg(F.count("*"), F.to_json(in_order), F.collect_set("_group")).first()
     if count == 0:
         return stored.withColumn("_slice", F.lit(0)), None
 
@@ -80,7 +82,9 @@ def _cut(
         F.lit(0),
         lambda passed, stride: F.when(key > F.get(fences, passed + stride - 1), passed + stride).otherwise(passed),
     )
-    return stored.withColumn("_slice", fences_below), fences
+    # The search is slow, and only the rows of a group with fences need it.
+    is_fenced = F.expr(f"_group in ({', '.join(map(str, fenced))})")
+    return stored.select("*", group_hash).withColumn("_slice", F.when(is_fenced, fences_below).otherwise(0)), fences
 
 
 def _add_earlier_slices(

@@ -131,4 +131,5 @@ def provider_series(mart: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
 def flagged_spikes(mart: DataFrame) -> DataFrame:
     """The flagged provider-days and their ratios, in date order."""
     flagged = mart.where("is_billing_spike").select(schemas.SPIKE_POINT.names)
-    return flagged.orderBy("claim_date", "provider_id", "spike_ratio")
+    # The last key lets the sort spread the copies of a much-loaded row over several tasks.
+    return flagged.orderBy("claim_date", "provider_id", "spike_ratio", F.spark_partition_id())

@@ -15,7 +15,7 @@ from claimtide.sources.bronze_table import BronzeTable
 from claimtide.sources.datasets import Dataset
 from claimtide.sources.lake import Lake
 from claimtide.sources.literals import literal_rows
-from claimtide.sources.scratch import materialize, new_workspace
+from claimtide.sources.scratch import new_workspace
 
 AUDITED_VERSION = 2
 AUDITED_MOMENT = datetime(2026, 4, 4, 12, tzinfo=UTC)
@@ -73,7 +73,7 @@ def bronze_correction_walkthrough(spark: SparkSession, data_dir: str) -> DataFra
 def correction_flag_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spike flags that the corrections would raise or clear, found without applying them."""
     data = Dataset(spark, data_dir)
-    totals = materialize(day_totals(clean_claims(data.claims, BILLING_COLUMNS)))
+    totals = day_totals(clean_claims(data.claims, BILLING_COLUMNS))
     return flag_changes(totals, claim_changes(data.claims, data.corrections))
 
 

@@ -45,7 +45,8 @@ def provider_daily_billing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_billing_with_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider-day beside its provider's lifetime figures."""
-    totals = _day_totals(spark, data_dir)
+    # The join would add this filter to one side only, and Spark shares an aggregation only between equal plans.
+    totals = _day_totals(spark, data_dir).where(F.col("provider_id").isNotNull())
     return gold.with_provider(gold.daily_billing(totals), gold.provider_dimension(totals))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtide import schemas
-from claimtide.operators.joins import look_up
+from claimtide.operators.joins import counted_look_up
 from claimtide.sources.commits import CHANGES, DATA, Commit, version_of
 from claimtide.sources.tables import Table
 
@@ -33,7 +33,7 @@ class BronzeTable(Table):
         if not updates:
             return rows
         applies = F.col("updated_in") >= F.col("last_version")
-        updated = look_up(rows, self._newest_amounts(updates), "claim_id", "left").withColumns(
+        updated = self._with_new_amount(rows, updates, "left").withColumns(
             {
                 "billed_amount": F.when(applies, F.col("new_amount")).otherwise(F.col("billed_amount")),
                 "last_version": F.greatest("updated_in", "last_version"),
@@ -52,8 +52,8 @@ class BronzeTable(Table):
 
     def amount_changes(self, old_version: int, new_version: int) -> DataFrame:
         """The rows of one version whose amount is different in a later one, with both amounts."""
-        amounts = self._newest_amounts(self.change_folders(old_version, new_version))
-        matched = look_up(self.read(old_version), amounts, "claim_id")
+        updates = self.change_folders(old_version, new_version)
+        matched = self._with_new_amount(self.read_traced(old_version), updates, "inner")
         return matched.where(~F.col("billed_amount").eqNullSafe(F.col("new_amount"))).select(
             "claim_id",
             "provider_id",
@@ -62,9 +62,12 @@ class BronzeTable(Table):
             F.col("new_amount").alias("new_billed_amount"),
         )
 
-    def _newest_amounts(self, folders: Collection[str]) -> DataFrame:
-        per_claim = self.scan(folders, schemas.CORRECTION).groupBy("claim_id")
-        return per_claim.agg(
+    def _with_new_amount(self, traced: DataFrame, updates: Collection[str], how: str) -> DataFrame:
+        """Join in the ``new_amount`` that some updates leave each claim with, and the version it was ``updated_in``."""
+        per_claim = self.scan(updates, schemas.CORRECTION).groupBy("claim_id")
+        amounts = per_claim.agg(
             F.max("written_in").alias("updated_in"),
             F.max_by("billed_amount", F.struct("written_in", "corrected_at", "correction_id")).alias("new_amount"),
         )
+        requests = self.count_changes(updates)
+        return counted_look_up(traced, amounts, "claim_id", how, at_most=requests, position=F.col("row_index"))

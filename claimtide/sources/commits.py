@@ -32,7 +32,8 @@ class Commit:
     """One version of a table.
 
     ``effective_at`` is the business time of a commit that has one. ``progress`` tells, per writer, how far into its
-    input the table has got; it is how a restarted writer avoids doing anything twice.
+    input the table has got; it is how a restarted writer avoids doing anything twice. ``changes_so_far`` counts the
+    rows of all change folders ever committed, which tells readers whether they may broadcast them.
     """
 
     version: int = NO_VERSION
@@ -43,6 +44,7 @@ class Commit:
     folders: Sequence[str] = ()
     progress: Mapping[str, int] = field(default_factory=dict)
     metrics: Mapping[str, int] = field(default_factory=dict)
+    changes_so_far: int = 0
 
     def folders_in(self, area: str) -> list[str]:
         """This version's folders under ``DATA`` or ``CHANGES``."""

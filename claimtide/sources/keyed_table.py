@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from claimtide import schemas
 from claimtide.operators.changes import candidates, effective, not_matching
+from claimtide.operators.joins import broadcast_if_few
 from claimtide.sources.commits import CHANGES, DATA
 from claimtide.sources.tables import Table
 
@@ -31,15 +32,16 @@ class KeyedTable(Table):
     def read(self, version: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The rows of a version, or only the ``candidates`` for the key columns that ``among`` has."""
         commit = self.commit_at(version)
+        merges = commit.folders_in(CHANGES)
         rows = self.scan(commit.folders_in(DATA)).select(self.schema.names)
-        changes = self.scan(commit.folders_in(CHANGES), self._change)
+        changes = self.scan(merges, self._change)
         if among is not None and commit.folders:
             rows, changes = candidates([rows, changes], among)
-        if not commit.folders_in(CHANGES):
+        if not merges:
             return rows
-        newest = changes.groupBy(self.key).agg(F.max_by("after", "written_in").alias("after"))
-        changed_rows = newest.where(F.col("after").isNotNull()).select("after.*")
-        return not_matching(rows, changes.select(self.key)).unionByName(changed_rows)
+        changed_keys = broadcast_if_few(changes.select(self.key), self.count_changes(merges))
+        changed_rows = self._net(changes, len(merges)).where(F.col("after").isNotNull()).select("after.*")
+        return not_matching(rows, changed_keys).unionByName(changed_rows)
 
     def merge(self, changes: DataFrame, based_on: int | None = None, progress: Mapping[str, int] | None = None) -> int:
         """Commit inserts, updates and deletes, at most one per key, and return how many had an effect.
@@ -55,9 +57,7 @@ class KeyedTable(Table):
     def changes(self, after: int, through: int | None = None) -> DataFrame:
         """The net change of every key between two versions; ``NO_VERSION`` is the empty table."""
         folders = self.change_folders(after, self.commit_at(through).version)
-        first, last = F.min_by("before", "written_in"), F.max_by("after", "written_in")
-        per_key = self.scan(folders, self._change).groupBy(self.key)
-        return effective(per_key.agg(first.alias("before"), last.alias("after")))
+        return effective(self._net(self.scan(folders, self._change), len(folders)))
 
     def fold_changes(self) -> int:
         """Rewrite the table with its merges applied, which makes reads plain scans again; return their number."""
@@ -66,3 +66,10 @@ class KeyedTable(Table):
             staged = self.stage(self.read(base.version).hint("rebalance"), based_on=base.version)
             self.commit("COMPACT", staged, replaces=base.folders)
         return len(merges)
+
+    def _net(self, changes: DataFrame, merges: int) -> DataFrame:
+        """Each key's row before the first and after the last of some merges. One merge has each key only once."""
+        if merges <= 1:
+            return changes.select(self._change.names)
+        first, last = F.min_by("before", "written_in"), F.max_by("after", "written_in")
+        return changes.groupBy(self.key).agg(first.alias("before"), last.alias("after"))

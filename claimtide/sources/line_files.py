@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 from claimtide.sources.folders import Folder
 from claimtide.sources.scratch import materialized
 
-_PART = r"(?:\A|/)part=(-?\d+)_(-?\d+)_([^/]*)/[^/]+\z"
+_PART = r"\Apart=(-?\d+)_(-?\d+)_([^/]*)/"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -105,10 +105,13 @@ def _lines(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path
 
 def _file_name() -> Column:
     """A restored file's original name; for any other file, its path below the folder that was read."""
-    path = F.col("_path")
-    escaped = F.when(path.rlike(_PART), F.translate(_part_field(3), "~", "%"))
-    return F.url_decode(escaped.otherwise(F.replace(path, F.lit("+"), F.lit("%2B"))))
+    escaped = F.when(_from_last_folder().rlike(_PART), F.replace(_part_field(3), F.lit("~"), F.lit("%")))
+    return F.url_decode(escaped.otherwise(F.replace("_path", F.lit("+"), F.lit("%2B"))))
 
 
 def _part_field(position: int) -> Column:
-    return F.regexp_extract("_path", _PART, position)
+    return F.regexp_extract(_from_last_folder(), _PART, position)
+
+
+def _from_last_folder() -> Column:
+    return F.substring_index("_path", "/", -2)

@@ -146,6 +146,13 @@ class Table:
         named = {folder for commit in commits for folder in commit.folders_in(CHANGES)}
         return sorted(named.difference(self.commit_at(after).folders))
 
+    def count_changes(self, folders: Collection[str]) -> int:
+        """At most how many rows some committed change folders hold, from two commit records."""
+        if not folders:
+            return 0
+        first, last = min(map(version_of, folders)), max(map(version_of, folders))
+        return self.commit_at(last).changes_so_far - self.commit_at(first - 1).changes_so_far
+
     def unused_folders(self, keep_versions: int) -> list[str]:
         """The written folders that none of the newest ``keep_versions`` versions needs, as full paths.
 
@@ -241,6 +248,7 @@ class Table:
                 folders=[folder for folder in base.folders if folder not in replaced] + staged.folders,
                 progress={**base.progress, **(progress or {})},
                 metrics={"rows_written": staged.row_count, **(metrics or {})},
+                changes_so_far=base.changes_so_far + (staged.row_count if has_changes else 0),
             )
             try:
                 self.commits.add(commit)

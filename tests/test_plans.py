@@ -1,15 +1,17 @@
 """The physical plans have the shape that large data needs."""
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from claimtide.operators import bronze, changes, gold, serving
+from claimtide import schemas
+from claimtide.operators import bronze, changes, gold, joins, serving, silver
 from claimtide.operators.joins import look_up
-from claimtide.queries import fraud, lakehouse, layout, pricing, quality
+from claimtide.queries import fraud, history, lakehouse, layout, pricing, quality
 from claimtide.sources.datasets import Dataset
-from tests.helpers import final_plan, rows, settings
+from tests.helpers import claim, expected, final_plan, frame, rows, settings
 
 # Makes a few megabytes behave like terabytes: nothing is broadcast, and a partition is soon too large.
 AT_SCALE = {
@@ -34,6 +36,10 @@ def test_silver_is_shuffled_once_for_two_readers(spark, sample_dir, query):
     assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
 
 
+def test_days_and_providers_come_from_one_aggregation_of_the_claims(spark, sample_dir):
+    assert final_plan(lakehouse.daily_billing_with_provider(spark, sample_dir)).count("partial_sum(billed_amount") == 1
+
+
 def test_the_provider_dimension_is_broadcast_only_while_it_is_small(spark, sample_dir):
     assert "BroadcastHashJoin" in final_plan(lakehouse.daily_billing_with_provider(spark, sample_dir))
     with settings(spark, AT_SCALE):
@@ -83,3 +89,38 @@ def test_a_lookup_splits_the_hot_key_where_a_plain_join_would_not(spark):
     with settings(spark, AT_SCALE):
         assert "skew=true" in final_plan(look_up(facts, summary, "key"))
         assert "skew=true" not in final_plan(facts.join(summary, "key"))
+
+
+@pytest.fixture
+def hot_bronze(spark, lake):
+    """A bronze table that is nothing but 40,000 copies of one row."""
+    copies = frame(spark, [claim()]).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(40_000)))).drop("copy")
+    lake.bronze.append(bronze.with_submitted_date(copies))
+    return lake.bronze
+
+
+def rows_per_task(spark, result):
+    """The rows in each of 200 partitions, when Spark neither broadcasts by itself nor merges or splits them."""
+    with settings(spark, AT_SCALE | {"spark.sql.shuffle.partitions": "200", "spark.sql.adaptive.enabled": "false"}):
+        return [count for _, count in rows(result.groupBy(F.spark_partition_id()).count())]
+
+
+def test_many_corrections_are_joined_in_without_a_hot_task(spark, hot_bronze, monkeypatch):
+    hot_bronze.set_amounts(frame(spark, [(1, "c1", 5.0, datetime(2026, 4, 1))], schemas.CORRECTION))
+    assert "BroadcastHashJoin" in final_plan(hot_bronze.read().limit(1))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    tasks = rows_per_task(spark, hot_bronze.read().where("billed_amount = 5"))
+    assert sum(tasks) == 40_000 and max(tasks) <= 2 * 40_000 / joins.SALTS
+    assert "PartitionFilters: [isnull(submitted_date" in final_plan(hot_bronze.read().where("submitted_date is null"))
+
+
+def test_the_copies_of_a_claim_are_rejected_without_a_hot_task(spark, hot_bronze):
+    tasks = rows_per_task(spark, silver.rejected_rows(hot_bronze.read_traced(), hot_rows=1000))
+    assert sum(tasks) == 39_999 and max(tasks) < 1000
+
+
+@pytest.mark.parametrize("name", ["bronze_commit_history", "bronze_version_diff", "correction_flag_impact"])
+def test_corrections_give_the_same_rows_when_they_are_too_many_to_broadcast(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    with settings(spark, AT_SCALE):
+        assert rows(getattr(history, name)(spark, awkward_dir)) == expected(awkward_dir, name)
