@@ -53,8 +53,12 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    """A parameter is annotated with its type and its help. It is positional unless it has a default."""
+    """A parameter is annotated with its type and its help.
+
+    It is positional unless it has a default, and a positional one may be left out if it can be ``None``.
+    """
     kind, help_text = get_args(parameter.annotation)
+    may_be_none = type(None) in get_args(kind)
     if get_origin(kind) is Literal:
         how = {"choices": get_args(kind)}
     elif kind is bool:
@@ -64,7 +68,7 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
         how = {"type": _utc_time if kind is datetime else kind}
 
     if parameter.default is parameter.empty:
-        parser.add_argument(parameter.name, help=help_text, **how)
+        parser.add_argument(parameter.name, nargs="?" if may_be_none else None, help=help_text, **how)
     else:
         help_text += f" (default: {parameter.default})" if parameter.default else ""
         parser.add_argument(f"--{parameter.name.replace('_', '-')}", default=parameter.default, help=help_text, **how)

@@ -136,17 +136,19 @@ def build(lake: Lake, source: Annotated[str | None, "claim files to append to br
 
 def merge(
     lake: Lake,
-    source: ClaimFiles,
-    restart: Annotated[bool, "first rewrite both tables from bronze, as is needed after corrections"] = False,
+    source: Annotated[str | None, "claim files to append to bronze and merge"],
+    restart: Annotated[bool, "first rewrite both tables from bronze, to take in what was only ingested"] = False,
 ) -> None:
-    """Append claim files to bronze, and merge them into the incrementally kept silver and daily tables."""
+    """Merge new claim files and bronze's new corrections into the incrementally kept silver and daily tables."""
     if restart:
         incremental.start_silver(lake, lake.bronze.read())
         incremental.start_daily(lake)
     else:
         incremental.start_if_new(lake, lake.bronze.read())
-    ingest_files(source, lake.bronze)
-    incremental.merge_into_silver(lake, rows_from_lines(read_lines(lake.spark, source)))
+    if source:
+        ingest_files(source, lake.bronze)
+        incremental.merge_into_silver(lake, rows_from_lines(read_lines(lake.spark, source)))
+    incremental.follow_corrections(lake)
     incremental.refresh_daily(lake)
 
 
@@ -163,12 +165,13 @@ def freshness(
     at: Annotated[datetime | None, "an ISO time to grade it at instead of now"] = None,
 ) -> None:
     """Grade the age of a source's newest row, and fail if it is stale."""
-    checked_at = [at or datetime.now(UTC)]
+    checked_at = at or datetime.now(UTC)
     if source == "bronze":
-        grade = gates.BRONZE_FRESHNESS.grade(lake.bronze.read(), parse_time(F.col("submitted_at")), checked_at)
+        limits, rows, time = gates.BRONZE_FRESHNESS, lake.bronze.read(), parse_time(F.col("submitted_at"))
     else:
-        grade = gates.SERVING_FRESHNESS.grade(lake.serving.read(), F.col("claim_date"), checked_at)
-    found = grade.first()
+        limits, rows, time = gates.SERVING_FRESHNESS, lake.serving.read(), F.col("claim_date")
+    # Later times don't count, or a single future-dated row would keep the source fresh for ever.
+    found = limits.grade(rows, F.when(time <= F.lit(checked_at), time), [checked_at]).first()
     print(json.dumps({"source": source, "age_hours": found.age_hours, "status": found.status}))
     if found.status == "error":
         raise StaleSource(f"{source} is stale")

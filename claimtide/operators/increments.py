@@ -50,6 +50,19 @@ def winning_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return offers.where(before.isNull() | (precedence(after) > precedence(before)))
 
 
+def corrected_changes(stored: DataFrame, corrected: DataFrame) -> DataFrame:
+    """The state rows of corrected claims in place of the stored ones, whichever amount is the greater.
+
+    A correction never changes a time. So a stored row with a later time is one that bronze doesn't have yet, and stays.
+    """
+
+    def time(side: str) -> Column:
+        return F.struct(F.col(f"{side}.raw.submitted_at"))
+
+    offers = paired(stored, corrected, ["claim_id"], how="right")
+    return offers.where(time("after") >= time("before"))
+
+
 def live_changes(changes: DataFrame) -> DataFrame:
     """State changes as readers of silver see them: a deleted claim has no row."""
     return changes.withColumns({side: F.when(~F.col(side)["is_deleted"], F.col(side)) for side in ("before", "after")})

@@ -5,17 +5,20 @@ grows with the increment, not with the tables.
 """
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
 from claimtide.operators import gold, increments
-from claimtide.sources.commits import NO_VERSION
+from claimtide.sources.commits import CHANGES, NO_VERSION, version_of
 from claimtide.sources.lake import Lake
 from claimtide.sources.scratch import materialized
 
 log = logging.getLogger(__name__)
 
+# Progress marks: the silver version that daily billing reflects, and the bronze version whose corrections silver does.
 _SILVER_VERSION = "silver"
+_BRONZE_VERSION = "bronze"
 
 
 def start_silver(lake: Lake, bronze: DataFrame) -> None:
@@ -28,20 +31,39 @@ def read_silver(lake: Lake, version: int | None = None) -> DataFrame:
     return increments.live_claims(lake.merged_silver.read(version))
 
 
-def merge_into_silver(lake: Lake, raw: DataFrame) -> int:
+def merge_into_silver(lake: Lake, raw: DataFrame, progress: Mapping[str, int] | None = None) -> int:
     """Let newly arrived raw rows compete with the stored ones; return the number of claims that they win.
 
-    The outcome doesn't depend on how rows are cut into increments, on their order, or on repeats.
+    The outcome doesn't depend on how rows are cut into increments, on their order, or on repeats. A repeat would
+    only undo a correction made since, so an increment is passed over if the table has already reached ``progress``.
     """
     table = lake.merged_silver
+    if table.has_reached(progress):
+        return 0
     with materialized(increments.silver_state(raw)) as incoming:
         version = table.latest().version
         stored = table.read(version, among=incoming.select("claim_id"))
-        changed = table.merge(increments.winning_changes(stored, incoming), based_on=version)
+        changed = table.merge(increments.winning_changes(stored, incoming), version, progress)
     log.info("Merged %d claims into %s", changed, table.path)
     return changed
 
 
+def follow_corrections(lake: Lake) -> int:
+    """Clean the claims again that were corrected in bronze since the last call; return how many change in silver."""
+    table, bronze = lake.merged_silver, lake.bronze.latest()
+    base = table.latest()
+    followed = base.progress.get(_BRONZE_VERSION, NO_VERSION)
+    updates = [folder for folder in bronze.folders_in(CHANGES) if version_of(folder) > followed]
+    if not updates:
+        return 0
+    with materialized(increments.silver_state(lake.bronze.corrected_claims(updates, bronze.version))) as corrected:
+        stored = table.read(base.version, among=corrected.select("claim_id"))
+        changes = increments.corrected_changes(stored, corrected)
+        changed = table.merge(changes, base.version, {_BRONZE_VERSION: bronze.version})
+    log.info("Corrected %d claims in %s", changed, table.path)
+    return changed
+
+
 def start_daily(lake: Lake) -> None:
     """Write the daily billing table from all of the silver table."""
     version = lake.merged_silver.latest().version

@@ -37,7 +37,7 @@ def append_together(outputs: Mapping[Table, DataFrame], progress: Mapping[str, i
 
     The tables commit in the order given. One that has already reached ``progress`` gets nothing.
     """
-    due = {table: rows for table, rows in outputs.items() if not (progress and table.latest().has_reached(progress))}
+    due = {table: rows for table, rows in outputs.items() if not table.has_reached(progress)}
     counts = dict.fromkeys(outputs, 0)
     for table, staged in _stage_all(due).items():
         table.commit("APPEND", staged, progress=progress)

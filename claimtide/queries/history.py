@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from claimtide import schemas
 from claimtide.operators.bronze import with_submitted_date
+from claimtide.operators.changes import change_report
 from claimtide.operators.corrections import claim_changes, flag_changes
 from claimtide.operators.gold import day_totals
 from claimtide.operators.silver import BILLING_COLUMNS, clean_claims
+from claimtide.plans import incremental
 from claimtide.plans.corrections import apply_corrections, correction_history, walk_through_correction
+from claimtide.plans.parallel import side_by_side
 from claimtide.sources.bronze_table import BronzeTable
 from claimtide.sources.datasets import Dataset
 from claimtide.sources.lake import Lake
@@ -77,6 +80,20 @@ def correction_flag_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_changes(totals, claim_changes(data.claims, data.corrections))
 
 
+def gold_correction_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The provider-days inserted, updated and deleted when merged silver and daily billing follow the corrections."""
+    data, lake = Dataset(spark, data_dir), Lake.fresh(spark)
+
+    def correct_bronze() -> None:
+        lake.bronze.overwrite(with_submitted_date(data.claims))
+        apply_corrections(lake.bronze, data.corrections)
+
+    side_by_side(spark, correct_bronze, lambda: incremental.start_if_new(lake, data.claims))
+    incremental.follow_corrections(lake)
+    incremental.refresh_daily(lake)
+    return change_report(lake.merged_daily.changes(after=0), schemas.DAILY_BILLING.names)
+
+
 def _corrected_table(spark: SparkSession, data_dir: str) -> BronzeTable:
     """All claims as version 0, and each day's corrections as a further version."""
     data = Dataset(spark, data_dir)

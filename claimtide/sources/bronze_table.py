@@ -50,6 +50,10 @@ class BronzeTable(Table):
         """Commit corrections as one update. All rows of a ``claim_id`` get the amount that was requested last."""
         return self.commit("UPDATE", self.stage_changes(requests.to(schemas.CORRECTION)))
 
+    def corrected_claims(self, updates: Collection[str], version: int | None = None) -> DataFrame:
+        """All rows that a version has of the claims that some change folders name."""
+        return self._with_new_amount(self.read_traced(version), updates, "inner").select(self.schema.names)
+
     def amount_changes(self, old_version: int, new_version: int) -> DataFrame:
         """The rows of one version whose amount is different in a later one, with both amounts."""
         updates = self.change_folders(old_version, new_version)

@@ -50,10 +50,6 @@ class Commit:
         """This version's folders under ``DATA`` or ``CHANGES``."""
         return [folder for folder in self.folders if area_of(folder) == area]
 
-    def has_reached(self, progress: Mapping[str, int]) -> bool:
-        """Whether the work that ``progress`` marks is already in this version."""
-        return all(writer in self.progress and self.progress[writer] >= mark for writer, mark in progress.items())
-
 
 class CommitRecords:
     """The folder of a table's commit records."""

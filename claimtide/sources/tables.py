@@ -121,6 +121,13 @@ class Table:
         """Whether anything was ever committed."""
         return self.commits.newest_version() != NO_VERSION
 
+    def has_reached(self, progress: Mapping[str, int] | None) -> bool:
+        """Whether the work that ``progress`` marks is already committed. Unmarked work never is."""
+        if not progress:
+            return False
+        done = self.latest().progress
+        return all(writer in done and done[writer] >= mark for writer, mark in progress.items())
+
     def latest(self) -> Commit:
         """The newest commit."""
         return self.commit_at(None)
@@ -171,7 +178,7 @@ class Table:
 
     def append(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> int:
         """Add rows and return their number. Does nothing if the table has already reached ``progress``."""
-        if progress and self.latest().has_reached(progress):
+        if self.has_reached(progress):
             return 0
         staged = self.stage_arranged(rows)
         self.commit("APPEND", staged, progress=progress)

@@ -26,10 +26,11 @@ def start_bronze_ingest(
 def start_silver_upsert(
     messages: DataFrame, lake: Lake, checkpoint: str, interval: str | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
-    """Merge each batch into the silver table. A repeated batch wins nothing, so it needs no progress mark."""
+    """Merge each batch into the silver table, along with the corrections that bronze has had since the last."""
 
-    def merge(raw: DataFrame, _progress: Mapping[str, int]) -> None:
-        incremental.merge_into_silver(lake, raw)
+    def merge(raw: DataFrame, progress: Mapping[str, int]) -> None:
+        incremental.merge_into_silver(lake, raw, progress)
+        incremental.follow_corrections(lake)
 
     return start(rows_from_messages(messages), merge, checkpoint, interval)
 
@@ -37,10 +38,11 @@ def start_silver_upsert(
 def start_daily_billing(
     messages: DataFrame, lake: Lake, checkpoint: str, interval: str | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
-    """Merge each batch into the silver table and restate the provider-days that this changes."""
+    """Keep silver current like :func:`start_silver_upsert`, and restate the provider-days that this changes."""
 
-    def merge(raw: DataFrame, _progress: Mapping[str, int]) -> None:
-        incremental.merge_into_silver(lake, raw)
+    def merge(raw: DataFrame, progress: Mapping[str, int]) -> None:
+        incremental.merge_into_silver(lake, raw, progress)
+        incremental.follow_corrections(lake)
         incremental.refresh_daily(lake)
 
     return start(rows_from_messages(messages), merge, checkpoint, interval)

@@ -67,6 +67,20 @@ def test_merged_tables_take_corrections_when_they_are_restarted(spark, run, lake
     assert rows(lake.merged_daily.read(), "total_billed") == [(7,), (10,), (20,), (100,)]
 
 
+def test_merged_tables_follow_a_correction_once(spark, run, lake, landing, tmp_path):
+    frame(spark, [(1, "b", 20.0, datetime(2026, 2, 1))], schemas.CORRECTION).write.parquet(str(tmp_path / "requests"))
+    assert [run("merge", lake.root, landing), run("correct", lake.root, tmp_path / "requests")] == [0, 0]
+    assert [run("merge", lake.root) for _ in range(2)] == [0, 0]
+    assert rows(lake.merged_daily.read(), "total_billed") == [(10,), (20,), (100,)]
+    assert lake.merged_silver.latest().version == lake.merged_daily.latest().version == 2
+
+
+def test_a_future_dated_claim_does_not_keep_bronze_fresh(run, lake, tmp_path):
+    (tmp_path / "claims.jsonl").write_text("\n".join(json.dumps(claim(at=at)) for at in ("2026-01-01", "2099-01-01")))
+    assert run("ingest", lake.root, tmp_path / "claims.jsonl") == 0
+    assert [run("freshness", lake.root, "bronze", "--at", at) for at in ("2026-01-02", "2026-01-09")] == [0, 1]
+
+
 def test_sql_reads_the_tables_by_name(spark, run, lake, landing, tmp_path):
     statement = "select count(*), sum(total_claims) from silver_claims join dim_providers using (provider_id)"
     assert run("build", lake.root, "--source", landing) == 0

@@ -2,13 +2,14 @@
 
 import random
 import time
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from claimtide import schemas
-from claimtide.operators.bronze import rows_from_lines
+from claimtide.operators.bronze import rows_from_lines, with_submitted_date
 from claimtide.operators.serving import load_log_by_name
 from claimtide.plans import incremental
 from claimtide.sources.datasets import Dataset
@@ -131,3 +132,15 @@ def test_merging_the_same_files_again_changes_nothing(lake, data, awkward_dir):
         changed.append((merged, incremental.refresh_daily(lake)))
     assert min(changed[0]) > 0 and changed[1] == (0, 0)
     assert rows(lake.merged_daily.read(), *schemas.DAILY_BILLING.names) == expected(awkward_dir, "landing_to_gold_run")
+
+
+def test_a_correction_does_not_undo_a_revision_that_bronze_lacks(spark, lake):
+    landed = [claim("revised"), claim("lowered"), claim("undated", at=None)]
+    lake.bronze.append(with_submitted_date(frame(spark, landed)))
+    incremental.start_silver(lake, lake.bronze.read())
+    incremental.merge_into_silver(lake, frame(spark, [claim("revised", 7.0, "2026-01-09")]))
+    requests = [(number, row["claim_id"], 5.0, datetime(2026, 2, 1)) for number, row in enumerate(landed)]
+    lake.bronze.set_amounts(frame(spark, requests, schemas.CORRECTION))
+    assert [incremental.follow_corrections(lake) for _ in range(2)] == [2, 0]
+    found = rows(incremental.read_silver(lake), "claim_id", "billed_amount")
+    assert found == [("lowered", 5), ("revised", 7), ("undated", 5)]
