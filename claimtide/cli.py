@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from claimtide.commands import COMMANDS, StaleSource, UsageError
 from claimtide.plans.daily import GateClosed
 from claimtide.plans.gates import ChecksFailed
-from claimtide.session import build_session
+from claimtide.runtime.session import build_session
 from claimtide.sources.lake import Lake
 
 log = logging.getLogger("claimtide")

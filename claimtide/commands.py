@@ -23,7 +23,7 @@ from claimtide.sources.csv_export import CsvExport
 from claimtide.sources.keyed_table import KeyedTable
 from claimtide.sources.lake import Lake
 from claimtide.sources.line_files import read_lines
-from claimtide.sources.synthetic import Population, invent_claims
+from claimtide.sources.synthetic import Population, invent_claims, procedure_catalog
 from claimtide.sources.topics import open_topic
 from claimtide.streaming import autoload, claims, watches
 from claimtide.streaming.batches import DEFAULT_INTERVAL, UNTIL_DRAINED
@@ -56,10 +56,13 @@ def generate(
     count: Annotated[int, "the number of claims"] = Population.claims,
     providers: Annotated[int, "the number of providers"] = Population.providers,
     seed: Annotated[int, "the same seed gives the same claims"] = Population.seed,
+    catalog: Annotated[str | None, "a new folder for the matching price catalog, as Parquet"] = None,
 ) -> None:
     """Write invented claims with planted fraud as JSON-lines files, and show the planted providers."""
     invented = invent_claims(spark, Population(claims=count, providers=providers, seed=seed))
     invented.select(schemas.CLAIM.names).write.json(folder)
+    if catalog:
+        procedure_catalog(spark).write.parquet(catalog)
     _show(invented.where("is_inflated").groupBy("provider_id").agg(F.count("*").alias("inflated_claims")))
 
 

@@ -34,10 +34,12 @@ def with_object(rows: DataFrame, text: Column, shape: DataType) -> DataFrame:
     """Add ``object``: ``text`` read as ``shape``, or null unless the text is exactly one valid JSON object.
 
     ``from_json`` stops after the first value and ignores whatever follows it. So the text is parsed as the first
-    of two items in an envelope, where anything that follows is a syntax error or a surplus item.
+    of two items in an envelope, where anything that follows is a syntax error or a surplus item. A text could
+    close that list itself, so one with a bracket must also be valid as an object's member, where that is an error.
     """
+    closes_list = text.contains("]") & F.json_object_keys(F.concat(F.lit('{"member":'), text, F.lit("}"))).isNull()
     envelope = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit(",null]}")),
+        F.when(~closes_list, F.concat(F.lit('{"items":['), text, F.lit(",null]}"))),
         schemas.columns(items=ArrayType(shape), broken=schemas.TEXT),
         _STRICT_JSON,
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from claimtide.models.metrics import median_absolute_error
 from claimtide.operators.joins import counted_look_up
-from claimtide.sources.scratch import materialize
+from claimtide.runtime.scratch import materialize
 
 log = logging.getLogger(__name__)
 

@@ -17,7 +17,7 @@ from claimtide.functions.times import utc_date
 from claimtide.models.metrics import roc_auc
 from claimtide.operators.evaluation import final_verdicts
 from claimtide.operators.joins import look_up
-from claimtide.sources.scratch import materialize
+from claimtide.runtime.scratch import materialize
 
 log = logging.getLogger(__name__)
 

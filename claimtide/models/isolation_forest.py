@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from claimtide.functions.money import fraction
 from claimtide.operators.gold import DAY_KEY, by_date
 from claimtide.operators.ordering import SLICE_ROWS, running_totals
-from claimtide.sources.scratch import materialize
+from claimtide.runtime.scratch import materialize
 
 # This is the only code that runs in Python workers. Sent by value, it needs no installation there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtide.functions.money import fraction, mean_amount
-from claimtide.sources.scratch import materialize
+from claimtide.runtime.scratch import materialize
 
 GROUPS = 8
 MIN_CLAIMS = 20

@@ -8,7 +8,7 @@ from claimtide.operators import gold, increments
 from claimtide.operators.changes import paired
 from claimtide.operators.joins import counted_look_up
 from claimtide.operators.silver import BILLING_COLUMNS, clean_claims
-from claimtide.sources.scratch import materialize
+from claimtide.runtime.scratch import materialize
 
 
 def daily_effects(bronze: DataFrame, requests: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtide.operators.joins import look_up
-from claimtide.sources.scratch import materialize
+from claimtide.runtime.scratch import materialize
 
 # A patient id seen at more providers than this is a placeholder, not a person.
 PLACEHOLDER_PROVIDERS = 50

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from claimtide.sources.scratch import materialize
+from claimtide.runtime.scratch import materialize
 
 # About how many rows of a large group one task gets at a time.
 SLICE_ROWS = 100_000

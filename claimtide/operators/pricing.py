@@ -11,7 +11,7 @@ from claimtide import schemas
 from claimtide.functions.money import exceeds, fraction
 from claimtide.operators.joins import look_up
 from claimtide.operators.ordering import SLICE_ROWS, running_totals
-from claimtide.sources.scratch import materialize
+from claimtide.runtime.scratch import materialize
 
 # An amount is an outlier if it lies more than this many standard deviations above the mean.
 OUTLIER_DEVIATIONS = 3

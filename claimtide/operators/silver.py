@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from claimtide import schemas
 from claimtide.functions.times import parse_time
 from claimtide.operators.joins import salted_join
-from claimtide.sources.scratch import materialize
+from claimtide.runtime.scratch import materialize
 
 # A claim's raw rows compete on these columns in turn; the greatest wins and nulls lose. The time is
 # compared as text. The other columns only break ties, so that the order of the input never matters.

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from claimtide import schemas
 from claimtide.functions.times import utc_date
 from claimtide.operators import bronze, corrections
-from claimtide.plans.parallel import side_by_side
+from claimtide.runtime.literals import literal_rows
+from claimtide.runtime.parallel import side_by_side
+from claimtide.runtime.scratch import materialized
 from claimtide.sources.bronze_table import BronzeTable
 from claimtide.sources.line_files import read_lines
-from claimtide.sources.literals import literal_rows
-from claimtide.sources.scratch import materialized
 
 log = logging.getLogger(__name__)
 

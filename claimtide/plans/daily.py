@@ -10,9 +10,9 @@ from pyspark.sql.types import IntegerType
 
 from claimtide import schemas
 from claimtide.plans import gates, lakehouse, serving
-from claimtide.sources.folders import Folder
+from claimtide.runtime.folders import Folder
+from claimtide.runtime.literals import literal_rows
 from claimtide.sources.lake import Lake
-from claimtide.sources.literals import literal_rows
 
 log = logging.getLogger(__name__)
 

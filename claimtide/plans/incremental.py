@@ -10,9 +10,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from claimtide.operators import gold, increments
-from claimtide.sources.commits import CHANGES, NO_VERSION, version_of
+from claimtide.runtime.scratch import materialized
+from claimtide.sources.commits import NO_VERSION
 from claimtide.sources.lake import Lake
-from claimtide.sources.scratch import materialized
 
 log = logging.getLogger(__name__)
 
@@ -52,8 +52,7 @@ def follow_corrections(lake: Lake) -> int:
     """Clean the claims again that were corrected in bronze since the last call; return how many change in silver."""
     table, bronze = lake.merged_silver, lake.bronze.latest()
     base = table.latest()
-    followed = base.progress.get(_BRONZE_VERSION, NO_VERSION)
-    updates = [folder for folder in bronze.folders_in(CHANGES) if version_of(folder) > followed]
+    updates = bronze.changes_after(base.progress.get(_BRONZE_VERSION, NO_VERSION))
     if not updates:
         return 0
     with materialized(increments.silver_state(lake.bronze.corrected_claims(updates, bronze.version))) as corrected:

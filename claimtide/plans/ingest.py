@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from claimtide.operators import bronze
+from claimtide.runtime.scratch import materialize
 from claimtide.sources.line_files import numbered, read_lines
-from claimtide.sources.scratch import materialize
 from claimtide.sources.tables import Table
 from claimtide.sources.topics import Topic
 

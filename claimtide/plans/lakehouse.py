@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from claimtide.operators import gold, silver
 from claimtide.plans.ingest import ingest_files
-from claimtide.plans.parallel import overwrite_together
+from claimtide.plans.outputs import overwrite_together
+from claimtide.runtime.scratch import materialized
 from claimtide.sources.lake import Lake
-from claimtide.sources.scratch import materialized
 
 log = logging.getLogger(__name__)
 

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtide import schemas
+from claimtide.runtime.literals import literal_rows
 from claimtide.sources.bronze_table import BronzeTable
 from claimtide.sources.commits import DATA, partition_of
-from claimtide.sources.literals import literal_rows
 from claimtide.sources.tables import Table
 
 log = logging.getLogger(__name__)

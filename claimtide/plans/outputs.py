@@ -1,28 +1,13 @@
-"""Running independent Spark jobs at the same time."""
+"""Writing all tables of a job before any of them is committed."""
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping
 from functools import partial
-from typing import Any
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from claimtide.runtime.parallel import side_by_side
 from claimtide.sources.tables import Staged, Table
 
-_MAX_JOBS = 8
-
-
-def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
-    """Run jobs that don't depend on each other and return their results in order.
-
-    One job's tasks fill the cores that another leaves idle while it plans, commits, or waits for its last task. The
-    jobs belong to the caller's job group, and all have ended by the time the first one's error is raised.
-    """
-    with ThreadPoolExecutor(_MAX_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-    return [job.result() for job in running]
-
 
 def overwrite_together(outputs: Mapping[Table, DataFrame]) -> dict[Table, int]:
     """Replace the rows of several tables and return their numbers. If any write fails, no table changes."""

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from claimtide.operators import serving
 from claimtide.operators.gold import DAY_KEY
-from claimtide.plans.parallel import append_together, overwrite_together
+from claimtide.plans.outputs import append_together, overwrite_together
+from claimtide.runtime.scratch import materialized
 from claimtide.sources.lake import Lake
 from claimtide.sources.line_files import numbered, read_lines
-from claimtide.sources.scratch import materialized
 
 log = logging.getLogger(__name__)
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from claimtide.operators import duplicates, evaluation, gold, investigation, networks, pricing, spike_rules
 from claimtide.operators.silver import BILLING_COLUMNS, PRICING_COLUMNS, clean_claims
+from claimtide.runtime.scratch import materialize
 from claimtide.sources.datasets import Dataset
-from claimtide.sources.scratch import materialize
 
 
 def flagged_providers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,12 +13,12 @@ from claimtide.operators.gold import day_totals
 from claimtide.operators.silver import BILLING_COLUMNS, clean_claims
 from claimtide.plans import incremental
 from claimtide.plans.corrections import apply_corrections, correction_history, walk_through_correction
-from claimtide.plans.parallel import side_by_side
+from claimtide.runtime.literals import literal_rows
+from claimtide.runtime.parallel import side_by_side
+from claimtide.runtime.scratch import new_workspace
 from claimtide.sources.bronze_table import BronzeTable
 from claimtide.sources.datasets import Dataset
 from claimtide.sources.lake import Lake
-from claimtide.sources.literals import literal_rows
-from claimtide.sources.scratch import new_workspace
 
 AUDITED_VERSION = 2
 AUDITED_MOMENT = datetime(2026, 4, 4, 12, tzinfo=UTC)

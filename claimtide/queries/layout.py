@@ -12,10 +12,10 @@ from claimtide.operators import layout
 from claimtide.operators.bronze import rows_from_lines, with_submitted_date
 from claimtide.operators.checks import value_counts
 from claimtide.plans import maintenance
-from claimtide.plans.parallel import side_by_side
+from claimtide.runtime.parallel import side_by_side
+from claimtide.runtime.scratch import materialized, new_workspace
 from claimtide.sources.bronze_table import BronzeTable
 from claimtide.sources.datasets import Dataset
-from claimtide.sources.scratch import materialized, new_workspace
 
 FIRST_DATE = date(2026, 3, 1)
 LAST_DATE = date(2026, 3, 7)

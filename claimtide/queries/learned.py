@@ -8,8 +8,8 @@ from claimtide.models import expected_amount, inflation, isolation_forest, peer_
 from claimtide.operators import evaluation
 from claimtide.operators.gold import daily_billing_from_bronze
 from claimtide.operators.silver import PRICING_COLUMNS, clean_claims
+from claimtide.runtime.scratch import materialize
 from claimtide.sources.datasets import Dataset
-from claimtide.sources.scratch import materialize
 
 TEST_VERDICTS_FROM = date(2026, 3, 15)
 PREDICT_AMOUNTS_FROM = datetime(2026, 3, 1, tzinfo=UTC)

@@ -14,9 +14,9 @@ from claimtide.operators.serving import (
     staged_rows,
 )
 from claimtide.plans import daily, gates, serving
+from claimtide.runtime.scratch import materialize
 from claimtide.sources.datasets import Dataset
 from claimtide.sources.lake import Lake
-from claimtide.sources.scratch import materialize
 
 
 def gold_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

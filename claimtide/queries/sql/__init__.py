@@ -1,20 +1,29 @@
 """The queries stated a second time, in plain DuckDB SQL over the input tables.
 
-The tests compare each query with its statement here. The SQL is written for clarity, not for scale, and shares
-nothing with the Spark code. In a file, ``$name`` stands for the content of ``name.sql`` in parentheses.
+Each query module has a folder here, and ``shared`` holds building blocks. The tests compare each query with its
+statement. The SQL is written for clarity, not for scale, and shares nothing with the Spark code. In a file, ``$name``
+stands for the content of ``name.sql`` in parentheses.
 """
 
+from functools import cache
 from importlib import resources
+from importlib.resources.abc import Traversable
 from string import Template
 
 
 def names() -> list[str]:
     """What there is a file for: queries, and the building blocks that they share."""
-    files = resources.files(__name__).iterdir()
-    return sorted(file.name.removesuffix(".sql") for file in files if file.name.endswith(".sql"))
+    return sorted(_files())
 
 
 def statement(name: str) -> str:
     """The self-contained SQL for a name."""
-    text = Template(resources.files(__name__).joinpath(f"{name}.sql").read_text())
+    text = Template(_files()[name].read_text())
     return text.substitute({part: f"(\n{statement(part)})" for part in text.get_identifiers()})
+
+
+@cache
+def _files() -> dict[str, Traversable]:
+    folders = [entry for entry in resources.files(__name__).iterdir() if entry.is_dir()]
+    files = [file for folder in folders for file in folder.iterdir() if file.name.endswith(".sql")]
+    return {file.name.removesuffix(".sql"): file for file in files}

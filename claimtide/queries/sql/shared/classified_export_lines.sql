@@ -3,7 +3,7 @@ with split as (
     select
         *,
         list_transform(
-            regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
+            regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|"[^"]*|[^,]*),', 1),
             lambda field: nullif(if(field like '"%"', replace(field[2:-2], '""', '"'), field), '')
         ) as fields,
         fields[2] as time_text

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimtide.sources.folders import ScratchFolder
+from claimtide.runtime.folders import ScratchFolder
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -28,8 +28,7 @@ class BronzeTable(Table):
         rows = self.scan(folders).withColumnRenamed("written_in", "last_version")
 
         # An update doesn't reach rows that were written after it. Once all are rewritten, it costs readers nothing.
-        oldest = min(map(version_of, folders), default=0)
-        updates = [folder for folder in commit.folders_in(CHANGES) if version_of(folder) >= oldest]
+        updates = commit.changes_after(min(map(version_of, folders), default=0) - 1)
         if not updates:
             return rows
         applies = F.col("updated_in") >= F.col("last_version")
@@ -56,7 +55,8 @@ class BronzeTable(Table):
 
     def amount_changes(self, old_version: int, new_version: int) -> DataFrame:
         """The rows of one version whose amount is different in a later one, with both amounts."""
-        updates = self.change_folders(old_version, new_version)
+        self.require_descent(old_version, new_version)
+        updates = self.commit_at(new_version).changes_after(old_version)
         matched = self._with_new_amount(self.read_traced(old_version), updates, "inner")
         return matched.where(~F.col("billed_amount").eqNullSafe(F.col("new_amount"))).select(
             "claim_id",

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import MapType
 
 from claimtide import schemas
-from claimtide.sources.folders import Folder
-from claimtide.sources.literals import no_rows
+from claimtide.runtime.folders import Folder
+from claimtide.runtime.literals import no_rows
 
 # The two areas of a table: its rows, and updates that readers lay over the rows.
 DATA = "data"
@@ -45,11 +45,16 @@ class Commit:
     progress: Mapping[str, int] = field(default_factory=dict)
     metrics: Mapping[str, int] = field(default_factory=dict)
     changes_so_far: int = 0
+    last_overwrite: int = NO_VERSION
 
     def folders_in(self, area: str) -> list[str]:
         """This version's folders under ``DATA`` or ``CHANGES``."""
         return [folder for folder in self.folders if area_of(folder) == area]
 
+    def changes_after(self, version: int) -> list[str]:
+        """This version's change folders that were committed after an earlier one."""
+        return [folder for folder in self.folders_in(CHANGES) if version_of(folder) > version]
+
 
 class CommitRecords:
     """The folder of a table's commit records."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimtide import schemas
 from claimtide.functions.billing_csv import DIALECT
-from claimtide.sources.literals import no_rows
+from claimtide.runtime.literals import no_rows
 from claimtide.sources.tables import Table
 
 _FORMAT = DIALECT | {"header": "true", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ssXXX"}

@@ -56,7 +56,10 @@ class KeyedTable(Table):
 
     def changes(self, after: int, through: int | None = None) -> DataFrame:
         """The net change of every key between two versions; ``NO_VERSION`` is the empty table."""
-        folders = self.change_folders(after, self.commit_at(through).version)
+        through = self.commit_at(through).version
+        self.require_descent(after, through)
+        # Folding drops change folders from later records, so each is taken from the version that added it.
+        folders = [folder for step in range(after, through) for folder in self.commit_at(step + 1).changes_after(step)]
         return effective(self._net(self.scan(folders, self._change), len(folders)))
 
     def fold_changes(self) -> int:

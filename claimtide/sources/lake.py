@@ -7,10 +7,10 @@ from pyspark.sql import SparkSession
 from claimtide import schemas
 from claimtide.operators.gold import DAY_KEY
 from claimtide.operators.increments import DAILY_STATE, SILVER_STATE
+from claimtide.runtime.scratch import new_workspace
 from claimtide.sources.bronze_table import BronzeTable
 from claimtide.sources.csv_export import CsvExport
 from claimtide.sources.keyed_table import KeyedTable
-from claimtide.sources.scratch import new_workspace
 from claimtide.sources.tables import Table
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from claimtide.sources.folders import Folder
-from claimtide.sources.scratch import materialized
+from claimtide.runtime.folders import Folder
+from claimtide.runtime.scratch import materialized
 
 _PART = r"\Apart=(-?\d+)_(-?\d+)_([^/]*)/"
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimtide import schemas
 from claimtide.functions.times import SECONDS_PER_DAY, utc_date
-from claimtide.sources.literals import literal_rows
+from claimtide.runtime.literals import literal_rows
 
 # The procedures that invented claims bill: CPT code, name, and lowest and highest legitimate price.
 PROCEDURES = (

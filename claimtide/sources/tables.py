@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimtide import schemas
+from claimtide.runtime.folders import Folder, load_folders
+from claimtide.runtime.literals import no_rows
 from claimtide.sources.commits import (
     CHANGES,
     DATA,
@@ -33,8 +35,6 @@ from claimtide.sources.commits import (
     partition_of,
     version_of,
 )
-from claimtide.sources.folders import Folder, load_folders
-from claimtide.sources.literals import no_rows
 
 _FILE = schemas.columns(data_file=schemas.TEXT, size_bytes=schemas.COUNT)
 _ROW_ORIGIN = schemas.columns(schemas.columns(written_in=schemas.COUNT), _FILE, row_index=schemas.COUNT)
@@ -145,13 +145,10 @@ class Table:
         in_effect = self.commits.history().where(F.coalesce("effective_at", "written_at") <= F.lit(moment))
         return in_effect.agg(F.max("version")).first()[0] or 0
 
-    def change_folders(self, after: int, through: int) -> list[str]:
-        """The change folders committed after one version, up to and including another."""
-        commits = [self.commit_at(version) for version in range(after + 1, through + 1)]
-        if after > through or any(commit.operation == "WRITE" for commit in commits):
-            raise ValueError(f"Version {through} of {self.path} doesn't follow from version {after}")
-        named = {folder for commit in commits for folder in commit.folders_in(CHANGES)}
-        return sorted(named.difference(self.commit_at(after).folders))
+    def require_descent(self, earlier: int, later: int) -> None:
+        """Raise ``ValueError`` unless one version leads to the other without an overwrite between them."""
+        if not self.commit_at(later).last_overwrite <= earlier <= later:
+            raise ValueError(f"Version {later} of {self.path} doesn't follow from version {earlier}")
 
     def count_changes(self, folders: Collection[str]) -> int:
         """At most how many rows some committed change folders hold, from two commit records."""
@@ -256,6 +253,7 @@ class Table:
                 progress={**base.progress, **(progress or {})},
                 metrics={"rows_written": staged.row_count, **(metrics or {})},
                 changes_so_far=base.changes_so_far + (staged.row_count if has_changes else 0),
+                last_overwrite=base.version + 1 if operation == "WRITE" else base.last_overwrite,
             )
             try:
                 self.commits.add(commit)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from claimtide.plans.maintenance import compact
-from claimtide.sources.folders import Folder
+from claimtide.runtime.folders import Folder
 from claimtide.sources.tables import ConcurrentCommit, Table
 
 log = logging.getLogger(__name__)

@@ -10,7 +10,7 @@ from claimtide.functions import claim_json
 from claimtide.functions.times import MICROS_PER_HOUR, micros_between, parse_time, utc_hour
 from claimtide.operators.bronze import rows_from_messages
 from claimtide.operators.pricing import price_alerts
-from claimtide.sources.scratch import materialized
+from claimtide.runtime.scratch import materialized
 from claimtide.sources.tables import Table
 from claimtide.streaming.batches import DEFAULT_INTERVAL, start
 

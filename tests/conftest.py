@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from claimtide.session import SETTINGS
+from claimtide.runtime.session import SETTINGS
 from claimtide.sources.lake import Lake
 from tests import awkward_data
 

@@ -25,11 +25,13 @@ def landing(tmp_path):
 
 
 def test_from_invented_claims_to_the_dashboard(run, lake, tmp_path):
-    assert run("generate", tmp_path / "landing", "--count", 500) == 0
+    catalog = lake.path("procedure_catalog.parquet")
+    assert run("generate", tmp_path / "landing", "--count", 500, "--catalog", catalog) == 0
     assert run("ingest", lake.root, tmp_path / "landing", "--enforce-schema") == 0
     assert run("daily", lake.root, "--strict") == 0
     assert rows(lake.mart.read().agg(F.sum("claims_count"))) == [(500,)]
     assert lake.series.read().count() == lake.mart.read().count()
+    assert run("query", "claims_over_procedure_max", lake.root) == 0
 
 
 def test_failed_checks_and_stale_sources_set_the_exit_status(run, lake, landing):

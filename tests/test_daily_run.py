@@ -5,7 +5,7 @@ import logging
 import pytest
 
 from claimtide.plans import daily
-from claimtide.sources.folders import Folder
+from claimtide.runtime.folders import Folder
 from tests.helpers import Stop, claim, frame, rows, stop_at
 
 CLAIMS = [claim("a", 10.0, "2026-01-01"), claim("b", 45.0, "2026-01-02"), claim("c", 5.0, "2026-01-02", provider=" ")]

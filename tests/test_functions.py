@@ -62,6 +62,7 @@ def test_only_one_whole_json_object_is_a_claim(spark):
     good = '{"claim_id": "a"}'
     bad = [good[:-1], good + "x", good + good, f"{good},{good}", f"[{good}]", good + "]}", "{'claim_id': 'a'}", "null"]
     bad += ['{"claim_id": "a", "billed_amount": NaN}', '{"claim_id": "a", "other": "\\q"}', '{"claim_id": "a",}']
+    bad += [good + ",null]}", good + ',null],"more":[1', '1],"items":[' + good, good + ',"more":[1]']
     lines = frame(spark, [(text,) for text in [good, "", " \t", *bad]], TEXTS)
     found = dict(rows(bronze.rows_from_lines(lines, "line_text"), "line_text", "claim_id"))
     assert found == {good: "a"} | dict.fromkeys(bad)
@@ -86,6 +87,7 @@ def test_a_csv_line_is_rejected_for_its_first_bad_field(spark):
         ",,,,,,": ("loaded", None),
         "p,2025-12-01,1,1,1,1": ("rejected", "field_count"),
         "p,2025-12-01,1,1,1,1,true,": ("rejected", "field_count"),
+        '"p,2025-12-01,1,1,1,1,true': ("rejected", "field_count"),
         "p,12/01/2025,x,1,1,1,true": ("rejected", "bad_claim_date"),
         "p,2025-12-01,1.5,1,1,1,true": ("rejected", "bad_claims_count"),
         'p,2025-12-01,1,"1,000",1,1,true': ("rejected", "bad_total_billed"),

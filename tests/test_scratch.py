@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from claimtide.sources import scratch
+from claimtide.runtime import scratch
 from tests.helpers import local_path
 
 

@@ -11,7 +11,7 @@ from claimtide.operators.bronze import with_submitted_date
 from claimtide.operators.changes import change_report, paired
 from claimtide.plans import maintenance
 from claimtide.plans.corrections import apply_corrections, correction_history
-from claimtide.plans.parallel import append_together, overwrite_together
+from claimtide.plans.outputs import append_together, overwrite_together
 from claimtide.queries.history import bronze_correction_walkthrough
 from claimtide.sources import keyed_table
 from claimtide.sources.bronze_table import BronzeTable
