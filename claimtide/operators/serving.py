@@ -109,6 +109,13 @@ def newer_versions(stored: DataFrame, staged: DataFrame) -> DataFrame:
     return offers.where(F.col("before").isNull() | (recency("after") > recency("before")))
 
 
+def latest_by_date(staged: DataFrame) -> DataFrame:
+    """For each date, all rows of the latest export that has it."""
+    latest = staged.groupBy("claim_date").agg(F.max("exported_at").alias("exported_at"))
+    # There is one row per date.
+    return staged.join(F.broadcast(latest), latest.columns, "left_semi")
+
+
 def fraud_mart(staged: DataFrame) -> DataFrame:
     """Staged rows with ``spike_ratio``, the day's average over its baseline. The flag isn't recomputed."""
     ratio = spike_ratio(F.col("avg_billed_amount"), F.col("rolling_7day_avg_billed"))

@@ -21,6 +21,9 @@ STAGING_VIEW = "staged_daily_billing"
 
 LoadMode = Literal["append", "upsert", "replace-days"]
 
+# A load commits its exports one by one, but takes the oldest together where it would need more commits than this.
+MAX_COMMITS_PER_LOAD = 10
+
 
 def export_gold(lake: Lake) -> None:
     """Export the stored daily billing table as gzip CSV files, in place of the export before."""
@@ -65,7 +68,7 @@ def upsert_files(lake: Lake, source: str) -> None:
     """
     table = lake.serving_upserted
     with _exports(lake.spark, source) as exports:
-        for export in exports:
+        for export, _ in exports:
             version = table.latest().version
             stored = table.read(version, among=export.select(*DAY_KEY))
             changed = table.merge(serving.newer_versions(stored, export), based_on=version)
@@ -78,8 +81,8 @@ def replace_days(lake: Lake, source: str) -> None:
     A provider-day that a later export withdraws is thereby gone, and other dates aren't rewritten.
     """
     with _exports(lake.spark, source) as exports:
-        for export in exports:
-            count = lake.serving_by_day.replace_partitions(export)
+        for export, is_backlog in exports:
+            count = lake.serving_by_day.replace_partitions(serving.latest_by_date(export) if is_backlog else export)
             log.info("Replaced days of %s with %d rows", lake.serving_by_day.path, count)
 
 
@@ -106,10 +109,15 @@ def _classified(lines: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _exports(spark: SparkSession, source: str) -> Iterator[list[DataFrame]]:
-    """The staged rows of each export, oldest first. An export is all files with the same time."""
+def _exports(spark: SparkSession, source: str) -> Iterator[list[tuple[DataFrame, bool]]]:
+    """The staged rows of each export, oldest first, and whether they are a backlog of several.
+
+    An export is all files with the same time.
+    """
     with _classified(read_lines(spark, source)) as classified:
         staged = serving.staged_rows(serving.loaded_rows(classified)).withColumn("export", F.unix_micros("exported_at"))
-        with materialized(staged, partition_by="export") as rows:
-            times = sorted(time for (time,) in rows.select("export").distinct().collect())
-            yield [rows.where(F.col("export") == time).drop("export") for time in times]
+        newest = staged.select("export").distinct().orderBy(F.desc("export")).head(MAX_COMMITS_PER_LOAD + 1)
+        times = sorted(row.export for row in newest[:MAX_COMMITS_PER_LOAD])
+        backlog = times[0] if len(newest) > len(times) else None
+        with materialized(staged.withColumn("export", F.greatest("export", F.lit(backlog))), "export") as rows:
+            yield [(rows.where(F.col("export") == time).drop("export"), time == backlog) for time in times]

@@ -33,7 +33,7 @@ def claim_message_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic after publishing the landing files to it, with keys and values as text."""
     lake = Lake.fresh(spark)
     topic = FolderTopic(lake.path("topic"))
-    ingest.publish_files(spark, Dataset(spark, data_dir).landing_files(lake.path("landing"), fill_gaps=True), topic)
+    ingest.publish_files(spark, Dataset(spark, data_dir).landing_files(lake.path("landing")), topic)
     sent = spark.read.schema(schemas.columns(schemas.LINE_ID, schemas.MESSAGE)).parquet(topic.path)
     as_text = [F.col(name).cast("string") for name in ("msg_key", "msg_value")]
     return sent.select("file_name", "line_no", *as_text, "partition_no")

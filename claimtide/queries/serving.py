@@ -90,7 +90,7 @@ def daily_run_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _loaded_lake(spark: SparkSession, data_dir: str) -> Lake:
     lake = Lake.fresh(spark)
-    serving.append_files(lake, Dataset(spark, data_dir).export_files(lake.path("inbox"), fill_gaps=True), force=True)
+    serving.append_files(lake, Dataset(spark, data_dir).export_files(lake.path("inbox")), force=True)
     return lake
 
 

@@ -74,13 +74,13 @@ class Dataset:
         """Write the archived claim lines to a new folder and return it, for a job that ignores which file had which."""
         return dump_lines(self.landing_lines, folder)
 
-    def landing_files(self, folder: str, fill_gaps: bool = False) -> str:
+    def landing_files(self, folder: str) -> str:
         """Restore the archived claim files to a new folder and return it."""
-        return restore_files(self.landing_lines, folder, "landed_at", fill_gaps=fill_gaps)
+        return restore_files(self.landing_lines, folder, "landed_at")
 
-    def export_files(self, folder: str, fill_gaps: bool = False) -> str:
+    def export_files(self, folder: str) -> str:
         """Restore the archived CSV files to a new folder and return it."""
-        return restore_files(self.export_lines, folder, "exported_at", fill_gaps=fill_gaps)
+        return restore_files(self.export_lines, folder, "exported_at")
 
     @cached_property
     def _lake(self) -> Lake | None:

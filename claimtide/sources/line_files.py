@@ -2,7 +2,8 @@
 
 Such files are also kept in archive tables with one row per line. :func:`restore_files` turns an archive
 back into files. So that no task has to write a huge file alone, it writes each in parts, in folders named
-``part=<time sent>_<first line>_<file name>``, and the readers here put the parts together again.
+``part=<time sent>_<first line>_<file name>``, and the readers here put the parts together again. Lines that form
+no such part, since their numbers have gaps, all go to the folder ``part=loose``, each after its own part name.
 """
 
 from collections.abc import Iterator
@@ -16,6 +17,10 @@ from claimtide.runtime.folders import Folder
 from claimtide.runtime.scratch import materialized
 
 _PART = r"\Apart=(-?\d+)_(-?\d+)_([^/]*)/"
+_LOOSE = "loose"
+
+# File systems allow 255 bytes in a folder's name.
+_MAX_PART_NAME = 250
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -57,25 +62,30 @@ def numbered(lines: DataFrame) -> Iterator[DataFrame]:
             yield joined.select([name for name in joined.columns if not name.startswith("_")])
 
 
-def restore_files(
-    archive: DataFrame, folder: str, sent_at: str, *, fill_gaps: bool = False, part_lines: int = 100_000
-) -> str:
+def restore_files(archive: DataFrame, folder: str, sent_at: str, part_lines: int = 100_000) -> str:
     """Write archived lines (``file_name``, ``line_no``, ``line_text``) as files to a new folder; return it.
 
-    ``sent_at`` names the column with the file's time. With ``fill_gaps``, an empty line stands in for each
-    missing one, so that the others are read back with the numbers that they have in the archive.
+    ``sent_at`` names the column with the file's time. Every line is read back with its name, number and time.
     """
-    line_no = F.col("line_no")
-    first_line = line_no - F.pmod(line_no - 1, F.lit(part_lines))
+    line_no, first_line = F.col("line_no"), F.col("first_line")
     name = F.translate(F.replace(F.url_encode("file_name"), F.lit("*"), F.lit("%2A")), "%", "~")
-    parts = archive.withColumn("part", F.concat_ws("_", F.unix_micros(sent_at), first_line, name))
-
-    text = _as_one_line()
-    if fill_gaps:
-        previous = F.coalesce(F.lag(line_no).over(Window.partitionBy("part").orderBy(line_no)), first_line - 1)
-        text = F.concat(F.repeat(F.lit("\n"), (line_no - previous - 1).cast("int")), text)
-    in_order = parts.repartition("part").withColumn("text", text).sortWithinPartitions("part", line_no)
-    in_order.select("part", "text").write.partitionBy("part").text(folder, lineSep="\r\n")
+
+    def part_name(start: Column) -> Column:
+        return F.concat_ws("_", F.unix_micros(sent_at), start, name)
+
+    part, in_part = F.col("part"), Window.partitionBy("part")
+    count = F.count("*").over(in_part)
+    has_gaps, is_stray = count <= F.max(line_no - first_line).over(in_part), (count == 1) & (line_no != 1)
+    is_loose, text = F.col("is_loose"), _as_one_line()
+    lines = (
+        archive.withColumn("first_line", line_no - F.pmod(line_no - 1, F.lit(part_lines)))
+        .withColumn("part", part_name(first_line))
+        .withColumn("is_loose", has_gaps | is_stray | (F.octet_length(part) > _MAX_PART_NAME))
+        .withColumn("text", F.when(is_loose, F.concat_ws("/", part_name(line_no), text)).otherwise(text))
+        .withColumn("part", F.when(is_loose, _LOOSE).otherwise(part))
+    )
+    in_order = lines.sortWithinPartitions(part, line_no).select(part, "text")
+    in_order.write.partitionBy("part").text(folder, lineSep="\r\n")
     return folder
 
 
@@ -92,11 +102,18 @@ def _as_one_line() -> Column:
 
 def _lines(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     root = Folder(spark, path).uri + "/"
-    text, location = F.col("value"), F.col("_metadata.file_path")
-    relative = F.when(location.startswith(root), F.substr(location, F.lit(len(root) + 1)))
+    stored, location = F.col("value"), F.col("_metadata.file_path")
+    # A loose line is read as if it were a part of its own.
+    is_loose, own_part = location.contains(f"/part={_LOOSE}/"), F.substring_index(stored, "/", 1)
+    text = F.when(is_loose, F.substr(stored, F.length(own_part) + 2)).otherwise(stored)
+    origin = (
+        F.when(is_loose, F.concat(F.lit("part="), own_part, F.lit("/")))
+        .when(location.startswith(root), F.substr(location, F.lit(len(root) + 1)))
+        .otherwise(location)
+    )
     lines = reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line_text"),
-        F.coalesce(relative, location).alias("_path"),
+        F.when(stored.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line_text"),
+        origin.alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.col("_metadata.file_modification_time").alias("_modified_at"),
     )

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from claimtide import schemas
 from claimtide.plans import ingest, serving
 from claimtide.queries.ingest import claim_message_publish
+from claimtide.queries.serving import serving_replace_days_load, serving_upsert_load
 from claimtide.sources.datasets import Dataset
 from claimtide.sources.line_files import numbered, read_lines, restore_files
 from claimtide.sources.tables import SchemaMismatch, Table
 from claimtide.sources.topics import FolderTopic, KafkaTopic, open_topic
 from tests.awkward_data import HEADER
-from tests.helpers import claim, frame, local_path, money, rows, run_sql, settings
+from tests.helpers import claim, expected, frame, local_path, money, rows, run_sql, settings
 
 
 def write_file(path, lines, day=1):
@@ -46,14 +47,25 @@ def test_lines_are_numbered_across_the_blocks_of_a_split_file(spark, tmp_path):
     ]
 
 
-def test_an_archive_survives_being_restored_in_parts(spark, awkward_dir, tmp_path):
-    archive = Dataset(spark, awkward_dir).landing_lines
-    folder = restore_files(archive, str(tmp_path / "files"), "landed_at", fill_gaps=True, part_lines=100)
-    with numbered(read_lines(spark, folder)) as lines:
-        restored = rows(lines, "file_name", "line_no", "sent_at", "line_text")
-    archived = set(rows(archive))
-    assert [line for line in restored if line in archived] == rows(archive)
-    assert {line[3] for line in restored if line not in archived} == {""}
+def restored(archive, folder, part_lines):
+    restore_files(archive, str(folder), "landed_at", part_lines)
+    with numbered(read_lines(archive.sparkSession, str(folder))) as lines:
+        return rows(lines, "file_name", "line_no", "sent_at", "line_text")
+
+
+def test_an_archive_survives_being_restored_in_parts(spark, data_dir, tmp_path):
+    archive = Dataset(spark, data_dir).landing_lines
+    assert restored(archive, tmp_path / "files", part_lines=100) == rows(archive)
+
+
+def test_scattered_numbers_and_times_and_long_names_take_no_folder_each(spark, tmp_path):
+    whole = [("whole", number, datetime(2026, 1, 1), f"line {number}") for number in range(1, 6)]
+    scattered = [("sparse", day * 10**15, datetime(2026, 1, day), "a/b\r" if day % 2 else "") for day in range(1, 30)]
+    archive = frame(spark, [*whole, *scattered, ("é" * 200, 1, datetime(2026, 1, 1), "x")], schemas.LANDING_LINE)
+    assert restored(archive, tmp_path / "files", part_lines=3) == rows(archive)
+    first, _, loose = sorted((tmp_path / "files").glob("part=*"))
+    assert [file.read_text() for file in first.glob("*.txt")] == ["line 1\nline 2\nline 3\n"]
+    assert loose.name == "part=loose"
 
 
 def test_ingesting_again_appends_again(lake, tmp_path):
@@ -139,6 +151,12 @@ def test_replacing_days_withdraws_rows_and_keeps_other_days_files(lake, tmp_path
     assert len(files & set(rows(table.files()))) == 1
 
 
+@pytest.mark.parametrize("query", [serving_upsert_load, serving_replace_days_load])
+def test_a_backlog_of_exports_ends_as_if_each_had_been_loaded_alone(spark, awkward_dir, monkeypatch, query):
+    monkeypatch.setattr(serving, "MAX_COMMITS_PER_LOAD", 2)
+    assert rows(query(spark, awkward_dir)) == expected(awkward_dir, query.__name__)
+
+
 def test_an_export_replaces_the_last_and_can_be_loaded_line_by_line(spark, lake):
     day = (datetime(2026, 1, 1), 1, money("0.00"), money("0.000001"), money("0.0000000001"), False)
     lake.export.overwrite(frame(spark, [("earlier", *day)], schemas.DAILY_BILLING))
