@@ -1,6 +1,7 @@
 """Peer groups: providers that bill a similar mix of procedures, found by k-means."""
 
 import math
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -9,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtide.functions.money import fraction, mean_amount
+from claimtide.runtime.parallel import side_by_side
 from claimtide.runtime.scratch import materialize
 
 GROUPS = 8
@@ -41,7 +43,8 @@ def peer_groups(silver: DataFrame, catalog: DataFrame, groups: int = GROUPS, min
     tasks = math.ceil(providers * len(codes) / _VALUES_PER_TASK)
     training = vectors.repartition(tasks, "provider_id").sortWithinPartitions("provider_id").persist()
     try:
-        attempts = [KMeans(k=groups, seed=seed).fit(training) for seed in _SEEDS]
+        fits = [partial(KMeans(k=groups, seed=seed).fit, training) for seed in _SEEDS]
+        attempts = side_by_side(silver.sparkSession, *fits)
     finally:
         training.unpersist()
     best = min(attempts, key=lambda model: round(model.summary.trainingCost / providers, 9))

@@ -5,6 +5,7 @@ Adaptive execution finds a hot key by its compressed bytes. That works where the
 claim ids spread their keys themselves.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,10 @@ MAX_BROADCAST_ROWS = 500_000
 # Over how many tasks every key is spread when it isn't known which ones are hot.
 SALTS = 16
 
+# Where rows were counted, a key with more than this many is hot, and the hot keys share this many tasks.
+HOT_ROWS = 100_000
+_HOT_TASKS = 1000
+
 
 def look_up(rows: DataFrame, summary: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``summary`` that was aggregated by ``key``, in a way that lets Spark split a hot key.
@@ -49,6 +54,21 @@ def salted_join(
     return rows.withColumn("_salt", F.pmod(position, salts).cast("int")).join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def salts_by_count(counts: DataFrame, hot_rows: int = HOT_ROWS) -> Column:
+    """The ``salts`` for :func:`salted_join`, from two columns: each key and its number of rows.
+
+    A hot key gets salts in proportion to its rows, and any other key one. Only as many keys are looked at as there
+    are salts to share out, since a further one's share would be less than one.
+    """
+    key, rows = map(F.col, counts.columns)
+    hot = dict(counts.where(rows > hot_rows).orderBy(rows.desc()).head(_HOT_TASKS))
+    if not hot:
+        return F.lit(1)
+    rows_per_salt = sum(hot.values()) / _HOT_TASKS
+    salts = F.map_from_arrays(F.lit(list(hot)), F.lit([math.ceil(count / rows_per_salt) for count in hot.values()]))
+    return F.when(key.isin(list(hot)), salts[key]).otherwise(1)
+
+
 def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
     """Narrow ``rows``, marked for broadcast if there are known to be few."""
     return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimtide import schemas
 from claimtide.functions.times import parse_time
-from claimtide.operators.joins import salted_join
+from claimtide.operators.joins import HOT_ROWS, salted_join, salts_by_count
 from claimtide.runtime.scratch import materialize
 
 # A claim's raw rows compete on these columns in turn; the greatest wins and nulls lose. The time is
@@ -21,11 +21,6 @@ PRECEDENCE = ("submitted_at", "billed_amount", "provider_id", "patient_id", "pro
 BILLING_COLUMNS = ("provider_id", "billed_amount", "submitted_at")
 PRICING_COLUMNS = ("claim_id", "provider_id", "procedure_code", "billed_amount", "submitted_at")
 
-# A claim with more rows than this is spread over tasks, up to as many claims as can each hold 0.1% of all rows.
-HOT_CLAIM_ROWS = 100_000
-_MAX_HOT_CLAIMS = 1000
-_HOT_CLAIM_SALTS = 1024
-
 
 def clean_claims(bronze: DataFrame, columns: Sequence[str] = tuple(schemas.SILVER.names)) -> DataFrame:
     """The silver claims, or just some of their ``columns``.
@@ -69,7 +64,7 @@ def typed_columns(columns: Sequence[str] = tuple(schemas.SILVER.names)) -> list[
     return [converted.get(name, F.col(name)).alias(name) for name in columns]
 
 
-def rejected_rows(traced: DataFrame, hot_rows: int = HOT_CLAIM_ROWS) -> DataFrame:
+def rejected_rows(traced: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Every raw row that doesn't become a silver row, with the ``reason``.
 
     It is ``null_claim_id``, ``repeat`` (a further copy of the chosen row), ``superseded`` (any other row that
@@ -83,9 +78,7 @@ def rejected_rows(traced: DataFrame, hot_rows: int = HOT_CLAIM_ROWS) -> DataFram
         .where((F.col("bronze_rows") > 1) | defect().isNotNull())
         .select("claim_id", "bronze_rows", F.struct(*PRECEDENCE).alias("chosen"), F.col("place").alias("chosen_place"))
     )
-    hottest = contested.where(F.col("bronze_rows") > hot_rows).orderBy(F.desc("bronze_rows")).select("claim_id")
-    is_hot = F.col("claim_id").isin([row.claim_id for row in hottest.head(_MAX_HOT_CLAIMS)])
-    salts = F.when(is_hot, _HOT_CLAIM_SALTS).otherwise(1)
+    salts = salts_by_count(contested.select("claim_id", "bronze_rows"), hot_rows)
     judged = salted_join(rows, contested, "claim_id", salts=salts, position=F.col("place.row_index"))
 
     reason = (

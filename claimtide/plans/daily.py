@@ -1,6 +1,7 @@
 """The whole daily job: bronze to gold to serving to dashboard, with a gate after each build."""
 
 import logging
+import time
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
@@ -59,11 +60,10 @@ def run_daily(lake: Lake, bronze: DataFrame, run_id: str, strict: bool = False)
         "test_serving": lambda: gates.require_passed(gates.check_mart(lake)),
         "dashboard": lambda: serving.build_dashboard(lake),
     }
-    markers = Folder(lake.spark, lake.path(f"runs/{run_id}"))
     results: list[StageResult] = []
     for number, (name, work) in enumerate(stages.items(), start=1):
         if all(result.status == SUCCESS for result in results):
-            results.append(_run_stage(number, name, work, markers))
+            results.append(_run_stage(number, name, work, _markers(lake, run_id, number)))
         else:
             results.append(StageResult(number, name, SKIPPED))
     return results
@@ -81,8 +81,17 @@ def stage_report(spark: SparkSession, results: list[StageResult]) -> DataFrame:
     return literal_rows(spark, [asdict(result) for result in results], _REPORT)
 
 
+def _markers(lake: Lake, run_id: str, stage_no: int) -> Folder:
+    """Later stages are done for one version of gold, so gold that another job has rebuilt since is checked again."""
+    gold = "" if stage_no == 1 else f"/gold-{lake.daily.latest().version}"
+    return Folder(lake.spark, lake.path(f"runs/{run_id}{gold}"))
+
+
 def _run_stage(number: int, name: str, work: Callable[[], None], markers: Folder) -> StageResult:
-    if not markers.holds(name):
+    if markers.holds(name):
+        log.info("Stage %s was finished by an earlier attempt of this run", name)
+    else:
+        started = time.monotonic()
         try:
             work()
         except gates.ChecksFailed as closed:
@@ -92,5 +101,6 @@ def _run_stage(number: int, name: str, work: Callable[[], None], markers: Folder
             log.error("ALERT: stage %s stopped with an error", name)
             raise
         markers.create_text(name, datetime.now(UTC).isoformat())
+        log.info("Stage %s finished in %.0f s", name, time.monotonic() - started)
     counts = (0, 0) if name.startswith("test_") else ()
     return StageResult(number, name, SUCCESS, *counts)

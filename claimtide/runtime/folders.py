@@ -82,8 +82,10 @@ def load_folders(spark: SparkSession, reader: DataFrameReader, paths: Sequence[s
     By default Spark lists each folder in a task of its own, which takes far longer to start than to run. Unless the
     session sets the number of listing tasks itself, it is lowered for the length of this call.
     """
+    if len(paths) <= _FOLDERS_PER_LISTING_TASK:
+        return reader.load(list(paths))
     with _LISTING:
-        if len(paths) <= _FOLDERS_PER_LISTING_TASK or spark.conf.get(_LISTING_TASKS, None):
+        if spark.conf.get(_LISTING_TASKS, None):
             return reader.load(list(paths))
         spark.conf.set(_LISTING_TASKS, math.ceil(len(paths) / _FOLDERS_PER_LISTING_TASK))
         try:

@@ -9,11 +9,13 @@ from pyspark.sql.types import StructType
 from claimtide import schemas
 from claimtide.operators.changes import candidates, effective, not_matching
 from claimtide.operators.joins import broadcast_if_few
-from claimtide.sources.commits import CHANGES, DATA
+from claimtide.sources.commits import CHANGES, DATA, Commit
 from claimtide.sources.tables import Table
 
-# After this many merges the table is rewritten, so that what readers must lay over it stays small.
+# After this many merges their changes are folded, so that what readers must lay over the table stays small. They
+# are folded into each other until they reach a share of the stored rows; only then is the table itself rewritten.
 MERGES_BEFORE_FOLDING = 100
+REWRITE_AT_SHARE = 0.1
 
 
 class KeyedTable(Table):
@@ -51,15 +53,17 @@ class KeyedTable(Table):
         staged = self.stage_changes(effective(changes).to(self._change), based_on)
         commit = self.commit("MERGE", staged, progress=progress)
         if len(commit.folders_in(CHANGES)) >= MERGES_BEFORE_FOLDING:
-            self.fold_changes()
+            self._fold_as_needed(commit)
         return staged.row_count
 
     def changes(self, after: int, through: int | None = None) -> DataFrame:
         """The net change of every key between two versions; ``NO_VERSION`` is the empty table."""
         through = self.commit_at(through).version
         self.require_descent(after, through)
-        # Folding drops change folders from later records, so each is taken from the version that added it.
-        folders = [folder for step in range(after, through) for folder in self.commit_at(step + 1).changes_after(step)]
+        # Folding drops change folders from later records, so each is taken from the merge that added it.
+        commits = map(self.commit_at, range(after + 1, through + 1))
+        merges = [commit for commit in commits if commit.operation == "MERGE"]
+        folders = [folder for merge in merges for folder in merge.changes_after(merge.version - 1)]
         return effective(self._net(self.scan(folders, self._change), len(folders)))
 
     def fold_changes(self) -> int:
@@ -70,6 +74,14 @@ class KeyedTable(Table):
             self.commit("COMPACT", staged, replaces=base.folders)
         return len(merges)
 
+    def _fold_as_needed(self, base: Commit) -> None:
+        merges = base.folders_in(CHANGES)
+        if self.count_changes(merges) >= self.scan(base.folders_in(DATA)).count() * REWRITE_AT_SHARE:
+            self.fold_changes()
+        else:
+            net = self._net(self.scan(merges, self._change), len(merges))
+            self.commit("COMPACT", self.stage_changes(net, base.version), replaces=merges)
+
     def _net(self, changes: DataFrame, merges: int) -> DataFrame:
         """Each key's row before the first and after the last of some merges. One merge has each key only once."""
         if merges <= 1:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from claimtide import schemas
 from claimtide.cli import main
+from claimtide.commands import COMMANDS
 from claimtide.sources.synthetic import procedure_catalog
 from tests.helpers import claim, frame, rows
 
@@ -24,6 +25,13 @@ def landing(tmp_path):
     return tmp_path / "claims.jsonl"
 
 
+@pytest.mark.parametrize("command", [command.__name__.replace("_", "-") for command in COMMANDS])
+def test_every_command_explains_itself(command, capsys):
+    with pytest.raises(SystemExit, match="0"):
+        main([command, "--help"])
+    assert capsys.readouterr().out.startswith(f"usage: claimtide {command}")
+
+
 def test_from_invented_claims_to_the_dashboard(run, lake, tmp_path):
     catalog = lake.path("procedure_catalog.parquet")
     assert run("generate", tmp_path / "landing", "--count", 500, "--catalog", catalog) == 0

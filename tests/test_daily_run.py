@@ -4,7 +4,7 @@ import logging
 
 import pytest
 
-from claimtide.plans import daily
+from claimtide.plans import daily, lakehouse, serving
 from claimtide.runtime.folders import Folder
 from tests.helpers import Stop, claim, frame, rows, stop_at
 
@@ -46,3 +46,11 @@ def test_a_run_stopped_in_every_stage_ends_like_an_unbroken_one(spark, lake, mon
         assert statuses(daily.run_daily(lake, bronze, "monday")) == ["success"] * 7
     assert [table.latest().version for table in (lake.daily, lake.export, lake.serving, lake.mart)] == [1] * 4
     assert rows(lake.mart.read(), "avg_billed_amount", "spike_ratio") == [(10, None), (45, 4.5)]
+
+
+def test_a_resumed_run_does_not_export_gold_that_it_has_not_checked(spark, lake, monkeypatch):
+    with stop_at(monkeypatch, serving, "export_gold"), pytest.raises(Stop):
+        daily.run_daily(lake, frame(spark, CLAIMS), "monday")
+    lakehouse.build_gold(lake, frame(spark, [*CLAIMS, UNDATED]))
+    assert statuses(daily.run_daily(lake, frame(spark, CLAIMS), "monday"))[:3] == ["success", "failed", "skipped"]
+    assert not lake.export.exists()

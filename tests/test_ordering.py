@@ -60,6 +60,12 @@ def test_a_hot_group_of_equal_rows_is_spread_over_tasks(spark):
     assert sum(total for _, _, total in tasks) == sum(range(400_001))
 
 
+def test_the_fences_are_a_constant_and_not_parsed_for_each_row(spark, records):
+    result = ordering.with_previous(frame(spark, records, SCHEMA), ["group"], ["value"], slice_rows=10)
+    plan = result._jdf.queryExecution().optimizedPlan().toString()
+    assert "aggregate(" in plan and "from_json" not in plan
+
+
 def test_repeat_billing_in_tiny_slices(spark, awkward_dir):
     found = duplicates.repeat_billing(clean_claims(Dataset(spark, awkward_dir).claims), slice_rows=2)
     assert rows(found) == expected(awkward_dir, "repeat_billing_claims") != []

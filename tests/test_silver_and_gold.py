@@ -7,7 +7,7 @@ import pytest
 from claimtide.operators import gold, silver
 from claimtide.operators.bronze import with_submitted_date
 from claimtide.sources.datasets import Dataset
-from tests.helpers import claim, frame, money, rows
+from tests.helpers import claim, expected, frame, money, rows
 
 
 def cleaned(spark, claims, *columns):
@@ -64,6 +64,11 @@ def test_every_bronze_row_is_kept_or_rejected(spark, awkward_dir):
     assert silver.clean_claims(bronze).count() + silver.rejected_rows(bronze).count() == bronze.count()
 
 
+def test_the_reasons_are_the_same_when_many_claims_count_as_hot(spark, awkward_dir):
+    rejected = silver.rejected_rows(Dataset(spark, awkward_dir).traced_claims, hot_rows=2)
+    assert rows(rejected) == expected(awkward_dir, "silver_rejected_rows")
+
+
 def test_exactly_one_of_many_equal_copies_is_chosen(spark, lake):
     copies = [claim()] * 5 + [claim(at="2025-12-31")] * 2 + [claim("void", 0.0)] * 2 + [claim(None)] * 2
     for _ in range(2):

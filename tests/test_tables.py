@@ -201,6 +201,20 @@ def test_merges_are_folded_in_before_they_pile_up(spark, tmp_path, notes, monkey
     assert rows(change_report(table.changes(after=0), NOTES.names)) == [(MONDAY, "c", "update")]
 
 
+def test_a_few_changes_are_folded_without_rewriting_the_table(spark, tmp_path, notes, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MERGES_BEFORE_FOLDING", 2)
+    table = KeyedTable(spark, str(tmp_path), NOTES, ["day"])
+    others = [(TUESDAY + timedelta(number), "kept") for number in range(1, 100)]
+    table.overwrite(notes((MONDAY, "a"), (TUESDAY, "deleted"), *others))
+    files = rows(table.files())
+    for note in "bc":
+        table.merge(paired(table.read(), notes((MONDAY, note), *others), ["day"]))
+    assert (table.latest().operation, len(table.latest().folders), rows(table.files())) == ("COMPACT", 2, files)
+    assert rows(table.read()) == [(MONDAY, "c"), *others]
+    assert rows(table.changes(after=1), "before.note", "after.note") == [("b", "c")]
+    assert rows(table.changes(after=2)) == []
+
+
 def test_unused_folders_are_those_that_no_kept_version_needs(table, notes):
     table.overwrite(notes((MONDAY, "a"), (TUESDAY, "b")))
     table.stage(notes((MONDAY, "abandoned")), "day")
