@@ -19,6 +19,7 @@ from claimtide.plans.ingest import ingest_conforming_files, ingest_files, publis
 from claimtide.plans.views import register_views
 from claimtide.queries.catalog import all_queries
 from claimtide.sources.bronze_table import BronzeTable
+from claimtide.sources.catalog_tables import save
 from claimtide.sources.csv_export import CsvExport
 from claimtide.sources.keyed_table import KeyedTable
 from claimtide.sources.lake import Lake
@@ -31,7 +32,7 @@ from claimtide.streaming.batches import DEFAULT_INTERVAL, UNTIL_DRAINED
 ClaimFiles = Annotated[str, "a JSON-lines claim file, or a folder of them"]
 ExportFiles = Annotated[str, "a CSV export file, plain or gzip, or a folder of them"]
 TopicAddress = Annotated[str, "kafka://host:port/name, or a folder that stands in for a topic"]
-Output = Annotated[str | None, "a new folder to write all rows to as Parquet, instead of showing the first"]
+Output = Annotated[str | None, "a new Parquet folder or catalog:TABLE for all rows, instead of showing the first"]
 TargetSize = Annotated[int, "the size of the new files in megabytes"]
 Interval = Annotated[str, "the time between two batches"]
 Drain = Annotated[bool, "take what is there, then stop"]
@@ -311,7 +312,7 @@ def sql(lake: Lake, statement: Annotated[str, "Spark SQL; SHOW VIEWS lists the n
 def query(
     spark: SparkSession,
     name: Annotated[str, "the query; docs/queries.md lists them"],
-    data_dir: Annotated[str, "the folder that holds the input tables, or a lake"],
+    data_dir: Annotated[str, "the folder that holds the input tables, a lake, or catalog:DATABASE"],
     output: Output = None,
 ) -> None:
     """Run a ready-made query on a data folder."""
@@ -333,7 +334,7 @@ COMMANDS = (
 
 def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
-        rows.write.parquet(output)
+        save(rows, output)
     else:
         _show(rows)
 

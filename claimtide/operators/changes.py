@@ -22,8 +22,7 @@ def candidates(tables: Sequence[DataFrame], keys: DataFrame) -> list[DataFrame]:
     """
     key_hash = F.xxhash64(*keys.columns)
     hashes = keys.select(key_hash.alias("_key_hash"))
-    if keys.count() <= MAX_BROADCAST_KEYS:
-        hashes = F.broadcast(hashes)
+    hashes = F.broadcast(hashes) if keys.count() <= MAX_BROADCAST_KEYS else hashes.distinct()
     return [rows.join(hashes, key_hash == F.col("_key_hash"), "left_semi") for rows in tables]
 
 

@@ -129,7 +129,7 @@ def detection_delay(silver: DataFrame, catalog: DataFrame) -> DataFrame:
     day, excess = F.col("claim_date"), F.col("excess_billed")
     amount, price = F.col("billed_amount"), F.col("max_price")
     priced = silver.join(catalog.select("procedure_code", price), "procedure_code", "left")
-    totals = day_totals(priced, excess_billed=F.sum(F.when(amount > price, amount - price.cast(schemas.TOTAL))))
+    totals = day_totals(priced, excess_billed=F.sum(F.when(amount > price, amount - price.try_cast(schemas.TOTAL))))
 
     def first_day(condition: Column) -> Column:
         return F.min(F.when(condition, day)).over(Window.partitionBy("provider_id"))

@@ -38,7 +38,7 @@ def overbilling_exposure(silver: DataFrame, catalog: DataFrame, slice_rows: int
 
     The share tells how far down the list investigators must go to cover most of what can be recovered.
     """
-    excess = F.col("billed_amount") - F.col("max_price").cast(schemas.TOTAL)
+    excess = F.col("billed_amount") - F.col("max_price").try_cast(schemas.TOTAL)
     providers = materialize(
         over_catalog_price(silver, catalog)
         .groupBy("provider_id")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from claimtide.operators import bronze
+from claimtide.operators.joins import counted_look_up
 from claimtide.runtime.scratch import materialize
 from claimtide.sources.line_files import numbered, read_lines
 from claimtide.sources.tables import Table
@@ -33,7 +34,8 @@ def ingest_conforming_files(source: str, table: Table) -> DataFrame:
     """Append only the files that keep to the claim schema, all in one commit; return each file's verdict."""
     lines = read_lines(table.spark, source)
     verdicts = materialize(bronze.schema_verdicts(lines))
-    accepted = lines.join(verdicts.where("accepted"), "file_name", "left_semi")
+    conforming = verdicts.where("accepted").select("file_name")
+    accepted = counted_look_up(lines, conforming, "file_name", at_most=conforming.count())
     count = table.append(bronze.rows_from_lines(accepted))
     log.info("Ingested %d rows from the conforming files of %s into %s", count, source, table.path)
     return verdicts

@@ -1,4 +1,4 @@
-"""The input tables of a data folder, each stored as ``<name>.parquet``."""
+"""The input tables of a data folder, each stored as ``<name>.parquet``, or of a database of the catalog."""
 
 from functools import cached_property
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from claimtide import schemas
+from claimtide.sources.catalog_tables import catalog_name, conformed
 from claimtide.sources.lake import Lake
 from claimtide.sources.line_files import dump_lines, restore_files
 from claimtide.sources.tables import row_place
@@ -15,12 +16,14 @@ from claimtide.sources.topics import FolderTopic
 class Dataset:
     """Reads the inputs with their declared schemas. Stored times carry no zone and mean UTC.
 
-    If the folder is a lake, its bronze table stands in for ``claims_submitted``.
+    If the folder is a lake, its bronze table stands in for ``claims_submitted``. In place of a folder,
+    ``catalog:<database>`` reads the tables of that database.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._database = catalog_name(self.folder)
 
     @property
     def claims(self) -> DataFrame:
@@ -47,6 +50,8 @@ class Dataset:
     @property
     def message_stream(self) -> DataFrame:
         """The same messages as a stream, read in place."""
+        if self._database:
+            return conformed(self.spark.readStream.table(f"{self._database}.claim_messages"), schemas.MESSAGE)
         # A stream reads a folder or a glob; the braces make a glob of what may be a single file.
         return FolderTopic(f"{self.folder}/{{claim_messages.parquet}}").read_stream(self.spark)
 
@@ -84,8 +89,12 @@ class Dataset:
 
     @cached_property
     def _lake(self) -> Lake | None:
+        if self._database:
+            return None
         lake = Lake(self.spark, self.folder)
         return lake if lake.bronze.exists() else None
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
+        if self._database:
+            return conformed(self.spark.table(f"{self._database}.{name}"), schema)
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")

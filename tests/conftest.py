@@ -21,12 +21,13 @@ SMALL_JOBS = {
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session in a zone far from UTC, so that any dependence on the session's zone shows."""
     session = (
         SparkSession.builder.master("local[*]")
         .config(map=SETTINGS | SMALL_JOBS)
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
