@@ -21,16 +21,16 @@ from claimtide.operators.gold import DAY_KEY, by_date
 from claimtide.operators.ordering import SLICE_ROWS, running_totals
 from claimtide.runtime.scratch import materialize
 
-# This is the only code that runs in Python workers. Sent by value, it needs no installation there.
+# Sent by value, this code needs no installation on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FEATURES = ("claims_count", "total_billed", "avg_billed_amount", "rolling_7day_avg_billed", "spike_ratio")
 ANOMALY_SHARE = Fraction(1, 100)
 TREES = 100
 
-_DEPTH = 8
-_SAMPLE_ROWS = 2**_DEPTH
-_NODES = 2 ** (_DEPTH + 1) - 1
+# Small samples are part of the method: in a large one, anomalies hide each other.
+ROWS_PER_TREE = 256
+
 _SCORE_STEPS = 1000
 
 
@@ -49,13 +49,13 @@ class Forest:
         total = np.zeros(len(points))
         for features, cuts, path_lengths in zip(self.features, self.cuts, self.path_lengths):
             node = np.zeros(len(points), dtype=np.intp)
-            for _ in range(_DEPTH):
+            for _ in range(_depth(self.sample_rows)):
                 node = 2 * node + 1 + (values[starts + features[node]] > cuts[node])
             total += path_lengths[node]
         return 2 ** -(total / max(len(self.cuts) * _mean_path_length(self.sample_rows), 1))
 
 
-def score_days(daily: DataFrame, trees: int = TREES, seed: int = 0) -> DataFrame:
+def score_days(daily: DataFrame, trees: int = TREES, rows_per_tree: int = ROWS_PER_TREE, seed: int = 0) -> DataFrame:
     """Each dated provider-day with an average and a positive baseline: ``anomaly_score`` and ``is_anomaly``."""
     average, baseline = F.col("avg_billed_amount"), F.col("rolling_7day_avg_billed")
     days = materialize(
@@ -63,7 +63,7 @@ def score_days(daily: DataFrame, trees: int = TREES, seed: int = 0) -> DataFrame
         .withColumn("spike_ratio", fraction(average, baseline))
         .select(*DAY_KEY, "is_billing_spike", *[F.col(name).cast("double") for name in FEATURES])
     )
-    forest = grow_forest(days.select(*DAY_KEY, *FEATURES), trees, seed)
+    forest = grow_forest(days.select(*DAY_KEY, *FEATURES), trees, rows_per_tree, seed)
 
     @F.pandas_udf("double")
     def anomaly_score(features: pd.DataFrame) -> pd.Series:
@@ -73,31 +73,34 @@ def score_days(daily: DataFrame, trees: int = TREES, seed: int = 0) -> DataFrame
     return flag_top_share(materialize(days.select(*DAY_KEY, "is_billing_spike", score)))
 
 
-def grow_forest(days: DataFrame, trees: int = TREES, seed: int = 0) -> Forest:
-    """Grow each tree on 256 days. Days are drawn by a hash of their key, so their layout doesn't matter."""
-    count = days.count()
-    draw = F.col("draw")
-
-    def drawn(rows: DataFrame, share: float, *salt: str) -> DataFrame:
-        uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *DAY_KEY, *salt), 11) / 2**53
-        return rows.withColumn("draw", uniform).where(draw < share)
-
-    # Thinning twice, with room to spare, keeps the work of drawing independent of the number of days.
-    pool_rows = max(min(count, trees * _SAMPLE_ROWS), 1)
-    pool = drawn(days, pool_rows / max(count, 1)).withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(trees))))
-    place = F.row_number().over(Window.partitionBy("tree").orderBy(draw, *DAY_KEY))
-    samples = drawn(pool, 2 * _SAMPLE_ROWS / pool_rows, "tree").withColumn("place", place)
+def grow_forest(days: DataFrame, trees: int = TREES, rows_per_tree: int = ROWS_PER_TREE, seed: int = 0) -> Forest:
+    """Grow each tree on its own ``rows_per_tree`` of all days."""
+    sample_rows = min(days.count(), rows_per_tree)
 
     def grow(sample: pd.DataFrame) -> pd.DataFrame:
         tree = int(sample["tree"].iloc[0])
-        nodes = _grow_tree(sample[list(FEATURES)].to_numpy(), np.random.default_rng([seed, tree]))
+        nodes = _grow_tree(sample[list(FEATURES)].to_numpy(), _depth(sample_rows), np.random.default_rng([seed, tree]))
         return pd.DataFrame([(tree, *nodes)])
 
-    per_tree = samples.where(F.col("place") <= _SAMPLE_ROWS).select("tree", *FEATURES).groupBy("tree")
+    per_tree = tree_samples(days, trees, rows_per_tree, seed).select("tree", *FEATURES).groupBy("tree")
     shape = "tree int, features array<long>, cuts array<double>, path_lengths array<double>"
     grown = sorted(per_tree.applyInPandas(grow, shape).collect())
     arrays = (np.array([tree[name] for tree in grown]) for name in ("features", "cuts", "path_lengths"))
-    return Forest(*arrays, sample_rows=min(count, _SAMPLE_ROWS))
+    return Forest(*arrays, sample_rows)
+
+
+def tree_samples(days: DataFrame, trees: int, rows_per_tree: int, seed: int) -> DataFrame:
+    """Each ``tree``'s days. Every day is hashed to a tree, which takes the least hashes, so layout doesn't matter.
+
+    Where the days are too few to fill all trees that way, each is offered to several.
+    """
+    offers = min(trees, math.ceil(2 * trees * rows_per_tree / max(days.count(), 1)))
+    first_tree = F.pmod(F.xxhash64(F.lit(seed), *DAY_KEY), F.lit(trees))
+    offered = days.withColumn("offer", F.explode(F.sequence(F.lit(0), F.lit(offers - 1)))).withColumn(
+        "tree", ((first_tree + F.col("offer")) % trees).cast("int")
+    )
+    place = F.row_number().over(Window.partitionBy("tree").orderBy(F.xxhash64(*DAY_KEY, "tree", F.lit(seed)), *DAY_KEY))
+    return offered.withColumn("place", place).where(F.col("place") <= rows_per_tree).drop("offer", "place")
 
 
 def flag_top_share(scored: DataFrame, share: Fraction = ANOMALY_SHARE, slice_rows: int = SLICE_ROWS) -> DataFrame:
@@ -121,16 +124,21 @@ def flag_top_share(scored: DataFrame, share: Fraction = ANOMALY_SHARE, slice_row
     return settled.union(ranked.select(*scored.columns, F.col("place") <= open_places))
 
 
-def _grow_tree(points: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    features, cuts, path_lengths = np.zeros(_NODES, dtype=np.int64), np.full(_NODES, np.inf), np.zeros(_NODES)
+def _depth(sample_rows: int) -> int:
+    return max(sample_rows - 1, 0).bit_length()
+
+
+def _grow_tree(points: np.ndarray, levels: int, random: np.random.Generator) -> tuple[np.ndarray, ...]:
+    nodes = 2 ** (levels + 1) - 1
+    features, cuts, path_lengths = np.zeros(nodes, dtype=np.int64), np.full(nodes, np.inf), np.zeros(nodes)
     pending = [(0, 0, points)]
     while pending:
         node, depth, members = pending.pop()
         low, high = members.min(axis=0), members.max(axis=0)
         varying = np.flatnonzero(low < high)
-        if depth == _DEPTH or not len(varying):
+        if depth == levels or not len(varying):
             # Below a leaf all cuts are infinite, so its rows slide down the left edge to the last level.
-            path_lengths[(node + 1) * 2 ** (_DEPTH - depth) - 1] = depth + _mean_path_length(len(members))
+            path_lengths[(node + 1) * 2 ** (levels - depth) - 1] = depth + _mean_path_length(len(members))
             continue
         feature = features[node] = varying[random.integers(len(varying))]
         cuts[node] = min(random.uniform(low[feature], high[feature]), np.nextafter(high[feature], -np.inf))

@@ -4,12 +4,14 @@ import math
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimtide import schemas
 from claimtide.functions.money import fraction, mean_amount
+from claimtide.operators.joins import look_up
+from claimtide.operators.ordering import running_totals
 from claimtide.runtime.parallel import side_by_side
 from claimtide.runtime.scratch import materialize
 
@@ -21,8 +23,6 @@ OUTLIER_DEVIATIONS = 3
 _LEAST_VARIANCE = 0.01**2
 _MILLION = 10**6
 
-# A mix is a dense vector with one entry per catalog code.
-_MAX_PROCEDURES = 20_000
 _VALUES_PER_TASK = 5_000_000
 _SEEDS = (1, 2, 3)
 
@@ -32,33 +32,22 @@ def peer_groups(silver: DataFrame, catalog: DataFrame, groups: int = GROUPS, min
 
     Groups are numbered in the order of their least provider id.
     """
-    codes = _catalog_codes(catalog)
-    mixes = materialize(provider_mixes(silver, codes, min_claims))
-    providers = mixes.count()
+    mixes = materialize(provider_mixes(silver, catalog, min_claims))
+    providers, values = mixes.agg(F.count("*"), F.sum(F.size("mix"))).first()
     if providers == 0:
         return mixes.select("provider_id", "claims_count", F.lit(0).alias("cluster_no"), F.lit(0.0).alias("distance"))
 
     # k-means draws its first centres by partition, so the layout is made a function of the data alone.
-    vectors = mixes.withColumn("features", array_to_vector("mix"))
-    tasks = math.ceil(providers * len(codes) / _VALUES_PER_TASK)
+    vectors = mixes.withColumn("features", _sparse_vector(F.col("mix"), catalog.count()))
+    tasks = math.ceil(values / _VALUES_PER_TASK)
     training = vectors.repartition(tasks, "provider_id").sortWithinPartitions("provider_id").persist()
     try:
-        fits = [partial(KMeans(k=groups, seed=seed).fit, training) for seed in _SEEDS]
+        fits = [partial(KMeans(k=groups, seed=seed, solver="row").fit, training) for seed in _SEEDS]
         attempts = side_by_side(silver.sparkSession, *fits)
     finally:
         training.unpersist()
     best = min(attempts, key=lambda model: round(model.summary.trainingCost / providers, 9))
-
-    members = best.transform(vectors)
-    mean_mix = vector_to_array(Summarizer.mean(F.col("features")))
-    found = members.groupBy("prediction").agg(F.min("provider_id").alias("first"), mean_mix.alias("centre"))
-    in_order = found.agg(F.sort_array(F.collect_list(F.struct("first", "prediction", "centre"))).alias("groups"))
-    centres = in_order.select(F.posexplode("groups").alias("cluster_no", "group")).select("cluster_no", "group.*")
-    squares = F.zip_with("mix", "centre", lambda share, mean: (share - mean) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    # There is one centre per group.
-    placed = members.join(F.broadcast(centres), "prediction")
-    return placed.select("provider_id", "claims_count", "cluster_no", distance.alias("distance"))
+    return _placed(materialize(best.transform(vectors).drop("features")))
 
 
 def peer_outliers(silver: DataFrame, members: DataFrame, deviations: float = OUTLIER_DEVIATIONS) -> DataFrame:
@@ -93,20 +82,47 @@ def peer_outliers(silver: DataFrame, members: DataFrame, deviations: float = OUT
     )
 
 
-def provider_mixes(silver: DataFrame, codes: list[str], min_claims: int = MIN_CLAIMS) -> DataFrame:
-    """Per provider, its ``claims_count`` among ``codes`` and in ``mix`` the share of each of them."""
-    cells = silver.where(F.col("procedure_code").isin(codes)).groupBy("provider_id", "procedure_code").count()
+def provider_mixes(silver: DataFrame, catalog: DataFrame, min_claims: int = MIN_CLAIMS) -> DataFrame:
+    """Per provider its ``claims_count`` of catalog codes, and in ``mix`` the ``share`` of each ``code_no`` it bills."""
+    codes = catalog.select("procedure_code", F.lit(0).alias("catalog"))
+    numbered = running_totals(codes, ["catalog"], ["procedure_code"], {"place": F.lit(1)})
+    cells = look_up(silver.groupBy("provider_id", "procedure_code").count(), numbered, "procedure_code")
     providers = cells.groupBy("provider_id").agg(
-        F.sum("count").alias("claims_count"),
-        F.map_from_entries(F.collect_list(F.struct("procedure_code", "count"))).alias("counts"),
+        F.sum("count").alias("claims_count"), F.sort_array(F.collect_list(F.struct("place", "count"))).alias("cells")
     )
     claims = F.col("claims_count")
     mix = F.transform(
-        F.lit(codes).cast("array<string>"), lambda code: F.coalesce(F.col("counts")[code], F.lit(0)) / claims
+        "cells", lambda cell: F.struct((cell["place"] - 1).alias("code_no"), (cell["count"] / claims).alias("share"))
     )
     return providers.where(claims >= min_claims).select("provider_id", claims, mix.alias("mix"))
 
 
+def _sparse_vector(mix: Column, size: int) -> Column:
+    """Spark has no function that makes a sparse vector, but reads one from JSON."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": mix["code_no"], "values": mix["share"]}
+    vector = F.struct(*[value.alias(name) for name, value in fields.items()]).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), schemas.columns(vector=VectorUDT()))["vector"]
+
+
+def _placed(members: DataFrame) -> DataFrame:
+    """Each member with its group's number and its distance to the group's mean mix."""
+    groups = members.groupBy("prediction").agg(F.min("provider_id").alias("first"), F.count("*").alias("members"))
+    # There is one row per group.
+    groups = F.broadcast(groups.withColumn("cluster_no", F.row_number().over(Window.orderBy("first")) - 1))
+    cells = members.join(groups, "prediction").select("*", F.inline("mix")).drop("mix")
+    share, mean = F.col("share"), F.col("mean")
+    centres = cells.groupBy("cluster_no", "code_no").agg((F.sum(share) / F.max("members")).alias("mean"))
+
+    # Squares are summed as decimals, so that taking a provider's own codes out of its centre's leaves no residue.
+    def square(value: Column) -> Column:
+        return (value * value).cast("decimal(27,25)")
+
+    centres = centres.withColumn("all_squares", F.sum(square(mean)).over(Window.partitionBy("cluster_no")))
+    squares = F.sum(square(share - mean)) + (F.max("all_squares") - F.sum(square(mean)))
+    by_provider = look_up(cells, centres, ["cluster_no", "code_no"]).groupBy("provider_id", "claims_count", "cluster_no")
+    return by_provider.agg(F.sqrt(squares).alias("distance"))
+
+
 def _variance(count: Column, total: Column, squares: Column) -> Column:
     """The variance of whole numbers, from their count, sum and sum of squares.
 
@@ -117,10 +133,3 @@ def _variance(count: Column, total: Column, squares: Column) -> Column:
         return F.try_multiply(squares.cast(kind), count) - F.try_multiply(total.cast(kind), total.cast(kind))
 
     return fraction(F.coalesce(difference("decimal(38,0)"), difference("double")), F.pow(count, 2))
-
-
-def _catalog_codes(catalog: DataFrame) -> list[str]:
-    codes = [row[0] for row in catalog.select("procedure_code").head(_MAX_PROCEDURES + 1)]
-    if len(codes) > _MAX_PROCEDURES:
-        raise ValueError(f"A catalog of over {_MAX_PROCEDURES} procedures must be grouped before mixes are compared.")
-    return sorted(codes)

@@ -57,6 +57,28 @@ def test_the_forest_finds_spikes_whatever_the_layout(sample):
     assert rows(isolation_forest.score_days(daily.repartition(5))) == scored
 
 
+def test_every_tree_draws_its_own_rows_from_all_of_many_days(spark):
+    days = spark.range(120_000).select(F.col("id").cast("string").alias("provider_id"), F.lit(0).alias("claim_date"), "id")
+
+    def drawn(seed):
+        return rows(isolation_forest.tree_samples(days, 100, 256, seed), "tree", "id")
+
+    first = drawn(0)
+    assert Counter(tree for tree, _ in first) == dict.fromkeys(range(100), 256)
+    assert len({day for _, day in first}) == 25_600
+    assert min(Counter(day // 12_000 for _, day in first).values()) > 2_300
+    assert len({day for _, day in first + drawn(1)}) > 44_000
+
+
+def test_a_catalog_of_many_codes_is_clustered(spark):
+    code = F.format_string("C%05d", "id")
+    catalog = spark.range(25_000).select(code.alias("procedure_code"))
+    billed = spark.range(400).select((F.col("id") % 8).alias("provider"), (F.col("id") % 2 * 24_999).alias("id"))
+    silver = billed.select(F.col("provider").cast("string").alias("provider_id"), code.alias("procedure_code"))
+    found = rows(peer_groups.peer_groups(silver, catalog), "provider_id", "cluster_no", "distance")
+    assert found == [(str(provider), provider % 2, 0) for provider in range(8)]
+
+
 def test_the_cut_through_equal_scores_goes_by_key(spark):
     days = [(f"p{n % 3}", date(2026, 1, 1) + timedelta(n), 0.9 if n < 4 else 0.5) for n in range(200)]
     marked = isolation_forest.flag_top_share(frame(spark, days, SCORED), Fraction(1, 2), slice_rows=10)
