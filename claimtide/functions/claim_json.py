@@ -1,17 +1,40 @@
-"""The claim wire format: one JSON object per file line or message. Both ingest paths parse it here."""
+"""The claim wire format: one JSON object per file line or message. Both ingest paths parse it here.
+
+Spark reads any JSON value as text, but then can't tell 12.5 from "12.5", and it respells numbers: 1.10 becomes 1.1. So
+the tokens that matter are tagged before the text is parsed. Tagging never makes a valid text invalid, or the reverse.
+"""
+
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType
 
 from claimtide import schemas
 from claimtide.functions.costly import with_costly
 
-# The shapes that an object can be read as. A variant keeps its JSON type, which tells 12.5 from "12.5".
-CLAIM = schemas.columns(**{field.name: field.dataType for field in schemas.CLAIM} | {"billed_amount": VariantType()})
-KEY = schemas.columns(claim_id=VariantType())
-TIME = schemas.columns(submitted_at=schemas.TEXT)
-ALL_MEMBERS = MapType(schemas.TEXT, VariantType())
+
+class Shape(NamedTuple):
+    """What an object is read as, and the pattern and replacement that tag its tokens first."""
+
+    fields: DataType
+    tagging: tuple[str, str] | None = None
+
+
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+
+# A number becomes a string between two noncharacters, which Unicode keeps for such internal use.
+_OPEN, _CLOSE = "﷐﷯", "﷯﷑"
+_TAG_NUMBERS = rf'\G((?:[^"\d-]++|"{_REST_OF_STRING})*+)({_NUMBER})(?!\s*+:)', f'$1"{_OPEN}$2{_CLOSE}"'
+
+# Every string, names included, gets a first letter with which no other value's text starts.
+_TAG_STRINGS = rf'\G([^"]*+")({_REST_OF_STRING})', "$1s$2"
+
+CLAIM = Shape(schemas.columns(**dict.fromkeys(schemas.CLAIM.names, schemas.TEXT)), _TAG_NUMBERS)
+KEY = Shape(schemas.columns(sclaim_id=schemas.TEXT), _TAG_STRINGS)
+TIME = Shape(schemas.columns(submitted_at=schemas.TEXT))
+ALL_MEMBERS = Shape(MapType(schemas.TEXT, schemas.TEXT), _TAG_STRINGS)
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -30,7 +53,7 @@ def message_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
-def with_object(rows: DataFrame, text: Column, shape: DataType) -> DataFrame:
+def with_object(rows: DataFrame, text: Column, shape: Shape) -> DataFrame:
     """Add ``object``: ``text`` read as ``shape``, or null unless the text is exactly one valid JSON object.
 
     ``from_json`` stops after the first value and ignores whatever follows it. So the text is parsed as the first
@@ -38,9 +61,10 @@ def with_object(rows: DataFrame, text: Column, shape: DataType) -> DataFrame:
     close that list itself, so one with a bracket must also be valid as an object's member, where that is an error.
     """
     closes_list = text.contains("]") & F.json_object_keys(F.concat(F.lit('{"member":'), text, F.lit("}"))).isNull()
+    tagged = F.regexp_replace(text, *shape.tagging) if shape.tagging else text
     envelope = F.from_json(
-        F.when(~closes_list, F.concat(F.lit('{"items":['), text, F.lit(",null]}"))),
-        schemas.columns(items=ArrayType(shape), broken=schemas.TEXT),
+        F.when(~closes_list, F.concat(F.lit('{"items":['), tagged, F.lit(",null]}"))),
+        schemas.columns(items=ArrayType(shape.fields), broken=schemas.TEXT),
         _STRICT_JSON,
     )
     sole_item = F.expr("if(envelope.broken is null and size(envelope.items) = 2, envelope.items[0], null)")
@@ -51,33 +75,30 @@ def claim_fields(claim: Column) -> list[Column]:
     """The seven raw columns of an object read as ``CLAIM``.
 
     Names match case-sensitively. Only a JSON number is an amount, and a non-string in a text field becomes its
-    compact JSON text.
+    compact JSON text, with numbers as they were written.
     """
-    fields = {name: claim[name] for name in schemas.CLAIM.names}
-    amount = fields["billed_amount"]
-    fields["billed_amount"] = F.when(_is_number(amount), amount.try_cast("double"))
+
+    def untagged(value: Column) -> Column:
+        return F.when(value.contains(_OPEN), F.regexp_replace(value, f'"?{_OPEN}|{_CLOSE}"?', "")).otherwise(value)
+
+    fields = {name: untagged(claim[name]) for name in schemas.CLAIM.names}
+    amount = claim["billed_amount"]
+    fields["billed_amount"] = F.when(amount.startswith(_OPEN), F.btrim(amount, F.lit(_OPEN + _CLOSE)).try_cast("double"))
     return [value.alias(name) for name, value in fields.items()]
 
 
 def claim_key(key: Column) -> Column:
     """The claim id of an object read as ``KEY``, if it is a JSON string and not empty; else null."""
-    value = key["claim_id"]
-    return F.when(_is_string(value), F.nullif(value.cast("string"), F.lit("")))
+    value = key["sclaim_id"]
+    return F.when(value.startswith("s"), F.nullif(F.substr(value, F.lit(2)), F.lit("")))
 
 
 def drifted_names(members: Column) -> Column:
     """Of an object read as ``ALL_MEMBERS``, the names that aren't claim fields or hold the wrong JSON type."""
 
     def drifted(name: Column, value: Column) -> Column:
-        well_typed = F.when(name == "billed_amount", _is_number(value)).otherwise(_is_string(value))
-        return ~(name.isin(schemas.CLAIM.names) & (value.isNull() | well_typed | F.is_variant_null(value)))
-
-    return F.map_keys(F.map_filter(members, drifted))
-
-
-def _is_string(value: Column) -> Column:
-    return F.schema_of_variant(value) == "STRING"
-
+        # A number beyond the range of doubles comes out as "Infinity", with the quotes.
+        well_typed = F.when(name == "sbilled_amount", value.rlike(r'\A[-"\d]')).otherwise(value.startswith("s"))
+        return ~(name.isin([f"s{field}" for field in schemas.CLAIM.names]) & (value.isNull() | well_typed))
 
-def _is_number(value: Column) -> Column:
-    return F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
+    return F.transform(F.map_keys(F.map_filter(members, drifted)), lambda name: F.substr(name, F.lit(2)))

@@ -54,19 +54,20 @@ def schema_verdicts(lines: DataFrame) -> DataFrame:
     Unknown names and values of the wrong JSON type offend. Missing fields and malformed lines don't: they
     are bad rows, which silver drops, and no sign that the sender's schema has changed.
     """
-    line, names = F.col("line_text"), F.col("names")
-    offending_lines = F.coalesce(F.sum(F.when(F.size(names) > 0, F.col("lines"))), F.lit(0))
-    all_names = F.array_sort(F.array_distinct(F.flatten(F.collect_list(names))))
+    line, place = F.col("line_text"), F.col("place")
+    names = F.posexplode_outer(claim_json.drifted_names(F.col("object"))).alias("place", "name")
     accepted = F.col("offending_lines") == 0
+    # A line is counted with its first name only, and a file gathers each name once.
     return (
         claim_json.with_object(lines, line, claim_json.ALL_MEMBERS)
-        .groupBy("file_name", claim_json.drifted_names(F.col("object")).alias("names"))
-        .agg(F.count_if(~claim_json.is_blank(line)).alias("lines"))
+        .select("file_name", claim_json.is_blank(line).alias("is_blank"), names)
+        .groupBy("file_name", "name")
+        .agg(F.count_if(place.isNull() & ~F.col("is_blank")).alias("fine"), F.count_if(place == 0).alias("offending"))
         .groupBy("file_name")
         .agg(
-            F.sum("lines").alias("line_count"),
-            offending_lines.alias("offending_lines"),
-            F.array_join(all_names, ",").alias("offending_fields"),
+            F.sum(F.col("fine") + F.col("offending")).alias("line_count"),
+            F.sum("offending").alias("offending_lines"),
+            F.array_join(F.array_sort(F.collect_list("name")), ",").alias("offending_fields"),
         )
         .withColumn("accepted", accepted)
         .withColumn("rows_appended", F.when(accepted, F.col("line_count")).otherwise(0))

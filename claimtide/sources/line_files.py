@@ -2,7 +2,7 @@
 
 Such files are also kept in archive tables with one row per line. :func:`restore_files` turns an archive
 back into files. So that no task has to write a huge file alone, it writes each in parts, in folders named
-``part=<time sent>_<first line>_<file name>``, and the readers here put the parts together again. Lines that form
+``part=<time sent>_<first line>_<file name>.d``, and the readers here put the parts together again. Lines that form
 no such part, since their numbers have gaps, all go to the folder ``part=loose``, each after its own part name.
 """
 
@@ -16,7 +16,8 @@ from pyspark.sql.streaming import DataStreamReader
 from claimtide.runtime.folders import Folder
 from claimtide.runtime.scratch import materialized
 
-_PART = r"\Apart=(-?\d+)_(-?\d+)_([^/]*)/"
+# The fixed ending keeps Spark from hiding the folder of a file whose name ends in ``._COPYING_``.
+_PART = r"\Apart=(-?\d+)_(-?\d+)_([^/]*)\.d/"
 _LOOSE = "loose"
 
 # File systems allow 255 bytes in a folder's name.
@@ -71,7 +72,7 @@ def restore_files(archive: DataFrame, folder: str, sent_at: str, part_lines: int
     name = F.translate(F.replace(F.url_encode("file_name"), F.lit("*"), F.lit("%2A")), "%", "~")
 
     def part_name(start: Column) -> Column:
-        return F.concat_ws("_", F.unix_micros(sent_at), start, name)
+        return F.concat(F.concat_ws("_", F.unix_micros(sent_at), start, name), F.lit(".d"))
 
     part, in_part = F.col("part"), Window.partitionBy("part")
     count = F.count("*").over(in_part)

@@ -68,6 +68,12 @@ def test_scattered_numbers_and_times_and_long_names_take_no_folder_each(spark, t
     assert loose.name == "part=loose"
 
 
+def test_a_file_is_restored_even_if_spark_would_hide_its_name(spark, tmp_path):
+    names = ["x.jsonl._COPYING_", "_first", ".second"]
+    archive = frame(spark, [(name, 1, datetime(2026, 1, 1), "x") for name in names], schemas.LANDING_LINE)
+    assert restored(archive, tmp_path / "files", part_lines=3) == rows(archive)
+
+
 def test_ingesting_again_appends_again(lake, tmp_path):
     source = write_file(tmp_path / "claims.jsonl", [claim(), "", "{cut"])
     assert [ingest.ingest_files(source, lake.bronze) for _ in range(2)] == [2, 2]

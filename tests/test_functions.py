@@ -1,5 +1,6 @@
 """Times, money and the two wire formats. The corrupted lines are made up for these tests."""
 
+import math
 from datetime import date, datetime
 
 from pyspark.sql import functions as F
@@ -74,6 +75,32 @@ def test_a_field_of_the_wrong_type_spares_the_others(spark):
     assert found == [("7", None, "[1,true]", " x", None, None, None, None)]
 
 
+def test_a_number_in_a_text_field_stays_as_it_was_written(spark):
+    tokens = ["1.10", "12345678901234567890.5", "1e400", "-0", '{"a":[1.50,"2"]}', "true"]
+    lines = frame(spark, [(f'{{"claim_id": {token}, "patient_id": "7 \\" 8"}}',) for token in tokens], TEXTS)
+    assert rows(bronze.rows_from_lines(lines), "claim_id", "patient_id") == [(token, '7 " 8') for token in sorted(tokens)]
+
+
+def test_only_a_well_formed_number_is_an_amount_and_nothing_else_spoils_the_row(spark):
+    cases = {"-1.5e2": ("b", -150.0), "1e400": ("b", math.inf), '{"x":1,"x":2}': ("b", None), "[3]": ("b", None)}
+    cases |= dict.fromkeys(["01", "1.", "+1", "1,2:3"], (None, None))
+    lines = {f'{{"claim_id":"b","billed_amount":{token}}}': row for token, row in cases.items()}
+    parsed = bronze.rows_from_lines(frame(spark, [(line,) for line in lines], TEXTS), "line_text")
+    assert {line: tuple(row) for line, *row in rows(parsed, "line_text", "claim_id", "billed_amount")} == lines
+
+
+def test_drift_is_seen_whatever_the_drifted_value_holds(spark):
+    files = {
+        '{"claim_id":"c","extra":{"x":1,"x":2}}': "extra",
+        '{"claim_id":true,"billed_amount":"5","":null}': ",billed_amount,claim_id",
+        '{"claim_id":"{}","billed_amount":1e400,"patient_id":null}': "",
+    }
+    lines = frame(spark, [(line,) for line in files], TEXTS).withColumn("file_name", F.col("line_text"))
+    assert rows(bronze.schema_verdicts(lines), "file_name", "line_count", "offending_lines", "offending_fields") == [
+        (line, 1, int(bool(names)), names) for line, names in sorted(files.items())
+    ]
+
+
 def test_every_message_gives_a_row(spark):
     values = [None, b"", b" ", b"\xff\xfe", {"claim_id": "é", "billed_amount": 3}]
     parsed = bronze.rows_from_messages(frame(spark, [message(value) for value in values], schemas.MESSAGE))
