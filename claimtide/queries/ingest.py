@@ -9,7 +9,7 @@ from claimtide.operators.silver import PRICING_COLUMNS, clean_claims
 from claimtide.plans import ingest
 from claimtide.sources.datasets import Dataset
 from claimtide.sources.lake import Lake
-from claimtide.sources.synthetic import DEFAULT_SEED, invent_claims_like
+from claimtide.sources.synthetic import invent_claims_like
 from claimtide.sources.tables import Table
 from claimtide.sources.topics import FolderTopic
 from claimtide.streaming.batches import UNTIL_DRAINED
@@ -68,7 +68,7 @@ def claim_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.arrival_lag(bronze.rows_from_messages(Dataset(spark, data_dir).messages, "received_at"))
 
 
-def synthetic_claims(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def synthetic_claims(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
     """Invented raw claims with the real ones' volumes per provider, procedure and day, and labelled, planted fraud."""
     data = Dataset(spark, data_dir)
-    return invent_claims_like(clean_claims(data.claims, PRICING_COLUMNS), data.catalog, seed)
+    return invent_claims_like(clean_claims(data.claims, PRICING_COLUMNS), data.catalog, secret)

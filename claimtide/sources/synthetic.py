@@ -4,6 +4,7 @@ Every value is a hash of a seed and the claim. So any task can make any claim, a
 and the planted providers can be named again later.
 """
 
+import secrets
 from dataclasses import dataclass
 from datetime import date
 
@@ -28,8 +29,6 @@ PROCEDURES = (
 INFLATED_SHARE = 0.15
 INFLATION_FACTORS = (4, 6)
 
-DEFAULT_SEED = 42
-
 
 @dataclass(frozen=True)
 class Population:
@@ -41,7 +40,7 @@ class Population:
     patients: int = 2_000
     first_day: date = date(2026, 1, 1)
     days: int = 90
-    seed: int = DEFAULT_SEED
+    seed: int = 42
 
 
 def procedure_catalog(spark: SparkSession) -> DataFrame:
@@ -72,23 +71,27 @@ def invent_claims(spark: SparkSession, population: Population = Population()) ->
 def invent_claims_like(
     silver: DataFrame,
     catalog: DataFrame,
-    seed: int = DEFAULT_SEED,
+    secret: str | None = None,
     fraud_share: float = Population.fraud_providers / Population.providers,
     patients_per_provider: int = Population.patients // Population.providers,
 ) -> DataFrame:
     """One invented raw claim, labelled ``is_inflated``, for each dated claim of a catalog procedure.
 
     Only who billed which procedure on which day is kept, so the providers have their real, uneven sizes and
-    specialties, which an even population lacks. Patients, amounts and times of day are invented, and ids are
-    replaced by hashes. Whoever knows the seed can test a guessed id, so use a secret one for data that is shared.
+    specialties, which an even population lacks. Patients, amounts and times of day are invented. Everything derives
+    from SHA-256 hashes of the real ids under ``secret``. By default that is drawn anew and not kept, so nobody can
+    recompute an id; pass one only where two stand-ins must agree, and guard it like the data.
     """
-    claims = silver.dropna(subset=["submitted_at"]).join(catalog, "procedure_code")
-    patient = F.floor(_uniform(seed, "patient", "claim_id") * patients_per_provider)
+    secret = secret or secrets.token_hex(32)
+    hidden = {kind: F.sha2(F.concat_ws(":", F.lit(secret), f"{kind}_id"), 256) for kind in ("claim", "provider")}
+    claims = silver.dropna(subset=["submitted_at"]).join(catalog, "procedure_code").withColumns(hidden)
+    seed = Population.seed
+    patient = F.floor(_uniform(seed, "patient", "claim") * patients_per_provider)
     visits = claims.select(
-        F.col("claim_id").alias("claim"),
-        F.col("provider_id").alias("provider"),
-        (_uniform(seed, "fraud", "provider_id") < fraud_share).alias("is_fraudulent"),
-        F.concat_ws(":", "provider_id", patient).alias("patient"),
+        "claim",
+        "provider",
+        (_uniform(seed, "fraud", "provider") < fraud_share).alias("is_fraudulent"),
+        F.concat_ws(":", "provider", patient).alias("patient"),
         utc_date("submitted_at").alias("day"),
         *[catalog[name] for name in schemas.PROCEDURE.names],
     )

@@ -66,12 +66,19 @@ def test_a_stand_in_keeps_to_the_catalog_except_where_fraud_is_planted(spark, sa
     assert 0.12 < sum(inflated for inflated, _ in planted) / sum(claims for _, claims in planted) < 0.18
 
 
-def test_a_stand_in_depends_on_the_seed_but_not_on_real_amounts_or_patients(spark):
+def test_a_stand_in_depends_on_the_secret_but_not_on_real_amounts_or_patients(spark):
     catalog = frame(spark, [("AA100", "Visit", 10.0, 100.0)], schemas.PROCEDURE)
 
-    def invented(seed, **values):
+    def invented(secret, **values):
         claims = [claim("a", **values), claim("undated", at=None), claim("unknown", code="XX")]
-        return rows(invent_claims_like(clean_claims(frame(spark, claims)), catalog, seed))
+        return rows(invent_claims_like(clean_claims(frame(spark, claims)), catalog, secret))
 
-    assert len(invented(1)) == 1
-    assert invented(1) == invented(1, amount=7.0, patient=None, at="2026-01-01T23:59:59") != invented(2)
+    assert len(invented("one")) == 1
+    assert invented("one") == invented("one", amount=7.0, patient=None, at="2026-01-01T23:59:59") != invented("two")
+
+
+def test_the_real_claims_and_the_defaults_do_not_give_the_same_ids_again(spark, sample_dir):
+    def ids():
+        return {name for row in rows(synthetic_claims(spark, sample_dir), *schemas.CLAIM.names[:3]) for name in row}
+
+    assert not ids() & ids()
