@@ -28,6 +28,7 @@ LANGUAGE = pa.struct({"lang": pa.string(), "score": pa.float64(), "bits_per_byte
 # A text is parsed in stretches of this length, thousands side by side. A phrase ends with its stretch.
 LANE_BYTES = 512
 
+_LETTER = r"\p{L}"
 _PIECE_WORDS = 32
 
 
@@ -47,9 +48,10 @@ def fit_languages(
 
     A language's sample is ``sample_bytes`` long at most, and is taken evenly from up to ``sample_documents`` different
     texts. With very many languages the samples shrink to ``total_bytes`` together; an automaton takes up to 36 times
-    its sample. Rows without a language or without a letter are ignored, and copies of a text count once.
+    its sample. Lines that the texts of several languages share are boilerplate, and are used only if nothing else is
+    there. Rows without a language or without a letter are ignored, and copies of a text count once.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     texts = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     draws = texts.select("lang", "draw").distinct().withColumn("turn", turn).where(F.col("turn") <= sample_documents)
@@ -59,20 +61,19 @@ def fit_languages(
         limit = max(1, min(sample_bytes, total_bytes // max(languages, 1)))
 
         def build(rows: pa.Table) -> pa.Table:
-            sample = _sample(rows.sort_by("draw")["text"].combine_chunks(), limit)
+            best = rows.filter(pc.equal(rows["is_shared"], pc.all(rows["is_shared"]))).sort_by("draw")
+            sample = _sample(best["text"].combine_chunks(), limit)
             automaton = suffix_automaton(sample).tobytes()
             return pa.table({"lang": rows["lang"][:1], "size": [len(sample)], "automaton": [automaton]})
 
         built = (
-            texts.join(broadcast_if_few(chosen, documents), ["lang", "draw"], "left_semi")
-            .withColumn("text", readable())
-            .distinct()
+            _by_sharing(texts.join(broadcast_if_few(chosen, documents), ["lang", "draw"], "left_semi").distinct())
             .repartition(max(languages, 1), "lang")
             .groupBy("lang")
             .applyInArrow(build, "lang string, size long, automaton binary")
             .collect()
         )
-    return [Language(row.lang, row.size, np.frombuffer(row.automaton, np.int32).reshape(-1, 3)) for row in sorted(built)]
+    return [Language(name, size, np.frombuffer(table, np.int32).reshape(-1, 3)) for name, size, table in sorted(built)]
 
 
 def with_language(docs: DataFrame, languages: list[Language]) -> DataFrame:
@@ -96,7 +97,7 @@ def _identify(texts: pa.Array, languages: list[Language]) -> pa.Array:
     winner, least = bits.argmin(axis=0), bits.min(axis=0)
     share = 1 / np.exp((least - bits) / phrase_bits[winner]).sum(axis=0)
 
-    has_letter = np.asarray(pc.match_substring_regex(texts, r"\pL"))
+    has_letter = np.asarray(pc.match_substring_regex(texts, _LETTER))
     names = pa.array([*(language.name for language in languages), UNDETERMINED])
     return struct_of(
         lang=names.take(np.where(has_letter, winner, len(languages))),
@@ -118,6 +119,18 @@ def _lanes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.ascontiguousarray(lanes.T), bounds_of(stretches), lengths
 
 
+def _by_sharing(texts: DataFrame) -> DataFrame:
+    """Each text as up to two: its lines that occur in another language's texts too, which ``is_shared``, and the rest."""
+    line, same_line = F.col("line"), Window.partitionBy("line")
+    lines = texts.select("lang", "draw", F.explode(F.array_distinct(F.split(readable(), "\n"))).alias("line"))
+    return (
+        lines.where(line.rlike(_LETTER))
+        .withColumn("is_shared", F.min("lang").over(same_line) != F.max("lang").over(same_line))
+        .groupBy("lang", "draw", "is_shared")
+        .agg(F.array_join(F.sort_array(F.collect_list(line)), " ").alias("text"))
+    )
+
+
 def _sample(texts: pa.Array, limit: int) -> bytes:
     """Up to ``limit`` bytes of different pieces from anywhere in the texts, which take turns."""
     words = single_spaced(bare_words(texts, digits=False))
