@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimtide.llm.arrays import run_sums, scramble
@@ -24,13 +24,14 @@ from claimtide.llm.kneser_ney import KneserNey, continuation_shares
 from claimtide.llm.optimize import minimize, sigmoid
 from claimtide.llm.samples import labelled_texts
 from claimtide.llm.words import Words, bare_words, shingle_hashes
-from claimtide.runtime.scratch import materialized
+from claimtide.runtime.scratch import materialize, materialized
 
 TOXICITY = pa.struct(dict.fromkeys(["score", "toxic_log_likelihood", "ordinary_log_likelihood"], pa.float64()))
 
 _ORDER = 3
 _FOLDS = 4
 _STEM_BYTES = (6, 4)
+_PHRASE_WORDS, _PICKS = 4, 3
 
 # The symbol of all shared words, and the one that stands before a text. The telling terms follow.
 _SHARED, _START, _FIRST_TERM = 0, 1, 2
@@ -116,10 +117,11 @@ def fit_toxicity(
     Spark does the counting. The model holds the ``max_terms`` most telling words and as many pairs, and the
     ``max_grams`` commonest trigrams of them, which bounds what is sent to the executors.
 
-    Copies of a text count once. With examples of one class only, every text with words is given to that class; with
-    none, every score is 0.
+    Copies and close variants of a text count about once, or all its words would seem telling. With examples of one
+    class only, every text with words is given to that class; with none, every score is 0.
     """
-    sample = labelled_texts(docs, labels, sample_per_class).withColumn("fold", F.pmod(F.xxhash64("text"), _FOLDS))
+    texts = _without_variants(labelled_texts(docs, labels, sample_per_class))
+    sample = texts.withColumn("fold", F.pmod(F.xxhash64("text"), _FOLDS))
     nothing = pd.Index([], dtype=np.int64)
     single = Vocabulary(_telling(_documents_using(sample, None), significance, max_terms), nothing)
     vocabulary = Vocabulary(single.terms, _telling(_documents_using(sample, single), significance, max_terms))
@@ -147,6 +149,23 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.withColumn("toxicity", from_text(score, TOXICITY))
 
 
+def _without_variants(sample: DataFrame) -> DataFrame:
+    """The texts that no other of their class beats to one of a few phrases, which each picks by the least hash."""
+
+    def picked_phrases(texts: pa.Array) -> pa.Array:
+        words = bare_words(texts)
+        phrases = np.split(shingle_hashes(words.hashes(), _PHRASE_WORDS), words.bounds[1:-1])
+        draws = (scramble(own[: 1 - _PHRASE_WORDS] + np.arange(_PICKS, dtype=np.uint64)[:, None]) for own in phrases)
+        return pa.array([own.min(axis=1).view(np.int64) if own.size else [] for own in draws], pa.list_(pa.int64()))
+
+    drawn = sample.withColumn("draw", F.xxhash64("label", "text"))
+    picks = drawn.select("label", "draw", F.explode_outer(from_text(picked_phrases, pa.list_(pa.int64()))).alias("pick"))
+    is_beaten = F.col("pick").isNotNull() & (F.col("draw") > F.min("draw").over(Window.partitionBy("label", "pick")))
+    variants = materialize(picks.withColumn("is_beaten", is_beaten).where("is_beaten").select("draw"))
+    # The sample is bounded, and so are its variants.
+    return drawn.join(F.broadcast(variants), "draw", "left_anti").drop("draw")
+
+
 def _forms(words: Words) -> list[np.ndarray]:
     """The hashes of the whole words, then of ever shorter stems."""
     return [words.hashes(first_bytes) for first_bytes in (None, *_STEM_BYTES)]
