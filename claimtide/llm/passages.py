@@ -115,9 +115,10 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
 def _minimizers(chunk: pa.RecordBatch, matching: Matching) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hash, document and first word of each seed."""
     words = spaced_words(chunk["text"])
-    hashes = shingle_hashes(words.hashes(), matching.seed_words)
+    word_hashes, words_left = words.hashes(), words.words_left()
+    hashes = shingle_hashes(word_hashes, matching.seed_words)
     # Runs that leave their text rank 0, below all others, so a window that holds one picks nothing.
-    ranks = np.where(words.words_left() >= matching.seed_words, hashes.astype(np.uint32) | 1, 0)
+    ranks = np.where(words_left >= matching.seed_words, hashes.astype(np.uint32) | 1, 0)
     least = ranks.copy()
     for step in range(1, matching.spacing):
         np.minimum(least[:-step], ranks[step:], out=least[:-step])
@@ -126,11 +127,16 @@ def _minimizers(chunk: pa.RecordBatch, matching: Matching) -> tuple[np.ndarray,
         np.maximum(best_window[step:], least[:-step], out=best_window[step:])
     at = np.flatnonzero((ranks == best_window) & (ranks > 0))
 
-    text = np.searchsorted(words.bounds, at, "right") - 1
-    starts = at - words.bounds[text]
     # Where a word repeats on and on, every run ties for the least; one per spacing is enough.
-    fresh = equal_runs(hashes[at] + (at - starts % matching.spacing).view(np.uint64))[:-1]
-    return hashes[at[fresh]].view(np.int64), chunk["doc_id"].to_numpy()[text[fresh]], starts[fresh].astype(np.int32)
+    at = at[equal_runs(hashes[at] + (at + words_left[at] % matching.spacing).view(np.uint64))[:-1]]
+    # Such a seed first occurs in some short stutter, so it gets a companion that is a whole passage long.
+    stutters = at[(hashes[at] == np.roll(hashes[at], -1)) & (words_left[at] >= matching.min_words)]
+    stretches = word_hashes[stutters[:, None] + np.arange(matching.min_words)].ravel()
+    seeds = np.append(hashes[at], shingle_hashes(stretches, matching.min_words)[:: matching.min_words])
+
+    at = np.append(at, stutters)
+    text = np.searchsorted(words.bounds, at, "right") - 1
+    return seeds.view(np.int64), chunk["doc_id"].to_numpy()[text], (at - words.bounds[text]).astype(np.int32)
 
 
 def _seeds(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
