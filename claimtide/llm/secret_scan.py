@@ -38,6 +38,7 @@ _PATTERNS = {
 _SENSITIVE = r"(?i:passw|passphrase|pwd|secret|token|key|credential|auth|bearer|signature|session|cookie)|://\w+:"
 _CANDIDATE = r"[A-Za-z0-9+/_.~-]{15,}[A-Za-z0-9+/_~-]=*"
 _IDENTIFIER_PART = r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])"
+_LETTER_SAMPLE = 2048
 
 # Longer runs of letters may themselves be secrets, and a much-copied secret mustn't get into the dictionary.
 _PART_LENGTHS = range(4, 15)
@@ -133,6 +134,8 @@ class Scanner:
         self._novelty = novelty
         primed = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self._compressor = zstandard.ZstdCompressor(level=19, dict_data=primed, write_content_size=False)
+        # Backwards, the dictionary matches nothing but teaches the usual letters, also where a text is too short to.
+        self._usual_letters = dictionary[::-1][:_LETTER_SAMPLE].lower()
 
     def scan_all(self, texts: pa.Array) -> Iterator[tuple[int, str, list[Secret]]]:
         """The number, text and secrets of the texts that have some. One automaton first passes over the plain ones."""
@@ -165,7 +168,10 @@ class Scanner:
     def marginal_bytes(self, text: str, start: int, end: int) -> int:
         """What ``text[start:end]`` adds to its compressed surroundings. Its own repeats there don't explain it."""
         reach, candidate = self._novelty.surroundings, text[start:end]
-        around = (text[end : end + reach] + text[max(0, start - reach) : start]).replace(candidate, "").encode()
+        surroundings = text[end : end + reach] + text[max(0, start - reach) : start]
+        if candidate.isupper():
+            candidate, surroundings = candidate.lower(), surroundings.lower()
+        around = self._usual_letters + surroundings.replace(candidate, "").encode()
         return len(self._compressor.compress(around + candidate.encode())) - len(self._compressor.compress(around))
 
 
