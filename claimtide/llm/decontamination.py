@@ -13,6 +13,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -25,6 +26,8 @@ from claimtide.llm.arrays import bounds_of, unroll
 from claimtide.llm.batches import CHUNK_BYTES, from_text, readable
 from claimtide.llm.simhash import bit_votes, majorities, run_fingerprints
 from claimtide.llm.words import Words, bare_words, shingle_hashes
+from claimtide.operators.joins import look_up
+from claimtide.runtime.scratch import materialize
 
 LEAKS = pa.list_(
     pa.struct(
@@ -163,18 +166,22 @@ class ItemIndex:
 
 
 def _scan(docs: DataFrame, benchmark: DataFrame, matching: Matching, index_bytes: int) -> DataFrame:
-    """Each ``row`` of ``docs`` with its ``leaks``. Only one index is in memory at a time: each takes a pass."""
+    """Each ``row`` of ``docs`` with its ``leaks``.
+
+    A task holds one index at a time. Every index but the first takes a pass of its own, whose few finds are joined in.
+    """
     items = benchmark.select(F.col("item_id").cast("long"), readable().alias("text")).distinct()
     parts = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / index_bytes)
-    scanned = docs.select(F.struct("*").alias("row"), F.array().alias("leaks"))
-    for part in range(parts):
-        if part:
-            scanned = materialize(scanned)
-        found = _leaks_of(items.where(F.pmod(F.xxhash64("item_id", "text"), parts) == part).toArrow(), matching)
-        scanned = scanned.withColumn("text", F.col("row.text")).select(
-            "row", F.sort_array(F.concat("leaks", found)).alias("leaks")
-        )
-    return scanned
+
+    def leaks(part: int) -> Column:
+        return _leaks_of(items.where(F.pmod(F.xxhash64("item_id", "text"), parts) == part).toArrow(), matching)
+
+    rows, found = docs.select(F.struct("*").alias("row"), "text", F.md5("text").alias("digest")), leaks(0)
+    if parts > 1:
+        passes = [materialize(rows.select("digest", F.explode(leaks(part)).alias("leak"))) for part in range(1, parts)]
+        further = reduce(DataFrame.union, passes).groupBy("digest").agg(F.collect_set("leak").alias("further"))
+        rows, found = look_up(rows, further, "digest", "left"), F.concat(found, F.coalesce("further", F.array()))
+    return rows.select("row", F.sort_array(found).alias("leaks"))
 
 
 def _leaks_of(items: pa.Table, matching: Matching) -> Column:
