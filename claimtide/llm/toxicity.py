@@ -35,14 +35,15 @@ _PHRASE_WORDS, _PICKS = 4, 3
 
 # The symbol of all shared words, and the one that stands before a text. The telling terms follow.
 _SHARED, _START, _FIRST_TERM = 0, 1, 2
+_NO_TERMS = pd.Series(np.zeros(0), np.zeros(0, np.int64))
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The hashes of the words and stems, and of the word pairs, whose use depends on the class."""
+    """The words and stems, and the word pairs, whose use depends on the class: by hash, how one-sided each is."""
 
-    terms: pd.Index
-    pairs: pd.Index
+    terms: pd.Series
+    pairs: pd.Series
 
     @property
     def size(self) -> int:
@@ -50,14 +51,15 @@ class Vocabulary:
         return _FIRST_TERM + len(self.terms) + 2 * len(self.pairs)
 
     def symbols(self, words: Words) -> np.ndarray:
-        """Every word as the most specific symbol that it has."""
-        forms = _forms(words)
-        symbols = np.full(len(words.starts), _SHARED)
-        for form in reversed(forms):
-            term = self.terms.get_indexer(form.view(np.int64))
-            symbols = np.where(term >= 0, _FIRST_TERM + term, symbols)
+        """Every word as the symbol of its most one-sided form; of equal ones the shortest, which covers most words."""
+        forms, sidedness = _forms(words), np.append(self.terms.to_numpy(), -1)
+        symbols, best = np.full(len(words.starts), _SHARED), np.zeros(len(words.starts))
+        for form in forms:
+            term = self.terms.index.get_indexer(form.view(np.int64))
+            at = np.flatnonzero(sidedness[term] >= best)
+            symbols[at], best[at] = _FIRST_TERM + term[at], sidedness[term[at]]
         at, hashes = _shared_pairs(words, forms[0], symbols)
-        pair = self.pairs.get_indexer(hashes.view(np.int64))
+        pair = self.pairs.index.get_indexer(hashes.view(np.int64))
         at, first = at[pair >= 0], _FIRST_TERM + len(self.terms) + 2 * pair[pair >= 0]
         symbols[at], symbols[at + 1] = first, first + 1
         return symbols
@@ -122,8 +124,7 @@ def fit_toxicity(
     """
     texts = _without_variants(labelled_texts(docs, labels, sample_per_class))
     sample = texts.withColumn("fold", F.pmod(F.xxhash64("text"), _FOLDS))
-    nothing = pd.Index([], dtype=np.int64)
-    single = Vocabulary(_telling(_documents_using(sample, None), significance, max_terms), nothing)
+    single = Vocabulary(_telling(_documents_using(sample, None), significance, max_terms), _NO_TERMS)
     vocabulary = Vocabulary(single.terms, _telling(_documents_using(sample, single), significance, max_terms))
 
     grams, counts = _count_grams(sample, vocabulary, max_grams)
@@ -159,7 +160,8 @@ def _without_variants(sample: DataFrame) -> DataFrame:
         return pa.array([own.min(axis=1).view(np.int64) if own.size else [] for own in draws], pa.list_(pa.int64()))
 
     drawn = sample.withColumn("draw", F.xxhash64("label", "text"))
-    picks = drawn.select("label", "draw", F.explode_outer(from_text(picked_phrases, pa.list_(pa.int64()))).alias("pick"))
+    phrases = from_text(picked_phrases, pa.list_(pa.int64()))
+    picks = drawn.select("label", "draw", F.explode_outer(phrases).alias("pick"))
     is_beaten = F.col("pick").isNotNull() & (F.col("draw") > F.min("draw").over(Window.partitionBy("label", "pick")))
     variants = materialize(picks.withColumn("is_beaten", is_beaten).where("is_beaten").select("draw"))
     # The sample is bounded, and so are its variants.
@@ -214,21 +216,23 @@ def _documents_using(sample: DataFrame, known: Vocabulary | None) -> DataFrame:
     return partial.groupBy("term").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
 
 
-def _telling(uses: DataFrame, significance: float, limit: int) -> pd.Index:
+def _telling(uses: DataFrame, significance: float, limit: int) -> pd.Series:
     """The terms whose uses are split between the classes unlike those of all terms (Dunning's G², 1993)."""
-    both = F.col("ordinary") + F.col("toxic")
-    with materialized(uses.where(both > 1)) as repeated:
+    ordinary, toxic = F.col("ordinary"), F.col("toxic")
+    with materialized(uses.where(ordinary + toxic > 1)) as repeated:
         totals = repeated.where(F.col("term").isNull()).first()
         if not totals or not totals.ordinary or not totals.toxic:
-            return pd.Index([], dtype=np.int64)
+            return _NO_TERMS
 
-        def surprise(label: str) -> Column:
-            expected = both * (totals[label] / (totals.ordinary + totals.toxic))
-            return F.when(F.col(label) > 0, 2 * F.col(label) * F.log(F.col(label) / expected)).otherwise(0)
+        def surprise(own: Column, total: int) -> Column:
+            expected = (ordinary + toxic) * (total / (totals.ordinary + totals.toxic))
+            return F.when(own > 0, 2 * own * F.log(own / expected)).otherwise(0)
 
-        tested = repeated.dropna().select("term", (surprise("ordinary") + surprise("toxic")).alias("statistic"))
-        best = tested.where(F.col("statistic") >= significance).orderBy(F.desc("statistic"), "term").limit(limit)
-        return pd.Index(best.toArrow()["term"].to_numpy())
+        statistic = surprise(ordinary, totals.ordinary) + surprise(toxic, totals.toxic)
+        sidedness = F.abs(F.log((toxic + 0.5) / (ordinary + 0.5) * (totals.ordinary / totals.toxic)))
+        best = repeated.dropna().where(statistic >= significance).orderBy(statistic.desc(), "term").limit(limit)
+        terms, values = best.select("term", sidedness).toArrow().columns
+    return pd.Series(values.to_numpy(), terms.to_numpy())
 
 
 def _count_grams(sample: DataFrame, vocabulary: Vocabulary, limit: int) -> tuple[np.ndarray, np.ndarray]:
