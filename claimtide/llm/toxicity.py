@@ -3,12 +3,13 @@
 A toxic text differs from an ordinary one in a few words of a hundred. Models estimated apart would differ in all
 words, by the accidents of their samples, and that noise drowns the signal. So the two share what they can:
 
-- A word is modelled per class only if it, its stem or a pair that it forms is used significantly more in one class.
+- A word is modelled per class only if it, its stem or a pair that it forms is used far more in one class.
   The other words form one word class. Their probabilities within it come from shared counts and cancel in the ratio.
 - Both models back off to continuation counts pooled over both classes, which smooths the expressions that one class
   has seen rarely or never.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,6 +34,9 @@ _FOLDS = 4
 _STEM_BYTES = (6, 4)
 _PHRASE_WORDS, _PICKS = 4, 3
 
+# Smaller differences in use come from the classes' mixes of languages and topics.
+_MIN_RATE_RATIO = 8
+
 # The symbol of all shared words, and the one that stands before a text. The telling terms follow.
 _SHARED, _START, _FIRST_TERM = 0, 1, 2
 _NO_TERMS = pd.Series(np.zeros(0), np.zeros(0, np.int64))
@@ -109,13 +113,13 @@ def fit_toxicity(
     labels: DataFrame,
     *,
     sample_per_class: int = 20_000,
-    significance: float = 15.0,
+    significance: float = 20.0,
     max_terms: int = 50_000,
     max_grams: int = 500_000,
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``label``: 1 is toxic), using at most ``sample_per_class`` of each class.
 
-    A term is telling if its likelihood-ratio statistic reaches ``significance``; 15 is one false alarm in 10,000.
+    A term is telling if its likelihood-ratio statistic reaches ``significance``; 20 is one false alarm in 100,000.
     Spark does the counting. The model holds the ``max_terms`` most telling words and as many pairs, and the
     ``max_grams`` commonest trigrams of them, which bounds what is sent to the executors.
 
@@ -124,8 +128,8 @@ def fit_toxicity(
     """
     texts = _without_variants(labelled_texts(docs, labels, sample_per_class))
     sample = texts.withColumn("fold", F.pmod(F.xxhash64("text"), _FOLDS))
-    single = Vocabulary(_telling(_documents_using(sample, None), significance, max_terms), _NO_TERMS)
-    vocabulary = Vocabulary(single.terms, _telling(_documents_using(sample, single), significance, max_terms))
+    single = Vocabulary(_telling(_uses(sample, None), significance, max_terms), _NO_TERMS)
+    vocabulary = Vocabulary(single.terms, _telling(_uses(sample, single), significance, max_terms))
 
     grams, counts = _count_grams(sample, vocabulary, max_grams)
     total = counts.sum(axis=1)
@@ -191,23 +195,23 @@ def _grams(symbols: np.ndarray, bounds: np.ndarray, base: int) -> np.ndarray:
     return grams
 
 
-def _documents_using(sample: DataFrame, known: Vocabulary | None) -> DataFrame:
-    """How many ``ordinary`` and ``toxic`` texts use each ``term``: words and stems, or the pairs that ``known`` leaves.
+def _uses(sample: DataFrame, known: Vocabulary | None) -> DataFrame:
+    """The ``ordinary`` and ``toxic`` uses of each ``term``: of words and stems, or of the pairs that ``known`` leaves.
 
-    The row whose term is null holds the sums over all terms.
+    A word or pair counts once per text. The row whose term is null holds the sums over all terms.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, 2 * CHUNK_BYTES):
             words = bare_words(chunk["text"])
+            forms, owners = _forms(words), words.owners()
             if known is None:
-                terms, owners = np.concatenate(_forms(words)), np.tile(words.owners(), 1 + len(_STEM_BYTES))
+                at, terms = np.tile(np.arange(len(owners)), len(forms)), np.concatenate(forms)
             else:
-                at, terms = _shared_pairs(words, words.hashes(), known.symbols(words))
-                owners = words.owners()[at]
-            first_use = ~pd.Index(terms ^ scramble(owners.view(np.uint64))).duplicated()
+                at, terms = _shared_pairs(words, forms[0], known.symbols(words))
+            first_use = ~pd.Index(terms ^ scramble(forms[0] + owners.view(np.uint64))[at]).duplicated()
             term_of, distinct = pd.factorize(terms[first_use].view(np.int64))
-            cells = 2 * term_of + chunk["label"].to_numpy()[owners[first_use]]
+            cells = 2 * term_of + chunk["label"].to_numpy()[owners[at[first_use]]]
             uses = np.bincount(cells, minlength=2 * len(distinct)).reshape(-1, 2)
             for term, rows in ((distinct, uses), (pa.nulls(1, pa.int64()), uses.sum(axis=0, keepdims=True))):
                 yield pa.record_batch({"term": term, "ordinary": rows[:, 0], "toxic": rows[:, 1]})
@@ -230,8 +234,8 @@ def _telling(uses: DataFrame, significance: float, limit: int) -> pd.Series:
 
         statistic = surprise(ordinary, totals.ordinary) + surprise(toxic, totals.toxic)
         sidedness = F.abs(F.log((toxic + 0.5) / (ordinary + 0.5) * (totals.ordinary / totals.toxic)))
-        best = repeated.dropna().where(statistic >= significance).orderBy(statistic.desc(), "term").limit(limit)
-        terms, values = best.select("term", sidedness).toArrow().columns
+        telling = repeated.dropna().where((statistic >= significance) & (sidedness >= math.log(_MIN_RATE_RATIO)))
+        terms, values = telling.orderBy(statistic.desc(), "term").limit(limit).select("term", sidedness).toArrow().columns
     return pd.Series(values.to_numpy(), terms.to_numpy())
 
 
