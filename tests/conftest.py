@@ -42,6 +42,8 @@ def lake(spark, tmp_path):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic claim tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables, such as sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
