@@ -25,7 +25,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     spark = spark or build_session(f"claimtide {command.__name__}")
-    context = Lake(spark, options.pop("lake")) if "lake" in options else spark
+    context = Lake(spark, options.pop("lake"), dict(options.pop("names"))) if "lake" in options else spark
     try:
         command(context, **options)
     except (ChecksFailed, GateClosed, StaleSource) as failure:
@@ -46,7 +46,16 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         context, *parameters = inspect.signature(command).parameters.values()
         if context.annotation is Lake:
-            subparser.add_argument("lake", help="the folder that holds the tables")
+            subparser.add_argument("lake", help="the folder that holds the tables, or catalog:DATABASE")
+            subparser.add_argument(
+                "--name",
+                dest="names",
+                action="append",
+                default=[],
+                type=_renaming,
+                metavar="USUAL=DATABASE.NAME",
+                help="in the catalog, another name for a table or view; may be repeated",
+            )
         for parameter in parameters:
             _add_argument(subparser, parameter)
     return parser
@@ -74,6 +83,11 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
         parser.add_argument(f"--{parameter.name.replace('_', '-')}", default=parameter.default, help=help_text, **how)
 
 
+def _renaming(text: str) -> tuple[str, str]:
+    usual, name = text.split("=")
+    return usual, name
+
+
 def _utc_time(text: str) -> datetime:
     time = datetime.fromisoformat(text)
     return time if time.tzinfo else time.replace(tzinfo=UTC)

@@ -13,20 +13,18 @@ from claimtide.functions.times import parse_time
 from claimtide.operators.bronze import rows_from_lines
 from claimtide.operators.duplicates import most_repeated
 from claimtide.operators.layout import partition_detail
-from claimtide.plans import corrections, gates, incremental, lakehouse, maintenance, serving
+from claimtide.plans import catalog_reports, corrections, gates, incremental, lakehouse, maintenance, serving
 from claimtide.plans.daily import require_success, run_daily, stage_report
 from claimtide.plans.ingest import ingest_conforming_files, ingest_files, publish_files
 from claimtide.plans.views import register_views
 from claimtide.queries.catalog import all_queries
 from claimtide.sources.bronze_table import BronzeTable
 from claimtide.sources.catalog_tables import save
-from claimtide.sources.csv_export import CsvExport
-from claimtide.sources.keyed_table import KeyedTable
 from claimtide.sources.lake import Lake
 from claimtide.sources.line_files import read_lines
 from claimtide.sources.synthetic import Population, invent_claims, procedure_catalog
 from claimtide.sources.topics import open_topic
-from claimtide.streaming import autoload, claims, watches
+from claimtide.streaming import autoload, billing, claims, repeats, watches
 from claimtide.streaming.batches import DEFAULT_INTERVAL, UNTIL_DRAINED
 
 ClaimFiles = Annotated[str, "a JSON-lines claim file, or a folder of them"]
@@ -88,7 +86,7 @@ def publish(spark: SparkSession, source: ClaimFiles, topic: TopicAddress) -> Non
 
 def stream(
     lake: Lake,
-    job: Annotated[Literal["bronze", "silver", "billing", "alerts", "monitor"], "what to keep current"],
+    job: Annotated[Literal["bronze", "silver", "billing", "alerts", "repeats", "monitor"], "what to keep current"],
     topic: TopicAddress,
     catalog: Annotated[str | None, "the Parquet price catalog, which the alerts job needs"] = None,
     interval: Interval = DEFAULT_INTERVAL,
@@ -99,21 +97,26 @@ def stream(
     how = {"checkpoint": lake.checkpoint(job), "interval": UNTIL_DRAINED if drain else interval}
     match job:
         case "bronze":
-            running = claims.start_bronze_ingest(messages, lake.bronze, **how)
+            running = claims.start_bronze_ingest(messages, lake.streamed, **how)
         case "silver":
             incremental.start_if_new(lake, lake.bronze.read())
             running = claims.start_silver_upsert(messages, lake, **how)
         case "billing":
-            incremental.start_if_new(lake, lake.bronze.read())
-            running = claims.start_daily_billing(messages, lake, **how)
+            running = billing.start_daily_billing(messages, lake, **how)
         case "alerts":
             if not catalog:
                 raise UsageError("The alerts job needs --catalog")
             prices = lake.spark.read.schema(schemas.PROCEDURE).parquet(catalog)
             running = watches.start_price_alerts(messages, prices, lake.price_alerts, **how)
+        case "repeats":
+            running = repeats.start_repeat_alerts(messages, lake.repeat_alerts, **how)
         case "monitor":
             running = watches.start_monitor(messages, lake.stream_hours, **how)
-    running.awaitTermination()
+    if drain:
+        running.awaitTermination()
+    else:
+        # A job may consist of two queries, and must end if either fails.
+        lake.spark.streams.awaitAnyTermination()
 
 
 # Building and checking.
@@ -121,23 +124,32 @@ def stream(
 
 def daily(
     lake: Lake,
-    run_id: Annotated[str | None, "names the run, and resumes it if it was stopped; by default today's date"] = None,
     strict: Annotated[bool, "fail on claims without a readable time instead of setting them aside"] = False,
+    keep_loaded: Annotated[bool, "add the export to the serving table instead of replacing its rows"] = False,
 ) -> None:
-    """Run everything from bronze to the dashboard. A failed check holds back all later stages."""
-    results = run_daily(lake, lake.bronze.read(), run_id or datetime.now(UTC).date().isoformat(), strict)
+    """Run everything from bronze to the dashboard, or resume a stopped run. A failed check holds back later stages."""
+    claims.absorb_streamed(lake)
+    results = run_daily(lake, lake.bronze.read(), strict, keep_loaded)
     _show(stage_report(lake.spark, results))
     require_success(results)
 
 
 def build(lake: Lake, source: Annotated[str | None, "claim files to append to bronze first"] = None) -> None:
-    """Rebuild silver and both gold tables from all of bronze."""
+    """Add what the stream has landed to bronze, and rebuild silver and both gold tables from all of it."""
+    claims.absorb_streamed(lake)
     if source:
         lakehouse.ingest_and_build(lake, source)
     else:
         lakehouse.build_gold(lake, lake.bronze.read())
 
 
+def backlog(lake: Lake, output: Output = None) -> None:
+    """List the providers that have changed since gold and the mart of a lake in the catalog were built."""
+    if not lake.database:
+        raise UsageError("Only a lake in the catalog keeps views")
+    _deliver(catalog_reports.backlog(lake).where("is_stale"), output)
+
+
 def merge(
     lake: Lake,
     source: Annotated[str | None, "claim files to append to bronze and merge"],
@@ -198,7 +210,7 @@ def quarantine(lake: Lake) -> None:
 def export(lake: Lake) -> None:
     """Export daily billing as gzip CSV files and print their folder."""
     serving.export_gold(lake)
-    print(*lake.export.locations())
+    print(lake.export.path)
 
 
 def load(
@@ -237,6 +249,11 @@ def correct(lake: Lake, requests: Annotated[str, "a Parquet table of correction
     corrections.apply_corrections(lake.bronze, lake.spark.read.schema(schemas.CORRECTION).parquet(requests))
 
 
+def restore(lake: Lake, version: Annotated[int, "the version whose amounts were right"]) -> None:
+    """Undo all corrections since a version of bronze, as a new version. They aren't applied again."""
+    print(json.dumps(asdict(lake.bronze.restore(version))))
+
+
 def history(lake: Lake) -> None:
     """Show bronze's latest versions."""
     _show(corrections.correction_history(lake.bronze).orderBy(F.desc("version_no")))
@@ -278,33 +295,24 @@ def detail(lake: Lake, output: Output = None) -> None:
 
 
 def compact(lake: Lake, target_mb: TargetSize = maintenance.TARGET_FILE_BYTES // _MEGABYTE) -> None:
-    """Compact the small files of every table, and fold pending merges in."""
-    for name, table in lake.tables().items():
-        if isinstance(table, KeyedTable):
-            print(json.dumps({"table": name, "merges_folded": table.fold_changes()}))
-        elif not isinstance(table, CsvExport):
-            print(json.dumps({"table": name, **asdict(maintenance.compact(table, target_mb * _MEGABYTE))}))
+    """Compact bronze's small files, and drop the outdated rows of the merged tables."""
+    print(json.dumps(asdict(maintenance.compact(lake.bronze.table, target_mb * _MEGABYTE))))
+    if lake.merged_daily.exists():
+        incremental.refresh_daily(lake)
+    for table in (lake.merged_silver, lake.merged_daily, lake.streamed_daily):
+        table.drop_outdated()
 
 
 def cluster(lake: Lake, target_mb: TargetSize = maintenance.TARGET_FILE_BYTES // _MEGABYTE) -> None:
-    """Rewrite bronze in provider order."""
-    maintenance.cluster_by_provider(lake.bronze, target_mb * _MEGABYTE)
-
-
-def unused(lake: Lake, keep_versions: Annotated[int, "how many versions of each table stay readable"] = 30) -> None:
-    """Print the folders that only older versions need. Nothing is deleted."""
-    if keep_versions < 1:
-        raise UsageError("At least the newest version must be kept")
-    for table in lake.tables().values():
-        for folder in table.unused_folders(keep_versions):
-            print(folder)
+    """Replace the table claims_by_provider with the rows of bronze in provider order."""
+    maintenance.cluster_by_provider(lake.bronze.table, lake.clustered, target_mb * _MEGABYTE)
 
 
 # Asking questions.
 
 
 def sql(lake: Lake, statement: Annotated[str, "Spark SQL; SHOW VIEWS lists the names"], output: Output = None) -> None:
-    """Run a SQL query on the newest version of the lake's tables."""
+    """Run a SQL query on the lake's tables."""
     register_views(lake)
     _deliver(lake.spark.sql(statement), output)
 
@@ -324,10 +332,10 @@ def query(
 
 COMMANDS = (
     *(generate, ingest, publish, stream),
-    *(daily, build, merge, check, freshness, duplicates, quarantine),
+    *(daily, build, backlog, merge, check, freshness, duplicates, quarantine),
     *(export, load, watch_exports, dashboard),
-    *(correct, history, as_of, diff, walkthrough),
-    *(detail, compact, cluster, unused),
+    *(correct, restore, history, as_of, diff, walkthrough),
+    *(detail, compact, cluster),
     *(sql, query),
 )
 

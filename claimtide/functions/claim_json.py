@@ -25,7 +25,7 @@ _REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 
 # A number becomes a string between two noncharacters, which Unicode keeps for such internal use.
-_OPEN, _CLOSE = "﷐﷯", "﷯﷑"
+_OPEN, _CLOSE = "\ufdd0\ufdef", "\ufdef\ufdd1"
 _TAG_NUMBERS = rf'\G((?:[^"\d-]++|"{_REST_OF_STRING})*+)({_NUMBER})(?!\s*+:)', f'$1"{_OPEN}$2{_CLOSE}"'
 
 # Every string, names included, gets a first letter with which no other value's text starts.
@@ -83,7 +83,8 @@ def claim_fields(claim: Column) -> list[Column]:
 
     fields = {name: untagged(claim[name]) for name in schemas.CLAIM.names}
     amount = claim["billed_amount"]
-    fields["billed_amount"] = F.when(amount.startswith(_OPEN), F.btrim(amount, F.lit(_OPEN + _CLOSE)).try_cast("double"))
+    number = F.when(amount.startswith(_OPEN), F.btrim(amount, F.lit(_OPEN + _CLOSE)))
+    fields["billed_amount"] = number.try_cast("double")
     return [value.alias(name) for name, value in fields.items()]
 
 

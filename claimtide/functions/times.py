@@ -14,6 +14,15 @@ _MINUTE = r"[T ]\d{2}:\d{2}"
 _SECOND = r":\d{2}(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d{2}(?::?\d{2})?)"
 
+# The accepted forms, each with what it lacks at its end, and the one that lacks something in its middle.
+_COMPLETIONS = {
+    rf"\A{_DATE}{_MINUTE}{_SECOND}\z": "Z",
+    rf"\A{_DATE}{_MINUTE}{_SECOND}{_OFFSET}\z": "",
+    rf"\A{_DATE}\z": "T00:00:00Z",
+    rf"\A{_DATE}{_MINUTE}\z": ":00Z",
+}
+_NO_SECONDS = rf"\A{_DATE}{_MINUTE}{_OFFSET}\z"
+
 
 def written_date(text: Column) -> Column:
     """The real date that ``text`` starts with, as written and ignoring any offset; else null."""
@@ -22,18 +31,16 @@ def written_date(text: Column) -> Column:
 
 def parse_time(text: Column) -> Column:
     """An ISO date or date-time as a timestamp, UTC unless it gives an offset; else null."""
+    completed = [F.when(text.rlike(pattern), F.concat(text, F.lit(end))) for pattern, end in _COMPLETIONS.items()]
+    with_seconds = F.when(text.rlike(_NO_SECONDS), F.overlay(text, F.lit(":00"), 17, 0))
+    return F.coalesce(*completed, with_seconds).try_cast("timestamp")
+
 
-    def made_of(*parts: str) -> Column:
-        return text.rlike(r"\A" + "".join(parts) + r"\z")
-
-    with_offset = (
-        F.when(made_of(_DATE, _MINUTE, _SECOND), F.concat(text, F.lit("Z")))
-        .when(made_of(_DATE, _MINUTE, _SECOND, _OFFSET), text)
-        .when(made_of(_DATE), F.concat(text, F.lit("T00:00:00Z")))
-        .when(made_of(_DATE, _MINUTE), F.concat(text, F.lit(":00Z")))
-        .when(made_of(_DATE, _MINUTE, _OFFSET), F.overlay(text, F.lit(":00"), 17, 0))
-    )
-    return with_offset.try_cast("timestamp")
+def parse_time_sql(text: str) -> str:
+    """:func:`parse_time` as Spark SQL, for views that are kept in the catalog."""
+    cases = " ".join(f"when {text} rlike r'{pattern}' then {text} || '{end}'" for pattern, end in _COMPLETIONS.items())
+    no_seconds = f"when {text} rlike r'{_NO_SECONDS}' then overlay({text} placing ':00' from 17 for 0)"
+    return f"try_cast(case {cases} {no_seconds} end as timestamp)"
 
 
 def utc_date(time: Column | str) -> Column:

@@ -59,7 +59,8 @@ def predict(claims: DataFrame, model: DataFrame) -> DataFrame:
     for level in ("procedure", "provider"):
         medians = model.where(F.col("level") == level).select("key", F.col("median").alias(level))
         keyed = looked_up.withColumn("key", _levels()[level])
-        looked_up = counted_look_up(keyed, medians, "key", "left", at_most=sizes.get(level, 0))
+        count, position = sizes.get(level, 0), F.xxhash64("claim_id")
+        looked_up = counted_look_up(keyed, medians, "key", "left", at_most=count, position=position)
     overall = model.where("level = 'all'").agg(F.max("median")).scalar()
     expected = F.coalesce("procedure", "provider", overall, F.lit(0.0))
     return looked_up.select(*claims.columns, expected.alias("expected_amount"))

@@ -119,8 +119,8 @@ def _placed(members: DataFrame) -> DataFrame:
 
     centres = centres.withColumn("all_squares", F.sum(square(mean)).over(Window.partitionBy("cluster_no")))
     squares = F.sum(square(share - mean)) + (F.max("all_squares") - F.sum(square(mean)))
-    by_provider = look_up(cells, centres, ["cluster_no", "code_no"]).groupBy("provider_id", "claims_count", "cluster_no")
-    return by_provider.agg(F.sqrt(squares).alias("distance"))
+    compared = look_up(cells, centres, ["cluster_no", "code_no"])
+    return compared.groupBy("provider_id", "claims_count", "cluster_no").agg(F.sqrt(squares).alias("distance"))
 
 
 def _variance(count: Column, total: Column, squares: Column) -> Column:

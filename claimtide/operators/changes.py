@@ -11,25 +11,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_KEYS = 2_000_000
-
-
-def candidates(tables: Sequence[DataFrame], keys: DataFrame) -> list[DataFrame]:
-    """Of each table, the rows that agree with a row of ``keys`` in its columns, and very rarely a few more.
-
-    Keys are compared by an 8-byte hash. A counted number of hashes is broadcast, so that a usual increment doesn't
-    shuffle the stored table; beyond that number, both sides are shuffled.
-    """
-    key_hash = F.xxhash64(*keys.columns)
-    hashes = keys.select(key_hash.alias("_key_hash"))
-    hashes = F.broadcast(hashes) if keys.count() <= MAX_BROADCAST_KEYS else hashes.distinct()
-    return [rows.join(hashes, key_hash == F.col("_key_hash"), "left_semi") for rows in tables]
-
-
-def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with no row of ``keys``."""
-    return _join_on_keys(rows, keys, keys.columns, "left_anti")
-
 
 def paired(before: DataFrame, after: DataFrame, key: Sequence[str], how: str = "full") -> DataFrame:
     """Each key's row in two states, side by side. With ``how="right"``, only the keys of ``after``."""

@@ -1,42 +1,65 @@
 """Amount corrections: which of them count, what they touch, and what they do to the spike flags."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from claimtide.functions.times import utc_date
+from claimtide import schemas
 from claimtide.operators import gold, increments
 from claimtide.operators.changes import paired
 from claimtide.operators.joins import counted_look_up
 from claimtide.operators.silver import BILLING_COLUMNS, clean_claims
 from claimtide.runtime.scratch import materialize
 
+# The amounts that a corrected row has had, oldest first: from which ``version`` on, and by which update it was
+# ``set_in``. The first is the amount as it was sent. A row that was never corrected has none.
+AMOUNTS = ArrayType(schemas.columns(version=schemas.COUNT, set_in=schemas.COUNT, amount=schemas.REAL))
 
-def daily_effects(bronze: DataFrame, requests: DataFrame) -> DataFrame:
-    """What applying corrections one UTC day after the other does to ``bronze``, from one scan of it.
 
-    One row per ``day``, with its last request's time in ``micros``, its ``corrections``, and the table rows that it
-    matches and changes.
-    """
-    day, amount = utc_date("corrected_at").alias("day"), F.col("billed_amount")
-    amounts = requests.groupBy(day, "claim_id").agg(_last_requested().alias("billed_amount"))
-    day_before = F.lag(F.struct(amount)).over(Window.partitionBy("claim_id").orderBy("day"))
-    steps = amounts.select("claim_id", "day", amount.alias("new_amount"), day_before.alias("earlier"))
-    old_amount = F.when(F.col("earlier").isNull(), amount).otherwise(F.col("earlier.billed_amount"))
-    touched = (
-        counted_look_up(bronze.select("claim_id", amount), steps, "claim_id", at_most=requests.count())
-        .groupBy("day")
-        .agg(
-            F.count("*").alias("rows_matched"),
-            F.count_if(~old_amount.eqNullSafe(F.col("new_amount"))).alias("rows_changed"),
-        )
-    )
-    days = requests.groupBy(day).agg(
-        F.unix_micros(F.max("corrected_at")).alias("micros"), F.count("*").alias("corrections")
+def entry_at(version: int) -> Column:
+    """The item of the column ``amounts`` that holds in a version; null for a row that was never corrected."""
+    return F.try_element_at(F.filter("amounts", lambda entry: entry["version"] <= version), F.lit(-1))
+
+
+def with_amounts(rows: DataFrame, amounts: Column) -> DataFrame:
+    """Rows with new ``amounts``, and with the last of them as their ``billed_amount``."""
+    newest = F.try_element_at("amounts", F.lit(-1))
+    current = F.when(newest.isNull(), F.col("billed_amount")).otherwise(newest["amount"])
+    return rows.withColumn("amounts", amounts).withColumn("billed_amount", current)
+
+
+def corrected(traced: DataFrame, requests: DataFrame) -> DataFrame:
+    """Bronze rows with the ``requests`` added to their ``amounts``. In each ``version``, a claim's last one counts."""
+    version = F.col("version")
+    entries = requests.groupBy("claim_id", version).agg(_entry(version, version, _last_requested()).alias("entry"))
+    per_claim = entries.groupBy("claim_id").agg(F.sort_array(F.collect_list("entry")).alias("requested"))
+    count, position = requests.count(), F.col("row_index")
+    matched = counted_look_up(traced, per_claim, "claim_id", "left", at_most=count, position=position)
+    as_sent = F.array(_entry(F.lit(0), F.lit(None), F.col("billed_amount")))
+    amounts = F.coalesce(F.concat(F.coalesce("amounts", as_sent), "requested"), "amounts")
+    return with_amounts(matched, amounts).select(traced.columns)
+
+
+def restored(rows: DataFrame, version: int, as_version: int) -> DataFrame:
+    """Bronze rows with the amounts that they had in ``version`` made the newest again."""
+    then = entry_at(version)
+    again = F.array_append("amounts", _entry(F.lit(as_version), then["set_in"], then["amount"]))
+    changed_since = F.array_max("amounts.version") > version
+    return with_amounts(rows, F.when(changed_since, again).otherwise(F.col("amounts")))
+
+
+def version_effects(rows: DataFrame, after: int) -> DataFrame:
+    """For each later ``version`` that touches a row, the ``rows_matched`` and the ``rows_changed``."""
+    changed = ~F.col("entry.amount").eqNullSafe(F.get("amounts", F.col("place") - 1)["amount"])
+    return (
+        rows.select("amounts", F.posexplode("amounts").alias("place", "entry"))
+        .where(F.col("entry.version") > after)
+        .groupBy("entry.version")
+        .agg(F.count("*").alias("rows_matched"), F.count_if(changed).alias("rows_changed"))
     )
-    return days.join(touched, "day", "left").fillna(0)
 
 
-def claim_changes(bronze: DataFrame, requests: DataFrame) -> DataFrame:
+def claim_changes(traced: DataFrame, requests: DataFrame) -> DataFrame:
     """The billing columns of each corrected claim ``before`` and ``after`` all of its corrections.
 
     A correction can void a claim or revive it. It also gives all rows of the claim the same amount, so another row
@@ -44,10 +67,10 @@ def claim_changes(bronze: DataFrame, requests: DataFrame) -> DataFrame:
     """
     columns = ["claim_id", *BILLING_COLUMNS]
     amounts = requests.groupBy("claim_id").agg(_last_requested().alias("new_amount"))
-    matched = counted_look_up(bronze.select(columns), amounts, "claim_id", at_most=requests.count())
-    touched = materialize(matched.distinct())
-    corrected = touched.withColumn("billed_amount", F.col("new_amount"))
-    return paired(clean_claims(touched, columns), clean_claims(corrected, columns), ["claim_id"])
+    matched = counted_look_up(traced, amounts, "claim_id", at_most=requests.count(), position=F.col("row_index"))
+    before = materialize(matched.select(*columns, "new_amount").distinct())
+    after = before.withColumn("billed_amount", F.col("new_amount"))
+    return paired(clean_claims(before, columns), clean_claims(after, columns), ["claim_id"])
 
 
 def flag_changes(totals: DataFrame, changes: DataFrame) -> DataFrame:
@@ -67,5 +90,9 @@ def flag_changes(totals: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def _entry(version: Column, set_in: Column, amount: Column) -> Column:
+    return F.struct(version, set_in, amount).cast(AMOUNTS.elementType)
+
+
 def _last_requested() -> Column:
     return F.max_by("billed_amount", F.struct("corrected_at", "correction_id"))

@@ -1,7 +1,4 @@
-"""What an increment of raw rows changes in silver, and what that changes in daily billing.
-
-The results are changes in the sense of :mod:`claimtide.operators.changes`.
-"""
+"""What an increment of raw rows changes in silver, and what that changes in daily billing."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,62 +7,46 @@ from pyspark.sql.types import StructType
 from claimtide import schemas
 from claimtide.functions.times import utc_midnight
 from claimtide.operators import gold, silver
-from claimtide.operators.changes import paired
+from claimtide.operators.changes import effective
 
 # Silver keeps the description as it is, so it needn't be stored a second time for breaking ties.
 _RAW_FIELDS = [name for name in silver.PRECEDENCE if name != "procedure_desc"]
 
 SILVER_STATE = schemas.columns(
-    schemas.SILVER, raw=StructType([schemas.CLAIM[name] for name in _RAW_FIELDS]), is_deleted=schemas.FLAG
+    schemas.SILVER, raw=StructType([schemas.CLAIM[name] for name in _RAW_FIELDS]), corrected_in=schemas.COUNT
 )
 DAILY_STATE = schemas.columns(schemas.DAILY_BILLING, priced_claims=schemas.COUNT)
 
+# State rows compete like raw rows, except that among those with one time the last corrected wins, whatever its amount.
+STATE_PRECEDENCE = ("raw.submitted_at", "corrected_in", "raw", "procedure_desc")
+
 _ADDITIVE = ("claims_count", "priced_claims", "total_billed")
 
 
-def silver_state(bronze: DataFrame) -> DataFrame:
+def silver_state(bronze: DataFrame, corrected_in: int = 0) -> DataFrame:
     """Silver rows with what a later merge must know about them.
 
-    ``raw`` holds the values on which the row won. A claim whose newest row is malformed stays, marked
-    ``is_deleted``, or else an older row that arrives late would bring it back.
+    ``raw`` holds the values on which the row won, and ``corrected_in`` the version of bronze that it was read from
+    after a correction. A claim whose newest row is malformed stays, marked ``is_deleted``, or else an older row that
+    arrives late would bring it back.
     """
     return silver.newest_rows(bronze).select(
-        *silver.typed_columns(), F.struct(*_RAW_FIELDS).alias("raw"), silver.defect().isNotNull().alias("is_deleted")
+        *silver.typed_columns(),
+        F.struct(*_RAW_FIELDS).alias("raw"),
+        F.lit(corrected_in).cast(schemas.COUNT).alias("corrected_in"),
+        silver.defect().isNotNull().alias("is_deleted"),
     )
 
 
-def live_claims(state: DataFrame) -> DataFrame:
-    """The silver claims in a stored state."""
-    return state.where(~F.col("is_deleted")).select(schemas.SILVER.names)
-
-
-def winning_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def winning_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The incoming state rows that are new or beat the stored row. Offering a row again changes nothing."""
 
-    def precedence(row: Column) -> Column:
-        return F.struct(row["raw"].alias("raw"), row["procedure_desc"].alias("procedure_desc"))
-
-    before, after = F.col("before"), F.col("after")
-    offers = paired(stored, incoming, ["claim_id"], how="right")
-    return offers.where(before.isNull() | (precedence(after) > precedence(before)))
-
-
-def corrected_changes(stored: DataFrame, corrected: DataFrame) -> DataFrame:
-    """The state rows of corrected claims in place of the stored ones, whichever amount is the greater.
-
-    A correction never changes a time. So a stored row with a later time is one that bronze doesn't have yet, and stays.
-    """
-
-    def time(side: str) -> Column:
-        return F.struct(F.col(f"{side}.raw.submitted_at"))
-
-    offers = paired(stored, corrected, ["claim_id"], how="right")
-    return offers.where(time("after") >= time("before"))
+    def precedence(side: str) -> Column:
+        return F.struct(*[f"{side}.{name}" for name in STATE_PRECEDENCE])
 
-
-def live_changes(changes: DataFrame) -> DataFrame:
-    """State changes as readers of silver see them: a deleted claim has no row."""
-    return changes.withColumns({side: F.when(~F.col(side)["is_deleted"], F.col(side)) for side in ("before", "after")})
+    known = stored.select("claim_id", F.struct("*").alias("before"))
+    offers = incoming.select("claim_id", F.struct("*").alias("after")).join(known, "claim_id", "left")
+    return offers.where(F.col("before").isNull() | (precedence("after") > precedence("before"))).select("after.*")
 
 
 def day_deltas(claim_changes: DataFrame) -> DataFrame:
@@ -110,6 +91,12 @@ def restated_days(stored: DataFrame, deltas: DataFrame) -> DataFrame:
     return days.select(*gold.DAY_KEY, "before", F.when(F.col("is_active"), row).alias("after"))
 
 
+def day_updates(restated: DataFrame) -> DataFrame:
+    """Of :func:`restated_days`, the new row of each day that changes. A day without claims ``is_deleted``."""
+    row = F.coalesce("after", "before").alias("row")
+    return effective(restated).select(row, F.isnull("after").alias("is_deleted")).select("row.*", "is_deleted")
+
+
 def _summed(rows: DataFrame, *more: Column) -> DataFrame:
     sums = [F.sum(name).cast(DAILY_STATE[name].dataType).alias(name) for name in _ADDITIVE]
     return rows.groupBy(*gold.DAY_KEY).agg(*sums, *more)

@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 # Up to this many narrow rows, some tens of megabytes, are sent to every executor.
 MAX_BROADCAST_ROWS = 500_000
 
-# Over how many tasks every key is spread when it isn't known which ones are hot.
-SALTS = 16
-
 # Where rows were counted, a key with more than this many is hot, and the hot keys share this many tasks.
 HOT_ROWS = 100_000
 _HOT_TASKS = 1000
@@ -33,23 +30,25 @@ def look_up(rows: DataFrame, summary: DataFrame, key: str | Sequence[str], how:
 
 
 def counted_look_up(
-    rows: DataFrame, summary: DataFrame, key: str, how: str = "inner", *, at_most: int, position: Column | None = None
+    rows: DataFrame, summary: DataFrame, key: str, how: str = "inner", *, at_most: int, position: Column
 ) -> DataFrame:
-    """Join ``rows`` to a narrow ``summary`` of ``at_most`` so many rows: by broadcast if they are few, else salted."""
+    """Join ``rows`` to a narrow ``summary`` of ``at_most`` so many rows.
+
+    Few are broadcast. Otherwise the keys of ``rows`` are counted, and each gets tasks in proportion to its rows.
+    """
     if at_most <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(summary), key, how)
-    return salted_join(rows, summary, key, how, salts=F.lit(SALTS), position=position)
+    salts = salts_by_count(rows.groupBy(key).count(), HOT_ROWS)
+    return salted_join(rows, summary, key, how, salts=salts, position=position)
 
 
 def salted_join(
-    rows: DataFrame, summary: DataFrame, key: str, how: str = "inner", *, salts: Column, position: Column | None = None
+    rows: DataFrame, summary: DataFrame, key: str, how: str = "inner", *, salts: Column, position: Column
 ) -> DataFrame:
     """An inner or left join that spreads each key's ``rows`` over ``salts`` tasks, a number that may depend on the key.
 
-    Rows are dealt out by ``position``, by default the number of their partition, which a retried task repeats.
-    Filters aren't pushed past that default, so a caller that needs pruning gives a stored column instead.
+    Rows are dealt out by ``position``, a number that differs between a key's rows and that a retried task repeats.
     """
-    position = F.spark_partition_id() if position is None else position
     copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return rows.withColumn("_salt", F.pmod(position, salts).cast("int")).join(copies, [key, "_salt"], how).drop("_salt")
 
@@ -62,11 +61,14 @@ def salts_by_count(counts: DataFrame, hot_rows: int = HOT_ROWS) -> Column:
     """
     key, rows = map(F.col, counts.columns)
     hot = dict(counts.where(rows > hot_rows).orderBy(rows.desc()).head(_HOT_TASKS))
-    if not hot:
-        return F.lit(1)
     rows_per_salt = sum(hot.values()) / _HOT_TASKS
-    salts = F.map_from_arrays(F.lit(list(hot)), F.lit([math.ceil(count / rows_per_salt) for count in hot.values()]))
-    return F.when(key.isin(list(hot)), salts[key]).otherwise(1)
+    salts = {value: math.ceil(count / rows_per_salt) for value, count in hot.items()}
+    # An outer join keeps the rows without a key, which can be many too.
+    others = F.when(key.isNull(), salts.pop(None, 1)).otherwise(1)
+    if not salts:
+        return others
+    by_key = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
+    return F.when(key.isin(list(salts)), by_key[key]).otherwise(others)
 
 
 def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:

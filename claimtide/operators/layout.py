@@ -1,73 +1,19 @@
 """Taking stock of how bronze rows lie in files. The input is rows with their ``data_file`` and its ``size_bytes``."""
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def partition_detail(traced: DataFrame) -> DataFrame:
-    """Per date: rows, provider range, files, bytes, and the folder written last.
-
-    A file of a clustered table holds several dates and counts for each of them.
-    """
-    return (
-        _file_contents(traced, F.col("submitted_date"))
-        .groupBy("submitted_date")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            F.min("min_provider_id").alias("min_provider_id"),
-            F.max("max_provider_id").alias("max_provider_id"),
-            F.count("*").alias("file_count"),
-            F.sum("size_bytes").alias("size_bytes"),
-            F.max(F.regexp_replace("data_file", "/[^/]*$", "")).alias("folder_path"),
-        )
+    """Per date: rows, provider range, files, bytes and folder."""
+    files = traced.groupBy("submitted_date", "data_file", "size_bytes").agg(
+        F.count("*").alias("rows"), F.min("provider_id").alias("least"), F.max("provider_id").alias("greatest")
     )
-
-
-def skipping_profile(traced: DataFrame, first: date, last: date, provider_id: str | None) -> DataFrame:
-    """What a full scan, a range of dates and a provider lookup must read, beside the rows that they want.
-
-    A file must be read if its range of dates or providers admits the filter. That is the decision which partition
-    pruning and Parquet's statistics make.
-    """
-    provider = F.lit(provider_id).cast("string")
-    wanted_rows = {
-        "unfiltered": F.lit(True),
-        "date_range": F.col("submitted_date").between(first, last),
-        "provider": F.col("provider_id") == provider,
-    }
-    admitted_files = {
-        "unfiltered": F.lit(True),
-        "date_range": (F.col("min_date") <= last) & (F.col("max_date") >= first),
-        "provider": provider.between(F.col("min_provider_id"), F.col("max_provider_id")),
-    }
-
-    def total(column: str, where: Column) -> Column:
-        return F.coalesce(F.sum(F.when(where, F.col(column))), F.lit(0))
-
-    costs = [
-        F.struct(
-            F.lit(query).alias("query_name"),
-            F.count("*").alias("files_total"),
-            F.count_if(admitted).alias("files_read"),
-            total("size_bytes", F.lit(True)).alias("bytes_total"),
-            total("size_bytes", admitted).alias("bytes_read"),
-            total("row_count", admitted).alias("rows_read"),
-            total(f"{query}_rows", admitted).alias("rows_matched"),
-        )
-        for query, admitted in admitted_files.items()
-    ]
-    files = _file_contents(traced, **{f"{query}_rows": F.count_if(wanted) for query, wanted in wanted_rows.items()})
-    return files.agg(F.array(*costs).alias("costs")).select(F.inline("costs"))
-
-
-def _file_contents(traced: DataFrame, *within: Column, **more: Column) -> DataFrame:
-    return traced.groupBy("data_file", "size_bytes", *within).agg(
-        F.count("*").alias("row_count"),
-        F.min("submitted_date").alias("min_date"),
-        F.max("submitted_date").alias("max_date"),
-        F.min("provider_id").alias("min_provider_id"),
-        F.max("provider_id").alias("max_provider_id"),
-        *[aggregate.alias(name) for name, aggregate in more.items()],
+    return files.groupBy("submitted_date").agg(
+        F.sum("rows").alias("row_count"),
+        F.min("least").alias("min_provider_id"),
+        F.max("greatest").alias("max_provider_id"),
+        F.count("*").alias("file_count"),
+        F.sum("size_bytes").alias("size_bytes"),
+        F.max(F.regexp_replace("data_file", "/[^/]*$", "")).alias("folder_path"),
     )

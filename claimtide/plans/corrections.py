@@ -2,17 +2,16 @@
 
 import json
 import logging
+from dataclasses import asdict
 from datetime import UTC, datetime, timedelta
-from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimtide import schemas
 from claimtide.functions.times import utc_date
-from claimtide.operators import bronze, corrections
+from claimtide.operators import bronze
 from claimtide.runtime.literals import literal_rows
-from claimtide.runtime.parallel import side_by_side
 from claimtide.runtime.scratch import materialized
 from claimtide.sources.bronze_table import BronzeTable
 from claimtide.sources.line_files import read_lines
@@ -23,60 +22,41 @@ log = logging.getLogger(__name__)
 WALKTHROUGH_AMOUNT = 275.00
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-_METRICS = ("corrections", "rows_matched", "rows_changed")
-
-# The progress mark that holds the time, in microseconds, at which the last update took effect.
-_CORRECTED_THROUGH = "corrected_through"
-
-
-def apply_corrections(table: BronzeTable, requests: DataFrame) -> int:
-    """Commit each UTC day's corrections as one update, in day order, and return the number of commits.
-
-    The table holds the requests that it has applied, and passes over their ids. So a restart continues with the
-    next day, and a request that is handed in late still gets a commit. A commit takes effect at its last request's
-    time, or at the time of the last update if that is later, so that what an audit saw of the past never changes.
+_HISTORY = schemas.columns(
+    version_no=schemas.COUNT,
+    operation=schemas.TEXT,
+    committed_at=schemas.TIME,
+    corrections=schemas.COUNT,
+    rows_matched=schemas.COUNT,
+    rows_changed=schemas.COUNT,
+    table_rows=schemas.COUNT,
+    restored_version=schemas.COUNT,
+)
+
+
+def apply_corrections(table: BronzeTable, requests: DataFrame, backdated: bool = False) -> int:
+    """Commit each UTC day's corrections as one version, in day order, and return the number of versions.
+
+    The table holds the requests that it has applied, and passes over their ids. So nothing is applied twice, not even
+    after it was undone, and a request that is handed in late still gets a version. Versions take effect now. To rebuild
+    a past, ``backdated`` dates each by its last request instead, though never before the version that it follows.
     """
-    applied = table.applied_requests()
-    pending = requests.join(applied, "correction_id", "left_anti").withColumn("day", utc_date("corrected_at"))
-    with materialized(pending, partition_by="day") as pending:
+    day = utc_date("corrected_at")
+    with materialized(requests.join(table.applied_requests(), "correction_id", "left_anti")) as pending:
         # One row per day with requests.
-        days = sorted(corrections.daily_effects(table.read(), pending.drop("day")).collect())
-        base = table.latest()
-        writes = [
-            partial(table.stage_changes, pending.where(F.col("day") == day.day).to(schemas.CORRECTION), based_on)
-            for based_on, day in enumerate(days, start=base.version)
-        ]
-        written = side_by_side(table.spark, *writes)
-
-    for day, staged in zip(days, written):
-        micros = max(day.micros, base.progress.get(_CORRECTED_THROUGH, day.micros))
-        commit = table.commit(
-            "UPDATE",
-            staged,
-            progress={_CORRECTED_THROUGH: micros},
-            effective_at=_EPOCH + timedelta(microseconds=micros),
-            metrics={name: day[name] for name in _METRICS},
-        )
-        log.info("Version %d: %d corrections changed %d rows", commit.version, day.corrections, day.rows_changed)
-    return len(days)
+        if not (days := sorted(pending.groupBy(day).agg(F.unix_micros(F.max("corrected_at"))).collect())):
+            return 0
+        times = [_EPOCH + timedelta(microseconds=last) if backdated else datetime.now(UTC) for _, last in days]
+        batch = F.array_position(F.lit([date for date, _ in days]), day) - 1
+        versions = table.correct(pending.withColumn("batch", batch), times)
+    for made in versions:
+        log.info("Version %d: %d corrections changed %d rows", made.version_no, made.corrections, made.rows_changed)
+    return len(versions)
 
 
 def correction_history(table: BronzeTable) -> DataFrame:
-    """The table's versions in order, from its commit records alone.
-
-    ``committed_at`` is when an update took effect; loads have no such time.
-    """
-    metrics, operation = F.col("metrics"), F.col("operation")
-    added = F.when(operation.isin("WRITE", "APPEND"), metrics["rows_written"]).otherwise(0)
-    overwrites = F.count_if(operation == "WRITE").over(Window.orderBy("version"))
-    history = table.commits.history().withColumn("overwrites", overwrites)
-    return history.select(
-        F.col("version").alias("version_no"),
-        operation,
-        F.col("effective_at").alias("committed_at"),
-        *[F.coalesce(metrics[name], F.lit(0)).alias(name) for name in _METRICS],
-        F.sum(added).over(Window.partitionBy("overwrites").orderBy("version")).alias("table_rows"),
-    ).orderBy("version_no")
+    """The table's versions in order, from their markers alone."""
+    return literal_rows(table.spark, [asdict(version) for version in table.versions()], _HISTORY)
 
 
 def walk_through_correction(source: str, table: BronzeTable, amount: float = WALKTHROUGH_AMOUNT) -> dict:
@@ -85,10 +65,10 @@ def walk_through_correction(source: str, table: BronzeTable, amount: float = WAL
     The claim is the one with the least non-empty id. The summary is logged as JSON and returned.
     """
     table.overwrite(bronze.rows_from_lines(read_lines(table.spark, source)))
-    loaded = table.latest()
     claim_id = table.read().where(F.col("claim_id") != "").agg(F.min("claim_id")).first()[0]
-    request = {"correction_id": 1, "claim_id": claim_id, "billed_amount": amount, "corrected_at": loaded.written_at}
-    updated = table.set_amounts(literal_rows(table.spark, [request], schemas.CORRECTION))
+    request = {"correction_id": 1, "claim_id": claim_id, "billed_amount": amount, "corrected_at": datetime.now(UTC)}
+    apply_corrections(table, literal_rows(table.spark, [request], schemas.CORRECTION))
+    loaded, updated = table.versions()
 
     def describe(version: int) -> DataFrame:
         is_claim = F.col("claim_id") == F.lit(claim_id)
@@ -99,7 +79,7 @@ def walk_through_correction(source: str, table: BronzeTable, amount: float = WAL
             F.max(F.when(is_claim, F.col("billed_amount"))).alias("billed_amount"),
         )
 
-    old, new = sorted(describe(loaded.version).union(describe(updated.version)).collect())
+    old, new = sorted(describe(loaded.version_no).union(describe(updated.version_no)).collect())
     summary = {
         "row_count": new.row_count,
         "claim_id": claim_id,
@@ -110,7 +90,7 @@ def walk_through_correction(source: str, table: BronzeTable, amount: float = WAL
             for commit, found in ((loaded, old), (updated, new))
         ],
         "table_location": table.path,
-        "log_files": table.commits.file_names(),
+        "log_files": table.marker_names(),
     }
     log.info("%s", json.dumps(summary))
     return summary

@@ -19,6 +19,7 @@ log = logging.getLogger(__name__)
 
 SUCCESS, FAILED, SKIPPED = "success", "failed", "skipped"
 
+_FINISHED = "finished"
 _REPORT = schemas.columns(
     stage_no=IntegerType(),
     stage_name=schemas.TEXT,
@@ -43,19 +44,22 @@ class StageResult:
     failures: int | None = None
 
 
-def run_daily(lake: Lake, bronze: DataFrame, run_id: str, strict: bool = False) -> list[StageResult]:
+def run_daily(lake: Lake, bronze: DataFrame, strict: bool = False, keep_loaded: bool = False) -> list[StageResult]:
     """Run the seven stages in order and tell how each ended.
 
-    Failed checks close the gate: later stages are skipped and leave what they wrote on earlier days as it is.
-    Any other error is raised. A finished stage leaves a marker, so the same ``run_id`` resumes at the first
-    unfinished one; each stage replaces its output, so repeating that one is harmless. After repairing data,
-    use a new ``run_id``. A ``strict`` run doesn't set undated claims aside, and so fails on them.
+    Failed checks close the gate: later stages are skipped and leave what they wrote on earlier days as it is. Any other
+    error is raised, and leaves the run unfinished. The next call then resumes it: it repeats the checks, but no stage
+    that has written its output. After a finished run, the next call is a new one.
+
+    A ``strict`` run doesn't set undated claims aside, and so fails on them. With ``keep_loaded``, the export is added
+    to what earlier runs have loaded instead of replacing it.
     """
+    run, markers = _current_run(lake)
     stages: dict[str, Callable[[], None]] = {
         "build_lakehouse": lambda: lakehouse.build_gold(lake, bronze, set_aside_undated=not strict),
         "test_lakehouse": lambda: gates.require_passed(gates.check_gold(lake)),
         "export_gold": lambda: serving.export_gold(lake),
-        "load_serving": lambda: serving.load_own_export(lake),
+        "load_serving": lambda: serving.load_own_export(lake, run, keep_loaded),
         "build_serving": lambda: serving.build_mart(lake),
         "test_serving": lambda: gates.require_passed(gates.check_mart(lake)),
         "dashboard": lambda: serving.build_dashboard(lake),
@@ -63,9 +67,10 @@ def run_daily(lake: Lake, bronze: DataFrame, run_id: str, strict: bool = False)
     results: list[StageResult] = []
     for number, (name, work) in enumerate(stages.items(), start=1):
         if all(result.status == SUCCESS for result in results):
-            results.append(_run_stage(number, name, work, _markers(lake, run_id, number)))
+            results.append(_run_stage(number, name, work, markers))
         else:
             results.append(StageResult(number, name, SKIPPED))
+    markers.create_text(_FINISHED, datetime.now(UTC).isoformat())
     return results
 
 
@@ -81,13 +86,17 @@ def stage_report(spark: SparkSession, results: list[StageResult]) -> DataFrame:
     return literal_rows(spark, [asdict(result) for result in results], _REPORT)
 
 
-def _markers(lake: Lake, run_id: str, stage_no: int) -> Folder:
-    """Later stages are done for one version of gold, so gold that another job has rebuilt since is checked again."""
-    gold = "" if stage_no == 1 else f"/gold-{lake.daily.latest().version}"
-    return Folder(lake.spark, lake.path(f"runs/{run_id}{gold}"))
+def _current_run(lake: Lake) -> tuple[str, Folder]:
+    """The name and the marker folder of the unfinished run, or else of a new one."""
+    runs = Folder(lake.spark, lake.path("runs"))
+    begun = runs.names("run-")
+    is_unfinished = begun and not (runs / begun[-1]).holds(_FINISHED)
+    name = begun[-1] if is_unfinished else f"run-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+    return name, runs / name
 
 
 def _run_stage(number: int, name: str, work: Callable[[], None], markers: Folder) -> StageResult:
+    is_test = name.startswith("test_")
     if markers.holds(name):
         log.info("Stage %s was finished by an earlier attempt of this run", name)
     else:
@@ -100,7 +109,8 @@ def _run_stage(number: int, name: str, work: Callable[[], None], markers: Folder
         except Exception:
             log.error("ALERT: stage %s stopped with an error", name)
             raise
-        markers.create_text(name, datetime.now(UTC).isoformat())
+        if not is_test:
+            markers.create_text(name, datetime.now(UTC).isoformat())
         log.info("Stage %s finished in %.0f s", name, time.monotonic() - started)
-    counts = (0, 0) if name.startswith("test_") else ()
+    counts = (0, 0) if is_test else ()
     return StageResult(number, name, SUCCESS, *counts)

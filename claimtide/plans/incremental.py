@@ -1,77 +1,66 @@
 """Keeping silver and daily billing current by merging, instead of rebuilding them.
 
-An increment is merged into silver, and daily billing follows from silver's changes. What a merge writes
-grows with the increment, not with the tables.
+An increment is merged into silver, and daily billing follows from silver's changes. Both tables are bucketed, so what a
+merge shuffles and writes grows with the increment, not with the tables.
 """
 
 import logging
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from claimtide import schemas
 from claimtide.operators import gold, increments
 from claimtide.runtime.scratch import materialized
-from claimtide.sources.commits import NO_VERSION
 from claimtide.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
-# Progress marks: the silver version that daily billing reflects, and the bronze version whose corrections silver does.
-_SILVER_VERSION = "silver"
-_BRONZE_VERSION = "bronze"
-
 
 def start_silver(lake: Lake, bronze: DataFrame) -> None:
     """Write the silver table from all of bronze."""
-    lake.merged_silver.overwrite(increments.silver_state(bronze))
+    lake.merged_silver.start(increments.silver_state(bronze))
 
 
-def read_silver(lake: Lake, version: int | None = None) -> DataFrame:
+def read_silver(lake: Lake) -> DataFrame:
     """The claims of the merged silver table."""
-    return increments.live_claims(lake.merged_silver.read(version))
+    return lake.merged_silver.read().select(schemas.SILVER.names)
 
 
-def merge_into_silver(lake: Lake, raw: DataFrame, progress: Mapping[str, int] | None = None) -> int:
+def merge_into_silver(lake: Lake, raw: DataFrame, corrected_in: int = 0) -> int:
     """Let newly arrived raw rows compete with the stored ones; return the number of claims that they win.
 
-    The outcome doesn't depend on how rows are cut into increments, on their order, or on repeats. A repeat would
-    only undo a correction made since, so an increment is passed over if the table has already reached ``progress``.
+    The outcome doesn't depend on how rows are cut into increments, on their order, or on repeats.
     """
     table = lake.merged_silver
-    if table.has_reached(progress):
-        return 0
-    with materialized(increments.silver_state(raw)) as incoming:
-        version = table.latest().version
-        stored = table.read(version, among=incoming.select("claim_id"))
-        changed = table.merge(increments.winning_changes(stored, incoming), version, progress)
+    with materialized(increments.silver_state(raw, corrected_in)) as incoming:
+        changed = table.merge(increments.winning_rows(table.states(among=incoming), incoming))
     log.info("Merged %d claims into %s", changed, table.path)
     return changed
 
 
 def follow_corrections(lake: Lake) -> int:
-    """Clean the claims again that were corrected in bronze since the last call; return how many change in silver."""
-    table, bronze = lake.merged_silver, lake.bronze.latest()
-    base = table.latest()
-    updates = bronze.changes_after(base.progress.get(_BRONZE_VERSION, NO_VERSION))
-    if not updates:
+    """Clean the claims again that were corrected in bronze since the last call; return how many change in silver.
+
+    From then on only a row with a later time, or another correction, replaces such a claim. A redelivery doesn't.
+    """
+    marks = lake.merged_silver.folder / "_followed"
+    followed = max((int(name.removeprefix("version-")) for name in marks.names("version-")), default=0)
+    newest = max((each.version_no for each in lake.bronze.versions() if each.rows_matched), default=0)
+    if newest <= followed:
         return 0
-    with materialized(increments.silver_state(lake.bronze.corrected_claims(updates, bronze.version))) as corrected:
-        stored = table.read(base.version, among=corrected.select("claim_id"))
-        changes = increments.corrected_changes(stored, corrected)
-        changed = table.merge(changes, base.version, {_BRONZE_VERSION: bronze.version})
-    log.info("Corrected %d claims in %s", changed, table.path)
+    changed = merge_into_silver(lake, lake.bronze.corrected_claims(after=followed), corrected_in=newest)
+    marks.create_text(f"version-{newest}", "")
     return changed
 
 
 def start_daily(lake: Lake) -> None:
     """Write the daily billing table from all of the silver table."""
-    version = lake.merged_silver.latest().version
-    totals = gold.day_totals(read_silver(lake, version))
-    lake.merged_daily.overwrite(increments.daily_state(totals), progress={_SILVER_VERSION: version})
+    totals = gold.day_totals(read_silver(lake))
+    lake.merged_daily.start(increments.daily_state(totals), lake.merged_silver.last_merge())
 
 
 def start_if_new(lake: Lake, bronze: DataFrame) -> None:
-    """Start whichever of the two tables has no version yet."""
+    """Start whichever of the two tables doesn't exist yet."""
     if not lake.merged_silver.exists():
         start_silver(lake, bronze)
     if not lake.merged_daily.exists():
@@ -79,19 +68,17 @@ def start_if_new(lake: Lake, bronze: DataFrame) -> None:
 
 
 def refresh_daily(lake: Lake) -> int:
-    """Bring daily billing up to the newest silver version; return the number of provider-days that change.
+    """Bring daily billing up to the newest merge of silver; return the number of provider-days that change.
 
-    The table records the silver version that it reflects in the same commit as the change. So each change
-    counts exactly once, also if a job stops between merging silver and getting here.
+    A merge of daily billing takes the number of the merge of silver that it reflects. So each change counts exactly
+    once, also if a job stops between merging silver and getting here.
     """
     table = lake.merged_daily
-    base, newest = table.latest(), lake.merged_silver.latest().version
-    reflected = base.progress.get(_SILVER_VERSION, NO_VERSION)
+    reflected, newest = table.last_merge(), lake.merged_silver.last_merge()
     if reflected == newest:
         return 0
-    claim_changes = increments.live_changes(lake.merged_silver.changes(reflected, newest))
-    with materialized(increments.day_deltas(claim_changes)) as deltas:
-        stored = table.read(base.version, among=deltas.select("provider_id"))
-        changed = table.merge(increments.restated_days(stored, deltas), base.version, {_SILVER_VERSION: newest})
+    with materialized(increments.day_deltas(lake.merged_silver.changes(reflected, newest))) as deltas:
+        restated = increments.restated_days(table.read(among=deltas), deltas)
+        changed = table.merge(increments.day_updates(restated), newest)
     log.info("Restated %d provider-days in %s", changed, table.path)
     return changed

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimtide.operators import bronze
 from claimtide.operators.joins import counted_look_up
 from claimtide.runtime.scratch import materialize
+from claimtide.sources.bronze_table import BronzeTable
 from claimtide.sources.line_files import numbered, read_lines
 from claimtide.sources.tables import Table
 from claimtide.sources.topics import Topic
@@ -19,7 +20,7 @@ class IncompleteStream(RuntimeError):
     """A stream's result doesn't have one row per message."""
 
 
-def ingest_files(source: str, table: Table, **labels: str) -> int:
+def ingest_files(source: str, table: Table | BronzeTable, **labels: str) -> int:
     """Append the JSON-lines claim files at ``source`` to a bronze table and return the number of rows.
 
     Running it again appends the rows again; silver absorbs that. ``labels`` are constant columns for a
@@ -30,12 +31,13 @@ def ingest_files(source: str, table: Table, **labels: str) -> int:
     return count
 
 
-def ingest_conforming_files(source: str, table: Table) -> DataFrame:
+def ingest_conforming_files(source: str, table: Table | BronzeTable) -> DataFrame:
     """Append only the files that keep to the claim schema, all in one commit; return each file's verdict."""
     lines = read_lines(table.spark, source)
     verdicts = materialize(bronze.schema_verdicts(lines))
-    conforming = verdicts.where("accepted").select("file_name")
-    accepted = counted_look_up(lines, conforming, "file_name", at_most=conforming.count())
+    refused = verdicts.where("not accepted").select("file_name")
+    position = F.xxhash64(*lines.columns)
+    accepted = counted_look_up(lines, refused, "file_name", "left_anti", at_most=refused.count(), position=position)
     count = table.append(bronze.rows_from_lines(accepted))
     log.info("Ingested %d rows from the conforming files of %s into %s", count, source, table.path)
     return verdicts
@@ -52,7 +54,7 @@ def publish_files(spark: SparkSession, source: str, topic: Topic, partitions: in
     return count
 
 
-def append_verified(streamed: Table, messages: int, table: Table, **labels: str) -> int:
+def append_verified(streamed: Table, messages: int, table: Table | BronzeTable, **labels: str) -> int:
     """Append a stream's result to ``table`` if it has the table's schema and one row for each of ``messages``."""
     rows = _labelled(streamed.read(), labels)
     table.require_schema(rows)

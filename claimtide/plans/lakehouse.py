@@ -5,16 +5,16 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimtide.functions.times import parse_time
 from claimtide.operators import gold, silver
 from claimtide.plans.ingest import ingest_files
-from claimtide.plans.outputs import overwrite_together
+from claimtide.plans.views import SILVER_VIEW, create_lasting_views
 from claimtide.runtime.scratch import materialized
 from claimtide.sources.lake import Lake
+from claimtide.sources.tables import replace_together
 
 log = logging.getLogger(__name__)
 
-SILVER_VIEW = "silver_claims"
-
 
 def create_silver_view(bronze: DataFrame) -> DataFrame:
     """Register the clean claims as the session's view ``silver_claims`` and return them."""
@@ -24,30 +24,33 @@ def create_silver_view(bronze: DataFrame) -> DataFrame:
 
 
 def build_gold(lake: Lake, bronze: DataFrame, set_aside_undated: bool = False) -> None:
-    """Create the silver view and replace both gold tables, deduplicating bronze once for all that is written.
+    """Create the silver view and replace both gold tables, deduplicating four columns of bronze once for both.
 
     Claims without a readable time make daily rows without a date, which fail the checks. With
     ``set_aside_undated`` they go to a quarantine instead.
     """
-    claims = create_silver_view(bronze)
-    if set_aside_undated:
-        # An undated claim is a group of its own, and so comes out of the aggregation whole.
-        undated = F.when(F.col("submitted_at").isNull(), F.struct(*claims.columns)).alias("undated")
-        totals = gold.day_totals(claims, undated)
-    else:
-        totals = gold.day_totals(silver.clean_claims(bronze, silver.BILLING_COLUMNS))
-
-    with materialized(totals) as totals:
+    create_silver_view(bronze)
+    create_lasting_views(lake)
+    with materialized(billing_totals(bronze, set_aside_undated)) as totals:
         outputs = {}
         if set_aside_undated:
-            outputs[lake.undated_claims] = totals.where(F.col("claim_date").isNull()).select("undated.*")
+            # The row that an undated claim stands on has no readable time, so the few such rows are enough to find it.
+            candidates = silver.clean_claims(bronze.where(parse_time(F.col("submitted_at")).isNull()))
+            outputs[lake.undated_claims] = candidates.join(totals.select("claim_id").dropna(), "claim_id", "left_semi")
             totals = totals.where(F.col("claim_date").isNotNull())
         outputs |= {lake.providers: gold.provider_dimension(totals), lake.daily: gold.daily_billing(totals)}
-        counts = overwrite_together(outputs)
+        counts = replace_together(outputs)
     for table, count in counts.items():
         log.info("Rebuilt %s with %d rows", table.path, count)
 
 
+def billing_totals(bronze: DataFrame, undated_apart: bool) -> DataFrame:
+    """The day totals of the clean claims. With ``undated_apart``, each undated claim has a row, with its id."""
+    claims = silver.clean_claims(bronze, ["claim_id", *silver.BILLING_COLUMNS])
+    undated_id = F.when(F.col("submitted_at").isNull(), F.col("claim_id")).alias("claim_id")
+    return gold.day_totals(claims, undated_id) if undated_apart else gold.day_totals(claims)
+
+
 def ingest_and_build(lake: Lake, source: str) -> None:
     """Append newly landed claim files to bronze, then rebuild silver and gold from all of bronze."""
     ingest_files(source, lake.bronze)

@@ -1,29 +1,26 @@
-"""File layout: compacting a table's small files, and clustering bronze by provider.
+"""File layout: compacting a table's small files, and clustering claims by provider.
 
-A rewrite becomes visible only with its commit, so one that stops midway changes nothing for readers.
+A rewrite takes effect only once it is whole, so one that stops midway changes nothing for readers.
 """
 
 import logging
 import math
-from collections import defaultdict
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from claimtide import schemas
 from claimtide.runtime.literals import literal_rows
-from claimtide.sources.bronze_table import BronzeTable
-from claimtide.sources.commits import DATA, partition_of
 from claimtide.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 1024**3
 
-_FOLDER_OF_FILE = rf"/({DATA}/write=[^/]+(?:/[^/]+)?)/[^/]+$"
 _PLACEMENT = schemas.columns(partition=schemas.TEXT, first_task=schemas.COUNT, tasks=schemas.COUNT)
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -34,93 +31,51 @@ class Compaction:
     files_after: int
 
 
-@dataclass(frozen=True)
-class _FolderSize:
-    folder: str
-    files: int
-    size_bytes: int
-
-
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
-    """Rewrite each partition's small files as few files of about ``target_bytes``; leave all other files alone."""
-    base = table.latest()
-    sizes = _folder_sizes(table, base.folders_in(DATA))
-    files_before = sum(size.files for size in sizes)
-    small = _small_folders(sizes, table.partition_by, target_bytes)
-    if not small:
-        return Compaction(files_before, files_before)
-
-    rewritten = [size for sizes in small.values() for size in sizes]
-    folders = [size.folder for size in rewritten]
-    files = {partition: _files_needed(sizes, target_bytes) for partition, sizes in small.items()}
-    rows = _task_per_file(table.read_traced(base.version, folders), table.partition_by, files)
-    staged = table.stage(rows.select(table.schema.names), table.partition_by, based_on=base.version)
-    table.commit("COMPACT", staged, replaces=folders)
-
-    files_after = files_before - sum(size.files for size in rewritten) + table.files(staged.folders).count()
-    log.info("Compacted %s from %d to %d files", table.path, files_before, files_after)
-    return Compaction(files_before, files_after)
-
-
-def cluster_by_provider(table: BronzeTable, target_bytes: int = TARGET_FILE_BYTES, min_files: int = 8) -> None:
-    """Rewrite the table unpartitioned and in provider order, so that a provider lookup can skip most files.
-
-    The order goes on to the date and a hash of the row's place, so a large provider, and even the copies of one
-    row, are spread over several files of the usual size.
+    """Rewrite each partition that has more files than it needs at about ``target_bytes`` each; leave the others."""
+    table.finish_replacing()
+    value = F.nullif(F.regexp_extract("data_file", f"/{table.partition_by}=([^/]*)/[^/]+$", 1), F.lit(_NULL_PARTITION))
+    needed = F.ceil(F.sum("size_bytes") / target_bytes).alias("needed")
+    # One row per partition.
+    partitions = table.files().groupBy(value.alias("value")).agg(F.count("*").alias("files"), needed).collect()
+    before = sum(partition.files for partition in partitions)
+    if not (scattered := [partition for partition in partitions if partition.files > partition.needed]):
+        return Compaction(before, before)
+    rows = _task_per_file(table, scattered).select(table.schema.names)
+    table.publish(table.stage(rows), whole=not table.partition_by)
+    after = table.files().count()
+    log.info("Compacted %s from %d to %d files", table.path, before, after)
+    return Compaction(before, after)
+
+
+def cluster_by_provider(
+    source: Table, target: Table, target_bytes: int = TARGET_FILE_BYTES, min_files: int = 8
+) -> None:
+    """Replace the unpartitioned ``target`` with the rows of ``source`` in provider order. They may be one table.
+
+    A provider lookup can then skip most files. The order goes on to the date and a hash of the row's place, so a large
+    provider, and even the copies of one row, are spread over several files of the usual size.
     """
-    base = table.latest()
-    folders = base.folders_in(DATA)
-    if not folders:
-        return
-    size_bytes = table.files(folders).agg(F.sum("size_bytes")).first()[0]
+    size_bytes = source.files().agg(F.sum("size_bytes")).first()[0] or 0
     files = max(min_files, math.ceil(size_bytes / target_bytes))
     order = ["provider_id", "submitted_date"]
-    rows = table.read_traced(base.version).select(*table.schema.names, _row_hash().alias("row_hash"))
-    ranged = rows.repartitionByRange(files, *order, "row_hash").sortWithinPartitions(*order)
-    table.commit("CLUSTER", table.stage(ranged.drop("row_hash"), based_on=base.version), replaces=folders)
-    log.info("Clustered %s by provider into up to %d files", table.path, files)
-
-
-def _folder_sizes(table: Table, folders: list[str]) -> list[_FolderSize]:
-    """One entry per folder, so no more than the commit record that named them."""
-    per_folder = table.files(folders).groupBy(F.regexp_extract("data_file", _FOLDER_OF_FILE, 1))
-    return [_FolderSize(*row) for row in per_folder.agg(F.count("*"), F.sum("size_bytes")).collect()]
-
-
-def _small_folders(
-    sizes: list[_FolderSize], partition_by: str | None, target_bytes: int
-) -> dict[str | None, list[_FolderSize]]:
-    """Per partition that would end up with fewer files, the folders to rewrite."""
-    partitions = defaultdict(list)
-    for size in sizes:
-        partitions[partition_of(size.folder)].append(size)
-    if partition_by:
-        # What clustering wrote has no partition, and keeps its order.
-        partitions.pop(None, None)
-    small = {}
-    for partition, candidates in partitions.items():
-        if _files_needed(candidates, target_bytes) > 1:
-            candidates = [size for size in candidates if size.size_bytes / size.files < target_bytes / 2]
-        if sum(size.files for size in candidates) > _files_needed(candidates, target_bytes):
-            small[partition] = candidates
-    return small
-
-
-def _files_needed(sizes: list[_FolderSize], target_bytes: int) -> int:
-    return math.ceil(sum(size.size_bytes for size in sizes) / target_bytes)
-
-
-def _task_per_file(rows: DataFrame, partition_by: str | None, files: dict[str | None, int]) -> DataFrame:
-    """Give every new file a task of its own, so that a hot partition is written by as many tasks as it needs files."""
-    if not partition_by:
-        return rows.repartition(files[None], _row_hash())
-    places = zip(files, accumulate(files.values(), initial=0), files.values())
-    placement = literal_rows(rows.sparkSession, [dict(zip(_PLACEMENT.names, place)) for place in places], _PLACEMENT)
-    # The name of the null partition's folder is no value of the column's type, and so becomes null.
-    same_partition = F.col(partition_by).eqNullSafe(F.col("partition").try_cast(rows.schema[partition_by].dataType))
-    task = (F.col("first_task") + F.pmod(_row_hash(), "tasks")).cast("int")
+    rows = source.read_traced().select(*target.schema.names, _row_hash().alias("row_hash"))
+    target.overwrite(rows.repartitionByRange(files, *order, "row_hash").sortWithinPartitions(*order).drop("row_hash"))
+    log.info("Clustered %s by provider into up to %d files", target.path, files)
+
+
+def _task_per_file(table: Table, partitions: list[Row]) -> DataFrame:
+    """The partitions' rows with a task for every new file, so a hot partition is written by as many as it needs."""
+    rows, needed = table.read_traced(), [partition.needed for partition in partitions]
+    if not table.partition_by:
+        return rows.repartition(sum(needed), _row_hash())
+    values = [partition.value for partition in partitions]
+    places = [dict(zip(_PLACEMENT.names, place)) for place in zip(values, accumulate(needed, initial=0), needed)]
+    own = F.col(table.partition_by).cast("string")
+    chosen = rows.where(own.isin(values) | (own.isNull() & F.lit(None in values)))
     # The placement has one row per partition, from a list that the job already holds.
-    return rows.join(F.broadcast(placement), same_partition).repartitionById(sum(files.values()), task)
+    placed = chosen.join(F.broadcast(literal_rows(table.spark, places, _PLACEMENT)), own.eqNullSafe(F.col("partition")))
+    return placed.repartitionById(sum(needed), (F.col("first_task") + F.pmod(_row_hash(), "tasks")).cast("int"))
 
 
 def _row_hash() -> Column:

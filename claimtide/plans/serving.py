@@ -1,7 +1,8 @@
 """From gold to the dashboard: export, three ways to load exports, the mart, and the charts' data."""
 
 import logging
-from collections.abc import Iterator, Mapping
+import uuid
+from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Literal
 
@@ -10,20 +11,16 @@ from pyspark.sql import functions as F
 
 from claimtide.operators import serving
 from claimtide.operators.gold import DAY_KEY
-from claimtide.plans.outputs import append_together, overwrite_together
+from claimtide.plans.views import STAGING_VIEW, create_lasting_views
 from claimtide.runtime.scratch import materialized
 from claimtide.sources.lake import Lake
 from claimtide.sources.line_files import numbered, read_lines
+from claimtide.sources.tables import replace_together
 
 log = logging.getLogger(__name__)
 
-STAGING_VIEW = "staged_daily_billing"
-
 LoadMode = Literal["append", "upsert", "replace-days"]
 
-# A load commits its exports one by one, but takes the oldest together where it would need more commits than this.
-MAX_COMMITS_PER_LOAD = 10
-
 
 def export_gold(lake: Lake) -> None:
     """Export the stored daily billing table as gzip CSV files, in place of the export before."""
@@ -31,9 +28,10 @@ def export_gold(lake: Lake) -> None:
     log.info("Exported %d provider-days to %s", count, lake.export.path)
 
 
-def load_own_export(lake: Lake) -> None:
-    """Replace the serving table with the lake's own export, which always holds all days."""
-    lake.serving.overwrite(lake.export.read_for_serving())
+def load_own_export(lake: Lake, load_id: str, keep_loaded: bool = False) -> None:
+    """Load the lake's own export, which always holds all days, in place of the serving table's rows or beside them."""
+    rows = lake.export.read_for_serving().withColumn("load_id", F.lit(load_id))
+    replace_together({lake.serving: rows}, whole=not keep_loaded)
 
 
 def append_files(lake: Lake, source: str, force: bool = False) -> int:
@@ -42,11 +40,14 @@ def append_files(lake: Lake, source: str, force: bool = False) -> int:
     A file that the load log already has is passed over unless the load is forced. Nothing is deduplicated, so
     overlapping exports repeat provider-days.
     """
-    return append_lines(lake, read_lines(lake.spark, source), force)
+    return append_lines(lake, read_lines(lake.spark, source), f"load-{uuid.uuid4().hex}", force)
+
 
+def append_lines(lake: Lake, lines: DataFrame, load_id: str, force: bool) -> int:
+    """Send freshly read CSV lines to the serving table or the quarantine, and log their files.
 
-def append_lines(lake: Lake, lines: DataFrame, force: bool, progress: Mapping[str, int] | None = None) -> int:
-    """Send freshly read CSV lines to the serving table or the quarantine, and log their files."""
+    Each of the three tables gets a partition for the load, so a load that is repeated under its id adds nothing.
+    """
     with _classified(lines) as classified:
         if not force:
             classified = classified.join(lake.load_log.read(), ["file_name", "exported_at"], "left_anti")
@@ -56,7 +57,8 @@ def append_lines(lake: Lake, lines: DataFrame, force: bool, progress: Mapping[st
             # Last, so that a load that stops midway is never passed over as done.
             lake.load_log: serving.load_log(classified),
         }
-        loaded, rejected, files = append_together(outputs, progress).values()
+        labelled = {table: rows.withColumn("load_id", F.lit(load_id)) for table, rows in outputs.items()}
+        loaded, rejected, files = replace_together(labelled, whole=False).values()
     log.info("Loaded %d rows from %d files and rejected %d lines", loaded, files, rejected)
     return loaded
 
@@ -64,15 +66,15 @@ def append_lines(lake: Lake, lines: DataFrame, force: bool, progress: Mapping[st
 def upsert_files(lake: Lake, source: str) -> None:
     """Merge the exports at ``source`` into a table that holds each provider-day once, in its newest version.
 
-    Only a newer row replaces a stored one, so exports may be loaded in any order and any number of times.
+    Only the dates that an export has are read and rewritten. Only a newer row replaces a stored one, so exports may be
+    loaded in any order and any number of times.
     """
     table = lake.serving_upserted
     with _exports(lake.spark, source) as exports:
-        for export, _ in exports:
-            version = table.latest().version
-            stored = table.read(version, among=export.select(*DAY_KEY))
-            changed = table.merge(serving.newer_versions(stored, export), based_on=version)
-            log.info("Upserted %d provider-days into %s", changed, table.path)
+        for export, dates in exports:
+            stored = table.read().where(F.col("claim_date").isin(dates))
+            count = table.replace_partitions(serving.newest_lines(stored.unionByName(export), *DAY_KEY))
+            log.info("Upserted %d dates of %s, which now hold %d rows", len(dates), table.path, count)
 
 
 def replace_days(lake: Lake, source: str) -> None:
@@ -81,9 +83,9 @@ def replace_days(lake: Lake, source: str) -> None:
     A provider-day that a later export withdraws is thereby gone, and other dates aren't rewritten.
     """
     with _exports(lake.spark, source) as exports:
-        for export, is_backlog in exports:
-            count = lake.serving_by_day.replace_partitions(serving.latest_by_date(export) if is_backlog else export)
-            log.info("Replaced days of %s with %d rows", lake.serving_by_day.path, count)
+        for export, dates in exports:
+            count = lake.serving_by_day.replace_partitions(export)
+            log.info("Replaced %d dates of %s with %d rows", len(dates), lake.serving_by_day.path, count)
 
 
 def build_mart(lake: Lake, loaded_by: LoadMode = "append") -> None:
@@ -93,13 +95,14 @@ def build_mart(lake: Lake, loaded_by: LoadMode = "append") -> None:
     else:
         staged = (lake.serving_upserted if loaded_by == "upsert" else lake.serving_by_day).read()
     staged.createOrReplaceTempView(STAGING_VIEW)
+    create_lasting_views(lake)
     lake.mart.overwrite(serving.fraud_mart(staged))
 
 
 def build_dashboard(lake: Lake) -> None:
     """Replace the data of both dashboard charts from the stored mart."""
     mart = lake.mart.read()
-    overwrite_together({lake.series: serving.provider_series(mart), lake.spikes: serving.flagged_spikes(mart)})
+    replace_together({lake.series: serving.provider_series(mart), lake.spikes: serving.flagged_spikes(mart)})
 
 
 @contextmanager
@@ -109,15 +112,10 @@ def _classified(lines: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _exports(spark: SparkSession, source: str) -> Iterator[list[tuple[DataFrame, bool]]]:
-    """The staged rows of each export, oldest first, and whether they are a backlog of several.
-
-    An export is all files with the same time.
-    """
+def _exports(spark: SparkSession, source: str) -> Iterator[Iterator[tuple[DataFrame, list]]]:
+    """The staged rows and the dates of each export, oldest first. An export is all files with the same time."""
     with _classified(read_lines(spark, source)) as classified:
         staged = serving.staged_rows(serving.loaded_rows(classified)).withColumn("export", F.unix_micros("exported_at"))
-        newest = staged.select("export").distinct().orderBy(F.desc("export")).head(MAX_COMMITS_PER_LOAD + 1)
-        times = sorted(row.export for row in newest[:MAX_COMMITS_PER_LOAD])
-        backlog = times[0] if len(newest) > len(times) else None
-        with materialized(staged.withColumn("export", F.greatest("export", F.lit(backlog))), "export") as rows:
-            yield [(rows.where(F.col("export") == time).drop("export"), time == backlog) for time in times]
+        with materialized(staged, "export") as rows:
+            exports = rows.groupBy("export").agg(F.collect_set("claim_date")).orderBy("export").toLocalIterator()
+            yield ((rows.where(F.col("export") == time).drop("export"), dates) for time, dates in exports)

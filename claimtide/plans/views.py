@@ -1,19 +1,67 @@
-"""The lake's tables under names that Spark SQL can read."""
+"""The lake's tables and staging views under names that Spark SQL can read."""
 
-from claimtide.operators import increments
-from claimtide.plans.lakehouse import SILVER_VIEW, create_silver_view
-from claimtide.sources.lake import Lake
+from claimtide import schemas
+from claimtide.functions.times import SECONDS_PER_DAY, parse_time_sql
+from claimtide.operators.serving import staged_rows
+from claimtide.operators.silver import PRECEDENCE, clean_claims
+from claimtide.sources.catalog_tables import database_location
+from claimtide.sources.lake import BRONZE, Lake
 
+SILVER_VIEW = "silver_claims"
+STAGING_VIEW = "staged_daily_billing"
 
-def register_views(lake: Lake) -> list[str]:
-    """Register each table's newest version as a view of the session, and return the views' names.
+# The catalog keeps a view as SQL text, so these state ``clean_claims`` and ``staged_rows`` once more.
+_CLEAN_CLAIMS = """
+    select
+        claim_id,
+        trim(newest.provider_id) as provider_id,
+        trim(newest.patient_id) as patient_id,
+        trim(newest.procedure_code) as procedure_code,
+        newest.procedure_desc as procedure_desc,
+        try_cast(newest.billed_amount as {amount}) as billed_amount,
+        {time} as submitted_at
+    from (select claim_id, max(struct({precedence})) as newest from {table} group by claim_id)
+    where claim_id is not null and newest.provider_id is not null and newest.billed_amount > 0
+"""
+_STAGED_ROWS = """
+    select provider_id, date_from_unix_date(int(floor(unix_seconds(claim_date) / {day}))) as claim_date, {figures}
+    from {table}
+    where provider_id is not null and claim_date is not null
+"""
+
+
+def create_lasting_views(lake: Lake) -> None:
+    """For a lake in the catalog, keep the silver and the staging view there. They store no rows and are never stale."""
+    if not lake.database:
+        return
+    parts = {
+        "amount": schemas.AMOUNT.simpleString(),
+        "time": parse_time_sql("newest.submitted_at"),
+        "precedence": ", ".join(PRECEDENCE),
+        "day": SECONDS_PER_DAY,
+        "figures": ", ".join(schemas.DAY_FIGURES.names),
+    }
+    views = {SILVER_VIEW: (_CLEAN_CLAIMS, lake.bronze.table), STAGING_VIEW: (_STAGED_ROWS, lake.serving)}
+    for usual, (text, table) in views.items():
+        name = lake.catalog_name(usual)
+        if not lake.spark.catalog.tableExists(name):
+            table.create()
+            database_location(lake.spark, name.rpartition(".")[0])
+            lake.spark.sql(f"create view {name} as {text.format(table=table.name, **parts)}")
 
-    A view keeps to the version that it was made from, so a report never mixes two days' data. Register again to
-    move on.
-    """
-    views = {name: table.read() for name, table in lake.tables().items()}
-    views["merged_silver_claims"] = increments.live_claims(views["merged_silver_claims"])
+
+def register_views(lake: Lake) -> list[str]:
+    """Register each table as it is now, and both staging views, as views of the session; return their names."""
+    views = {name: table.read() for name, table in lake.tables().items()} | {
+        BRONZE: lake.bronze.read(),
+        SILVER_VIEW: clean_claims(lake.bronze.read()),
+        STAGING_VIEW: staged_rows(lake.serving.read()),
+        "streamed_claims": lake.streamed.read(),
+        "exported_daily_billing": lake.export.read(),
+        "merged_silver_claims": lake.merged_silver.read().select(schemas.SILVER.names),
+        "merged_daily_billing": lake.merged_daily.read(),
+        "streamed_daily_billing": lake.streamed_daily.read(),
+    }
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
-    create_silver_view(views["claims_submitted"])
-    return sorted([*views, SILVER_VIEW])
+    return sorted(views)

@@ -5,14 +5,26 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimtide.queries import fraud, history, ingest, lakehouse, layout, learned, pricing, quality, serving, streams
+from claimtide.queries import (
+    fraud,
+    history,
+    ingest,
+    lakehouse,
+    layout,
+    learned,
+    named,
+    pricing,
+    quality,
+    serving,
+    streams,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
     """Every public function of the query modules, by name."""
-    modules = (ingest, lakehouse, serving, history, layout, quality, fraud, pricing, streams, learned)
+    modules = (ingest, lakehouse, serving, named, history, layout, quality, fraud, pricing, streams, learned)
     return {
         name: function
         for module in modules

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtide import schemas
+from claimtide.functions.times import utc_date
 from claimtide.operators.bronze import with_submitted_date
 from claimtide.operators.changes import change_report
 from claimtide.operators.corrections import claim_changes, flag_changes
@@ -42,7 +43,7 @@ def bronze_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_as_of_version(spark: SparkSession, data_dir: str, version: int = AUDITED_VERSION) -> DataFrame:
     """The corrected table as it stood at ``version``, or at its newest if it has fewer."""
     table = _corrected_table(spark, data_dir)
-    return table.read_traced(min(version, table.latest().version)).select(*schemas.CLAIM.names, "last_version")
+    return table.read_traced(min(version, table.latest().version_no)).select(*schemas.CLAIM.names, "last_version")
 
 
 def bronze_as_of_time(spark: SparkSession, data_dir: str, moment: datetime = AUDITED_MOMENT) -> DataFrame:
@@ -54,7 +55,7 @@ def bronze_as_of_time(spark: SparkSession, data_dir: str, moment: datetime = AUD
 
 def bronze_commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrected table's commits in order, with the rows that each matched and changed."""
-    return correction_history(_corrected_table(spark, data_dir))
+    return correction_history(_corrected_table(spark, data_dir)).drop("restored_version")
 
 
 def bronze_version_diff(
@@ -62,7 +63,19 @@ def bronze_version_diff(
 ) -> DataFrame:
     """The rows whose amount differs between two versions, by default the first and the newest."""
     table = _corrected_table(spark, data_dir)
-    return table.amount_changes(old_version, table.commit_at(new_version).version)
+    return table.amount_changes(old_version, table.latest().version_no if new_version is None else new_version)
+
+
+def bronze_restore_version(spark: SparkSession, data_dir: str, version: int = AUDITED_VERSION) -> DataFrame:
+    """Bronze after the day of corrections that follows ``version`` was committed and undone, and later days applied."""
+    requests, day = Dataset(spark, data_dir).corrections, utc_date("corrected_at")
+    days = [date for (date,) in requests.select(day.alias("day")).distinct().orderBy("day").head(version + 1)]
+    table = _corrected_table(spark, data_dir, requests.where(day.isin(days)))
+    if len(days) > version:
+        table.restore(version)
+        apply_corrections(table, requests)
+    newest = F.lit(table.latest().version_no).cast("long").alias("version_no")
+    return table.read_traced().select(*schemas.CLAIM.names, "last_version", newest)
 
 
 def bronze_correction_walkthrough(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +90,7 @@ def correction_flag_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spike flags that the corrections would raise or clear, found without applying them."""
     data = Dataset(spark, data_dir)
     totals = day_totals(clean_claims(data.claims, BILLING_COLUMNS))
-    return flag_changes(totals, claim_changes(data.claims, data.corrections))
+    return flag_changes(totals, claim_changes(data.traced_claims, data.corrections))
 
 
 def gold_correction_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,10 +107,10 @@ def gold_correction_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_report(lake.merged_daily.changes(after=0), schemas.DAILY_BILLING.names)
 
 
-def _corrected_table(spark: SparkSession, data_dir: str) -> BronzeTable:
+def _corrected_table(spark: SparkSession, data_dir: str, requests: DataFrame | None = None) -> BronzeTable:
     """All claims as version 0, and each day's corrections as a further version."""
     data = Dataset(spark, data_dir)
     table = BronzeTable(spark, new_workspace(spark), partitioned=False)
     table.overwrite(with_submitted_date(data.claims))
-    apply_corrections(table, data.corrections)
+    apply_corrections(table, data.corrections if requests is None else requests, backdated=True)
     return table

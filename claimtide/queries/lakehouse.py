@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtide import schemas
-from claimtide.operators import gold, increments, reconciliation
+from claimtide.functions.times import utc_date
+from claimtide.operators import gold, reconciliation
+from claimtide.operators.backfill import alert_history
 from claimtide.operators.bronze import rows_from_lines, with_submitted_date
 from claimtide.operators.changes import change_report
 from claimtide.operators.silver import BILLING_COLUMNS, clean_claims
@@ -82,7 +84,7 @@ def silver_incremental_merge(
     is_first = F.col("landed_at") < F.lit(second_from)
     for increment in (is_first, ~is_first):
         incremental.merge_into_silver(lake, rows_from_lines(data.landing_lines.where(increment)))
-    return change_report(increments.live_changes(lake.merged_silver.changes(after=0)), schemas.SILVER.names)
+    return change_report(lake.merged_silver.changes(after=0), schemas.SILVER.names)
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,5 +97,14 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_report(lake.merged_daily.changes(after=0), schemas.DAILY_BILLING.names)
 
 
+def spike_alert_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history of the flags that a daily run after each landing day would have raised and withdrawn."""
+    data, table = Dataset(spark, data_dir), Lake.fresh(spark).alert_history
+    lines = data.landing_lines.withColumn("landed_on", utc_date("landed_at"))
+    days = sorted(day for (day,) in lines.select("landed_on").distinct().collect())
+    table.overwrite(alert_history(data.claims, rows_from_lines(lines, "landed_on"), days))
+    return table.read()
+
+
 def _day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.day_totals(clean_claims(Dataset(spark, data_dir).claims, BILLING_COLUMNS))

@@ -1,7 +1,7 @@
 """How bronze lies in files, and what that saves a reader."""
 
+from dataclasses import asdict
 from datetime import date
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +12,18 @@ from claimtide.operators import layout
 from claimtide.operators.bronze import rows_from_lines, with_submitted_date
 from claimtide.operators.checks import value_counts
 from claimtide.plans import maintenance
-from claimtide.runtime.parallel import side_by_side
+from claimtide.runtime.literals import literal_rows
+from claimtide.runtime.scans import measure_scan
 from claimtide.runtime.scratch import materialized, new_workspace
-from claimtide.sources.bronze_table import BronzeTable
 from claimtide.sources.datasets import Dataset
+from claimtide.sources.tables import Table
 
 FIRST_DATE = date(2026, 3, 1)
 LAST_DATE = date(2026, 3, 7)
+PROFILED_APPENDS = 3
+
+_COSTS = ("files_total", "files_read", "bytes_total", "bytes_read", "rows_read", "rows_matched")
+_PROFILE = schemas.columns(layout=schemas.TEXT, query_name=schemas.TEXT, **dict.fromkeys(_COSTS, schemas.COUNT))
 
 
 def bronze_date_range_scan(
@@ -38,11 +43,11 @@ def bronze_compaction(
 ) -> DataFrame:
     """Bronze after one append per landing day and a compaction, each row with the file that holds it."""
     lines = Dataset(spark, data_dir).landing_lines.withColumn("landed_on", utc_date("landed_at"))
-    table = BronzeTable(spark, new_workspace(spark))
+    table = _new_table(spark)
     days = sorted(day for (day,) in lines.select("landed_on").distinct().collect())
     with materialized(rows_from_lines(lines, "landed_on"), partition_by="landed_on") as landed:
-        deliveries = [landed.where(F.col("landed_on") == day).drop("landed_on") for day in days]
-        side_by_side(spark, *[partial(table.append, rows) for rows in deliveries])
+        for day in days:
+            table.append(landed.where(F.col("landed_on") == day).drop("landed_on"))
     maintenance.compact(table, target_bytes)
     return table.read_traced().select(*schemas.BRONZE.names, "data_file")
 
@@ -50,37 +55,50 @@ def bronze_compaction(
 def bronze_cluster_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claims after clustering by provider, each row with the file that holds it."""
     table = _stored_claims(spark, data_dir, partitioned=False)
-    maintenance.cluster_by_provider(table)
+    maintenance.cluster_by_provider(table, table)
     return table.read_traced().select(*schemas.CLAIM.names, "data_file")
 
 
 def file_skipping_profile(
     spark: SparkSession, data_dir: str, first: date = FIRST_DATE, last: date = LAST_DATE
 ) -> DataFrame:
-    """Files and bytes that a full scan, a date range and a provider lookup must read under three layouts.
+    """What a full scan, a date range and a provider lookup are measured to read under three layouts.
 
-    The table starts as a writer leaves it that doesn't gather dates first, with a file per task and date. It is
-    then compacted, and then clustered. The provider looked up is the one with the most rows.
+    The table is appended to several times, then compacted, then clustered. The provider looked up is the one with the
+    most rows. Spark passes over other dates' files unopened. It opens every file of a clustered table, but decodes only
+    the parts that can hold the provider, which shows in ``rows_read``.
     """
     claims = with_submitted_date(Dataset(spark, data_dir).claims)
-    table = BronzeTable(spark, new_workspace(spark))
-    table.commit("APPEND", table.stage(claims, "submitted_date"))
-    layouts = {"appended": table.read_traced()}
-    maintenance.compact(table)
-    layouts["compacted"] = table.read_traced()
-    maintenance.cluster_by_provider(table)
-    layouts["clustered"] = table.read_traced()
-
-    busiest = F.max_by("provider_id", F.struct("row_count", "provider_id"))
-    provider_id = value_counts(claims, "provider_id").agg(busiest).first()[0]
-    profiles = [
-        layout.skipping_profile(rows, first, last, provider_id).select(F.lit(name).alias("layout"), "*")
-        for name, rows in layouts.items()
-    ]
-    return reduce(DataFrame.union, profiles)
-
-
-def _stored_claims(spark: SparkSession, data_dir: str, partitioned: bool = True) -> BronzeTable:
-    table = BronzeTable(spark, new_workspace(spark), partitioned)
+    busiest = value_counts(claims, "provider_id").agg(F.max_by("provider_id", F.struct("row_count", "provider_id")))
+    wanted = {
+        "unfiltered": F.lit(True),
+        "date_range": F.col("submitted_date").between(first, last),
+        "provider": F.col("provider_id") == F.lit(busiest.first()[0]),
+    }
+    profile = []
+
+    def measure(name: str, table: Table) -> None:
+        files, size = table.files().agg(F.count("*"), F.sum("size_bytes")).first()
+        rows, totals = table.read(), {"layout": name, "files_total": files, "bytes_total": size or 0}
+        for query, condition in wanted.items():
+            profile.append(totals | {"query_name": query} | asdict(measure_scan(rows.where(condition))))
+
+    by_date, by_provider = _new_table(spark), _new_table(spark, partitioned=False)
+    for part in range(PROFILED_APPENDS):
+        by_date.append(claims.where(F.pmod(F.xxhash64("claim_id"), PROFILED_APPENDS) == part))
+    measure("appended", by_date)
+    maintenance.compact(by_date)
+    measure("compacted", by_date)
+    maintenance.cluster_by_provider(by_date, by_provider)
+    measure("clustered", by_provider)
+    return literal_rows(spark, profile, _PROFILE)
+
+
+def _new_table(spark: SparkSession, partitioned: bool = True) -> Table:
+    return Table(spark, new_workspace(spark), schemas.BRONZE, "submitted_date" if partitioned else None)
+
+
+def _stored_claims(spark: SparkSession, data_dir: str, partitioned: bool = True) -> Table:
+    table = _new_table(spark, partitioned)
     table.overwrite(with_submitted_date(Dataset(spark, data_dir).claims))
     return table

@@ -28,7 +28,7 @@ def gold_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serving_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table after appending every export file, each row with the line that it came from."""
-    return _loaded_lake(spark, data_dir).serving.read()
+    return _loaded_lake(spark, data_dir).serving.read().select(schemas.SERVING.names)
 
 
 def serving_upsert_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,13 +78,13 @@ def dashboard_flagged_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraud mart that the daily job leaves, with undated claims set aside."""
     lake = Lake.fresh(spark)
-    daily.require_success(daily.run_daily(lake, Dataset(spark, data_dir).claims, run_id="full"))
+    daily.require_success(daily.run_daily(lake, Dataset(spark, data_dir).claims))
     return lake.mart.read()
 
 
 def daily_run_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stages of a strict daily run, one that sets nothing aside, succeed, fail or are held back."""
-    results = daily.run_daily(Lake.fresh(spark), Dataset(spark, data_dir).claims, run_id="strict", strict=True)
+    results = daily.run_daily(Lake.fresh(spark), Dataset(spark, data_dir).claims, strict=True)
     return daily.stage_report(spark, results)
 
 

@@ -15,7 +15,9 @@ from claimtide.sources.lake import Lake
 from claimtide.sources.topics import FolderTopic
 from claimtide.streaming.autoload import start_autoload
 from claimtide.streaming.batches import UNTIL_DRAINED
-from claimtide.streaming.claims import start_bronze_ingest, start_daily_billing, start_silver_upsert
+from claimtide.streaming.billing import start_daily_billing
+from claimtide.streaming.claims import start_bronze_ingest, start_silver_upsert
+from claimtide.streaming.repeats import start_repeat_alerts
 from claimtide.streaming.watches import start_monitor, start_price_alerts
 
 FIRST_STOP_AT = datetime(2026, 4, 8, tzinfo=UTC)
@@ -24,8 +26,8 @@ FIRST_STOP_AT = datetime(2026, 4, 8, tzinfo=UTC)
 def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze table after streaming the topic into it: one raw row per message."""
     lake = Lake.fresh(spark)
-    _ingest(Dataset(spark, data_dir).message_stream, lake, "bronze")
-    return lake.bronze.read()
+    _ingest(Dataset(spark, data_dir).message_stream, lake)
+    return lake.streamed.read()
 
 
 def bronze_stream_restart(spark: SparkSession, data_dir: str, first_stop_at: datetime = FIRST_STOP_AT) -> DataFrame:
@@ -41,18 +43,20 @@ def bronze_stream_restart(spark: SparkSession, data_dir: str, first_stop_at: dat
     for run, arrivals in enumerate([messages.where(is_early), messages.where(~is_early), None], start=1):
         if arrivals is not None:
             topic.send(arrivals)
-        _ingest(topic.read_stream(spark), lake, "bronze")
-        tables[run] = lake.bronze.read().select("submitted_date", F.lit(run).alias("run"))
+        _ingest(topic.read_stream(spark), lake)
+        tables[run] = lake.streamed.read().select("submitted_date", F.lit(run).alias("run"))
     counts = [F.count_if(F.col("run") == run).alias(f"rows_after_run_{run}") for run in tables]
     return reduce(DataFrame.union, tables.values()).groupBy("submitted_date").agg(*counts)
 
 
 def stream_replay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after the topic was ingested and then replayed in full, with each claim's number of bronze rows."""
-    data, lake = Dataset(spark, data_dir), Lake.fresh(spark)
-    for checkpoint in ("delivery", "replay"):
-        _ingest(data.message_stream, lake, checkpoint)
-    return clean_claims(lake.bronze.read(), [*schemas.SILVER.names, "bronze_rows"])
+    messages, lake = Dataset(spark, data_dir).messages, Lake.fresh(spark)
+    topic = FolderTopic(lake.path("topic"))
+    for _ in range(2):
+        topic.send(messages)
+        _ingest(topic.read_stream(spark), lake)
+    return clean_claims(lake.streamed.read(), [*schemas.SILVER.names, "bronze_rows"])
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +71,7 @@ def stream_daily_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily billing and spike flags kept from the stream alone."""
     data, lake = Dataset(spark, data_dir), Lake.fresh(spark)
     start_daily_billing(data.message_stream, lake, lake.checkpoint("billing"), UNTIL_DRAINED).awaitTermination()
-    return lake.merged_daily.read().select(schemas.DAILY_BILLING.names)
+    return lake.streamed_daily.read().select(schemas.DAILY_BILLING.names)
 
 
 def stream_overpriced_claim_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +82,14 @@ def stream_overpriced_claim_alerts(spark: SparkSession, data_dir: str) -> DataFr
     return table.read()
 
 
+def stream_repeat_billing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts raised for streamed claims that bill a service again, under a new id, within a day."""
+    data, lake = Dataset(spark, data_dir), Lake.fresh(spark)
+    table, checkpoint = lake.repeat_alerts, lake.checkpoint("repeats")
+    start_repeat_alerts(data.message_stream, table, checkpoint, UNTIL_DRAINED).awaitTermination()
+    return table.read()
+
+
 def stream_ingest_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream's hourly counts of all, malformed, undated, late and future-dated messages."""
     data, lake = Dataset(spark, data_dir), Lake.fresh(spark)
@@ -93,5 +105,5 @@ def stream_serving_autoload(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_log_by_name(lake.load_log.read())
 
 
-def _ingest(messages: DataFrame, lake: Lake, checkpoint: str) -> None:
-    start_bronze_ingest(messages, lake.bronze, lake.checkpoint(checkpoint), UNTIL_DRAINED).awaitTermination()
+def _ingest(messages: DataFrame, lake: Lake) -> None:
+    start_bronze_ingest(messages, lake.streamed, lake.checkpoint("bronze"), UNTIL_DRAINED).awaitTermination()

@@ -1,40 +1,45 @@
 """Listings and small files on any file system that Spark can reach."""
 
-import math
-import threading
 import uuid
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_FOLDERS_PER_LISTING_TASK = 32
-_LISTING = threading.Lock()
+from pyspark.sql import SparkSession
 
 
 class Folder:
     """A folder on HDFS, an object store or a local disk. It needn't exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._spark = spark
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._new_path(path)
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._location = self._fs.makeQualified(given)
         self.path: str = self._location.toString()
 
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self._spark, f"{self.path}/{name}")
+
     @property
     def uri(self) -> str:
         """The path as file scans report it, with special characters escaped."""
         return self._new_path(self.path).toUri().toString()
 
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return self._fs.exists(self._location)
+
+    def create(self) -> None:
+        """Make the folder and its parents, unless they are there."""
+        self._fs.mkdirs(self._location)
+
     def holds(self, name: str) -> bool:
         """Whether a file or folder of that name is inside."""
         return self._fs.exists(self._child(name))
 
-    def names(self, subfolder: str = ".") -> list[str]:
-        """The entries of this folder or of a subfolder, sorted, without hidden ones and markers."""
-        found = (entry.getPath().getName() for entry in self._fs.listStatus(self._child(subfolder)))
-        return sorted(name for name in found if not name.startswith((".", "_")))
+    def names(self, prefix: str = "") -> list[str]:
+        """The entries whose names start with ``prefix``, sorted. A missing folder has none."""
+        entries = self._fs.listStatus(self._location) if self.exists() else []
+        return sorted(name for entry in entries if (name := entry.getPath().getName()).startswith(prefix))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -56,6 +61,14 @@ class Folder:
             self._fs.delete(draft, False)
             raise FileExistsError(f"{self.path}/{name}")
 
+    def move_to(self, target: "Folder") -> None:
+        """Rename this folder or file. Raises ``FileExistsError`` if ``target`` is there."""
+        if target.exists():
+            raise FileExistsError(target.path)
+        self._fs.mkdirs(target._location.getParent())
+        if not self._fs.rename(self._location, target._location):
+            raise OSError(f"Can't move {self.path} to {target.path}")
+
     def _child(self, name: str):
         return self._new_path(self._location, name)
 
@@ -65,7 +78,7 @@ class ScratchFolder(Folder):
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
-        self._fs.mkdirs(self._location)
+        self.create()
 
     def remove(self) -> None:
         """Remove the folder now."""
@@ -74,21 +87,3 @@ class ScratchFolder(Folder):
     def remove_on_exit(self) -> None:
         """Remove the folder when the application ends."""
         self._fs.deleteOnExit(self._location)
-
-
-def load_folders(spark: SparkSession, reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
-    """``reader.load(paths)`` for many folders.
-
-    By default Spark lists each folder in a task of its own, which takes far longer to start than to run. Unless the
-    session sets the number of listing tasks itself, it is lowered for the length of this call.
-    """
-    if len(paths) <= _FOLDERS_PER_LISTING_TASK:
-        return reader.load(list(paths))
-    with _LISTING:
-        if spark.conf.get(_LISTING_TASKS, None):
-            return reader.load(list(paths))
-        spark.conf.set(_LISTING_TASKS, math.ceil(len(paths) / _FOLDERS_PER_LISTING_TASK))
-        try:
-            return reader.load(list(paths))
-        finally:
-            spark.conf.unset(_LISTING_TASKS)

@@ -4,7 +4,6 @@ They go to the shared folder that the cluster names in ``spark.checkpoint.dir``.
 """
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -26,8 +25,10 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_workspace(spark: SparkSession) -> str:
-    """The path of an unused folder under the shared one. What is written there stays."""
-    return f"{shared_root(spark)}/claimtide-{uuid.uuid4().hex}"
+    """The path of an unused folder under the shared one. It goes when the application ends."""
+    folder = ScratchFolder(spark, shared_root(spark))
+    folder.remove_on_exit()
+    return f"{folder.path}/workspace"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python line behind every column costs several calls to the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A few years of date folders are listed sooner than a job with a task for each can start.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     # Plans can show claim and provider ids, so no web page serves them. Use the event log to monitor jobs.
     "spark.ui.enabled": "false",
 }

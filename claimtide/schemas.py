@@ -91,6 +91,17 @@ DAY_FIGURES = columns(
     is_billing_spike=FLAG,
 )
 DAILY_BILLING = columns(columns(provider_id=TEXT, claim_date=TIME), DAY_FIGURES)
+ALERT_HISTORY = columns(
+    provider_id=TEXT,
+    claim_date=DATE,
+    first_run=COUNT,
+    last_run=COUNT,
+    flagged_runs=COUNT,
+    first_flagged_on=DATE,
+    first_avg_billed=AVERAGE,
+    first_baseline=BASELINE,
+    is_standing=FLAG,
+)
 
 # Serving.
 LOAD_ORIGIN = columns(LINE_ID, exported_at=TIME)
@@ -118,6 +129,8 @@ SPIKE_POINT = columns(provider_id=TEXT, claim_date=DATE, spike_ratio=RATIO)
 PRICE_ALERT = columns(
     claim_id=TEXT, provider_id=TEXT, procedure_code=TEXT, billed_amount=REAL, max_price=REAL
 )
+SERVICE = columns(provider_id=TEXT, patient_id=TEXT, procedure_code=TEXT)
+REPEAT_ALERT = columns(columns(claim_id=TEXT), SERVICE, previous_claim_id=TEXT)
 STREAM_HOUR = columns(
     hour_start=TIME,
     message_count=COUNT,

@@ -1,77 +1,223 @@
-"""The bronze table: raw claim rows, with amount corrections laid over them."""
+"""The bronze table: raw claim rows with their current amounts, and what an audit needs to see earlier versions.
 
-from collections.abc import Collection
+The history lies in the rows themselves. Each knows the version that it was ``added_in``, and a corrected one lists the
+``amounts`` that it has had. So reading any version is one scan without a join, compaction keeps all versions, and a
+reader that knows nothing of this sees the current rows. Corrections pay once, by rewriting the dates that they touch.
 
-from pyspark.sql import DataFrame, SparkSession
+Beside the partitions, hidden from Spark's readers, lie a small marker for each version, the applied requests, and one
+digest of each corrected row, by which a redelivery is recognised.
+"""
+
+import json
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, replace
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimtide import schemas
+from claimtide.operators import corrections
 from claimtide.operators.joins import counted_look_up
-from claimtide.sources.commits import CHANGES, DATA, Commit, version_of
+from claimtide.runtime.folders import Folder
+from claimtide.runtime.literals import no_rows
+from claimtide.runtime.parallel import side_by_side
 from claimtide.sources.tables import Table
 
+_STORED = schemas.columns(schemas.BRONZE, added_in=schemas.COUNT, amounts=corrections.AMOUNTS)
+_APPLIED = schemas.columns(schemas.CORRECTION, version=schemas.COUNT)
+_CORRECTED = schemas.columns(as_sent=schemas.TEXT, claim_id=schemas.TEXT, amounts=corrections.AMOUNTS)
 
-class BronzeTable(Table):
-    """Raw claims, by default partitioned by ``submitted_date``.
-
-    Claim ids are scattered over all files, so rewriting the files that a correction touches would rewrite the
-    table. An update stores only its requests, which are also its audit trail, and readers join the amounts in.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, partitioned: bool = True):
-        super().__init__(spark, path, schemas.BRONZE, "submitted_date" if partitioned else None)
-
-    def read_traced(self, version: int | None = None, folders: Collection[str] | None = None) -> DataFrame:
-        """A version's rows with its corrections applied; ``last_version`` last wrote or updated the row."""
-        commit = self.commit_at(version)
-        folders = commit.folders_in(DATA) if folders is None else folders
-        rows = self.scan(folders).withColumnRenamed("written_in", "last_version")
-
-        # An update doesn't reach rows that were written after it. Once all are rewritten, it costs readers nothing.
-        updates = commit.changes_after(min(map(version_of, folders), default=0) - 1)
-        if not updates:
-            return rows
-        applies = F.col("updated_in") >= F.col("last_version")
-        updated = self._with_new_amount(rows, updates, "left").withColumns(
-            {
-                "billed_amount": F.when(applies, F.col("new_amount")).otherwise(F.col("billed_amount")),
-                "last_version": F.greatest("updated_in", "last_version"),
-            }
-        )
-        return updated.select(rows.columns)
+_MARKER = "_version-"
 
-    def applied_requests(self) -> DataFrame:
-        """Every correction committed since the table was last overwritten, with the version it was ``written_in``."""
-        stored = self.scan(self.latest().folders_in(CHANGES), schemas.CORRECTION)
-        return stored.select(*schemas.CORRECTION.names, "written_in")
 
-    def set_amounts(self, requests: DataFrame) -> Commit:
-        """Commit corrections as one update. All rows of a ``claim_id`` get the amount that was requested last."""
-        return self.commit("UPDATE", self.stage_changes(requests.to(schemas.CORRECTION)))
+@dataclass(frozen=True)
+class Version:
+    """The marker of one version, in effect from ``committed_at``. The first load has always been there."""
+
+    version_no: int = -1
+    operation: str | None = None
+    written_at: str | None = None
+    committed_at: str | None = None
+    table_rows: int = 0
+    corrections: int = 0
+    rows_matched: int = 0
+    rows_changed: int = 0
+    restored_version: int | None = None
+
+    def followed_by(self, operation: str, moment: datetime | None, added_rows: int = 0, **more: int) -> "Version":
+        """The next version. Time never runs backwards, so a past moment keeps the rows that it had."""
+        if moment and self.committed_at:
+            moment = max(moment, datetime.fromisoformat(self.committed_at))
+        times = datetime.now(UTC).isoformat(), moment and moment.isoformat()
+        return Version(self.version_no + 1, operation, *times, self.table_rows + added_rows, **more)
+
+
+class BronzeTable:
+    """Raw claims in ``table``, by default partitioned by ``submitted_date``."""
+
+    def __init__(self, spark: SparkSession, path: str, name: str | None = None, partitioned: bool = True):
+        self.table = Table(spark, path, _STORED, "submitted_date" if partitioned else None, name)
+        self.spark, self.path = spark, self.table.path
+
+    # Versions.
 
-    def corrected_claims(self, updates: Collection[str], version: int | None = None) -> DataFrame:
-        """All rows that a version has of the claims that some change folders name."""
-        return self._with_new_amount(self.read_traced(version), updates, "inner").select(self.schema.names)
+    def marker_names(self) -> list[str]:
+        """The files that mark the versions, oldest first."""
+        return list(self.table.entries(_MARKER))
+
+    def versions(self) -> list[Version]:
+        """All versions, oldest first."""
+        return [_read_marker(*marker) for marker in self.table.entries(_MARKER).items()]
+
+    def latest(self) -> Version:
+        """The newest version; its number is -1 if there is none."""
+        markers = self.table.entries(_MARKER)
+        return _read_marker(*markers.popitem()) if markers else Version()
+
+    def version_at(self, moment: datetime) -> int:
+        """The greatest version in effect at ``moment`` (UTC unless it has a zone), or else version 0."""
+        moment = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+        times = {each.version_no: each.committed_at for each in self.versions() if each.committed_at}
+        return max((number for number, time in times.items() if datetime.fromisoformat(time) <= moment), default=0)
+
+    # Reading.
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows of a version, by default the newest."""
+        return (self.table.read() if version is None else self.read_traced(version)).select(schemas.BRONZE.names)
+
+    def read_traced(self, version: int | None = None) -> DataFrame:
+        """Like :meth:`read`, with each row's place, and in ``last_version`` the version that last wrote or set it."""
+        rows, entry = self.table.read_traced(), F.try_element_at("amounts", F.lit(-1))
+        if version is not None:
+            self._require(version)
+            rows, entry = rows.where(F.col("added_in") <= version), corrections.entry_at(version)
+        amount = F.when(F.col("amounts").isNull(), F.col("billed_amount")).otherwise(entry["amount"])
+        columns = {"billed_amount": amount, "last_version": F.greatest(entry["set_in"], "added_in")}
+        return rows.withColumns(columns).drop("added_in", "amounts")
 
     def amount_changes(self, old_version: int, new_version: int) -> DataFrame:
         """The rows of one version whose amount is different in a later one, with both amounts."""
-        self.require_descent(old_version, new_version)
-        updates = self.commit_at(new_version).changes_after(old_version)
-        matched = self._with_new_amount(self.read_traced(old_version), updates, "inner")
-        return matched.where(~F.col("billed_amount").eqNullSafe(F.col("new_amount"))).select(
-            "claim_id",
-            "provider_id",
-            "submitted_at",
-            F.col("billed_amount").alias("old_billed_amount"),
-            F.col("new_amount").alias("new_billed_amount"),
-        )
+        self._require(old_version, new_version)
+        if new_version < old_version:
+            raise ValueError(f"Version {new_version} of {self.path} doesn't follow from version {old_version}")
+        old, new = (corrections.entry_at(version)["amount"] for version in (old_version, new_version))
+        changed = self.table.read().where((F.col("added_in") <= old_version) & ~old.eqNullSafe(new))
+        amounts = old.alias("old_billed_amount"), new.alias("new_billed_amount")
+        return changed.select("claim_id", "provider_id", "submitted_at", *amounts)
+
+    def corrected_claims(self, after: int) -> DataFrame:
+        """All rows of the claims whose amounts were set or restored after a version."""
+        ids = self._hidden("_corrected", _CORRECTED).where(F.array_max("amounts.version") > after).select("claim_id")
+        rows, position = self.table.read_traced(), F.col("row_index")
+        found = counted_look_up(rows, ids, "claim_id", "left_semi", at_most=ids.count(), position=position)
+        return found.select(schemas.BRONZE.names)
+
+    def applied_requests(self) -> DataFrame:
+        """Every correction since the table was last overwritten, undone ones too, with its ``version``."""
+        return self._hidden("_requests", _APPLIED)
+
+    # Writing.
+
+    def require_schema(self, rows: DataFrame) -> None:
+        """Raise ``SchemaMismatch`` unless ``rows`` has exactly the columns of bronze."""
+        self.table.require_schema(_new_rows(rows, 0))
+
+    def overwrite(self, rows: DataFrame) -> int:
+        """Begin a new history with ``rows`` as version 0, and return their number."""
+        by_date = rows.hint("rebalance", "submitted_date") if self.table.partition_by else rows
+        staged = self.table.stage(_new_rows(by_date, 0))
+        _mark(staged.folder, [Version().followed_by("WRITE", None, staged.row_count)])
+        return self.table.publish(staged, whole=True)
+
+    def append(self, rows: DataFrame) -> int:
+        """Add rows as a new version and return their number. An exact copy of a corrected row gets its corrections."""
+        self.require_schema(rows)
+        base = self.latest()
+        rows = _new_rows(rows, base.version_no + 1)
+        if self.table.entries("_corrected"):
+            known = self._hidden("_corrected", _CORRECTED).select("as_sent", F.col("amounts").alias("inherited"))
+            rows, position = rows.withColumn("as_sent", _as_sent()), F.spark_partition_id()
+            rows = counted_look_up(rows, known, "as_sent", "left", at_most=known.count(), position=position)
+            rows = corrections.with_amounts(rows, F.col("inherited")).select(_STORED.names)
+        count = self.table.append(rows)
+        _mark(self.table.folder, [base.followed_by("APPEND", datetime.now(UTC), count)])
+        return count
 
-    def _with_new_amount(self, traced: DataFrame, updates: Collection[str], how: str) -> DataFrame:
-        """Join in the ``new_amount`` that some updates leave each claim with, and the version it was ``updated_in``."""
-        per_claim = self.scan(updates, schemas.CORRECTION).groupBy("claim_id")
-        amounts = per_claim.agg(
-            F.max("written_in").alias("updated_in"),
-            F.max_by("billed_amount", F.struct("written_in", "corrected_at", "correction_id")).alias("new_amount"),
+    def correct(self, requests: DataFrame, times: Sequence[datetime]) -> list[Version]:
+        """Commit a version for each ``batch`` of the requests, numbered from 0, which takes effect at its time."""
+        versions = [self.latest()]
+        numbered = requests.withColumn("version", F.col("batch") + versions[0].version_no + 1).to(_APPLIED)
+        sizes = dict(requests.groupBy("batch").count().collect())
+        for batch, moment in enumerate(times):
+            versions.append(versions[-1].followed_by("UPDATE", moment, corrections=sizes.get(batch, 0)))
+        return self._rewrite(corrections.corrected(self.table.read_traced(), numbered), versions[1:], numbered)
+
+    def restore(self, version: int) -> Version:
+        """Undo all corrections since ``version`` by a new version, unless the newest has done just that.
+
+        Rows that have landed since then stay, and so do all versions in between.
+        """
+        self._require(version)
+        base = self.latest()
+        if base.restored_version == version:
+            return base
+        new = base.followed_by("RESTORE", datetime.now(UTC), restored_version=version)
+        rows = corrections.restored(self.table.read(), version, new.version_no)
+        return self._rewrite(rows, [new], no_rows(self.spark, _APPLIED))[0]
+
+    def _rewrite(self, rows: DataFrame, versions: list[Version], requests: DataFrame) -> list[Version]:
+        """Store the dates in which ``rows`` have amounts of the new ``versions``, together with their markers."""
+        base, whole = versions[0].version_no - 1, not self.table.partition_by
+        is_touched, date = F.array_max("amounts.version") > base, F.col("submitted_date")
+        if not whole:
+            dates = [day for (day,) in rows.where(is_touched).select(date).distinct().collect()]
+            rows = rows.where(date.isin(dates) | (date.isNull() & F.lit(None in dates)))
+        staged = self.table.stage(rows.select(_STORED.names))
+        touched = self.spark.read.schema(_STORED).parquet(staged.folder.path).where(is_touched)
+
+        known = self._hidden("_corrected", _CORRECTED).union(touched.select(_as_sent(), "claim_id", "amounts"))
+        longest = known.groupBy("as_sent", "claim_id").agg(F.max_by("amounts", F.size("amounts")).alias("amounts"))
+        effects, *_ = side_by_side(
+            self.spark,
+            corrections.version_effects(touched, base).collect,
+            lambda: longest.write.parquet(f"{staged.folder.path}/_corrected/rows"),
+            lambda: self.applied_requests().union(requests).write.parquet(f"{staged.folder.path}/_requests/rows"),
         )
-        requests = self.count_changes(updates)
-        return counted_look_up(traced, amounts, "claim_id", how, at_most=requests, position=F.col("row_index"))
+        counts = {number: {"rows_matched": matched, "rows_changed": changed} for number, matched, changed in effects}
+        versions = [replace(version, **counts.get(version.version_no, {})) for version in versions]
+        _mark(staged.folder, self.versions() + versions if whole else versions)
+        self.table.publish(staged, whole)
+        return versions
+
+    def _hidden(self, name: str, schema: StructType) -> DataFrame:
+        if folder := self.table.entries(name).get(name):
+            return self.spark.read.schema(schema).parquet(f"{folder.path}/{name}/rows")
+        return no_rows(self.spark, schema)
+
+    def _require(self, *versions: int) -> None:
+        if missing := set(versions) - set(range(self.latest().version_no + 1)):
+            raise LookupError(f"{self.path} has no version {min(missing)}")
+
+
+def _new_rows(rows: DataFrame, version: int) -> DataFrame:
+    added = F.lit(version).cast(schemas.COUNT).alias("added_in")
+    return rows.select("*", added, F.lit(None).cast(corrections.AMOUNTS).alias("amounts"))
+
+
+def _as_sent() -> Column:
+    """A digest of the row as its sender wrote it."""
+    amount = F.when(F.col("amounts").isNull(), F.col("billed_amount")).otherwise(F.get("amounts", 0)["amount"])
+    fields = F.struct(*schemas.CLAIM.names).withField("billed_amount", amount)
+    return F.md5(F.to_json(fields)).alias("as_sent")
+
+
+def _mark(folder: Folder, versions: Iterable[Version]) -> None:
+    for version in versions:
+        folder.create_text(f"{_MARKER}{version.version_no:010d}.json", json.dumps(asdict(version)))
+
+
+def _read_marker(name: str, folder: Folder) -> Version:
+    return Version(**json.loads(folder.read_text(name)))

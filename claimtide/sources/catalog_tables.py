@@ -1,6 +1,8 @@
 """Tables of the session's catalog, in whatever format it keeps them. Their addresses start with ``catalog:``."""
 
-from pyspark.sql import DataFrame
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,6 +14,23 @@ def catalog_name(address: str) -> str | None:
     return address.removeprefix(_SCHEME) if address.startswith(_SCHEME) else None
 
 
+def database_location(spark: SparkSession, name: str) -> str:
+    """The folder of a database, which is created if it is missing."""
+    spark.sql("create database if not exists identifier(?)", [name])
+    return unquote(spark.catalog.getDatabase(name).locationUri)
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder that the Parquet table ``database.table`` has, or will have once it is created."""
+    if not spark.catalog.tableExists(name):
+        database, _, table = name.rpartition(".")
+        return f"{database_location(spark, database)}/{table}"
+    described = {row.col_name: row.data_type for row in spark.sql("describe extended identifier(?)", [name]).collect()}
+    if described.get("Provider", "").lower() != "parquet":
+        raise ValueError(f"Jobs keep Parquet tables, and {name} isn't one.")
+    return described["Location"]
+
+
 def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
     """A table's rows with just the declared columns and types. Times without a zone mean UTC."""
     as_utc = {

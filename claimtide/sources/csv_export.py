@@ -14,32 +14,28 @@ _FORMAT = DIALECT | {"header": "true", "timeZone": "UTC", "timestampFormat": "yy
 class CsvExport(Table):
     """Daily billing as gzip CSV files, each with a header, written in parallel by the executors.
 
-    An export is published like a table version, so the one before stays current until the new one is whole.
+    The folder holds the newest export and nothing else. The one before stays there until the new one is whole.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, schemas.DAILY_BILLING)
 
-    def locations(self, version: int | None = None) -> list[str]:
-        """The folders that hold an export's files, by default the newest export's."""
-        return [f"{self.path}/{folder}" for folder in self.commit_at(version).folders]
+    def read(self) -> DataFrame:
+        """The exported rows. CSV can't tell an empty id from a null one, so both come back null."""
+        return self.read_for_serving().select(self.schema.names)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """An export's rows. CSV can't tell an empty id from a null one, so both come back null."""
-        return self.read_for_serving(version).select(self.schema.names)
-
-    def read_for_serving(self, version: int | None = None) -> DataFrame:
-        """An export's rows with their file and export time. A damaged record fails the read."""
-        commit = self.commit_at(version)
-        if not commit.folders:
+    def read_for_serving(self) -> DataFrame:
+        """The exported rows with their file and its time. A damaged record fails the read."""
+        if not self.exists():
             return no_rows(self.spark, schemas.SERVING)
+        self.create()
         reader = self.spark.read.schema(self.schema).options(**_FORMAT, multiLine=True, mode="FAILFAST")
-        return reader.option("lineSep", "\n").csv(self.locations(commit.version)).select(
+        return reader.option("lineSep", "\n").csv(self.path).select(
             *self.schema.names,
             F.col("_metadata.file_name").alias("file_name"),
             F.lit(None).cast(schemas.COUNT).alias("line_no"),
-            F.lit(commit.written_at).cast(schemas.TIME).alias("exported_at"),
+            F.col("_metadata.file_modification_time").alias("exported_at"),
         )
 
-    def _write(self, rows: DataFrame, path: str, partition_by: str | None) -> None:
+    def _write(self, rows: DataFrame, path: str) -> None:
         rows.write.options(**_FORMAT).csv(path, compression="gzip", lineSep="\n")

@@ -92,7 +92,7 @@ class Dataset:
         if self._database:
             return None
         lake = Lake(self.spark, self.folder)
-        return lake if lake.bronze.exists() else None
+        return lake if lake.bronze.table.exists() else None
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
         if self._database:

@@ -1,31 +1,96 @@
-"""Where each table of a deployment lives."""
+"""Where each table of a deployment lives: in folders under one root, or under names in the session's catalog."""
 
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from claimtide import schemas
 from claimtide.operators.gold import DAY_KEY
-from claimtide.operators.increments import DAILY_STATE, SILVER_STATE
+from claimtide.operators.increments import DAILY_STATE, SILVER_STATE, STATE_PRECEDENCE
 from claimtide.runtime.scratch import new_workspace
 from claimtide.sources.bronze_table import BronzeTable
+from claimtide.sources.catalog_tables import catalog_name, database_location, table_location
 from claimtide.sources.csv_export import CsvExport
-from claimtide.sources.keyed_table import KeyedTable
+from claimtide.sources.merged_table import MergedTable
 from claimtide.sources.tables import Table
 
+BRONZE = "claims_submitted"
+
+
+class _Stored:
+    """Declares a plain table of the lake."""
+
+    def __init__(self, name: str, schema: StructType, partition_by: str | None = None):
+        self.name, self._partition_by = name, partition_by
+        self._schema = schemas.columns(schema, load_id=schemas.TEXT) if partition_by == "load_id" else schema
+
+    def __set_name__(self, owner: type, attribute: str) -> None:
+        self._attribute = attribute
+
+    def __get__(self, lake: "Lake", owner: type) -> Table:
+        path, name = lake.location(self.name), lake.catalog_name(self.name)
+        return vars(lake).setdefault(self._attribute, Table(lake.spark, path, self._schema, self._partition_by, name))
+
 
 class Lake:
-    """The tables under one root folder. A table is empty until a job first commits to it."""
+    """The tables at an address, which is a folder or ``catalog:<database>``. A table is empty until a job writes it.
+
+    In the catalog, ``names`` may give any table or view another name, in any database, in place of its usual one.
+    Missing databases are created. Exports, checkpoints and the merged tables lie in the folder of the first.
+    """
+
+    # A copy of bronze in provider order.
+    clustered = _Stored("claims_by_provider", schemas.BRONZE)
+
+    providers = _Stored("dim_providers", schemas.PROVIDER)
+    daily = _Stored("provider_daily_billing", schemas.DAILY_BILLING)
+    alert_history = _Stored("spike_alert_history", schemas.ALERT_HISTORY)
+
+    # The serving tables of appending, upserting and day-replacing loads, and a row per load of an export file.
+    serving = _Stored("served_daily_billing", schemas.SERVING, "load_id")
+    serving_upserted = _Stored("upserted_daily_billing", schemas.SERVING_BY_DAY, "claim_date")
+    serving_by_day = _Stored("replaced_daily_billing", schemas.SERVING_BY_DAY, "claim_date")
+    load_log = _Stored("load_log", schemas.LOAD_LOG, "load_id")
+
+    mart = _Stored("fraud_signal_mart", schemas.MART)
+    series = _Stored("dashboard_provider_series", schemas.SERIES_POINT)
+    spikes = _Stored("dashboard_flagged_spikes", schemas.SPIKE_POINT)
+
+    # The quarantines: rows that don't reach silver, claims without a time, and export lines that don't fit.
+    rejected_claims = _Stored("rejected_claims", schemas.REJECTED_CLAIM)
+    undated_claims = _Stored("undated_claims", schemas.SILVER)
+    rejected_lines = _Stored("rejected_lines", schemas.REJECTED_LINE, "load_id")
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
+    price_alerts = _Stored("price_alerts", schemas.PRICE_ALERT)
+    repeat_alerts = _Stored("repeat_billing_alerts", schemas.REPEAT_ALERT)
+    stream_hours = _Stored("stream_hours", schemas.STREAM_HOUR)
+
+    def __init__(self, spark: SparkSession, address: str, names: Mapping[str, str] | None = None):
+        self.spark, self.database, self._names = spark, catalog_name(address), dict(names or {})
+        if self._names and not self.database:
+            raise ValueError("Only the tables of a lake in the catalog have names.")
+        self.root = database_location(spark, self.database) if self.database else address.rstrip("/")
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> "Lake":
-        """An empty lake in the session's shared folder."""
+        """An empty lake in the session's shared folder, until the application ends."""
         return cls(spark, new_workspace(spark))
 
+    @classmethod
+    @contextmanager
+    def fresh_in_catalog(cls, spark: SparkSession) -> Iterator["Lake"]:
+        """An empty lake in a new database of its own, for the length of the block."""
+        database = f"claimtide_{uuid.uuid4().hex}"
+        spark.sql(f"create database {database} location ?", [new_workspace(spark)])
+        try:
+            yield cls(spark, f"catalog:{database}")
+        finally:
+            spark.sql(f"drop database {database} cascade")
+
     def path(self, name: str) -> str:
         """A location under the root."""
         return f"{self.root}/{name}"
@@ -34,120 +99,50 @@ class Lake:
         """Where the stream of that name keeps its position."""
         return self.path(f"checkpoints/{stream}")
 
+    def catalog_name(self, usual: str) -> str | None:
+        """The full name of the table or view with that usual name; ``None`` outside the catalog."""
+        name = self._names.get(usual, usual)
+        return self.database and (name if "." in name else f"{self.database}.{name}")
+
+    def location(self, usual: str) -> str:
+        """The folder of the table with that usual name."""
+        return table_location(self.spark, self.catalog_name(usual)) if self.database else self.path(usual)
+
     def tables(self) -> dict[str, Table]:
-        """The tables that jobs maintain, by the names under which SQL reads them."""
-        return {
-            "claims_submitted": self.bronze,
-            "merged_silver_claims": self.merged_silver,
-            "dim_providers": self.providers,
-            "provider_daily_billing": self.daily,
-            "merged_daily_billing": self.merged_daily,
-            "exported_daily_billing": self.export,
-            "served_daily_billing": self.serving,
-            "upserted_daily_billing": self.serving_upserted,
-            "replaced_daily_billing": self.serving_by_day,
-            "load_log": self.load_log,
-            "fraud_signal_mart": self.mart,
-            "dashboard_provider_series": self.series,
-            "dashboard_flagged_spikes": self.spikes,
-            "rejected_claims": self.rejected_claims,
-            "undated_claims": self.undated_claims,
-            "rejected_lines": self.rejected_lines,
-            "price_alerts": self.price_alerts,
-            "stream_hours": self.stream_hours,
-        }
+        """The plain tables by their usual names."""
+        return {own.name: getattr(self, attribute) for attribute, own in vars(Lake).items() if isinstance(own, _Stored)}
 
     @cached_property
     def bronze(self) -> BronzeTable:
         """Raw claims from files and from the topic."""
-        return BronzeTable(self.spark, self.path("bronze/claims"))
-
-    @cached_property
-    def walkthrough(self) -> BronzeTable:
-        """The table that the correction walkthrough overwrites, so that it never touches the real bronze."""
-        return BronzeTable(self.spark, self.path("bronze/walkthrough"), partitioned=False)
-
-    @cached_property
-    def merged_silver(self) -> KeyedTable:
-        """Silver as the incremental jobs keep it."""
-        return KeyedTable(self.spark, self.path("silver/claims"), SILVER_STATE, ["claim_id"])
+        return BronzeTable(self.spark, self.location(BRONZE), self.catalog_name(BRONZE))
 
     @cached_property
-    def providers(self) -> Table:
-        """The provider dimension."""
-        return Table(self.spark, self.path("gold/dim_providers"), schemas.PROVIDER)
+    def streamed(self) -> Table:
+        """What the stream's file sink has landed, on its way to bronze."""
+        return Table(self.spark, self.path("streamed_claims"), schemas.BRONZE, "submitted_date")
 
     @cached_property
-    def daily(self) -> Table:
-        """Daily billing as the full rebuild writes it."""
-        return Table(self.spark, self.path("gold/provider_daily_billing"), schemas.DAILY_BILLING)
-
-    @cached_property
-    def merged_daily(self) -> KeyedTable:
-        """Daily billing as the incremental jobs keep it."""
-        return KeyedTable(self.spark, self.path("gold/merged_daily_billing"), DAILY_STATE, DAY_KEY)
+    def walkthrough(self) -> BronzeTable:
+        """The table that the correction walkthrough overwrites, so that it never touches the real bronze."""
+        return BronzeTable(self.spark, self.path("walkthrough"), partitioned=False)
 
     @cached_property
     def export(self) -> CsvExport:
         """Daily billing as CSV files."""
-        return CsvExport(self.spark, self.path("exports/provider_daily_billing"))
-
-    @cached_property
-    def serving(self) -> Table:
-        """The serving table of appending and full loads."""
-        return Table(self.spark, self.path("serving/daily_billing"), schemas.SERVING)
-
-    @cached_property
-    def serving_upserted(self) -> KeyedTable:
-        """The serving table of upserting loads."""
-        return KeyedTable(self.spark, self.path("serving/upserted_billing"), schemas.SERVING_BY_DAY, DAY_KEY)
-
-    @cached_property
-    def serving_by_day(self) -> Table:
-        """The serving table of day-replacing loads."""
-        return Table(self.spark, self.path("serving/billing_by_day"), schemas.SERVING_BY_DAY, "claim_date")
-
-    @cached_property
-    def load_log(self) -> Table:
-        """One row per load of an export file."""
-        return Table(self.spark, self.path("serving/load_log"), schemas.LOAD_LOG)
-
-    @cached_property
-    def mart(self) -> Table:
-        """The fraud mart."""
-        return Table(self.spark, self.path("serving/fraud_signals"), schemas.MART)
-
-    @cached_property
-    def series(self) -> Table:
-        """The data of the dashboard's first chart."""
-        return Table(self.spark, self.path("dashboard/provider_series"), schemas.SERIES_POINT)
-
-    @cached_property
-    def spikes(self) -> Table:
-        """The data of the dashboard's second chart."""
-        return Table(self.spark, self.path("dashboard/flagged_spikes"), schemas.SPIKE_POINT)
-
-    @cached_property
-    def rejected_claims(self) -> Table:
-        """Bronze rows that don't reach silver."""
-        return Table(self.spark, self.path("quarantine/rejected_claims"), schemas.REJECTED_CLAIM)
-
-    @cached_property
-    def undated_claims(self) -> Table:
-        """Silver claims that the daily run leaves out for lack of a time."""
-        return Table(self.spark, self.path("quarantine/undated_claims"), schemas.SILVER)
+        return CsvExport(self.spark, self.path("export"))
 
     @cached_property
-    def rejected_lines(self) -> Table:
-        """Export lines that don't fit the serving table."""
-        return Table(self.spark, self.path("quarantine/rejected_lines"), schemas.REJECTED_LINE)
+    def merged_silver(self) -> MergedTable:
+        """Silver as merges and the stream keep it."""
+        return MergedTable(self.spark, self.path("merged_silver_claims"), SILVER_STATE, ["claim_id"], STATE_PRECEDENCE)
 
     @cached_property
-    def price_alerts(self) -> Table:
-        """Streamed claims above their procedure's highest price."""
-        return Table(self.spark, self.path("watch/price_alerts"), schemas.PRICE_ALERT)
+    def merged_daily(self) -> MergedTable:
+        """Daily billing as it follows the merged silver table."""
+        return MergedTable(self.spark, self.path("merged_daily_billing"), DAILY_STATE, DAY_KEY)
 
     @cached_property
-    def stream_hours(self) -> Table:
-        """Hourly volume and quality of the claim stream."""
-        return Table(self.spark, self.path("watch/stream_hours"), schemas.STREAM_HOUR)
+    def streamed_daily(self) -> MergedTable:
+        """Daily billing as the stream keeps it, from its messages alone."""
+        return MergedTable(self.spark, self.path("streamed_daily_billing"), DAILY_STATE, DAY_KEY)

@@ -1,61 +1,40 @@
-"""How jobs publish Parquet output: Spark writes a new folder, and then a commit record names it.
+"""Tables as plain Parquet folders, which any Spark job can open by path and, if they have one, by name.
 
-::
-
-    <table>/commits/0000000003.json                  the folders that make up version 3
-    <table>/data/write=<id>/[<column>=<value>/]      rows
-    <table>/changes/write=<id>/                      updates that readers lay over the rows
-
-Readers only open folders that a record names. So they see a write whole or not at all, a job that stops midway
-leaves the table as it was, and earlier versions stay readable. Nothing is ever deleted.
+Appends are Spark's own. A replacement is written beside the table and renamed into place once it is whole, so a failed
+job leaves the table as it was, and a job may read the table that it replaces. What was replaced is kept in
+``_<table>/replaced`` beside the table; nothing is deleted. A table takes one writing job at a time.
 """
 
-import threading
 import uuid
-from collections import defaultdict
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimtide import schemas
-from claimtide.runtime.folders import Folder, load_folders
+from claimtide.runtime.folders import Folder
 from claimtide.runtime.literals import no_rows
-from claimtide.sources.commits import (
-    CHANGES,
-    DATA,
-    NO_VERSION,
-    Commit,
-    CommitRecords,
-    area_of,
-    partition_of,
-    version_of,
-)
+from claimtide.runtime.parallel import side_by_side
 
 _FILE = schemas.columns(data_file=schemas.TEXT, size_bytes=schemas.COUNT)
-_ROW_ORIGIN = schemas.columns(schemas.columns(written_in=schemas.COUNT), _FILE, row_index=schemas.COUNT)
 
-_COMMITTING = threading.Lock()
+# Where a finished replacement waits during the renames: for the whole folder, or for some of its entries.
+_NEXT_TABLE, _NEXT_ENTRIES = "next-table", "next-entries"
 
 
 class SchemaMismatch(ValueError):
     """Rows were offered to a table whose columns or types they don't have."""
 
 
-class ConcurrentCommit(RuntimeError):
-    """Another job changed what this commit was based on. The table is intact; run the job again."""
-
-
 @dataclass(frozen=True)
 class Staged:
-    """Folders that are written but not yet part of the table."""
+    """Rows that are written but not yet part of the table."""
 
-    based_on: int
-    folders: list[str]
+    folder: Folder
     row_count: int
 
 
@@ -69,131 +48,91 @@ def row_place() -> list[Column]:
 
 
 class Table:
-    """A stored table with a fixed schema, optionally partitioned by one column."""
+    """A table with a fixed schema, optionally partitioned by one column and known to the catalog by ``name``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None):
-        self.spark = spark
-        self.schema = schema
-        self.partition_by = partition_by
-        self.commits = CommitRecords(spark, f"{path}/commits")
-        self._root = Folder(spark, path)
-        self.path = self._root.path
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_by: str | None = None,
+        name: str | None = None,
+    ):
+        self.spark, self.schema, self.partition_by, self.name = spark, schema, partition_by, name
+        self.folder = Folder(spark, path)
+        self.path = self.folder.path
+        parent, _, own = self.path.rpartition("/")
+        self._beside = Folder(spark, f"{parent}/_{own}")
 
     # Reading.
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of a version, by default the newest."""
-        return self.read_traced(version).select(self.schema.names)
-
-    def read_traced(self, version: int | None = None, folders: Collection[str] | None = None) -> DataFrame:
-        """Like :meth:`read`, optionally for some folders only, with the columns that :meth:`scan` adds."""
-        return self.scan(self.commit_at(version).folders_in(DATA) if folders is None else folders)
-
-    def scan(self, folders: Collection[str], schema: StructType | None = None) -> DataFrame:
-        """The rows stored in some folders, each with its :func:`row_place` and the version it was ``written_in``."""
-        schema = schema or self.schema
-        if not folders:
-            return no_rows(self.spark, schemas.columns(schema, _ROW_ORIGIN))
-        # One scan can't mix partitioned and unpartitioned folders, which a table has after clustering.
-        layouts = defaultdict(list)
-        for folder in folders:
-            layouts[area_of(folder), partition_of(folder) is None].append(f"{self.path}/{folder}")
-        written_in = F.substring_index("write", "-", 1).cast("long").alias("written_in")
-        reader = self.spark.read.format("parquet").schema(schemas.columns(schema, write=schemas.TEXT))
-        scans = []
-        for (area, _), paths in layouts.items():
-            stored = load_folders(self.spark, reader.option("basePath", f"{self.path}/{area}"), paths)
-            scans.append(stored.select(*schema.names, written_in, *row_place()))
-        return reduce(DataFrame.unionByName, scans)
-
-    def files(self, folders: Collection[str] | None = None) -> DataFrame:
-        """Path and size of the data files in some folders, by default the newest version's, from the listing alone."""
-        folders = self.latest().folders_in(DATA) if folders is None else folders
-        if not folders:
+    def exists(self) -> bool:
+        """Whether the table was ever created or written."""
+        return self.folder.exists() or self._beside.holds(_NEXT_TABLE)
+
+    def read(self) -> DataFrame:
+        """The current rows. A table that doesn't exist yet has none."""
+        return self.read_traced().select(self.schema.names)
+
+    def read_traced(self) -> DataFrame:
+        """Like :meth:`read`, with each row's :func:`row_place`. A replacement stopped while renaming counts too."""
+        if self._beside.holds(_NEXT_TABLE):
+            return self._scan(self._beside / _NEXT_TABLE)
+        if waiting := (self._beside / _NEXT_ENTRIES).names(f"{self.partition_by}="):
+            untouched = ~F.element_at(F.split("data_file", "/"), -2).isin(waiting)
+            return self._scan(self.folder).where(untouched).union(self._scan(self._beside / _NEXT_ENTRIES))
+        if self.name and self.spark.catalog.tableExists(self.name):
+            return self.spark.table(self.name).select(*self.schema.names, *row_place())
+        return self._scan(self.folder)
+
+    def files(self) -> DataFrame:
+        """Path and size of the data files, from the listing alone."""
+        if not self.folder.exists():
             return no_rows(self.spark, _FILE)
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        listing = load_folders(self.spark, self.spark.read.format("binaryFile"), paths)
+        listing = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
         return listing.select("_metadata.file_path", "length").toDF(*_FILE.names)
 
-    # Versions.
-
-    def exists(self) -> bool:
-        """Whether anything was ever committed."""
-        return self.commits.newest_version() != NO_VERSION
-
-    def has_reached(self, progress: Mapping[str, int] | None) -> bool:
-        """Whether the work that ``progress`` marks is already committed. Unmarked work never is."""
-        if not progress:
-            return False
-        done = self.latest().progress
-        return all(writer in done and done[writer] >= mark for writer, mark in progress.items())
-
-    def latest(self) -> Commit:
-        """The newest commit."""
-        return self.commit_at(None)
-
-    def commit_at(self, version: int | None) -> Commit:
-        """The commit that made a version; the newest for ``None``."""
-        commit = self.commits.get(self.commits.newest_version() if version is None else version)
-        if commit.schema not in (None, self.schema.simpleString()):
-            raise SchemaMismatch(f"{self.path} holds {commit.schema}, not {self.schema.simpleString()}")
-        return commit
-
-    def version_at(self, moment: datetime) -> int:
-        """The greatest version in effect at ``moment`` (UTC unless it has a zone), or else version 0."""
-        moment = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
-        in_effect = self.commits.history().where(F.coalesce("effective_at", "written_at") <= F.lit(moment))
-        return in_effect.agg(F.max("version")).first()[0] or 0
-
-    def require_descent(self, earlier: int, later: int) -> None:
-        """Raise ``ValueError`` unless one version leads to the other without an overwrite between them."""
-        if not self.commit_at(later).last_overwrite <= earlier <= later:
-            raise ValueError(f"Version {later} of {self.path} doesn't follow from version {earlier}")
-
-    def count_changes(self, folders: Collection[str]) -> int:
-        """At most how many rows some committed change folders hold, from two commit records."""
-        if not folders:
-            return 0
-        first, last = min(map(version_of, folders)), max(map(version_of, folders))
-        return self.commit_at(last).changes_so_far - self.commit_at(first - 1).changes_so_far
-
-    def unused_folders(self, keep_versions: int) -> list[str]:
-        """The written folders that none of the newest ``keep_versions`` versions needs, as full paths.
-
-        The table never deletes; this is the list to hand to the storage's own retention. It leaves out what was
-        written for those versions or later ones, which may belong to a job that is still running.
-        """
-        newest = self.latest().version
-        oldest = max(newest - keep_versions + 1, 0)
-        needed = {folder for version in range(oldest, newest + 1) for folder in self.commit_at(version).folders}
-        areas = [area for area in (DATA, CHANGES) if self._root.holds(area)]
-        writes = {f"{area}/{name}" for area in areas for name in self._root.names(area)}
-        unused = writes.difference("/".join(folder.split("/")[:2]) for folder in needed)
-        return sorted(f"{self.path}/{folder}" for folder in unused if version_of(folder) < oldest)
+    def entries(self, prefix: str) -> dict[str, Folder]:
+        """The sorted names in the table's folder that start with ``prefix``, each with the folder that holds it now."""
+        whole = self._beside.holds(_NEXT_TABLE)
+        folders = [self._beside / _NEXT_TABLE] if whole else [self.folder, self._beside / _NEXT_ENTRIES]
+        found = {name: folder for folder in folders for name in folder.names(prefix)}
+        return {name: found[name] for name in sorted(found)}
 
     # Writing.
 
-    def append(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> int:
-        """Add rows and return their number. Does nothing if the table has already reached ``progress``."""
-        if self.has_reached(progress):
-            return 0
-        staged = self.stage_arranged(rows)
-        self.commit("APPEND", staged, progress=progress)
-        return staged.row_count
-
-    def overwrite(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> int:
+    def create(self) -> None:
+        """Make the folder, and enter a named table in the catalog, unless they are there."""
+        self.finish_replacing()
+        self.folder.create()
+        if self.name and not self.spark.catalog.tableExists(self.name):
+            partitioning = f"partitioned by ({self.partition_by})" if self.partition_by else ""
+            columns = f"({self.schema.toDDL()}) using parquet {partitioning}"
+            self.spark.sql(f"create table identifier(?) {columns} location ?", [self.name, self.path])
+            self._tell_catalog()
+
+    def append(self, rows: DataFrame) -> int:
+        """Add rows and return their number."""
+        self.require_schema(rows)
+        self.create()
+        if self.name:
+            stored = self.spark.table(self.name)
+            self.require_schema(stored)
+            counted, written = _counted(self._arranged(rows).select(stored.columns))
+            counted.write.insertInto(self.name)
+        else:
+            self._require_stored_schema()
+            counted, written = _counted(self._arranged(rows).select(self.schema.names))
+            counted.write.parquet(self.path, "append", self.partition_by)
+        return written.get["rows"]
+
+    def overwrite(self, rows: DataFrame) -> int:
         """Replace all rows and return the new number."""
-        staged = self.stage_arranged(rows)
-        self.commit("WRITE", staged, replaces=self.latest().folders, progress=progress)
-        return staged.row_count
+        return self.publish(self.stage(self._arranged(rows)), whole=True)
 
     def replace_partitions(self, rows: DataFrame) -> int:
         """Replace the partitions that occur in ``rows``, leave the others, and return the rows written."""
-        staged = self.stage_arranged(rows)
-        covered = {partition_of(folder) for folder in staged.folders}
-        outdated = [folder for folder in self.latest().folders if partition_of(folder) in covered]
-        self.commit("REPLACE", staged, replaces=outdated)
-        return staged.row_count
+        return self.publish(self.stage(self._arranged(rows)), whole=False)
 
     def require_schema(self, rows: DataFrame) -> None:
         """Raise :class:`SchemaMismatch` unless ``rows`` has exactly the table's columns and types."""
@@ -202,74 +141,76 @@ class Table:
             differing = sorted(set(rows.dtypes) ^ set(expected))
             raise SchemaMismatch(f"Rows don't fit {self.path}; these columns differ: {differing}")
 
-    def stage(self, rows: DataFrame, partition_by: str | None = None, based_on: int | None = None) -> Staged:
-        """Write rows to a new data folder, spread over tasks as they are.
-
-        ``based_on`` is the version that the rows were read from, if they come from the table itself.
-        """
-        self.require_schema(rows)
-        return self._stage(DATA, rows.select(self.schema.names), partition_by, based_on)
-
-    def stage_arranged(self, rows: DataFrame) -> Staged:
-        """Write rows to a new data folder in the table's own partitioning.
-
-        Rebalancing gathers a small partition into one file and splits a hot one over several tasks.
-        """
+    def stage(self, rows: DataFrame) -> Staged:
+        """Write rows to a new folder beside the table, spread over tasks as they are."""
         self.require_schema(rows)
-        return self.stage(rows.hint("rebalance", self.partition_by) if self.partition_by else rows, self.partition_by)
-
-    def stage_changes(self, changes: DataFrame, based_on: int | None = None) -> Staged:
-        """Write updates, worked out against the version ``based_on``, to a new change folder."""
-        return self._stage(CHANGES, changes, None, based_on)
+        folder = self._beside / f"staged-{uuid.uuid4().hex}"
+        counted, written = _counted(rows.select(self.schema.names))
+        self._write(counted, folder.path)
+        return Staged(folder, written.get["rows"])
+
+    def publish(self, staged: Staged, whole: bool) -> int:
+        """Put a staged folder in place of the ``whole`` table, or its entries in place of those with their names."""
+        self.finish_replacing()
+        staged.folder.move_to(self._beside / (_NEXT_TABLE if whole else _NEXT_ENTRIES))
+        self.create()
+        return staged.row_count
 
-    def commit(
-        self,
-        operation: str,
-        staged: Staged,
-        *,
-        replaces: Collection[str] = (),
-        progress: Mapping[str, int] | None = None,
-        effective_at: datetime | None = None,
-        metrics: Mapping[str, int] | None = None,
-    ) -> Commit:
-        """Publish staged folders as the next version, in place of the folders in ``replaces``.
-
-        Appends and rewrites of different folders may overlap in time. Changes may not overlap with anything, since
-        they were worked out against one version.
-        """
-        replaced = set(replaces)
-        with _COMMITTING:
-            base = self.latest()
-            has_changes = any(area_of(folder) == CHANGES for folder in staged.folders)
-            if (has_changes and base.version != staged.based_on) or not replaced.issubset(base.folders):
-                raise ConcurrentCommit(f"{self.path} changed during {operation}")
-            commit = Commit(
-                version=base.version + 1,
-                operation=operation,
-                written_at=datetime.now(UTC).isoformat(),
-                effective_at=effective_at.isoformat() if effective_at else None,
-                schema=self.schema.simpleString(),
-                folders=[folder for folder in base.folders if folder not in replaced] + staged.folders,
-                progress={**base.progress, **(progress or {})},
-                metrics={"rows_written": staged.row_count, **(metrics or {})},
-                changes_so_far=base.changes_so_far + (staged.row_count if has_changes else 0),
-                last_overwrite=base.version + 1 if operation == "WRITE" else base.last_overwrite,
-            )
-            try:
-                self.commits.add(commit)
-            except FileExistsError as taken:
-                raise ConcurrentCommit(f"{self.path} changed during {operation}") from taken
-        return commit
-
-    def _stage(self, area: str, rows: DataFrame, partition_by: str | None, based_on: int | None) -> Staged:
-        based_on = self.latest().version if based_on is None else based_on
-        folder = f"{area}/write={based_on + 1:010d}-{uuid.uuid4().hex[:12]}"
-        written = Observation()
-        self._write(rows.observe(written, F.count("*").alias("rows")), f"{self.path}/{folder}", partition_by)
-        row_count = written.get["rows"]
-        if partition_by:
-            return Staged(based_on, [f"{folder}/{name}" for name in self._root.names(folder)], row_count)
-        return Staged(based_on, [folder] if row_count else [], row_count)
-
-    def _write(self, rows: DataFrame, path: str, partition_by: str | None) -> None:
-        rows.write.parquet(path, partitionBy=partition_by)
+    def finish_replacing(self) -> None:
+        """Do the renames that a published replacement still needs, as after a stop. Every write begins with this."""
+        whole, entries = self._beside / _NEXT_TABLE, self._beside / _NEXT_ENTRIES
+        if not whole.exists() and not entries.exists():
+            return
+        kept = self._beside / f"replaced/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+
+        def replace(old: Folder, new: Folder, name: str) -> None:
+            if old.exists():
+                old.move_to(kept / name)
+            new.move_to(old)
+
+        if whole.exists():
+            replace(self.folder, whole, "table")
+        else:
+            for name in entries.names():
+                replace(self.folder / name, entries / name, name)
+            entries.move_to(kept / "_done")
+        self._tell_catalog()
+
+    def _tell_catalog(self) -> None:
+        if self.name and self.spark.catalog.tableExists(self.name):
+            if self.partition_by:
+                self.spark.sql("repair table identifier(?) sync partitions", [self.name])
+            self.spark.catalog.refreshTable(self.name)
+
+    def _require_stored_schema(self) -> None:
+        column = self.partition_by
+        in_path = [F.lit(None).cast(self.schema[column].dataType).alias(column)] if column else []
+        for name in self.folder.names(f"{column}=" if column else "part-")[:1]:
+            self.require_schema(self.spark.read.parquet((self.folder / name).path).select("*", *in_path))
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gathers a small partition into one file and splits a hot one over several tasks."""
+        return rows.hint("rebalance", self.partition_by) if self.partition_by in rows.columns else rows
+
+    def _scan(self, folder: Folder) -> DataFrame:
+        if not folder.exists():
+            return no_rows(self.spark, schemas.columns(self.schema, _FILE, row_index=schemas.COUNT))
+        return self.spark.read.schema(self.schema).parquet(folder.path).select(*self.schema.names, *row_place())
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path, partitionBy=self.partition_by)
+
+
+def replace_together(outputs: Mapping[Table, DataFrame], whole: bool = True) -> dict[Table, int]:
+    """Replace several tables, or the partitions that their rows have, in the order given; return the rows written.
+
+    All are written before the first is replaced, so if any write fails, no table changes.
+    """
+    writes = [partial(table.stage, rows) for table, rows in outputs.items()]
+    written = side_by_side(next(iter(outputs)).spark, *writes)
+    return {table: table.publish(staged, whole) for table, staged in zip(outputs, written)}
+
+
+def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
+    written = Observation()
+    return rows.observe(written, F.count("*").alias("rows")), written

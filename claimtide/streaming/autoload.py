@@ -1,25 +1,25 @@
 """Loading export files into the serving table as they arrive."""
 
-from collections.abc import Mapping
+import json
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from claimtide.plans.serving import append_lines
+from claimtide.runtime.folders import Folder
 from claimtide.sources.lake import Lake
 from claimtide.sources.line_files import stream_lines
-from claimtide.streaming.batches import DEFAULT_INTERVAL, start
+from claimtide.streaming.batches import DEFAULT_INTERVAL, for_each_batch
 
 
 def start_autoload(source: str, lake: Lake, checkpoint: str, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
     """Load each CSV file that appears under ``source`` exactly once. Files must be moved there whole.
 
-    The serving table, the quarantine and the load log each record the batch with their own commit, so a stop
-    between the three is repaired by the restart.
+    A load is named after the stream and its batch, so a batch that is handed over again replaces its own rows.
     """
 
-    def load(lines: DataFrame, progress: Mapping[str, int]) -> None:
-        append_lines(lake, lines, force=True, progress=progress)
+    def load(lines: DataFrame, batch_no: int) -> None:
+        stream_id = json.loads(Folder(lake.spark, checkpoint).read_text("metadata"))["id"]
+        append_lines(lake, lines, f"stream-{stream_id}-{batch_no}", force=True)
 
-    tables = [lake.serving, lake.rejected_lines, lake.load_log]
-    return start(stream_lines(lake.spark, source), load, checkpoint, interval, appends_to=tables)
+    return for_each_batch(stream_lines(lake.spark, source), load, checkpoint, interval)

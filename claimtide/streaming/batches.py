@@ -1,17 +1,11 @@
-"""Running a stream whose batches are committed to tables."""
+"""Starting a stream, into Spark's file sink or into a function that takes each batch."""
 
-import json
-import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from claimtide.plans.maintenance import compact
-from claimtide.runtime.folders import Folder
-from claimtide.sources.tables import ConcurrentCommit, Table
-
-log = logging.getLogger(__name__)
+from claimtide.sources.tables import Table
 
 # Long enough for a batch to make files of a useful size, short enough for same-minute alerts.
 DEFAULT_INTERVAL = "30 seconds"
@@ -19,43 +13,27 @@ DEFAULT_INTERVAL = "30 seconds"
 # As an interval: take what is there, then stop.
 UNTIL_DRAINED = None
 
-# Every batch adds files. Compacting this often keeps their number, and the commit records, from growing for ever.
-BATCHES_BETWEEN_COMPACTIONS = 100
 
-BatchHandler = Callable[[DataFrame, Mapping[str, int]], object]
+def append_to(table: Table, stream: DataFrame, checkpoint: str, interval: str | None) -> StreamingQuery:
+    """Append every row of ``stream`` exactly once. The table belongs to this checkpoint; nothing else may write it."""
+    table.require_schema(stream)
+    table.create()
+    if table.partition_by:
+        stream = stream.hint("rebalance", table.partition_by)
+    return _writer(stream, checkpoint, interval).start(table.path, "parquet", partitionBy=table.partition_by)
 
 
-def start(
+def for_each_batch(
     stream: DataFrame,
-    handle: BatchHandler,
+    handle: Callable[[DataFrame, int], object],
     checkpoint: str,
     interval: str | None,
-    *,
-    appends_to: Sequence[Table] = (),
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start a stream that calls ``handle(batch, progress)`` for each batch, and keeps ``appends_to`` compact.
-
-    After a stop, Spark hands over the unfinished batch again. ``progress`` names this checkpoint and the batch; a
-    table that commits it with the rows recognises the repeat. A new checkpoint is a new writer, even at the same
-    path, so a deliberate replay is delivered in full.
-    """
-    position = Folder(stream.sparkSession, checkpoint)
+    """Call ``handle`` with each batch and its number. After a stop it gets the unfinished batch again."""
+    return _writer(stream, checkpoint, interval).outputMode(output_mode).foreachBatch(handle).start()
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        stream_id = json.loads(position.read_text("metadata"))["id"]
-        handle(batch, {f"stream-{stream_id}": batch_id})
-        if (batch_id + 1) % BATCHES_BETWEEN_COMPACTIONS == 0:
-            for table in appends_to:
-                _compact_unless_taken(table)
 
+def _writer(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
     trigger = {"availableNow": True} if interval is UNTIL_DRAINED else {"processingTime": interval}
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(on_batch).trigger(**trigger).start()
-
-
-def _compact_unless_taken(table: Table) -> None:
-    try:
-        compact(table)
-    except ConcurrentCommit:
-        log.warning("Another job rewrote %s first; the stream goes on without compacting it", table.path)
+    return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)

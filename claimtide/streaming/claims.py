@@ -1,48 +1,44 @@
-"""The claim stream into bronze, silver and daily billing.
+"""The claim stream into bronze and silver.
 
-No job here has a watermark. Claims are revised months later and some carry dates far in the future, so any
-lateness limit would lose data. What a later message must be compared with lives in the tables instead.
+No job on this stream has a watermark. Claims are revised months later and some carry dates far in the future, so any
+lateness limit would lose data.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from claimtide.operators.bronze import rows_from_messages
-from claimtide.plans import incremental
+from claimtide.operators.increments import silver_state
 from claimtide.sources.lake import Lake
 from claimtide.sources.tables import Table
-from claimtide.streaming.batches import DEFAULT_INTERVAL, start
+from claimtide.streaming.batches import DEFAULT_INTERVAL, UNTIL_DRAINED, append_to, for_each_batch
 
 
 def start_bronze_ingest(
     messages: DataFrame, table: Table, checkpoint: str, interval: str | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
-    """Append exactly one bronze row per message. Batch jobs may append to the same table."""
-    return start(rows_from_messages(messages), table.append, checkpoint, interval, appends_to=[table])
-
-
-def start_silver_upsert(
-    messages: DataFrame, lake: Lake, checkpoint: str, interval: str | None = DEFAULT_INTERVAL
-) -> StreamingQuery:
-    """Merge each batch into the silver table, along with the corrections that bronze has had since the last."""
+    """Land exactly one bronze row per message in a table of the stream's own."""
+    return append_to(table, rows_from_messages(messages), checkpoint, interval)
 
-    def merge(raw: DataFrame, progress: Mapping[str, int]) -> None:
-        incremental.merge_into_silver(lake, raw, progress)
-        incremental.follow_corrections(lake)
 
-    return start(rows_from_messages(messages), merge, checkpoint, interval)
+def absorb_streamed(lake: Lake) -> None:
+    """Append to bronze what the stream has landed since the last call. A stop can repeat rows, which silver absorbs."""
+    if lake.streamed.exists():
+        landed = lake.spark.readStream.schema(lake.streamed.schema).parquet(lake.streamed.path)
+        checkpoint = lake.checkpoint("absorb")
+        for_each_batch(landed, lambda rows, _: lake.bronze.append(rows), checkpoint, UNTIL_DRAINED).awaitTermination()
 
 
-def start_daily_billing(
+def start_silver_upsert(
     messages: DataFrame, lake: Lake, checkpoint: str, interval: str | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
-    """Keep silver current like :func:`start_silver_upsert`, and restate the provider-days that this changes."""
+    """Merge the newest row of each claim of each batch into the silver table.
+
+    The table's own order decides between that row and the stored one. So a batch reads nothing that is stored, and one
+    that is merged twice changes nothing.
+    """
 
-    def merge(raw: DataFrame, progress: Mapping[str, int]) -> None:
-        incremental.merge_into_silver(lake, raw, progress)
-        incremental.follow_corrections(lake)
-        incremental.refresh_daily(lake)
+    def merge(raw: DataFrame, batch_no: int) -> None:
+        lake.merged_silver.merge(silver_state(raw))
 
-    return start(rows_from_messages(messages), merge, checkpoint, interval)
+    return for_each_batch(rows_from_messages(messages), merge, checkpoint, interval)

@@ -1,7 +1,5 @@
 """Watching the claim stream: overpriced claims as they arrive, and volume and quality by the hour."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,31 +8,18 @@ from claimtide.functions import claim_json
 from claimtide.functions.times import MICROS_PER_HOUR, micros_between, parse_time, utc_hour
 from claimtide.operators.bronze import rows_from_messages
 from claimtide.operators.pricing import price_alerts
-from claimtide.runtime.scratch import materialized
 from claimtide.sources.tables import Table
-from claimtide.streaming.batches import DEFAULT_INTERVAL, start
+from claimtide.streaming.batches import DEFAULT_INTERVAL, append_to, for_each_batch
 
 # A message is late or future-dated if it arrives more than this long after or before its claim's time.
 TOLERANCE_HOURS = 24
 
-_ALERT_KEY = ["claim_id", "provider_id", "procedure_code", "billed_amount"]
-
 
 def start_price_alerts(
     messages: DataFrame, catalog: DataFrame, table: Table, checkpoint: str, interval: str | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
-    """Append an alert for each overpriced submission that the table doesn't hold yet.
-
-    The table is its own memory, so a redelivery raises nothing however late it comes, and no state store grows.
-    """
-
-    def append_new(raw: DataFrame, progress: Mapping[str, int]) -> None:
-        with materialized(price_alerts(raw, catalog)) as offending:
-            # Narrowing the table to the batch first lets Spark broadcast the batch and leave the table in place.
-            known = table.read().join(offending, _ALERT_KEY, "left_semi")
-            table.append(offending.join(known, _ALERT_KEY, "left_anti"), progress)
-
-    return start(rows_from_messages(messages), append_new, checkpoint, interval, appends_to=[table])
+    """Append an alert for each overpriced submission. The state store has a key per alert, so none is raised twice."""
+    return append_to(table, price_alerts(rows_from_messages(messages), catalog), checkpoint, interval)
 
 
 def start_monitor(
@@ -42,10 +27,10 @@ def start_monitor(
 ) -> StreamingQuery:
     """Keep the table of :func:`hourly_counts` current. State and table grow by one small row an hour."""
 
-    def publish(hours: DataFrame, progress: Mapping[str, int]) -> None:
-        table.overwrite(hours.hint("rebalance"), progress)
+    def publish(hours: DataFrame, batch_no: int) -> None:
+        table.overwrite(hours.hint("rebalance"))
 
-    return start(hourly_counts(messages), publish, checkpoint, interval, output_mode="complete")
+    return for_each_batch(hourly_counts(messages), publish, checkpoint, interval, "complete")
 
 
 def hourly_counts(messages: DataFrame) -> DataFrame:

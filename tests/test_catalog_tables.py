@@ -1,12 +1,19 @@
-"""Queries on tables of the session's catalog."""
+"""Queries and jobs on tables of the session's catalog."""
+
+import json
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from claimtide.cli import main
+from claimtide.operators.bronze import with_submitted_date
+from claimtide.plans.views import create_lasting_views
 from claimtide.queries.catalog import all_queries
+from claimtide.sources.catalog_tables import table_location
+from claimtide.sources.datasets import Dataset
+from claimtide.sources.lake import Lake
 from tests.awkward_data import SCHEMAS
-from tests.helpers import expected, rows
+from tests.helpers import claim, expected, rows
 
 
 @pytest.fixture(scope="module")
@@ -31,3 +38,22 @@ def test_a_result_becomes_a_new_table_and_never_replaces_one(spark, database, aw
     assert rows(spark.table("insurer.providers")) == expected(awkward_dir, "dim_providers")
     with pytest.raises(AnalysisException, match="ALREADY_EXISTS"):
         main(arguments, spark)
+
+
+def test_the_lasting_silver_view_states_the_silver_rule(spark, data_dir):
+    with Lake.fresh_in_catalog(spark) as lake:
+        create_lasting_views(lake)
+        lake.bronze.append(with_submitted_date(Dataset(spark, data_dir).claims))
+        assert rows(spark.newSession().table(lake.catalog_name("silver_claims"))) == expected(data_dir, "silver_claims")
+
+
+def test_jobs_keep_tables_under_the_names_that_they_are_given(spark, tmp_path):
+    lake = ["catalog:marts", "--name", "claims_submitted=raw.claims", "--name", "fraud_signal_mart=served.signals"]
+    for day in ("2026-01-01", "2026-01-02"):
+        (tmp_path / day).write_text(json.dumps(claim(day, at=day)))
+        assert [main(["ingest", *lake, str(tmp_path / day)], spark), main(["daily", *lake], spark)] == [0, 0]
+    other = spark.newSession()
+    for name in ("raw.claims", "marts.provider_daily_billing", "served.signals"):
+        assert other.table(name).count() == other.read.parquet(table_location(other, name)).count() == 2
+    assert other.table("marts.silver_claims").count() == other.table("marts.staged_daily_billing").count() == 2
+    assert main(["backlog", *lake], spark) == 0

@@ -1,7 +1,7 @@
 """The commands, from invented claims to the dashboard."""
 
 import json
-from datetime import datetime
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,8 +45,8 @@ def test_from_invented_claims_to_the_dashboard(run, lake, tmp_path):
 def test_failed_checks_and_stale_sources_set_the_exit_status(run, lake, landing):
     assert run("build", lake.root, "--source", landing) == 0
     assert run("check", lake.root, "gold") == 1
-    assert run("daily", lake.root, "--strict", "--run-id", "first") == 1
-    assert run("daily", lake.root, "--run-id", "second") == 0
+    assert run("daily", lake.root, "--strict") == 1
+    assert run("daily", lake.root) == 0
     assert [run("check", lake.root, tier) for tier in ("gold", "mart")] == [0, 0]
     assert [run("freshness", lake.root, source, "--at", "2026-01-05") for source in ("bronze", "serving")] == [1, 0]
 
@@ -55,18 +55,19 @@ def test_failed_checks_and_stale_sources_set_the_exit_status(run, lake, landing)
 def test_loading_an_export_twice(run, lake, landing, mode, mart_rows):
     assert [run("build", lake.root, "--source", landing), run("export", lake.root)] == [0, 0]
     for _ in range(2):
-        assert run("load", lake.root, *lake.export.locations(), "--mode", mode, "--force") == 0
+        assert run("load", lake.root, lake.export.path, "--mode", mode, "--force") == 0
     assert lake.mart.read().count() == mart_rows
 
 
 def test_from_files_through_the_topic_to_every_stream_job(spark, run, lake, landing, tmp_path):
     procedure_catalog(spark).write.parquet(str(tmp_path / "catalog"))
     assert run("publish", landing, tmp_path / "topic") == 0
-    for job in ("billing", "bronze", "silver", "alerts", "monitor"):
+    for job in ("billing", "bronze", "silver", "alerts", "repeats", "monitor"):
         assert run("stream", lake.root, job, tmp_path / "topic", "--catalog", tmp_path / "catalog", "--drain") == 0
-    assert [run("merge", lake.root, landing), run("compact", lake.root)] == [0, 0]
-    tables = (lake.bronze, lake.merged_silver, lake.merged_daily, lake.price_alerts, lake.stream_hours)
-    assert [table.read().count() for table in tables] == [6, 3, 3, 1, 1]
+    assert [run("merge", lake.root, landing), run("build", lake.root), run("compact", lake.root)] == [0, 0, 0]
+    merged = (lake.merged_silver, lake.merged_daily, lake.streamed_daily)
+    tables = (lake.bronze, *merged, lake.price_alerts, lake.stream_hours)
+    assert [table.read().count() for table in tables] == [6, 3, 3, 3, 1, 1]
 
 
 def test_merged_tables_take_corrections_when_they_are_restarted(spark, run, lake, landing, tmp_path):
@@ -82,7 +83,7 @@ def test_merged_tables_follow_a_correction_once(spark, run, lake, landing, tmp_p
     assert [run("merge", lake.root, landing), run("correct", lake.root, tmp_path / "requests")] == [0, 0]
     assert [run("merge", lake.root) for _ in range(2)] == [0, 0]
     assert rows(lake.merged_daily.read(), "total_billed") == [(10,), (20,), (100,)]
-    assert lake.merged_silver.latest().version == lake.merged_daily.latest().version == 2
+    assert lake.merged_silver.last_merge() == lake.merged_daily.last_merge() == 2
 
 
 def test_a_future_dated_claim_does_not_keep_bronze_fresh(run, lake, tmp_path):
@@ -98,26 +99,28 @@ def test_sql_reads_the_tables_by_name(spark, run, lake, landing, tmp_path):
     assert rows(spark.read.parquet(str(tmp_path / "answer"))) == [(3, 9)]
 
 
-def test_unused_folders_are_only_listed(run, lake, landing, capsys):
+def test_after_two_builds_any_reader_finds_just_the_current_rows(spark, run, lake, landing):
     assert [run("build", lake.root, "--source", landing), run("build", lake.root)] == [0, 0]
-    assert run("unused", lake.root, "--keep-versions", 1) == 0
-    assert len(capsys.readouterr().out.splitlines()) == 2
-    assert lake.daily.read(0).count() == 3
+    assert spark.read.parquet(lake.path("provider_daily_billing")).count() == 3
 
 
 def test_options_that_make_no_sense_are_refused(run, lake, tmp_path):
-    assert run("as-of", lake.root) == run("unused", lake.root, "--keep-versions", 0) == 2
+    assert run("as-of", lake.root) == run("backlog", lake.root) == 2
     assert run("query", "no_such_query", tmp_path) == 2
 
 
 def test_correcting_and_auditing_bronze(spark, run, lake, landing, tmp_path, capsys):
-    frame(spark, [(1, "b", 20.0, datetime(2099, 1, 1))], schemas.CORRECTION).write.parquet(str(tmp_path / "requests"))
-    assert [run("ingest", lake.root, landing), run("correct", lake.root, tmp_path / "requests")] == [0, 0]
-    assert run("as-of", lake.root, "--time", "2098-01-01", "--output", tmp_path / "before") == 0
+    frame(spark, [(1, "b", 20.0, datetime(2026, 2, 1))], schemas.CORRECTION).write.parquet(str(tmp_path / "requests"))
+    assert run("ingest", lake.root, landing) == 0
+    moment = datetime.now(UTC).isoformat()
+    assert run("correct", lake.root, tmp_path / "requests") == 0
+    assert run("as-of", lake.root, "--time", moment, "--output", tmp_path / "before") == 0
     assert run("diff", lake.root, 0, 1, "--output", tmp_path / "diff") == 0
     assert rows(spark.read.parquet(str(tmp_path / "before")).where("claim_id = 'b'"), "billed_amount") == [(2000,)]
     assert rows(spark.read.parquet(str(tmp_path / "diff")), "claim_id", "new_billed_amount") == [("b", 20)]
     assert {run(name, lake.root) for name in ("history", "detail", "duplicates", "quarantine", "cluster")} == {0}
+    assert run("restore", lake.root, 0) == 0
+    assert rows(lake.bronze.read()) == rows(lake.bronze.read(0)) != rows(lake.clustered.read())
     capsys.readouterr()
     assert run("walkthrough", lake.root, landing) == 0
     summary = json.loads(capsys.readouterr().out)

@@ -6,7 +6,7 @@ import pytest
 
 from claimtide.plans import daily, lakehouse, serving
 from claimtide.runtime.folders import Folder
-from tests.helpers import Stop, claim, frame, rows, stop_at
+from tests.helpers import Stop, claim, frame, local_path, rows, stop_at
 
 CLAIMS = [claim("a", 10.0, "2026-01-01"), claim("b", 45.0, "2026-01-02"), claim("c", 5.0, "2026-01-02", provider=" ")]
 UNDATED = claim("d", 1000.0, "soon")
@@ -16,8 +16,13 @@ def statuses(results):
     return [result.status for result in results]
 
 
+def times_replaced(*tables):
+    folders = [local_path(table.path) for table in tables]
+    return [len(list(folder.parent.glob(f"_{folder.name}/replaced/*"))) for folder in folders]
+
+
 def test_undated_claims_are_set_aside_and_count_in_no_baseline(spark, lake):
-    results = daily.run_daily(lake, frame(spark, [*CLAIMS, UNDATED]), "monday")
+    results = daily.run_daily(lake, frame(spark, [*CLAIMS, UNDATED]))
     assert statuses(results) == ["success"] * 7
     assert [result.failures for result in results] == [None, 0, None, None, None, 0, None]
     assert rows(lake.undated_claims.read(), "claim_id") == [("d",)]
@@ -26,31 +31,50 @@ def test_undated_claims_are_set_aside_and_count_in_no_baseline(spark, lake):
 
 
 def test_a_closed_gate_keeps_the_earlier_export_and_mart(spark, lake, caplog):
-    assert statuses(daily.run_daily(lake, frame(spark, CLAIMS), "monday", strict=True)) == ["success"] * 7
+    assert statuses(daily.run_daily(lake, frame(spark, CLAIMS), strict=True)) == ["success"] * 7
     with caplog.at_level(logging.ERROR):
-        results = daily.run_daily(lake, frame(spark, [*CLAIMS, UNDATED]), "tuesday", strict=True)
+        results = daily.run_daily(lake, frame(spark, [*CLAIMS, UNDATED]), strict=True)
     assert statuses(results) == ["success", "failed"] + ["skipped"] * 5
     assert "ALERT: stage test_lakehouse" in caplog.text
     tables = (lake.providers, lake.daily, lake.export, lake.serving, lake.mart, lake.series)
-    assert [table.latest().version for table in tables] == [1, 1, 0, 0, 0, 0]
+    assert times_replaced(*tables) == [1, 1, 0, 0, 0, 0]
 
 
 def test_a_run_stopped_in_every_stage_ends_like_an_unbroken_one(spark, lake, monkeypatch):
     bronze = frame(spark, CLAIMS)
     for stage in ("build_lakehouse", "export_gold", "load_serving", "build_serving", "dashboard"):
-        # The stage has committed its output, and stops just before it can leave its marker.
+        # The stage has written its output, and stops just before it can leave its marker.
         at_marker = stop_at(monkeypatch, Folder, "create_text", when=lambda _, name, text, stage=stage: name == stage)
         with at_marker, pytest.raises(Stop):
-            daily.run_daily(lake, bronze, "monday")
-    for _ in range(2):
-        assert statuses(daily.run_daily(lake, bronze, "monday")) == ["success"] * 7
-    assert [table.latest().version for table in (lake.daily, lake.export, lake.serving, lake.mart)] == [1] * 4
+            daily.run_daily(lake, bronze)
+    assert statuses(daily.run_daily(lake, bronze)) == ["success"] * 7
+    assert times_replaced(lake.daily, lake.export, lake.serving, lake.mart) == [1] * 4
     assert rows(lake.mart.read(), "avg_billed_amount", "spike_ratio") == [(10, None), (45, 4.5)]
 
 
 def test_a_resumed_run_does_not_export_gold_that_it_has_not_checked(spark, lake, monkeypatch):
     with stop_at(monkeypatch, serving, "export_gold"), pytest.raises(Stop):
-        daily.run_daily(lake, frame(spark, CLAIMS), "monday")
+        daily.run_daily(lake, frame(spark, CLAIMS))
     lakehouse.build_gold(lake, frame(spark, [*CLAIMS, UNDATED]))
-    assert statuses(daily.run_daily(lake, frame(spark, CLAIMS), "monday"))[:3] == ["success", "failed", "skipped"]
+    assert statuses(daily.run_daily(lake, frame(spark, CLAIMS)))[:3] == ["success", "failed", "skipped"]
     assert not lake.export.exists()
+
+
+def test_a_second_run_on_one_day_takes_in_new_claims(spark, lake):
+    for claims in (CLAIMS[:1], CLAIMS):
+        daily.run_daily(lake, frame(spark, claims))
+    assert rows(lake.mart.read(), "avg_billed_amount") == [(10,), (45,)]
+
+
+def test_a_resumed_load_adds_its_export_once(spark, lake, monkeypatch):
+    at_marker = stop_at(monkeypatch, Folder, "create_text", when=lambda _, name, text: name == "load_serving")
+    with at_marker, pytest.raises(Stop):
+        daily.run_daily(lake, frame(spark, CLAIMS), keep_loaded=True)
+    daily.run_daily(lake, frame(spark, CLAIMS), keep_loaded=True)
+    assert lake.mart.read().count() == 2
+
+
+def test_only_a_claim_whose_newest_row_is_undated_is_set_aside(spark, lake):
+    older = [claim("d", 1.0, "2026-01-01"), claim("d", 2.0, "later"), claim("a", 3.0, "02/01/2026")]
+    lakehouse.build_gold(lake, frame(spark, [*CLAIMS, *older, UNDATED]), set_aside_undated=True)
+    assert rows(lake.undated_claims.read(), "claim_id", "billed_amount", "procedure_desc") == [("d", 1000, "Visit")]

@@ -13,6 +13,7 @@ REPORT_ROWS = {
     "bronze_commit_history": 1,
     "bronze_correction_walkthrough": 2,
     "bronze_duplication_factor": 1,
+    "catalog_daily_cycle": 14,
     "check_not_null": 7,
     "check_source_freshness": 6,
     "daily_run_gate_report": 7,

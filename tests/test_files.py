@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 from claimtide import schemas
 from claimtide.plans import ingest, serving
 from claimtide.queries.ingest import claim_message_publish
-from claimtide.queries.serving import serving_replace_days_load, serving_upsert_load
 from claimtide.sources.datasets import Dataset
 from claimtide.sources.line_files import numbered, read_lines, restore_files
 from claimtide.sources.tables import SchemaMismatch, Table
 from claimtide.sources.topics import FolderTopic, KafkaTopic, open_topic
 from tests.awkward_data import HEADER
-from tests.helpers import claim, expected, frame, local_path, money, rows, run_sql, settings
+from tests.helpers import claim, frame, local_path, money, rows, run_sql, settings
 
 
 def write_file(path, lines, day=1):
@@ -78,7 +77,7 @@ def test_ingesting_again_appends_again(lake, tmp_path):
     source = write_file(tmp_path / "claims.jsonl", [claim(), "", "{cut"])
     assert [ingest.ingest_files(source, lake.bronze) for _ in range(2)] == [2, 2]
     assert rows(lake.bronze.read(), "claim_id", "submitted_date") == [(None, None)] * 2 + [("c1", date(2026, 1, 1))] * 2
-    assert {local_path(file).parent.name for (file,) in rows(lake.bronze.files(), "data_file")} == {
+    assert {local_path(file).parent.name for (file,) in rows(lake.bronze.table.files(), "data_file")} == {
         "submitted_date=2026-01-01",
         "submitted_date=__HIVE_DEFAULT_PARTITION__",
     }
@@ -157,10 +156,27 @@ def test_replacing_days_withdraws_rows_and_keeps_other_days_files(lake, tmp_path
     assert len(files & set(rows(table.files()))) == 1
 
 
-@pytest.mark.parametrize("query", [serving_upsert_load, serving_replace_days_load])
-def test_a_backlog_of_exports_ends_as_if_each_had_been_loaded_alone(spark, awkward_dir, monkeypatch, query):
-    monkeypatch.setattr(serving, "MAX_COMMITS_PER_LOAD", 2)
-    assert rows(query(spark, awkward_dir)) == expected(awkward_dir, query.__name__)
+@pytest.mark.parametrize("load", [serving.upsert_files, serving.replace_days])
+def test_each_of_many_exports_is_loaded_in_its_turn(lake, tmp_path, monkeypatch, load):
+    for day in range(1, 14):
+        write_file(tmp_path / "inbox" / f"{day}.csv", [record("p", 1, day)], day)
+    stored, replace = [], Table.replace_partitions
+
+    def replace_and_look(table, export):
+        count = replace(table, export)
+        stored.extend(rows(table.read(), "claims_count"))
+        return count
+
+    monkeypatch.setattr(Table, "replace_partitions", replace_and_look)
+    load(lake, str(tmp_path / "inbox"))
+    assert stored == [(day,) for day in range(1, 14)]
+
+
+def test_an_upsert_leaves_the_files_of_other_dates_alone(lake, tmp_path):
+    serving.upsert_files(lake, write_file(tmp_path / "a.csv", [record("p", 1, 1), record("p", 2, 1)]))
+    files = set(rows(lake.serving_upserted.files()))
+    serving.upsert_files(lake, write_file(tmp_path / "b.csv", [record("q", 2, 5)], day=2))
+    assert (lake.serving_upserted.read().count(), len(files & set(rows(lake.serving_upserted.files())))) == (3, 1)
 
 
 def test_an_export_replaces_the_last_and_can_be_loaded_line_by_line(spark, lake):
@@ -168,8 +184,9 @@ def test_an_export_replaces_the_last_and_can_be_loaded_line_by_line(spark, lake)
     lake.export.overwrite(frame(spark, [("earlier", *day)], schemas.DAILY_BILLING))
     daily = frame(spark, [(name, *day) for name in (' a,"b"\t', "é\\", "\\N")], schemas.DAILY_BILLING)
     lake.export.overwrite(daily)
-    (folder,) = lake.export.locations()
+    folder = lake.export.path
     texts = [gzip.decompress(file.read_bytes()).decode() for file in local_path(folder).glob("*.gz")]
     assert {text.split("\n")[0] for text in texts} == {HEADER}
     serving.append_files(lake, folder)
     assert rows(lake.serving.read(), *daily.columns) == rows(lake.export.read()) == rows(daily)
+    assert rows(lake.rejected_lines.read()) == []

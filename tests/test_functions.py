@@ -78,7 +78,8 @@ def test_a_field_of_the_wrong_type_spares_the_others(spark):
 def test_a_number_in_a_text_field_stays_as_it_was_written(spark):
     tokens = ["1.10", "12345678901234567890.5", "1e400", "-0", '{"a":[1.50,"2"]}', "true"]
     lines = frame(spark, [(f'{{"claim_id": {token}, "patient_id": "7 \\" 8"}}',) for token in tokens], TEXTS)
-    assert rows(bronze.rows_from_lines(lines), "claim_id", "patient_id") == [(token, '7 " 8') for token in sorted(tokens)]
+    found = rows(bronze.rows_from_lines(lines), "claim_id", "patient_id")
+    assert found == [(token, '7 " 8') for token in sorted(tokens)]
 
 
 def test_only_a_well_formed_number_is_an_amount_and_nothing_else_spoils_the_row(spark):

@@ -10,9 +10,10 @@ from claimtide.operators.bronze import with_submitted_date
 from claimtide.operators.layout import partition_detail
 from claimtide.plans import maintenance
 from claimtide.queries import layout, sql
-from claimtide.sources.bronze_table import BronzeTable
+from claimtide.runtime.folders import Folder
 from claimtide.sources.datasets import Dataset
 from claimtide.sources.synthetic import Population, invent_claims
+from claimtide.sources.tables import Table
 from tests.helpers import Stop, claim, expected, frame, in_order, local_path, rows, run_sql, stop_at
 
 
@@ -52,14 +53,14 @@ def test_a_large_date_is_compacted_to_several_files_and_then_left_alone(spark, l
     for seed in range(6):
         lake.bronze.append(invented(spark, claims=1000, days=1, seed=seed).repartition(1))
     before, target = rows(lake.bronze.read()), 200_000
-    assert maintenance.compact(lake.bronze, target) == maintenance.Compaction(files_before=6, files_after=3)
-    assert all(target / 2 < size <= target for (size,) in rows(lake.bronze.files(), "size_bytes"))
-    assert maintenance.compact(lake.bronze, target) == maintenance.Compaction(files_before=3, files_after=3)
-    assert (lake.bronze.latest().version, rows(lake.bronze.read())) == (6, before)
+    assert maintenance.compact(lake.bronze.table, target) == maintenance.Compaction(files_before=6, files_after=3)
+    assert all(target / 2 < size <= target for (size,) in rows(lake.bronze.table.files(), "size_bytes"))
+    assert maintenance.compact(lake.bronze.table, target) == maintenance.Compaction(files_before=3, files_after=3)
+    assert (lake.bronze.latest().version_no, rows(lake.bronze.read())) == (5, before)
 
 
 def test_an_unpartitioned_table_is_compacted_as_a_whole(spark, tmp_path):
-    table = BronzeTable(spark, str(tmp_path), partitioned=False)
+    table = Table(spark, str(tmp_path / "claims"), schemas.BRONZE)
     for seed in range(3):
         table.append(invented(spark, claims=20, seed=seed).repartition(2))
     before = rows(table.read())
@@ -67,18 +68,30 @@ def test_an_unpartitioned_table_is_compacted_as_a_whole(spark, tmp_path):
     assert rows(table.read()) == before
 
 
-@pytest.mark.parametrize("rewrite", [maintenance.compact, maintenance.cluster_by_provider])
-def test_a_rewrite_that_stops_changes_nothing(spark, tmp_path, monkeypatch, rewrite):
-    table = BronzeTable(spark, str(tmp_path / "with space"))
+@pytest.mark.parametrize("rename", [1, 3, 4])
+def test_a_compaction_that_stops_changes_no_row(spark, tmp_path, monkeypatch, rename):
+    table = Table(spark, str(tmp_path / "with space"), schemas.BRONZE, "submitted_date")
     for _ in range(2):
         table.append(invented(spark, claims=50, days=2))
     before = rows(table.read())
-    with stop_at(monkeypatch, BronzeTable, "commit"), pytest.raises(Stop):
-        rewrite(table)
-    assert (table.latest().version, rows(table.read())) == (1, before)
-    rewrite(table)
-    assert (table.latest().version, rows(table.read())) == (2, before)
-    assert rows(partition_detail(table.read_traced()).agg(F.sum("row_count"), F.count("*"))) == [(100, 2)]
+    with stop_at(monkeypatch, Folder, "move_to", call=rename), pytest.raises(Stop):
+        maintenance.compact(table)
+    assert rows(table.read()) == before
+    maintenance.compact(table)
+    assert rows(table.read()) == before
+    assert rows(partition_detail(table.read_traced()).agg(F.sum("row_count"), F.sum("file_count"))) == [(100, 2)]
+
+
+@pytest.mark.parametrize("rename", [1, 3])
+def test_a_clustering_that_stops_changes_no_row(spark, lake, monkeypatch, rename):
+    table = lake.clustered
+    table.append(invented(spark, claims=50, days=2))
+    before = rows(table.read())
+    with stop_at(monkeypatch, Folder, "move_to", call=rename), pytest.raises(Stop):
+        maintenance.cluster_by_provider(table, table)
+    assert rows(table.read()) == before
+    maintenance.cluster_by_provider(table, table)
+    assert rows(table.read()) == before
 
 
 def test_clustering_keeps_the_rows_and_orders_the_files(spark, data_dir):
@@ -89,9 +102,9 @@ def test_clustering_keeps_the_rows_and_orders_the_files(spark, data_dir):
 
 def test_clustering_splits_the_copies_of_one_row(spark, lake):
     lake.bronze.append(with_submitted_date(frame(spark, [claim()] * 3000)).union(invented(spark, claims=3000, days=2)))
-    maintenance.cluster_by_provider(lake.bronze)
-    assert_ranges_follow_each_other(rows(lake.bronze.read_traced(), "provider_id", "data_file"))
-    assert max(count for _, count in rows(lake.bronze.read_traced().groupBy("data_file").count())) < 1500
+    maintenance.cluster_by_provider(lake.bronze.table, lake.clustered)
+    assert_ranges_follow_each_other(rows(lake.clustered.read_traced(), "provider_id", "data_file"))
+    assert max(count for _, count in rows(lake.clustered.read_traced().groupBy("data_file").count())) < 1500
 
 
 def test_each_layout_saves_its_own_kind_of_query(spark, awkward_dir):
@@ -101,4 +114,6 @@ def test_each_layout_saves_its_own_kind_of_query(spark, awkward_dir):
         assert 0 < row.rows_matched == profile["appended", query].rows_matched <= row.rows_read
     assert profile["appended", "date_range"].rows_matched == len(expected(awkward_dir, "bronze_date_range_scan"))
     assert profile["compacted", "date_range"].files_read == 7 < profile["appended", "date_range"].files_read
+    assert profile["compacted", "unfiltered"].files_read < profile["appended", "unfiltered"].files_read
+    assert profile["clustered", "provider"].files_read == profile["clustered", "provider"].files_total
     assert profile["clustered", "provider"].rows_read < profile["compacted", "provider"].rows_read / 2

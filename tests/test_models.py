@@ -58,7 +58,7 @@ def test_the_forest_finds_spikes_whatever_the_layout(sample):
 
 
 def test_every_tree_draws_its_own_rows_from_all_of_many_days(spark):
-    days = spark.range(120_000).select(F.col("id").cast("string").alias("provider_id"), F.lit(0).alias("claim_date"), "id")
+    days = spark.range(120_000).withColumns({"provider_id": F.col("id").cast("string"), "claim_date": F.lit(0)})
 
     def drawn(seed):
         return rows(isolation_forest.tree_samples(days, 100, 256, seed), "tree", "id")

@@ -7,9 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimtide import schemas
-from claimtide.operators import bronze, changes, gold, joins, serving, silver
+from claimtide.operators import bronze, gold, increments, joins, serving, silver
 from claimtide.operators.joins import look_up
+from claimtide.plans import incremental
+from claimtide.plans.corrections import apply_corrections
+from claimtide.plans.lakehouse import billing_totals
 from claimtide.queries import fraud, history, lakehouse, layout, pricing, quality
+from claimtide.runtime.scans import plan_nodes
 from claimtide.sources.datasets import Dataset
 from tests.helpers import claim, expected, final_plan, frame, rows, settings
 
@@ -66,16 +70,28 @@ def test_a_line_is_parsed_once_however_many_fields_are_tested(spark, sample_dir,
     assert len(re.findall(r"from_json|from_csv", parsed._jdf.queryExecution().optimizedPlan().toString())) == 1
 
 
-def test_a_merge_broadcasts_its_keys_only_while_they_are_few(spark, sample_dir, monkeypatch):
+def shuffled_rows(result):
+    """How many rows the exchanges of a plan write when it runs."""
+    result.collect()
+    metrics, written = [node.metrics() for node in plan_nodes(result)], "shuffleRecordsWritten"
+    return sum(each.apply(written).value() for each in metrics if each.contains(written))
+
+
+def test_a_merge_shuffles_its_increment_and_not_the_stored_tables(spark, sample_dir, lake):
     claims = Dataset(spark, sample_dir).claims
-    keys = Dataset(spark, sample_dir).corrections.select("claim_id")
-    wanted = rows(claims.join(keys, claims["claim_id"].eqNullSafe(keys["claim_id"]), "left_semi"))
+    incremental.start_if_new(lake, claims)
+    (revised,) = rows(silver.clean_claims(claims).limit(1), "claim_id", "provider_id")
+    increment = frame(spark, [claim(revised[0], at="2027-01-01", provider=revised[1]), claim("new")])
+    incoming, table = increments.silver_state(increment), lake.merged_silver
     with settings(spark, AT_SCALE):
-        (few,) = changes.candidates([claims], keys)
-        monkeypatch.setattr(changes, "MAX_BROADCAST_KEYS", 10)
-        (many,) = changes.candidates([claims], keys)
-        assert "Exchange hashpartitioning" not in final_plan(few) and "Broadcast" not in final_plan(many)
-    assert rows(few) == rows(many) == wanted
+        assert 0 < shuffled_rows(increments.winning_rows(table.states(among=incoming), incoming)) < 10
+        incremental.merge_into_silver(lake, increment)
+        assert shuffled_rows(table.changes(after=0)) == shuffled_rows(table.read()) == 0
+        assert shuffled_rows(lake.merged_daily.read(among=increment)) < 10
+
+
+def test_setting_undated_claims_aside_shuffles_no_description(spark, sample_dir):
+    assert "procedure_desc" not in final_plan(billing_totals(Dataset(spark, sample_dir).claims, undated_apart=True))
 
 
 def test_the_top_ten_are_taken_without_a_full_sort(spark, sample_dir):
@@ -105,13 +121,22 @@ def rows_per_task(spark, result):
         return [count for _, count in rows(result.groupBy(F.spark_partition_id()).count())]
 
 
-def test_many_corrections_are_joined_in_without_a_hot_task(spark, hot_bronze, monkeypatch):
-    hot_bronze.set_amounts(frame(spark, [(1, "c1", 5.0, datetime(2026, 4, 1))], schemas.CORRECTION))
-    assert "BroadcastHashJoin" in final_plan(hot_bronze.read().limit(1))
+def test_any_version_of_corrected_bronze_is_one_pruned_scan(spark, hot_bronze, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    with settings(spark, AT_SCALE):
+        apply_corrections(hot_bronze, frame(spark, [(1, "c1", 5.0, datetime(2026, 4, 1))], schemas.CORRECTION))
+        for read in (hot_bronze.read(), hot_bronze.read(0), hot_bronze.amount_changes(0, 1)):
+            assert not re.search("Exchange|Join", final_plan(read))
+    assert "PartitionFilters: [isnull(submitted_date" in final_plan(hot_bronze.read(1).where("submitted_date is null"))
+
+
+def test_a_claim_gets_tasks_in_proportion_to_its_rows(spark, hot_bronze, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
-    tasks = rows_per_task(spark, hot_bronze.read().where("billed_amount = 5"))
-    assert sum(tasks) == 40_000 and max(tasks) <= 2 * 40_000 / joins.SALTS
-    assert "PartitionFilters: [isnull(submitted_date" in final_plan(hot_bronze.read().where("submitted_date is null"))
+    monkeypatch.setattr(joins, "HOT_ROWS", 1000)
+    wanted = frame(spark, [claim()]).select("claim_id")
+    joined = joins.counted_look_up(hot_bronze.read_traced(), wanted, "claim_id", at_most=1, position=F.col("row_index"))
+    tasks = rows_per_task(spark, joined)
+    assert sum(tasks) == 40_000 and max(tasks) < 1000
 
 
 def test_the_copies_of_a_claim_are_rejected_without_a_hot_task(spark, hot_bronze):

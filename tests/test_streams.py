@@ -2,7 +2,8 @@
 
 import random
 import time
-from datetime import datetime
+from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,11 +13,14 @@ from claimtide import schemas
 from claimtide.operators.bronze import rows_from_lines, with_submitted_date
 from claimtide.operators.serving import load_log_by_name
 from claimtide.plans import incremental
+from claimtide.plans.corrections import apply_corrections
+from claimtide.queries.streams import stream_repeat_billing_alerts
 from claimtide.sources.datasets import Dataset
 from claimtide.sources.line_files import restore_files
+from claimtide.sources.merged_table import MergedTable
 from claimtide.sources.tables import Table
 from claimtide.sources.topics import FolderTopic
-from claimtide.streaming import autoload, batches, claims, watches
+from claimtide.streaming import autoload, billing, claims, repeats, watches
 from claimtide.streaming.batches import UNTIL_DRAINED
 from tests.helpers import claim, expected, frame, message, rows, stop_at
 
@@ -38,10 +42,10 @@ def messages(spark, data, tmp_path):
 
 @pytest.fixture
 def run_with_a_stop(monkeypatch, lake):
-    """Run a stream until just after its n-th table commit, so that it doesn't finish that batch; then again."""
+    """Run a stream until just after its n-th table write, so that it doesn't finish that batch; then again."""
 
-    def run(start, *arguments, commit=2):
-        with stop_at(monkeypatch, Table, "commit", call=commit, after=True):
+    def run(start, *arguments, write=2):
+        with stop_at(monkeypatch, Table, "publish", call=write, after=True):
             with pytest.raises(StreamingQueryException, match="Stop"):
                 start(*arguments, lake.checkpoint("job"), UNTIL_DRAINED).awaitTermination()
         start(*arguments, lake.checkpoint("job"), UNTIL_DRAINED).awaitTermination()
@@ -49,38 +53,82 @@ def run_with_a_stop(monkeypatch, lake):
     return run
 
 
-def test_bronze_gets_each_message_once(lake, messages, awkward_dir, run_with_a_stop):
-    run_with_a_stop(claims.start_bronze_ingest, messages, lake.bronze)
-    assert lake.bronze.latest().version == 2
-    assert rows(lake.bronze.read()) == expected(awkward_dir, "bronze_stream_ingest")
+@pytest.fixture
+def run_last_batch_twice(lake):
+    """Run a stream, make it forget that it has finished its last batch, as if killed just before; then again."""
+
+    def run(start, *arguments):
+        start(*arguments, lake.checkpoint("job"), UNTIL_DRAINED).awaitTermination()
+        commits = Path(lake.checkpoint("job"), "commits")
+        last = max(file.name for file in commits.glob("[0-9]"))
+        for name in (last, f".{last}.crc"):
+            (commits / name).unlink()
+        start(*arguments, lake.checkpoint("job"), UNTIL_DRAINED).awaitTermination()
+
+    return run
+
 
+@pytest.fixture
+def without_reading_tables(monkeypatch):
+    return stop_at(monkeypatch, MergedTable, "_stored")
 
-def test_a_stream_compacts_what_it_appends(lake, messages, awkward_dir, monkeypatch):
-    monkeypatch.setattr(batches, "BATCHES_BETWEEN_COMPACTIONS", 3)
-    claims.start_bronze_ingest(messages, lake.bronze, lake.checkpoint("job"), UNTIL_DRAINED).awaitTermination()
-    assert lake.bronze.files().count() == lake.bronze.read().select("submitted_date").distinct().count()
-    assert rows(lake.bronze.read()) == expected(awkward_dir, "bronze_stream_ingest")
 
+def assert_repeat_alerts(alerts, data_dir):
+    possible = expected(data_dir, "repeating_messages")
+    assert [alert[:4] for alert in alerts] == sorted({pair[:4] for pair in possible})
+    assert set(alerts) <= set(possible)
 
-def test_silver_follows_the_stream(lake, data, messages, awkward_dir, run_with_a_stop):
+
+def test_bronze_gets_each_message_once(lake, messages, awkward_dir, run_last_batch_twice):
+    run_last_batch_twice(claims.start_bronze_ingest, messages, lake.streamed)
+    for _ in range(2):
+        claims.absorb_streamed(lake)
+    assert rows(lake.streamed.read()) == rows(lake.bronze.read()) == expected(awkward_dir, "bronze_stream_ingest")
+
+
+def test_silver_follows_the_stream(lake, data, messages, awkward_dir, run_with_a_stop, without_reading_tables):
     incremental.start_silver(lake, data.claims)
-    run_with_a_stop(claims.start_silver_upsert, messages, lake)
+    with without_reading_tables:
+        run_with_a_stop(claims.start_silver_upsert, messages, lake)
     assert rows(incremental.read_silver(lake)) == expected(awkward_dir, "stream_silver_upsert")
 
 
-@pytest.mark.parametrize("commit", [3, 4], ids=["between silver and gold", "after gold"])
-def test_daily_billing_follows_the_stream(lake, messages, awkward_dir, run_with_a_stop, commit):
-    run_with_a_stop(claims.start_daily_billing, messages, lake, commit=commit)
-    assert rows(lake.merged_daily.read(), *schemas.DAILY_BILLING.names) == expected(awkward_dir, "stream_daily_billing")
+def test_daily_billing_follows_the_stream(spark, lake, data, awkward_dir, tmp_path, run_with_a_stop, monkeypatch):
+    topic, records = FolderTopic(str(tmp_path / "topic")), rows(data.messages)
+    random.Random(2).shuffle(records)
+    with stop_at(monkeypatch, MergedTable, "_stored"):
+        for half in range(2):
+            topic.send(frame(spark, records[half::2], schemas.MESSAGE))
+            run_with_a_stop(billing.start_daily_billing, topic.read_stream(spark), lake, write=1)
+    found = rows(lake.streamed_daily.read(), *schemas.DAILY_BILLING.names)
+    assert found == expected(awkward_dir, "stream_daily_billing")
 
 
-def test_no_alert_is_raised_twice_even_by_a_replay(lake, data, messages, awkward_dir, run_with_a_stop):
+def test_no_alert_is_raised_twice_even_by_a_replay(lake, data, messages, awkward_dir, tmp_path, run_last_batch_twice):
     arguments = (messages, data.catalog, lake.price_alerts)
-    run_with_a_stop(watches.start_price_alerts, *arguments)
-    watches.start_price_alerts(*arguments, lake.checkpoint("replay"), UNTIL_DRAINED).awaitTermination()
+    run_last_batch_twice(watches.start_price_alerts, *arguments)
+    FolderTopic(str(tmp_path / "topic")).send(data.messages.repartition(1))
+    watches.start_price_alerts(*arguments, lake.checkpoint("job"), UNTIL_DRAINED).awaitTermination()
     assert rows(lake.price_alerts.read()) == expected(awkward_dir, "stream_overpriced_claim_alerts")
 
 
+def test_repeat_alerts_name_a_claim_that_is_repeated(spark, data_dir):
+    assert_repeat_alerts(rows(stream_repeat_billing_alerts(spark, data_dir)), data_dir)
+
+
+def test_repeat_alerts_do_not_depend_on_the_order_of_arrival(spark, lake, tmp_path, run_last_batch_twice):
+    draw, topic = random.Random(3), FolderTopic(str(tmp_path / "claim_messages.parquet"), batch_bytes=1)
+
+    def any_claim():
+        at = datetime(2026, 1, 1) + timedelta(hours=8 * draw.randrange(14), microseconds=draw.randrange(2))
+        return claim(draw.choice("abcd"), at=at.isoformat(), patient=f"m{draw.randrange(60)}")
+
+    for _ in range(3):
+        topic.send(frame(spark, [message(any_claim()) for _ in range(120)], schemas.MESSAGE).repartition(1))
+    run_last_batch_twice(repeats.start_repeat_alerts, topic.read_stream(spark), lake.repeat_alerts)
+    assert_repeat_alerts(rows(lake.repeat_alerts.read()), str(tmp_path))
+
+
 def test_hourly_counts_add_up_over_batches(lake, messages, awkward_dir, run_with_a_stop):
     run_with_a_stop(watches.start_monitor, messages, lake.stream_hours)
     assert rows(lake.stream_hours.read()) == expected(awkward_dir, "stream_ingest_monitor")
@@ -90,7 +138,7 @@ def test_arriving_files_are_loaded_once(lake, data, awkward_dir, tmp_path, run_w
     inbox, is_first = tmp_path / "inbox", F.col("file_name") == "full.csv"
     for name, lines in (("first", is_first), ("second", ~is_first)):
         restore_files(data.export_lines.where(lines), str(inbox / name), "exported_at")
-        run_with_a_stop(autoload.start_autoload, str(inbox), lake, commit=1)
+        run_with_a_stop(autoload.start_autoload, str(inbox), lake, write=1)
     wanted = expected(awkward_dir, "stream_serving_autoload")
     assert rows(load_log_by_name(lake.load_log.read())) == wanted
     assert lake.serving.read().count() == sum(row[1] for row in wanted)
@@ -100,17 +148,17 @@ def test_arriving_files_are_loaded_once(lake, data, awkward_dir, tmp_path, run_w
 def test_a_timed_stream_keeps_running_and_takes_new_messages(spark, lake, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"))
     topic.send(frame(spark, [message(claim("a"))], schemas.MESSAGE))
-    query = claims.start_bronze_ingest(topic.read_stream(spark), lake.bronze, lake.checkpoint("job"), "1 second")
+    query = claims.start_bronze_ingest(topic.read_stream(spark), lake.streamed, lake.checkpoint("job"), "1 second")
     try:
         query.processAllAvailable()
         topic.send(frame(spark, [message(claim("b"))], schemas.MESSAGE))
         deadline = time.monotonic() + 60
-        while lake.bronze.read().count() < 2 and time.monotonic() < deadline:
+        while lake.streamed.read().count() < 2 and time.monotonic() < deadline:
             query.processAllAvailable()
         assert query.isActive
     finally:
         query.stop()
-    assert rows(lake.bronze.read(), "claim_id") == [("a",), ("b",)]
+    assert rows(lake.streamed.read(), "claim_id") == [("a",), ("b",)]
 
 
 def test_a_voided_claim_stays_gone_when_an_older_row_arrives(spark, lake):
@@ -128,8 +176,8 @@ def test_merging_the_same_files_again_changes_nothing(lake, data, awkward_dir):
     changed = []
     for _ in range(2):
         merged = incremental.merge_into_silver(lake, rows_from_lines(data.landing_lines))
-        lake.merged_silver.fold_changes()
         changed.append((merged, incremental.refresh_daily(lake)))
+        lake.merged_silver.drop_outdated()
     assert min(changed[0]) > 0 and changed[1] == (0, 0)
     assert rows(lake.merged_daily.read(), *schemas.DAILY_BILLING.names) == expected(awkward_dir, "landing_to_gold_run")
 
@@ -140,7 +188,8 @@ def test_a_correction_does_not_undo_a_revision_that_bronze_lacks(spark, lake):
     incremental.start_silver(lake, lake.bronze.read())
     incremental.merge_into_silver(lake, frame(spark, [claim("revised", 7.0, "2026-01-09")]))
     requests = [(number, row["claim_id"], 5.0, datetime(2026, 2, 1)) for number, row in enumerate(landed)]
-    lake.bronze.set_amounts(frame(spark, requests, schemas.CORRECTION))
+    apply_corrections(lake.bronze, frame(spark, requests, schemas.CORRECTION))
     assert [incremental.follow_corrections(lake) for _ in range(2)] == [2, 0]
+    assert incremental.merge_into_silver(lake, frame(spark, landed)) == 0
     found = rows(incremental.read_silver(lake), "claim_id", "billed_amount")
     assert found == [("lowered", 5), ("revised", 7), ("undated", 5)]

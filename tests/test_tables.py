@@ -1,23 +1,17 @@
-"""Stored tables: versions, atomic commits, corrections and merges."""
+"""Plain and merged tables: what readers see during and after writes."""
 
-from datetime import UTC, date, datetime, timedelta
+from datetime import date
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from claimtide import schemas
-from claimtide.operators.bronze import with_submitted_date
-from claimtide.operators.changes import change_report, paired
-from claimtide.plans import maintenance
-from claimtide.plans.corrections import apply_corrections, correction_history
-from claimtide.plans.outputs import append_together, overwrite_together
-from claimtide.queries.history import bronze_correction_walkthrough
-from claimtide.sources import keyed_table
-from claimtide.sources.bronze_table import BronzeTable
-from claimtide.sources.keyed_table import KeyedTable
-from claimtide.sources.tables import ConcurrentCommit, SchemaMismatch, Table
-from tests.helpers import Stop, claim, expected, frame, rows, stop_at
+from claimtide.operators.changes import change_report
+from claimtide.runtime.folders import Folder
+from claimtide.sources.merged_table import MergedTable
+from claimtide.sources.tables import SchemaMismatch, Table, replace_together
+from tests.helpers import Stop, frame, rows, stop_at
 
 NOTES = schemas.columns(day=schemas.DATE, note=schemas.TEXT)
 MONDAY, TUESDAY = date(2026, 1, 5), date(2026, 1, 6)
@@ -33,63 +27,61 @@ def table(spark, tmp_path):
     return Table(spark, str(tmp_path / "a table"), NOTES, partition_by="day")
 
 
-def bronze_rows(spark, *claims):
-    return with_submitted_date(frame(spark, claims))
+def texts(result):
+    return "".join(note for (note,) in rows(result, "note"))
 
 
-def requests(spark, *amounts):
-    """Corrections given as (claim id, amount, day of April)."""
-    records = [(number, name, amount, datetime(2026, 4, day, 9)) for number, (name, amount, day) in enumerate(amounts)]
-    return frame(spark, records, schemas.CORRECTION)
+def test_a_new_table_is_empty(table):
+    assert rows(table.read()) == rows(table.files()) == []
+    assert not table.exists()
 
 
-def test_a_new_table_is_empty(table):
-    assert rows(table.read()) == rows(table.commits.history()) == rows(table.files()) == []
-    with pytest.raises(LookupError):
-        table.read(0)
+def test_the_folder_holds_just_the_current_rows_and_nothing_is_deleted(spark, table, notes, tmp_path):
+    steps = [
+        (table.append, [(MONDAY, "a"), (None, "b")], "ab"),
+        (table.append, [(TUESDAY, "c")], "abc"),
+        (table.replace_partitions, [(MONDAY, "d"), (None, "e")], "cde"),
+        (table.overwrite, [(MONDAY, "f")], "f"),
+    ]
+    for write, records, current in steps:
+        assert write(notes(*records)) == len(records)
+        assert texts(table.read()) == texts(spark.read.parquet(table.path)) == current
+    assert texts(spark.read.parquet(str(tmp_path / "_a table/replaced"), recursiveFileLookup=True)) == "abcde"
 
 
-def test_every_version_stays_readable(table, notes):
-    table.append(notes((MONDAY, "a"), (None, "b")))
-    table.append(notes((TUESDAY, "c")))
-    table.replace_partitions(notes((MONDAY, "d"), (None, "e")))
-    table.overwrite(notes())
-    contents = ["".join(note for (note,) in rows(table.read(version), "note")) for version in range(4)]
-    assert contents == ["ab", "abc", "cde", ""]
-    operations = ["APPEND", "APPEND", "REPLACE", "WRITE"]
-    assert rows(table.commits.history(), "version", "operation") == list(enumerate(operations))
-    assert table.version_at(datetime.now(UTC)) == 3
-    assert table.version_at(datetime.now(UTC) - timedelta(days=1)) == 0
+def test_a_table_can_be_replaced_by_rows_read_from_it(table, notes):
+    table.overwrite(notes((MONDAY, "a")))
+    table.overwrite(table.read().withColumn("note", F.upper("note")))
+    assert texts(table.read()) == "A"
 
 
-def test_a_failed_write_leaves_no_trace_for_readers(table, notes):
+@pytest.mark.parametrize("write", ["append", "overwrite", "replace_partitions"])
+def test_a_failed_write_leaves_no_trace_for_readers(table, notes, write):
     table.overwrite(notes((MONDAY, "a")))
     with pytest.raises(PySparkException, match="broken"):
-        table.overwrite(notes((MONDAY, "b")).withColumn("note", F.raise_error(F.lit("broken")).cast("string")))
-    table.stage(notes((MONDAY, "never committed")), "day")
+        getattr(table, write)(notes((MONDAY, "b")).withColumn("note", F.raise_error(F.lit("broken")).cast("string")))
+    table.stage(notes((MONDAY, "never published")))
     assert rows(table.read()) == [(MONDAY, "a")]
 
 
-@pytest.mark.parametrize("write", [append_together, overwrite_together])
-def test_one_failed_write_keeps_all_tables_of_a_job_as_they_were(spark, tmp_path, table, notes, write):
-    other = Table(spark, str(tmp_path / "other"), NOTES)
+@pytest.mark.parametrize("whole", [False, True])
+def test_one_failed_write_keeps_all_tables_of_a_job_as_they_were(spark, tmp_path, table, notes, whole):
+    other = Table(spark, str(tmp_path / "other"), NOTES, "day")
     broken = notes((MONDAY, "b")).withColumn("note", F.raise_error(F.lit("broken")).cast("string"))
     with pytest.raises(PySparkException, match="broken"):
-        write({table: notes((MONDAY, "a")), other: broken})
+        replace_together({table: notes((MONDAY, "a")), other: broken}, whole)
     assert not table.exists() and not other.exists()
 
 
-def test_a_marked_append_happens_once(table, notes):
-    marks = [{"x": 0}, {"x": 0}, {"y": 0}, {"x": 1}, {"x": 0}]
-    assert [table.append(notes((MONDAY, "a")), mark) for mark in marks] == [1, 0, 1, 1, 0]
-
-
-def test_reading_many_partitions_leaves_the_session_as_it_was(spark, table, notes):
-    days = [(MONDAY + timedelta(number), "a") for number in range(40)]
-    table.append(notes(*days))
-    before = spark.conf.getAll
-    assert (rows(table.read()), table.files().count()) == (days, 40)
-    assert spark.conf.getAll == before
+@pytest.mark.parametrize(("write", "after"), [("overwrite", "xy"), ("replace_partitions", "cxy")])
+def test_a_replacement_stopped_at_any_rename_is_seen_whole_or_not_at_all(table, notes, monkeypatch, write, after):
+    for rename in range(1, 4 if write == "overwrite" else 8):
+        table.overwrite(notes((MONDAY, "a"), (TUESDAY, "b"), (None, "c")))
+        with stop_at(monkeypatch, Folder, "move_to", call=rename), pytest.raises(Stop):
+            getattr(table, write)(notes((MONDAY, "x"), (TUESDAY, "y")))
+        assert texts(table.read()) == ("abc" if rename == 1 else after)
+    table.append(notes((MONDAY, "z")))
+    assert texts(table.spark.read.parquet(table.path)) == after + "z"
 
 
 def test_other_columns_or_types_are_refused(spark, table, notes):
@@ -101,146 +93,36 @@ def test_other_columns_or_types_are_refused(spark, table, notes):
         with pytest.raises(SchemaMismatch):
             table.append(bad)
     with pytest.raises(SchemaMismatch):
-        Table(spark, table.path, schemas.CLAIM).read()
-    assert table.latest().version == 0
-
-
-def test_appends_may_overlap_but_two_rewrites_of_a_folder_may_not(table, notes):
-    table.append(notes((MONDAY, "a")))
-    folders, rewrite = table.latest().folders, table.stage(notes((MONDAY, "A")), "day")
-    table.append(notes((MONDAY, "b")))
-    table.commit("COMPACT", rewrite, replaces=folders)
-    assert rows(table.read(), "note") == [("A",), ("b",)]
-    with pytest.raises(ConcurrentCommit):
-        table.commit("COMPACT", rewrite, replaces=folders)
+        Table(spark, table.path, other_types[0].schema, "day").append(other_types[0])
+    assert rows(table.read()) == [(MONDAY, "a")]
 
 
-def test_changes_worked_out_on_an_older_version_are_refused(spark, lake):
-    staged = lake.bronze.stage_changes(requests(spark, ("c1", 5.0, 1)))
-    lake.bronze.append(bronze_rows(spark, claim()))
-    with pytest.raises(ConcurrentCommit):
-        lake.bronze.commit("UPDATE", staged)
+def test_merges_insert_update_and_delete(spark, tmp_path, notes):
+    table = MergedTable(spark, str(tmp_path / "merged table"), NOTES, ["day"])
+    table.start(notes((MONDAY, "a"), (TUESDAY, "b")))
+    assert table.merge(notes((MONDAY, "c"), (date(2026, 1, 7), "d"))) == 2
+    assert table.merge(notes((TUESDAY, "b")).withColumn("is_deleted", F.lit(True))) == 1
+    assert (table.merge(notes()), table.last_merge(), texts(table.read())) == (0, 3, "cd")
+    report = rows(change_report(table.changes(after=0), ["note"]))
+    assert report == [("b", "delete"), ("c", "update"), ("d", "insert")]
+    assert rows(table.changes(after=0, through=1), "before.note", "after.note") == [(None, "d"), ("a", "c")]
+    assert rows(table.read(among=notes((MONDAY, "")))) == [(MONDAY, "c")]
 
 
-def test_merges_insert_update_and_delete_also_a_null_key(spark, tmp_path, notes):
-    table = KeyedTable(spark, str(tmp_path), NOTES, ["day"])
-    states = [
-        [(None, "a"), (MONDAY, "b")],
-        [(None, None), (TUESDAY, "c")],
-        [(MONDAY, "b"), (TUESDAY, "d")],
-    ]
-    table.overwrite(notes(*states[0]))
-    assert table.merge(paired(table.read(), notes(*states[1]), ["day"])) == 3
-    assert table.fold_changes() == 1
-    assert table.merge(paired(table.read(), notes(*states[2]), ["day"])) == 3
-    assert [rows(table.read(version)) for version in range(4)] == [states[0], states[1], states[1], states[2]]
-    assert rows(change_report(table.changes(after=0), NOTES.names)) == [(None, "a", "delete"), (TUESDAY, "d", "insert")]
-    assert rows(table.read(among=notes((MONDAY, "")).select("day"))) == [(MONDAY, "b")]
-
-
-def test_a_correction_does_not_reach_rows_that_land_later(spark, lake):
-    table = lake.bronze
-    table.append(bronze_rows(spark, claim(amount=1.0), claim(amount=2.0, at="2026-01-02")))
-    apply_corrections(table, requests(spark, ("c1", 50.0, 1)))
-    table.append(bronze_rows(spark, claim(amount=3.0)))
-    for rewrite in (maintenance.compact, maintenance.cluster_by_provider):
-        assert rows(table.read(), "billed_amount") == [(3,), (50,), (50,)]
-        rewrite(table)
-    assert rows(table.read(), "billed_amount") == [(3,), (50,), (50,)]
-    assert rows(table.amount_changes(0, 4), "old_billed_amount", "new_billed_amount") == [(1, 50), (2, 50)]
-    assert [row.table_rows for row in correction_history(table).collect()] == [2, 2, 3, 3, 3]
-
-
-def test_a_restart_applies_each_day_once(spark, lake, monkeypatch):
-    table, all_days = lake.bronze, requests(spark, ("c1", 5.0, 1), ("c1", None, 2), (None, 1.0, 3), ("c1", None, 4))
-    table.overwrite(bronze_rows(spark, claim(), claim()))
-    with stop_at(monkeypatch, BronzeTable, "commit", call=3), pytest.raises(Stop):
-        apply_corrections(table, all_days)
-    assert [apply_corrections(table, all_days), apply_corrections(table, all_days)] == [2, 0]
-    history = correction_history(table).select("version_no", "rows_matched", "rows_changed").collect()
-    assert history == [(0, 0, 0), (1, 2, 2), (2, 2, 2), (3, 0, 0), (4, 2, 0)]
-
-
-def test_a_request_that_is_handed_in_late_is_applied_without_changing_the_past(spark, lake):
-    table = lake.bronze
-    table.overwrite(bronze_rows(spark, claim("c1"), claim("c2")))
-    apply_corrections(table, requests(spark, ("c1", 5.0, 3)))
-    maintenance.cluster_by_provider(table)
-    assert apply_corrections(table, requests(spark, ("c1", 5.0, 3), ("c2", 7.0, 1))) == 1
-    assert rows(table.read(), "billed_amount") == [(5,), (7,)]
-    assert rows(table.applied_requests(), "correction_id", "written_in") == [(0, 1), (1, 3)]
-    assert table.version_at(datetime(2026, 4, 2)) == 0
-
-
-def test_an_update_that_overtakes_a_rewrite_still_counts(spark, lake):
-    table = lake.bronze
-    table.overwrite(bronze_rows(spark, claim()))
-    base, old_rows = table.latest(), table.read()
-    table.set_amounts(requests(spark, ("c1", 5.0, 1)))
-    table.commit("COMPACT", table.stage(old_rows, "submitted_date", based_on=base.version), replaces=base.folders)
-    assert rows(table.read(), "billed_amount") == [(5,)]
-
-
-def test_a_merge_worked_out_before_another_is_refused(spark, tmp_path, notes):
-    table = KeyedTable(spark, str(tmp_path), NOTES, ["day"])
-    table.overwrite(notes((MONDAY, "a")))
-    first, second = (paired(table.read(), notes((MONDAY, note)), ["day"]) for note in "bc")
-    table.merge(first, based_on=0)
-    with pytest.raises(ConcurrentCommit):
-        table.merge(second, based_on=0)
-    assert rows(table.read()) == [(MONDAY, "b")]
+def test_a_merge_that_is_repeated_under_its_number_counts_once(spark, tmp_path, notes):
+    table = MergedTable(spark, str(tmp_path / "merged"), NOTES, ["day"])
+    for number, note in [(0, "a"), (1, "b"), (1, "c")]:
+        table.merge(notes((MONDAY, note)), number)
+    assert (texts(table.read()), texts(spark.read.parquet(table.path))) == ("c", "ac")
 
 
-def test_merges_are_folded_in_before_they_pile_up(spark, tmp_path, notes, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MERGES_BEFORE_FOLDING", 2)
-    table = KeyedTable(spark, str(tmp_path), NOTES, ["day"])
+def test_outdated_rows_can_be_dropped(spark, tmp_path, notes):
+    table = MergedTable(spark, str(tmp_path / "merged"), NOTES, ["day"])
     for note in "abc":
-        table.merge(paired(table.read(), notes((MONDAY, note)), ["day"]))
-    operations = ["MERGE", "MERGE", "COMPACT", "MERGE"]
-    assert rows(table.commits.history(), "version", "operation") == list(enumerate(operations))
-    assert rows(change_report(table.changes(after=0), NOTES.names)) == [(MONDAY, "c", "update")]
-
-
-def test_a_few_changes_are_folded_without_rewriting_the_table(spark, tmp_path, notes, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MERGES_BEFORE_FOLDING", 2)
-    table = KeyedTable(spark, str(tmp_path), NOTES, ["day"])
-    others = [(TUESDAY + timedelta(number), "kept") for number in range(1, 100)]
-    table.overwrite(notes((MONDAY, "a"), (TUESDAY, "deleted"), *others))
-    files = rows(table.files())
-    for note in "bc":
-        table.merge(paired(table.read(), notes((MONDAY, note), *others), ["day"]))
-    assert (table.latest().operation, len(table.latest().folders), rows(table.files())) == ("COMPACT", 2, files)
-    assert rows(table.read()) == [(MONDAY, "c"), *others]
-    assert rows(table.changes(after=1), "before.note", "after.note") == [("b", "c")]
-    assert rows(table.changes(after=2)) == []
-
-
-def test_unused_folders_are_those_that_no_kept_version_needs(table, notes):
-    table.overwrite(notes((MONDAY, "a"), (TUESDAY, "b")))
-    table.stage(notes((MONDAY, "abandoned")), "day")
-    table.replace_partitions(notes((MONDAY, "c")))
-    table.overwrite(notes((MONDAY, "d")))
-    table.stage(notes((MONDAY, "still running")), "day")
-
-    def unused_notes(keep_versions):
-        folders = table.unused_folders(keep_versions)
-        return sorted(note for folder in folders for (note,) in rows(table.spark.read.parquet(folder), "note"))
-
-    assert [unused_notes(keep) for keep in (3, 2, 1)] == [[], [], ["a", "abandoned", "b", "c"]]
-
-
-def test_versions_across_an_overwrite_cannot_be_compared(spark, lake):
-    for _ in range(2):
-        lake.bronze.overwrite(bronze_rows(spark, claim()))
-    with pytest.raises(ValueError, match="doesn't follow"):
-        lake.bronze.amount_changes(0, 1)
-
-
-def test_the_walkthrough_shows_both_versions(spark, data_dir):
-    landed = expected(data_dir, "bronze_batch_ingest", "claim_id, billed_amount")
-    chosen = min(name for name, _ in landed if name)
-    amounts = [amount for name, amount in landed if name == chosen]
-    first, second = rows(bronze_correction_walkthrough(spark, data_dir))
-    assert first[:2] + first[3:] == (0, "WRITE", len(landed), chosen, len(amounts), amounts[-1])
-    assert second[:2] + second[3:] == (1, "UPDATE", len(landed), chosen, len(amounts), 275)
-    assert first[2] <= second[2]
+        table.merge(notes((MONDAY, note)))
+    table.drop_outdated()
+    assert texts(spark.read.parquet(table.path)) == "c"
+    table.merge(notes((MONDAY, "d")))
+    assert rows(table.changes(after=2), "before.note", "after.note") == [("c", "d")]
+    with pytest.raises(ValueError, match="started anew"):
+        table.changes(after=1)
