@@ -83,7 +83,8 @@ def chain_scores(anchors: Sequence[Anchor]) -> tuple[list[float], list[int]]:
         while waiting[-1][0] <= anchor.start:
             end, number = waiting.pop()
             source_end = anchors[number].source_start + anchors[number].length
-            finished.offer(bisect_left(source_ends, source_end), (scores[number] + GAP_COST * (end + source_end), number))
+            value = scores[number] + GAP_COST * (end + source_end)
+            finished.offer(bisect_left(source_ends, source_end), (value, number))
         value, number = finished.below(bisect_left(source_ends, anchor.source_start + 1))
         gain = value - GAP_COST * (anchor.start + anchor.source_start)
         scores.append(anchor.length + max(gain, 0))
@@ -106,7 +107,9 @@ def chains_of(anchors: Sequence[Anchor]) -> list[list[Anchor]]:
     return chains
 
 
-def align(text: list[int], source: list[int], chain: Iterable[tuple[int, int]], min_similarity: float) -> list[Alignment]:
+def align(
+    text: list[int], source: list[int], chain: Iterable[tuple[int, int]], min_similarity: float
+) -> list[Alignment]:
     """The stretches along a chain of (start, source start) in which the words reach ``min_similarity``.
 
     Each anchor is extended both ways across scattered edits. What is left between two extensions is aligned whole, and

@@ -161,7 +161,8 @@ class ItemIndex:
 
     def _similarity(self, item: int, shingles: np.ndarray, weights: np.ndarray) -> float:
         own = slice(self._bounds[item], self._bounds[item + 1])
-        window, wanted = _weight_by_shingle(shingles, weights), _weight_by_shingle(self._shingles[own], self._weights[own])
+        window = _weight_by_shingle(shingles, weights)
+        wanted = _weight_by_shingle(self._shingles[own], self._weights[own])
         return (window & wanted).total() / (window | wanted).total()
 
 

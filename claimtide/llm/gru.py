@@ -105,8 +105,8 @@ class Network:
         return gradient / max(1, np.count_nonzero(targets != self.start)), window.states[-1]
 
     def _shapes(self) -> list[tuple[int, int]]:
-        size, classes = self.hidden, len(self.class_bounds) - 1
-        return [(self.start + 1, size), (3 * size, size + 1), (3 * size, size), (classes, size + 1), (self.start, size + 1)]
+        size, classes, symbols = self.hidden, len(self.class_bounds) - 1, self.start
+        return [(symbols + 1, size), (3 * size, size + 1), (3 * size, size), (classes, size + 1), (symbols, size + 1)]
 
     def _views(self, parameters: np.ndarray) -> Weights:
         shapes = self._shapes()
@@ -139,7 +139,7 @@ class Network:
     def _predict(
         self, weights: Weights, states: np.ndarray, targets: np.ndarray, slopes: Weights | None = None
     ) -> tuple[np.ndarray, np.ndarray | None]:
-        """The targets' log-probabilities, flat. Given ``slopes``, adds to them and also returns the states' gradient."""
+        """The targets' log-probabilities, flat. Given ``slopes``, adds to them and returns the states' gradient."""
         steps, size, lanes = states.shape
         classes = len(self.class_bounds) - 1
         class_of = np.append(owners_of(self.class_bounds), classes).astype(np.int16)[targets.ravel()]
@@ -214,7 +214,7 @@ class Trainer:
         self._updates = 0
 
     def learn(self, symbols: np.ndarray, bounds: np.ndarray) -> None:
-        """Go once through all symbols of the texts. Little text gets fewer lanes, so that it still gives many updates."""
+        """Go once through all symbols of the texts. Little text gets fewer lanes, so it still gives many updates."""
         network = self._network
         lanes = int(np.clip(math.isqrt(len(symbols) // self._window), 1, self._lanes))
 

@@ -47,7 +47,7 @@ class Search:
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, search: Search = Search()) -> DataFrame:
-    """For each query the ``k`` vectors found with the largest inner product: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's ``k`` best vectors found: ``query_id``, ``rank``, ``vec_id``, and the inner product as ``score``.
 
     Both inputs have ``vec_id`` and ``embedding``; other columns are ignored. A query never finds its own id. Scores are
     exact in double precision, and ties go to the smaller id. A row takes no part if it has no id, or if its vector is
@@ -80,7 +80,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, search: S
     @F.arrow_udf("array<int>")
     def best_leaves(embeddings: pa.Array) -> pa.Array:
         # A vector is filed once per tree, so this many entries hold k different ones besides the query's own.
-        chosen = [_take(forest.search(query), probes, sizes, (k + 1) * search.trees) for query in _matrix(embeddings, width)]
+        entries = (k + 1) * search.trees
+        chosen = [_take(forest.search(query), probes, sizes, entries) for query in _matrix(embeddings, width)]
         return pa.array(chosen, pa.list_(pa.int32()))
 
     probing = materialize(asked.withColumn("leaves", best_leaves("embedding")))

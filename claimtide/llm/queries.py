@@ -43,7 +43,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> ChainCrf:
     """The line labeller, learned from the ``quality`` of two thirds of ``labels``."""
-    return quality.fit_quality(docs, labels.where(~_quality_held_out()).select("doc_id", F.col("quality").alias("label")))
+    learnable = labels.where(~_quality_held_out())
+    return quality.fit_quality(docs, learnable.select("doc_id", F.col("quality").alias("label")))
 
 
 def weighted_mix(docs: DataFrame) -> mixing.Mix:

@@ -1,4 +1,4 @@
-"""Cutting texts into the longest phrases that occur in a known text, with its suffix automaton (Blumer et al., 1985)."""
+"""Cutting texts into the longest phrases that a known text holds, with its suffix automaton (Blumer et al., 1985)."""
 
 from dataclasses import dataclass
 

@@ -235,7 +235,8 @@ def _telling(uses: DataFrame, significance: float, limit: int) -> pd.Series:
         statistic = surprise(ordinary, totals.ordinary) + surprise(toxic, totals.toxic)
         sidedness = F.abs(F.log((toxic + 0.5) / (ordinary + 0.5) * (totals.ordinary / totals.toxic)))
         telling = repeated.dropna().where((statistic >= significance) & (sidedness >= math.log(_MIN_RATE_RATIO)))
-        terms, values = telling.orderBy(statistic.desc(), "term").limit(limit).select("term", sidedness).toArrow().columns
+        best = telling.orderBy(statistic.desc(), "term").limit(limit)
+        terms, values = best.select("term", sidedness).toArrow().columns
     return pd.Series(values.to_numpy(), terms.to_numpy())
 
 
