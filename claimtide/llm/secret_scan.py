@@ -36,7 +36,7 @@ _PATTERNS = {
 
 # What makes a context sensitive: a word that announces a credential, or the user of a URL before its password.
 _SENSITIVE = r"(?i:passw|passphrase|pwd|secret|token|key|credential|auth|bearer|signature|session|cookie)|://\w+:"
-_CANDIDATE = r"[A-Za-z0-9+/_.~-]{15,}[A-Za-z0-9+/_~-]=*"
+_CANDIDATE = r"(?:[A-Za-z0-9+/_~-]|\.(?=[A-Za-z0-9])){16,}+=*"
 _IDENTIFIER_PART = r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])"
 _LETTER_SAMPLE = 2048
 
@@ -132,8 +132,13 @@ class Scanner:
 
     def __init__(self, dictionary: bytes, novelty: Novelty = Novelty()):
         self._novelty = novelty
+        # The parts of an identifier are short, and only the thorough parser makes use of matches that short.
+        settings = zstandard.ZstdCompressionParameters.from_level(
+            19, source_size=4096, dict_size=len(dictionary), write_content_size=False
+        )
         primed = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        self._compressor = zstandard.ZstdCompressor(level=19, dict_data=primed, write_content_size=False)
+        primed.precompute_compress(compression_params=settings)
+        self._compressor = zstandard.ZstdCompressor(dict_data=primed, compression_params=settings)
         # Backwards, the dictionary matches nothing but teaches the usual letters, also where a text is too short to.
         self._usual_letters = dictionary[::-1][:_LETTER_SAMPLE].lower()
 
