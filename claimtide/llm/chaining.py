@@ -13,6 +13,9 @@ GAP_COST = 0.1
 # An extension is given up once it has fallen so many edits behind its best.
 _PATIENCE = 4
 
+# More unmatched words than this are text of their own, however much matches around them.
+_LONGEST_BRIDGE = 32
+
 
 class Anchor(NamedTuple):
     """Seeds on one diagonal, which cover ``length`` words from ``start`` in the text and ``source_start``."""
@@ -112,7 +115,7 @@ def align(
 ) -> list[Alignment]:
     """The stretches along a chain of (start, source start) in which the words reach ``min_similarity``.
 
-    Each anchor is extended both ways across scattered edits. What is left between two extensions is aligned whole, and
+    Each anchor is extended both ways across scattered edits. A short gap between two extensions is aligned whole, and
     joins them if the result is still similar enough.
     """
     edit_cost = 1 / (1 - min_similarity) if min_similarity < 1 else math.inf
@@ -128,7 +131,7 @@ def align(
         new = Alignment(
             start - left[0], start + right[0], source_start - left[1], source_start + right[1], left[2] + right[2]
         )
-        if found:
+        if found and max(new.start - last.end, new.source_start - last.source_end) <= _LONGEST_BRIDGE:
             gap = edit_distance(text[last.end : new.start], source[last.source_end : new.source_start])
             joined = last._replace(end=new.end, source_end=new.source_end, edits=last.edits + gap + new.edits)
             # Either side alone must be able to pay for the gap, or a long passage would swallow what lies beside it.
