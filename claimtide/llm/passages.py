@@ -1,55 +1,54 @@
-"""Removing long passages that an earlier document already holds, word for word or with small changes.
+"""Finding and removing long passages that an earlier document already holds, word for word or with small changes.
 
-1. Seeds are the minimizers among the hashes of all runs of a few words (Schleimer et al., 2003), so texts that share a
-   stretch pick the same seeds in it.
-2. Each seed is joined to its first occurrence in the corpus. A passage in n documents gives n matches, not n² pairs.
-3. A document's matches with each source are chained (:mod:`claimtide.llm.chaining`).
-4. The source's words around each chain are fetched, and aligned with the document's.
+1. Short seeds lead from each document to the sources that first had them (:mod:`claimtide.llm.seeds`).
+2. A document's matches with each source are chained (:mod:`claimtide.llm.chaining`).
+3. The source's words around each chain are fetched, and aligned with the document's.
+4. A seed's first occurrence may lie in a mere fragment of a passage. So where all seeds recur and yet text would stay,
+   every run of a passage's full length becomes a seed too. No such run is then left in two documents.
 
-Alignment runs on past a chain's ends, so one seed that leads to a document with the whole passage is enough. A passage
-is missed only if each of its seeds first occurs in a document that holds less than a passage's length of it.
+Words are compared by two bytes of their hash, so one changed word in 65,536 passes for unchanged.
 """
 
+import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from claimtide.llm.arrays import equal_runs, owners_of
-from claimtide.llm.batches import chunk_slices, chunks, lists_of, readable, struct_of
-from claimtide.llm.chaining import align, anchors_of, chains_of
+from claimtide.llm.arrays import bounds_of, scramble, unroll
+from claimtide.llm.batches import chunk_slices, chunks, from_text, readable
+from claimtide.llm.chaining import Anchor, align, anchors_of, chains_of
+from claimtide.llm.seeds import SEEDS, first_occurrences, minimizers, seed_rows
 from claimtide.llm.words import shingle_hashes, spaced_words, text_bytes
 from claimtide.operators.joins import salts_by_count
 from claimtide.runtime.scratch import materialize, materialized
 
+_ID, _PLACE, _PLACES = pa.int64(), pa.int32(), pa.list_(pa.int32())
+_CODE = np.dtype("<u2")
+
 PASSAGE = pa.struct(
     {
-        "start_word": pa.int32(),
-        "end_word": pa.int32(),
-        "source_id": pa.int64(),
-        "source_start_word": pa.int32(),
-        "source_end_word": pa.int32(),
+        "start_word": _PLACE,
+        "end_word": _PLACE,
+        "source_id": _ID,
+        "source_start_word": _PLACE,
+        "source_end_word": _PLACE,
         "similarity": pa.float64(),
     }
 )
 
+# A chain needs the source's words from low to high. A recurring stretch is a first word and an end.
+_CHAIN = pa.struct({"source_id": _ID, "low": _PLACE, "high": _PLACE, "starts": _PLACES, "source_starts": _PLACES})
+_CHAINED = {"doc_id": _ID, "chains": pa.list_(_CHAIN), "recurring": pa.list_(_PLACES)}
+_FOUND = {"doc_id": _ID, "checksum": _ID, "passages": pa.list_(PASSAGE)}
+_ALIGNED = _FOUND | {"staying": pa.list_(pa.struct({"start": _PLACE, "words": pa.binary()}))}
 _CUT = pa.struct({"text": pa.string(), "removed_words": pa.int64(), "passages": pa.list_(PASSAGE)})
-_SEEDS = "seed long, doc_id long, start int, repeated boolean, repeats array<struct<doc_id: long, start: int>>"
-_CHAINS = pa.schema(
-    {
-        "doc_id": pa.int64(),
-        "source_id": pa.int64(),
-        "low": pa.int32(),
-        "high": pa.int32(),
-        "starts": pa.list_(pa.int32()),
-        "source_starts": pa.list_(pa.int32()),
-    }
-)
 
 # Excerpts begin and end at multiples of this, so that the documents that quote one passage ask for the same excerpt.
 _EXCERPT_GRAIN = 32
@@ -57,13 +56,16 @@ _EXCERPT_GRAIN = 32
 # A source that more chains ask for is shared among several tasks.
 _HOT_CHAINS = 10_000
 
+# So many documents are turned into Python objects at a time.
+_ROWS_AT_ONCE = 256
+
 
 @dataclass(frozen=True)
 class Matching:
     """What counts as a repeated passage, and how it is looked for.
 
-    A seed is ``seed_words`` long, and any ``spacing`` words in a row hold the start of one. Shared seeds are followed
-    up where, with less than a passage's length between them, they cover twice a seed's length.
+    A seed is ``seed_words`` long, and any ``spacing`` words in a row hold the start of one. Shared seeds are chained
+    where, with less than a passage's length between them, they cover twice a seed's length.
     """
 
     min_words: int = 50
@@ -76,35 +78,48 @@ class Matching:
             raise ValueError("Passages as short as min_words need shorter seeds or a smaller spacing.")
 
 
+def find_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """A row for each passage that a document with a smaller id holds too: ``doc_id``, ``checksum`` and ``PASSAGE``.
+
+    Ranges count words from 0 and leave out their end; ``similarity`` is one less the edits per word. Words stand
+    between ASCII white space, and the case of A-Z is ignored. Repeats within one document don't count. Null and empty
+    texts and rows without an id take no part. Rows that share an id are told apart by the checksum of their words.
+    """
+    named = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
+
+    def short_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield seed_rows(minimizers(chunk, matching.seed_words, matching.spacing) for chunk in chunks([batch]))
+
+    with materialized(named.withColumn("text", readable()).mapInArrow(short_seeds, SEEDS)) as seeds:
+        chained = materialize(_per_document(_gathered(first_occurrences(seeds)), _chain, _CHAINED, matching))
+
+    words = named.select("doc_id", from_text(_codes, pa.binary()).alias("words"))
+    evidence = _with_excerpts(chained.select("doc_id", F.inline("chains")), words)
+    cases = words.join(chained.drop("chains").hint("merge"), "doc_id").join(evidence, "doc_id", "left")
+    aligned = materialize(_per_document(cases, _align, _ALIGNED, matching))
+    found = aligned.drop("staying").union(_exact_repeats(aligned, matching))
+    return found.select("doc_id", "checksum", F.inline("passages")).distinct()
+
+
 def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """For every row of ``docs``: ``doc_id``, the ``text`` that is left, ``removed_words``, and the ``passages``.
 
-    A passage stays in the document with the least id and is cut from the others; repeats within one document stay.
-    Each of ``passages`` gives its words (from 0, end exclusive) in the original text and in its source, and their
-    ``similarity``, one less the edits per word. Words stand between ASCII white space, and the case of A-Z is ignored.
-
-    Null, empty and short texts, and rows without an id, come back unchanged. Rows that share an id are each cut against
-    earlier documents but not against each other. Other columns are ignored.
+    What :func:`find_repeated_passages` finds is cut, each word with the white space after it. So a passage stays in the
+    document with the least id. Rows without a passage, null and empty texts among them, come back unchanged, and
+    repeated rows are each cut alike. Other columns are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    named = texts.where(F.col("doc_id").isNotNull())
-    found = named.withColumn("text", readable()).mapInArrow(lambda batches: _seeds(batches, matching), _SEEDS)
-    with materialized(found) as seeds:
-        by_document = _first_occurrences(seeds).groupBy("doc_id").agg(F.collect_set("match").alias("matches"))
-        chains = materialize(
-            by_document.mapInArrow(lambda batches: _chains(batches, matching), from_arrow_type(pa.struct(_CHAINS)))
-        )
+    found = find_repeated_passages(docs, matching).groupBy("doc_id")
+    listed = found.agg(F.sort_array(F.collect_list(F.struct(*PASSAGE.names, "checksum"))).alias("found"))
 
     @F.arrow_udf(from_arrow_type(_CUT))
-    def cut(texts: pa.Array, evidence: pa.Array) -> pa.Array:
-        parts = [_cut(texts[rows], evidence[rows], matching) for rows in chunk_slices(texts)]
+    def cut(texts: pa.Array, passages: pa.Array) -> pa.Array:
+        parts = [_cut(texts[rows], passages[rows]) for rows in chunk_slices(texts)]
         return pa.chunked_array(parts, _CUT).combine_chunks()
 
-    # Both joins on the texts partition them alike, so Spark shuffles them once.
-    judged = named.join(_with_excerpts(chains, named), "doc_id", "left").withColumn(
-        "cut", cut(readable(F.when(F.col("evidence").isNotNull(), F.col("text"))), "evidence")
-    )
-    return judged.unionByName(texts.where(F.col("doc_id").isNull()), allowMissingColumns=True).select(
+    affected = readable(F.when(F.col("found").isNotNull(), F.col("text")))
+    judged = docs.select("doc_id", "text").join(listed, "doc_id", "left").withColumn("cut", cut(affected, "found"))
+    return judged.select(
         "doc_id",
         F.coalesce("cut.text", "text").alias("text"),
         F.coalesce("cut.removed_words", F.lit(0)).alias("removed_words"),
@@ -112,149 +127,167 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
     )
 
 
-def _minimizers(chunk: pa.RecordBatch, matching: Matching) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash, document and first word of each seed."""
-    words = spaced_words(chunk["text"])
-    word_hashes, words_left = words.hashes(), words.words_left()
-    hashes = shingle_hashes(word_hashes, matching.seed_words)
-    # Runs that leave their text rank 0, below all others, so a window that holds one picks nothing.
-    ranks = np.where(words_left >= matching.seed_words, hashes.astype(np.uint32) | 1, 0)
-    least = ranks.copy()
-    for step in range(1, matching.spacing):
-        np.minimum(least[:-step], ranks[step:], out=least[:-step])
-    best_window = least.copy()
-    for step in range(1, matching.spacing):
-        np.maximum(best_window[step:], least[:-step], out=best_window[step:])
-    at = np.flatnonzero((ranks == best_window) & (ranks > 0))
-
-    # Where a word repeats on and on, every run ties for the least; one per spacing is enough.
-    at = at[equal_runs(hashes[at] + (at + words_left[at] % matching.spacing).view(np.uint64))[:-1]]
-    # Such a seed first occurs in some short stutter, so it gets a companion that is a whole passage long.
-    stutters = at[(hashes[at] == np.roll(hashes[at], -1)) & (words_left[at] >= matching.min_words)]
-    stretches = word_hashes[stutters[:, None] + np.arange(matching.min_words)].ravel()
-    seeds = np.append(hashes[at], shingle_hashes(stretches, matching.min_words)[:: matching.min_words])
-
-    at = np.append(at, stutters)
-    text = np.searchsorted(words.bounds, at, "right") - 1
-    return seeds.view(np.int64), chunk["doc_id"].to_numpy()[text], (at - words.bounds[text]).astype(np.int32)
-
-
-def _seeds(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
-    """A row for each different seed of a batch: its first occurrence there, and its ``repeats``."""
-    for batch in batches:
-        seeds, ids, starts = map(np.concatenate, zip(*(_minimizers(chunk, matching) for chunk in chunks([batch]))))
-        order = np.lexsort((ids, seeds))
-        bounds = equal_runs(seeds[order])
-        first, later = order[bounds[:-1]], np.delete(order, bounds[:-1])
-        repeats = lists_of(bounds - np.arange(len(bounds)), struct_of(doc_id=ids[later], start=starts[later]))
-        columns = [seeds[first], ids[first], starts[first], np.diff(bounds) > 1, repeats]
-        yield pa.record_batch(columns, ["seed", "doc_id", "start", "repeated", "repeats"])
-
-
-def _first_occurrences(seeds: DataFrame) -> DataFrame:
-    """Each seed of a ``doc_id`` that an earlier document has too, as a ``match`` with its first occurrence.
-
-    Only one occurrence per batch competes for being first, and its repeats then follow it by a key that includes its
-    document. So not even a seed that all documents share brings more than a row per batch to one task.
-    """
-    in_order = Window.partitionBy("seed").orderBy("doc_id", "start").rowsBetween(Window.unboundedPreceding, 0)
-    leaders = seeds.drop("repeats").withColumns(
-        {"source_id": F.first("doc_id").over(in_order), "source_start": F.first("start").over(in_order)}
-    )
-    repeats = seeds.where("repeated").select("seed", "doc_id", "repeats")
-    occurrences = F.concat(F.array(F.struct("doc_id", "start")), F.coalesce("repeats", F.array()))
-    return (
-        leaders.where("repeated or doc_id != source_id")
-        .join(repeats, ["seed", "doc_id"], "left")
-        .select("source_id", "source_start", F.inline(occurrences))
-        .where("doc_id != source_id")
-        .select("doc_id", F.struct("start", "source_id", "source_start").alias("match"))
-    )
+# The Spark steps.
+
+
+def _gathered(found: DataFrame) -> DataFrame:
+    """Each document's ``matches`` as flat triples of start, source and source start. It has fewer than words."""
+    triples = F.collect_set(F.array(F.col("start").cast("long"), "source_id", "source_start"))
+    return found.groupBy("doc_id").agg(F.flatten(F.sort_array(triples)).alias("matches"))
 
 
-def _chains(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
-    """The chains of each document's matches, with the range ``low:high`` of the source's words that each needs."""
-    for batch in batches:
-        matches = batch["matches"].flatten()
-        ids = batch["doc_id"].to_numpy()[owners_of(batch["matches"].offsets.to_numpy())]
-        rows = np.column_stack([ids, *(field.to_numpy() for field in matches.flatten())])
-        rows = rows[np.lexsort((rows[:, 1], rows[:, 0]))]
-        apart = (np.diff(rows[:, 0]) != 0) | (np.diff(rows[:, 1]) >= matching.min_words)
-        regions = equal_runs(np.append(0, np.cumsum(apart)))
-        wide = rows[regions[1:] - 1, 1] - rows[regions[:-1], 1] >= matching.seed_words
-        rows = rows[np.repeat(wide, np.diff(regions))]
-
-        chains = []
-        for own in np.split(rows, equal_runs(rows[:, 0])[1:-1]):
-            by_source = defaultdict(list)
-            for doc_id, start, source_id, source_start in own.tolist():
-                by_source[doc_id, source_id].append((start, source_start))
-            for pair, seeds in by_source.items():
-                for chain in chains_of(anchors_of(seeds, matching.seed_words, matching.spacing)):
-                    starts, source_starts, lengths = zip(*chain)
-                    low = max(0, source_starts[0] - matching.min_words)
-                    high = source_starts[-1] + lengths[-1] + matching.min_words
-                    chains.append((*pair, low - low % _EXCERPT_GRAIN, high + -high % _EXCERPT_GRAIN, starts, source_starts))
-        yield pa.RecordBatch.from_struct_array(pa.array(chains, pa.struct(_CHAINS)))
-
-
-def _with_excerpts(chains: DataFrame, texts: DataFrame) -> DataFrame:
-    """For each ``doc_id`` its chains as ``evidence``, each with the ``words`` of its range of the source."""
-    wanted = chains.groupBy(F.col("source_id").alias("doc_id")).agg(F.collect_set(F.array("low", "high")).alias("ranges"))
+def _per_document(rows: DataFrame, work: Callable, fields: dict[str, pa.DataType], matching: Matching) -> DataFrame:
+    """What ``work`` makes of each row, unless that is nothing."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in (batch[at : at + _ROWS_AT_ONCE] for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE)):
+            results = (work(matching, **row) for row in some.to_pylist())
+            yield pa.RecordBatch.from_struct_array(pa.array(filter(None, results), pa.struct(fields)))
+
+    return rows.mapInArrow(run, from_arrow_type(pa.struct(fields)))
+
+
+def _with_excerpts(chains: DataFrame, words: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with its ``chains``, each with the ``words`` that it needs of its source."""
+    ranges = F.collect_set(F.struct("low", "high")).alias("ranges")
+    wanted = chains.groupBy(F.col("source_id").alias("doc_id")).agg(ranges)
+    low, high = F.col("low") * _CODE.itemsize, F.col("high") * _CODE.itemsize
+    salts = salts_by_count(chains.groupBy("source_id").count(), _HOT_CHAINS)
     excerpts = (
-        texts.join(wanted.hint("merge"), "doc_id")
-        .withColumn("text", readable())
-        .mapInArrow(_excerpts, "source_id long, low long, high long, words binary")
+        words.join(wanted.hint("merge"), "doc_id")
+        .select(F.col("doc_id").alias("source_id"), F.inline("ranges"), "words")
+        .withColumn("words", F.substr("words", low + 1, high - low))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     )
-    salts = salts_by_count(chains.groupBy("source_id").count(), _HOT_CHAINS)
-    copies = excerpts.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     asking = chains.withColumn("salt", F.pmod(F.xxhash64("doc_id"), salts).cast("int"))
-    evidence = F.collect_list(F.struct("starts", "source_id", "source_starts", "low", "words")).alias("evidence")
-    return asking.join(copies.hint("merge"), ["source_id", "low", "high", "salt"]).groupBy("doc_id").agg(evidence)
-
-
-def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The wanted ranges of each text, as four bytes of each word's hash."""
-    for chunk in chunks(batches):
-        words = spaced_words(chunk["text"])
-        by_text = np.split(words.hashes().astype("<u4"), words.bounds[1:-1])
-        yield pa.RecordBatch.from_pylist(
-            [
-                {"source_id": doc_id, "low": low, "high": high, "words": hashes[low:high].tobytes()}
-                for doc_id, ranges, hashes in zip(chunk["doc_id"].to_pylist(), chunk["ranges"].to_pylist(), by_text)
-                for low, high in ranges
-            ]
-        )
-
-
-def _cut(texts: pa.Array, evidence: pa.Array, matching: Matching) -> pa.Array:
-    """For each text a row of ``_CUT``, or null if it has no passage. A word goes with the white space after it."""
+    served = asking.join(excerpts.hint("merge"), ["source_id", "low", "high", "salt"])
+    return served.groupBy("doc_id").agg(F.collect_list(F.struct(*_CHAIN.names, "words")).alias("chains"))
+
+
+def _exact_repeats(aligned: DataFrame, matching: Matching) -> DataFrame:
+    """Rows of ``_FOUND`` for the full-length runs that would stay in more than one document."""
+
+    def long_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretches in (batch[rows] for batch in batches for rows in chunk_slices(batch["words"])):
+            codes = np.frombuffer(b"".join(stretches["words"].to_pylist()), _CODE)
+            lengths = pc.binary_length(stretches["words"]).to_numpy() // _CODE.itemsize
+            stretch, place = unroll(lengths)
+            ids, starts = (stretches[name].to_numpy()[stretch] for name in ("doc_id", "start"))
+            hashes, whole = shingle_hashes(scramble(codes + np.uint64(1)), width), place + width <= lengths[stretch]
+            yield seed_rows([(hashes[whole], ids[whole], (starts + place)[whole])])
+
+    width = matching.min_words
+    seeds = aligned.select("doc_id", F.inline("staying")).mapInArrow(long_seeds, SEEDS)
+    repeats = _gathered(first_occurrences(seeds).where("doc_id != source_id"))
+    # Where different texts share an id, it isn't known whose run a seed was.
+    texts = aligned.groupBy("doc_id").agg(F.min("checksum").alias("checksum"), F.max("checksum").alias("other"))
+    unambiguous = texts.where("checksum = other").drop("other")
+    return _per_document(repeats.join(unambiguous, "doc_id"), _join_runs, _FOUND, matching)
+
+
+# The work on one document.
+
+
+def _chain(matching: Matching, doc_id: int, matches: list[int]) -> tuple | None:
+    """A row of ``_CHAINED``."""
+    triples, reach = list(zip(matches[::3], matches[1::3], matches[2::3])), matching.spacing - 1
+    stretches = ((own[0][0] - reach, own[-1][0] + matching.seed_words + reach) for own in _clusters(triples, reach + 2))
+    recurring = [(max(0, first), end) for first, end in stretches if end - first >= matching.min_words]
+
+    borrowed = _clusters([triple for triple in triples if triple[1] != doc_id], matching.min_words)
+    promising = [triple for own in borrowed if own[-1][0] - own[0][0] >= matching.seed_words for triple in own]
+    chains = []
+    for source_id, anchors in _anchors_by_source(promising, matching.seed_words, matching.spacing):
+        for starts, source_starts, lengths in (zip(*chain) for chain in chains_of(anchors)):
+            low = max(0, source_starts[0] - matching.min_words)
+            high = source_starts[-1] + lengths[-1] + matching.min_words
+            chains.append((source_id, low - low % _EXCERPT_GRAIN, high + -high % _EXCERPT_GRAIN, starts, source_starts))
+    return (doc_id, chains, recurring) if chains or recurring else None
+
+
+def _align(matching: Matching, doc_id: int, words: bytes, recurring: list, chains: list[dict] | None) -> tuple:
+    """A row of ``_ALIGNED``: the passages along the chains, and the recurring runs of which some word would stay."""
+    codes, width, passages = np.frombuffer(words, _CODE), matching.min_words, []
+    text = codes.tolist()
+    for chain in chains or []:
+        source, low = np.frombuffer(chain["words"], _CODE).tolist(), chain["low"]
+        anchors = zip(chain["starts"], (start - low for start in chain["source_starts"]))
+        for found in align(text, source, anchors, matching.min_similarity):
+            if found.end - found.start >= width:
+                in_source = chain["source_id"], low + found.source_start, low + found.source_end
+                passages.append((found.start, found.end, *in_source, found.similarity))
+
+    def per_run(which: np.ndarray) -> np.ndarray:
+        before = bounds_of(which)
+        return before[width:] - before[:-width]
+
+    doubtful = (per_run(_covered(recurring, len(text))) == width) & (per_run(_covered(passages, len(text))) < width)
+    edges = np.flatnonzero(np.diff(doubtful, prepend=False, append=False)).tolist()
+    staying = [(first, codes[first : end + width - 1].tobytes()) for first, end in zip(edges[::2], edges[1::2])]
+    return doc_id, zlib.crc32(words), _fewest(passages), staying
+
+
+def _join_runs(matching: Matching, doc_id: int, matches: list[int], checksum: int) -> tuple:
+    """A row of ``_FOUND`` from the matches of full-length seeds."""
+    triples = zip(matches[::3], matches[1::3], matches[2::3])
+    passages = [
+        (start, start + length, source_id, source_start, source_start + length, 1.0)
+        for source_id, anchors in _anchors_by_source(triples, matching.min_words, matching.min_words)
+        for start, source_start, length in anchors
+    ]
+    return doc_id, checksum, _fewest(passages)
+
+
+def _clusters(triples: list[tuple], gap: int) -> list[list[tuple]]:
+    """Matches in text order, split wherever their starts are ``gap`` or more apart."""
+    clusters: list[list[tuple]] = []
+    for triple in triples:
+        if not clusters or triple[0] - clusters[-1][-1][0] >= gap:
+            clusters.append([])
+        clusters[-1].append(triple)
+    return clusters
+
+
+def _anchors_by_source(triples: Iterable[tuple], seed_words: int, spacing: int) -> Iterator[tuple[int, list[Anchor]]]:
+    by_source = defaultdict(list)
+    for start, source_id, source_start in triples:
+        by_source[source_id].append((start, source_start))
+    return ((source_id, anchors_of(seeds, seed_words, spacing)) for source_id, seeds in by_source.items())
+
+
+def _fewest(passages: list[tuple]) -> list[tuple]:
+    """The passages in order, without those whose words the others cover."""
+    kept: list[tuple] = []
+    for passage in sorted(passages, key=lambda passage: (passage[0], -passage[1], passage[2:])):
+        if not kept or passage[1] > kept[-1][1]:
+            if len(kept) > 1 and passage[0] <= kept[-2][1]:
+                kept.pop()
+            kept.append(passage)
+    return kept
+
+
+def _covered(ranges: Iterable, words: int) -> np.ndarray:
+    covered = np.zeros(words, np.bool_)
+    for first, end, *_ in ranges:
+        covered[first:end] = True
+    return covered
+
+
+def _codes(texts: pa.Array) -> pa.Array:
+    words = spaced_words(texts)
+    return pa.array([own.tobytes() for own in np.split(words.hashes().astype(_CODE), words.bounds[1:-1])], pa.binary())
+
+
+def _cut(texts: pa.Array, found: pa.Array) -> pa.Array:
+    """For each text a row of ``_CUT``, or null if it has no passage."""
     words, (data, text_bounds) = spaced_words(texts), text_bytes(texts)
-    hashes = words.hashes().astype("<u4")
+    codes = words.hashes().astype(_CODE)
     results: list[tuple | None] = [None] * len(texts)
-    for row in np.flatnonzero(evidence.is_valid()).tolist():
-        own = slice(words.bounds[row], words.bounds[row + 1])
-        passages, removed = _passages(hashes[own].tolist(), evidence[row].as_py(), matching)
-        if passages:
-            first, end = text_bounds[row], text_bounds[row + 1] - 1
+    for row in np.flatnonzero(found.is_valid()).tolist():
+        own, first, end = slice(*words.bounds[row : row + 2]), text_bounds[row], text_bounds[row + 1] - 1
+        checksum = zlib.crc32(codes[own])
+        if passages := [tuple(each.values())[:-1] for each in found[row].as_py() if each["checksum"] == checksum]:
+            removed = _covered(passages, own.stop - own.start)
             kept = np.repeat(np.append(True, ~removed), np.diff(words.starts[own], prepend=first, append=end))
             results[row] = (data[first:end][kept].tobytes().decode(), int(removed.sum()), passages)
     return pa.array(results, _CUT)
-
-
-def _passages(text: list[int], chains: list[dict], matching: Matching) -> tuple[list[tuple], np.ndarray]:
-    """A text's rows of ``PASSAGE`` in order, and which words they cover. One within longer ones isn't listed."""
-    aligned = []
-    for chain in chains:
-        source, low = np.frombuffer(chain["words"], "<u4").tolist(), chain["low"]
-        anchors = zip(chain["starts"], (start - low for start in chain["source_starts"]))
-        for found in align(text, source, anchors, matching.min_similarity):
-            if found.end - found.start >= matching.min_words:
-                in_source = chain["source_id"], low + found.source_start, low + found.source_end
-                aligned.append((found.start, found.end, *in_source, found.similarity))
-    passages, covered = [], np.zeros(len(text), np.bool_)
-    for passage in sorted(aligned, key=lambda passage: (passage[0] - passage[1], passage)):
-        if not covered[passage[0] : passage[1]].all():
-            covered[passage[0] : passage[1]] = True
-            passages.append(passage)
-    return sorted(passages), covered
