@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from claimtide.llm.arrays import bounds_of, run_sums, unroll
 from claimtide.llm.batches import CHUNK_BYTES, from_text, readable, struct_of
+from claimtide.llm.samples import has_a_chance
 from claimtide.llm.suffix_automaton import PADDING, PhraseCounter, suffix_automaton
 from claimtide.llm.words import bare_words, single_spaced
-from claimtide.operators.joins import broadcast_if_few
-from claimtide.runtime.scratch import materialized
+from claimtide.operators.joins import broadcast_if_few, look_up
+from claimtide.runtime.scratch import materialize, materialized
 
 UNDETERMINED = "und"
 
@@ -53,10 +54,7 @@ def fit_languages(
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     texts = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    draws = texts.select("lang", "draw").distinct().withColumn("turn", turn).where(F.col("turn") <= sample_documents)
-
-    with materialized(draws.drop("turn")) as chosen:
+    with materialized(_least_draws(texts.select("lang", "draw").distinct(), sample_documents)) as chosen:
         documents, languages = chosen.agg(F.count("*"), F.count_distinct("lang")).first()
         limit = max(1, min(sample_bytes, total_bytes // max(languages, 1)))
 
@@ -119,13 +117,22 @@ def _lanes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.ascontiguousarray(lanes.T), bounds_of(stretches), lengths
 
 
+def _least_draws(draws: DataFrame, limit: int) -> DataFrame:
+    """Each language's ``limit`` least draws. Those without a chance go first, so a large language is no hot key."""
+    stored = materialize(draws)
+    counted = look_up(stored, stored.groupBy("lang").count(), "lang")
+    turn = F.row_number().over(Window.partitionBy(F.struct("lang")).orderBy("draw"))
+    ranked = counted.where(has_a_chance(F.col("draw"), limit, F.col("count"))).withColumn("turn", turn)
+    return ranked.where(F.col("turn") <= limit).select("lang", "draw")
+
+
 def _by_sharing(texts: DataFrame) -> DataFrame:
-    """Each text as up to two: its lines that occur in another language's texts too, which ``is_shared``, and the rest."""
-    line, same_line = F.col("line"), Window.partitionBy("line")
+    """Each text as up to two: its lines that another language's texts have too, which ``is_shared``, and the rest."""
+    line = F.col("line")
     lines = texts.select("lang", "draw", F.explode(F.array_distinct(F.split(readable(), "\n"))).alias("line"))
+    sharing = lines.groupBy(line).agg((F.min("lang") != F.max("lang")).alias("is_shared"))
     return (
-        lines.where(line.rlike(_LETTER))
-        .withColumn("is_shared", F.min("lang").over(same_line) != F.max("lang").over(same_line))
+        look_up(lines.where(line.rlike(_LETTER)), sharing, "line")
         .groupBy("lang", "draw", "is_shared")
         .agg(F.array_join(F.sort_array(F.collect_list(line)), " ").alias("text"))
     )

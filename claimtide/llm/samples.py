@@ -7,14 +7,18 @@ from claimtide.llm.batches import readable
 from claimtide.runtime.scratch import materialize
 
 
+def has_a_chance(draw: Column, limit: int, rows: Column) -> Column:
+    """Whether a 64-bit hash can be among the ``limit`` least of so many, with a margin of ten deviations at least."""
+    return (draw / 2.0**64 + 0.5) * rows <= 2 * limit + 100
+
+
 def least_hashes(rows: DataFrame, draw: Column, limit: int) -> DataFrame:
     """The ``limit`` rows with the least ``draw``, a 64-bit hash.
 
     Rows that have no real chance are dropped where they lie, so the last step gets about twice the limit however many
     partitions there are.
     """
-    share = (2 * limit + 100) / max(rows.count(), 1)
-    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(limit)
+    return rows.where(has_a_chance(draw, limit, F.lit(rows.count()))).orderBy(draw).limit(limit)
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
