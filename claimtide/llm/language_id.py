@@ -27,7 +27,14 @@ UNDETERMINED = "und"
 LANGUAGE = pa.struct({"lang": pa.string(), "score": pa.float64(), "bits_per_byte": pa.float64()})
 
 # A text is parsed in stretches of this length, thousands side by side. A phrase ends with its stretch.
-LANE_BYTES = 512
+LANE_BYTES = 128
+
+# A stretch costs a language at most so many bits per byte more than the one that suits it best. Foreign letters are
+# very dear, and would otherwise let a quotation outweigh the text around it.
+_MAX_EXCESS_BITS = 0.75
+
+# The estimate is rough, so a language is taken to be half as likely only for each so many further bits.
+_BITS_PER_HALVING = 4
 
 _LETTER = r"\p{L}"
 _PIECE_WORDS = 32
@@ -77,10 +84,9 @@ def fit_languages(
 def with_language(docs: DataFrame, languages: list[Language]) -> DataFrame:
     """``docs`` with the struct ``language``: the winning ``lang``, a ``score`` from 0 to 1, and its ``bits_per_byte``.
 
-    The score is the winner's share when each further phrase makes a language e times less likely. Ties go to the
-    language that sorts first. A null text or one without a letter, and any text if no language was learned, is
-    ``UNDETERMINED`` with the score 0. Every row is judged by its whole ``text`` alone. Other columns pass through,
-    nulls included; an earlier ``language`` is replaced.
+    The score is the winner's share of the likelihood. Ties go to the language that sorts first. A null text or one
+    without a letter, and any text if no language was learned, is ``UNDETERMINED`` with the score 0. Every row is judged
+    by its whole ``text`` alone. Other columns pass through, nulls included; an earlier ``language`` is replaced.
     """
     return docs.withColumn("language", from_text(lambda texts: _identify(texts, languages), LANGUAGE, 4 * CHUNK_BYTES))
 
@@ -88,33 +94,36 @@ def with_language(docs: DataFrame, languages: list[Language]) -> DataFrame:
 def _identify(texts: pa.Array, languages: list[Language]) -> pa.Array:
     if not languages:
         return pa.array([(UNDETERMINED, 0.0, None)] * len(texts), LANGUAGE)
-    lanes, lane_bounds, lengths = _lanes(texts)
+    lanes, lane_bounds, lane_bytes = _lanes(texts)
     phrase_bits = np.log2([language.sample_bytes + 256 for language in languages])
-    phrases = [run_sums(PhraseCounter.of(language.transitions).count(lanes), lane_bounds) for language in languages]
-    bits = np.array(phrases) * phrase_bits[:, None]
+    phrases = np.array([PhraseCounter.of(language.transitions).count(lanes) for language in languages])
+    lane_bits = phrases * phrase_bits[:, None]
+    limited = np.minimum(lane_bits, lane_bits.min(axis=0) + _MAX_EXCESS_BITS * lane_bytes)
+    bits = np.array([run_sums(own, lane_bounds) for own in limited])
     winner, least = bits.argmin(axis=0), bits.min(axis=0)
-    share = 1 / np.exp((least - bits) / phrase_bits[winner]).sum(axis=0)
+    share = 1 / np.exp2((least - bits) / _BITS_PER_HALVING).sum(axis=0)
 
     has_letter = np.asarray(pc.match_substring_regex(texts, _LETTER))
     names = pa.array([*(language.name for language in languages), UNDETERMINED])
     return struct_of(
         lang=names.take(np.where(has_letter, winner, len(languages))),
         score=share * has_letter,
-        bits_per_byte=pa.array(least / np.maximum(lengths, 1), mask=~has_letter),
+        bits_per_byte=pa.array(least / np.maximum(run_sums(lane_bytes, lane_bounds), 1), mask=~has_letter),
     )
 
 
 def _lanes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The texts' stretches as the columns of a matrix, the bounds of each text's columns, and each text's length."""
+    """The texts' stretches as the columns of a matrix, the bounds of each text's columns, and each one's length."""
     words = single_spaced(bare_words(texts, digits=False))
     places = np.append(0, words.ends + 1)[words.bounds]
     lengths = np.diff(places)
     stretches = -(-lengths // LANE_BYTES)
     owner, number = unroll(stretches)
-    filled = np.arange(LANE_BYTES) < (lengths[owner] - number * LANE_BYTES)[:, None]
+    lane_bytes = np.minimum(lengths[owner] - number * LANE_BYTES, LANE_BYTES)
+    filled = np.arange(LANE_BYTES) < lane_bytes[:, None]
     lanes = np.full(filled.shape, PADDING, np.uint8)
     lanes[filled] = words.data[: places[-1]]
-    return np.ascontiguousarray(lanes.T), bounds_of(stretches), lengths
+    return np.ascontiguousarray(lanes.T), bounds_of(stretches), lane_bytes
 
 
 def _least_draws(draws: DataFrame, limit: int) -> DataFrame:

@@ -56,6 +56,11 @@ def test_the_whole_text_decides_and_boilerplate_is_not_learned(spark, languages)
     assert [name for _, name, _ in found] == ["south", "north"]
 
 
+def test_a_quotation_in_foreign_letters_does_not_outweigh_the_text(spark, languages):
+    quoting = f"{Writer('north').line(300)} {Writer('east').line(100)}"
+    assert predictions(documents(spark, [quoting]), languages)[0][1] == "north"
+
+
 def test_samples_are_bounded_and_ties_go_to_the_first_name(spark):
     text = Writer().prose(50)
     twins = fit_languages(documents(spark, [(0, text, "b"), (1, text, "a")]), total_bytes=600)
