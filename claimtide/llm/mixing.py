@@ -190,11 +190,13 @@ def permute(values: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarr
 
 def _identity() -> Column:
     """Tells documents apart even where ids are missing or repeated."""
-    return F.struct("doc_id", "source", F.xxhash64("text").alias("text")).alias("identity")
+    fields = F.struct("doc_id", "source", F.xxhash64("text"))
+    # With the very type that it has once stored, a join needs no cast and its partitioning serves the next step too.
+    return fields.cast("struct<doc_id: long, source: string, text: long>").alias("identity")
 
 
 def _uses(documents: DataFrame, seed: int) -> DataFrame:
-    """A row for each ``epoch`` in which a document is used, with its ``start`` in the source's stream and its ``words``.
+    """A row for each ``epoch`` in which a document is used, with its ``start`` in the stream and its ``words``.
 
     The running total is taken within buckets and then over the buckets, so a source of n documents never has more than
     about √n rows in one window.

@@ -116,7 +116,9 @@ def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, tile_
 
 def _identity() -> Column:
     """Tells rows apart even where ids are missing or repeated, and sorts by id with the missing ones last."""
-    return F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", F.xxhash64("text").alias("text")).alias("identity")
+    fields = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"))
+    # With the very type that it has once stored, a join needs no cast and its partitioning serves the next step too.
+    return fields.cast("struct<nameless: boolean, doc_id: long, text: long>").alias("identity")
 
 
 def _with_keepers(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
