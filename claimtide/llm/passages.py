@@ -196,8 +196,10 @@ def _chain(matching: Matching, doc_id: int, matches: list[int]) -> tuple | None:
 
     borrowed = _clusters([triple for triple in triples if triple[1] != doc_id], matching.min_words)
     promising = [triple for own in borrowed if own[-1][0] - own[0][0] >= matching.seed_words for triple in own]
+    # Periodic text meets one place of its source again and again. Aligning that once per passage length is enough.
+    distinct = {(start // matching.min_words, *source): (start, *source) for start, *source in promising[::-1]}.values()
     chains = []
-    for source_id, anchors in _anchors_by_source(promising, matching.seed_words, matching.spacing):
+    for source_id, anchors in _anchors_by_source(distinct, matching.seed_words, matching.spacing):
         for starts, source_starts, lengths in (zip(*chain) for chain in chains_of(anchors)):
             low = max(0, source_starts[0] - matching.min_words)
             high = source_starts[-1] + lengths[-1] + matching.min_words
