@@ -8,6 +8,7 @@ an empty table, and all but the last return the columns that they were given, ex
 """
 
 import argparse
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,12 +36,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every row, with its secrets masked. Texts without a secret, null ones too, stay as they are."""
-    return _recounted(secret_scan.mask_secrets(docs, secret_scan.identifier_dictionary(docs)))
+    return _changing_texts(docs, secret_scan.mask_secrets, secret_scan.identifier_dictionary(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin out each source to its weight, in shuffled shards. Wordless texts go; repeated rows count once."""
-    return _recounted(mixing.mixed_documents(docs, weighted_mix(docs)))
+    return _changing_texts(docs, mixing.mixed_documents, weighted_mix(docs))
 
 
 STAGES = [
@@ -70,9 +71,12 @@ def main() -> None:
     mix.sortWithinPartitions("shard", "position").write.parquet(arguments.output_dir)
 
 
-def _recounted(docs: DataFrame) -> DataFrame:
-    """``n_chars`` follows a text that was changed."""
-    return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+def _changing_texts(docs: DataFrame, operator: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """Apply an operator, and let ``n_chars`` grow or shrink with each text that it changes."""
+    if "n_chars" not in docs.columns:
+        return operator(docs, *arguments)
+    n_chars, length = F.col("n_chars"), F.coalesce(F.length("text"), F.lit(0))
+    return operator(docs.withColumn("n_chars", n_chars - length), *arguments).withColumn("n_chars", n_chars + length)
 
 
 if __name__ == "__main__":
