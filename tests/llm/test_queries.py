@@ -1,6 +1,7 @@
 """The production queries and the pipeline: on the sample tables, on planted cases, and on odd and empty tables."""
 
 import hashlib
+import re
 import zlib
 from concurrent.futures import ThreadPoolExecutor
 
@@ -8,11 +9,12 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from claimtide.llm import queries
 from claimtide.runtime.scratch import materialize
-from tests.helpers import rows
+from tests.helpers import final_plan, rows, settings
 from tests.llm.corpus import Writer, document_table, odd_documents, words_of
 from tests.llm.test_near_duplicates import simhash
 from tests.llm.test_quality import junk
@@ -182,3 +184,16 @@ def test_a_stage_takes_odd_rows_and_keeps_their_columns(spark, planted_dir, name
     assert {(None,), (3,), (5,), (6,)} <= set(rows(result, "doc_id"))
     assert result.dtypes == odd.dtypes or name == "mixing"
     assert set(rows(result, "row", "identity", "quality", "leaks", "secrets", "size")) == {("mine",) * 6}
+
+
+def test_a_row_without_a_secret_keeps_even_a_wrong_length(spark, planted_dir):
+    odd = odd_documents(spark).withColumn("n_chars", F.col("doc_id"))
+    assert rows(corpus_pipeline.mask_secrets(spark, odd, planted_dir)) == rows(odd)
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_near_duplicates, corpus_pipeline.mix_sources])
+def test_one_shuffle_of_either_side_serves_both_the_join_and_the_choice_among_repeats(spark, planted_dir, stage):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(stage(spark, queries.read_table(spark, planted_dir, "documents"), planted_dir))
+    assert len(re.findall(r"Exchange hashpartitioning\((cast\()?identity#\d+( as|, \d)", plan)) == 2
+    assert not re.search("Cartesian|NestedLoop", plan)
