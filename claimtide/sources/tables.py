@@ -21,6 +21,7 @@ from claimtide.runtime.literals import no_rows
 from claimtide.runtime.parallel import side_by_side
 
 _FILE = schemas.columns(data_file=schemas.TEXT, size_bytes=schemas.COUNT)
+_PLACE = schemas.columns(_FILE, row_index=schemas.COUNT)
 
 # Where a finished replacement waits during the renames: for the whole folder, or for some of its entries.
 _NEXT_TABLE, _NEXT_ENTRIES = "next-table", "next-entries"
@@ -82,7 +83,7 @@ class Table:
             untouched = ~F.element_at(F.split("data_file", "/"), -2).isin(waiting)
             return self._scan(self.folder).where(untouched).union(self._scan(self._beside / _NEXT_ENTRIES))
         if self.name and self.spark.catalog.tableExists(self.name):
-            return self.spark.table(self.name).select(*self.schema.names, *row_place())
+            return self.spark.table(self.name).select("*", *row_place()).to(schemas.columns(self.schema, _PLACE))
         return self._scan(self.folder)
 
     def files(self) -> DataFrame:
@@ -194,7 +195,7 @@ class Table:
 
     def _scan(self, folder: Folder) -> DataFrame:
         if not folder.exists():
-            return no_rows(self.spark, schemas.columns(self.schema, _FILE, row_index=schemas.COUNT))
+            return no_rows(self.spark, schemas.columns(self.schema, _PLACE))
         return self.spark.read.schema(self.schema).parquet(folder.path).select(*self.schema.names, *row_place())
 
     def _write(self, rows: DataFrame, path: str) -> None:

@@ -57,3 +57,8 @@ def test_jobs_keep_tables_under_the_names_that_they_are_given(spark, tmp_path):
         assert other.table(name).count() == other.read.parquet(table_location(other, name)).count() == 2
     assert other.table("marts.silver_claims").count() == other.table("marts.staged_daily_billing").count() == 2
     assert main(["backlog", *lake], spark) == 0
+
+
+def test_gold_can_be_built_from_a_bronze_table_that_another_job_keeps(spark, database, awkward_dir):
+    assert main(["build", "catalog:adopted", "--name", "claims_submitted=insurer.claims_submitted"], spark) == 0
+    assert rows(spark.table("adopted.dim_providers")) == expected(awkward_dir, "dim_providers")
