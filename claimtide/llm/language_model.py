@@ -83,16 +83,16 @@ class LanguageModel:
     parameters: np.ndarray
 
 
-def fit_language_model(docs: DataFrame, training: Training = Training(), common_tokens: int = 250_000) -> LanguageModel:
+def fit_language_model(docs: DataFrame, training: Training = Training(), common_tokens: int = 400_000) -> LanguageModel:
     """Count the tokens of all of ``docs``, and train the network on all of them. A null ``text`` is empty.
 
-    The counts of the ``common_tokens`` commonest tokens are kept at hand for the tasks; this changes no score.
+    The counts of up to ``common_tokens`` commonest tokens are kept at hand for the tasks; this changes no score.
     """
     texts = docs.select("doc_id", readable().alias("text"))
     partial = texts.select("text").mapInArrow(_count_tokens, "token long, group short, count long")
     counts = materialize(partial.groupBy("token", "group").agg(F.sum("count").alias("count")))
     by_group = counts.groupBy("group").agg(F.sum("count").alias("tokens"), F.count("*").alias("distinct")).collect()
-    top = counts.orderBy(F.desc("count"), "token").limit(max(common_tokens, training.own_symbols)).toArrow()
+    top = _commonest(counts, training.own_symbols, common_tokens)
     common = pd.Series(top["count"].to_numpy(), top["token"].to_numpy())
 
     own = top[: training.own_symbols]
@@ -183,6 +183,18 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"token": distinct, "group": group_of, "count": np.bincount(token_of)})
 
 
+def _commonest(counts: DataFrame, at_least: int, at_most: int) -> pa.Table:
+    """The commonest tokens in order. A histogram finds a count that few enough reach, so no task sorts the rest."""
+    magnitude, taken, least = F.floor(F.log2("count")), 0, None
+    for step, tokens in sorted(counts.groupBy(magnitude).count().collect(), reverse=True):
+        if taken + tokens > at_most:
+            break
+        taken, least = taken + tokens, step
+    if taken < at_least:
+        return counts.orderBy(F.desc("count"), "token").limit(at_least).toArrow()
+    return counts.where(magnitude >= least).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
+
+
 def _look_up(
     texts: pa.Array, common: pd.Series, symbols: Symbols, masses: np.ndarray
 ) -> tuple[pa.StructArray, np.ndarray]:
