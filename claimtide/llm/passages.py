@@ -1,10 +1,11 @@
 """Finding and removing long passages that an earlier document already holds, word for word or with small changes.
 
-1. Short seeds lead from each document to the sources that first had them (:mod:`claimtide.llm.seeds`).
+1. Short seeds lead from each document to the sources that first had them (:mod:`claimtide.llm.seeds`). Where close
+   seeds lead to different places, which may be mere fragments, pairs of them lead to the first source that has both.
 2. A document's matches with each source are chained (:mod:`claimtide.llm.chaining`).
 3. The source's words around each chain are fetched, and aligned with the document's.
-4. A seed's first occurrence may lie in a mere fragment of a passage. So where all seeds recur and yet text would stay,
-   every run of a passage's full length becomes a seed too. No such run is then left in two documents.
+4. Where all seeds recur and yet text would stay, every run of a passage's full length becomes a seed too. No such run
+   is then left in two documents.
 
 Words are compared by two bytes of their hash, so one changed word in 65,536 passes for unchanged.
 """
@@ -12,6 +13,7 @@ Words are compared by two bytes of their hash, so one changed word in 65,536 pas
 import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from claimtide.llm.arrays import bounds_of, scramble, unroll
 from claimtide.llm.batches import chunk_slices, chunks, from_text, readable
 from claimtide.llm.chaining import Anchor, align, anchors_of, chains_of
-from claimtide.llm.seeds import SEEDS, first_occurrences, minimizers, seed_rows
+from claimtide.llm.seeds import SEEDS, Occurrences, first_occurrences, minimizers, seed_rows, straddling_pairs
 from claimtide.llm.words import shingle_hashes, spaced_words, text_bytes
 from claimtide.operators.joins import salts_by_count
 from claimtide.runtime.scratch import materialize, materialized
@@ -87,12 +89,17 @@ def find_repeated_passages(docs: DataFrame, matching: Matching = Matching()) ->
     """
     named = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
 
-    def short_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield seed_rows(minimizers(chunk, matching.seed_words, matching.spacing) for chunk in chunks([batch]))
+    def short_seeds(batch: pa.RecordBatch) -> Iterator[Occurrences]:
+        return (minimizers(chunk, matching.seed_words, matching.spacing) for chunk in chunks([batch]))
 
-    with materialized(named.withColumn("text", readable()).mapInArrow(short_seeds, SEEDS)) as seeds:
-        chained = materialize(_per_document(_gathered(first_occurrences(seeds)), _chain, _CHAINED, matching))
+    def paired_seeds(batch: pa.RecordBatch) -> Iterator[Occurrences]:
+        yield straddling_pairs(batch, matching.min_words, matching.seed_words)
+
+    with _recurring_seeds(named.withColumn("text", readable()), short_seeds) as seeds:
+        matched = materialize(_gathered(seeds))
+    with _recurring_seeds(matched, paired_seeds) as pairs:
+        paired = _gathered(pairs.where("doc_id != source_id")).withColumnRenamed("matches", "pair_matches")
+        chained = materialize(_per_document(matched.join(paired, "doc_id", "left"), _chain, _CHAINED, matching))
 
     words = named.select("doc_id", from_text(_codes, pa.binary()).alias("words"))
     evidence = _with_excerpts(chained.select("doc_id", F.inline("chains")), words)
@@ -130,6 +137,17 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
 # The Spark steps.
 
 
+@contextmanager
+def _recurring_seeds(rows: DataFrame, seeds_of: Callable[..., Iterable[Occurrences]]) -> Iterator[DataFrame]:
+    """The ``first_occurrences`` of all seeds. These are stored, since a second scan might cut other batches."""
+
+    def seeded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (seed_rows(seeds_of(batch)) for batch in batches)
+
+    with materialized(rows.mapInArrow(seeded, SEEDS)) as seeds:
+        yield first_occurrences(seeds)
+
+
 def _gathered(found: DataFrame) -> DataFrame:
     """Each document's ``matches`` as flat triples of start, source and source start. It has fewer than words."""
     triples = F.collect_set(F.array(F.col("start").cast("long"), "source_id", "source_start"))
@@ -177,7 +195,7 @@ def _exact_repeats(aligned: DataFrame, matching: Matching) -> DataFrame:
             yield seed_rows([(hashes[whole], ids[whole], (starts + place)[whole])])
 
     width = matching.min_words
-    seeds = aligned.select("doc_id", F.inline("staying")).mapInArrow(long_seeds, SEEDS)
+    seeds = materialize(aligned.select("doc_id", F.inline("staying")).mapInArrow(long_seeds, SEEDS))
     repeats = _gathered(first_occurrences(seeds).where("doc_id != source_id"))
     # Where different texts share an id, it isn't known whose run a seed was.
     texts = aligned.groupBy("doc_id").agg(F.min("checksum").alias("checksum"), F.max("checksum").alias("other"))
@@ -188,9 +206,9 @@ def _exact_repeats(aligned: DataFrame, matching: Matching) -> DataFrame:
 # The work on one document.
 
 
-def _chain(matching: Matching, doc_id: int, matches: list[int]) -> tuple | None:
+def _chain(matching: Matching, doc_id: int, matches: list[int], pair_matches: list[int] | None) -> tuple | None:
     """A row of ``_CHAINED``."""
-    triples, reach = list(zip(matches[::3], matches[1::3], matches[2::3])), matching.spacing - 1
+    triples, reach = sorted([*_triples(matches), *_triples(pair_matches or [])]), matching.spacing - 1
     stretches = ((own[0][0] - reach, own[-1][0] + matching.seed_words + reach) for own in _clusters(triples, reach + 2))
     recurring = [(max(0, first), end) for first, end in stretches if end - first >= matching.min_words]
 
@@ -231,15 +249,18 @@ def _align(matching: Matching, doc_id: int, words: bytes, recurring: list, chain
 
 def _join_runs(matching: Matching, doc_id: int, matches: list[int], checksum: int) -> tuple:
     """A row of ``_FOUND`` from the matches of full-length seeds."""
-    triples = zip(matches[::3], matches[1::3], matches[2::3])
     passages = [
         (start, start + length, source_id, source_start, source_start + length, 1.0)
-        for source_id, anchors in _anchors_by_source(triples, matching.min_words, matching.min_words)
+        for source_id, anchors in _anchors_by_source(_triples(matches), matching.min_words, matching.min_words)
         for start, source_start, length in anchors
     ]
     return doc_id, checksum, _fewest(passages)
 
 
+def _triples(matches: list[int]) -> Iterator[tuple[int, int, int]]:
+    return zip(matches[::3], matches[1::3], matches[2::3])
+
+
 def _clusters(triples: list[tuple], gap: int) -> list[list[tuple]]:
     """Matches in text order, split wherever their starts are ``gap`` or more apart."""
     clusters: list[list[tuple]] = []

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimtide.llm.arrays import equal_runs
+from claimtide.llm.arrays import equal_runs, scramble, unroll
 from claimtide.llm.batches import lists_of, struct_of
 from claimtide.llm.words import shingle_hashes, spaced_words
 
@@ -42,6 +42,31 @@ def minimizers(docs: pa.RecordBatch, seed_words: int, spacing: int) -> Occurrenc
     return hashes[at], docs["doc_id"].to_numpy()[text], at - words.bounds[text]
 
 
+def straddling_pairs(matched: pa.RecordBatch, reach: int, drift: int) -> Occurrences:
+    """As one seed, any two borrowed ones that start less than ``reach`` words apart but didn't first occur together.
+
+    Fragments of a passage hold its seeds but not these pairs, which so lead to the first document that has it whole.
+    ``matches`` are flat triples of start, source and source start, in order. Seeds occur together if they lie in one
+    source, as far apart as here give or take ``drift`` words.
+    """
+    owner, _ = unroll(matched["matches"].value_lengths().to_numpy() // 3)
+    ids, triples = matched["doc_id"].to_numpy()[owner], matched["matches"].flatten().to_numpy().reshape(-1, 3)
+    is_borrowed = triples[:, 1] != ids
+    ids, (starts, sources, source_starts) = ids[is_borrowed], triples[is_borrowed].T
+    shifts = source_starts - starts
+
+    ones, pairs = np.arange(len(ids)), []
+    for step in range(1, reach):
+        ones = ones[ones + step < len(ids)]
+        ones = ones[(ids[ones + step] == ids[ones]) & (starts[ones + step] - starts[ones] < reach)]
+        apart = (sources[ones + step] != sources[ones]) | (np.abs(shifts[ones + step] - shifts[ones]) > drift)
+        pairs.append([ones[apart], ones[apart] + step])
+    ones, others = np.hstack(pairs)
+    # A seed is known here by its first occurrence.
+    names = scramble(scramble(sources.astype(np.uint64)) + source_starts.astype(np.uint64))
+    return scramble(names[ones]) + names[others], ids[ones], starts[ones]
+
+
 def seed_rows(parts: Iterable[Occurrences]) -> pa.RecordBatch:
     """A row of ``SEEDS`` for each different seed of a batch: its first occurrence there, and its ``repeats``."""
     seeds, ids, starts = map(np.concatenate, zip(*parts))

@@ -94,6 +94,20 @@ def test_a_passage_is_found_although_all_its_parts_occur_earlier_on_their_own(sp
     assert rows(find_repeated_passages(documents(spark, texts)).drop("checksum")) == [(6, 1, 61, 2, 120, 180, 1)]
 
 
+@pytest.mark.parametrize("in_one_document", [False, True])
+def test_an_edited_copy_is_found_although_its_unchanged_parts_occur_earlier_on_their_own(spark, in_one_document):
+    writer, texts, wanted = Writer(seed=5), [], []
+    for length in (80, 120, 160) * 5:
+        words = writer.words(length)
+        parts = [" ".join([*writer.words(30), *words[at : at + 40], *writer.words(30)]) for at in range(0, length, 40)]
+        edited = ["swapped" if at and at % 40 == 0 else word for at, word in enumerate(words)]
+        texts += [*([" ".join(parts)] if in_one_document else parts), " ".join(words), " ".join(edited)]
+        wanted.append((len(texts) - 1, 0, length, len(texts) - 2))
+    assert not repeated_words(texts)
+    found = find_repeated_passages(documents(spark, texts))
+    assert rows(found, "doc_id", "start_word", "end_word", "source_id") == wanted
+
+
 def test_a_passage_is_found_across_edits_and_an_inserted_sentence(spark):
     writer = Writer("south")
     words = writer.words(150)
