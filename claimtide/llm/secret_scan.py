@@ -3,13 +3,15 @@
 Three patterns catch the well-known shapes. Other secrets give themselves away by being new: an identifier, path or
 phrase is made of parts that occur in the code around it or in common use, and a generated key isn't. So each long
 string in a sensitive context is compressed with Zstandard after its surroundings, with a dictionary of identifiers
-primed, and is reported if it still costs nearly a byte per character.
+primed, and is reported if it still costs nearly a byte per character. The line after a secret is such a context too,
+so a key that is wrapped over many lines is followed to its end.
 """
 
 import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -36,7 +38,14 @@ _PATTERNS = {
 
 # What makes a context sensitive: a word that announces a credential, or the user of a URL before its password.
 _SENSITIVE = r"(?i:passw|passphrase|pwd|secret|token|key|credential|auth|bearer|signature|session|cookie)|://\w+:"
-_CANDIDATE = r"(?:[A-Za-z0-9+/_~-]|\.(?=[A-Za-z0-9])){16,}+=*"
+
+# A candidate is an assigned string in quotes, which may hold any sign, or else a run of the characters of encoded keys.
+_QUOTED = r"""[:=] {0,8}(?P<quote>["'])(?P<quoted>[!#-&(-~]{16,}+)(?P=quote)"""
+_ENCODED = r"(?:[A-Za-z0-9+/_~-]|\.(?=[A-Za-z0-9])){16,}+=*"
+
+# What stands between the lines of a long key, also where it is written as a string in code.
+_LINE_WRAP = r"""[ \t\r"'+\\]*+(?:\n[ \t"']*+|(?<=\\))"""
+
 _IDENTIFIER_PART = r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])"
 _LETTER_SAMPLE = 2048
 
@@ -67,11 +76,15 @@ class Secret(NamedTuple):
 
 @dataclass(frozen=True)
 class Novelty:
-    """When a string that fits no pattern is a secret. Distances are in characters."""
+    """When a string that fits no pattern is a secret. Distances are in characters.
+
+    A key's lines teach the compressor their alphabet, so strings of one length, line after line, need cost less.
+    """
 
     sensitive_reach: int = 48
     surroundings: int = 512
     min_bytes_per_character: float = 0.72
+    min_bytes_when_wrapped: float = 0.6
 
 
 def identifier_dictionary(docs: DataFrame, size: int = 2_000) -> bytes:
@@ -158,17 +171,8 @@ class Scanner:
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match["value"]) >= least
         ]
-        covered = np.zeros(len(text), np.bool_)
-        for secret in secrets:
-            covered[secret.start : secret.end] = True
-        sensitive = re.compile(_SENSITIVE, re.ASCII)
-        for start, end in (match.span() for match in re.finditer(_CANDIDATE, text)):
-            if not sensitive.search(text, max(0, start - self._novelty.sensitive_reach), start):
-                continue
-            incompressible = self._novelty.min_bytes_per_character * (end - start)
-            if not covered[start:end].all() and self.marginal_bytes(text, start, end) >= incompressible:
-                secrets.append(Secret("novel", start, end, start))
-        return sorted(secrets, key=lambda secret: (secret.start, KINDS.index(secret.kind)))
+        novel = (Secret("novel", start, end, start) for start, end in self._novel_spans(text, secrets))
+        return sorted([*secrets, *novel], key=lambda secret: (secret.start, KINDS.index(secret.kind)))
 
     def marginal_bytes(self, text: str, start: int, end: int) -> int:
         """What ``text[start:end]`` adds to its compressed surroundings. Its own repeats there don't explain it."""
@@ -179,6 +183,38 @@ class Scanner:
         around = self._usual_letters + surroundings.replace(candidate, "").encode()
         return len(self._compressor.compress(around + candidate.encode())) - len(self._compressor.compress(around))
 
+    def _novel_spans(self, text: str, known: list[Secret]) -> Iterator[tuple[int, int]]:
+        covered = np.zeros(len(text), np.bool_)
+        for secret in known:
+            covered[secret.start : secret.end] = True
+        sensitive, line_wrap, novelty = re.compile(_SENSITIVE, re.ASCII), re.compile(_LINE_WRAP), self._novelty
+        spans, last_end = _candidates(text), -1
+        alike = ((one, other) for one, other in pairwise(spans) if one[1] - one[0] == other[1] - other[0])
+        wrapped = {span for one, other in alike if line_wrap.fullmatch(text, one[1], other[0]) for span in (one, other)}
+        for start, end in spans:
+            context = max(0, start - novelty.sensitive_reach)
+            continues_secret = last_end >= context and line_wrap.fullmatch(text, last_end, start)
+            if not continues_secret and not sensitive.search(text, context, start):
+                continue
+            if not covered[start:end].all():
+                least = novelty.min_bytes_when_wrapped if (start, end) in wrapped else novelty.min_bytes_per_character
+                if self.marginal_bytes(text, start, end) < least * (end - start):
+                    continue
+                yield start, end
+            covered[start:end], last_end = True, end
+
+
+def _candidates(text: str) -> list[tuple[int, int]]:
+    """The spans of the strings that could be secrets, by start, a whole string before its parts."""
+    quoted = {match.span("quoted") for match in re.finditer(_QUOTED, text) if _is_mixed(match["quoted"])}
+    encoded = {match.span() for match in re.finditer(_ENCODED, text)}
+    return sorted(quoted | encoded, key=lambda span: (span[0], -span[1]))
+
+
+def _is_mixed(value: str) -> bool:
+    """Signs compress badly, so formats and paths would seem new too. A password also has both cases and digits."""
+    return all(re.search(kind, value) for kind in ("[a-z]", "[A-Z]", "[0-9]"))
+
 
 def _masked(text: str, secrets: list[Secret]) -> str:
     pieces, done = [], 0

@@ -56,12 +56,28 @@ def test_generated_strings_in_a_sensitive_context_are_novel(dictionary, form):
         "auth: DEFAULT_SECRET_MANAGER_CLIENT",
         f"class {generated(24)}: pass\nkey = new_{generated(24)}_client",
         f"the checksum is {generated(40)}",
+        'signing_key = "${vault[env].value}"',
     ],
 )
 def test_identifiers_and_strings_outside_a_sensitive_context_are_not(dictionary, text):
     assert Scanner(dictionary).scan(text) == []
 
 
+@pytest.mark.parametrize("wrap", ["\n", "\r\n    ", "\\n", '" +\n    "'])
+def test_a_wrapped_key_is_followed_to_its_last_line_and_no_further(spark, dictionary, wrap):
+    lines, checksum = [generated(64, seed) for seed in range(25)], generated(40, seed=99)
+    text = f"signing key:{wrap}{wrap.join(lines)}\nDATABASE_CONNECTION_TIMEOUT\nand the checksum is {checksum}"
+    ((masked,),) = rows(mask_secrets(documents(spark, [text]), dictionary), "text")
+    assert not any(line[at : at + 8] in masked for line in lines for at in range(0, 64, 8))
+    assert masked.endswith(f"\nDATABASE_CONNECTION_TIMEOUT\nand the checksum is {checksum}")
+
+
+@pytest.mark.parametrize("password", ["x9$kL!2m#Qz8&vR4?w", "hT7qzW2p@9Kv^m4%Yd!c"])
+def test_a_quoted_password_with_signs_is_masked_whole(spark, dictionary, password):
+    masked = mask_secrets(documents(spark, [f'db_password = "{password}" # set by hand']), dictionary)
+    assert rows(masked, "text") == [('db_password = "[REDACTED]" # set by hand',)]
+
+
 def test_a_long_row_of_dots_takes_no_long_time(dictionary):
     assert Scanner(dictionary).scan("key" + "." * 500_000) == []
 
