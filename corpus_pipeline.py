@@ -9,19 +9,24 @@ an empty table, and all but the last return the columns that they were given, ex
 
 import argparse
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtide.llm import decontamination, mixing, near_duplicates, quality, secret_scan
 from claimtide.llm.queries import quality_model, read_table, weighted_mix
-from claimtide.runtime.scratch import materialize
+from claimtide.runtime.scratch import materialize, materialized
 from claimtide.runtime.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that lie mostly in bad lines, and those without any text."""
-    return quality.keep_good(docs, quality_model(docs, read_table(spark, sf_dir, "labels")))
+    """Drop the documents that lie mostly in bad lines, and those without any text.
+
+    The model is learned from the folder's labelled documents, so ``docs`` may also be new ones without any label.
+    """
+    labelled, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return quality.keep_good(docs, quality_model(labelled, labels))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +61,13 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training mix of the folder's ``documents``: a row for each use of a document, with its shard and position."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with ExitStack() as stored:
+        for stage in earlier:
+            # A stage's input goes once its result is written, so two copies of the corpus are stored at most.
+            with stored.pop_all():
+                docs = stored.enter_context(materialized(stage(spark, docs, sf_dir)))
+        return materialize(last(spark, docs, sf_dir))
 
 
 def main() -> None:
