@@ -9,13 +9,16 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from claimtide.llm import queries
+from claimtide.llm.__main__ import QUERIES, main
+from claimtide.runtime.folders import Folder
 from claimtide.runtime.scratch import materialize
 from tests.helpers import final_plan, rows, settings
-from tests.llm.corpus import Writer, document_table, odd_documents, words_of
+from tests.llm.corpus import Writer, document_table, documents, odd_documents, words_of
 from tests.llm.test_near_duplicates import simhash
 from tests.llm.test_quality import junk
 
@@ -162,6 +165,35 @@ def test_empty_tables_give_empty_results(spark, sample_dir, tmp_path):
     assert all(answer.empty for answer in run_all(spark, str(tmp_path)).values())
 
 
+def test_a_query_runs_as_a_job_and_never_replaces_a_folder(spark, planted_dir, tmp_path):
+    arguments = ["benchmark_leaks", planted_dir, str(tmp_path / "leaks")]
+    main(arguments, spark)
+    assert rows(spark.read.parquet(arguments[-1]).where("contaminated"), "doc_id") == [(122,)]
+    with pytest.raises(AnalysisException, match="ALREADY_EXISTS"):
+        main(arguments, spark)
+    assert {*QUERIES, corpus_pipeline.run} == set(COLUMNS)
+
+
+def test_the_pipeline_keeps_only_the_copy_that_the_next_stage_reads(spark, planted_dir, monkeypatch):
+    inputs, still_there = [], []
+
+    def stage(spark, docs, _):
+        inputs.append(Folder(spark, docs.inputFiles()[0]))
+        still_there.append([file.exists() for file in inputs])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", stage)] * 4)
+    assert corpus_pipeline.run(spark, planted_dir).count() == 124
+    assert still_there[-1] == [True, False, False, True]
+    assert [file.exists() for file in inputs] == [True, False, False, False]
+
+
+def test_the_quality_stage_judges_documents_that_have_no_label(spark, planted_dir):
+    writer = Writer(seed=7)
+    new = documents(spark, [(1000, writer.prose()), (1001, junk(writer))])
+    assert rows(corpus_pipeline.keep_good_documents(spark, new, planted_dir), "doc_id") == [(1000,)]
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, planted_dir):
     docs, gone = queries.read_table(spark, planted_dir, "documents"), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
