@@ -3,10 +3,11 @@
 Claims are compared per service and UTC day, and each is also shown to the following day. Within a day, every claim but
 the earliest is a repeat. The earliest is one if the day before has a late enough claim with another id. So a day needs
 to remember only the first and last time of its two earliest claims, and the two latest claims of the day before,
-however many there are.
+however many there are. For the same reason a busy day is mostly settled before the shuffle, by the tasks that read it.
 """
 
 import sys
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -30,8 +31,22 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
 _SERVICE = schemas.SERVICE.names
 _REPEAT = schemas.columns(schemas.SERVICE, later=schemas.TEXT, earlier=schemas.TEXT)
+_DAY_KEY = [*_SERVICE, "midnight"]
 _REMEMBERED = schemas.columns(times=ArrayType(schemas.COUNT), claim_ids=ArrayType(schemas.TEXT))
 
+# A day remembers no more sightings than this.
+_FEW = 6
+
+# Sightings go to their day's state in lane 0. Repeats whose ``earlier`` claim is known pass it by in other lanes.
+_ROUTED = schemas.columns(
+    schemas.SERVICE,
+    midnight=schemas.COUNT,
+    time=schemas.COUNT,
+    claim_id=schemas.TEXT,
+    lane=schemas.COUNT,
+    earlier=schemas.TEXT,
+)
+
 # A claim's time in microseconds from the start of the day, which is negative for the day before, and its id.
 Sighting = tuple[int, str]
 
@@ -51,8 +66,8 @@ def start_repeat_alerts(
         .select(*_SERVICE, "midnight", (F.col("micros") - F.col("midnight")).alias("time"), "claim_id")
     )
     alerts = (
-        sightings.mapInPandas(lambda batches: (rows.drop_duplicates() for rows in batches), sightings.schema)
-        .groupBy(*_SERVICE, "midnight")
+        sightings.mapInPandas(_settle_busy_days, _ROUTED)
+        .groupBy(*_DAY_KEY, "lane")
         .applyInPandasWithState(_watch_day, _REPEAT, _REMEMBERED, "append", "NoTimeout")
         # Spark 4.1 can shuffle this step's rows only after a projection.
         .select(F.col("later").alias("claim_id"), *_SERVICE, F.col("earlier").alias("previous_claim_id"))
@@ -60,12 +75,29 @@ def start_repeat_alerts(
     return append_to(table, alerts.dropDuplicates(["claim_id", *_SERVICE]), checkpoint, interval)
 
 
+def _settle_busy_days(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows of ``_ROUTED``, of which a batch sends only a few to any day's state."""
+    for rows in map(pd.DataFrame.drop_duplicates, batches):
+        is_busy = rows.groupby(_DAY_KEY)["time"].transform("size") > _FEW
+        yield rows[~is_busy].assign(lane=0, earlier=None)
+        for key, day in rows[is_busy].groupby(_DAY_KEY):
+            in_order = sorted(zip(day["time"].tolist(), day["claim_id"].tolist()))
+            lane = 1 + zlib.crc32(repr(in_order).encode())
+            undecided = [(*key, *sighting, 0, None) for sighting in _worth_remembering(in_order)]
+            repeats = [(*key, 0, later, lane, earlier) for later, earlier in dict(_repeats(in_order)).items()]
+            yield pd.DataFrame([*undecided, *repeats], columns=_ROUTED.names)
+
+
 def _watch_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    *service, _, lane = key
+    if lane:
+        yield from (rows.rename(columns={"claim_id": "later"})[_REPEAT.names] for rows in batches)
+        return
     remembered: list[Sighting] = list(zip(*state.get)) if state.exists else []
     for rows in batches:
         in_order = sorted({*remembered, *zip(rows["time"].tolist(), rows["claim_id"].tolist())})
         if repeats := dict(_repeats(in_order)):
-            yield pd.DataFrame([(*key[:-1], *pair) for pair in repeats.items()], columns=_REPEAT.names)
+            yield pd.DataFrame([(*service, *pair) for pair in repeats.items()], columns=_REPEAT.names)
         remembered = _worth_remembering(in_order)
     state.update(tuple(map(list, zip(*remembered))))
 

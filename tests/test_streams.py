@@ -5,6 +5,7 @@ import time
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -129,6 +130,27 @@ def test_repeat_alerts_do_not_depend_on_the_order_of_arrival(spark, lake, tmp_pa
     assert_repeat_alerts(rows(lake.repeat_alerts.read()), str(tmp_path))
 
 
+def test_repeat_alerts_are_whole_for_busy_services(spark, lake, tmp_path, run_last_batch_twice):
+    draw, topic = random.Random(4), FolderTopic(str(tmp_path / "claim_messages.parquet"), batch_bytes=1)
+
+    def any_claim():
+        at = datetime(2026, 1, draw.choice([1, 2, 5])) + timedelta(minutes=draw.randrange(1440))
+        return claim(f"c{draw.randrange(400)}", at=at.isoformat(), patient=f"m{draw.randrange(4)}")
+
+    for _ in range(2):
+        topic.send(frame(spark, [message(any_claim()) for _ in range(200)], schemas.MESSAGE).repartition(1))
+    run_last_batch_twice(repeats.start_repeat_alerts, topic.read_stream(spark), lake.repeat_alerts)
+    assert_repeat_alerts(rows(lake.repeat_alerts.read()), str(tmp_path))
+
+
+def test_a_busy_service_sends_few_rows_to_its_state_and_spreads_the_rest():
+    day = dict.fromkeys(schemas.SERVICE.names, "busy") | {"midnight": 0}
+    times = [range(first, first + 1000) for first in range(0, 5000, 1000)]
+    batches = (pd.DataFrame(day | {"time": own, "claim_id": list(map(str, own))}) for own in times)
+    lanes = pd.concat(repeats._settle_busy_days(batches))["lane"].value_counts()
+    assert lanes[0] <= 30 and lanes.max() < 1000
+
+
 def test_hourly_counts_add_up_over_batches(lake, messages, awkward_dir, run_with_a_stop):
     run_with_a_stop(watches.start_monitor, messages, lake.stream_hours)
     assert rows(lake.stream_hours.read()) == expected(awkward_dir, "stream_ingest_monitor")
