@@ -1,7 +1,7 @@
 """Where each table of a deployment lives: in folders under one root, or under names in the session's catalog."""
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cached_property
 
@@ -135,14 +135,19 @@ class Lake:
     @cached_property
     def merged_silver(self) -> MergedTable:
         """Silver as merges and the stream keep it."""
-        return MergedTable(self.spark, self.path("merged_silver_claims"), SILVER_STATE, ["claim_id"], STATE_PRECEDENCE)
+        return self._merged("merged_silver_claims", SILVER_STATE, ["claim_id"], STATE_PRECEDENCE)
 
     @cached_property
     def merged_daily(self) -> MergedTable:
         """Daily billing as it follows the merged silver table."""
-        return MergedTable(self.spark, self.path("merged_daily_billing"), DAILY_STATE, DAY_KEY)
+        return self._merged("merged_daily_billing", DAILY_STATE, DAY_KEY)
 
     @cached_property
     def streamed_daily(self) -> MergedTable:
         """Daily billing as the stream keeps it, from its messages alone."""
-        return MergedTable(self.spark, self.path("streamed_daily_billing"), DAILY_STATE, DAY_KEY)
+        return self._merged("streamed_daily_billing", DAILY_STATE, DAY_KEY)
+
+    def _merged(self, usual: str, schema: StructType, key: Sequence[str], newest_by: Sequence[str] = ()) -> MergedTable:
+        if view := self.catalog_name(usual):
+            database_location(self.spark, view.rpartition(".")[0])
+        return MergedTable(self.spark, self.path(usual), schema, key, newest_by, view)

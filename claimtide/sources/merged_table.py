@@ -17,6 +17,13 @@ NO_MERGE = -1
 _PARTITION = "merge_no="
 _BUCKETS = "_buckets-"
 
+# The catalog keeps a view as SQL text, so this states ``MergedTable.read`` once more.
+_CURRENT_ROWS = """
+    select {columns}
+    from (select inline(array(max_by(struct({columns}, is_deleted), struct({order})))) from {merges} group by {key})
+    where not is_deleted
+"""
+
 
 class MergedTable(Table):
     """A bucketed Spark table to which each merge adds a partition with the rows that it changes.
@@ -24,14 +31,22 @@ class MergedTable(Table):
     A key's row is its greatest by the columns ``newest_by`` and then the last merged, and a key whose row
     ``is_deleted`` is gone. Since the table is bucketed by its first key column, neither finding that row nor joining an
     increment shuffles it. Whenever it is started anew, it gets a bucket for each core of the cluster.
+
+    With a ``view``, any other job finds just the current rows under that name in the catalog.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, columns: StructType, key: Sequence[str], newest_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: StructType,
+        key: Sequence[str],
+        newest_by: Sequence[str] = (),
+        view: str | None = None,
     ):
         stored = schemas.columns(columns, is_deleted=schemas.FLAG, merge_no=schemas.COUNT)
         super().__init__(spark, path, stored, "merge_no")
-        self.columns, self.key, self._newest_by = columns, list(key), newest_by
+        self.columns, self.key, self._newest_by, self.view = columns, list(key), newest_by, view
         self._buckets = self._stored_buckets()
 
     def last_merge(self) -> int:
@@ -94,17 +109,28 @@ class MergedTable(Table):
         return next(noted, self.spark.sparkContext.defaultParallelism)
 
     def _stored(self, among: DataFrame | None = None) -> DataFrame:
-        """All rows of all merges. Spark knows buckets only through the catalog, so the folder is entered there."""
+        """All rows of all merges."""
         if not self.exists():
             return no_rows(self.spark, self.schema)
         self.create()
-        bucket_by, buckets = self.key[0], self._stored_buckets()
-        name = f"claimtide_merges_{uuid.uuid5(uuid.NAMESPACE_URL, self.path).hex}_{buckets}"
-        layout = f"using parquet partitioned by (merge_no) clustered by ({bucket_by}) into {buckets} buckets"
+        rows, bucket_by = self.spark.table(self._enter_merges()), self.key[0]
+        return rows if among is None else rows.join(among.select(bucket_by).distinct(), bucket_by, "left_semi")
+
+    def _enter_merges(self) -> str:
+        """Enter the folder in the catalog, through which alone Spark knows buckets, and return its name there."""
+        owner = self.view or f"claimtide_{uuid.uuid5(uuid.NAMESPACE_URL, self.path).hex}"
+        buckets = self._stored_buckets()
+        name = f"{owner}_merges_{buckets}"
+        layout = f"using parquet partitioned by (merge_no) clustered by ({self.key[0]}) into {buckets} buckets"
         self.spark.sql(f"create table if not exists {name} ({self.schema.toDDL()}) {layout} location ?", [self.path])
         self.spark.sql(f"repair table {name} sync partitions")
-        rows = self.spark.table(name)
-        return rows if among is None else rows.join(among.select(bucket_by).distinct(), bucket_by, "left_semi")
+        return name
+
+    def _tell_catalog(self) -> None:
+        if self.view:
+            lists = {"columns": self.columns.names, "order": [*self._newest_by, "merge_no"], "key": self.key}
+            parts = {part: ", ".join(names) for part, names in lists.items()} | {"merges": self._enter_merges()}
+            self.spark.sql(f"create or replace view {self.view} as {_CURRENT_ROWS.format(**parts)}")
 
     def _write(self, rows: DataFrame, path: str) -> None:
         name = f"claimtide_{uuid.uuid4().hex}"

@@ -59,6 +59,30 @@ def test_jobs_keep_tables_under_the_names_that_they_are_given(spark, tmp_path):
     assert main(["backlog", *lake], spark) == 0
 
 
+def test_another_session_finds_just_the_current_rows_of_the_merged_tables(spark, tmp_path):
+    def delivery(at, **amounts):
+        return [claim(name, at=at) | {"billed_amount": amount} for name, amount in amounts.items()]
+
+    deliveries = [
+        delivery("2026-01-02", kept=1.0, revised=2.0, voided=3.0),
+        delivery("2026-01-03", revised=20.0, voided=0.0),
+        delivery("2026-01-01", kept=100.0, late=4.0),
+    ]
+    with Lake.fresh_in_catalog(spark) as lake:
+        address = f"catalog:{lake.database}"
+        for number, claims in enumerate(deliveries):
+            (tmp_path / str(number)).write_text("\n".join(map(json.dumps, claims)))
+            assert main(["merge", address, str(tmp_path / str(number))], spark) == 0
+
+        def current():
+            silver, daily = map(spark.newSession().table, (lake.merged_silver.view, lake.merged_daily.view))
+            return rows(silver, "claim_id", "billed_amount"), rows(daily, "total_billed")
+
+        wanted = [("kept", 1), ("late", 4), ("revised", 20)], [(1,), (4,), (20,)]
+        assert current() == wanted
+        assert main(["compact", address], spark) == 0 and current() == wanted
+
+
 def test_gold_can_be_built_from_a_bronze_table_that_another_job_keeps(spark, database, awkward_dir):
     assert main(["build", "catalog:adopted", "--name", "claims_submitted=insurer.claims_submitted"], spark) == 0
     assert rows(spark.table("adopted.dim_providers")) == expected(awkward_dir, "dim_providers")
