@@ -5,7 +5,7 @@
 2. A document's matches with each source are chained (:mod:`claimtide.llm.chaining`).
 3. The source's words around each chain are fetched, and aligned with the document's.
 4. Where all seeds recur and yet text would stay, every run of a passage's full length becomes a seed too. No such run
-   is then left in two documents.
+   of the given texts is then left in two documents.
 
 Words are compared by two bytes of their hash, so one changed word in 65,536 passes for unchanged.
 """
@@ -114,7 +114,7 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
 
     What :func:`find_repeated_passages` finds is cut, each word with the white space after it. So a passage stays in the
     document with the least id. Rows without a passage, null and empty texts among them, come back unchanged, and
-    repeated rows are each cut alike. Other columns are ignored.
+    repeated rows are each cut alike. Other columns are ignored. Words that a cut brings together aren't searched again.
     """
     found = find_repeated_passages(docs, matching).groupBy("doc_id")
     listed = found.agg(F.sort_array(F.collect_list(F.struct(*PASSAGE.names, "checksum"))).alias("found"))
