@@ -3,6 +3,7 @@
 import math
 from bisect import bisect_left
 from collections.abc import Iterable, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +17,9 @@ _PATIENCE = 4
 # More unmatched words than this are text of their own, however much matches around them.
 _LONGEST_BRIDGE = 32
 
+# Keeps rounding from ruling out what has just the least similarity.
+TOLERANCE = 1e-6
+
 
 class Anchor(NamedTuple):
     """Seeds on one diagonal, which cover ``length`` words from ``start`` in the text and ``source_start``."""
@@ -142,6 +146,43 @@ def align(
     return found
 
 
+def could_align(shared: np.ndarray, min_words: int, min_similarity: float) -> bool:
+    """Whether ``min_words`` or more words in a row would be similar enough if all that are ``shared`` matched."""
+    surplus = np.zeros(len(shared) + 1)
+    np.add.accumulate(shared - min_similarity, out=surplus[1:])
+    return bool((surplus[min_words:] + TOLERANCE >= np.minimum.accumulate(surplus[:-min_words])).any())
+
+
+def widest_alignment(
+    text: list[int], source: list[int], start: int, source_start: int, min_words: int, min_similarity: float
+) -> Alignment | None:
+    """The longest stretch around an anchor that has ``min_words`` and ``min_similarity``, if there is one.
+
+    Unlike in :func:`align`, its better parts pay for its worse ones. It is sought within twice ``min_words`` of the
+    anchor, and twice as far each time that it grows.
+    """
+    best, reach = None, 2 * min_words
+    while True:
+        lefts = _ends(_before(text, start, reach), _before(source, source_start, 2 * reach), start)
+        ahead = text[start : start + reach], source[source_start : source_start + 2 * reach]
+        rights, options = np.array(_ends(*ahead, len(text) - start)), []
+        for left in lefts:
+            words, source_words, edits, loose = (rights + left).T
+            fits = np.flatnonzero(words >= min_words)
+            fits = fits[1 - edits[fits] / np.maximum(words, source_words)[fits] >= min_similarity]
+            for at in fits[np.lexsort((edits[fits], -words[fits], loose[fits]))[:1]]:
+                options.append((loose[at], -words[at], edits[at], left, rights[at].tolist()))
+        if not options:
+            return best
+        *_, left, right = min(options)
+        if best and left[0] + right[0] <= best.end - best.start:
+            return best
+        best = Alignment(
+            start - left[0], start + right[0], source_start - left[1], source_start + right[1], left[2] + right[2]
+        )
+        reach *= 2
+
+
 def edit_distance(one: Sequence[int], other: Sequence[int]) -> int:
     """The least insertions, deletions and substitutions between two sequences, a row of the table at a time."""
     words, steps = np.array(other, np.int64), np.arange(len(other) + 1)
@@ -152,6 +193,48 @@ def edit_distance(one: Sequence[int], other: Sequence[int]) -> int:
     return int(row[-1])
 
 
+def _before(words: list[int], end: int, count: int) -> list[int]:
+    return words[max(0, end - count) : end][::-1]
+
+
+def _ends(text: list[int], source: list[int], edge: int) -> list[tuple[int, int, int, bool]]:
+    """Where an alignment from the start of both may end: the words of either, the edits, and whether it ends loosely.
+
+    It ends on an unchanged word, with no more edits than unchanged words since any earlier end, so a short repeat isn't
+    padded with unrelated words. A loose end has a few edits more, and needs two unchanged words or the text's ``edge``.
+    """
+    # The most that the score can still gain from each word on: only a word that the source has can add to it.
+    gains, held, pairs = [0] * len(text) + [_PATIENCE], set(source), set(pairwise(source))
+    for at in reversed(range(len(text))):
+        if text[at] not in held:
+            gains[at] = gains[at + 1] and gains[at + 1] - 1
+        else:
+            gains[at] = max(gains[at + 1], _PATIENCE * ((text[at - 1], text[at]) in pairs)) + 1
+
+    wave, edits, ends, best_score = {0: 0}, 0, [], 0.0
+    while wave:
+        following: dict[int, int] = {}
+        to_beat = best_score
+        for shift, used in wave.items():
+            limit, began = min(len(text), len(source) - shift), used
+            if used > limit:
+                continue
+            while used < limit and text[used] == source[used + shift]:
+                used += 1
+            score = used + shift / 2 - 2 * edits
+            if score >= to_beat and (used > began or not edits):
+                ends.append((used, used + shift, edits, False))
+                best_score = max(best_score, score)
+            elif (used == edge or used > began + 1) and score >= to_beat - _PATIENCE:
+                ends.append((used, used + shift, edits, True))
+            if score >= best_score - min(gains[used], _LONGEST_BRIDGE):
+                for diagonal, reached in ((shift, used + 1), (shift - 1, used + 1), (shift + 1, used)):
+                    if reached > following.get(diagonal, -1):
+                        following[diagonal] = reached
+        wave, edits = following, edits + 1
+    return ends
+
+
 def _extend(
     text: list[int], source: list[int], at: int, source_at: int, step: int, room: tuple[int, int], edit_cost: float
 ) -> tuple[int, int, int]:

@@ -6,10 +6,13 @@
 3. The source's words around each chain are fetched, and aligned with the document's.
 4. Where all seeds recur and yet text would stay, every run of a passage's full length becomes a seed too. No such run
    of the given texts is then left in two documents.
+5. Close edits can break all seeds of step 1. So the text that still stays is searched with a seed at every word, so
+   short that every passage shares some with its source, and aligned around each match.
 
 Words are compared by two bytes of their hash, so one changed word in 65,536 passes for unchanged.
 """
 
+import math
 import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
@@ -19,14 +22,24 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from claimtide.llm.arrays import bounds_of, scramble, unroll
 from claimtide.llm.batches import chunk_slices, chunks, from_text, readable
-from claimtide.llm.chaining import Anchor, align, anchors_of, chains_of
-from claimtide.llm.seeds import SEEDS, Occurrences, first_occurrences, minimizers, seed_rows, straddling_pairs
+from claimtide.llm.chaining import TOLERANCE, Anchor, align, anchors_of, chains_of, could_align, widest_alignment
+from claimtide.llm.seeds import (
+    PACKS,
+    SEEDS,
+    Occurrences,
+    borrowed_seeds,
+    first_occurrences,
+    minimizers,
+    seed_packs,
+    seed_rows,
+    straddling_pairs,
+)
 from claimtide.llm.words import shingle_hashes, spaced_words, text_bytes
 from claimtide.operators.joins import salts_by_count
 from claimtide.runtime.scratch import materialize, materialized
@@ -47,7 +60,8 @@ PASSAGE = pa.struct(
 
 # A chain needs the source's words from low to high. A recurring stretch is a first word and an end.
 _CHAIN = pa.struct({"source_id": _ID, "low": _PLACE, "high": _PLACE, "starts": _PLACES, "source_starts": _PLACES})
-_CHAINED = {"doc_id": _ID, "chains": pa.list_(_CHAIN), "recurring": pa.list_(_PLACES)}
+_GROUPED = {"doc_id": _ID, "chains": pa.list_(_CHAIN)}
+_CHAINED = _GROUPED | {"recurring": pa.list_(_PLACES)}
 _FOUND = {"doc_id": _ID, "checksum": _ID, "passages": pa.list_(PASSAGE)}
 _ALIGNED = _FOUND | {"staying": pa.list_(pa.struct({"start": _PLACE, "words": pa.binary()}))}
 _CUT = pa.struct({"text": pa.string(), "removed_words": pa.int64(), "passages": pa.list_(PASSAGE)})
@@ -61,13 +75,19 @@ _HOT_CHAINS = 10_000
 # So many documents are turned into Python objects at a time.
 _ROWS_AT_ONCE = 256
 
+# So much text fills one bucket of dense seeds, with about a million.
+_BUCKET_BYTES = 6 << 20
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 @dataclass(frozen=True)
 class Matching:
     """What counts as a repeated passage, and how it is looked for.
 
     A seed is ``seed_words`` long, and any ``spacing`` words in a row hold the start of one. Shared seeds are chained
-    where, with less than a passage's length between them, they cover twice a seed's length.
+    where, with less than a passage's length between them, they cover twice a seed's length. What these seeds miss is
+    left to dense ones, whose length follows from ``min_words`` and ``min_similarity``.
     """
 
     min_words: int = 50
@@ -79,6 +99,19 @@ class Matching:
         if self.min_words < 2 * (self.seed_words + self.spacing - 1):
             raise ValueError("Passages as short as min_words need shorter seeds or a smaller spacing.")
 
+    @property
+    def dense_words(self) -> int:
+        """The length of the longest seeds of which every passage shares one with its source."""
+        return next((width for width in range(self.seed_words, 1, -1) if self.unchanged_runs(width) > 0), 1)
+
+    def unchanged_share(self, width: int) -> float:
+        """The least share of runs of ``width`` words that a passage's edits spare, each breaking ``width`` at most."""
+        return 1 - width * (1 - self.min_similarity)
+
+    def unchanged_runs(self, width: int) -> int:
+        """The fewest runs of ``width`` words that a passage shares with its source (Jokinen and Ukkonen, 1991)."""
+        return math.ceil(self.min_words * self.unchanged_share(width) - TOLERANCE) - width + 1
+
 
 def find_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """A row for each passage that a document with a smaller id holds too: ``doc_id``, ``checksum`` and ``PASSAGE``.
@@ -88,24 +121,11 @@ def find_repeated_passages(docs: DataFrame, matching: Matching = Matching()) ->
     texts and rows without an id take no part. Rows that share an id are told apart by the checksum of their words.
     """
     named = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-
-    def short_seeds(batch: pa.RecordBatch) -> Iterator[Occurrences]:
-        return (minimizers(chunk, matching.seed_words, matching.spacing) for chunk in chunks([batch]))
-
-    def paired_seeds(batch: pa.RecordBatch) -> Iterator[Occurrences]:
-        yield straddling_pairs(batch, matching.min_words, matching.seed_words)
-
-    with _recurring_seeds(named.withColumn("text", readable()), short_seeds) as seeds:
-        matched = materialize(_gathered(seeds))
-    with _recurring_seeds(matched, paired_seeds) as pairs:
-        paired = _gathered(pairs.where("doc_id != source_id")).withColumnRenamed("matches", "pair_matches")
-        chained = materialize(_per_document(matched.join(paired, "doc_id", "left"), _chain, _CHAINED, matching))
-
     words = named.select("doc_id", from_text(_codes, pa.binary()).alias("words"))
-    evidence = _with_excerpts(chained.select("doc_id", F.inline("chains")), words)
-    cases = words.join(chained.drop("chains").hint("merge"), "doc_id").join(evidence, "doc_id", "left")
-    aligned = materialize(_per_document(cases, _align, _ALIGNED, matching))
-    found = aligned.drop("staying").union(_exact_repeats(aligned, matching))
+    buckets = math.ceil((named.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / _BUCKET_BYTES)
+    with _freeing_shuffles(docs.sparkSession):
+        close, leads = _close_copies(named, words, matching)
+        found = _with_edited_copies(close, leads, words, buckets, matching)
     return found.select("doc_id", "checksum", F.inline("passages")).distinct()
 
 
@@ -116,8 +136,7 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
     document with the least id. Rows without a passage, null and empty texts among them, come back unchanged, and
     repeated rows are each cut alike. Other columns are ignored. Words that a cut brings together aren't searched again.
     """
-    found = find_repeated_passages(docs, matching).groupBy("doc_id")
-    listed = found.agg(F.sort_array(F.collect_list(F.struct(*PASSAGE.names, "checksum"))).alias("found"))
+    listed = _listed(find_repeated_passages(docs, matching), "found")
 
     @F.arrow_udf(from_arrow_type(_CUT))
     def cut(texts: pa.Array, passages: pa.Array) -> pa.Array:
@@ -137,6 +156,64 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
 # The Spark steps.
 
 
+def _close_copies(named: DataFrame, words: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``_FOUND`` from steps 1 to 4, and each document's matches of single and paired seeds as ``leads``."""
+
+    def short_seeds(batch: pa.RecordBatch) -> Iterator[Occurrences]:
+        return (minimizers(chunk, matching.seed_words, matching.spacing) for chunk in chunks([batch]))
+
+    def paired_seeds(batch: pa.RecordBatch) -> Iterator[Occurrences]:
+        yield straddling_pairs(batch, matching.min_words, matching.seed_words)
+
+    with _recurring_seeds(named.withColumn("text", readable()), short_seeds) as seeds:
+        matched = materialize(_gathered(seeds))
+    with _recurring_seeds(matched, paired_seeds) as pairs:
+        paired = _gathered(pairs.where("doc_id != source_id")).withColumnRenamed("matches", "pair_matches")
+        leads = matched.join(materialize(paired), "doc_id", "left")
+    chained = materialize(_per_document(leads, _chain, _CHAINED, matching))
+
+    evidence = _with_excerpts(chained.select("doc_id", F.inline("chains")), words)
+    cases = words.join(chained.drop("chains").hint("merge"), "doc_id").join(evidence, "doc_id", "left")
+    aligned = materialize(_per_document(cases, _align, _ALIGNED, matching))
+    found = materialize(aligned.drop("staying").union(_exact_repeats(aligned, matching)))
+    return found, leads.select("doc_id", F.concat("matches", F.coalesce("pair_matches", F.array())).alias("leads"))
+
+
+def _with_edited_copies(
+    found: DataFrame, leads: DataFrame, words: DataFrame, buckets: int, matching: Matching
+) -> DataFrame:
+    """The rows of ``found``, completed by step 5."""
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in (batch[rows] for batch in batches for rows in chunk_slices(batch["words"])):
+            yield seed_packs(*_dense_seeds(some, matching.dense_words), buckets)
+
+    known = _listed(found.select("doc_id", "checksum", F.inline("passages")), "known")
+    matched = _gathered(borrowed_seeds(words.join(known, "doc_id", "left").mapInArrow(packed, PACKS)))
+    matched = matched.join(leads, "doc_id", "left").join(known, "doc_id", "left")
+    with materialized(_per_document(matched, _group, _GROUPED, matching)) as grouped:
+        evidence = _with_excerpts(grouped.select("doc_id", F.inline("chains")), words)
+        cases = words.join(evidence.hint("merge"), "doc_id").join(known, "doc_id", "left")
+        widened = materialize(_per_document(cases, _widen, _FOUND, matching))
+    return found.join(widened, ["doc_id", "checksum"], "left_anti").unionByName(widened)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop a step's shuffle files once its result is stored, instead of at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def _listed(passages: DataFrame, name: str) -> DataFrame:
+    listed = F.sort_array(F.collect_list(F.struct(*PASSAGE.names, "checksum")))
+    return passages.groupBy("doc_id").agg(listed.alias(name))
+
+
 @contextmanager
 def _recurring_seeds(rows: DataFrame, seeds_of: Callable[..., Iterable[Occurrences]]) -> Iterator[DataFrame]:
     """The ``first_occurrences`` of all seeds. These are stored, since a second scan might cut other batches."""
@@ -214,14 +291,11 @@ def _chain(matching: Matching, doc_id: int, matches: list[int], pair_matches: li
 
     borrowed = _clusters([triple for triple in triples if triple[1] != doc_id], matching.min_words)
     promising = [triple for own in borrowed if own[-1][0] - own[0][0] >= matching.seed_words for triple in own]
-    # Periodic text meets one place of its source again and again. Aligning that once per passage length is enough.
-    distinct = {(start // matching.min_words, *source): (start, *source) for start, *source in promising[::-1]}.values()
-    chains = []
+    distinct, chains = _without_periods(promising, matching), []
     for source_id, anchors in _anchors_by_source(distinct, matching.seed_words, matching.spacing):
         for starts, source_starts, lengths in (zip(*chain) for chain in chains_of(anchors)):
-            low = max(0, source_starts[0] - matching.min_words)
-            high = source_starts[-1] + lengths[-1] + matching.min_words
-            chains.append((source_id, low - low % _EXCERPT_GRAIN, high + -high % _EXCERPT_GRAIN, starts, source_starts))
+            excerpt = _excerpt(source_starts[0], source_starts[-1] + lengths[-1], matching.min_words)
+            chains.append((source_id, *excerpt, starts, source_starts))
     return (doc_id, chains, recurring) if chains or recurring else None
 
 
@@ -257,6 +331,87 @@ def _join_runs(matching: Matching, doc_id: int, matches: list[int], checksum: in
     return doc_id, checksum, _fewest(passages)
 
 
+def _dense_seeds(rows: pa.RecordBatch, width: int) -> tuple[Occurrences, np.ndarray]:
+    """The runs of ``width`` words outside ``known`` word-for-word passages, and which have a word that would stay."""
+    texts = rows["words"].to_pylist()
+    codes = np.frombuffer(b"".join(texts), _CODE)
+    lengths = pc.binary_length(rows["words"]).to_numpy() // _CODE.itemsize
+    row, place = unroll(lengths)
+    wanted, asks = place + width <= lengths[row], np.ones(len(codes), np.bool_)
+    for first, words, known in zip(bounds_of(lengths).tolist(), texts, rows["known"].to_pylist()):
+        for start, end, *_, similarity in _own_passages(words, known):
+            (wanted if similarity == 1 else asks)[first + start : first + end - width + 1] = False
+    hashes = shingle_hashes(scramble(codes + np.uint64(1)), width)
+    return (hashes[wanted], rows["doc_id"].to_numpy()[row[wanted]], place[wanted]), asks[wanted]
+
+
+def _group(matching: Matching, doc_id: int, matches: list[int], leads: list | None, known: list | None) -> tuple | None:
+    """A row of ``_GROUPED``: by excerpt, all matches in places that borrow as many dense seeds as a passage must."""
+    width, margin = matching.dense_words, 2 * matching.min_words
+    least = max(1, matching.unchanged_runs(width))
+    # However long a passage is, ``least`` of its unchanged runs start within so many words.
+    span = (2 * least + width - 3) / max(matching.unchanged_share(width), TOLERANCE)
+    borrowed = _covered(((each["start_word"], each["end_word"]) for each in known or []), matches[-3] + margin)
+    borrowed[matches[::3]] = True
+    starts = np.flatnonzero(borrowed)
+    firsts = np.flatnonzero(starts[least - 1 :] - starts[: max(0, len(starts) - least + 1)] <= span)
+    crowded = set(starts[np.unique(firsts[:, None] + np.arange(least))].tolist()).intersection(matches[::3])
+    if not crowded:
+        return None
+    triples = sorted(triple for triple in _triples(matches + (leads or [])) if triple[0] in crowded)
+    chains = []
+    for source_id, anchors in _anchors_by_source(_without_periods(triples, matching), width, 0):
+        if source_id != doc_id:
+            for near in _clusters(sorted((at, start, at + length) for start, at, length in anchors), 2 * margin):
+                source_starts, own_starts, ends = zip(*near)
+                chains.append((source_id, *_excerpt(source_starts[0], max(ends), margin), own_starts, source_starts))
+    return doc_id, chains
+
+
+def _widen(matching: Matching, doc_id: int, words: bytes, chains: list[dict], known: list | None) -> tuple | None:
+    """A row of ``_FOUND`` with the ``known`` passages and those around the anchors outside them, if there are any."""
+    codes, passages, new = np.frombuffer(words, _CODE), _own_passages(words, known), []
+    text, cut, in_source = codes.tolist(), _covered(passages, len(codes)), np.zeros(np.iinfo(_CODE).max + 1, np.bool_)
+    limits, width, reach = (matching.min_words, matching.min_similarity), matching.dense_words, 2 * matching.min_words
+    for chain in sorted(chains, key=lambda chain: (-len(chain["starts"]), chain["source_id"], chain["low"])):
+        source, low = np.frombuffer(chain["words"], _CODE).astype(np.intp), chain["low"]
+        in_source[source] = True
+        # Close anchors share one look at the words around them.
+        around = {start // reach: start - start % reach for start in chain["starts"]}
+        shared = {block: in_source.take(codes[max(0, at - reach) : at + 2 * reach]) for block, at in around.items()}
+        possible = {block for block, own in shared.items() if could_align(own, *limits)}
+        in_source[source] = False
+        for start, source_start in zip(chain["starts"], chain["source_starts"]):
+            if start // reach not in possible:
+                continue
+            at = source_start - low
+            size = min(len(codes) - start, len(source) - at)
+            # Where different texts share an id, the anchor may be another's.
+            length = np.argmin(np.append(codes[start:][:size] == source[at:][:size], False)) if size > 0 else 0
+            if length < width or cut[start : start + length].all():
+                continue
+            if found := widest_alignment(text, source.tolist(), start, at, *limits):
+                cut[found.start : found.end] = True
+                held = chain["source_id"], low + found.source_start, low + found.source_end
+                new.append((found.start, found.end, *held, found.similarity))
+    return (doc_id, zlib.crc32(words), _fewest(passages + new)) if new else None
+
+
+def _own_passages(words: bytes, known: list[dict] | None) -> list[tuple]:
+    checksum = zlib.crc32(words)
+    return [tuple(each.values())[:-1] for each in known or [] if each["checksum"] == checksum]
+
+
+def _without_periods(triples: list[tuple], matching: Matching) -> Iterable[tuple]:
+    """Periodic text meets one place of its source again and again. Aligning that once per passage length is enough."""
+    return {(start // matching.min_words, *source): (start, *source) for start, *source in triples[::-1]}.values()
+
+
+def _excerpt(first: int, end: int, margin: int) -> tuple[int, int]:
+    low, high = max(0, first - margin), end + margin
+    return low - low % _EXCERPT_GRAIN, high + -high % _EXCERPT_GRAIN
+
+
 def _triples(matches: list[int]) -> Iterator[tuple[int, int, int]]:
     return zip(matches[::3], matches[1::3], matches[2::3])
 

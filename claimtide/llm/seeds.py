@@ -5,17 +5,23 @@ matches, not n² pairs.
 """
 
 from collections.abc import Iterable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimtide.llm.arrays import equal_runs, scramble, unroll
+from claimtide.llm.arrays import equal_runs, owners_of, scramble, unroll
 from claimtide.llm.batches import lists_of, struct_of
 from claimtide.llm.words import shingle_hashes, spaced_words
 
 SEEDS = "seed long, doc_id long, start int, repeated boolean, repeats array<struct<doc_id: long, start: int>>"
+PACKS = "bucket long, seeds binary"
+
+# Within its bucket, a seed is known by four bytes of its hash.
+_PACKED = np.dtype([("seed", "<u4"), ("doc_id", "<i8"), ("start", "<i4"), ("asks", "?")])
 
 # The hashes of some seeds, their documents, and their first words.
 Occurrences = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -100,3 +106,38 @@ def first_occurrences(seeds: DataFrame) -> DataFrame:
         .join(repeats, ["seed", "doc_id"], "left")
         .select(F.inline(occurrences), "source_id", "source_start")
     )
+
+
+def seed_packs(found: Occurrences, asks: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Seeds too many for a row each, as a row of ``PACKS`` per bucket. Only one that ``asks`` is told its source."""
+    hashes, ids, starts = found
+    bucket = ((hashes >> 32) % buckets).astype(np.min_scalar_type(buckets))
+    seeds, order = np.empty(len(hashes), _PACKED), np.argsort(bucket, kind="stable")
+    for name, values in zip(_PACKED.names, (hashes, ids, starts, asks)):
+        seeds[name] = values[order]
+    # With all first bytes together, then all second ones and so on, ids and starts compress well.
+    data, bounds = seeds.view(np.uint8).reshape(-1, _PACKED.itemsize), equal_runs(bucket[order])
+    compressor = zstandard.ZstdCompressor(1)
+    packs = [compressor.compress(data[low:high].T.tobytes()) for low, high in pairwise(bounds)]
+    numbers = bucket[order[bounds[:-1]]].astype(np.int64)
+    return pa.record_batch({"bucket": numbers, "seeds": pa.array(packs, pa.binary())})
+
+
+def borrowed_seeds(packs: DataFrame) -> DataFrame:
+    """Like :func:`first_occurrences`, for the packed seeds that ask and that first occur in another document."""
+
+    def match(bucket: pa.Table) -> pa.Table:
+        parts = (np.frombuffer(zstandard.decompress(pack), np.uint8) for pack in bucket["seeds"].to_pylist())
+        seeds = np.frombuffer(b"".join(part.reshape(_PACKED.itemsize, -1).T.tobytes() for part in parts), _PACKED)
+        keys = np.sort(seeds["seed"].astype(np.uint64) << 32 | np.arange(len(seeds), dtype=np.uint64))
+        counts = np.diff(equal_runs(keys >> 32))
+        recurring = keys[np.repeat(counts > 1, counts)].astype(np.uint32)
+        hashes, ids, starts, asks = (seeds[name][recurring] for name in _PACKED.names)
+        order, bounds = np.lexsort((starts, ids, hashes)), equal_runs(hashes)
+        first = order[bounds[owners_of(bounds)]]
+        wanted = asks[order] & (ids[order] != ids[first])
+        own, first = order[wanted], first[wanted]
+        columns = [ids[own], starts[own], ids[first], starts[first]]
+        return pa.table(columns, ["doc_id", "start", "source_id", "source_start"])
+
+    return packs.groupBy("bucket").applyInArrow(match, "doc_id long, start int, source_id long, source_start int")

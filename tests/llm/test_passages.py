@@ -119,6 +119,49 @@ def test_a_passage_is_found_across_edits_and_an_inserted_sentence(spark):
     assert cut[1].passages == [(2, 163, 0, 7, 157, pytest.approx(1 - 16 / 161))]
 
 
+def edited_copy(writer, words, edits):
+    """``words`` with so many replaced, inserted or dropped at random, though not among the outer three."""
+    changes = dict.fromkeys(writer.random.sample(range(3, len(words) - 3), edits))
+    for at in changes:
+        changes[at] = writer.random.choice([["swapped"], ["more", words[at]], []])
+    return [new for at, word in enumerate(words) for new in changes.get(at, [word])]
+
+
+@pytest.mark.parametrize("around", [0, 40])
+def test_edited_copies_that_brute_force_finds_similar_enough_are_cut(spark, monkeypatch, around):
+    writer, texts, wanted = Writer(seed=7), [], {}
+    for length, percent in [(length, percent) for length in (50, 60, 75, 100) for percent in (5, 10, 15, 20)] * 10:
+        words = writer.words(length)
+        edited = edited_copy(writer, words, length * percent // 100)
+        texts += [[*writer.words(around), *passage, *writer.words(around)] for passage in (words, edited)]
+        if len(edited) >= 50 and 1 - levenshtein(words, edited) / max(length, len(edited)) >= 0.8:
+            wanted[len(texts) - 1] = range(around, around + len(edited))
+    monkeypatch.setattr(passages, "_BUCKET_BYTES", 50_000, raising=False)
+    found = find_repeated_passages(documents(spark, [" ".join(text) for text in texts])).collect()
+    assert len(wanted) > 130 and set(wanted) - {row.doc_id for row in found} == set()
+    removed = {(row.doc_id, word) for row in found for word in range(row.start_word, row.end_word)}
+    copied = {(number, word) for number, places in wanted.items() for word in places}
+    assert len(copied - removed) < 0.01 * len(copied)
+    for row in found:
+        own = texts[row.doc_id][row.start_word : row.end_word]
+        source = texts[row.source_id][row.source_start_word : row.source_end_word]
+        assert len(own) >= 50 and row.source_id == row.doc_id - 1
+        assert 0.8 <= row.similarity <= 1 - levenshtein(own, source) / max(len(own), len(source))
+
+
+def test_a_copy_with_every_fifth_word_changed_is_cut_and_so_is_such_a_copy_of_it(spark):
+    writer, texts, wanted = Writer("south"), [], []
+    for length in (50, 100, 1000):
+        words = writer.words(length)
+        texts.append(" ".join(words))
+        for changed in (1, 2):
+            words = [f"new{length}x{at}" if at % 5 == changed else word for at, word in enumerate(words)]
+            wanted.append((len(texts), 0, length, len(texts) - 1))
+            texts.append(" ".join(words))
+    found = find_repeated_passages(documents(spark, texts))
+    assert rows(found, "doc_id", "start_word", "end_word", "source_id") == wanted
+
+
 def test_odd_rows_come_back_unchanged_and_a_long_text_is_read_to_its_end(spark):
     ending = " ".join(odd_records()[3][1].split()[-60:])
     odd = odd_documents(spark)
