@@ -5,6 +5,9 @@ of the items' fingerprints (Norouzi, Punjani and Fleet, 2012), and each candidat
 Jaccard similarity of the shingles. A shingle weighs as much as its words are long, so strings of short, common words
 count least. Case and punctuation are ignored.
 
+Similar texts can have fingerprints beyond any useful radius. Such a window becomes a candidate by holding one of the
+item's telltale shingles, as every window must that is similar enough. So the similarity alone decides.
+
 The index travels to the documents, which are never shuffled. A window's similarity can't exceed the share of its weight
 that occurs in the benchmark at all. Windows that fail this bound aren't fingerprinted, which changes no result.
 """
@@ -22,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimtide.llm.arrays import bounds_of, unroll
+from claimtide.llm.arrays import bounds_of, owners_of, unroll
 from claimtide.llm.batches import CHUNK_BYTES, from_text, readable
 from claimtide.llm.simhash import bit_votes, majorities, run_fingerprints
 from claimtide.llm.words import Words, bare_words, shingle_hashes
@@ -51,7 +54,7 @@ _STARTS_AT_ONCE = 1 << 14
 
 @dataclass(frozen=True)
 class Matching:
-    """When a window quotes an item. Fingerprints of texts with a similarity of 0.8 differ in 10 ± 3 bits."""
+    """When a window quotes an item. The ``radius`` only tells which look-up finds it, and changes no result."""
 
     shingle_words: int = 5
     radius: int = 15
@@ -105,6 +108,15 @@ class ItemIndex:
         order = np.argsort(keys)
         self._keys, self._filed = keys[order], (order // (_BLOCKS * len(flips))).astype(np.int32)
 
+        # An item's telltales are its rarest shingles, with more weight than a similar window can lack.
+        owners, numbers = owners_of(self._bounds), self._known.get_indexer(self._shingles)
+        order = np.lexsort((np.bincount(numbers)[numbers], owners))
+        before = bounds_of(self._weights[order])
+        may_lack = np.ceil((1 - matching.min_similarity) * np.diff(before[self._bounds]))
+        chosen = order[before[:-1] - before[self._bounds[owners]] <= may_lack[owners]]
+        chosen = chosen[np.unique(numbers[chosen] * len(sizes) + owners[chosen], return_index=True)[1]]
+        self._telltales, self._told = self._shingles[chosen], owners[chosen].astype(np.int32)
+
     def within_radius(self, fingerprints: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each pair of a fingerprint and an item of that size within the radius, by number, and their distance."""
         keys = _block_keys(fingerprints, size).ravel()
@@ -136,7 +148,7 @@ class ItemIndex:
         return ((text, leak) for (text, _), leak in best.items())
 
     def _candidates(self, words: Words, shingles: np.ndarray, known: np.ndarray, starts: np.ndarray) -> Iterator[list]:
-        """Text, item, first and end shingle, and distance of the windows from ``starts`` that lie within the radius."""
+        """Text, item, first and end shingle, and distance of the windows from ``starts`` that may quote an item."""
         texts = np.searchsorted(words.bounds, starts, "right") - 1
         room = words.bounds[texts + 1] - self._width + 1 - starts
         opens_text = (starts == words.bounds[texts]) & (room > 0)
@@ -147,7 +159,7 @@ class ItemIndex:
         weight_before, known_before = bounds_of(weights), bounds_of(weights * known[covered])
         votes_before = np.zeros((len(covered) + 1, 64), np.int32)
         np.cumsum(bit_votes(shingles[covered]) * weights[:, None].astype(np.int32), axis=0, out=votes_before[1:])
-        lows = np.searchsorted(covered, starts)
+        lows, telltales = np.searchsorted(covered, starts), self._telltales_in(shingles[covered])
 
         for size in self._sizes.tolist():
             at = np.flatnonzero((room >= size) | opens_text)
@@ -155,10 +167,39 @@ class ItemIndex:
             bound = (known_before[high] - known_before[low]) / (weight_before[high] - weight_before[low])
             possible = bound >= self._matching.min_similarity
             at, low, high = at[possible], low[possible], high[possible]
-            window, item, distance = self.within_radius(majorities(votes_before[high] - votes_before[low]), size)
+            if not len(at):
+                continue
+            fingerprints = majorities(votes_before[high] - votes_before[low])
+            near = self.within_radius(fingerprints, size)
+            pairs = np.hstack([near, self._beyond_radius(fingerprints, size, low, high, telltales)])
+            window, item, distance = pairs[:, np.argsort(pairs[0], kind="stable")]
             at, length = at[window], (high - low)[window]
             yield from np.column_stack([texts[at], item, starts[at], starts[at] + length, distance]).tolist()
 
+    def _telltales_in(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The item and the place of each telltale among ``shingles``, sorted by both."""
+        first = np.searchsorted(self._telltales, shingles)
+        at, place = unroll(np.searchsorted(self._telltales, shingles, "right") - first)
+        items = self._told[first[at] + place]
+        order = np.argsort(items, kind="stable")
+        return items[order], at[order]
+
+    def _beyond_radius(
+        self, fingerprints: np.ndarray, size: int, low: np.ndarray, high: np.ndarray, telltales: tuple
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What :meth:`within_radius` leaves out of the items with a telltale in a window from ``low`` to ``high``."""
+        items, at = telltales
+        sized = self._bounds[items + 1] - self._bounds[items] == size
+        items, at = items[sized], at[sized]
+        # A window meets an item only at the first of its telltales.
+        previous = np.where(np.diff(items, prepend=-1) == 0, np.roll(at, 1), -1)
+        first = np.searchsorted(low, np.maximum(at - size, previous), "right")
+        telltale, place = unroll(np.searchsorted(low, at, "right") - first)
+        window, item = first[telltale] + place, items[telltale]
+        distance = np.bitwise_count(fingerprints[window] ^ self._fingerprints[item])
+        far = (at[telltale] < high[window]) & (distance > self._matching.radius)
+        return window[far], item[far], distance[far]
+
     def _similarity(self, item: int, shingles: np.ndarray, weights: np.ndarray) -> float:
         own = slice(self._bounds[item], self._bounds[item + 1])
         window = _weight_by_shingle(shingles, weights)

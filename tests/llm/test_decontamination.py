@@ -35,7 +35,7 @@ def best_window(text, item, matching):
         bags = Counter(window), Counter(wanted)
         shared, united = (sum(weight for _, weight in bag.elements()) for bag in (bags[0] & bags[1], bags[0] | bags[1]))
         distance = (simhash(window) ^ simhash(wanted)).bit_count()
-        if distance <= matching.radius and shared / united >= matching.min_similarity:
+        if shared / united >= matching.min_similarity:
             found.append((start, start + len(window) + width - 1, distance, shared / united))
     return max(found, key=lambda window: window[-1], default=None)
 
@@ -63,6 +63,25 @@ def test_leaks_agree_with_brute_force(spark, matching, index_bytes):
     assert leaks(documents(spark, texts), benchmark(spark, items), matching, index_bytes) == wanted
 
 
+@pytest.mark.parametrize("matching", [Matching(), Matching(radius=0)])
+def test_a_similar_window_is_found_however_far_its_fingerprint_lies(spark, matching):
+    writer = Writer("south")
+    items, texts = [writer.line(55) for _ in range(300)], []
+    for words in map(str.split, items):
+        texts.append(" ".join([*writer.words(3), *words[:27], "changed", *words[28:], *writer.words(3)]))
+    windows = (best_window(text, item, matching) for text, item in zip(texts, items))
+    wanted = [(number, number, *window) for number, window in enumerate(windows) if window]
+    assert any(distance > matching.radius for *_, distance, _ in wanted)
+    assert leaks(documents(spark, texts), benchmark(spark, items), matching) == wanted
+
+
+def test_a_partial_quote_needs_more_of_an_item_inside_a_longer_text_than_on_its_own(spark):
+    words, other = ([f"{letter}{number:03}" for number in range(104)] for letter in "ab")
+    texts = [words[: 4 + 79], words[: 4 + 80], words[: 4 + 88] + other, words[: 4 + 89] + other]
+    found = leaks(documents(spark, map(" ".join, texts)), benchmark(spark, [" ".join(words)]))
+    assert [leak[0] for leak in found] == [1, 3]
+
+
 @pytest.mark.parametrize("radius", [0, 7, 15, 16])
 def test_the_index_finds_every_fingerprint_within_the_radius(radius):
     item, random = Writer().line(20), np.random.default_rng(0)
