@@ -1,8 +1,9 @@
 """Starting a stream, into Spark's file sink or into a function that takes each batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from claimtide.sources.tables import Table
@@ -13,6 +14,9 @@ DEFAULT_INTERVAL = "30 seconds"
 # As an interval: take what is there, then stop.
 UNTIL_DRAINED = None
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def append_to(table: Table, stream: DataFrame, checkpoint: str, interval: str | None) -> StreamingQuery:
     """Append every row of ``stream`` exactly once. The table belongs to this checkpoint; nothing else may write it."""
@@ -34,6 +38,19 @@ def for_each_batch(
     return _writer(stream, checkpoint, interval).outputMode(output_mode).foreachBatch(handle).start()
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in the block keep their state in RocksDB, not on the heap, unless the session names a store."""
+    if spark.conf.get(_STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKS_DB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)
+
+
 def _writer(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
     trigger = {"availableNow": True} if interval is UNTIL_DRAINED else {"processingTime": interval}
     return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)

@@ -1,9 +1,10 @@
 """Alerts for streamed claims that bill a service again, under a new id, within a day.
 
-Claims are compared per service and UTC day, and each is also shown to the following day. Within a day, every claim but
-the earliest is a repeat. The earliest is one if the day before has a late enough claim with another id. So a day needs
-to remember only the first and last time of its two earliest claims, and the two latest claims of the day before,
-however many there are. For the same reason a busy day is mostly settled before the shuffle, by the tasks that read it.
+Spark's state store gathers the sightings of each service and week, and a week's last day is also shown to the following
+week. In time order, a claim repeats another exactly if one of its sightings directly follows another id within a day.
+
+Within a UTC day, every claim but the earliest is a repeat. So a busy day is mostly settled before the shuffle, by the
+tasks that read it. They pass on only the first and last time of its two earliest claims, and its two latest claims.
 """
 
 import sys
@@ -12,32 +13,31 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
-from pyspark.sql.types import ArrayType
 
 from claimtide import schemas
 from claimtide.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY
 from claimtide.operators import silver
 from claimtide.operators.bronze import rows_from_messages
+from claimtide.runtime.scratch import materialized
 from claimtide.sources.tables import Table
-from claimtide.streaming.batches import DEFAULT_INTERVAL, append_to
+from claimtide.streaming.batches import DEFAULT_INTERVAL, for_each_batch, state_on_disk
 
 # Sent by value, this code needs no installation on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
+_WEEK = 7 * _DAY
 _SERVICE = schemas.SERVICE.names
-_REPEAT = schemas.columns(schemas.SERVICE, later=schemas.TEXT, earlier=schemas.TEXT)
+_ALERT_KEY = ["claim_id", *_SERVICE]
 _DAY_KEY = [*_SERVICE, "midnight"]
-_REMEMBERED = schemas.columns(times=ArrayType(schemas.COUNT), claim_ids=ArrayType(schemas.TEXT))
 
-# A day remembers no more sightings than this.
+# Of one day, a batch passes on no more sightings than this.
 _FEW = 6
 
-# Sightings go to their day's state in lane 0. Repeats whose ``earlier`` claim is known pass it by in other lanes.
+# Sightings meet those of their week in lane 0. Repeats whose ``earlier`` claim is known are spread over other lanes.
 _ROUTED = schemas.columns(
     schemas.SERVICE,
     midnight=schemas.COUNT,
@@ -47,7 +47,7 @@ _ROUTED = schemas.columns(
     earlier=schemas.TEXT,
 )
 
-# A claim's time in microseconds from the start of the day, which is negative for the day before, and its id.
+# A claim's time in microseconds from the start of the day, and its id.
 Sighting = tuple[int, str]
 
 
@@ -59,24 +59,51 @@ def start_repeat_alerts(
     claims = raw.select(silver.typed_columns()).withColumn("micros", F.unix_micros("submitted_at"))
     for name in _SERVICE:
         claims = claims.where(F.col(name) != "")
-    midnight = F.col("micros") - F.pmod("micros", F.lit(_DAY))
-    sightings = (
-        claims.dropna(subset=["micros"])
-        .withColumn("midnight", F.explode(F.array(midnight, midnight + _DAY)))
-        .select(*_SERVICE, "midnight", (F.col("micros") - F.col("midnight")).alias("time"), "claim_id")
-    )
-    alerts = (
-        sightings.mapInPandas(_settle_busy_days, _ROUTED)
-        .groupBy(*_DAY_KEY, "lane")
-        .applyInPandasWithState(_watch_day, _REPEAT, _REMEMBERED, "append", "NoTimeout")
-        # Spark 4.1 can shuffle this step's rows only after a projection.
-        .select(F.col("later").alias("claim_id"), *_SERVICE, F.col("earlier").alias("previous_claim_id"))
+    time = F.pmod("micros", F.lit(_DAY))
+    midnight = (F.col("micros") - time).alias("midnight")
+    sightings = claims.dropna(subset=["micros"]).select(*_SERVICE, midnight, time.alias("time"), "claim_id")
+    alerts = _alerts_of_touched_weeks(sightings.mapInPandas(_settle_busy_days, _ROUTED))
+    table.require_schema(alerts)
+    table.create()
+    with state_on_disk(messages.sparkSession):
+        return for_each_batch(alerts, lambda rows, _: _append_new(table, rows), checkpoint, interval, "update")
+
+
+def _alerts_of_touched_weeks(routed: DataFrame) -> DataFrame:
+    """All alerts, old and new, of each service and week to which a batch brings a row of ``_ROUTED``."""
+    micros = F.col("midnight") + F.col("time")
+    weeks = F.array_distinct(F.array(*[at - F.pmod(at, F.lit(_WEEK)) for at in (micros, micros + _DAY)]))
+    seen = F.sort_array(F.collect_set(F.struct(micros.alias("micros"), "claim_id", "earlier")))
+
+    def alert(own: Column, place: Column) -> Column:
+        other = F.get("seen", place - 1)
+        follows = (other["claim_id"] != own["claim_id"]) & (own["micros"] - other["micros"] <= _DAY)
+        previous = F.coalesce(own["earlier"], F.when(follows, other["claim_id"]))
+        return F.struct(own["claim_id"].alias("claim_id"), previous.alias("previous_claim_id"))
+
+    return (
+        routed.withColumn("week", F.explode(weeks))
+        .groupBy(*_SERVICE, "week", "lane")
+        .agg(seen.alias("seen"))
+        .select(*_SERVICE, F.inline(F.transform("seen", alert)))
+        .dropna(subset=["previous_claim_id"])
     )
-    return append_to(table, alerts.dropDuplicates(["claim_id", *_SERVICE]), checkpoint, interval)
+
+
+def _append_new(table: Table, alerts: DataFrame) -> None:
+    """Append the alerts that the table lacks, so a batch that is run again adds nothing."""
+    with materialized(alerts.groupBy(_ALERT_KEY).agg(F.min("previous_claim_id").alias("previous_claim_id"))) as found:
+        if found.isEmpty():
+            return
+        raised = table.spark.read.schema(table.schema).parquet(table.path).join(found, _ALERT_KEY, "left_semi")
+        table.append(found.join(raised, _ALERT_KEY, "left_anti"))
+    if table.name:
+        # A batch writes in a session of its own, so the table's session doesn't know the new files yet.
+        table.spark.catalog.refreshTable(table.name)
 
 
 def _settle_busy_days(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows of ``_ROUTED``, of which a batch sends only a few to any day's state."""
+    """Rows of ``_ROUTED``, of which a batch sends only a few per day to lane 0."""
     for rows in map(pd.DataFrame.drop_duplicates, batches):
         is_busy = rows.groupby(_DAY_KEY)["time"].transform("size") > _FEW
         yield rows[~is_busy].assign(lane=0, earlier=None)
@@ -88,36 +115,21 @@ def _settle_busy_days(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
             yield pd.DataFrame([*undecided, *repeats], columns=_ROUTED.names)
 
 
-def _watch_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    *service, _, lane = key
-    if lane:
-        yield from (rows.rename(columns={"claim_id": "later"})[_REPEAT.names] for rows in batches)
-        return
-    remembered: list[Sighting] = list(zip(*state.get)) if state.exists else []
-    for rows in batches:
-        in_order = sorted({*remembered, *zip(rows["time"].tolist(), rows["claim_id"].tolist())})
-        if repeats := dict(_repeats(in_order)):
-            yield pd.DataFrame([(*service, *pair) for pair in repeats.items()], columns=_REPEAT.names)
-        remembered = _worth_remembering(in_order)
-    state.update(tuple(map(list, zip(*remembered))))
-
-
 def _repeats(in_order: list[Sighting]) -> Iterator[tuple[str, str]]:
-    """The day's claims that follow another claim within a day, each with the nearest such one."""
+    """The day's claims that follow another claim, each with the nearest such one."""
     last = other = None
     for time, claim_id in in_order:
         if last and last[1] != claim_id:
             other = last
         last = time, claim_id
-        if other and time >= 0 and time - other[0] <= _DAY:
+        if other:
             yield claim_id, other[1]
 
 
 def _worth_remembering(in_order: list[Sighting]) -> list[Sighting]:
-    today, yesterday = [each for each in in_order if each[0] >= 0], [each for each in in_order if each[0] < 0]
-    earliest = _first_two_claims(today)
-    last_time = {claim_id: time for time, claim_id in today}
-    return [*_first_two_claims(yesterday[::-1]), *earliest, *((last_time[name], name) for _, name in earliest)]
+    earliest = _first_two_claims(in_order)
+    last_time = {claim_id: time for time, claim_id in in_order}
+    return [*_first_two_claims(in_order[::-1]), *earliest, *((last_time[name], name) for _, name in earliest)]
 
 
 def _first_two_claims(sightings: list[Sighting]) -> list[Sighting]:
