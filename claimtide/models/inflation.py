@@ -101,7 +101,8 @@ def _with_features(claims: DataFrame, habits: DataFrame) -> DataFrame:
         others = F.col(f"{scope}_priced") - is_over.isNotNull().cast("int")
         return fraction(F.col(f"{scope}_over") - F.coalesce(is_over, F.lit(0)), others)
 
-    return look_up(claims, habits, ["provider_id", "day"]).select(
+    # The habits grow with the claims, but their files are so small that Spark would broadcast millions of them.
+    return look_up(claims, habits.hint("merge"), ["provider_id", "day"]).select(
         "claim_id",
         "split",
         "is_inflated",

@@ -17,7 +17,7 @@ from claimtide.operators.gold import daily_billing_from_bronze
 from claimtide.operators.silver import clean_claims
 from claimtide.queries import learned, sql
 from claimtide.sources.datasets import Dataset
-from tests.helpers import claim, expected, frame, rows, run_sql
+from tests.helpers import claim, expected, final_plan, frame, rows, run_sql
 
 SCORED = schemas.columns(provider_id=schemas.TEXT, claim_date=schemas.DATE, anomaly_score=schemas.REAL)
 
@@ -218,3 +218,7 @@ def test_the_expectation_falls_back_to_provider_then_all_then_zero(spark):
 
     assert expectations(earlier + later) == {"padded code": 10, "new code": 90, "all new": 50}
     assert set(expectations(later).values()) == {0}
+
+
+def test_the_habits_of_provider_days_never_pass_through_a_broadcast(spark, awkward_dir):
+    assert "Broadcast" not in final_plan(learned.inflated_claim_classifier(spark, awkward_dir))
