@@ -21,6 +21,10 @@ PRECEDENCE = ("submitted_at", "billed_amount", "provider_id", "patient_id", "pro
 BILLING_COLUMNS = ("provider_id", "billed_amount", "submitted_at")
 PRICING_COLUMNS = ("claim_id", "provider_id", "procedure_code", "billed_amount", "submitted_at")
 
+# Much-repeated claims are looked for in this share of the rows. Any beyond so many holds too small a share to matter.
+_PROBED_SHARE = 0.001
+_HOT_CLAIMS = 1000
+
 
 def clean_claims(bronze: DataFrame, columns: Sequence[str] = tuple(schemas.SILVER.names)) -> DataFrame:
     """The silver claims, or just some of their ``columns``.
@@ -46,6 +50,19 @@ def newest_rows(bronze: DataFrame, precedence: Sequence[str] = PRECEDENCE) -> Da
     )
 
 
+def partitioned_by_claim(bronze: DataFrame, partitions: int) -> DataFrame:
+    """Raw rows in so many partitions by claim, among which :func:`newest_rows` then chooses without a shuffle.
+
+    Much-repeated claims shrink to their winning row first. A sample tells which they are; no result depends on it.
+    """
+    rows = bronze.where(F.col("claim_id").isNotNull()).select("claim_id", *PRECEDENCE)
+    counts = rows.select("claim_id").sample(_PROBED_SHARE, seed=0).groupBy("claim_id").count()
+    if hot := counts.where(F.col("count") > HOT_ROWS * _PROBED_SHARE).orderBy(F.desc("count")).head(_HOT_CLAIMS):
+        is_hot = F.col("claim_id").isin([claim.claim_id for claim in hot])
+        rows = rows.where(~is_hot).union(newest_rows(rows.where(is_hot)).select(rows.columns))
+    return rows.repartition(partitions, "claim_id")
+
+
 def defect() -> Column:
     """Why a raw row can't stand for its claim; null if it can. The amount is judged before rounding."""
     billable = F.coalesce(F.col("billed_amount") > 0, F.lit(False))

@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from claimtide import schemas
-from claimtide.operators import gold, increments
+from claimtide.operators import gold, increments, silver
 from claimtide.runtime.scratch import materialized
 from claimtide.sources.lake import Lake
 
@@ -17,8 +17,10 @@ log = logging.getLogger(__name__)
 
 
 def start_silver(lake: Lake, bronze: DataFrame) -> None:
-    """Write the silver table from all of bronze."""
-    lake.merged_silver.start(increments.silver_state(bronze))
+    """Write the silver table from all of bronze, which is shuffled once, straight into the table's buckets."""
+    table = lake.merged_silver
+    buckets = table.buckets_for(bronze.count())
+    table.start(increments.silver_state(silver.partitioned_by_claim(bronze, buckets)), buckets=buckets)
 
 
 def read_silver(lake: Lake) -> DataFrame:

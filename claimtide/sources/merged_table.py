@@ -1,5 +1,6 @@
 """Tables with one row per key that are kept current by merging."""
 
+import math
 import uuid
 from collections.abc import Sequence
 
@@ -14,6 +15,9 @@ from claimtide.sources.tables import Table
 
 NO_MERGE = -1
 
+# One task reads and sorts a whole bucket. So many rows take about 100 MB of its memory.
+BUCKET_ROWS = 250_000
+
 _PARTITION = "merge_no="
 _BUCKETS = "_buckets-"
 
@@ -30,7 +34,7 @@ class MergedTable(Table):
 
     A key's row is its greatest by the columns ``newest_by`` and then the last merged, and a key whose row
     ``is_deleted`` is gone. Since the table is bucketed by its first key column, neither finding that row nor joining an
-    increment shuffles it. Whenever it is started anew, it gets a bucket for each core of the cluster.
+    increment shuffles it. Whenever it is started anew, it gets at least a bucket for each core of the cluster.
 
     With a ``view``, any other job finds just the current rows under that name in the catalog.
     """
@@ -72,9 +76,13 @@ class MergedTable(Table):
         live = {side: F.when(~F.col(side)["is_deleted"], F.col(side).dropFields("is_deleted")) for side in sides}
         return effective(both.withColumns(live))
 
-    def start(self, rows: DataFrame, merge_no: int = 0) -> int:
-        """Replace the table with ``rows``, and return their number."""
-        self._buckets = self.spark.sparkContext.defaultParallelism
+    def buckets_for(self, row_count: int) -> int:
+        """How many buckets the table needs to hold so many rows."""
+        return max(self.spark.sparkContext.defaultParallelism, math.ceil(row_count / BUCKET_ROWS))
+
+    def start(self, rows: DataFrame, merge_no: int = 0, buckets: int | None = None) -> int:
+        """Replace the table with ``rows`` and return their number. Rows that lie in its ``buckets`` aren't shuffled."""
+        self._buckets = buckets or self.buckets_for(0)
         return self._add(rows, merge_no, whole=True)
 
     def merge(self, rows: DataFrame, merge_no: int | None = None) -> int:
@@ -114,7 +122,11 @@ class MergedTable(Table):
             return no_rows(self.spark, self.schema)
         self.create()
         rows, bucket_by = self.spark.table(self._enter_merges()), self.key[0]
-        return rows if among is None else rows.join(among.select(bucket_by).distinct(), bucket_by, "left_semi")
+        if among is None:
+            return rows
+        # If the keys came in more partitions than there are buckets, Spark would shuffle the table to meet them.
+        keys = among.select(bucket_by).distinct().repartition(self._stored_buckets(), bucket_by)
+        return rows.join(keys, bucket_by, "left_semi")
 
     def _enter_merges(self) -> str:
         """Enter the folder in the catalog, through which alone Spark knows buckets, and return its name there."""
@@ -134,5 +146,6 @@ class MergedTable(Table):
 
     def _write(self, rows: DataFrame, path: str) -> None:
         name = f"claimtide_{uuid.uuid4().hex}"
-        rows.write.partitionBy("merge_no").bucketBy(self._buckets, self.key[0]).saveAsTable(name, "parquet", path=path)
+        writer = rows.write.partitionBy("merge_no").bucketBy(self._buckets, self.key[0])
+        writer.saveAsTable(name, "parquet", path=path, compression="zstd")
         self.spark.sql(f"drop table {name}")
