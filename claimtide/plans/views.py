@@ -3,7 +3,7 @@
 from claimtide import schemas
 from claimtide.functions.times import SECONDS_PER_DAY, parse_time_sql
 from claimtide.operators.serving import staged_rows
-from claimtide.operators.silver import PRECEDENCE, clean_claims
+from claimtide.operators.silver import BILLING_COLUMNS, PRECEDENCE, clean_claims
 from claimtide.sources.catalog_tables import database_location
 from claimtide.sources.lake import BRONZE, Lake
 
@@ -11,17 +11,22 @@ SILVER_VIEW = "silver_claims"
 STAGING_VIEW = "staged_daily_billing"
 
 # The catalog keeps a view as SQL text, so these state ``clean_claims`` and ``staged_rows`` once more.
+# The billing columns have an aggregate of their own, so a reader who needs no others doesn't shuffle the tie-breakers.
 _CLEAN_CLAIMS = """
     select
         claim_id,
-        trim(newest.provider_id) as provider_id,
+        trim(billing.provider_id) as provider_id,
         trim(newest.patient_id) as patient_id,
         trim(newest.procedure_code) as procedure_code,
         newest.procedure_desc as procedure_desc,
-        try_cast(newest.billed_amount as {amount}) as billed_amount,
+        try_cast(billing.billed_amount as {amount}) as billed_amount,
         {time} as submitted_at
-    from (select claim_id, max(struct({precedence})) as newest from {table} group by claim_id)
-    where claim_id is not null and newest.provider_id is not null and newest.billed_amount > 0
+    from (
+        select claim_id, max(struct({billing})) as billing, max(struct({precedence})) as newest
+        from {table}
+        group by claim_id
+    )
+    where claim_id is not null and billing.provider_id is not null and billing.billed_amount > 0
 """
 _STAGED_ROWS = """
     select provider_id, date_from_unix_date(int(floor(unix_seconds(claim_date) / {day}))) as claim_date, {figures}
@@ -36,7 +41,8 @@ def create_lasting_views(lake: Lake) -> None:
         return
     parts = {
         "amount": schemas.AMOUNT.simpleString(),
-        "time": parse_time_sql("newest.submitted_at"),
+        "time": parse_time_sql("billing.submitted_at"),
+        "billing": ", ".join(PRECEDENCE[: len(BILLING_COLUMNS)]),
         "precedence": ", ".join(PRECEDENCE),
         "day": SECONDS_PER_DAY,
         "figures": ", ".join(schemas.DAY_FIGURES.names),

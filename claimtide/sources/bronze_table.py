@@ -31,6 +31,9 @@ _CORRECTED = schemas.columns(as_sent=schemas.TEXT, claim_id=schemas.TEXT, amount
 
 _MARKER = "_version-"
 
+# A load whose files would hold fewer rows than this on average is gathered by date first.
+MIN_FILE_ROWS = 5_000
+
 
 @dataclass(frozen=True)
 class Version:
@@ -58,7 +61,7 @@ class BronzeTable:
     """Raw claims in ``table``, by default partitioned by ``submitted_date``."""
 
     def __init__(self, spark: SparkSession, path: str, name: str | None = None, partitioned: bool = True):
-        self.table = Table(spark, path, _STORED, "submitted_date" if partitioned else None, name)
+        self.table = Table(spark, path, _STORED, "submitted_date" if partitioned else None, name, compression="zstd")
         self.spark, self.path = spark, self.table.path
 
     # Versions.
@@ -127,7 +130,7 @@ class BronzeTable:
 
     def overwrite(self, rows: DataFrame) -> int:
         """Begin a new history with ``rows`` as version 0, and return their number."""
-        by_date = rows.hint("rebalance", "submitted_date") if self.table.partition_by else rows
+        by_date = rows.hint("rebalance", "submitted_date") if self.table.partition_by and _is_scattered(rows) else rows
         staged = self.table.stage(_new_rows(by_date, 0))
         _mark(staged.folder, [Version().followed_by("WRITE", None, staged.row_count)])
         return self.table.publish(staged, whole=True)
@@ -202,6 +205,12 @@ class BronzeTable:
             raise LookupError(f"{self.path} has no version {min(missing)}")
 
 
+def _is_scattered(rows: DataFrame) -> bool:
+    """Whether files would be too small if each task wrote one for each of the dates that it holds now."""
+    files = rows.select(F.spark_partition_id().alias("task"), "submitted_date").groupBy("task", "submitted_date")
+    return (files.count().agg(F.avg("count")).first()[0] or 0) < MIN_FILE_ROWS
+
+
 def _new_rows(rows: DataFrame, version: int) -> DataFrame:
     added = F.lit(version).cast(schemas.COUNT).alias("added_in")
     return rows.select("*", added, F.lit(None).cast(corrections.AMOUNTS).alias("amounts"))

@@ -92,7 +92,7 @@ def restore_files(archive: DataFrame, folder: str, sent_at: str, part_lines: int
 
 def dump_lines(archive: DataFrame, folder: str) -> str:
     """Write archived lines to a new folder without regard to their files, which needs no shuffle; return it."""
-    archive.select(_as_one_line()).write.text(folder, lineSep="\r\n")
+    archive.select(_as_one_line()).write.text(folder, compression="gzip", lineSep="\r\n")
     return folder
 
 

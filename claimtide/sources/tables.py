@@ -58,8 +58,10 @@ class Table:
         schema: StructType,
         partition_by: str | None = None,
         name: str | None = None,
+        compression: str | None = None,
     ):
         self.spark, self.schema, self.partition_by, self.name = spark, schema, partition_by, name
+        self._compression = compression
         self.folder = Folder(spark, path)
         self.path = self.folder.path
         parent, _, own = self.path.rpartition("/")
@@ -108,7 +110,8 @@ class Table:
         self.folder.create()
         if self.name and not self.spark.catalog.tableExists(self.name):
             partitioning = f"partitioned by ({self.partition_by})" if self.partition_by else ""
-            columns = f"({self.schema.toDDL()}) using parquet {partitioning}"
+            options = f"options (compression '{self._compression}')" if self._compression else ""
+            columns = f"({self.schema.toDDL()}) using parquet {options} {partitioning}"
             self.spark.sql(f"create table identifier(?) {columns} location ?", [self.name, self.path])
             self._tell_catalog()
 
@@ -124,7 +127,7 @@ class Table:
         else:
             self._require_stored_schema()
             counted, written = _counted(self._arranged(rows).select(self.schema.names))
-            counted.write.parquet(self.path, "append", self.partition_by)
+            counted.write.parquet(self.path, "append", self.partition_by, self._compression)
         return written.get["rows"]
 
     def overwrite(self, rows: DataFrame) -> int:
@@ -199,7 +202,7 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(folder.path).select(*self.schema.names, *row_place())
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        rows.write.parquet(path, partitionBy=self.partition_by)
+        rows.write.parquet(path, partitionBy=self.partition_by, compression=self._compression)
 
 
 def replace_together(outputs: Mapping[Table, DataFrame], whole: bool = True) -> dict[Table, int]:
