@@ -1,6 +1,6 @@
 """Daily billing straight from the claim stream, in two steps that keep what they know in Spark's state store.
 
-The first holds each claim's winning row, and reports when another takes its place. The second holds each provider's day
+The first gathers each claim's competing rows, and tells which of them have lost. The second holds each provider's day
 totals, and restates the days that those changes reach. A batch touches the state of its own claims and providers only.
 """
 
@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState
@@ -22,13 +22,13 @@ from claimtide.operators.bronze import rows_from_messages
 from claimtide.runtime.scratch import materialized
 from claimtide.sources.lake import Lake
 from claimtide.sources.tables import Table
-from claimtide.streaming.batches import DEFAULT_INTERVAL, UNTIL_DRAINED, append_to, for_each_batch
+from claimtide.streaming.batches import DEFAULT_INTERVAL, UNTIL_DRAINED, for_each_batch, state_on_disk
 
 # Sent by value, this code needs no installation on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _CONTEST = list(silver.PRECEDENCE[: len(silver.BILLING_COLUMNS)])
-_WINNER = StructType([schemas.CLAIM[name] for name in _CONTEST])
+_ENTRY = schemas.columns(StructType([schemas.CLAIM[name] for name in ("claim_id", *_CONTEST)]), sign=schemas.COUNT)
 
 # A provider-day in whole numbers, which pandas carries exactly. The day is in seconds; undated claims have this one.
 _FIGURES = ["day", "claims_count", "priced_claims", "cents"]
@@ -40,9 +40,12 @@ _DAYS = schemas.columns(days=ArrayType(ArrayType(schemas.COUNT)))
 def start_daily_billing(
     messages: DataFrame, lake: Lake, checkpoint: str, interval: str | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
-    """Keep ``lake.streamed_daily`` current. Spark allows a query one such state, so this returns the second of two."""
-    moves = Table(lake.spark, f"{checkpoint}/moves", _MOVE)
-    first = append_to(moves, _claim_moves(rows_from_messages(messages)), f"{checkpoint}/claims", interval)
+    """Keep ``lake.streamed_daily`` current. Each step needs a query of its own, and this returns the second."""
+    entries = Table(lake.spark, f"{checkpoint}/entries", _ENTRY)
+    entries.create()
+    found = _claim_entries(rows_from_messages(messages))
+    with state_on_disk(messages.sparkSession):
+        first = for_each_batch(found, lambda rows, _: entries.append(rows), f"{checkpoint}/claims", interval, "update")
     if interval is UNTIL_DRAINED:
         first.awaitTermination()
 
@@ -53,25 +56,39 @@ def start_daily_billing(
             lake.streamed_daily.merge(increments.day_updates(restated), batch_no)
 
     touched = (
-        lake.spark.readStream.schema(_MOVE)
-        .parquet(moves.path)
+        _moves(lake.spark.readStream.schema(_ENTRY).parquet(entries.path).dropDuplicates())
         .mapInPandas(_summed, _MOVE)
         .groupBy("provider_id")
         .applyInPandasWithState(_add_moves, schemas.columns(_MOVE, is_move=schemas.FLAG), _DAYS, "append", "NoTimeout")
     )
-    return for_each_batch(touched, restate, f"{checkpoint}/providers", interval)
+    with state_on_disk(lake.spark):
+        return for_each_batch(touched, restate, f"{checkpoint}/providers", interval)
 
 
-def _claim_moves(raw: DataFrame) -> DataFrame:
-    """What leaves a provider-day, in negative figures, and what joins one, whenever a claim gets a new winning row."""
-    offers = raw.where(F.col("claim_id").isNotNull()).select("claim_id", *_CONTEST)
-    changes = (
+def _claim_entries(raw: DataFrame) -> DataFrame:
+    """For each claim of a batch, its well-formed rows so far with ``sign`` 1, and those that have lost also with -1.
+
+    A row that has lost never wins again. So however often they are told, the distinct entries add up to the winners.
+    """
+
+    def signed(rows: Column, sign: int) -> Column:
+        return F.transform(rows, lambda row: row.withField("sign", F.lit(sign).cast(schemas.COUNT)))
+
+    offers, best_first = raw.where(F.col("claim_id").isNotNull()).select("claim_id", *_CONTEST), F.col("best_first")
+    losers = F.slice(best_first, 2, F.size(best_first))
+    return (
         offers.mapInPandas(_batch_winners, offers.schema)
         .groupBy("claim_id")
-        .applyInPandasWithState(_contest, schemas.columns(_WINNER, sign=schemas.COUNT), _WINNER, "append", "NoTimeout")
+        .agg(F.sort_array(F.collect_set(F.struct(*_CONTEST)), asc=False).alias("best_first"))
+        .select("claim_id", F.inline(F.concat(signed(best_first, 1), signed(losers, -1))))
+        .where(silver.defect().isNull())
     )
+
+
+def _moves(entries: DataFrame) -> DataFrame:
+    """What each entry adds to its provider-day or, in negative figures, takes from it."""
     sign, amount = F.col("sign"), F.col("billed_amount")
-    claims = changes.where(silver.defect().isNull()).select(*silver.typed_columns(silver.BILLING_COLUMNS), sign)
+    claims = entries.select(*silver.typed_columns(silver.BILLING_COLUMNS), sign)
     return claims.select(
         "provider_id",
         F.coalesce(F.unix_seconds(utc_midnight("submitted_at")), F.lit(_UNDATED)).alias("day"),
@@ -87,18 +104,6 @@ def _batch_winners(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield rows.sort_values(_CONTEST, na_position="first").drop_duplicates("claim_id", keep="last")
 
 
-def _contest(key: tuple, offers: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    def precedence(row: tuple) -> list[tuple]:
-        return [(value is not None, value) for value in row]
-
-    earlier = [tuple(state.get)] if state.exists else []
-    offered = (row for rows in offers for row in zip(*(rows[name].tolist() for name in _CONTEST)))
-    best = max((tuple(None if pd.isna(value) else value for value in row) for row in offered), key=precedence)
-    if all(precedence(best) > precedence(row) for row in earlier):
-        state.update(best)
-        yield pd.DataFrame([(*best, 1), *((*row, -1) for row in earlier)], columns=[*_CONTEST, "sign"], dtype=object)
-
-
 def _summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """A large provider shrinks to a row per day and batch before it is shuffled."""
     for moves in batches:
@@ -107,13 +112,16 @@ def _summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _add_moves(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """A provider's days as they were, and its moves. The state has a row for each day on which it has claims."""
-    days = pd.DataFrame(state.get[0] if state.exists else [], columns=_FIGURES, dtype="int64")
-    if len(days):
-        yield days.assign(provider_id=key[0], is_move=False)
+    days = {day: figures for day, *figures in (state.get[0] if state.exists else [])}
+    if days:
+        earlier = [(*key, day, *figures, False) for day, figures in days.items()]
+        yield pd.DataFrame(earlier, columns=[*_MOVE.names, "is_move"])
     for moves in batches:
-        yield moves.assign(is_move=True)
-        days = pd.concat([days, moves[_FIGURES]]).groupby("day", as_index=False).sum()
-    state.update((days[days["claims_count"] != 0].to_numpy().tolist(),))
+        for _, day, *figures in moves.to_numpy().tolist():
+            days[day] = [old + new for old, new in zip(days.get(day, (0, 0, 0)), figures)]
+        moves["is_move"] = True
+        yield moves
+    state.update(([[day, *figures] for day, figures in days.items() if figures[0]],))
 
 
 def _as_totals(days: DataFrame) -> DataFrame:
