@@ -57,8 +57,11 @@ def follow_corrections(lake: Lake) -> int:
 
 def start_daily(lake: Lake) -> None:
     """Write the daily billing table from all of the silver table."""
-    totals = gold.day_totals(read_silver(lake))
-    lake.merged_daily.start(increments.daily_state(totals), lake.merged_silver.last_merge())
+    table, claims = lake.merged_daily, read_silver(lake)
+    buckets = table.buckets_for(lake.merged_silver.stored_rows())
+    # One shuffle by provider serves both the baselines and the buckets.
+    totals = gold.day_totals(claims).repartition(buckets, "provider_id")
+    table.start(increments.daily_state(totals), lake.merged_silver.last_merge(), buckets)
 
 
 def start_if_new(lake: Lake, bronze: DataFrame) -> None:

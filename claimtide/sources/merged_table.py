@@ -76,6 +76,10 @@ class MergedTable(Table):
         live = {side: F.when(~F.col(side)["is_deleted"], F.col(side).dropFields("is_deleted")) for side in sides}
         return effective(both.withColumns(live))
 
+    def stored_rows(self) -> int:
+        """The number of rows in the table's files, outdated and deleted ones included."""
+        return self._stored().count()
+
     def buckets_for(self, row_count: int) -> int:
         """How many buckets the table needs to hold so many rows."""
         return max(self.spark.sparkContext.defaultParallelism, math.ceil(row_count / BUCKET_ROWS))

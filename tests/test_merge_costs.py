@@ -42,3 +42,10 @@ def test_a_much_repeated_claim_shrinks_before_it_reaches_its_bucket(spark, claim
     placed = silver.partitioned_by_claim(claims.union(copies), 4)
     assert placed.count() == 2000
     assert rows(placed.where("claim_id = 'c1'"), "submitted_at") == [("2026-02-01",)]
+
+
+def test_daily_billing_starts_with_one_shuffle_for_baselines_and_buckets(spark, lake, claims, written_plans):
+    with settings(spark, CLUSTER):
+        incremental.start_if_new(lake, claims)
+    assert written_plans[1].count("Exchange hashpartitioning") == 2
+    assert rows(lake.merged_daily.read(), "claims_count") == [(4,)] * 500
