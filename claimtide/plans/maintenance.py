@@ -19,6 +19,9 @@ log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 1024**3
 
+# One task fetches and sorts a whole clustered file. So many claims take about 250 MB of its memory.
+CLUSTERED_FILE_ROWS = 1_000_000
+
 _PLACEMENT = schemas.columns(partition=schemas.TEXT, first_task=schemas.COUNT, tasks=schemas.COUNT)
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -54,10 +57,11 @@ def cluster_by_provider(
     """Replace the unpartitioned ``target`` with the rows of ``source`` in provider order. They may be one table.
 
     A provider lookup can then skip most files. The order goes on to the date and a hash of the row's place, so a large
-    provider, and even the copies of one row, are spread over several files of the usual size.
+    provider, and even the copies of one row, are spread over several files of the usual size. Stored bytes say
+    little about the memory that rows take, so a file also gets no more than about ``CLUSTERED_FILE_ROWS``.
     """
     size_bytes = source.files().agg(F.sum("size_bytes")).first()[0] or 0
-    files = max(min_files, math.ceil(size_bytes / target_bytes))
+    files = max(min_files, math.ceil(size_bytes / target_bytes), math.ceil(source.read().count() / CLUSTERED_FILE_ROWS))
     order = ["provider_id", "submitted_date"]
     rows = source.read_traced().select(*target.schema.names, _row_hash().alias("row_hash"))
     target.overwrite(rows.repartitionByRange(files, *order, "row_hash").sortWithinPartitions(*order).drop("row_hash"))

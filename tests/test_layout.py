@@ -117,3 +117,12 @@ def test_each_layout_saves_its_own_kind_of_query(spark, awkward_dir):
     assert profile["compacted", "unfiltered"].files_read < profile["appended", "unfiltered"].files_read
     assert profile["clustered", "provider"].files_read == profile["clustered", "provider"].files_total
     assert profile["clustered", "provider"].rows_read < profile["compacted", "provider"].rows_read / 2
+
+
+def test_clustering_gives_more_rows_more_tasks_however_well_they_compress(spark, lake, monkeypatch):
+    monkeypatch.setattr(maintenance, "CLUSTERED_FILE_ROWS", 200)
+    lake.clustered.append(invented(spark, claims=4000, days=2))
+    before = rows(lake.clustered.read())
+    maintenance.cluster_by_provider(lake.clustered, lake.clustered)
+    assert rows(lake.clustered.read()) == before
+    assert max(count for _, count in rows(lake.clustered.read_traced().groupBy("data_file").count())) < 400
