@@ -1,9 +1,14 @@
 """What loading bronze and summing its silver view shuffle and write. All claims are made up for the tests."""
 
+from datetime import datetime
+
 import pyarrow.parquet as pq
 import pytest
 
+from claimtide import schemas
 from claimtide.operators.bronze import with_submitted_date
+from claimtide.plans import incremental
+from claimtide.plans.corrections import apply_corrections
 from claimtide.plans.views import create_lasting_views
 from claimtide.sources.bronze_table import MIN_FILE_ROWS
 from claimtide.sources.lake import Lake
@@ -31,3 +36,13 @@ def test_named_bronze_is_written_compactly_and_summed_without_its_descriptions(s
         total = spark.table(lake.catalog_name("silver_claims")).selectExpr("sum(billed_amount)")
         assert rows(total) == [(105,)] and "procedure_desc" not in final_plan(total)
         assert codecs(lake.bronze.table) == {"ZSTD"}
+
+
+def test_the_tables_that_follow_a_correction_are_written_compactly(spark, lake):
+    claims = frame(spark, [claim(), claim("c2")])
+    lake.bronze.overwrite(with_submitted_date(claims))
+    incremental.start_if_new(lake, claims)
+    apply_corrections(lake.bronze, frame(spark, [(1, "c1", 5.0, datetime(2026, 4, 1))], schemas.CORRECTION))
+    assert (incremental.follow_corrections(lake), incremental.refresh_daily(lake)) == (1, 1)
+    assert rows(lake.merged_daily.read(), "total_billed") == [(105,)]
+    assert codecs(lake.bronze.table) == codecs(lake.merged_silver) == codecs(lake.merged_daily) == {"ZSTD"}
