@@ -95,9 +95,12 @@ class MergedTable(Table):
         return self._add(rows, self.last_merge() + 1 if merge_no is None else merge_no, whole=not self.exists())
 
     def drop_outdated(self) -> None:
-        """Rewrite the table with one row per key. Changes before the newest merge can no longer be asked for."""
+        """Rewrite the table with one row per key, in as many buckets as it needs by now.
+
+        Changes before the newest merge can no longer be asked for.
+        """
         if len(self._merges()) > 1:
-            self.start(self.states(), self.last_merge())
+            self.start(self.states(), self.last_merge(), self.buckets_for(self.stored_rows()))
 
     def _add(self, rows: DataFrame, merge_no: int, whole: bool) -> int:
         rows = rows if "is_deleted" in rows.columns else rows.withColumn("is_deleted", F.lit(False))

@@ -4,6 +4,7 @@ import pytest
 
 from claimtide.operators import silver
 from claimtide.plans import incremental
+from claimtide.sources import merged_table
 from claimtide.sources.merged_table import MergedTable
 from tests.helpers import claim, final_plan, frame, rows, settings
 from tests.test_plans import shuffled_rows
@@ -49,3 +50,15 @@ def test_daily_billing_starts_with_one_shuffle_for_baselines_and_buckets(spark,
         incremental.start_if_new(lake, claims)
     assert written_plans[1].count("Exchange hashpartitioning") == 2
     assert rows(lake.merged_daily.read(), "claims_count") == [(4,)] * 500
+
+
+def test_buckets_stay_small_as_silver_grows(spark, lake, claims, monkeypatch):
+    def fullest_file():
+        return max(count for _, count in rows(lake.merged_silver.read_traced().groupBy("data_file").count()))
+
+    monkeypatch.setattr(merged_table, "BUCKET_ROWS", 50)
+    incremental.start_silver(lake, claims.limit(1000))
+    assert fullest_file() < 85
+    incremental.merge_into_silver(lake, claims)
+    lake.merged_silver.drop_outdated()
+    assert fullest_file() < 85 and incremental.read_silver(lake).count() == 2000
