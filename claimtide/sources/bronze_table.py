@@ -61,7 +61,7 @@ class BronzeTable:
     """Raw claims in ``table``, by default partitioned by ``submitted_date``."""
 
     def __init__(self, spark: SparkSession, path: str, name: str | None = None, partitioned: bool = True):
-        self.table = Table(spark, path, _STORED, "submitted_date" if partitioned else None, name, compression="zstd")
+        self.table = Table(spark, path, _STORED, "submitted_date" if partitioned else None, name)
         self.spark, self.path = spark, self.table.path
 
     # Versions.
@@ -131,7 +131,7 @@ class BronzeTable:
     def overwrite(self, rows: DataFrame) -> int:
         """Begin a new history with ``rows`` as version 0, and return their number."""
         by_date = rows.hint("rebalance", "submitted_date") if self.table.partition_by and _is_scattered(rows) else rows
-        staged = self.table.stage(_new_rows(by_date, 0))
+        staged = self.table.stage(_new_rows(by_date, 0), codec="zstd")
         _mark(staged.folder, [Version().followed_by("WRITE", None, staged.row_count)])
         return self.table.publish(staged, whole=True)
 

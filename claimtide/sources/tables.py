@@ -26,6 +26,9 @@ _PLACE = schemas.columns(_FILE, row_index=schemas.COUNT)
 # Where a finished replacement waits during the renames: for the whole folder, or for some of its entries.
 _NEXT_TABLE, _NEXT_ENTRIES = "next-table", "next-entries"
 
+# Marks a table that has a codec of its own. All writes keep to it, so stored sizes tell how large new files will be.
+_CODEC = "_codec-"
+
 
 class SchemaMismatch(ValueError):
     """Rows were offered to a table whose columns or types they don't have."""
@@ -58,10 +61,8 @@ class Table:
         schema: StructType,
         partition_by: str | None = None,
         name: str | None = None,
-        compression: str | None = None,
     ):
         self.spark, self.schema, self.partition_by, self.name = spark, schema, partition_by, name
-        self._compression = compression
         self.folder = Folder(spark, path)
         self.path = self.folder.path
         parent, _, own = self.path.rpartition("/")
@@ -110,7 +111,7 @@ class Table:
         self.folder.create()
         if self.name and not self.spark.catalog.tableExists(self.name):
             partitioning = f"partitioned by ({self.partition_by})" if self.partition_by else ""
-            options = f"options (compression '{self._compression}')" if self._compression else ""
+            options = f"options (compression '{codec}')" if (codec := self._codec()) else ""
             columns = f"({self.schema.toDDL()}) using parquet {options} {partitioning}"
             self.spark.sql(f"create table identifier(?) {columns} location ?", [self.name, self.path])
             self._tell_catalog()
@@ -127,7 +128,7 @@ class Table:
         else:
             self._require_stored_schema()
             counted, written = _counted(self._arranged(rows).select(self.schema.names))
-            counted.write.parquet(self.path, "append", self.partition_by, self._compression)
+            counted.write.parquet(self.path, "append", self.partition_by, self._codec())
         return written.get["rows"]
 
     def overwrite(self, rows: DataFrame) -> int:
@@ -145,12 +146,19 @@ class Table:
             differing = sorted(set(rows.dtypes) ^ set(expected))
             raise SchemaMismatch(f"Rows don't fit {self.path}; these columns differ: {differing}")
 
-    def stage(self, rows: DataFrame) -> Staged:
-        """Write rows to a new folder beside the table, spread over tasks as they are."""
+    def stage(self, rows: DataFrame, codec: str | None = None) -> Staged:
+        """Write rows to a new folder beside the table, spread over tasks as they are.
+
+        Once they are published, a Parquet ``codec`` also holds for the table's later writes.
+        """
         self.require_schema(rows)
         folder = self._beside / f"staged-{uuid.uuid4().hex}"
         counted, written = _counted(rows.select(self.schema.names))
-        self._write(counted, folder.path)
+        if codec := codec or self._codec():
+            counted.write.parquet(folder.path, partitionBy=self.partition_by, compression=codec)
+            folder.create_text(f"{_CODEC}{codec}", "")
+        else:
+            self._write(counted, folder.path)
         return Staged(folder, written.get["rows"])
 
     def publish(self, staged: Staged, whole: bool) -> int:
@@ -180,6 +188,9 @@ class Table:
             entries.move_to(kept / "_done")
         self._tell_catalog()
 
+    def _codec(self) -> str | None:
+        return next((name.removeprefix(_CODEC) for name in self.entries(_CODEC)), None)
+
     def _tell_catalog(self) -> None:
         if self.name and self.spark.catalog.tableExists(self.name):
             if self.partition_by:
@@ -202,7 +213,7 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(folder.path).select(*self.schema.names, *row_place())
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        rows.write.parquet(path, partitionBy=self.partition_by, compression=self._compression)
+        rows.write.parquet(path, partitionBy=self.partition_by)
 
 
 def replace_together(outputs: Mapping[Table, DataFrame], whole: bool = True) -> dict[Table, int]:
