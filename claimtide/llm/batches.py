@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from claimtide.llm.arrays import equal_runs
+from claimtide.llm.arrays import bounds_of, equal_runs
 
 # The working arrays for so much text stay in a processor's cache.
 CHUNK_BYTES = 1 << 20
@@ -59,6 +59,20 @@ def lists_of(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def python_values(values: pa.Array) -> list:
+    """Like ``to_pylist`` for numbers, bytes and their lists and structs, but without an Arrow scalar for each value."""
+    if values.null_count:
+        present = iter(python_values(values.drop_null()))
+        return [next(present) if is_valid else None for is_valid in python_values(values.is_valid())]
+    if pa.types.is_struct(values.type):
+        names = values.type.names
+        return [dict(zip(names, row)) for row in zip(*map(python_values, values.flatten()))]
+    if pa.types.is_list(values.type):
+        items = python_values(values.flatten())
+        return [items[low:high] for low, high in pairwise(bounds_of(values.value_lengths().to_numpy()).tolist())]
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def content_hash(docs: DataFrame, row: str) -> Column:
     """A hash of all columns of ``docs`` but the text, read from the struct ``row``, to break ties between repeats."""
     fields = [F.col(row)[name].alias(name) for name in docs.columns if name != "text"]

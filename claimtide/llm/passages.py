@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from claimtide.llm.arrays import bounds_of, scramble, unroll
-from claimtide.llm.batches import chunk_slices, chunks, from_text, readable
+from claimtide.llm.batches import chunk_slices, chunks, from_text, python_values, readable
 from claimtide.llm.chaining import TOLERANCE, Anchor, align, anchors_of, chains_of, could_align, widest_alignment
 from claimtide.llm.seeds import (
     PACKS,
@@ -121,9 +121,9 @@ def find_repeated_passages(docs: DataFrame, matching: Matching = Matching()) ->
     texts and rows without an id take no part. Rows that share an id are told apart by the checksum of their words.
     """
     named = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    words = named.select("doc_id", from_text(_codes, pa.binary()).alias("words"))
+    coded = named.select("doc_id", from_text(_codes, pa.binary()).alias("words"))
     buckets = math.ceil((named.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / _BUCKET_BYTES)
-    with _freeing_shuffles(docs.sparkSession):
+    with _freeing_shuffles(docs.sparkSession), materialized(coded) as words:
         close, leads = _close_copies(named, words, matching)
         found = _with_edited_copies(close, leads, words, buckets, matching)
     return found.select("doc_id", "checksum", F.inline("passages")).distinct()
@@ -236,7 +236,7 @@ def _per_document(rows: DataFrame, work: Callable, fields: dict[str, pa.DataType
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in (batch[at : at + _ROWS_AT_ONCE] for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE)):
-            results = (work(matching, **row) for row in some.to_pylist())
+            results = (work(matching, **row) for row in python_values(some.to_struct_array()))
             yield pa.RecordBatch.from_struct_array(pa.array(filter(None, results), pa.struct(fields)))
 
     return rows.mapInArrow(run, from_arrow_type(pa.struct(fields)))
@@ -338,7 +338,7 @@ def _dense_seeds(rows: pa.RecordBatch, width: int) -> tuple[Occurrences, np.ndar
     lengths = pc.binary_length(rows["words"]).to_numpy() // _CODE.itemsize
     row, place = unroll(lengths)
     wanted, asks = place + width <= lengths[row], np.ones(len(codes), np.bool_)
-    for first, words, known in zip(bounds_of(lengths).tolist(), texts, rows["known"].to_pylist()):
+    for first, words, known in zip(bounds_of(lengths).tolist(), texts, python_values(rows["known"])):
         for start, end, *_, similarity in _own_passages(words, known):
             (wanted if similarity == 1 else asks)[first + start : first + end - width + 1] = False
     hashes = shingle_hashes(scramble(codes + np.uint64(1)), width)

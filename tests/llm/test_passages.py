@@ -175,3 +175,17 @@ def test_odd_rows_come_back_unchanged_and_a_long_text_is_read_to_its_end(spark):
 def test_seeds_that_could_miss_a_passage_are_refused():
     with pytest.raises(ValueError, match="shorter seeds"):
         Matching(min_words=20)
+
+
+def test_the_words_of_a_text_are_coded_once_for_all_steps(spark, monkeypatch):
+    coded, codes = spark.sparkContext.accumulator(0), passages._codes
+
+    def counting(texts):
+        coded.add(len(texts))
+        return codes(texts)
+
+    monkeypatch.setattr(passages, "_codes", counting)
+    text = " ".join(f"word{number}" for number in range(80))
+    docs = spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string")
+    assert rows(find_repeated_passages(docs), "doc_id", "start_word", "end_word") == [(2, 0, 80)]
+    assert coded.value == 2
