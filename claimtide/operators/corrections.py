@@ -7,7 +7,7 @@ from pyspark.sql.types import ArrayType
 from claimtide import schemas
 from claimtide.operators import gold, increments
 from claimtide.operators.changes import paired
-from claimtide.operators.joins import counted_look_up
+from claimtide.operators.joins import counted_look_up, sparse_look_up
 from claimtide.operators.silver import BILLING_COLUMNS, clean_claims
 from claimtide.runtime.scratch import materialize
 
@@ -34,7 +34,7 @@ def corrected(traced: DataFrame, requests: DataFrame) -> DataFrame:
     entries = requests.groupBy("claim_id", version).agg(_entry(version, version, _last_requested()).alias("entry"))
     per_claim = entries.groupBy("claim_id").agg(F.sort_array(F.collect_list("entry")).alias("requested"))
     count, position = requests.count(), F.col("row_index")
-    matched = counted_look_up(traced, per_claim, "claim_id", "left", at_most=count, position=position)
+    matched = sparse_look_up(traced, per_claim, "claim_id", keep_unmatched=True, at_most=count, position=position)
     as_sent = F.array(_entry(F.lit(0), F.lit(None), F.col("billed_amount")))
     amounts = F.coalesce(F.concat(F.coalesce("amounts", as_sent), "requested"), "amounts")
     return with_amounts(matched, amounts).select(traced.columns)

@@ -12,13 +12,22 @@ from claimtide.operators.changes import effective
 # Silver keeps the description as it is, so it needn't be stored a second time for breaking ties.
 _RAW_FIELDS = [name for name in silver.PRECEDENCE if name != "procedure_desc"]
 
+# Nor need these, unless trimming changed them.
+_TRIMMED = ("provider_id", "patient_id", "procedure_code")
+
 SILVER_STATE = schemas.columns(
     schemas.SILVER, raw=StructType([schemas.CLAIM[name] for name in _RAW_FIELDS]), corrected_in=schemas.COUNT
 )
 DAILY_STATE = schemas.columns(schemas.DAILY_BILLING, priced_claims=schemas.COUNT)
 
 # State rows compete like raw rows, except that among those with one time the last corrected wins, whatever its amount.
-STATE_PRECEDENCE = ("raw.submitted_at", "corrected_in", "raw", "procedure_desc")
+STATE_PRECEDENCE = (
+    "raw.submitted_at",
+    "corrected_in",
+    "raw.billed_amount",
+    *[f"coalesce(raw.{name}, {name})" for name in _TRIMMED],
+    "procedure_desc",
+)
 
 _ADDITIVE = ("claims_count", "priced_claims", "total_billed")
 
@@ -26,13 +35,14 @@ _ADDITIVE = ("claims_count", "priced_claims", "total_billed")
 def silver_state(bronze: DataFrame, corrected_in: int = 0) -> DataFrame:
     """Silver rows with what a later merge must know about them.
 
-    ``raw`` holds the values on which the row won, and ``corrected_in`` the version of bronze that it was read from
-    after a correction. A claim whose newest row is malformed stays, marked ``is_deleted``, or else an older row that
-    arrives late would bring it back.
+    ``raw`` holds the values on which the row won, except for ids that silver has unchanged, and ``corrected_in`` the
+    version of bronze that it was read from after a correction. A claim whose newest row is malformed stays, marked
+    ``is_deleted``, or else an older row that arrives late would bring it back.
     """
+    padded = {name: F.when(F.col(name) != F.trim(name), F.col(name)).alias(name) for name in _TRIMMED}
     return silver.newest_rows(bronze).select(
         *silver.typed_columns(),
-        F.struct(*_RAW_FIELDS).alias("raw"),
+        F.struct(*[padded.get(name, name) for name in _RAW_FIELDS]).alias("raw"),
         F.lit(corrected_in).cast(schemas.COUNT).alias("corrected_in"),
         silver.defect().isNotNull().alias("is_deleted"),
     )
@@ -40,13 +50,9 @@ def silver_state(bronze: DataFrame, corrected_in: int = 0) -> DataFrame:
 
 def winning_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The incoming state rows that are new or beat the stored row. Offering a row again changes nothing."""
-
-    def precedence(side: str) -> Column:
-        return F.struct(*[f"{side}.{name}" for name in STATE_PRECEDENCE])
-
-    known = stored.select("claim_id", F.struct("*").alias("before"))
-    offers = incoming.select("claim_id", F.struct("*").alias("after")).join(known, "claim_id", "left")
-    return offers.where(F.col("before").isNull() | (precedence("after") > precedence("before"))).select("after.*")
+    precedence, to_beat = F.struct(*map(F.expr, STATE_PRECEDENCE)), F.col("to_beat")
+    offers = incoming.join(stored.select("claim_id", precedence.alias("to_beat")), "claim_id", "left")
+    return offers.where(to_beat.isNull() | (precedence > to_beat)).select(incoming.columns)
 
 
 def day_deltas(claim_changes: DataFrame) -> DataFrame:

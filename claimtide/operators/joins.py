@@ -7,10 +7,13 @@ claim ids spread their keys themselves.
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimtide.runtime.scratch import materialize
+
 # Up to this many narrow rows, some tens of megabytes, are sent to every executor.
 MAX_BROADCAST_ROWS = 500_000
 
@@ -18,6 +21,11 @@ MAX_BROADCAST_ROWS = 500_000
 HOT_ROWS = 100_000
 _HOT_TASKS = 1000
 
+# A Bloom filter is a table of at most so many 64-bit words, and a key sets so many bits in one of them. Beyond a few
+# million keys it fills up, and lets more and more other keys through.
+FILTER_WORDS = 500_000
+_BITS_PER_KEY = 4
+
 
 def look_up(rows: DataFrame, summary: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``summary`` that was aggregated by ``key``, in a way that lets Spark split a hot key.
@@ -42,6 +50,22 @@ def counted_look_up(
     return salted_join(rows, summary, key, how, salts=salts, position=position)
 
 
+def sparse_look_up(
+    rows: DataFrame, summary: DataFrame, key: str, *, keep_unmatched: bool = False, at_most: int, position: Column
+) -> DataFrame:
+    """An inner or left :func:`counted_look_up` for stored ``rows`` of which only a small share has a match.
+
+    If the summary is too large to broadcast, a Bloom filter of its keys is broadcast instead. Only the rows that pass
+    it are counted, shuffled and joined exactly. The key must have the same type on both sides.
+    """
+    how = "left" if keep_unmatched else "inner"
+    if at_most <= MAX_BROADCAST_ROWS:
+        return counted_look_up(rows, summary, key, how, at_most=at_most, position=position)
+    candidates, unmatched = _screened(rows, summary, key)
+    joined = counted_look_up(candidates, summary, key, how, at_most=at_most, position=position)
+    return joined.unionByName(unmatched, allowMissingColumns=True) if keep_unmatched else joined
+
+
 def salted_join(
     rows: DataFrame, summary: DataFrame, key: str, how: str = "inner", *, salts: Column, position: Column
 ) -> DataFrame:
@@ -74,3 +98,16 @@ def salts_by_count(counts: DataFrame, hot_rows: int = HOT_ROWS) -> Column:
 def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
     """Narrow ``rows``, marked for broadcast if there are known to be few."""
     return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
+
+
+def _screened(rows: DataFrame, summary: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in ``summary``, and those whose key certainly isn't."""
+    digest = F.xxhash64(key)
+    word = F.shiftrightunsigned(digest, 6 * _BITS_PER_KEY) % FILTER_WORDS
+    places = [F.shiftright(digest, 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_KEY)]
+    masks = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+    bits = reduce(lambda some, mask: some.bitwiseOR(mask), masks)
+    words = materialize(summary.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    marked = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    passes = F.col(key).isNotNull() & F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return marked.where(passes).select(rows.columns), marked.where(~passes).select(rows.columns)

@@ -9,6 +9,7 @@ digest of each corrected row, by which a redelivery is recognised.
 """
 
 import json
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from claimtide import schemas
 from claimtide.operators import corrections
-from claimtide.operators.joins import counted_look_up
+from claimtide.operators.joins import counted_look_up, sparse_look_up
 from claimtide.runtime.folders import Folder
 from claimtide.runtime.literals import no_rows
 from claimtide.runtime.parallel import side_by_side
@@ -31,9 +32,12 @@ _CORRECTED = schemas.columns(as_sent=schemas.TEXT, claim_id=schemas.TEXT, amount
 
 _MARKER = "_version-"
 
-# A load whose files would hold fewer rows than this on average is gathered by date first.
+# A load whose files would hold fewer rows than this on average is given to fewer tasks, or else gathered by date.
 MIN_FILE_ROWS = 5_000
 
+# A task sorts the rows that it writes by date. So many take about 200 MB of its memory.
+_TASK_ROWS = 750_000
+
 
 @dataclass(frozen=True)
 class Version:
@@ -115,7 +119,7 @@ class BronzeTable:
         """All rows of the claims whose amounts were set or restored after a version."""
         ids = self._hidden("_corrected", _CORRECTED).where(F.array_max("amounts.version") > after).select("claim_id")
         rows, position = self.table.read_traced(), F.col("row_index")
-        found = counted_look_up(rows, ids, "claim_id", "left_semi", at_most=ids.count(), position=position)
+        found = sparse_look_up(rows, ids.distinct(), "claim_id", at_most=ids.count(), position=position)
         return found.select(schemas.BRONZE.names)
 
     def applied_requests(self) -> DataFrame:
@@ -130,7 +134,7 @@ class BronzeTable:
 
     def overwrite(self, rows: DataFrame) -> int:
         """Begin a new history with ``rows`` as version 0, and return their number."""
-        by_date = rows.hint("rebalance", "submitted_date") if self.table.partition_by and _is_scattered(rows) else rows
+        by_date = _for_full_files(rows) if self.table.partition_by else rows
         staged = self.table.stage(_new_rows(by_date, 0), codec="zstd")
         _mark(staged.folder, [Version().followed_by("WRITE", None, staged.row_count)])
         return self.table.publish(staged, whole=True)
@@ -205,10 +209,22 @@ class BronzeTable:
             raise LookupError(f"{self.path} has no version {min(missing)}")
 
 
-def _is_scattered(rows: DataFrame) -> bool:
-    """Whether files would be too small if each task wrote one for each of the dates that it holds now."""
+def _for_full_files(rows: DataFrame) -> DataFrame:
+    """``rows`` in such tasks that files aren't too small when each task writes one for each of its dates.
+
+    They are shuffled only if merging tasks isn't enough, which stops before cores idle or a task outgrows its memory.
+    """
     files = rows.select(F.spark_partition_id().alias("task"), "submitted_date").groupBy("task", "submitted_date")
-    return (files.count().agg(F.avg("count")).first()[0] or 0) < MIN_FILE_ROWS
+    dates = files.count().groupBy("submitted_date").agg(F.count("*").alias("files"), F.sum("count").alias("rows"))
+    # At most one row per task, however many dates there are.
+    spread = dates.groupBy("files").agg(F.count("*").alias("dates"), F.sum("rows").alias("rows")).collect()
+    row_count = sum(each.rows for each in spread)
+    if row_count >= MIN_FILE_ROWS * sum(each.dates * each.files for each in spread):
+        return rows
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(row_count / _TASK_ROWS))
+    if row_count >= MIN_FILE_ROWS * sum(each.dates * min(each.files, tasks) for each in spread):
+        return rows.coalesce(tasks)
+    return rows.hint("rebalance", "submitted_date")
 
 
 def _new_rows(rows: DataFrame, version: int) -> DataFrame:

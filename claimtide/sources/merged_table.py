@@ -32,7 +32,7 @@ _CURRENT_ROWS = """
 class MergedTable(Table):
     """A bucketed Spark table to which each merge adds a partition with the rows that it changes.
 
-    A key's row is its greatest by the columns ``newest_by`` and then the last merged, and a key whose row
+    A key's row is its greatest by the SQL expressions ``newest_by`` and then the last merged, and a key whose row
     ``is_deleted`` is gone. Since the table is bucketed by its first key column, neither finding that row nor joining an
     increment shuffles it. Whenever it is started anew, it gets at least a bucket for each core of the cluster.
 
@@ -114,7 +114,7 @@ class MergedTable(Table):
 
     def _newest(self, counts: Column) -> Column:
         row = F.struct(*self.columns.names, "is_deleted")
-        return F.max_by(row, F.when(counts, F.struct(*self._newest_by, "merge_no")))
+        return F.max_by(row, F.when(counts, F.struct(*map(F.expr, self._newest_by), "merge_no")))
 
     def _merges(self) -> list[int]:
         return [int(name.removeprefix(_PARTITION)) for name in self.entries(_PARTITION)]
